@@ -1,0 +1,24 @@
+"""Outlier limits that the outliers themselves do not inflate."""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wakeline import schemas
+from wakeline.schemas import DOUBLE, LONG, RATES
+from wakeline.sources.tables import small_table
+from wakeline.workspace import materialize
+
+_LIMITS = schemas.struct(
+    feature=schemas.STRING,
+    n_rounds=schemas.INT,
+    n_kept=LONG,
+    n_removed=LONG,
+    mean=DOUBLE,
+    std=DOUBLE,
+    low_limit=DOUBLE,
+    high_limit=DOUBLE,
+)
