@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import session_settings
 from wakeline.operators.cuts import SLICE_ROWS_SETTING
 from wakeline.operators.joins import BROADCAST_ROWS_SETTING
-from wakeline.session import build_session
+from wakeline.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """Helpers for comparing results with DuckDB."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,21 +7,6 @@ import numpy as np
 import pyarrow as pa
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(sql, data_dir):
     """Run SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

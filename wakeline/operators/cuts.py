@@ -31,6 +31,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def few_partitions(df: DataFrame) -> DataFrame:
+    """For summaries per partition that are merged in one place: their number must not grow with the input."""
+    return df.coalesce(4 * task_slots(df.sparkSession))
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """The number of rows to aim for in one slice."""
     fixed = spark.conf.get(SLICE_ROWS_SETTING, None)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline import limits, schemas
+from wakeline import limits
 from wakeline.functions.motion import motion_rates
 from wakeline.functions.times import message_time
 from wakeline.functions.values import normalize_callsign
@@ -59,6 +59,11 @@ def dedup_reports(reports: DataFrame) -> DataFrame:
     return first_per_key(reports, MESSAGE_KEY, ARRIVAL_ORDER)
 
 
+def last_reports(reports: DataFrame) -> DataFrame:
+    """Each aircraft's last report to arrive, which need not be its newest."""
+    return first_per_key(reports, ["icao24"], [F.desc(name) for name in ARRIVAL_ORDER])
+
+
 def dedup_recent(
     reports: DataFrame, kept_before: DataFrame | None = None, memory_s: int = limits.DUPLICATE_MEMORY_S
 ) -> DataFrame:
@@ -93,7 +98,7 @@ def derive_rates(reports: DataFrame, lifetime_s: int = limits.STATE_LIFETIME_S)
     """
     arrivals = Slices.of(reports, ["icao24"], ARRIVAL_ORDER, behind=1)
     remembered = F.col("snapshot_time") - F.unix_seconds(arrivals.lag("ts")) <= lifetime_s
-    return arrivals.with_columns(motion_rates(arrivals.lag, remembered)).rows().select(*schemas.REPORT.names)
+    return arrivals.with_columns(motion_rates(arrivals.lag, remembered)).rows()
 
 
 def rejected_vectors(vectors: DataFrame, memory_s: int = limits.DUPLICATE_MEMORY_S) -> DataFrame:

@@ -39,10 +39,10 @@ def among_first(df: DataFrame, order: Sequence[str], count: int, total_rows: int
     return F.col(order[0]) < first_outside[order[0]] if len(order) == 1 else key < first_outside
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """The first row of each key. Spark drops losers before the shuffle, so hot keys are harmless."""
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int = 1) -> DataFrame:
+    """The first few rows of each key. Spark drops losers before the shuffle, so hot keys are harmless."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return df.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
 def top_rows(df: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:

@@ -55,6 +55,11 @@ class Scaler:
         rows.sort(key=lambda row: row.feature_idx)
         return cls({row.feature: FeatureScale(row.n, row.mean, row.scale) for row in rows})
 
+    @classmethod
+    def from_lists(cls, scales: Mapping[str, Sequence]) -> Scaler:
+        """Rebuild a scaler from its ``scales`` after a trip through JSON."""
+        return cls({name: FeatureScale(*values) for name, values in scales.items()})
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with its place in the model input."""
         rows = [(name, index, *scale) for index, (name, scale) in enumerate(self.scales.items())]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import HOUR_S, format_hour, period_start, utc_date
-from wakeline.operators.cuts import task_slots
+from wakeline.operators.cuts import few_partitions
 from wakeline.operators.statistics import TAIL_PER_MILLE
 from wakeline.schemas import RATES
 
@@ -66,16 +66,11 @@ def approx_frequent_aircraft(reports: DataFrame, share: float = 0.002) -> DataFr
     """
     candidates, counters = int(2 / share), int(20 / share)
     top = F.expr(f"approx_top_k(icao24, {candidates}, {counters})")
-    sketch = _few_partitions(reports).agg(top.alias("top"), F.count("*").alias("n_total"))
+    sketch = few_partitions(reports).agg(top.alias("top"), F.count("*").alias("n_total"))
     estimates = sketch.select(F.inline("top").alias("icao24", "reports_estimate"), "n_total")
     return estimates.where(F.col("reports_estimate") >= 0.75 * share * F.col("n_total"))
 
 
-def _few_partitions(df: DataFrame) -> DataFrame:
-    """One task merges the sketches of all partitions, so their number must not grow with the input."""
-    return df.coalesce(2 * task_slots(df.sparkSession))
-
-
 def _approx_quantiles(
     df: DataFrame,
     groups: Sequence[str],
@@ -93,7 +88,7 @@ def _approx_quantiles(
         )
         for name in features
     ]
-    per_group = _few_partitions(df).groupBy(*groups).agg(F.array(*summaries).alias("summaries"))
+    per_group = few_partitions(df).groupBy(*groups).agg(F.array(*summaries).alias("summaries"))
     per_feature = per_group.select(*groups, F.inline("summaries"))
     per_level = per_feature.select("*", F.posexplode(F.lit(list(levels))).alias("place", level_name))
     return per_level.select(*groups, "feature", level_name, "n", F.get("estimates", "place").alias("estimate"))

@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline import schemas
 from wakeline.operators import ingest
 from wakeline.sources import feed, files
 from wakeline.sources.lake import append_reports, stored_reports
@@ -33,7 +34,7 @@ def backfill_reports(spark: SparkSession, archive: str, lake: str) -> DataFrame:
         kept = materialize(ingest.dedup_reports(ingest.valid_reports(feed.flatten_snapshots(decoded, "response_id"))))
         saved, *span = kept.agg(F.count("*"), F.min("snapshot_time"), F.max("snapshot_time")).first()
         if saved:
-            append_reports(ingest.derive_rates(kept), lake, tuple(span))
+            append_reports(ingest.derive_rates(kept).select(*schemas.REPORT.names), lake, tuple(span))
     files.write_note(spark, files.join(record, TOTALS_NOTE), {"archive": str(archive), "total_saved": saved})
     log.info("Saved %d reports from %s.", saved, archive)
     return stored_reports(spark, lake)

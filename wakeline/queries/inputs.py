@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.cleaning import clean_reports
 from wakeline.sources import files
+from wakeline.sources.feed import read_snapshots
 from wakeline.sources.lake import read_reports
 
 
@@ -20,3 +21,8 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that pass cleaning."""
     return clean_reports(reports(spark, data_dir))
+
+
+def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All decoded polls of the feed."""
+    return read_snapshots(spark, path(data_dir, "snapshots"))

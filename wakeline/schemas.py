@@ -88,3 +88,8 @@ WINDOW = struct(
 )
 SCALER = struct(feature=STRING, feature_idx=INT, n=LONG, mean=DOUBLE, scale=DOUBLE)
 WATCHLIST = struct(icao24=STRING, added_at=TIMESTAMP, remark=STRING)
+
+
+def report_columns(*names: str) -> StructType:
+    """Some fields of ``REPORT``, in the given order."""
+    return StructType([REPORT[name] for name in names])

@@ -1,6 +1,7 @@
-"""A Spark session for the command line. Library functions work in any session they are given."""
+"""Sessions and their settings. Library functions work in any session that they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session; without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("wakeline").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

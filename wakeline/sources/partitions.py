@@ -7,12 +7,13 @@ A table may have one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.sources import files
-from wakeline.sources.tables import store
+from wakeline.sources.tables import read_or_empty, store
 
 _STAGING = "_staging"
 
@@ -51,6 +52,15 @@ def replace_folders(rows: DataFrame, table: str, keys: Sequence[str], folders: S
     filesystem.delete(path, True)
 
 
+def upsert(changes: DataFrame, table: str, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Rewrite the folders that the materialized ``changes`` touch as ``merge(stored rows, changes)``."""
+    spark = changes.sparkSession
+    finish_replacements(spark, table)
+    if touched := [row[0] for row in changes.select(key).distinct().collect()]:
+        stored = read_or_empty(spark, table, changes.schema).where(F.col(key).isin(touched))
+        replace_folders(gather_by_folder(merge(stored, changes), [key]), table, [key])
+
+
 def finish_replacements(spark: SparkSession, table: str) -> None:
     """Complete what a stopped run staged. Call this before reading a table in order to change it."""
     names = set(files.child_names(spark, files.join(table, _STAGING)))
