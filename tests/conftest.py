@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import write_awkward_tables, write_tables
 from wakeline.operators.cuts import SLICE_ROWS_SETTING
 from wakeline.operators.joins import BROADCAST_ROWS_SETTING
 from wakeline.session import build_session, session_settings
@@ -40,3 +41,13 @@ def either_size(request):
     """Run a test on both kinds of path."""
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

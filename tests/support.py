@@ -33,3 +33,14 @@ def assert_same_rows(actual, expected):
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), tolerance, tolerance, err_msg=field.name)
         else:
             assert ours.to_pylist() == theirs.to_pylist(), field.name
+
+
+def column(df, name, order="seq"):
+    """The values of one column, sorted by another."""
+    return df.toArrow().sort_by(order)[name].to_pylist()
+
+
+def records(df, *order):
+    """All rows as dictionaries, with timestamps in UTC."""
+    table = df.toArrow()
+    return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()

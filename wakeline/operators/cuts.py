@@ -19,11 +19,12 @@ SLICE_ROWS_SETTING = "spark.wakeline.sliceRows"
 
 # MAX_SLICES bounds everything that is collected or broadcast about slices, at any input size.
 MAX_SLICES = 32_768
-MIN_SLICE_ROWS = 40_000
+MIN_SLICE_ROWS = 20_000
 MAX_SLICE_ROWS = 4_000_000
 
+_SLICES_PER_SLOT = 6
 _SAMPLE_PER_SLICE = 64
-_SAMPLE_PER_CONTEXT_ROW = 8
+_SAMPLE_PER_CONTEXT_ROW = 16
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -39,17 +40,23 @@ def few_partitions(df: DataFrame) -> DataFrame:
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """The number of rows to aim for in one slice."""
     fixed = spark.conf.get(SLICE_ROWS_SETTING, None)
-    fair_share = min(max(total_rows // (4 * task_slots(spark)), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    fair_share = min(max(total_rows // (_SLICES_PER_SLOT * task_slots(spark)), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(int(fixed or fair_share), math.ceil(total_rows / MAX_SLICES))
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.struct(*keys))
+def task_count(spark: SparkSession, total_rows: int) -> int:
+    """The number of tasks to share that many sliced rows among."""
+    return max(task_slots(spark), min(total_rows // MAX_SLICE_ROWS, MAX_SLICES))
+
+
+def group_hash(keys: Sequence[str]) -> Column:
+    """A hash of any number of key columns, even none."""
+    return F.xxhash64(*keys or [F.lit(0)])
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Sorted sort keys, three per cut: where the overlap begins, the cut, and where it ends."""
+    """``marks`` are sorted sort keys, three per cut: where the overlap begins, the cut, and where it ends."""
 
     keys: Sequence[str]
     key_type: StructType
@@ -61,29 +68,30 @@ class Cuts:
 
     def in_cut_group(self) -> Column:
         """Whether a row's group is cut. A collision of hashes only costs a needless search."""
-        return _group_hash(self.keys).isin(sorted(self.group_hashes)) if self.keys else F.lit(True)
-
-    def marks_passed(self) -> Column:
-        """How many marks lie at or before a row, by binary search; 0 in groups that stay whole."""
+        return group_hash(self.keys).isin(sorted(self.group_hashes))
+
+    def place(self, df: DataFrame, name: str, visited: str | None = None) -> DataFrame:
+        """Add each row's slice as ``name``: 0 in groups that stay whole, and else rising with the order.
+
+        The array ``visited`` also has, inside an overlap, the slice across the cut.
+        """
+        # Passing the sort key through a lambda builds it once per row, not once per step of the search.
+        passed = F.transform(F.array(F.struct(*self.key_type.names)), self._marks_passed)[0]
+        rows = df.withColumn("_passed", F.when(self.in_cut_group(), passed) if self.keys else passed)
+        earliest, own, latest = (F.zeroifnull(((F.col("_passed") + shift) / 3).cast("int")) for shift in range(3))
+        columns = {name: own} | ({visited: F.sequence(earliest, latest)} if visited else {})
+        return rows.withColumns(columns).drop("_passed")
+
+    def _marks_passed(self, key: Column) -> Column:
+        """The number of marks at or before ``key``, by binary search."""
         marks = constant(f"[{','.join(self.marks)}]", ArrayType(self.key_type))
-        key = F.struct(*self.key_type.names)
-        strides = [1 << bit for bit in reversed(range(len(self.marks).bit_length()))]
+        strides = [2**bit for bit in reversed(range(len(self.marks).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(marks, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-        search = F.aggregate(constant(str(strides), "array<int>"), F.lit(0), advance)
-        return F.when(self.in_cut_group(), search).otherwise(0)
-
-    @staticmethod
-    def home_slice(marks_passed: Column) -> Column:
-        """The slice that a row belongs to."""
-        return F.floor((marks_passed + 1) / 3).cast("int")
+            further = passed.bitwiseOR(stride)
+            return F.when(F.try_element_at(marks, further) <= key, further).otherwise(passed)
 
-    @staticmethod
-    def visited_slices(marks_passed: Column) -> Column:
-        """The slices that need a row: its own and, inside an overlap, the one across the cut."""
-        return F.sequence(F.floor(marks_passed / 3).cast("int"), F.ceil(marks_passed / 3).cast("int"))
+        return F.aggregate(constant(str(strides), "array<int>"), F.lit(0), advance)
 
 
 def no_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
@@ -92,12 +100,7 @@ def no_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
 
 
 def find_cuts(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    behind: int = 0,
-    ahead: int = 0,
-    total_rows: int | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], total_rows: int, behind: int = 0, ahead: int = 0
 ) -> Cuts:
     """Cut the groups of ``keys`` that are larger than a slice; without keys, the whole table.
 
@@ -105,7 +108,6 @@ def find_cuts(
     Sampled rows are real rows, so it is certain to hold at least that many.
     """
     whole = no_cuts(df, keys, order)
-    total_rows = df.count() if total_rows is None else total_rows
     target = slice_rows(df.sparkSession, total_rows)
     if total_rows <= 2 * target:
         return whole
@@ -122,6 +124,6 @@ def find_cuts(
         F.sequence(F.lit(step), last_cut, F.lit(step)),
         lambda cut: F.array(*(encode_constant(sampled[cut + shift]) for shift in (-behind, 0, ahead))),
     )
-    large = groups.where(last_cut >= step).orderBy(sampled[0]).select(_group_hash(keys), F.flatten(marks))
+    large = groups.where(last_cut >= step).orderBy(sampled[0]).select(group_hash(keys), F.flatten(marks))
     rows = large.take(MAX_SLICES)
     return Cuts(keys, whole.key_type, [mark for row in rows for mark in row[1]], frozenset(row[0] for row in rows))

@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.folds import running_sum
 from wakeline.operators.quantiles import QUARTILES, interpolate
-from wakeline.operators.slices import Slices, sum_before
+from wakeline.operators.slices import Slices
 from wakeline.workspace import materialize
 
 _NEGLIGIBLE_DENSITY = 1e-15
@@ -34,13 +35,13 @@ class Distribution:
 
     def describe(self) -> DataFrame:
         """One row with the count, mean, sample deviation, range and exact quartiles."""
-        ranked = Slices.of(self.counts, [], ["value"]).accumulate({"below": sum_before(F.col("count"))}).rows()
+        ranked = Slices.of(self.counts, [], ["value"]).accumulate({"so_far": running_sum(F.col("count"))}).rows()
         return ranked.agg(
             F.lit(self.n).cast("long").alias("n"),
             F.lit(self.mean).cast("double").alias("mean"),
             F.lit(self.std).cast("double").alias("std"),
             F.min("value").alias("min_value"),
-            *(interpolate(F.lit(p * (self.n - 1)), F.col("below")).alias(name) for name, p in QUARTILES.items()),
+            *(interpolate(F.lit(p * (self.n - 1)), F.col("so_far")).alias(name) for name, p in QUARTILES.items()),
             F.max("value").alias("max_value"),
         )
 

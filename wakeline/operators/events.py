@@ -7,6 +7,7 @@ from wakeline import limits
 from wakeline.functions.geo import great_circle_m, on_globe
 from wakeline.functions.motion import angle_delta, is_extreme
 from wakeline.functions.values import UNKNOWN_CALLSIGN
+from wakeline.operators.folds import running_count
 from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks, gap_seconds
 from wakeline.schemas import MESSAGE_KEY, REPORT_ID
@@ -79,7 +80,7 @@ def callsign_history(reports: DataFrame) -> DataFrame:
     callsign = F.col("callsign")
     tracks = as_tracks(reports.where(~callsign.isin("", UNKNOWN_CALLSIGN)), ahead=1)
     tracks = tracks.with_columns({"next_ts": F.when(tracks.lead(callsign) != callsign, tracks.lead("ts"))})
-    spans = tracks.number_runs(~callsign.eqNullSafe(tracks.lag(callsign)), "span_idx", "span_pos").rows()
+    spans = tracks.accumulate({"span_idx": running_count(~callsign.eqNullSafe(tracks.lag(callsign)))}).rows()
     return spans.groupBy("icao24", "span_idx", "callsign").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -92,7 +93,7 @@ def _episodes(tracks: Slices, member: Column, linked: Column, *figures: Column)
     """One row per run of ``member`` reports, each ``linked`` to the one before, named by its first report."""
     flagged = tracks.with_columns({"member": member, "linked": F.coalesce(linked, F.lit(False))})
     opens = F.col("member") & ~F.col("linked")
-    members = flagged.number_runs(opens, "episode", "episode_pos").rows().where("member")
+    members = flagged.accumulate({"episode": running_count(opens)}).rows().where("member")
     episodes = members.groupBy("icao24", "episode").agg(
         *(F.max(F.when(opens, F.col(name))).alias(name) for name in REPORT_ID),
         F.min("ts").alias("start_ts"),

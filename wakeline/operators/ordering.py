@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import constant, encode_constant
-from wakeline.operators.cuts import Cuts, find_cuts
+from wakeline.operators.cuts import find_cuts
 
 
 def sort_and_number(df: DataFrame, order: Sequence[str], name: str, total_rows: int | None = None) -> DataFrame:
@@ -17,8 +17,8 @@ def sort_and_number(df: DataFrame, order: Sequence[str], name: str, total_rows:
     Each slice becomes one partition, so writing the result gives sorted files whose ranges do
     not overlap and whose names follow the order. Only the key columns are read more than once.
     """
-    cuts = find_cuts(df, (), order, total_rows=total_rows)
-    placed = df.withColumn("_slice", Cuts.home_slice(cuts.marks_passed()))
+    cuts = find_cuts(df, (), order, df.count() if total_rows is None else total_rows)
+    placed = cuts.place(df, "_slice")
     sizes = dict(placed.groupBy("_slice").count().collect()) if cuts else {}
     offsets = list(itertools.accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
     offset = F.get(constant(json.dumps(offsets), "array<bigint>"), "_slice")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from wakeline import limits
 from wakeline.functions.motion import motion_rates
 from wakeline.functions.times import HOUR_S, period_start, seconds_between
+from wakeline.operators.folds import last_before, max_before
 from wakeline.operators.quantiles import summarize
-from wakeline.operators.slices import Slices, last_before, max_before
+from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks
 from wakeline.schemas import ARRIVAL_ORDER, MESSAGE_KEY, RATES, REPORT_ID
 from wakeline.sources import feed

@@ -11,53 +11,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.cuts import slice_rows
+from wakeline.operators.folds import running_sum
 from wakeline.operators.joins import broadcast_if_small
-from wakeline.operators.slices import Slices, sum_before
+from wakeline.operators.slices import Slices
 from wakeline.workspace import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# Doubles span 2,098 powers of two on either side of zero, so a group has under 540,000 buckets.
-_BUCKETS_PER_OCTAVE = 128
-_OCTAVES_BELOW_ONE = 1075
+# Buckets are half a percent wide. The logarithm of a double lies between -745 and 710, so a group
+# has under 600,000 buckets whatever its size.
+_BUCKETS_PER_LOG_UNIT = 200
+_LOG_OFFSET = 746
 
 _MOMENTS = ("n", "mean", "std", "min_value", "max_value")
 
 
 def summarize(values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Describe the non-null, finite numbers in column ``value`` per group.
+    """Describe the finite numbers in column ``value`` per group; group columns must not be null.
 
     Returns the group columns, ``n``, ``mean``, the sample ``std``, ``min_value``, ``max_value`` and a
     column per entry of ``quantiles``, interpolated linearly at place ``p * (n - 1)``.
     """
-    value = F.col("value").cast("double")
-    bucketed = values.where(value.isNotNull()).select(
-        F.struct(*groups, _bucket(value).alias("bucket")).alias("cell"), value.alias("value")
-    )
+    value, cell = F.col("value").cast("double"), [*groups, "bucket"]
+    bucketed = values.where(F.abs(value) < float("inf")).select(*groups, _bucket(value), value.alias("value"))
     targets = materialize(_target_buckets(bucketed, groups, quantiles.values()))
     n_targets, largest, total = targets.agg(F.count("*"), F.max("size"), F.max("n")).first()
 
-    near = bucketed.join(broadcast_if_small(targets.select("cell"), n_targets), "cell", "left_semi")
-    near = near.groupBy("cell", "value").count()
+    near = bucketed.join(broadcast_if_small(targets, n_targets), cell, "left_semi").groupBy(*cell, "value").count()
     if n_targets and largest > slice_rows(values.sparkSession, total):
-        in_order = Slices.of(materialize(near), ["cell"], ["value"])
+        in_order = Slices.of(materialize(near), cell, ["value"])
     else:
-        in_order = Slices.whole(near, ["cell"], ["value"])
-    ranked = in_order.accumulate({"below": sum_before(F.col("count"))}).rows()
-    ranked = ranked.join(broadcast_if_small(targets, n_targets), "cell")
-
-    first_rank = F.col("before") + F.col("below")
-    return ranked.groupBy(*(F.col("cell")[name].alias(name) for name in groups)).agg(
-        *(F.max(name).alias(name) for name in _MOMENTS),
-        *(interpolate(_place(p), first_rank).alias(name) for name, p in quantiles.items()),
+        in_order = Slices.whole(near, cell, ["value"])
+    ranked = in_order.accumulate({"so_far": running_sum(F.col("count"))}).rows()
+    so_far = F.col("before") + F.col("so_far")
+    return (
+        ranked.join(broadcast_if_small(targets, n_targets), cell)
+        .groupBy(*groups)
+        .agg(
+            *(F.max(name).alias(name) for name in _MOMENTS),
+            *(interpolate(_place(p), so_far).alias(name) for name, p in quantiles.items()),
+        )
     )
 
 
-def interpolate(place: Column, first_rank: Column) -> Column:
-    """Aggregate rows of ``value`` and ``count``, ranked from ``first_rank``, to the value at ``place``."""
+def interpolate(place: Column, so_far: Column) -> Column:
+    """The value at ``place``, aggregated from rows of a ``value`` and how many are at most that, ``so_far``."""
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((first_rank <= rank) & (rank < first_rank + F.col("count")), F.col("value")))
+        return F.min(F.when(rank < so_far, F.col("value")))
 
     low, high = value_at(F.floor(place)), value_at(F.ceil(place))
     return low + (high - low) * F.max(place - F.floor(place))
@@ -69,35 +70,39 @@ def _place(p: float) -> Column:
 
 def _bucket(value: Column) -> Column:
     """A number that never falls as the value rises."""
-    level = F.floor((F.log2(F.abs(value)) + _OCTAVES_BELOW_ONE) * _BUCKETS_PER_OCTAVE)
-    return F.when(value > 0, level).when(value < 0, -level).otherwise(0)
+    level = F.signum(value) * (F.log(F.abs(value)) + _LOG_OFFSET) * _BUCKETS_PER_LOG_UNIT
+    return F.coalesce(F.floor(level), F.lit(0)).alias("bucket")
 
 
 def _target_buckets(bucketed: DataFrame, groups: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
-    """The buckets that hold a wanted rank, with the count ``before`` them and their group's moments."""
-    buckets = bucketed.groupBy("cell").agg(
-        F.count("*").alias("size"),
+    """The buckets that hold a wanted rank, with the count ``before`` them and their group's moments.
+
+    ``size`` is an upper bound on a bucket's distinct values.
+    """
+    buckets = bucketed.groupBy(*groups, "bucket").agg(
+        F.count("*").alias("count"),
         F.avg("value").alias("centre"),
         F.var_pop("value").alias("spread"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    rising = Window.partitionBy(*(F.col("cell")[name] for name in groups)).orderBy("cell.bucket")
+    rising = Window.partitionBy(*groups).orderBy("bucket")
     group = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.col("size")
+    count = F.col("count")
     buckets = buckets.withColumns(
         {
-            "before": F.sum(size).over(rising) - size,
-            "n": F.sum(size).over(group),
-            "mean": F.sum(size * F.col("centre")).over(group) / F.sum(size).over(group),
+            "before": F.sum(count).over(rising) - count,
+            "n": F.sum(count).over(group),
+            "mean": F.sum(count * F.col("centre")).over(group) / F.sum(count).over(group),
             "min_value": F.min("low").over(group),
             "max_value": F.max("high").over(group),
         }
     )
-    squares = F.sum(size * (F.col("spread") + (F.col("centre") - F.col("mean")) ** 2)).over(group)
+    squares = F.sum(count * (F.col("spread") + (F.col("centre") - F.col("mean")) ** 2)).over(group)
     buckets = buckets.withColumn("std", F.sqrt(F.try_divide(squares, F.col("n") - 1)))
     wanted = F.exists(
         F.array(*map(_place, probabilities)),
-        lambda place: (F.ceil(place) >= F.col("before")) & (F.floor(place) < F.col("before") + size),
+        lambda place: (F.ceil(place) >= F.col("before")) & (F.floor(place) < F.col("before") + count),
     )
-    return buckets.where(wanted).select("cell", "size", "before", *_MOMENTS)
+    size = F.when(F.col("low") == F.col("high"), 1).otherwise(count).alias("size")
+    return buckets.where(wanted).select(*groups, "bucket", size, "before", *_MOMENTS)

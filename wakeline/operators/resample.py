@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wakeline import limits
 from wakeline.functions.times import period_start
-from wakeline.operators.segments import segment_tracks
+from wakeline.operators.folds import next_present
+from wakeline.operators.segments import filter_segments, segment_tracks
 from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks
 from wakeline.operators.windows import sliding_windows, step_struct
@@ -67,7 +68,7 @@ def interpolate_gaps(
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bounded = known.withColumns(
         {f"_left_{name}": F.last(f"_known_{name}", ignorenulls=True).over(so_far) for name in columns}
-        | {f"_right_{name}": F.expr(f"lead(`_known_{name}`) IGNORE NULLS").over(along) for name in columns}
+        | {f"_right_{name}": next_present(f"_known_{name}", along) for name in columns}
     )
 
     def filled(name: str) -> Column:
@@ -87,10 +88,9 @@ def resample_segments(
     limit: int = limits.GRID_FILL_LIMIT,
 ) -> DataFrame:
     """Put every segment of at least ``min_rows`` reports on the grid and bridge short holes."""
-    segments = segment_tracks(as_tracks(cleaned, behind=min_rows, ahead=min_rows - 1), max_gap)
-    if min_rows > 1:
-        segments = segments.keep_groups(min_rows)
-    return interpolate_gaps(resample_mean(dedup_timestamps(segments.rows()), step_s), limit)
+    segments = segment_tracks(as_tracks(cleaned, ahead=min_rows - 1), max_gap)
+    kept = filter_segments(segments, min_rows) if min_rows > 1 else segments.rows()
+    return interpolate_gaps(resample_mean(dedup_timestamps(kept), step_s), limit)
 
 
 def grid_windows(resampled: DataFrame, size: int = limits.GRID_WINDOW_SIZE) -> DataFrame:

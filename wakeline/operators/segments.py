@@ -10,7 +10,8 @@ from wakeline.functions.geo import great_circle_m, on_globe
 from wakeline.functions.motion import step_deltas
 from wakeline.functions.times import utc_date
 from wakeline.operators.cleaning import clean_reports, plausible_altitude, plausible_velocity
-from wakeline.operators.slices import Slices, first_in_group, last_before, sum_before
+from wakeline.operators.folds import first_after, last_before, rows_since, running_count
+from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks, gap_seconds
 from wakeline.schemas import DELTAS, SEGMENT_KEY
 from wakeline.sources.tables import small_table
@@ -35,36 +36,51 @@ def time_diff(tracks: Slices) -> Column:
     return F.coalesce(gap_seconds(tracks), F.lit(0)).cast("double")
 
 
-def segment_tracks(tracks: Slices, max_gap: int = limits.MAX_GAP_S, split_on_ground: bool = True) -> Slices:
-    """Cut tracks into segments, which are the groups of the result.
+def segment_tracks(
+    tracks: Slices, max_gap: int = limits.MAX_GAP_S, split_on_ground: bool = True, fill: Sequence[str] = ()
+) -> Slices:
+    """Add ``time_diff``, ``segment_id`` (from 1 per aircraft) and ``segment_pos`` (from 0 per segment).
 
-    Adds ``time_diff``, ``segment_id`` (from 1 per aircraft) and ``segment_pos`` (from 0).
+    Nulls in the columns of ``fill`` are filled forward, then backward, within each segment; a wholly
+    null column stays null. To ``lag`` a filled column afterwards, the tracks need two rows behind.
     """
-    timed = tracks.with_columns({"time_diff": time_diff(tracks)})
-    starts = starts_segment(tracks, max_gap, split_on_ground)
-    return timed.number_runs(starts, "segment_id", "segment_pos").within("segment_id")
+    starts = F.col("_starts")
+    flagged = tracks.with_columns({"time_diff": time_diff(tracks), "_starts": starts_segment(tracks, max_gap, split_on_ground)})
 
+    # The search for the nearest value also stops at a segment's start, whose value is not for earlier rows.
+    nearest, filled = {}, {}
+    for name in fill:
+        stop = F.when(starts | F.col(name).isNotNull(), F.struct(F.col(name).alias("value"), starts.alias("starts")))
+        nearest |= {f"_before_{name}": last_before(stop), f"_after_{name}": first_after(stop)}
+        before, after = F.col(f"_before_{name}"), F.col(f"_after_{name}")
+        filled[name] = F.coalesce(name, F.when(~starts, before["value"]), F.when(~after["starts"], after["value"]))
 
-def fill_gaps(segments: Slices, columns: Sequence[str] = FILLED_COLUMNS) -> Slices:
-    """Fill nulls forward, then backward, within each segment. A wholly null column stays null."""
-    folds = {f"_last_{name}": last_before(F.col(name)) for name in columns}
-    folds |= {f"_first_{name}": first_in_group(F.col(name)) for name in columns}
-    filled = {name: F.coalesce(name, f"_last_{name}", f"_first_{name}") for name in columns}
-    return segments.accumulate(folds).with_columns(filled).drop(*folds)
+    numbered = flagged.accumulate({"segment_id": running_count(starts), "segment_pos": rows_since(starts), **nearest})
+    return numbered.with_columns(filled).drop("_starts", *nearest)
+
+
+def in_long_segment(segments: Slices, min_rows: int) -> Column:
+    """Whether a report's segment has at least ``min_rows``, judged from its next few rows alone."""
+    return F.max("segment_pos").over(segments.neighbours(ahead=min_rows - 1)) >= min_rows - 1
+
+
+def filter_segments(segments: Slices, min_rows: int = limits.MIN_SEGMENT_ROWS) -> DataFrame:
+    """The reports of the segments with at least ``min_rows``."""
+    return segments.with_columns({"_long": in_long_segment(segments, min_rows)}).rows().where("_long").drop("_long")
 
 
 def with_step_deltas(segments: Slices) -> Slices:
     """Add the changes of speed, altitude and heading since the segment's previous report."""
-    return segments.with_columns(step_deltas(segments.lag))
+    return segments.with_columns(step_deltas(lambda name: F.when(F.col("segment_pos") > 0, segments.lag(name))))
 
 
 def segment_reports(
     cleaned: DataFrame, max_gap: int = limits.MAX_GAP_S, min_rows: int = limits.MIN_SEGMENT_ROWS
 ) -> DataFrame:
     """The reports of long enough segments, with gaps filled and step deltas added."""
-    tracks = as_tracks(cleaned, behind=min_rows, ahead=min_rows)
-    segments = segment_tracks(tracks, max_gap).keep_groups(min_rows)
-    return with_step_deltas(fill_gaps(segments)).rows().select(*cleaned.columns, "segment_id", "time_diff", *DELTAS)
+    segments = segment_tracks(as_tracks(cleaned, behind=2, ahead=min_rows - 1), max_gap, fill=FILLED_COLUMNS)
+    kept = filter_segments(with_step_deltas(segments), min_rows)
+    return kept.select(*cleaned.columns, "segment_id", "time_diff", *DELTAS)
 
 
 def segment_lengths(reports: DataFrame, max_gap: int = limits.STRICT_GAP_S) -> DataFrame:
@@ -163,14 +179,10 @@ def segmentation_sweep(
 ) -> DataFrame:
     """What each pair of gap limit and window size would yield, from one sort of the reports."""
     tracks = as_tracks(cleaned)
-    starts = {gap: starts_segment(tracks, gap).cast("long") for gap in max_gaps}
-    tracks = tracks.with_columns({f"starts_{gap}": flag for gap, flag in starts.items()})
-    tracks = tracks.accumulate({f"before_{gap}": sum_before(F.col(f"starts_{gap}")) for gap in max_gaps})
-    ids = [(F.col(f"before_{gap}") + F.col(f"starts_{gap}")).alias(str(gap)) for gap in max_gaps]
-    pieces = tracks.rows().groupBy("icao24", *ids).count()
-
+    ids = {str(gap): running_count(starts_segment(tracks, gap)) for gap in max_gaps}
+    pieces = tracks.accumulate(ids).rows().groupBy("icao24", *ids).count()
     segments = (
-        pieces.unpivot(["icao24", "count"], [str(gap) for gap in max_gaps], "max_gap", "segment_id")
+        pieces.unpivot(["icao24", "count"], list(ids), "max_gap", "segment_id")
         .groupBy(F.col("max_gap").cast("int").alias("max_gap"), *SEGMENT_KEY)
         .agg(F.sum("count").alias("length"))
         .withColumn("window_size", F.explode(F.lit(list(window_sizes))))

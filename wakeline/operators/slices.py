@@ -7,83 +7,30 @@ third of the lake. ``Slices`` cuts such groups into consecutive slices and windo
   and bounded frames exact;
 * running values are completed with a *carry*, made from one summary row per slice.
 
-There are at most ``cuts.MAX_SLICES`` slices, so carries are broadcast and a chain of operations
-needs one shuffle. If no group is large, the plan is that of plain window functions.
+A chain of operations needs one shuffle and one sort of the table; each ``accumulate`` adds a narrow
+pass over the cut groups only. If no group is large, the plan is that of plain window functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import itertools
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.operators.cuts import Cuts, find_cuts, no_cuts
+from wakeline import schemas
+from wakeline.operators.cuts import Cuts, find_cuts, group_hash, no_cuts, task_count
+from wakeline.operators.folds import ROW, Fold
+from wakeline.sources.tables import small_table
 
 _SLICE = "_slice"
 # -1 for context before a slice, 0 for its own rows, 1 for context after it.
 _SIDE = "_side"
 
-_EARLIER_ROWS = (Window.unboundedPreceding, -1)
-_ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-@dataclass(frozen=True)
-class Fold:
-    """An aggregate over a group's ordered rows that can be put together from those of its slices."""
-
-    value: Column
-    frame: tuple[int, int]
-    over_ordered: Callable[[Column], Column]
-    over_unordered: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def sum_before(value: Column) -> Fold:
-    """The sum of ``value`` over the earlier rows of the group; 0 if there are none."""
-    return Fold(
-        value,
-        _EARLIER_ROWS,
-        over_ordered=F.sum,
-        over_unordered=lambda column, _: F.sum(column),
-        combine=lambda carry, local: F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0)),
-    )
-
-
-def max_before(value: Column) -> Fold:
-    """The largest ``value`` among the earlier rows of the group."""
-    return Fold(
-        value,
-        _EARLIER_ROWS,
-        over_ordered=F.max,
-        over_unordered=lambda column, _: F.max(column),
-        combine=F.greatest,
-    )
-
-
-def last_before(value: Column) -> Fold:
-    """The last non-null ``value`` among the earlier rows of the group."""
-    return Fold(
-        value,
-        _EARLIER_ROWS,
-        over_ordered=lambda column: F.last(column, ignorenulls=True),
-        over_unordered=lambda column, place: F.max_by(column, F.when(column.isNotNull(), place)),
-        combine=lambda carry, local: F.coalesce(local, carry),
-    )
-
-
-def first_in_group(value: Column) -> Fold:
-    """The first non-null ``value`` of the whole group."""
-    return Fold(
-        value,
-        _ALL_ROWS,
-        over_ordered=lambda column: F.first(column, ignorenulls=True),
-        over_unordered=lambda column, place: F.min_by(column, F.when(column.isNotNull(), place)),
-        combine=F.coalesce,
-    )
-
 
 @dataclass(frozen=True)
 class Slices:
@@ -95,44 +42,48 @@ class Slices:
     cuts: Cuts
     behind: int = 0
     ahead: int = 0
-    run: str | None = None
 
     @classmethod
     def of(
-        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], behind: int = 0, ahead: int = 0
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        behind: int = 0,
+        ahead: int = 0,
+        bucket: str | None = None,
     ) -> Slices:
         """Arrange ``df`` so that every row sees ``behind`` earlier and ``ahead`` later rows.
 
         ``order`` must be unique within a group. The key columns of ``df`` are read twice to place
-        the cuts, so materialize an input that is costly to compute.
+        the cuts, so materialize an input that is costly to compute. ``bucket`` may name an integer
+        derived from the keys; a write that is partitioned by it then needs no shuffle and no sort.
         """
-        slices = cls(df, tuple(keys), tuple(order), find_cuts(df, keys, order, behind, ahead), behind, ahead)
+        total = df.count()
+        cuts = find_cuts(df, keys, order, total, behind, ahead)
+        slices = cls(df, (bucket, *keys) if bucket else tuple(keys), tuple(order), cuts, behind, ahead)
+        tasks = task_count(df.sparkSession, total)
         if not slices._sliced:
-            return slices
-        passed = F.col("_marks_passed")
+            return replace(slices, frame=df.repartitionById(tasks, bucket)) if bucket else slices
+
+        # Slices are numbered on from their group's task, which deals them out evenly.
+        first_task = F.col(bucket) if bucket else F.pmod(group_hash(keys), tasks).cast("int")
         frame = (
-            df.withColumn("_marks_passed", slices.cuts.marks_passed())
-            .withColumn(_SLICE, F.explode_outer(Cuts.visited_slices(passed)))
-            .withColumn(_SIDE, Cuts.home_slice(passed) - F.col(_SLICE))
-            .drop("_marks_passed")
+            cuts.place(df, "_home", "_visited")
+            .withColumn(_SLICE, F.explode_outer("_visited"))
+            .withColumns({_SLICE: first_task + F.col(_SLICE), _SIDE: F.col("_home") - F.col(_SLICE)})
+            .drop("_home", "_visited")
         )
-        return replace(slices, frame=frame)
+        return replace(slices, frame=frame.repartitionById(tasks, _SLICE))
 
     @classmethod
-    def whole(
-        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], behind: int = 0, ahead: int = 0
-    ) -> Slices:
+    def whole(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], behind: int = 0, ahead: int = 0) -> Slices:
         """Like ``of``, for groups whose size is known to be bounded: nothing is sampled or cut."""
         return cls(df, tuple(keys), tuple(order), no_cuts(df, keys, order), behind, ahead)
 
-    @property
-    def group(self) -> tuple[str, ...]:
-        """The columns that identify a group."""
-        return (*self.keys, self.run) if self.run else self.keys
-
     def rows(self) -> DataFrame:
         """Every input row once, with the columns added so far."""
-        return self.frame.where(self._side == 0).drop(_SLICE, _SIDE) if self._sliced else self.frame
+        return self.frame.where(self._side == 0).drop(_SLICE, _SIDE)
 
     def rows_with_context(self) -> DataFrame:
         """For custom scans: all rows with their ``slice``, and whether they are ``context`` or ``cut``."""
@@ -148,14 +99,6 @@ class Slices:
         """Remove columns."""
         return replace(self, frame=self.frame.drop(*names))
 
-    def within(self, run: str) -> Slices:
-        """Treat each run numbered by ``number_runs`` as a group from here on."""
-        return replace(self, run=run)
-
-    def cluster_by(self, column: str) -> Slices:
-        """Shuffle on a column derived from the keys, so that a write partitioned by it makes few files."""
-        return replace(self, frame=self.frame.repartition(column, *self._slice_key), keys=(column, *self.keys))
-
     def lag(self, value: Column | str, rows: int = 1) -> Column:
         """``value`` that many rows earlier in the group."""
         self._require_context(behind=rows)
@@ -171,88 +114,36 @@ class Slices:
         self._require_context(behind, ahead)
         return self._window.rowsBetween(-behind, ahead)
 
-    def keep_groups(self, min_rows: int) -> Slices:
-        """Drop groups with fewer rows. The context shows enough of any group that is cut."""
-        self._require_context(min_rows - 1, min_rows - 1)
-        sized = self.frame.withColumn("_size", F.count("*").over(self._window.rowsBetween(*_ALL_ROWS)))
-        return replace(self, frame=sized.where(F.col("_size") >= min_rows).drop("_size"))
-
-    def number_rows(self, name: str) -> Slices:
-        """Number the rows of each group from 1."""
-        return self.accumulate({name: sum_before(F.lit(1))}).with_columns({name: F.col(name) + 1})
-
     def accumulate(self, folds: Mapping[str, Fold]) -> Slices:
-        """Add one column per fold. Afterwards ``lag`` is exact on them for one row only."""
-        counted = self._side >= 0
-        staged = self.with_columns({name: F.when(counted, fold.value) for name, fold in folds.items()})
-
-        def over(window: WindowSpec) -> dict[str, Column]:
-            return {
-                name: fold.over_ordered(F.col(name)).over(window.rowsBetween(*fold.frame))
-                for name, fold in folds.items()
-            }
+        """Add one column per fold. The values of context rows before a slice count through its carry."""
+        values = {name: F.when(self._side >= 0, fold.value) for name, fold in folds.items()}
+        staged = self.with_columns({**values, ROW: F.row_number().over(self._window)})
+        result = staged.with_columns({name: fold.in_slice(name, self._window) for name, fold in folds.items()})
 
-        result = staged.with_columns(over(self._window))
-        carry = dict.fromkeys(folds, F.lit(None))
+        summaries = [fold.summary(name).alias(name) for name, fold in folds.items()]
         if self.cuts:
-            place = F.struct(*self.order)
-            totals = {name: fold.over_unordered(F.col(name), place) for name, fold in folds.items()}
-            result = result._join_carry(staged._summarize(totals), over(self._across_slices))
+            own = staged.frame.where(self.cuts.in_cut_group() & (self._side == 0))
+            carries = _carries(own.groupBy(*self.keys, _SLICE).agg(*summaries), self.keys, folds)
+            same_slice = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in (*self.keys, _SLICE)]
+            result = replace(result, frame=result.frame.join(F.broadcast(carries), same_slice, "left"))
             carry = F.col("_carry")
-        completed = {name: fold.combine(carry[name], F.col(name)) for name, fold in folds.items()}
-        return result.with_columns(completed).drop("_carry")
-
-    def number_runs(self, starts: Column, run: str, position: str) -> Slices:
-        """Divide each group into runs, a new one wherever ``starts`` is true.
-
-        ``run`` counts a group's runs from 1 and ``position`` a run's rows from 0.
-        """
-        so_far = self._window.rowsBetween(*_ROWS_SO_FAR)
-        start = F.col("_starts")
-        counted = self.with_columns({"_starts": starts, "_row": F.count_if(self._side >= 0).over(so_far)})
-        last_start = F.max(F.when(start & (self._side >= 0), F.col("_row")))
-        local = counted.with_columns(
-            {run: F.count_if(start).over(so_far), position: F.col("_row") - last_start.over(so_far)}
-        )
-        if not self.cuts:
-            return local.drop("_starts", "_row")
-
-        earlier = self._across_slices.rowsBetween(*_EARLIER_ROWS)
-        summaries = counted._summarize({"runs": F.count_if(start), "size": F.count("*"), "last_start": last_start})
-        summaries = summaries.withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-        carry = {
-            "runs": F.coalesce(F.sum("runs").over(earlier), F.lit(0)),
-            "open_rows": F.col("offset") - F.max(F.col("offset") + F.col("last_start")).over(earlier),
-        }
-        in_context = F.count_if(start & (self._side < 0)).over(self._window.rowsBetween(*_ALL_ROWS))
-        carried = local.with_columns({"_context_runs": in_context})._join_carry(summaries, carry)
-        return carried.with_columns(
-            {
-                run: F.col(run) - F.col("_context_runs") + F.coalesce("_carry.runs", F.lit(0)),
-                position: F.coalesce(position, F.col("_carry.open_rows") + F.col("_row")),
-            }
-        ).drop("_starts", "_row", "_context_runs", "_carry")
+        else:
+            carry = F.lit(None).cast(staged.frame.agg(*summaries).schema)
+        completed = {name: fold.complete(F.col(name), carry[name]) for name, fold in folds.items()}
+        return result.with_columns(completed).drop(ROW, "_carry")
 
     @property
     def _sliced(self) -> bool:
         return bool(self.cuts) or not self.keys
 
-    @property
-    def _slice_key(self) -> tuple[str, ...]:
-        return (_SLICE,) if self._sliced else ()
-
     @property
     def _side(self) -> Column:
         return F.col(_SIDE) if self._sliced else F.lit(0)
 
-    @property
+    @cached_property
     def _window(self) -> WindowSpec:
-        run_key = self.group[len(self.keys) :]
-        return Window.partitionBy(*self.keys, *self._slice_key, *run_key).orderBy(*self.order)
-
-    @property
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.group).orderBy(_SLICE)
+        partition = (*self.keys, _SLICE) if self._sliced else self.keys
+        return Window.partitionBy(*partition).orderBy(*self.order)
 
     def _require_context(self, behind: int = 0, ahead: int = 0) -> None:
         if behind > self.behind or ahead > self.ahead:
@@ -261,19 +152,18 @@ class Slices:
                 f"the slices were made with {self.behind} and {self.ahead}."
             )
 
-    def _summarize(self, aggregates: Mapping[str, Column]) -> DataFrame:
-        """One row per slice of a cut group or, within runs, for the two runs at its ends."""
-        own = self.frame.where(self.cuts.in_cut_group() & (self._side == 0))
-        summaries = own.groupBy(*self.group, _SLICE).agg(*(value.alias(name) for name, value in aggregates.items()))
-        if self.run:
-            same_slice = Window.partitionBy(*self.keys, _SLICE)
-            at_end = F.col(self.run).isin(F.min(self.run).over(same_slice), F.max(self.run).over(same_slice))
-            summaries = summaries.withColumn("_at_end", at_end).where("_at_end")
-        return summaries
 
-    def _join_carry(self, summaries: DataFrame, carry: Mapping[str, Column]) -> Slices:
-        # A struct as the join key lets null group keys match.
-        key = F.struct(*self.group, _SLICE).alias("_carry_key")
-        carries = summaries.select(key, F.struct(*(value.alias(name) for name, value in carry.items())).alias("_carry"))
-        joined = self.frame.select("*", key).join(F.broadcast(carries), "_carry_key", "left")
-        return replace(self, frame=joined.drop("_carry_key"))
+def _carries(summaries: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """Turn the summaries, at most ``2 * cuts.MAX_SLICES``, into one struct ``_carry`` per slice."""
+    carry_type = summaries.schema.toNullable()
+    rows = summaries.select(F.struct("*").cast(carry_type)).toArrow().column(0).to_pylist()
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row[_SLICE]):
+        groups[tuple(row[key] for key in keys)].append(row)
+    for slices, (name, fold) in itertools.product(groups.values(), folds.items()):
+        carry = None
+        for row in reversed(slices) if fold.backward else slices:
+            summary, row[name] = row[name], carry
+            if summary is not None:
+                carry = summary if carry is None else fold.merge(carry, summary)
+    return small_table(summaries.sparkSession, ([row] for row in rows), schemas.struct(_carry=carry_type))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline import limits
+from wakeline.operators.folds import running_sum
 from wakeline.operators.joins import KeySet
 from wakeline.operators.ordering import sort_and_number, top_rows
 from wakeline.operators.slices import Slices
@@ -13,9 +14,9 @@ from wakeline.workspace import materialize
 _LAKE_ORDER = ("icao24", *TRACK_ORDER)
 
 
-def as_tracks(reports: DataFrame, behind: int = 1, ahead: int = 0) -> Slices:
+def as_tracks(reports: DataFrame, behind: int = 1, ahead: int = 0, bucket: str | None = None) -> Slices:
     """Arrange reports by aircraft and time, each seeing that many of its neighbours."""
-    return Slices.of(reports, ["icao24"], TRACK_ORDER, behind, ahead)
+    return Slices.of(reports, ["icao24"], TRACK_ORDER, behind, ahead, bucket)
 
 
 def gap_seconds(tracks: Slices) -> Column:
@@ -28,14 +29,19 @@ def with_intervals(tracks: Slices) -> Slices:
     return tracks.with_columns({"prev_ts": tracks.lag("ts"), "interval_s": gap_seconds(tracks)})
 
 
+def with_positions(tracks: Slices) -> Slices:
+    """Add each report's place in its track, ``track_pos``, from 1."""
+    return tracks.accumulate({"track_pos": running_sum(F.lit(1))})
+
+
 def sampling_intervals(reports: DataFrame) -> DataFrame:
     """Every report with ``prev_ts`` and ``interval_s``, both null on an aircraft's first."""
     return with_intervals(as_tracks(reports)).rows()
 
 
 def number_tracks(reports: DataFrame) -> DataFrame:
-    """Every report with its place in its track, ``track_pos``, from 1."""
-    return as_tracks(reports, behind=0).number_rows("track_pos").rows()
+    """Every report with its ``track_pos``."""
+    return with_positions(as_tracks(reports, behind=0)).rows()
 
 
 def tracks_for(reports: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def tracks_for(reports: DataFrame, aircraft: DataFrame) -> DataFrame:
 def aircraft_track(reports: DataFrame, icao24: str | None = None) -> DataFrame:
     """One numbered track with its sampling intervals; by default the busiest aircraft's."""
     chosen = busiest_addresses(reports, 1) if icao24 is None else [icao24]
-    return with_intervals(as_tracks(reports.where(F.col("icao24").isin(chosen)))).number_rows("track_pos").rows()
+    return with_positions(with_intervals(as_tracks(reports.where(F.col("icao24").isin(chosen))))).rows()
 
 
 def altitude_profiles(reports: DataFrame, count: int = 5) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from wakeline import limits
 from wakeline.operators.cleaning import clean_reports
-from wakeline.operators.segments import fill_gaps, segment_tracks, with_step_deltas
+from wakeline.operators.segments import FILLED_COLUMNS, in_long_segment, segment_tracks, with_step_deltas
 from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks
-from wakeline.schemas import STEP_FEATURES
+from wakeline.schemas import SEGMENT_KEY, STEP_FEATURES
 
 
 @dataclass(frozen=True)
@@ -33,14 +33,22 @@ def step_struct(features: Sequence[str] = STEP_FEATURES) -> Column:
 
 
 def sliding_windows(
-    segments: Slices, step: Column, size: int, time: str = "ts", totals: Mapping[str, Column] | None = None
+    segments: Slices,
+    step: Column,
+    size: int,
+    min_rows: int = 1,
+    time: str = "ts",
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per ``size`` consecutive rows of a segment, with stride 1 and no padding.
+    """One row per ``size`` consecutive rows of a segment of ``min_rows`` or more, with stride 1.
 
     ``totals`` are aggregates to take over each window's rows. The arrays, which hold every row
     ``size`` times, are built after the last shuffle.
     """
     frame = segments.neighbours(ahead=size - 1)
+    complete = segments.lead("segment_pos", size - 1) >= size - 1
+    if min_rows > size:
+        complete &= in_long_segment(segments, min_rows)
     columns = {
         "window_idx": F.col("segment_pos"),
         "window_start": F.col(time),
@@ -48,25 +56,23 @@ def sliding_windows(
         "steps": F.collect_list(step).over(frame),
         **{name: total.over(frame) for name, total in (totals or {}).items()},
     }
-    complete = segments.with_columns(columns).rows().where(F.col("window_end").isNotNull())
-    return complete.select(*segments.group, *columns)
+    windows = segments.with_columns({**columns, "_complete": complete}).rows().where("_complete")
+    return windows.select(*dict.fromkeys([*segments.keys, *SEGMENT_KEY, *columns]))
 
 
-def feature_segments(reports: DataFrame, rules: WindowRules = WindowRules(), cluster_by: str | None = None) -> Slices:
-    """Clean and segment reports and give each one all step features.
+def build_windows(
+    reports: DataFrame,
+    rules: WindowRules = WindowRules(),
+    bucket: str | None = None,
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Clean and segment reports, fill gaps, add deltas, and cut every window, as rows of ``schemas.WINDOW``.
 
-    ``cluster_by`` names a column derived from the address that the shuffle should group by.
+    ``bucket`` is that of ``Slices.of`` and ``totals`` are those of ``sliding_windows``.
     """
-    # Segments shorter than a window give none, so the length test only matters beyond that.
-    length_test = rules.min_rows if rules.min_rows > rules.size else 0
-    tracks = as_tracks(clean_reports(reports), behind=max(length_test, 1), ahead=max(length_test, rules.size - 1))
-    segments = segment_tracks(tracks.cluster_by(cluster_by) if cluster_by else tracks, rules.max_gap)
-    return with_step_deltas(fill_gaps(segments.keep_groups(length_test) if length_test else segments))
-
-
-def build_windows(reports: DataFrame, rules: WindowRules = WindowRules()) -> DataFrame:
-    """Every window of the reports, as rows of ``schemas.WINDOW``."""
-    return sliding_windows(feature_segments(reports, rules), step_struct(), rules.size)
+    tracks = as_tracks(clean_reports(reports), behind=2, ahead=max(rules.size, rules.min_rows) - 1, bucket=bucket)
+    segments = segment_tracks(tracks, rules.max_gap, fill=[name for name in FILLED_COLUMNS if name in STEP_FEATURES])
+    return sliding_windows(with_step_deltas(segments), step_struct(), rules.size, rules.min_rows, totals=totals)
 
 
 def flatten_windows(windows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Upkeep of the report lake: compacting, merging late files and repairing rates."""
+"""Upkeep of the report lake: importing, compacting, merging late files and repairing rates."""
 
 import logging
 
@@ -15,12 +15,22 @@ from wakeline.sources import files
 from wakeline.sources import lake as lake_io
 from wakeline.sources.lake import FOLDER_KEYS, read_reports
 from wakeline.sources.partitions import finish_replacements, folders_of, replace_folders
+from wakeline.sources.poll_files import read_poll_files
 from wakeline.sources.tables import store
 from wakeline.workspace import materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
 
+def import_poll_files(spark: SparkSession, poll_files: str, lake: str, time_zone: str = "UTC") -> DataFrame:
+    """Add the files of a single-machine collector, whose clock ran in ``time_zone``, to a lake."""
+    files.require_apart(spark, poll_files, lake)
+    reports = read_poll_files(spark, poll_files, time_zone)
+    if span := lake_io.arrival_span(reports):
+        lake_io.append_reports(reports, lake, span)
+    return lake_io.stored_reports(spark, lake)
+
+
 def compact_lake(spark: SparkSession, lake: str, output: str) -> DataFrame:
     """Rewrite many small poll files as sorted files that cover separate ranges of aircraft and time."""
     files.require_apart(spark, lake, output)

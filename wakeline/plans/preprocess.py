@@ -1,18 +1,17 @@
 """Preprocessing: from the report lake to stored windows, and each stage on its own."""
 
 import logging
-import math
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import limits, schemas
-from wakeline.operators import resample, segments
+from wakeline.operators import resample, segments, windows
 from wakeline.operators.cleaning import clean_reports
-from wakeline.operators.cuts import slice_rows, task_slots
+from wakeline.operators.cuts import task_count
 from wakeline.operators.joins import KeySet
-from wakeline.operators.windows import WindowRules, feature_segments, sliding_windows, step_struct
+from wakeline.operators.windows import WindowRules
 from wakeline.schemas import REPORT_ID
 from wakeline.sources import files
 from wakeline.sources.lake import read_reports
@@ -24,6 +23,7 @@ log = logging.getLogger(__name__)
 
 # Windows are stored in folders by a hash of the address, so a refresh rewrites only some of them.
 _BUCKET = "aircraft_bucket"
+_BUCKETS_PER_TASK = 2
 _LAYOUT_NOTE = "_layout.json"
 _STORED_WINDOW = schemas.struct(schemas.WINDOW, new_steps=schemas.INT, aircraft_bucket=schemas.INT)
 
@@ -121,15 +121,14 @@ def _bucket(buckets: int) -> Column:
 
 
 def _windows_by_bucket(reports: DataFrame, rules: WindowRules, buckets: int) -> DataFrame:
-    featured = feature_segments(reports.withColumn(_BUCKET, _bucket(buckets)), rules, cluster_by=_BUCKET)
-    windows = sliding_windows(featured, step_struct(), rules.size, totals={"new_steps": F.count_if("is_new")})
-    return windows.withColumn("new_steps", F.col("new_steps").cast("int")).select(*_STORED_WINDOW.names)
+    bucketed = reports.withColumn(_BUCKET, _bucket(buckets))
+    built = windows.build_windows(bucketed, rules, _BUCKET, totals={"new_steps": F.count_if("is_new")})
+    return built.withColumn("new_steps", F.col("new_steps").cast("int")).select(*_STORED_WINDOW.names)
 
 
 def _write_all(reports: DataFrame, output: str, rules: WindowRules) -> None:
     spark = reports.sparkSession
-    total = reports.count()
-    buckets = max(2 * task_slots(spark), math.ceil(total / slice_rows(spark, total)))
+    buckets = _BUCKETS_PER_TASK * task_count(spark, reports.count())
     writer = folder_writer(_windows_by_bucket(reports, rules, buckets), [_BUCKET])
     # The layout note marks a finished table, so Spark's own marker file is not needed.
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(output), mode="overwrite")
@@ -144,5 +143,5 @@ def _rewrite_aircraft(reports: DataFrame, aircraft: KeySet, output: str, rules:
     log.info("New reports touch %d aircraft in %d of %d folders.", aircraft.size, len(touched), buckets)
     if touched:
         stored = read_or_empty(reports.sparkSession, output, _STORED_WINDOW).where(F.col(_BUCKET).isin(touched))
-        windows = aircraft.drop(stored).unionByName(_windows_by_bucket(aircraft.keep(reports), rules, buckets))
-        replace_folders(windows, output, [_BUCKET], [f"{_BUCKET}={bucket}" for bucket in touched])
+        content = aircraft.drop(stored).unionByName(_windows_by_bucket(aircraft.keep(reports), rules, buckets))
+        replace_folders(content, output, [_BUCKET], [f"{_BUCKET}={bucket}" for bucket in touched])

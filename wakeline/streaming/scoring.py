@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline import limits, schemas
 from wakeline.functions.times import seconds_between
 from wakeline.models.detector import Detector
+from wakeline.operators.folds import max_before
 from wakeline.operators.ordering import first_per_key
-from wakeline.operators.slices import Slices, max_before
+from wakeline.operators.slices import Slices
 from wakeline.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP
 from wakeline.sources import files
 from wakeline.sources.tables import read_or_empty

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import limits, schemas
 from wakeline.operators.cleaning import clean_reports
+from wakeline.operators.folds import running_sum
 from wakeline.operators.segments import starts_segment
-from wakeline.operators.slices import sum_before
 from wakeline.operators.tracks import as_tracks
 from wakeline.schemas import LONG, SEGMENT_KEY, STRING, TIMESTAMP, TRACK_ORDER
 from wakeline.sources import files
@@ -94,8 +94,7 @@ def _join_pieces(pieces: DataFrame, max_gap: int) -> DataFrame:
     tracks = as_tracks(pieces, ahead=1)
     id_step = F.coalesce("segment_id", starts_segment(tracks, max_gap).cast("long"))
     tracks = tracks.with_columns({"id_step": id_step, "is_latest": tracks.lead("ts").isNull()})
-    numbered = tracks.accumulate({"id_before": sum_before(F.col("id_step"))}).rows()
-    numbered = numbered.withColumn("segment_id", F.col("id_before") + F.col("id_step"))
+    numbered = tracks.accumulate({"segment_id": running_sum(F.col("id_step"))}).rows()
     return numbered.groupBy(*SEGMENT_KEY).agg(
         F.min("start_ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),

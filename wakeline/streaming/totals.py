@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import schemas
-from wakeline.operators.slices import Slices, sum_before
+from wakeline.operators.folds import running_sum
+from wakeline.operators.slices import Slices
 from wakeline.schemas import LONG
 from wakeline.sources import files
 from wakeline.sources.tables import read_or_empty
@@ -35,7 +36,7 @@ def read_ingest_totals(spark: SparkSession, table: str) -> DataFrame:
 def _log_polls(reports: DataFrame, batch: MicroBatch, table: str) -> None:
     before = batch.values.get("total_saved", 0)
     polls = materialize(reports.groupBy(*_POLL).agg(F.count("*").alias("rows_saved")))
-    running = Slices.of(polls, [], _POLL).accumulate({"earlier": sum_before(F.col("rows_saved"))}).rows()
-    lines = running.withColumn("total_saved", before + F.col("earlier") + F.col("rows_saved")).drop("earlier")
+    running = Slices.of(polls, [], _POLL).accumulate({"total_saved": running_sum(F.col("rows_saved"))}).rows()
+    lines = running.withColumn("total_saved", before + F.col("total_saved"))
     total = batch.append(lines, table).agg(F.max("total_saved")).first()[0]
     batch.keep_values(total_saved=total or before)

@@ -8,9 +8,10 @@ from pyspark.sql.types import ArrayType
 from wakeline import limits, schemas
 from wakeline.functions.motion import step_deltas
 from wakeline.operators.cleaning import clean_reports
+from wakeline.operators.folds import max_before
 from wakeline.operators.ordering import first_per_key
 from wakeline.operators.segments import starts_segment, time_diff
-from wakeline.operators.slices import Slices, max_before
+from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks
 from wakeline.schemas import ARRIVAL_ORDER, DELTAS, DOUBLE, STRING, TIMESTAMP
 from wakeline.sources import files
