@@ -84,7 +84,8 @@ class Forecaster:
         """Fit on ``examples``. In each pass, tasks add up the weighted normal equations."""
         changes = F.array(*(F.col(name) - F.col(f"{name}_before") for name in TARGETS))
         rows = training.select("inputs", changes.alias("changes"))
-        weights = np.zeros((len(TARGETS), _N_INPUTS))
+        # The search starts from continuing each target's latest trend, its first hint.
+        weights = np.eye(_N_INPUTS)[:: _N_INPUTS // len(TARGETS)]
         for _ in range(passes):
             statistic = functools.partial(_normal_equations, weights)
             equations = sum_statistic(rows, statistic, (*weights.shape, _N_INPUTS + 1))

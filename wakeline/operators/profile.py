@@ -88,22 +88,22 @@ def headline(reports: DataFrame) -> DataFrame:
 def lake_inventory(reports: DataFrame) -> DataFrame:
     """Files, reports and aircraft per hourly folder, and for the whole lake as folder ``all``."""
     hourly = reports.withColumn("hour", period_index(F.col("snapshot_time"), HOUR_S))
-    # Reducing to distinct files and aircraft per hour first spares the rollup all repeated rows.
+    # One row per hour and file, and one per hour and aircraft: both counts below share this shuffle.
     members = hourly.groupingSets([["hour", "batch_id"], ["hour", "icao24"]], "hour", "batch_id", "icao24").agg(
         F.when(F.grouping("icao24") == 1, F.count("*")).alias("n_reports"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    folders = members.rollup("hour").agg(
+    figures = [
         F.count_distinct("batch_id").alias("n_files"),
-        F.sum("n_reports").alias("n_reports"),
+        F.zeroifnull(F.sum("n_reports")).alias("n_reports"),
         F.count_distinct("icao24").alias("n_aircraft"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-    )
-    hour = F.col("hour")
-    name = F.when(hour.isNull(), "all").otherwise(format_hour(FOLDER_PATTERN, hour * HOUR_S))
-    return folders.select(name.alias("folder"), *folders.columns[1:])
+    ]
+    folder = format_hour(FOLDER_PATTERN, F.col("hour") * HOUR_S).alias("folder")
+    folders = members.groupBy("hour").agg(folder, *figures).drop("hour")
+    return folders.unionByName(members.agg(F.lit("all").alias("folder"), *figures))
 
 
 def grid_cell(cell_deg: float = 1.0) -> list[Column]:

@@ -1,7 +1,8 @@
 """Folders whose files disagree on column types.
 
 A collector that infers types per file stores a rate column as 64-bit integers when it holds only
-zeros, as in its first file after each start. One Spark scan cannot read both kinds of file.
+zeros, as in its first file after each start, an integer column as doubles when it has a null, and a
+column of only nulls without any type. One Spark scan cannot read such files together.
 """
 
 import functools
@@ -13,28 +14,30 @@ import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from wakeline import schemas
 from wakeline.sources.tables import read_table
 
+# The Spark type that can read each stored type. Parquet keeps an untyped column as 32-bit integers.
+_READ_AS = {"int32": "int", "int64": "bigint", "float": "float", "double": "double", "null": "int"}
+
 
 def read_mixed(
     spark: SparkSession, path: str, schema: StructType = schemas.REPORT, with_metadata: bool = False
 ) -> DataFrame:
-    """Read all files below ``path`` as ``schema``, accepting integers where it has doubles.
+    """Read all files below ``path`` as ``schema``, converting numbers that a file stores as another type.
 
     Columns are matched by name. ``with_metadata`` keeps Spark's ``_metadata`` column as ``file``.
     """
-    scans = [read_table(spark, path, schema)]
-    for integers, found in _files_with_integers(spark, path, schema).items():
+    usual, others = read_table(spark, path, schema), []
+    for stored_schema, found in _deviating_files(spark, path, schema).items():
         paths, uris = zip(*found, strict=True)
-        stored = StructType([StructField(f.name, schemas.LONG) if f.name in integers else f for f in schema])
-        scans[0] = scans[0].where(~F.col("_metadata.file_path").isin(*uris))
-        scans.append(spark.read.schema(stored).parquet(*paths))
+        usual = usual.where(~F.col("_metadata.file_path").isin(*uris))
+        others.append(spark.read.schema(stored_schema).parquet(*paths))
     columns = [F.col(field.name).cast(field.dataType) for field in schema]
     columns += [F.col("_metadata").alias("file")] if with_metadata else []
-    return functools.reduce(DataFrame.unionByName, (scan.select(columns) for scan in scans))
+    return functools.reduce(DataFrame.unionByName, (scan.select(columns) for scan in (usual, *others)))
 
 
 def union_batches(batches: Mapping[str, DataFrame], label: str = "origin") -> DataFrame:
@@ -43,30 +46,32 @@ def union_batches(batches: Mapping[str, DataFrame], label: str = "origin") -> Da
     return functools.reduce(DataFrame.unionByName, labelled)
 
 
-def _files_with_integers(
-    spark: SparkSession, path: str, schema: StructType
-) -> dict[tuple[str, ...], list[tuple[str, str]]]:
-    """The path and URI of each deviating file, by the columns that deviate. Tasks read the footers."""
-    doubles = {field.name for field in schema if field.dataType == schemas.DOUBLE}
-
-    def integer_columns(location: str, uri: str) -> list[str]:
-        if location.startswith("file:"):
-            filesystem, name = pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
-        else:
-            filesystem, name = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        stored = pyarrow.parquet.read_schema(name, filesystem=filesystem)
-        return sorted(field.name for field in stored if field.name in doubles and field.type == pa.int64())
+def _deviating_files(spark: SparkSession, path: str, schema: StructType) -> dict[str, list[tuple[str, str]]]:
+    """The path and URI of each file with other types, by the schema that reads it. Tasks read the footers."""
+    declared = {field.name: field.dataType.simpleString() for field in schema}
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [integer_columns(file["path"], file["uri"]) for file in batch.to_pylist()]
-            yield batch.append_column("integers", pa.array(found, pa.list_(pa.string())))
+            found = [_ddl(declared, _stored_types(**file)) for file in batch.to_pylist()]
+            yield batch.append_column("stored", pa.array(found, pa.string()))
 
     listing = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
-    inspected = listing.select("path", F.col("_metadata.file_path").alias("uri")).mapInArrow(
-        inspect, "path string, uri string, integers array<string>"
-    )
+    listing = listing.select("path", F.col("_metadata.file_path").alias("uri"))
+    inspected = listing.mapInArrow(inspect, "path string, uri string, stored string")
     deviating = defaultdict(list)
-    for file in inspected.where(F.size("integers") > 0).collect():
-        deviating[tuple(file.integers)].append((file.path, file.uri))
+    for file in inspected.where(F.col("stored") != _ddl(declared, {})).collect():
+        deviating[file.stored].append((file.path, file.uri))
     return deviating
+
+
+def _ddl(declared: Mapping[str, str], stored: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {stored.get(name, data_type)}" for name, data_type in declared.items())
+
+
+def _stored_types(path: str, uri: str) -> dict[str, str]:
+    if path.startswith("file:"):
+        filesystem, name = pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
+    else:
+        filesystem, name = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    footer = pyarrow.parquet.read_schema(name, filesystem=filesystem)
+    return {field.name: _READ_AS[str(field.type)] for field in footer if str(field.type) in _READ_AS}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wakeline import schemas
 from wakeline.sources.mixed import read_mixed
 
-_POLL_FILE = schemas.struct(schemas.report_columns(*schemas.OBSERVATION.names[1:]), timestamp=schemas.LONG)
+_UNCHANGED = [name for name in schemas.OBSERVATION.names if name not in ("ts", "category")]
+_POLL_FILE = schemas.struct(schemas.report_columns(*_UNCHANGED), timestamp=schemas.LONG, category=schemas.LONG)
 _WRITTEN_AT = r"^.*/y=(\d{4})/m=(\d\d)/d=(\d\d)/h=(\d\d)/batch_(\d\d)(\d\d)_(\d{6})\.parquet$"
 
 
@@ -23,13 +24,15 @@ def read_poll_files(spark: SparkSession, path: str, time_zone: str = "UTC") -> D
     local_time = F.regexp_replace(file, _WRITTEN_AT, f"$1-$2-$3 $4:$5:$6.$7 {time_zone}")
     misnamed = F.raise_error(F.concat(F.lit("Not the path of a poll file: "), file))
     written_at = F.when(file.rlike(_WRITTEN_AT), local_time.cast("timestamp")).otherwise(misnamed)
-    keys = {
+    derived = {
         "batch_id": F.unix_micros(written_at),
         "seq": F.col("file.row_index").cast("int"),
         "snapshot_time": F.unix_seconds(written_at),
         "ts": _from_ticks(F.col("timestamp")),
+        "category": F.col("category").cast("int"),
     }
-    return read_mixed(spark, path, _POLL_FILE, with_metadata=True).withColumns(keys).select(*schemas.REPORT.names)
+    polls = read_mixed(spark, path, _POLL_FILE, with_metadata=True)
+    return polls.withColumns(derived).select(*schemas.REPORT.names)
 
 
 def _from_ticks(ticks: Column) -> Column:
