@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline import limits, schemas
+from wakeline import limits
 from wakeline.models.arrays import sum_vectors, to_lists, to_numpy
 from wakeline.workspace import materialize
 
@@ -115,7 +115,7 @@ def train_lstm(matrices: DataFrame, n_features: int, n_windows: int, training: T
     n_shards = math.ceil(n_windows / shard_windows)
     turns = min(training.syncs, math.ceil(n_shards / _MIN_SHARDS))
     shard = F.pmod("draw", n_shards)
-    dealt = matrices.withColumns({"shard": shard, "turn": shard % turns, "x": F.col("x").cast(schemas.MATRIX)})
+    dealt = matrices.withColumns({"shard": shard, "turn": shard % turns})
     dealt = materialize(dealt.sortWithinPartitions("turn"))
     for sync in range(training.syncs):
         rate = training.learning_rate * (1 - sync / training.syncs)

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline import limits, schemas
+from wakeline import limits
 from wakeline.functions.values import finite_or_null, nan_to_null
 from wakeline.operators.ordering import among_first, sort_and_number
 from wakeline.operators.sampling import lottery_number
@@ -78,7 +78,7 @@ def check_features(windows: DataFrame, features: Sequence[str] = MODEL_FEATURES)
 
 def to_matrices(windows: DataFrame, scaler: Scaler, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Replace ``steps`` by ``x``, the scaled and clamped matrix of 32-bit floats."""
-    return windows.withColumn("x", scaler.matrix(features).cast(schemas.MATRIX)).drop("steps")
+    return windows.withColumn("x", scaler.matrix(features, "float")).drop("steps")
 
 
 def shuffle_rows(rows: DataFrame, key: Sequence[str], seed: int = limits.SEED, total: int | None = None) -> DataFrame:

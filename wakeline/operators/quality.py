@@ -17,6 +17,8 @@ from wakeline.schemas import ARRIVAL_ORDER, MESSAGE_KEY, RATES, REPORT_ID
 from wakeline.sources import feed
 from wakeline.workspace import materialize
 
+OLD_RATES = tuple(f"old_{name}" for name in RATES)
+
 _MESSAGE_CONTENT = ("lat", "lon", "alt", "velocity", "true_track", "on_ground")
 _RATE_TOLERANCE = 1e-6
 
@@ -93,8 +95,8 @@ def duplicate_reports(reports: DataFrame) -> DataFrame:
 def repair_rates(reports: DataFrame, lifetime_s: int = limits.STATE_LIFETIME_S) -> DataFrame:
     """Recompute rates in order of message time, which restarts and late reports cannot spoil.
 
-    Returns every report. Only the first copy of a message is used and can change; ``repaired``
-    marks those that did, and the stored rates are kept as ``old_acceleration`` and so on.
+    Returns every report. Only the first copy of a message is used and can change. Those that do
+    keep their stored rates as ``OLD_RATES``, which are null for all others.
     """
     tracks = Slices.of(reports, ["icao24"], ("ts", *ARRIVAL_ORDER), behind=1)
     tracks = tracks.with_columns({"first_copy": ~F.col("ts").eqNullSafe(tracks.lag("ts"))})
@@ -104,6 +106,7 @@ def repair_rates(reports: DataFrame, lifetime_s: int = limits.STATE_LIFETIME_S)
     previous = F.col("previous")
     rates = motion_rates(previous.getField, seconds_between(previous["ts"], "ts") <= lifetime_s)
     differs = functools.reduce(operator.or_, (F.abs(rates[name] - F.col(name)) > _RATE_TOLERANCE for name in RATES))
-    added = {"repaired": F.col("first_copy") & differs, **{f"old_{name}": F.col(name) for name in RATES}}
-    repaired = {name: F.when(F.col("repaired"), rates[name]).otherwise(F.col(name)) for name in RATES}
-    return rows.withColumns(added).withColumns(repaired).select(*reports.columns, *added)
+    spoiled = F.col("spoiled")
+    old = {old_name: F.when(spoiled, F.col(name)) for old_name, name in zip(OLD_RATES, RATES, strict=True)}
+    new = {name: F.when(spoiled, rates[name]).otherwise(F.col(name)) for name in RATES}
+    return rows.withColumn("spoiled", F.col("first_copy") & differs).withColumns(old | new).select(*reports.columns, *old)

@@ -1,11 +1,11 @@
 """Connected patches of grid cells: regions of receiver coverage, and airfields.
 
-Cells are first joined within small square tiles. Only cells on a tile's edge can connect any
+Cells are first joined within square tiles. Only cells on a tile's edge can connect any
 further, so only those go on to the next, much larger tile, until one spans the globe. That takes two
 or three steps however long a chain of cells is, and geometry alone bounds the size of every group.
 """
 
-import functools
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import on_globe
+from wakeline.operators.cuts import task_slots
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.workspace import materialize
 
-_FIRST_TILE = 64
-_TILE_GROWTH = 32
+_LARGEST_FIRST_TILE = 1024
+_TILE_GROWTH = 24
+_MERGED = "cell long, was long, patch long"
 # With their opposites, these steps reach the eight cells that touch by side or corner.
 _NEIGHBOURS = ((1, -1), (1, 0), (1, 1), (0, 1))
 
@@ -59,18 +61,18 @@ class Grid:
 
 def label_patches(cells: DataFrame, grid: Grid) -> DataFrame:
     """For each distinct ``cell``, its ``patch``: the smallest cell connected to it, also across the date line."""
+    width, height = grid.width, grid.height
     column, row = grid.column_and_row("cell")
-    merge_tile = functools.partial(_merge_tile, width=grid.width, height=grid.height)
 
     def merge_within(members: DataFrame, side: int) -> DataFrame:
-        tile = F.floor(column / side) * grid.height + F.floor(row / side)
-        tiles = members.select("cell", "patch", tile.alias("tile")).groupBy("tile")
-        return materialize(tiles.applyInArrow(lambda table: merge_tile(table), "cell long, was long, patch long"))
+        tiled = members.select("cell", "patch", (F.floor(column / side) * height + F.floor(row / side)).alias("tile"))
+        tiles = tiled.repartition(task_slots(cells.sparkSession), "tile").groupBy("tile")
+        return materialize(tiles.applyInArrow(lambda tile: _merge_tile(tile, width, height), _MERGED))
 
-    side = _FIRST_TILE
+    side = min(math.ceil(width / _TILE_GROWTH), _LARGEST_FIRST_TILE)
     labels = border = merge_within(cells.withColumn("patch", F.col("cell")), side).drop("was")
-    while side < grid.width:
-        on_edge = (column % side).isin(0, side - 1) | (row % side).isin(0, side - 1) | (column == grid.width - 1)
+    while side < width:
+        on_edge = (column % side).isin(0, side - 1) | (row % side).isin(0, side - 1) | (column == width - 1)
         side *= _TILE_GROWTH
         border = merge_within(border.where(on_edge), side)
         renames = border.select(F.col("was").alias("patch"), F.col("patch").alias("merged")).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -74,15 +75,20 @@ class Scaler:
         _, mean, scale = self.scales.get(feature, FeatureScale())
         return F.lit(None).cast("double") if scale is None else (nan_to_null(value) - mean) / scale
 
-    def matrix(self, features: Sequence[str] = MODEL_FEATURES, bounds: Range = limits.SCALED_VALUE) -> Column:
-        """A window's ``steps`` as a step-by-feature matrix of standardised, clamped doubles."""
+    def matrix(
+        self, features: Sequence[str] = MODEL_FEATURES, cell_type: str = "double", bounds: Range = limits.SCALED_VALUE
+    ) -> Column:
+        """A window's ``steps`` as a step-by-feature matrix of standardised, clamped values."""
         low, high = F.lit(bounds.low), F.lit(bounds.high)
 
-        def cell(step: Column, feature: str) -> Column:
-            scaled = self.standardize(feature, step[feature])
-            return F.when(scaled.isNotNull(), F.least(F.greatest(scaled, low), high))
+        def cell(value: Column, feature: str) -> Column:
+            _, mean, scale = self.scales.get(feature, FeatureScale())
+            if scale is None:
+                return F.lit(None).cast(cell_type)
+            # Spark sorts NaN above infinity, so this one comparison fails for both NaN and null.
+            return F.when(value <= math.inf, F.least(F.greatest((value - mean) / scale, low), high).cast(cell_type))
 
-        return F.transform("steps", lambda step: F.array(*(cell(step, feature) for feature in features)))
+        return F.transform("steps", lambda step: F.array(*(cell(step[name], name) for name in features)))
 
 
 def scaler_drift_by_day(windows: DataFrame, scaler: Scaler, bounds: Range = limits.SCALED_VALUE) -> DataFrame:

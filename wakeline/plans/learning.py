@@ -48,7 +48,8 @@ def train_sequence_model(
     files.require_apart(spark, windows, output)
     split = split_windows(read_windows(spark, windows))
     scaling = load_scaler(spark, scaler) if scaler else Scaler.fit_windows(split.train)
-    matrices = split.train.select(lottery_number(split.order, training.seed).alias("draw"), scaling.matrix().alias("x"))
+    draw = lottery_number(split.order, training.seed)
+    matrices = split.train.select(draw.alias("draw"), scaling.matrix(cell_type="float").alias("x"))
     with scratch_space(spark):
         model = train_lstm(matrices, len(MODEL_FEATURES), split.n_train, training)
     return _calibrate(Detector(scaling, model), split, output)

@@ -16,7 +16,7 @@ from wakeline.sources import lake as lake_io
 from wakeline.sources.lake import FOLDER_KEYS, read_reports
 from wakeline.sources.partitions import finish_replacements, folders_of, replace_folders
 from wakeline.sources.poll_files import read_poll_files
-from wakeline.sources.tables import store
+from wakeline.sources.tables import read_or_empty, store
 from wakeline.workspace import materialize, scratch_space
 
 log = logging.getLogger(__name__)
@@ -93,10 +93,12 @@ def _winning_candidates(candidates: DataFrame, lake: str) -> DataFrame:
 
 
 def repair_rates(spark: SparkSession, lake: str, output: str) -> DataFrame:
-    """Store a copy of the lake with spoiled motion rates corrected, and return the corrections."""
+    """Store a copy of the lake with spoiled motion rates corrected, and return the corrections.
+
+    Corrected reports keep their former rates in extra columns, which readers of reports ignore.
+    """
     files.require_apart(spark, lake, output)
-    with scratch_space(spark):
-        checked = materialize(quality.repair_rates(read_reports(spark, lake)))
-        lake_io.write_reports(checked.select(*schemas.REPORT.names), output)
-        repairs = checked.where("repaired").select(*REPORT_ID, *MESSAGE_KEY, *RATES, *(f"old_{r}" for r in RATES))
-        return store(repairs, files.join(output, "_repairs", "rates"))
+    repaired = quality.repair_rates(read_reports(spark, lake))
+    lake_io.write_reports(repaired, output)
+    corrections = read_or_empty(spark, output, repaired.schema).dropna(subset=quality.OLD_RATES)
+    return corrections.select(*REPORT_ID, *MESSAGE_KEY, *RATES, *quality.OLD_RATES)

@@ -5,7 +5,6 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
-    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -20,7 +19,6 @@ INT = IntegerType()
 LONG = LongType()
 STRING = StringType()
 TIMESTAMP = TimestampType()
-MATRIX = ArrayType(ArrayType(FloatType()))
 
 
 def struct(*bases: StructType, **fields: DataType) -> StructType:
