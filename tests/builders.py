@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wakeline import schemas
 
@@ -16,7 +17,7 @@ from wakeline import schemas
 T0 = 1_775_001_600 - 1200
 
 STORED_WINDOW = schemas.struct(schemas.struct(window_id=schemas.LONG), schemas.WINDOW)
-SAVED_SCALER = schemas.struct(feature=schemas.STRING, feature_idx=schemas.INT, mean=schemas.DOUBLE, scale=schemas.DOUBLE)
+SAVED_SCALER = StructType([field for field in schemas.SCALER if field.name != "n"])
 TABLES = {
     "reports": schemas.REPORT,
     "new_reports": schemas.REPORT,
@@ -35,8 +36,9 @@ def at(second):
 def report(second, **changes):
     """An unremarkable report that arrives at once, ``second`` after T0."""
     position = {"lat": 10.0, "lon": 20.0, "alt": 1000.0, "velocity": 100.0, "true_track": 90.0}
-    identity = {"ts": at(second), "snapshot_time": T0 + second, "batch_id": second, "icao24": "abc123", "callsign": "TST1"}
-    return identity | position | dict.fromkeys(schemas.RATES, 0.0) | {"on_ground": False, "category": 3} | changes
+    times = {"ts": at(second), "snapshot_time": T0 + second, "batch_id": second}
+    aircraft = {"icao24": "abc123", "callsign": "TST1", "on_ground": False, "category": 3}
+    return times | aircraft | position | dict.fromkeys(schemas.RATES, 0.0) | changes
 
 
 def vector(second=None, **changes):
@@ -177,6 +179,7 @@ def write_awkward_tables(folder, seed=7):
         for row, shift in zip(reports, [-7200, -1, 0, 1] * 10, strict=False)
     ]
     features = ["alt", "velocity", "lat", "Category", "delta_alt"]
+    scaler = [{"feature": name, "feature_idx": 9 - i, "mean": 49.0, "scale": 2.5} for i, name in enumerate(features)]
     return write_tables(
         folder,
         reports=reports,
@@ -184,6 +187,6 @@ def write_awkward_tables(folder, seed=7):
         snapshots=awkward_snapshots(seed),
         feed_responses=awkward_responses(seed),
         track_windows=awkward_windows(seed),
-        saved_scaler=[{"feature": name, "feature_idx": 9 - i, "mean": 49.0, "scale": 2.5} for i, name in enumerate(features)],
+        saved_scaler=scaler,
         watchlist=[{"icao24": icao24} for icao24 in ("00beac", "00beac", None, "", "ABC123", "never", "abc123 ")],
     )

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.builders import awkward_reports, frame, report, write_tables
-from tests.support import assert_same_rows, column, records, run_sql
+from tests.support import assert_same_rows, records, run_sql
 from wakeline.operators import events, regions
 from wakeline.operators.despike import despike_tracks
 from wakeline.queries import flight_events, flight_events_sql
@@ -80,9 +80,9 @@ def test_scattered_traffic_near_the_pole_and_the_date_line_matches_brute_force(s
 
     places = [near_date_line(spread) for spread in [0.3] * 300 + [8] * 2000]
     places += [{"lat": 90 - rng.uniform(0, 0.2), "lon": rng.uniform(-180, 180)} for _ in range(300)]
-    rows = [report(0, icao24=str(number), alt=rng.randrange(-5, 20) * 100.0, **place) for number, place in enumerate(places)]
+    rows = [report(0, icao24=str(i), alt=rng.randrange(-5, 20) * 100.0, **place) for i, place in enumerate(places)]
     folder = write_tables(tmp_path, reports=rows)
     approaches = flight_events.close_approaches(spark, folder)
-    assert len(column(approaches, "icao24_a", "icao24_a")) > 1000
+    assert approaches.count() > 1000
     assert_same_rows(approaches, run_sql(flight_events_sql.CLOSE_APPROACHES, folder))
     assert_same_rows(flight_events.coverage_regions(spark, folder), run_sql(flight_events_sql.COVERAGE_REGIONS, folder))

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import T0, arrow_table, at, awkward_reports, frame, report, write_file
+from tests.builders import T0, arrow_table, awkward_reports, frame, report, write_file
 from tests.support import assert_same_rows, column, records
 from wakeline import schemas
 from wakeline.plans import maintenance
@@ -86,6 +86,15 @@ def test_a_job_refuses_to_write_over_or_into_its_input(spark, tmp_path):
             maintenance.compact_lake(spark, tmp_path / "lake", output)
 
 
+def test_a_job_refuses_to_replace_what_is_not_an_earlier_result(spark, tmp_path):
+    source, other = (write_file(tmp_path / name / "reports.parquet", [report(0)]) for name in ("lake", "other"))
+    for job in (maintenance.compact_lake, maintenance.deduplicate_lake):
+        for output in (other, tmp_path / "other"):
+            with pytest.raises(ValueError, match="is not replaced"):
+                job(spark, source, output)
+    assert pq.read_table(other).num_rows == 1
+
+
 def test_a_repaired_lake_needs_no_further_repair(spark, tmp_path):
     rows = awkward_reports(2)
     repairs = records(maintenance.repair_rates(spark, write_file(tmp_path / "in.parquet", rows), tmp_path / "once"))

@@ -41,7 +41,8 @@ def test_reconstruction_scores_match_a_singular_value_decomposition(spark, folde
     scored = learning.fit_reconstruction_detector(spark, windows, tmp_path / "model")
     assert column(scored, "score", "window_id") == pytest.approx(scores, abs=1e-9)
     assert column(scored, "is_anomaly", "window_id") == list(scores > np.quantile(scores[:n_train], 0.99) + 1e-9)
-    assert_same_rows(learning.score_windows(spark, windows, tmp_path / "model", tmp_path / "again"), scored.drop("split"))
+    rescored = learning.score_windows(spark, windows, tmp_path / "model", tmp_path / "again")
+    assert_same_rows(rescored, scored.drop("split"))
 
 
 def test_lstm_gradient_matches_finite_differences():
@@ -72,7 +73,8 @@ def test_lstm_learns_steady_climbs_and_flags_held_out_jumps(spark, tmp_path):
     assert sorted(held_out.score.nlargest(3).index) == jumpy
     assert held_out.is_anomaly[jumpy].all()
     assert held_out.is_anomaly.mean() < 0.05
-    assert_same_rows(learning.score_windows(spark, windows, tmp_path / "model", tmp_path / "again"), scored.drop("split"))
+    rescored = learning.score_windows(spark, windows, tmp_path / "model", tmp_path / "again")
+    assert_same_rows(rescored, scored.drop("split"))
 
 
 def test_the_forecast_beats_repeating_the_step_before(spark, data_root, tmp_path):
@@ -129,7 +131,8 @@ def test_inferred_classes_beat_the_commonest_class(spark, data_root, tmp_path):
     labelled = aircraft.dropna()
     n_train = len(labelled) * 4 // 5
     train, test = labelled[:n_train], labelled[n_train:]
-    assert [set(part.split) for part in (train, test, aircraft.drop(labelled.index))] == [{"train"}, {"test"}, {"unlabelled"}]
+    others = aircraft.drop(labelled.index)
+    assert [set(part.split) for part in (train, test, others)] == [{"train"}, {"test"}, {"unlabelled"}]
     assert set(aircraft.predicted_category) <= set(train.stated_category)
     accuracy = (test.predicted_category == test.stated_category).mean()
     assert accuracy > (test.stated_category == train.stated_category.mode()[0]).mean() + 0.2

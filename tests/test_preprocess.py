@@ -54,7 +54,8 @@ def test_windows_need_a_segment_that_is_long_enough(spark, rules, expected):
 def test_resampling_averages_first_reports_and_lists_empty_buckets(spark):
     rows = [report(second, alt=alt) for second, alt in [(5, 10.0), (5, 99.0), (20, 20.0), (95, 60.0)]]
     grid = records(resample.resample_segments(frame(spark, rows), limit=0), "bucket_start")
-    assert [(row["bucket_start"], row["alt"]) for row in grid] == [(at(0), 15), (at(30), None), (at(60), None), (at(90), 60)]
+    assert [row["bucket_start"] for row in grid] == [at(0), at(30), at(60), at(90)]
+    assert [row["alt"] for row in grid] == [15, None, None, 60]
 
 
 def test_interpolation_fills_two_steps_from_the_line_across_the_whole_hole(spark):

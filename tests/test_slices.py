@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import frame, report
-from tests.support import column, records
+from tests.support import assert_same_rows, column, records
 from wakeline import schemas
 from wakeline.operators import folds
 from wakeline.operators.cuts import MAX_SLICE_ROWS, MAX_SLICES, SLICE_ROWS_SETTING, slice_rows, task_count
-from wakeline.operators.joins import KeySet
+from wakeline.operators.joins import KeySet, salted_join
 from wakeline.operators.ordering import among_first, sort_and_number
 from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import number_tracks
@@ -114,3 +114,11 @@ def test_key_sets_keep_and_drop_complementary_rows(spark, either_size):
     listed = KeySet(frame(spark, [{"key": key} for key in ("hot", "hot", "listed", "absent", None)], ROWS), "key")
     assert column(listed.keep(rows), "key") == ["hot"] * 80 + ["listed"]
     assert column(listed.drop(rows), "key") == ["warm"] * 60 + ["other", None]
+
+
+def test_a_salted_join_has_every_match_once_and_spreads_a_crowded_key(spark):
+    rows = frame(spark, [{"key": key} for key in ["crowded"] * 100 + ["pair", "pair", "alone", None]], ROWS)
+    left, right = rows.select("key", "seq"), rows.select("key", F.col("seq").alias("other"))
+    joined = salted_join(left, right, ["key"], rows_per_part=4)
+    assert_same_rows(joined, left.join(right, "key"))
+    assert joined.where(F.col("key") == "crowded").select(F.spark_partition_id()).distinct().count() > 4

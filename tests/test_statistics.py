@@ -57,7 +57,7 @@ def test_a_constant_or_missing_column_has_no_spread(spark):
     (missing,) = records(statistics.describe_columns(reports, ["true_track"]))
     assert list(missing.values()) == ["true_track", 0] + [None] * 7
     constant = Distribution(reports, "category")
-    assert [tuple(row.values()) for row in records(constant.histogram(2), "bin_idx")] == [(0, 2.5, 3, 0), (1, 3, 3.5, 30)]
+    assert sorted(constant.histogram(2).collect()) == [(0, 2.5, 3, 0), (1, 3, 3.5, 30)]
     assert constant.density_curve().isEmpty()
 
 
@@ -111,7 +111,7 @@ def test_sampled_files_and_tracks_are_whole(spark, lake):
         sample = query(spark, folder).toArrow().to_pandas()
         assert sample[key].nunique() == min(10, reports[key].nunique())
         whole = reports[reports[key].isin(sample[key])]
-        assert sorted(zip(sample.batch_id, sample.seq, strict=True)) == sorted(zip(whole.batch_id, whole.seq, strict=True))
+        assert sorted(sample[["batch_id", "seq"]].values.tolist()) == sorted(whole[["batch_id", "seq"]].values.tolist())
     in_order = sample.sort_values(["ts", "batch_id", "seq"])
     assert list(in_order.track_pos) == list(in_order.groupby("icao24").cumcount() + 1)
 

@@ -89,7 +89,7 @@ def test_the_collector_survives_empty_and_redelivered_polls_and_keeps_its_total(
     collect([polls[0], polls[2]])
     assert column(read_reports(spark, tmp_path / "output"), "vertical_rate", "ts") == [0, 2, 2]
     assert collector.total_saved(spark, tmp_path / "checkpoint") == 3
-    assert {file.parent.name for file in tmp_path.glob("output/y=2026/m=*/d=*/h=*/*.snappy.parquet")} == {"h=23", "h=00"}
+    assert {file.parent.name for file in tmp_path.glob("output/y=*/m=*/d=*/h=*/*.snappy.parquet")} == {"h=23", "h=00"}
 
 
 def test_late_reports_join_and_split_segments_until_they_are_finished(spark, tmp_path, deliver):
@@ -99,7 +99,8 @@ def test_late_reports_join_and_split_segments_until_they_are_finished(spark, tmp
 
     deliver(segments.start_segments, [report(0), report(30), report(600)])
     assert lengths() == [2, 1]
-    deliver(segments.start_segments, [report(300, snapshot_time=T0 + 700), report(10, snapshot_time=T0 + 3610, on_ground=True)])
+    bridge, wedge = report(300, snapshot_time=T0 + 700), report(10, snapshot_time=T0 + 3610, on_ground=True)
+    deliver(segments.start_segments, [bridge, wedge])
     assert lengths() == [1, 1, 3]
     deliver(segments.start_segments, [report(20, snapshot_time=T0 + 3621), report(9000)])
     assert lengths() == [1, 1, 3, 1]
@@ -124,7 +125,8 @@ def test_live_windows_hold_their_reports_in_order(spark, tmp_path, deliver):
     deliver(windows.start_windows, [report(15, snapshot_time=T0 + 310), track[11]])
     *earlier, last = records(windows.read_live_windows(spark, tmp_path / "output"), "window_end")
     assert len(earlier) == 2
-    assert [(step["ts"], step["delta_alt"]) for step in last["steps"]] == [(at(30 * s), 2 * s - 1) for s in range(2, 12)]
+    assert [step["ts"] for step in last["steps"]] == [row["ts"] for row in track[2:]]
+    assert [step["delta_alt"] for step in last["steps"]] == list(range(3, 23, 2))
 
 
 def test_one_jump_raises_one_alert_across_restarts(spark, tmp_path, deliver):

@@ -1,12 +1,18 @@
-"""Default thresholds of the jobs. Every range includes both of its ends."""
+"""Default thresholds of the jobs."""
 
 from typing import NamedTuple
 
 
 class Range(NamedTuple):
+    """A range that includes both of its ends."""
+
     low: float
     high: float
 
+    def covers(self, other: "Range") -> bool:
+        """Whether ``other`` lies wholly inside this range."""
+        return self.low <= other.low and other.high <= self.high
+
 
 # Plausible measurements, in m/s and m. Cleaning has a lower ceiling than collection.
 VELOCITY = Range(0.0, 400.0)

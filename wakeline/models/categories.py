@@ -30,12 +30,14 @@ def flight_profiles(cleaned: DataFrame, more_than: int = limits.RICH_AIRCRAFT_RO
 
     figures = [mean_while(climb > _LEVEL_RATE, "vertical_rate"), mean_while(climb < -_LEVEL_RATE, "vertical_rate")]
     figures += [F.avg(F.least(F.abs(name), F.lit(cap))) for name, cap in _AGILITY_CAPS.items()]
+    level = F.abs(climb) <= _LEVEL_RATE
     for name in ("velocity", "alt"):
-        figures += [F.avg(name), F.stddev_pop(name), F.min(name), F.max(name), mean_while(F.abs(climb) <= _LEVEL_RATE, name)]
+        figures += [F.avg(name), F.stddev_pop(name), F.min(name), F.max(name), mean_while(level, name)]
     profiles = airborne.groupBy("icao24").agg(F.count("*").alias("n"), F.array(*figures).alias("profile"))
 
     votes = airborne.where(F.col("category") > 0).groupBy("icao24", "category").count()
-    stated = votes.groupBy("icao24").agg(F.min_by("category", F.struct(-F.col("count"), "category")).alias("stated_category"))
+    commonest = F.min_by("category", F.struct(-F.col("count"), "category"))
+    stated = votes.groupBy("icao24").agg(commonest.alias("stated_category"))
     return profiles.where(F.col("n") > more_than).drop("n").join(stated, "icao24", "left")
 
 

@@ -12,6 +12,7 @@ from wakeline.models.arrays import row_scores
 from wakeline.models.reconstruction import PrincipalComponents
 from wakeline.models.sequence import Lstm
 from wakeline.models.storage import load_parameters, save_parameters
+from wakeline.operators.model_data import TRAIN
 from wakeline.operators.quantiles import summarize
 from wakeline.operators.scaling import Scaler
 
@@ -51,7 +52,8 @@ class Detector:
         return cls(Scaler.from_lists(stored["scaler"]), model, stored["threshold"])
 
 
-def score_threshold(scored: DataFrame, quantile: float = 0.99) -> float | None:
-    """The exact quantile of the scores; None if there are none."""
-    summary = summarize(scored.select(F.col("score").alias("value")), [], {"threshold": quantile})
-    return summary.first().threshold
+def training_threshold(scored: DataFrame, quantile: float = 0.99) -> float | None:
+    """The exact quantile of the scores in the training ``split``; None if there are none."""
+    training = scored.where(F.col("split") == TRAIN).withColumnRenamed("score", "value")
+    summary = summarize(training, ["split"], {"threshold": quantile}).first()
+    return summary and summary.threshold

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wakeline import limits
 from wakeline.models.arrays import sum_vectors, to_lists, to_numpy
+from wakeline.operators.cuts import MAX_SLICES
 from wakeline.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -115,11 +116,13 @@ def train_lstm(matrices: DataFrame, n_features: int, n_windows: int, training: T
     n_shards = math.ceil(n_windows / shard_windows)
     turns = min(training.syncs, math.ceil(n_shards / _MIN_SHARDS))
     shard = F.pmod("draw", n_shards)
-    dealt = matrices.withColumns({"shard": shard, "turn": shard % turns})
+    dealt = matrices.withColumns({"shard": (shard / turns).cast("int"), "turn": shard % turns})
     dealt = materialize(dealt.sortWithinPartitions("turn"))
+    tasks = min(math.ceil(n_shards / turns), MAX_SLICES)
     for sync in range(training.syncs):
         rate = training.learning_rate * (1 - sync / training.syncs)
-        model = _average_copies(model, dealt.where(F.col("turn") == sync % turns), training, rate)
+        shards = dealt.where(F.col("turn") == sync % turns).repartitionById(tasks, "shard")
+        model = _average_copies(model, shards, training, rate)
     return model
 
 

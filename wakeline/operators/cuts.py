@@ -6,7 +6,7 @@ aircraft in one second. They only balance the work: results are the same for any
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,10 @@ MAX_SLICES = 32_768
 MIN_SLICE_ROWS = 20_000
 MAX_SLICE_ROWS = 4_000_000
 
+_MIN_TASK_ROWS = 5_000
 _SLICES_PER_SLOT = 6
+# Few enough sort keys for one task to order, should they all belong to one group.
+_MAX_SAMPLE_ROWS = 4_000_000
 _SAMPLE_PER_SLICE = 64
 _SAMPLE_PER_CONTEXT_ROW = 16
 
@@ -46,7 +49,8 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
 
 def task_count(spark: SparkSession, total_rows: int) -> int:
     """The number of tasks to share that many sliced rows among."""
-    return max(task_slots(spark), min(total_rows // MAX_SLICE_ROWS, MAX_SLICES))
+    worthwhile = min(task_slots(spark), total_rows // _MIN_TASK_ROWS + 1)
+    return max(worthwhile, min(total_rows // MAX_SLICE_ROWS, MAX_SLICES))
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -61,14 +65,14 @@ class Cuts:
     keys: Sequence[str]
     key_type: StructType
     marks: Sequence[str] = ()
-    group_hashes: frozenset[int] = frozenset()
+    group_hashes: Sequence[int] = ()
 
     def __len__(self) -> int:
         return len(self.marks) // 3
 
     def in_cut_group(self) -> Column:
         """Whether a row's group is cut. A collision of hashes only costs a needless search."""
-        return group_hash(self.keys).isin(sorted(self.group_hashes))
+        return group_hash(self.keys).isin(*self.group_hashes)
 
     def place(self, df: DataFrame, name: str, visited: str | None = None) -> DataFrame:
         """Add each row's slice as ``name``: 0 in groups that stay whole, and else rising with the order.
@@ -114,9 +118,9 @@ def find_cuts(
 
     context = behind + ahead
     step = max(min(max(_SAMPLE_PER_SLICE, _SAMPLE_PER_CONTEXT_ROW * context), target), context)
-    sample = df.select(*whole.key_type.names).sample(min(1.0, step / target), seed=0)
+    fraction = min(1.0, step / target, _MAX_SAMPLE_ROWS / total_rows)
+    sample = df.select(*whole.key_type.names).sample(fraction, seed=0)
 
-    # The whole sample has about step * MAX_SLICES rows at most, which bounds these arrays.
     groups = sample.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*sample.columns))).alias("sample"))
     sampled = F.col("sample")
     last_cut = F.size(sampled) - 1 - max(ahead, step // 2)
@@ -124,6 +128,8 @@ def find_cuts(
         F.sequence(F.lit(step), last_cut, F.lit(step)),
         lambda cut: F.array(*(encode_constant(sampled[cut + shift]) for shift in (-behind, 0, ahead))),
     )
-    large = groups.where(last_cut >= step).orderBy(sampled[0]).select(group_hash(keys), F.flatten(marks))
-    rows = large.take(MAX_SLICES)
-    return Cuts(keys, whole.key_type, [mark for row in rows for mark in row[1]], frozenset(row[0] for row in rows))
+    large = groups.where(last_cut >= step).select(
+        sampled[0].alias("first"), group_hash(keys).alias("hash"), F.flatten(marks).alias("marks")
+    )
+    rows = large.orderBy("first").drop("first").take(MAX_SLICES)
+    return replace(whole, marks=[mark for row in rows for mark in row.marks], group_hashes=[row.hash for row in rows])

@@ -1,17 +1,21 @@
 """Altitude and speed spikes, found by testing each report against the last accepted one, its anchor.
 
-Each verdict depends on the one before, so a track is a sequential scan. A track that is cut into
-slices is still scanned in parallel: every slice guesses the anchor it starts from by scanning a few
-rows of context. Guesses are then checked against the anchor that the slice before really ended with,
-and only slices that guessed wrong are scanned again. The result is that of one sequential scan.
+Each verdict depends on the one before. Window functions settle most reports: rejections only ever
+follow a jump between two neighbours, within the time that an anchor counts. Just those doubtful
+stretches are scanned row by row.
+
+A track that is cut into slices is still scanned in parallel. Every slice guesses the anchor it starts
+from by scanning a few rows of context. Guesses are then checked against the anchor that the slice
+before really ended with, and only slices that guessed wrong are scanned again.
 """
 
 import functools
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline import limits, schemas
@@ -32,53 +36,59 @@ _CHOICE = schemas.struct(icao24=STRING, slice=INT, attempt=INT)
 _VERDICT = schemas.struct(reason=STRING, anchor_second=LONG, anchor_alt=DOUBLE, anchor_velocity=DOUBLE)
 
 
-def despike_tracks(
-    reports: DataFrame,
-    max_gap: int = limits.MAX_GAP_S,
-    max_vertical_rate: float = limits.EXTREME_VERTICAL_RATE,
-    max_acceleration: float = limits.EXTREME_ACCELERATION,
-) -> DataFrame:
+class SpikeRules(NamedTuple):
+    """The largest believable rates, and for how many seconds an anchor counts."""
+
+    vertical_rate: float = limits.EXTREME_VERTICAL_RATE
+    acceleration: float = limits.EXTREME_ACCELERATION
+    max_gap: int = limits.MAX_GAP_S
+
+
+def despike_tracks(reports: DataFrame, rules: SpikeRules = SpikeRules()) -> DataFrame:
     """The rejected reports, each with the ``reason`` and the anchor that it was tested against."""
-    usable = reports.select(*REPORT_ID, *MESSAGE_KEY, "alt", "velocity").dropna()
+    usable = reports.select(*REPORT_ID, *MESSAGE_KEY, "alt", "velocity")
+    usable = usable.where(F.col("alt").isNotNull() & F.col("velocity").isNotNull())
     tracks = as_tracks(usable.withColumn("second", F.unix_seconds("ts")), behind=_GUESS_ROWS)
-    rows = tracks.rows_with_context()
-    scan = functools.partial(_scan, rules=(max_gap, max_vertical_rate, max_acceleration))
-    verdicts = _scan_until_consistent(rows, scan) if tracks.cuts else scan(rows)
-    return verdicts.where(F.col("reason").isNotNull() & ~F.col("context")).select(
-        *usable.columns, "reason", F.timestamp_seconds("anchor_second").alias("anchor_ts"), "anchor_alt", "anchor_velocity"
-    )
+    scan = _scan_until_consistent if tracks.cuts else _scan
+    rejected = scan(tracks.rows_with_context(), rules).where(F.col("reason").isNotNull() & ~F.col("context"))
+    anchor_ts = F.timestamp_seconds("anchor_second").alias("anchor_ts")
+    return rejected.select(*usable.columns, "reason", anchor_ts, "anchor_alt", "anchor_velocity")
 
 
-def _scan(rows: DataFrame, rules: tuple[int, float, float]) -> DataFrame:
+def _scan(rows: DataFrame, rules: SpikeRules) -> DataFrame:
     """The rejected rows, plus the last context row and the last own row of each slice of a cut track."""
-    in_order = Window.partitionBy(_SCAN_KEY).orderBy(F.desc("context"), *TRACK_ORDER)
-    flagged = rows.withColumns(
+    order = [F.desc("context"), *TRACK_ORDER]
+    in_order = Window.partitionBy(_SCAN_KEY).orderBy(order)
+
+    def change(name: str) -> Column:
+        return F.abs(F.col(name) - F.lag(name).over(in_order))
+
+    seconds = F.greatest(change("second"), F.lit(1))
+    jumps = (change("alt") > rules.vertical_rate * seconds) | (change("velocity") > rules.acceleration * seconds)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_jump = F.max(F.when(F.col("jumps"), F.col("second"))).over(so_far)
+    flagged = rows.withColumn("jumps", jumps).withColumns(
         {
-            "opens": F.row_number().over(in_order) == 1,
+            "certain": F.coalesce(F.col("second") - last_jump > rules.max_gap, F.lit(True)),
+            "before_jump": F.lead("jumps").over(in_order),
             "edge": F.col("cut") & ~F.col("context").eqNullSafe(F.lead("context").over(in_order)),
         }
     )
-    ordered = flagged.sortWithinPartitions(*_SCAN_KEY, F.desc("context"), *TRACK_ORDER)
-    return ordered.mapInArrow(lambda batches: _judge(batches, *rules), schemas.struct(flagged.schema, _VERDICT))
+    doubtful = flagged.where(~F.col("certain") | F.col("before_jump") | F.col("edge"))
+    judge = functools.partial(_judge, rules=rules)
+    return doubtful.sortWithinPartitions(*_SCAN_KEY, *order).mapInArrow(judge, schemas.struct(flagged.schema, _VERDICT))
 
 
-def _judge(
-    batches: Iterator[pa.RecordBatch], max_gap: int, max_vertical_rate: float, max_acceleration: float
-) -> Iterator[pa.RecordBatch]:
+def _judge(batches: Iterator[pa.RecordBatch], rules: SpikeRules) -> Iterator[pa.RecordBatch]:
     """Stream over sorted rows. An emitted row has the anchor that holds after it."""
     anchor = None
     for batch in batches:
-        columns = (batch[name].to_numpy(False).tolist() for name in ("opens", "edge", "second", "alt", "velocity"))
+        columns = (batch[name].to_numpy(False).tolist() for name in ("certain", "edge", "second", "alt", "velocity"))
         emitted, verdicts = [], []
-        for index, (opens, edge, second, alt, velocity) in enumerate(zip(*columns, strict=True)):
-            reason = None
-            if not opens and (seconds := max(second - anchor[0], 1)) <= max_gap:
-                if abs(alt - anchor[1]) > max_vertical_rate * seconds:
-                    reason = "altitude"
-                elif abs(velocity - anchor[2]) > max_acceleration * seconds:
-                    reason = "velocity"
+        for index, (certain, edge, *reading) in enumerate(zip(*columns, strict=True)):
+            reason = None if certain else _fault(reading, anchor, rules)
             if reason is None:
-                anchor = second, alt, velocity
+                anchor = reading
             if reason or edge:
                 emitted.append(index)
                 verdicts.append((reason, *anchor))
@@ -90,13 +100,22 @@ def _judge(
             yield result
 
 
-def _scan_until_consistent(rows: DataFrame, scan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _fault(reading: Reading, anchor: Reading, rules: SpikeRules) -> str | None:
+    seconds = max(reading[0] - anchor[0], 1)
+    if seconds > rules.max_gap:
+        return None
+    if abs(reading[1] - anchor[1]) > rules.vertical_rate * seconds:
+        return "altitude"
+    return "velocity" if abs(reading[2] - anchor[2]) > rules.acceleration * seconds else None
+
+
+def _scan_until_consistent(rows: DataFrame, rules: SpikeRules) -> DataFrame:
     """Rescan slices until each has been scanned from its true anchor. Collects two rows per slice."""
     spark = rows.sparkSession
     outcomes: Outcomes = defaultdict(lambda: defaultdict(dict))
     attempts, pending = [], rows
     while True:
-        verdicts = materialize(scan(pending))
+        verdicts = materialize(_scan(pending, rules))
         _note_outcomes(outcomes, verdicts, len(attempts))
         attempts.append(verdicts.withColumn("attempt", F.lit(len(attempts))))
         chosen, retries = _follow_anchors(outcomes)

@@ -47,7 +47,8 @@ def extreme_episodes(reports: DataFrame, max_gap: int = limits.MAX_GAP_S) -> Dat
 
     tracks = as_tracks(reports)
     linked = is_extreme() & tracks.lag(is_extreme()) & (gap_seconds(tracks) <= max_gap)
-    reverses = swings("vertical_rate", limits.EXTREME_VERTICAL_RATE) | swings("acceleration", limits.EXTREME_ACCELERATION)
+    reverses = swings("vertical_rate", limits.EXTREME_VERTICAL_RATE)
+    reverses |= swings("acceleration", limits.EXTREME_ACCELERATION)
     return _episodes(tracks, is_extreme(), linked, *peak_rates(), reverses.alias("reverses"))
 
 

@@ -1,16 +1,20 @@
-"""Joins whose smaller side grows with the data: broadcast after a size check, else shuffled."""
+"""Joins whose sides both grow with the data: broadcast after a size check, else shuffled around hot keys."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.cuts import MAX_SLICES, slice_rows
+from wakeline.operators.cuts import MAX_SLICES, slice_rows, task_slots
 from wakeline.workspace import materialize
 
 # Session setting for the largest table that is broadcast, in rows.
 BROADCAST_ROWS_SETTING = "spark.wakeline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+_NARROW_ROW_BYTES = 64
 _SAMPLE_PER_HOT_KEY = 32
+_SAMPLE_PER_PART = 4
 
 
 def fits_broadcast(df: DataFrame, rows: int) -> bool:
@@ -30,13 +34,37 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return [row[key] for row in counts.where(F.col("count") >= _SAMPLE_PER_HOT_KEY).take(MAX_SLICES)]
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
+    """An inner join for keys that are crowded on both sides, where the matches far outnumber the rows.
+
+    A crowded key's right rows are dealt into parts of about ``rows_per_part``, and its left rows visit
+    every part. A sample finds those keys; the result does not depend on it.
+    """
+    fraction = min(1.0, _SAMPLE_PER_PART / rows_per_part)
+    parts = F.floor(F.count("*") / (fraction * rows_per_part)).alias("_parts")
+    crowded = materialize(right.sample(fraction, seed=0).groupBy(*keys).agg(parts).where(F.col("_parts") > 1))
+    n_crowded = crowded.count()
+    if not n_crowded:
+        return left.join(right, list(keys))
+
+    def salted(side: DataFrame, part: Column) -> DataFrame:
+        dealt = side.join(broadcast_if_small(crowded, n_crowded), list(keys), "left").withColumn("_part", part)
+        return dealt.drop("_parts").repartition(task_slots(side.sparkSession), *keys, "_part")
+
+    n_parts = F.coalesce("_parts", F.lit(1))
+    visiting = salted(left, F.explode_outer(F.sequence(F.lit(0), n_parts - 1)))
+    return visiting.join(salted(right, F.pmod(F.xxhash64(*right.columns), n_parts)), [*keys, "_part"]).drop("_part")
+
+
 class KeySet:
     """The distinct values of a column, for keeping or dropping the rows of other tables."""
 
     def __init__(self, df: DataFrame, key: str):
         self.key = key
         self.values = materialize(df.select(key).dropna().distinct())
-        self.size = self.values.count()
+        total_bytes = F.zeroifnull(F.sum(F.octet_length(F.col(key).cast("string"))))
+        self.size, size_in_bytes = self.values.agg(F.count("*"), total_bytes).first()
+        self._small = fits_broadcast(df, max(self.size, size_in_bytes // _NARROW_ROW_BYTES))
 
     def keep(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose key is in the set."""
@@ -47,7 +75,7 @@ class KeySet:
         return self._join(df, "left_anti")
 
     def _join(self, df: DataFrame, how: str) -> DataFrame:
-        if fits_broadcast(self.values, self.size):
+        if self._small:
             return df.join(F.broadcast(self.values), self.key, how).select(df.columns)
         # Hot keys are few, so they can still be broadcast; only the other rows are shuffled.
         hot = F.coalesce(F.col(self.key).isin(hot_keys(df, self.key)), F.lit(False))

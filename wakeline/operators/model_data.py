@@ -56,10 +56,8 @@ def split_rows(rows: DataFrame, order: Sequence[str], train_share: float = limit
     return Split(rows, order, among_first(rows, order, n_train, total), n_train, total - n_train)
 
 
-def split_windows(
-    windows: DataFrame, train_share: float = limits.TRAIN_SHARE, order: Sequence[str] | None = None
-) -> Split:
-    """Split windows by ``window_id`` if they have one, and else by time.
+def split_windows(windows: DataFrame, train_share: float = limits.TRAIN_SHARE, order: Sequence[str] = ()) -> Split:
+    """Split windows along ``order``: by default ``window_id`` if they have one, and else time.
 
     Windows overlap, so in a segment that spans the cut the two sides share some reports.
     """

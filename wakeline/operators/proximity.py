@@ -7,6 +7,7 @@ from wakeline import limits
 from wakeline.functions.geo import earth_centred, great_circle_m, on_globe
 from wakeline.functions.times import period_start
 from wakeline.operators.cleaning import plausible_altitude
+from wakeline.operators.joins import salted_join
 from wakeline.operators.ordering import first_per_key
 from wakeline.schemas import TRACK_ORDER
 from wakeline.workspace import materialize
@@ -16,6 +17,8 @@ VERTICAL_SEPARATION_M = 300.0
 
 # A box is this many search radii wide. Wider boxes mean fewer copies of a row but more candidates.
 _BOX_RADII = 4
+# A box with several times this many aircraft is shared among tasks.
+_CROWD = 200
 # Widens the search against rounding errors; the exact test follows the join.
 _SLACK_M = 0.001
 
@@ -49,7 +52,8 @@ def close_approaches(
 
     box = ["bucket_start", *axes]
     aircraft = F.struct("icao24", "lat", "lon", "alt")
-    candidates = visitors.select(*box, aircraft.alias("a")).join(residents.select(*box, aircraft.alias("b")), box)
+    visitors, residents = visitors.select(*box, aircraft.alias("a")), residents.select(*box, aircraft.alias("b"))
+    candidates = salted_join(visitors, residents, box, _CROWD)
     a, b = F.col("a"), F.col("b")
     pairs = candidates.where(a["icao24"] < b["icao24"]).select(
         "bucket_start",

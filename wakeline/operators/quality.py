@@ -109,4 +109,5 @@ def repair_rates(reports: DataFrame, lifetime_s: int = limits.STATE_LIFETIME_S)
     spoiled = F.col("spoiled")
     old = {old_name: F.when(spoiled, F.col(name)) for old_name, name in zip(OLD_RATES, RATES, strict=True)}
     new = {name: F.when(spoiled, rates[name]).otherwise(F.col(name)) for name in RATES}
-    return rows.withColumn("spoiled", F.col("first_copy") & differs).withColumns(old | new).select(*reports.columns, *old)
+    checked = rows.withColumn("spoiled", F.col("first_copy") & differs)
+    return checked.withColumns(old | new).select(*reports.columns, *old)

@@ -6,23 +6,19 @@ default) however many reports it had. From there on, segments need not be sliced
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline import limits
-from wakeline.functions.times import period_start
+from wakeline.functions.times import period_index
 from wakeline.operators.folds import next_present
-from wakeline.operators.segments import filter_segments, segment_tracks
+from wakeline.operators.segments import FILLED_COLUMNS, filter_segments, segment_tracks
 from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks
 from wakeline.operators.windows import sliding_windows, step_struct
 from wakeline.schemas import GRID_FEATURES, SEGMENT_KEY
 
 
-def _along_grid() -> WindowSpec:
-    return Window.partitionBy(*SEGMENT_KEY).orderBy("bucket_start")
-
-
 def dedup_timestamps(segmented: DataFrame) -> DataFrame:
     """Keep each segment's first report per message time."""
     return segmented.where((F.col("segment_pos") == 0) | (F.col("time_diff") > 0))
@@ -31,53 +27,52 @@ def dedup_timestamps(segmented: DataFrame) -> DataFrame:
 def resample_mean(
     segmented: DataFrame, step_s: int = limits.GRID_STEP_S, columns: Sequence[str] = GRID_FEATURES
 ) -> DataFrame:
-    """Plain means per segment and bucket, with a row of nulls for each empty bucket in between.
+    """Plain means per segment and ``bucket``, the number of an epoch-aligned step that has reports.
 
     Headings are averaged like any number, so 359 and 1 give 180.
     """
-    bucket = period_start(F.unix_seconds("ts"), step_s).alias("bucket_start")
-    means = segmented.groupBy(*SEGMENT_KEY, bucket).agg(*(F.avg(name).alias(name) for name in columns))
-
-    start = F.unix_seconds("bucket_start")
-    before_next = F.coalesce(F.lead(start).over(_along_grid()) - step_s, start)
-    grid = means.withColumn("until", before_next)
-    grid = grid.withColumn("second", F.explode(F.sequence(start, F.col("until"), F.lit(step_s))))
-    return grid.select(
-        *SEGMENT_KEY,
-        F.timestamp_seconds("second").alias("bucket_start"),
-        *(F.when(F.col("second") == start, F.col(name)).alias(name) for name in columns),
-    )
+    bucket = period_index(F.unix_seconds("ts"), step_s).alias("bucket")
+    return segmented.groupBy(*SEGMENT_KEY, bucket).agg(*(F.avg(name).alias(name) for name in columns))
 
 
 def interpolate_gaps(
-    grid: DataFrame, limit: int = limits.GRID_FILL_LIMIT, columns: Sequence[str] = GRID_FEATURES
+    means: DataFrame,
+    limit: int = limits.GRID_FILL_LIMIT,
+    columns: Sequence[str] = GRID_FEATURES,
+    nullable: Sequence[str] = FILLED_COLUMNS,
 ) -> DataFrame:
-    """Fill the first ``limit`` nulls of each run from the straight line across the whole run.
+    """Add the empty buckets, and fill the first ``limit`` nulls of each run from the line across the run.
 
-    A run at the end repeats the last value; one at the start stays null. Adds ``segment_pos``.
+    A run at a segment's end repeats the last value; one at its start stays null. Only the
+    ``nullable`` columns may be null in ``means``. ``segment_pos`` numbers a segment's buckets from 0.
     """
-    along = _along_grid()
-    place = F.col("segment_pos")
-    placed = grid.withColumn("segment_pos", F.row_number().over(along).cast("long") - 1)
-    known = placed.withColumns(
-        {
-            f"_known_{name}": F.when(F.col(name).isNotNull(), F.struct(place, F.col(name).alias("value")))
-            for name in columns
-        }
-    )
+    bucket = F.col("bucket")
+    along = Window.partitionBy(*SEGMENT_KEY).orderBy(bucket)
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bounded = known.withColumns(
-        {f"_left_{name}": F.last(f"_known_{name}", ignorenulls=True).over(so_far) for name in columns}
-        | {f"_right_{name}": next_present(f"_known_{name}", along) for name in columns}
-    )
 
-    def filled(name: str) -> Column:
-        left, right = F.col(f"_left_{name}"), F.col(f"_right_{name}")
-        slope = (right["value"] - left["value"]) / (right["segment_pos"] - left["segment_pos"])
-        distance = place - left["segment_pos"]
-        return F.coalesce(name, F.when(distance <= limit, left["value"] + F.coalesce(slope * distance, F.lit(0.0))))
+    # Each bucket with reports learns the nearest values on both sides, then stands in for the empty ones after it.
+    known = {f"_at_{name}": F.when(F.col(name).isNotNull(), bucket) for name in columns if name in nullable}
+    bounds = {"_first": F.first(bucket).over(so_far), "_next": F.lead(bucket).over(along)}
+    for name in columns:
+        if name in nullable:
+            left = [F.last(part, ignorenulls=True).over(so_far) for part in (f"_at_{name}", name)]
+            right = [next_present(part, along) for part in (f"_at_{name}", name)]
+        else:
+            left, right = [bucket, F.col(name)], [bounds["_next"], F.lead(name).over(along)]
+        bounds |= zip(_line_ends(name), left + right, strict=True)
+    steps = F.sequence(bucket, F.coalesce(F.col("_next") - 1, bucket))
+    grid = means.withColumns(known).withColumns(bounds).withColumn("bucket", F.explode_outer(steps))
+
+    def bridged(name: str) -> Column:
+        left_at, left, right_at, right = map(F.col, _line_ends(name))
+        rise = (right - left) * (bucket - left_at) / (right_at - left_at)
+        return F.when(bucket - left_at <= limit, F.coalesce(left + rise, left)).alias(name)
+
+    return grid.select(*SEGMENT_KEY, bucket, *map(bridged, columns), (bucket - F.col("_first")).alias("segment_pos"))
+
 
-    return bounded.withColumns({name: filled(name) for name in columns}).select(placed.columns)
+def _line_ends(name: str) -> list[str]:
+    return [f"_{end}_{name}" for end in ("left_at", "left", "right_at", "right")]
 
 
 def resample_segments(
@@ -90,7 +85,9 @@ def resample_segments(
     """Put every segment of at least ``min_rows`` reports on the grid and bridge short holes."""
     segments = segment_tracks(as_tracks(cleaned, ahead=min_rows - 1), max_gap)
     kept = filter_segments(segments, min_rows) if min_rows > 1 else segments.rows()
-    return interpolate_gaps(resample_mean(dedup_timestamps(kept), step_s), limit)
+    grid = interpolate_gaps(resample_mean(dedup_timestamps(kept), step_s), limit)
+    bucket_start = F.timestamp_seconds(F.col("bucket") * step_s).alias("bucket_start")
+    return grid.select(*SEGMENT_KEY, bucket_start, *GRID_FEATURES, "segment_pos")
 
 
 def grid_windows(resampled: DataFrame, size: int = limits.GRID_WINDOW_SIZE) -> DataFrame:

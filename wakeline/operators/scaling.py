@@ -37,8 +37,9 @@ class Scaler:
         """Take the mean and population deviation of each column's finite values; scale 1 if constant."""
 
         def statistics(name: str) -> Column:
-            scale = F.when(F.min(name) == F.max(name), 1.0).otherwise(F.stddev_pop(name))
-            return F.struct(F.count(name), F.avg(name), scale)
+            constant = F.min(name) == F.max(name)
+            mean = F.when(constant, F.min(name)).otherwise(F.avg(name))
+            return F.struct(F.count(name), mean, F.when(constant, 1.0).otherwise(F.stddev_pop(name)))
 
         finite = rows.select(*(finite_or_null(F.col(name)).alias(name) for name in features))
         fitted = finite.agg(*map(statistics, features)).first()

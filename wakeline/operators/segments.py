@@ -45,7 +45,9 @@ def segment_tracks(
     null column stays null. To ``lag`` a filled column afterwards, the tracks need two rows behind.
     """
     starts = F.col("_starts")
-    flagged = tracks.with_columns({"time_diff": time_diff(tracks), "_starts": starts_segment(tracks, max_gap, split_on_ground)})
+    flagged = tracks.with_columns(
+        {"time_diff": time_diff(tracks), "_starts": starts_segment(tracks, max_gap, split_on_ground)}
+    )
 
     # The search for the nearest value also stops at a segment's start, whose value is not for earlier rows.
     nearest, filled = {}, {}

@@ -65,7 +65,7 @@ def sigma_clipped_limits(df: DataFrame, features: Sequence[str] = RATES, sigmas:
     pieces, cores = None, {}
 
     while kept := {name: m.surviving(sigmas) for name, m in current.items() if m.has_outliers(sigmas)}:
-        if pieces is None or any(low > cores[name].low or high < cores[name].high for name, (low, high) in kept.items()):
+        if pieces is None or not all(kept[name].covers(cores[name]) for name in kept):
             cores = {name: current[name].surviving(sigmas * _CORE_SHARE) for name in kept}
             tail_value = F.when(~_within(F.col("value"), cores), F.col("value")).alias("tail_value")
             remaining = values.where(_within(F.col("value"), kept))

@@ -83,12 +83,13 @@ class Slices:
 
     def rows(self) -> DataFrame:
         """Every input row once, with the columns added so far."""
-        return self.frame.where(self._side == 0).drop(_SLICE, _SIDE)
+        return self.frame.where(F.col(_SIDE) == 0).drop(_SLICE, _SIDE) if self._sliced else self.frame
 
     def rows_with_context(self) -> DataFrame:
         """For custom scans: all rows with their ``slice``, and whether they are ``context`` or ``cut``."""
-        number = F.col(_SLICE) if self._sliced else F.lit(0)
-        labels = {"slice": number, "context": self._side != 0, "cut": self.cuts.in_cut_group()}
+        if not self._sliced:
+            return self.frame.withColumns({"slice": F.lit(0), "context": F.lit(False), "cut": F.lit(False)})
+        labels = {"slice": F.col(_SLICE), "context": F.col(_SIDE) != 0, "cut": self.cuts.in_cut_group()}
         return self.frame.withColumns(labels).drop(_SLICE, _SIDE)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Slices:
@@ -116,13 +117,14 @@ class Slices:
 
     def accumulate(self, folds: Mapping[str, Fold]) -> Slices:
         """Add one column per fold. The values of context rows before a slice count through its carry."""
-        values = {name: F.when(self._side >= 0, fold.value) for name, fold in folds.items()}
+        counted = F.col(_SIDE) >= 0 if self.cuts else F.lit(True)
+        values = {name: F.when(counted, fold.value) for name, fold in folds.items()}
         staged = self.with_columns({**values, ROW: F.row_number().over(self._window)})
         result = staged.with_columns({name: fold.in_slice(name, self._window) for name, fold in folds.items()})
 
         summaries = [fold.summary(name).alias(name) for name, fold in folds.items()]
         if self.cuts:
-            own = staged.frame.where(self.cuts.in_cut_group() & (self._side == 0))
+            own = staged.frame.where(self.cuts.in_cut_group() & (F.col(_SIDE) == 0))
             carries = _carries(own.groupBy(*self.keys, _SLICE).agg(*summaries), self.keys, folds)
             same_slice = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in (*self.keys, _SLICE)]
             result = replace(result, frame=result.frame.join(F.broadcast(carries), same_slice, "left"))
@@ -136,10 +138,6 @@ class Slices:
     def _sliced(self) -> bool:
         return bool(self.cuts) or not self.keys
 
-    @property
-    def _side(self) -> Column:
-        return F.col(_SIDE) if self._sliced else F.lit(0)
-
     @cached_property
     def _window(self) -> WindowSpec:
         partition = (*self.keys, _SLICE) if self._sliced else self.keys

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from wakeline import limits
 from wakeline.models import forecast
 from wakeline.models.categories import CategoryModel, flight_profiles
-from wakeline.models.detector import Detector, score_threshold
+from wakeline.models.detector import Detector, training_threshold
 from wakeline.models.reconstruction import fit_components
 from wakeline.models.regimes import Regimes
 from wakeline.models.sequence import Training, train_lstm
 from wakeline.models.storage import report_metrics
 from wakeline.operators.cleaning import clean_reports
-from wakeline.operators.model_data import TEST, TRAIN, Split, split_rows, split_windows
+from wakeline.operators.model_data import TEST, Split, split_rows, split_windows
 from wakeline.operators.sampling import lottery_number
 from wakeline.operators.scaling import Scaler
 from wakeline.plans.model_data import load_scaler, read_windows
@@ -60,7 +60,7 @@ def _calibrate(detector: Detector, split: Split, output: str) -> DataFrame:
     spark = split.rows.sparkSession
     scored = store(detector.score(split.rows.select("*", split.name)), files.join(output, "scores"))
     with scratch_space(spark):
-        detector = replace(detector, threshold=score_threshold(scored.where(F.col("split") == TRAIN)))
+        detector = replace(detector, threshold=training_threshold(scored))
     detector.save(spark, output)
     return detector.flag(scored)
 

@@ -100,5 +100,5 @@ def repair_rates(spark: SparkSession, lake: str, output: str) -> DataFrame:
     files.require_apart(spark, lake, output)
     repaired = quality.repair_rates(read_reports(spark, lake))
     lake_io.write_reports(repaired, output)
-    corrections = read_or_empty(spark, output, repaired.schema).dropna(subset=quality.OLD_RATES)
+    corrections = read_or_empty(spark, output, repaired.schema).where(F.col(quality.OLD_RATES[0]).isNotNull())
     return corrections.select(*REPORT_ID, *MESSAGE_KEY, *RATES, *quality.OLD_RATES)

@@ -39,10 +39,14 @@ def prepare_model_data(
     train_share: float = limits.TRAIN_SHARE,
     seed: int = limits.SEED,
     features: Sequence[str] = MODEL_FEATURES,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Split stored windows, scale both sets by the training set, and store them with the scaler."""
+    """Split stored windows, scale both sets by the training set, and store them with the scaler.
+
+    ``order_by`` is a unique key to split along, in place of ``window_id`` or the start time.
+    """
     files.require_apart(spark, windows, output)
-    return store_model_data(read_windows(spark, windows, features), output, train_share, seed, features)
+    return store_model_data(read_windows(spark, windows, features), output, train_share, seed, features, order_by)
 
 
 def store_model_data(
@@ -51,13 +55,14 @@ def store_model_data(
     train_share: float = limits.TRAIN_SHARE,
     seed: int = limits.SEED,
     features: Sequence[str] = MODEL_FEATURES,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``train`` (shuffled), ``test`` (in order), ``scaler`` and ``summary`` under ``output``.
 
     Reading a set's files in order of their names gives its windows in order of ``row_pos``.
     """
     spark = windows.sparkSession
-    split = model_data.split_windows(windows, train_share)
+    split = model_data.split_windows(windows, train_share, order_by)
     scaler = Scaler.fit_windows(split.train, features)
     store(scaler.to_table(spark), files.join(output, SCALER))
 

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 # Windows are stored in folders by a hash of the address, so a refresh rewrites only some of them.
 _BUCKET = "aircraft_bucket"
-_BUCKETS_PER_TASK = 2
+_MIN_BUCKETS = 16
 _LAYOUT_NOTE = "_layout.json"
 _STORED_WINDOW = schemas.struct(schemas.WINDOW, new_steps=schemas.INT, aircraft_bucket=schemas.INT)
 
@@ -128,7 +128,8 @@ def _windows_by_bucket(reports: DataFrame, rules: WindowRules, buckets: int) ->
 
 def _write_all(reports: DataFrame, output: str, rules: WindowRules) -> None:
     spark = reports.sparkSession
-    buckets = _BUCKETS_PER_TASK * task_count(spark, reports.count())
+    files.require_replaceable(spark, output, _BUCKET)
+    buckets = max(task_count(spark, reports.count()), _MIN_BUCKETS)
     writer = folder_writer(_windows_by_bucket(reports, rules, buckets), [_BUCKET])
     # The layout note marks a finished table, so Spark's own marker file is not needed.
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(output), mode="overwrite")

@@ -28,7 +28,8 @@ def profile_lake(spark: SparkSession, lake: str, output: str) -> DataFrame:
 
     def keep_statistics() -> None:
         # One search for quantiles serves all three tables.
-        summary = materialize(statistics.summarize_features(reports, schemas.MEASUREMENTS, QUARTILES | statistics.TAILS))
+        quantiles = QUARTILES | statistics.TAILS
+        summary = materialize(statistics.summarize_features(reports, schemas.MEASUREMENTS, quantiles))
         keep("column_statistics", statistics.description_of(summary))
         keep("tail_quantiles", statistics.tails_of(summary.where(F.col("feature").isin(*schemas.RATES))))
         keep("box_stats", statistics.box_stats(reports, summary=summary))

@@ -36,4 +36,5 @@ SAMPLING_INTERVALS = f"""
     SELECT batch_id, seq, icao24, ts, lag(ts) OVER ({TRACK}) AS prev_ts, {_INTERVAL} AS interval_s FROM reports"""
 
 MEAN_INTERVALS = f"""
-    SELECT icao24, count(*) AS n_reports, avg(interval_s) AS mean_interval_s FROM ({SAMPLING_INTERVALS}) GROUP BY icao24"""
+    SELECT icao24, count(*) AS n_reports, avg(interval_s) AS mean_interval_s
+    FROM ({SAMPLING_INTERVALS}) GROUP BY icao24"""

@@ -14,9 +14,11 @@ from wakeline.queries import (
     training_sets,
 )
 
+_TOPICS = (collection, storage, preprocessing, training_sets, browsing, profiling, flight_events, learning, live)
+
 QUERIES = {
     name: function
-    for module in (collection, storage, preprocessing, training_sets, browsing, profiling, flight_events, learning, live)
+    for module in _TOPICS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

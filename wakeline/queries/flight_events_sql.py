@@ -74,7 +74,8 @@ CIRCLING_EPISODES = f"""
                     FROM circles))
         GROUP BY icao24, episode)
     SELECT {_EPISODE}, round(sum(turn) FILTER (place > first_place), 6) AS total_turn
-    FROM turns JOIN episodes USING (icao24) WHERE place BETWEEN first_place AND last_place GROUP BY icao24, first_place"""
+    FROM turns JOIN episodes USING (icao24) WHERE place BETWEEN first_place AND last_place
+    GROUP BY icao24, first_place"""
 
 CALLSIGN_HISTORY = f"""
     SELECT icao24, span_idx, callsign, min(ts) AS first_ts, max(ts) AS last_ts,

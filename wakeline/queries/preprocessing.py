@@ -38,7 +38,8 @@ def refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, output = inputs.path(data_dir, "reports"), new_folder(spark, "windows")
     preprocess.build_windows(spark, lake, output)
     stored = preprocess.refresh_windows(spark, lake, inputs.path(data_dir, "new_reports"), output)
-    return stored.select(*WINDOW_KEY, "window_start", "window_end", step_mean("alt"), step_mean("velocity"), "new_steps")
+    means = step_mean("alt"), step_mean("velocity")
+    return stored.select(*WINDOW_KEY, "window_start", "window_end", *means, "new_steps")
 
 
 def resampled_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,8 @@ PREPROCESS_YIELD_BY_DAY = f"""
     SELECT {period_start("epoch(ts)", 86400)}::DATE AS report_date, count(*) AS n_reports,
            count(*) FILTER ((velocity BETWEEN 0 AND 400) IS NOT TRUE) AS bad_velocity,
            count(*) FILTER (velocity BETWEEN 0 AND 400 AND ({PLAUSIBLE}) IS NOT TRUE) AS bad_altitude,
-           count(*) FILTER (length < 8) AS in_short_segments, count(*) FILTER (length IN (8, 9)) AS in_windowless_segments,
+           count(*) FILTER (length < 8) AS in_short_segments,
+           count(*) FILTER (length IN (8, 9)) AS in_windowless_segments,
            count(*) FILTER (length >= 10) AS in_windows, count(tenth_ts) AS n_windows
     FROM reports LEFT JOIN (
         SELECT batch_id, seq, count(*) OVER (PARTITION BY icao24, segment_id) AS length,

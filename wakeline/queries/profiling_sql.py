@@ -21,7 +21,8 @@ _DESCRIPTION = f"""count(value) AS n, avg(value) AS mean, stddev_samp(value) AS
                    {_QUARTILES}, max(value) AS max_value"""
 
 _SEQUENCE_LENGTHS = f"SELECT n_reports::DOUBLE AS value FROM ({RECORDS_PER_AIRCRAFT})"
-_SEGMENT_LENGTHS = f"SELECT count(*)::DOUBLE AS value FROM {segmented('reports', 60, False)} GROUP BY icao24, segment_id"
+_SEGMENT_LENGTHS = f"""
+    SELECT count(*)::DOUBLE AS value FROM {segmented("reports", 60, on_ground=False)} GROUP BY icao24, segment_id"""
 _INTERVALS = f"SELECT interval_s::DOUBLE AS value FROM ({SAMPLING_INTERVALS}) WHERE interval_s IS NOT NULL"
 
 
@@ -94,7 +95,8 @@ DESCRIBE_COLUMNS = " UNION ALL ".join(
 )
 
 TAIL_QUANTILES = " UNION ALL ".join(
-    f"SELECT '{name}' AS feature, {mille} AS per_mille, quantile_cont({name}, {mille / 1000}) AS quantile_value FROM reports"
+    f"""SELECT '{name}' AS feature, {mille} AS per_mille, quantile_cont({name}, {mille / 1000}) AS quantile_value
+        FROM reports"""
     for name in _RATES
     for mille in (1, 10, 990, 999)
 )

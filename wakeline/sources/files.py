@@ -52,6 +52,13 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"The output {target} and the input {source} must not contain each other.")
 
 
+def require_replaceable(spark: SparkSession, path: str, folder_key: str | None = None) -> None:
+    """Refuse to replace anything but a table that Spark wrote, partitioned first by ``folder_key`` if given."""
+    expected = ("part-", "_", f"{folder_key}=")
+    if strangers := [name for name in child_names(spark, path) if not name.startswith(expected)]:
+        raise ValueError(f"{path} holds {strangers[0]}, so it is no earlier result of this job and is not replaced.")
+
+
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a small JSON document."""
     filesystem, hadoop_path = resolve(spark, path)

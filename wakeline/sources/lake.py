@@ -33,6 +33,7 @@ def lay_out(reports: DataFrame) -> DataFrame:
 
 def write_reports(reports: DataFrame, lake: str) -> None:
     """Store ``reports`` as the whole content of a lake."""
+    files.require_replaceable(reports.sparkSession, lake, FOLDER_KEYS[0])
     folder_writer(lay_out(reports), FOLDER_KEYS).parquet(str(lake), mode="overwrite")
 
 
@@ -42,7 +43,7 @@ def append_reports(reports: DataFrame, lake: str, span: Span) -> None:
     Nothing stored is touched, and repeating a call that was stopped half way doubles no row.
     """
     stored = read_span(reports.sparkSession, lake, span)
-    missing = reports.join(stored, list(schemas.ARRIVAL_ORDER), "left_anti").select(reports.columns)
+    missing = reports.join(stored, [*schemas.ARRIVAL_ORDER, *schemas.MESSAGE_KEY], "left_anti").select(reports.columns)
     # Under the default attempt number, this write would also publish the leftovers of a killed one.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
     folder_writer(lay_out(missing), FOLDER_KEYS).options(**attempt).parquet(str(lake), mode="append")

@@ -47,9 +47,11 @@ def replace_folders(rows: DataFrame, table: str, keys: Sequence[str], folders: S
     staged = store(rows, stage)
     emptied = sorted(set(folders) - set(folders_of(staged, keys))) if folders else []
     files.write_note(spark, f"{stage}.plan", {"keys": list(keys), "emptied": emptied})
-    _publish(staged, table, stage, keys, emptied)
-    filesystem, path = files.resolve(spark, stage)
-    filesystem.delete(path, True)
+    _publish(staged, table, keys, emptied)
+    # The plan goes first, so that a partly removed stage is never published.
+    for own in (f"{stage}.plan", stage):
+        filesystem, path = files.resolve(spark, own)
+        filesystem.delete(path, True)
 
 
 def upsert(changes: DataFrame, table: str, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -68,11 +70,11 @@ def finish_replacements(spark: SparkSession, table: str) -> None:
         stage = files.join(table, _STAGING, name)
         unfinished = f"{name}.plan" in names and f"{name}.done" not in names
         if unfinished and (plan := files.read_note(spark, f"{stage}.plan")):
-            _publish(spark.read.parquet(stage), table, stage, **plan)
+            _publish(spark.read.parquet(stage), table, **plan)
+            files.write_note(spark, f"{stage}.done", {})
 
 
-def _publish(staged: DataFrame, table: str, stage: str, keys: Sequence[str], emptied: Sequence[str]) -> None:
+def _publish(staged: DataFrame, table: str, keys: Sequence[str], emptied: Sequence[str]) -> None:
     folder_writer(staged, keys, only_own_folders=True).parquet(str(table), mode="overwrite")
     for folder in emptied:
         staged.drop(*keys).limit(0).write.parquet(files.join(table, folder), mode="overwrite")
-    files.write_note(staged.sparkSession, f"{stage}.done", {})

@@ -30,7 +30,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the table at ``path`` and return the rows as stored."""
+    """Write ``df`` as the table at ``path``, in place of an earlier result, and return the rows as stored."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.parquet(str(path), mode="overwrite", compression="snappy")
     return df.sparkSession.read.schema(df.schema).parquet(str(path))
 

@@ -79,8 +79,12 @@ def _upsert_cells(changed: DataFrame, number: int, table: str) -> None:
         F.lit(number).cast("long").alias(MICRO_BATCH),
         utc_date(F.unix_seconds("hour_start")).alias("day"),
     )
-    with scratch_space(changed.sparkSession):
-        upsert(materialize(cells), table, "day", _add_changes)
+    spark = changed.sparkSession
+    with scratch_space(spark):
+        cells = materialize(cells)
+        # Spark turns adaptive execution off for a stateful stream, but the state is done with by now.
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+            upsert(cells, table, "day", _add_changes)
 
 
 def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:

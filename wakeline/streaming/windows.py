@@ -67,14 +67,14 @@ def completed_windows(
     tracks = as_tracks(used, behind=size)
     starts = starts_segment(tracks, max_gap)
     deltas = step_deltas(lambda name: F.when(~starts, tracks.lag(name)))
-    steps = tracks.with_columns({"segment_start": F.when(starts, F.col("ts")), "time_diff": time_diff(tracks), **deltas})
+    steps = tracks.with_columns({"break_ts": F.when(starts, F.col("ts")), "time_diff": time_diff(tracks), **deltas})
     frame = steps.neighbours(behind=size - 1)
     windows = steps.with_columns(
         {
             "window_start": steps.lag("ts", size - 1),
             "window_end": F.col("ts"),
             "steps": F.collect_list(F.struct(*_LIVE_STEP.names)).over(frame),
-            "last_break": F.max("segment_start").over(frame),
+            "last_break": F.max("break_ts").over(frame),
         }
     )
     unbroken = F.col("last_break").isNull() | (F.col("last_break") == F.col("window_start"))
