@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import write_awkward_tables, write_tables
-from wakeline.operators.cuts import SLICE_ROWS_SETTING
-from wakeline.operators.joins import BROADCAST_ROWS_SETTING
+from tests.support import AS_IF_HUGE
 from wakeline.session import build_session, session_settings
 
 
@@ -17,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
+    # Many short queries never repay the JVM's optimizing compiler.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -30,8 +31,7 @@ def data_root():
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the paths meant for huge ones: cut groups and no broadcasts."""
-    with session_settings(spark, {SLICE_ROWS_SETTING: 25, BROADCAST_ROWS_SETTING: 0}):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

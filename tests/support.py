@@ -1,4 +1,4 @@
-"""Helpers for comparing results with DuckDB."""
+"""Helpers for looking at results and comparing them with DuckDB's."""
 
 from pathlib import Path
 
@@ -6,6 +6,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from wakeline.operators.cuts import SLICE_ROWS_SETTING
+from wakeline.operators.joins import BROADCAST_ROWS_SETTING
+
+# Settings that send small inputs down the paths meant for huge ones: cut groups and no broadcasts.
+AS_IF_HUGE = {SLICE_ROWS_SETTING: 25, BROADCAST_ROWS_SETTING: 0}
+
 
 def run_sql(sql, data_dir):
     """Run SQL over the tables of a data folder."""
@@ -31,7 +37,7 @@ def assert_same_rows(actual, expected):
             assert ours.is_null().equals(theirs.is_null()), field.name
             tolerance = 1e-6 if field.type == pa.float32() else 1e-9
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), tolerance, tolerance, err_msg=field.name)
-        else:
+        elif not ours.equals(theirs):
             assert ours.to_pylist() == theirs.to_pylist(), field.name
 
 

@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, run_sql
 from wakeline.queries.catalog import QUERIES
+from wakeline.session import session_settings
 
 
 def sql_of(name):
@@ -14,29 +16,53 @@ def sql_of(name):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-WITH_SQL = [name for name in QUERIES if sql_of(name)]
+SQL = {name: sql for name in QUERIES if (sql := sql_of(name))}
 
 
-def check(spark, name, data_dir):
-    expected = run_sql(sql_of(name), data_dir)
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), expected)
-    return expected.num_rows
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """Runs the queries of a class's selected tests side by side; on small tables one leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with session_settings(spark, request.cls.settings), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, data_root, name):
-    assert check(spark, name, data_root / "sf0.01") > 0
+class TestOnSampleTables:
+    settings = {}
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(data_root):
+        return str(data_root / "sf0.01")
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_cut_into_slices(spark, awkward_dir, as_if_huge, name):
-    assert check(spark, name, awkward_dir) > 0
+    @pytest.mark.parametrize("name", SQL)
+    def test_same_rows(self, results, data_dir, name):
+        assert results[name].result().num_rows > 0
+        assert_same_rows(results[name].result(), run_sql(SQL[name], data_dir))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        check(spark, name, empty_dir)
-    else:
-        always_listed = {"sigma_clipped_limits": 3, "approx_tail_quantiles": 12}
-        assert len(QUERIES[name](spark, empty_dir).collect()) == always_listed.get(name, 0)
+class TestOnAwkwardTablesCutIntoSlices(TestOnSampleTables):
+    settings = AS_IF_HUGE
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(awkward_dir):
+        return awkward_dir
+
+
+class TestOnEmptyTables:
+    settings = {}
+    rows_without_input = {"sigma_clipped_limits": 3, "approx_tail_quantiles": 12}
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(empty_dir):
+        return empty_dir
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_same_rows(self, results, data_dir, name):
+        if name in SQL:
+            assert_same_rows(results[name].result(), run_sql(SQL[name], data_dir))
+        else:
+            assert results[name].result().num_rows == self.rows_without_input.get(name, 0)
