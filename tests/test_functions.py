@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import EARTH_RADIUS_M, great_circle_m
 from wakeline.functions.motion import angle_delta, safe_rate
 from wakeline.functions.times import format_hour, message_time, seconds_between
-from wakeline.functions.values import clamp, finite_or_null, nan_to_null, normalize_callsign
+from wakeline.functions.values import clamp, constant, encode_constant, finite_or_null, nan_to_null, normalize_callsign
 from wakeline.limits import CLEAN_VERTICAL_RATE
 
 
@@ -61,3 +61,11 @@ def test_distances_cross_the_date_line_and_reach_the_antipodes(apply):
     degree = math.pi * EARTH_RADIUS_M / 180
     places = [(0, 179.5, 0, -179.5), (89.5, 0, 89.5, 180), (12, 34, -12, -146), (5, 5, 5, 5)]
     assert apply(great_circle_m, "double", *places) == pytest.approx([degree, degree, 180 * degree, 0])
+
+
+@pytest.mark.parametrize("micros", [1_775_001_600_000_001, 1_775_001_600 * 10**9, -(10**17), -(14 * 10**15)])
+def test_a_sort_key_survives_its_trip_through_text(spark, micros):
+    parts = {"ts": F.timestamp_micros(F.lit(micros)), "text": F.lit(' "\\\0é\U0001f6e9'), "number": F.lit(0.1 + 0.2)}
+    keys = spark.range(1).withColumns(parts | {"absent": F.lit(None).cast("long")})
+    (text,) = keys.select(encode_constant(F.struct("*"))).first()
+    assert keys.where(F.struct(*keys.columns) == constant(text, keys.schema)).count() == 1

@@ -35,13 +35,9 @@ def utc_date(epoch: Column) -> Column:
 def partition_keys(epoch: Column) -> dict[str, Column]:
     """The zero-padded ``y``, ``m``, ``d`` and ``h`` of the hourly folder that holds ``epoch``."""
     date = utc_date(epoch)
-    parts = {
-        "y": (F.year(date), 4),
-        "m": (F.month(date), 2),
-        "d": (F.dayofmonth(date), 2),
-        "h": (F.pmod(period_index(epoch, HOUR_S), 24), 2),
-    }
-    return {key: F.lpad(value.cast("string"), width, "0") for key, (value, width) in parts.items()}
+    within_year = {"m": F.month(date), "d": F.dayofmonth(date), "h": F.pmod(period_index(epoch, HOUR_S), 24)}
+    padded = {key: F.lpad(value.cast("string"), 2, "0") for key, value in within_year.items()}
+    return {"y": F.year(date).cast("string"), **padded}
 
 
 def format_hour(pattern: str, epoch: Column) -> Column:

@@ -80,7 +80,7 @@ class Forecaster:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, training: DataFrame, passes: int = 3) -> Forecaster:
+    def fit(cls, training: DataFrame, passes: int = 5) -> Forecaster:
         """Fit on ``examples``. In each pass, tasks add up the weighted normal equations."""
         changes = F.array(*(F.col(name) - F.col(f"{name}_before") for name in TARGETS))
         rows = training.select("inputs", changes.alias("changes"))
