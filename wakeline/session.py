@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default encoding of timestamps has no statistics, so filters on them could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A live job runs the same few hundred generated classes in every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression triples the time to build a plan.
