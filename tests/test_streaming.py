@@ -129,6 +129,29 @@ def test_live_windows_hold_their_reports_in_order(spark, tmp_path, deliver):
     assert [step["delta_alt"] for step in last["steps"]] == list(range(3, 23, 2))
 
 
+def test_a_forgotten_aircraft_starts_afresh(spark, tmp_path, deliver):
+    start = functools.partial(windows.start_windows, window_size=2, forget_s=3600)
+    deliver(start, [report(0, icao24="silent"), report(0, icao24="heard", snapshot_time=T0 + 1400)])
+    deliver(start, [report(30, icao24=icao24, snapshot_time=T0 + 5000) for icao24 in ("silent", "heard")])
+    assert column(windows.read_live_windows(spark, tmp_path / "output"), "icao24", "icao24") == ["heard"]
+
+
+def test_closed_hours_of_the_traffic_map_ignore_later_reports(spark, tmp_path, deliver):
+    start = functools.partial(traffic.start_hourly_traffic, lateness_s=3600)
+    deliver(start, [report(0), report(4 * 3600), report(5 * 3600)])
+    deliver(start, [report(30, icao24="too late"), report(4 * 3600 + 30, icao24="just late")])
+    assert column(traffic.read_hourly_traffic(spark, tmp_path / "output"), "n_aircraft", "hour_start") == [1, 2, 1]
+
+
+def test_every_window_of_the_collected_feed_gets_a_finite_score(spark, awkward_dir, tmp_path):
+    reports = f"SELECT * RENAME (poll_id AS batch_id) FROM ({live_sql.COLLECT_REPORTS_STREAM})"
+    pq.write_table(run_sql(reports, awkward_dir), tmp_path / "reports.parquet")
+    keys = ["icao24", "window_start", "window_end"]
+    scores = live.stream_anomaly_scores(spark, awkward_dir)
+    finite = scores.where(F.col("score").between(0, 100))
+    assert_same_rows(finite.select(keys), run_sql(live_sql.STREAM_WINDOWS, tmp_path).select(keys))
+
+
 def test_one_jump_raises_one_alert_across_restarts(spark, tmp_path, deliver):
     level_flight = spark.range(1).select(F.array_repeat(F.array_repeat(F.lit(0.0), 10), 10).alias("x"))
     scaler = Scaler({"delta_alt": FeatureScale(1, mean=0.0, scale=100.0)})

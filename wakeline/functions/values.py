@@ -1,5 +1,7 @@
 """Tidying of single values, and constants too large to spell out as expressions."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -32,6 +34,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def is_one_of(name: str, integers: Collection[int]) -> Column:
+    """``isin`` for thousands of integers, handed to the JVM in one call instead of one each."""
+    return F.expr(f"`{name}` IN ({', '.join(f'{number:d}' for number in integers)})") if integers else F.lit(False)
+
+
 def encode_constant(value: Column) -> Column:
     """A struct as JSON text that ``constant`` turns back into exactly the same value."""
     return F.to_json(value, _LOSSLESS_JSON)

@@ -70,6 +70,10 @@ class KeySet:
         """The rows of ``df`` whose key is in the set."""
         return self._join(df, "left_semi")
 
+    def extract(self, df: DataFrame) -> DataFrame:
+        """Like ``keep``, for rows that are read several times: a shuffled join is run only once."""
+        return self.keep(df) if self._small else materialize(self.keep(df))
+
     def drop(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose key is not in the set."""
         return self._join(df, "left_anti")

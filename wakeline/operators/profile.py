@@ -82,6 +82,7 @@ def headline(reports: DataFrame) -> DataFrame:
         F.min_by("mean_interval_s", busiest_first).alias("busiest_mean_interval"),
     )
     names = [*totals.columns[:2], *aircraft.columns[:-2], *totals.columns[2:], *aircraft.columns[-2:]]
+    # Two single rows with different columns, laid over each other.
     return totals.unionByName(aircraft, allowMissingColumns=True).agg(*(F.max(name).alias(name) for name in names))
 
 

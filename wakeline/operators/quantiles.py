@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.values import is_one_of
 from wakeline.operators.cuts import slice_rows
 from wakeline.operators.folds import running_sum
 from wakeline.operators.joins import broadcast_if_small
@@ -35,9 +36,12 @@ def summarize(values: DataFrame, groups: Sequence[str], quantiles: Mapping[str,
     value, cell = F.col("value").cast("double"), [*groups, "bucket"]
     bucketed = values.where(F.abs(value) < float("inf")).select(*groups, _bucket(value), value.alias("value"))
     targets = materialize(_target_buckets(bucketed, groups, quantiles.values()))
-    n_targets, largest, total = targets.agg(F.count("*"), F.max("size"), F.max("n")).first()
+    figures = targets.agg(F.count("*"), F.max("size"), F.max("n"), F.collect_set("bucket"))
+    n_targets, largest, total, bucket_numbers = figures.first()
 
-    near = bucketed.join(broadcast_if_small(targets, n_targets), cell, "left_semi").groupBy(*cell, "value").count()
+    # Testing the bucket's number alone is much cheaper than the join, and leaves it few rows.
+    near = bucketed.where(is_one_of("bucket", bucket_numbers))
+    near = near.join(broadcast_if_small(targets, n_targets), cell, "left_semi").groupBy(*cell, "value").count()
     if n_targets and largest > slice_rows(values.sparkSession, total):
         in_order = Slices.of(materialize(near), cell, ["value"])
     else:

@@ -46,7 +46,7 @@ def number_tracks(reports: DataFrame) -> DataFrame:
 
 def tracks_for(reports: DataFrame, aircraft: DataFrame) -> DataFrame:
     """The numbered tracks of the aircraft in a list of any length, which may repeat addresses."""
-    return number_tracks(KeySet(aircraft, "icao24").keep(reports))
+    return number_tracks(KeySet(aircraft, "icao24").extract(reports))
 
 
 def aircraft_track(reports: DataFrame, icao24: str | None = None) -> DataFrame:

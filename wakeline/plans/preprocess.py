@@ -144,5 +144,5 @@ def _rewrite_aircraft(reports: DataFrame, aircraft: KeySet, output: str, rules:
     log.info("New reports touch %d aircraft in %d of %d folders.", aircraft.size, len(touched), buckets)
     if touched:
         stored = read_or_empty(reports.sparkSession, output, _STORED_WINDOW).where(F.col(_BUCKET).isin(touched))
-        content = aircraft.drop(stored).unionByName(_windows_by_bucket(aircraft.keep(reports), rules, buckets))
+        content = aircraft.drop(stored).unionByName(_windows_by_bucket(aircraft.extract(reports), rules, buckets))
         replace_folders(content, output, [_BUCKET], [f"{_BUCKET}={bucket}" for bucket in touched])

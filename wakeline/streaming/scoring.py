@@ -32,11 +32,12 @@ def start_scoring(
     checkpoint: str,
     pace: Pace = Pace(),
     quiet_s: int = limits.MAX_GAP_S,
+    forget_s: int | None = None,
 ) -> StreamingQuery:
     """Score the snapshots that land in ``feed``; store ``lake``, ``scores`` and ``alerts`` under ``output``.
 
     One odd report makes ten windows in a row anomalous. So such a window raises an alert only if the
-    aircraft had no other in the ``quiet_s`` before it.
+    aircraft had no other in the ``quiet_s`` before it. ``forget_s`` is that of ``windows.start_windows``.
     """
     files.require_apart(spark, feed, output)
     detector = Detector.load(spark, model)
@@ -44,8 +45,8 @@ def start_scoring(
     def step(snapshots: DataFrame, batch: MicroBatch) -> None:
         reports = collect_step(snapshots, batch, files.join(output, LAKE))
         if reports is not None:
-            scored = detector.flag(materialize(detector.score(completed_windows(reports, batch))))
-            _raise_alerts(scored, batch, output, quiet_s)
+            windows = completed_windows(reports, batch, forget_s=forget_s)
+            _raise_alerts(detector.flag(materialize(detector.score(windows))), batch, output, quiet_s)
 
     return start_steps(read_files(spark, feed, schemas.SNAPSHOT, pace), checkpoint, pace, step)
 

@@ -2,7 +2,7 @@
 
 Streams cannot count distinct values, so Spark's state store keeps one aggregate per cell and one per
 cell and aircraft. The aircraft first seen in a micro-batch are then added to the cell's stored count.
-There is no watermark, as a report may be any amount late, so the state lives in RocksDB.
+By default a report may be any amount late, so no state is ever freed and it lives in RocksDB.
 """
 
 import functools
@@ -42,9 +42,13 @@ _STATE_ON_DISK = {
 
 
 def start_hourly_traffic(
-    spark: SparkSession, lake: str, table: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, lake: str, table: str, checkpoint: str, pace: Pace = Pace(), lateness_s: int | None = None
 ) -> StreamingQuery:
-    """Upsert the cells that the reports landing in ``lake`` change."""
+    """Upsert the cells that the reports landing in ``lake`` change.
+
+    With ``lateness_s``, hours that far behind the newest are closed: their state is freed, and
+    reports for them are ignored.
+    """
     files.require_apart(spark, lake, table)
     reports = read_files(spark, lake, schemas.REPORT, pace).select(
         period_start(F.unix_seconds("ts"), HOUR_S).alias("hour_start"),
@@ -55,6 +59,8 @@ def start_hourly_traffic(
         # In a stream this is the micro-batch's own time stamp, which a repeat of it gets again.
         F.current_timestamp().alias("seen_at"),
     )
+    if lateness_s is not None:
+        reports = reports.withWatermark("hour_start", f"{lateness_s + HOUR_S} seconds")
     changed = reports.groupBy(*_CELL, "aircraft").agg(
         F.count("*").alias("n_reports"),
         F.avg("alt").alias("mean_alt"),

@@ -1,6 +1,6 @@
 """Each aircraft's latest window, emitted as soon as a report completes it and never revised."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -15,6 +15,7 @@ from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks
 from wakeline.schemas import ARRIVAL_ORDER, DELTAS, DOUBLE, STRING, TIMESTAMP
 from wakeline.sources import files
+from wakeline.sources.lake import arrival_span
 from wakeline.sources.tables import read_or_empty
 from wakeline.streaming.runner import MicroBatch, Pace, read_files, start_steps
 from wakeline.workspace import materialize
@@ -35,12 +36,17 @@ def start_windows(
     pace: Pace = Pace(),
     max_gap: int = limits.MAX_GAP_S,
     window_size: int = limits.WINDOW_SIZE,
+    forget_s: int | None = None,
 ) -> StreamingQuery:
-    """Append the windows that the reports landing in ``lake`` complete."""
+    """Append the windows that the reports landing in ``lake`` complete.
+
+    With ``forget_s``, an aircraft that has been silent that long may be forgotten and start afresh.
+    That bounds the state, and matters only for reports that are about that late.
+    """
     files.require_apart(spark, lake, table)
 
     def step(reports: DataFrame, batch: MicroBatch) -> None:
-        batch.append(completed_windows(reports, batch, max_gap, window_size), table)
+        batch.append(completed_windows(reports, batch, max_gap, window_size, forget_s), table)
 
     return start_steps(read_files(spark, lake, schemas.REPORT, pace), checkpoint, pace, step)
 
@@ -51,13 +57,20 @@ def read_live_windows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def completed_windows(
-    reports: DataFrame, batch: MicroBatch, max_gap: int = limits.MAX_GAP_S, size: int = limits.WINDOW_SIZE
+    reports: DataFrame,
+    batch: MicroBatch,
+    max_gap: int = limits.MAX_GAP_S,
+    size: int = limits.WINDOW_SIZE,
+    forget_s: int | None = None,
 ) -> DataFrame:
     """The windows that end in this micro-batch. Carries each aircraft's last ``size`` used reports.
 
     A report is used only if it is newer than all before it; late and repeated ones are skipped.
     """
     tails = batch.table("tails", schemas.REPORT).withColumn("fresh", F.lit(False))
+    if forget_s is not None and (span := arrival_span(reports)):
+        last_heard = F.max("snapshot_time").over(Window.partitionBy("icao24"))
+        tails = tails.withColumn("alive", last_heard >= span[0] - forget_s).where("alive").drop("alive")
     known = tails.unionByName(clean_reports(reports).withColumn("fresh", F.lit(True)))
     arrivals = Slices.of(known, ["icao24"], ("fresh", *ARRIVAL_ORDER)).accumulate({"newest": max_before(F.col("ts"))})
     advances = F.coalesce(F.col("ts") > F.col("newest"), F.lit(True))
