@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline import limits, schemas
+from wakeline.functions.values import is_one_of
 from wakeline.operators.tracks import as_tracks
 from wakeline.schemas import DOUBLE, INT, LONG, MESSAGE_KEY, REPORT_ID, STRING, TRACK_ORDER
 from wakeline.sources.tables import small_table
@@ -30,6 +31,8 @@ Reading = tuple[int, float, float]
 Outcomes = dict[str, dict[int, dict[Reading | None, tuple[int, Reading]]]]
 
 _GUESS_ROWS = 8
+# Beyond this many, the cut tracks are written out so that further attempts need not read the input.
+_USUAL_ATTEMPTS = 2
 _SCAN_KEY = ["icao24", "slice"]
 _RETRY = schemas.struct(icao24=STRING, slice=INT, second=LONG, alt=DOUBLE, velocity=DOUBLE)
 _CHOICE = schemas.struct(icao24=STRING, slice=INT, attempt=INT)
@@ -113,6 +116,7 @@ def _scan_until_consistent(rows: DataFrame, rules: SpikeRules) -> DataFrame:
     """Rescan slices until each has been scanned from its true anchor. Collects two rows per slice."""
     spark = rows.sparkSession
     outcomes: Outcomes = defaultdict(lambda: defaultdict(dict))
+    own = rows.where(F.col("cut") & ~F.col("context"))
     attempts, pending = [], rows
     while True:
         verdicts = materialize(_scan(pending, rules))
@@ -121,17 +125,24 @@ def _scan_until_consistent(rows: DataFrame, rules: SpikeRules) -> DataFrame:
         chosen, retries = _follow_anchors(outcomes)
         if not retries:
             break
-        # A scan accepts its first row, so an anchor is handed over as a single row of context.
-        anchors = small_table(spark, retries, _RETRY)
-        again = rows.where(F.col("cut") & ~F.col("context")).join(F.broadcast(anchors), _SCAN_KEY, "left_semi")
-        handover = anchors.withColumns({"context": F.lit(True), "cut": F.lit(True)})
-        pending = again.unionByName(handover, allowMissingColumns=True)
+        if len(attempts) == _USUAL_ATTEMPTS:
+            own = materialize(own)
+        pending = _with_anchors(own, retries)
 
     valid = F.broadcast(small_table(spark, chosen, _CHOICE))
     sliced = functools.reduce(DataFrame.unionByName, attempts).join(valid, _CHOICE.names, "left_semi")
     return attempts[0].where(~F.col("cut")).unionByName(sliced)
 
 
+def _with_anchors(own: DataFrame, retries: list[tuple]) -> DataFrame:
+    """The slices to scan again. A scan accepts its first row, so each gets its anchor as a row of context."""
+    anchors = small_table(own.sparkSession, retries, _RETRY)
+    candidates = own.where(is_one_of("slice", {number for _, number, *_ in retries}))
+    again = candidates.join(F.broadcast(anchors), _SCAN_KEY, "left_semi")
+    handover = anchors.withColumns({"context": F.lit(True), "cut": F.lit(True)})
+    return again.unionByName(handover, allowMissingColumns=True)
+
+
 def _note_outcomes(outcomes: Outcomes, verdicts: DataFrame, attempt: int) -> None:
     edges = verdicts.where("edge").select(*_SCAN_KEY, "context", *_VERDICT.names[1:]).collect()
     anchors = {tuple(edge[:3]): tuple(edge[3:]) for edge in edges}

@@ -12,8 +12,9 @@ from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks, gap_seconds
 from wakeline.schemas import MESSAGE_KEY, REPORT_ID
 
-_FULL_CIRCLE = 360
 _TURN_DECIMALS = 6
+# The smallest turn that is 360 degrees to that many decimals.
+_FULL_CIRCLE = 359.9999995
 
 
 def position_jumps(reports: DataFrame, max_speed: float = limits.VELOCITY.high) -> DataFrame:
@@ -66,7 +67,7 @@ def circling_episodes(reports: DataFrame, max_gap: int = limits.MAX_GAP_S, size:
     tracks = tracks.with_columns({"turn": turn})
 
     stretch = tracks.neighbours(behind=turns - 1)
-    turned = F.round(F.abs(F.sum("turn").over(stretch)), _TURN_DECIMALS)
+    turned = F.abs(F.sum("turn").over(stretch))
     tracks = tracks.with_columns({"closes": (F.count("turn").over(stretch) == turns) & (turned >= _FULL_CIRCLE)})
 
     # A circle that closes within the next ``turns`` rows holds this row; one row sooner, also the row before.

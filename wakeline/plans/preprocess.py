@@ -25,6 +25,12 @@ log = logging.getLogger(__name__)
 _BUCKET = "aircraft_bucket"
 _MIN_BUCKETS = 16
 _LAYOUT_NOTE = "_layout.json"
+_WRITE_OPTIONS = {
+    # The layout note marks a finished table, so Spark's own marker file is not needed.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    # Snappy already removes the overlap of neighbouring windows; dictionaries would only cost time.
+    "parquet.enable.dictionary": False,
+}
 _STORED_WINDOW = schemas.struct(schemas.WINDOW, new_steps=schemas.INT, aircraft_bucket=schemas.INT)
 
 
@@ -131,8 +137,7 @@ def _write_all(reports: DataFrame, output: str, rules: WindowRules) -> None:
     files.require_replaceable(spark, output, _BUCKET)
     buckets = max(task_count(spark, reports.count()), _MIN_BUCKETS)
     writer = folder_writer(_windows_by_bucket(reports, rules, buckets), [_BUCKET])
-    # The layout note marks a finished table, so Spark's own marker file is not needed.
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(output), mode="overwrite")
+    writer.options(**_WRITE_OPTIONS).parquet(str(output), mode="overwrite")
     if files.has_data_files(spark, output):
         files.write_note(spark, files.join(output, _LAYOUT_NOTE), {"rules": asdict(rules), "buckets": buckets})
     else:
