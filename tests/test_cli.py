@@ -1,7 +1,9 @@
 import pyarrow.parquet as pq
 
 from tests.builders import snapshot, vector, write_file
+from tests.support import assert_same_rows, run_sql
 from wakeline import cli, schemas
+from wakeline.queries import profiling_sql
 
 
 def test_the_three_stages_chain_on_the_command_line(spark, tmp_path):
@@ -17,6 +19,27 @@ def test_the_three_stages_chain_on_the_command_line(spark, tmp_path):
     assert (len(train), len(train[0]), len(train[0][0])) == (3, 5, 2)
 
 
+def test_a_profile_and_a_chosen_track_are_stored(spark, awkward_dir, tmp_path):
+    lake = f"{awkward_dir}/reports.parquet"
+    assert cli.main(["track", lake, f"{tmp_path}/track", "--icao24", "once"], spark) == 0
+    assert pq.read_table(tmp_path / "track")["track_pos"].to_pylist() == [1]
+
+    assert cli.main(["profile", lake, f"{tmp_path}/profile"], spark) == 0
+    stored = {
+        "column_overview": profiling_sql.COLUMN_OVERVIEW,
+        "column_statistics": profiling_sql.DESCRIBE_COLUMNS,
+        "tail_quantiles": profiling_sql.TAIL_QUANTILES,
+        "box_stats": profiling_sql.BOX_STATS,
+        "sequence_length_histogram": profiling_sql.SEQUENCE_LENGTH_HISTOGRAM,
+        "segment_length_histogram": profiling_sql.SEGMENT_LENGTH_HISTOGRAM,
+        "interval_histogram": profiling_sql.INTERVAL_HISTOGRAM,
+        "interval_density": profiling_sql.INTERVAL_DENSITY,
+    }
+    for name, sql in stored.items():
+        expected = run_sql(sql, awkward_dir)
+        assert_same_rows(pq.read_table(tmp_path / "profile" / name).rename_columns(expected.column_names), expected)
+
+
 def test_a_named_query_is_shown(spark, awkward_dir, capsys):
     assert cli.main(["query", "top_aircraft", awkward_dir], spark) == 0
     assert "00beac" in capsys.readouterr().out

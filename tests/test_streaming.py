@@ -92,6 +92,14 @@ def test_the_collector_survives_empty_and_redelivered_polls_and_keeps_its_total(
     assert {file.parent.name for file in tmp_path.glob("output/y=*/m=*/d=*/h=*/*.snappy.parquet")} == {"h=23", "h=00"}
 
 
+def test_a_poll_that_lands_late_adds_only_its_new_messages(spark, tmp_path, deliver):
+    collect = functools.partial(deliver, collector.start_collector, schema=schemas.SNAPSHOT)
+    collect([snapshot(60, [vector(25)])])
+    collect([snapshot(30, [vector(25), vector(28, icao24="other")])])
+    stored = records(read_reports(spark, tmp_path / "output"), "ts")
+    assert [(row["icao24"], row["batch_id"]) for row in stored] == [("abc123", 60), ("other", 30)]
+
+
 def test_late_reports_join_and_split_segments_until_they_are_finished(spark, tmp_path, deliver):
     def lengths():
         current = segments.read_segments(spark, tmp_path / "output", tmp_path / "checkpoint")

@@ -19,9 +19,9 @@ from wakeline.workspace import scratch_space
 log = logging.getLogger("wakeline")
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a named query on a folder of tables, and show its first rows or write them all to a new folder."""
-    result = QUERIES[name](spark, data_dir)
+    result = QUERIES[query](spark, data_dir)
     if output:
         result.write.parquet(output)
     else:
@@ -41,6 +41,7 @@ JOBS: dict[str, Callable] = {
     "compact": maintenance.compact_lake,
     "profile": profile.profile_lake,
     "count-aircraft": profile.count_aircraft,
+    "track": profile.export_track,
     "clean": preprocess.clean_stage,
     "segment": preprocess.segment_stage,
     "resample": preprocess.resample_stage,
@@ -66,6 +67,7 @@ JOBS: dict[str, Callable] = {
     "live-scores": scoring.start_scoring,
     "query": run_query,
 }
+_CHOICES = {"query": list(QUERIES)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -84,7 +86,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     flag = f"--{parameter.name.replace('_', '-')}"
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, choices=QUERIES if parameter.name == "name" else None)
+        command.add_argument(parameter.name, choices=_CHOICES.get(parameter.name))
     elif kind is Pace:
         command.add_argument("--interval", help='keep running at a pace like "30 seconds"; else catch up and stop')
         command.add_argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")

@@ -1,4 +1,4 @@
-"""The profile of a whole lake, stored as small tables that a notebook can plot."""
+"""Jobs that describe a whole lake in tables that a notebook can plot."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from wakeline.operators import profile, sketches, statistics
 from wakeline.operators.distributions import Distribution
 from wakeline.operators.quantiles import QUARTILES
 from wakeline.operators.segments import segment_lengths
-from wakeline.operators.tracks import records_per_aircraft, sampling_intervals
+from wakeline.operators.tracks import aircraft_track, records_per_aircraft, sampling_intervals
 from wakeline.sources import files
 from wakeline.sources.lake import read_reports
 from wakeline.sources.tables import store
@@ -57,3 +57,9 @@ def count_aircraft(spark: SparkSession, lake: str, summaries: str) -> DataFrame:
     """Store a small summary per hour and estimate the distinct aircraft of all periods from those."""
     files.require_apart(spark, lake, summaries)
     return sketches.approx_aircraft_counts(store(sketches.hourly_summaries(read_reports(spark, lake)), summaries))
+
+
+def export_track(spark: SparkSession, lake: str, output: str, icao24: str | None = None) -> DataFrame:
+    """Store one aircraft's numbered track with its sampling intervals; by default the busiest aircraft's."""
+    files.require_apart(spark, lake, output)
+    return store(aircraft_track(read_reports(spark, lake), icao24), output)

@@ -11,7 +11,7 @@ from wakeline import limits, schemas
 from wakeline.operators import ingest
 from wakeline.sources import files
 from wakeline.sources.feed import flatten_snapshots
-from wakeline.sources.lake import append_reports, arrival_span, read_span
+from wakeline.sources.lake import Span, append_reports, arrival_span, read_span
 from wakeline.streaming.runner import MICRO_BATCH, Carry, MicroBatch, Pace, read_files, start_steps
 from wakeline.workspace import materialize, run_together
 
@@ -45,8 +45,7 @@ def collect_step(snapshots: DataFrame, batch: MicroBatch, lake: str) -> DataFram
     if span is None:
         return None
     own = F.col(MICRO_BATCH).eqNullSafe(batch.number)
-    recent = read_span(spark, lake, (span[0] - limits.DUPLICATE_MEMORY_S, span[1]), _COLLECTED)
-    kept = ingest.dedup_recent(valid, kept_before=recent.where(~own))
+    kept = ingest.dedup_recent(valid, kept_before=_remembered(spark, lake, span).where(~own))
     kept = materialize(kept.withColumn(MICRO_BATCH, F.lit(batch.number).cast("long")))
 
     known = kept.unionByName(batch.table("last_reports", kept.schema))
@@ -61,3 +60,12 @@ def collect_step(snapshots: DataFrame, batch: MicroBatch, lake: str) -> DataFram
     batch.keep_values(total_saved=total)
     log.info("Saved %d reports, %d in all.", saved, total)
     return read_span(spark, lake, span, _COLLECTED).where(own).drop(MICRO_BATCH)
+
+
+def _remembered(spark: SparkSession, lake: str, span: Span) -> DataFrame:
+    """The stored reports that can make a vector within ``span`` a duplicate."""
+    reach, arrived = limits.DUPLICATE_MEMORY_S - 1, F.col("snapshot_time")
+    stored = read_span(spark, lake, (span[0] - reach, span[1] + reach), _COLLECTED)
+    # A poll that lands late must not repeat what the polls just after it have stored.
+    backdated = stored.where(arrived > span[0]).withColumn("snapshot_time", arrived - reach)
+    return stored.unionByName(backdated)
