@@ -81,7 +81,10 @@ class Cuts:
         """
         # Passing the sort key through a lambda builds it once per row, not once per step of the search.
         passed = F.transform(F.array(F.struct(*self.key_type.names)), self._marks_passed)[0]
-        rows = df.withColumn("_passed", F.when(self.in_cut_group(), passed) if self.keys else passed)
+        # On in-memory rows, Spark would run the search while planning, before it has parsed the marks once
+        # and for all. Sorting by a constant, which it drops later, holds that off.
+        rows = df.sortWithinPartitions(F.lit(True))
+        rows = rows.withColumn("_passed", F.when(self.in_cut_group(), passed) if self.keys else passed)
         earliest, own, latest = (F.zeroifnull(((F.col("_passed") + shift) / 3).cast("int")) for shift in range(3))
         columns = {name: own} | ({visited: F.sequence(earliest, latest)} if visited else {})
         return rows.withColumns(columns).drop("_passed")
