@@ -1,8 +1,9 @@
 """Toxicity scores from a linear classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-The model follows Wang and Manning, "Baselines and Bigrams" (2012). A text is the set of its hashed n-grams.
-Each is worth the log of how much more often toxic texts hold it than clean ones, and logistic regression on
-those values corrects for n-grams that say the same thing.
+The model follows Wang and Manning, "Baselines and Bigrams" (2012). Each hashed n-gram is worth the log of how
+much more often toxic texts hold it than clean ones, and logistic regression on the scaled features corrects for
+n-grams that say the same thing. A feature is the n-gram's damped density rather than its presence, because a
+very long clean text holds almost any n-gram once.
 """
 
 from collections.abc import Iterator
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 from wakeline.llm.arrays import GOLDEN, count_distinct, from_lists, row_sums, rows_of, to_lists
 from wakeline.llm.linear import fit_logistic, sigmoid
 from wakeline.llm.stages import checkpoint
-from wakeline.llm.texts import Texts, chunk_bounds, chunks, id_and_text, valid_text
+from wakeline.llm.texts import Texts, chunk_bounds, chunks, valid_text
 
-NGRAM_LENGTHS = (3, 4, 5)
+NGRAM_LENGTHS = (4, 5, 6)
 THRESHOLD = 0.5
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
+# Every n-gram counts as seen in this many more documents, shared between the classes like all n-grams.
+_SMOOTHING = 10
+# Densities are per this many characters, in a text that is taken to be a little longer than it is.
+_DENSITY_CHARS, _EXTRA_CHARS = 2000, 300
 _UNTRAINED_BIAS = -10.0
 
 
@@ -34,19 +39,21 @@ class ToxicityModel:
     bias: float
 
     def score(self) -> Column:
-        """The probability that the column ``text`` is toxic. An empty text is scored by the bias alone."""
+        """The probability that the column ``text`` is toxic. An empty or null text is scored by the bias alone."""
 
         @F.arrow_udf("double")
-        def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for features in _features(columns, self.buckets):
-                margins = [row_sums(self.weights[held], offsets) for held, offsets in features]
-                yield pa.array(sigmoid(np.concatenate(margins) + self.bias))
+        def toxicity(column: pa.Array) -> pa.Array:
+            features, margins = _Features(self.buckets), np.full(len(column), self.bias)
+            for rows in chunk_bounds(column):
+                places, densities, offsets = features.of(column[rows])
+                margins[rows] += row_sums(self.weights[places] * densities, offsets)
+            return pa.array(sigmoid(margins))
 
         return toxicity(valid_text())
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_features: int = 4096, penalty: float = 4.0
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 1024, penalty: float = 2.0
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
@@ -54,26 +61,29 @@ def fit_toxicity(
     n-grams that point to toxicity most clearly. Null labels and ids are ignored, a document with conflicting
     labels is toxic, and repeated rows count once. Without any labelled document, every text scores close to 0.
     """
-    verdicts = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    present = verdicts.join(id_and_text(docs).select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
-    sample = checkpoint(labelled.groupBy("doc_id", "toxic").agg(F.max(valid_text()).alias("text")))
+    texts = docs.select("doc_id", valid_text().alias("text"))
+    verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+    verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
+    chosen = checkpoint(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    sample = checkpoint(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
     buckets, ratios = _log_count_ratios(sample, max_features)
 
-    @F.arrow_udf("array<int>")
-    def held_features(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for features in _features(columns, buckets):
-            yield pa.concat_arrays([to_lists(held, offsets) for held, offsets in features])
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = _Features(buckets)
+        for chunk in chunks(batches):
+            places, densities, offsets = features.of(chunk["text"])
+            described = {"places": to_lists(places, offsets), "densities": to_lists(densities, offsets)}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "toxic": chunk["toxic"]} | described)
 
-    rows = sample.select("doc_id", "toxic", held_features("text").alias("held")).toArrow().sort_by("doc_id")
+    schema = "doc_id long, toxic boolean, places array<int>, densities array<float>"
+    rows = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(describe, schema).toArrow().sort_by("doc_id")
     if not rows.num_rows:
         return ToxicityModel(buckets, ratios, _UNTRAINED_BIAS)
-    held, offsets = from_lists(rows["held"].combine_chunks())
+    (places, offsets), (densities, _) = (from_lists(rows[name].combine_chunks()) for name in ("places", "densities"))
     targets = rows["toxic"].to_numpy().astype(float)
-    weights, bias = fit_logistic(held, ratios[held], offsets, targets, len(buckets), penalty)
+    weights, bias = fit_logistic(places, ratios[places] * densities, offsets, targets, len(buckets), penalty)
     return ToxicityModel(buckets, weights * ratios, bias)
 
 
@@ -89,40 +99,42 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose ratio is both high and well supported, and their ratios."""
+    """The buckets whose count in toxic texts lies the most standard errors above chance, and their ratios."""
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * _BUCKETS, np.int32)
         for chunk in chunks(batches):
-            buckets, offsets = _ngram_sets(chunk["text"])
-            toxic = np.repeat(chunk["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets))
-            np.add.at(counts, 2 * buckets + toxic, np.int32(1))
-        clean, toxic = counts[0::2], counts[1::2]
-        seen = np.flatnonzero(clean + toxic)
-        yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
+            rows, buckets, _ = _count_ngrams(chunk["text"])
+            np.add.at(counts, 2 * buckets + np.asarray(chunk["toxic"])[rows], np.int32(1))
+        seen = np.flatnonzero(counts.view(np.int64))
+        yield pa.record_batch({"bucket": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
 
     partial = sample.mapInArrow(count_buckets, "bucket long, clean int, toxic int")
     counts = partial.groupBy("bucket").agg(F.sum("clean"), F.sum("toxic")).toArrow().sort_by("bucket")
     buckets, clean, toxic = (column.to_numpy() for column in counts.columns)
-    # Smoothing in proportion to the classes gives an n-gram without evidence the ratio 0, however rare toxicity is.
-    toxic_share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    ratios = np.log1p(toxic / toxic_share) - np.log1p(clean / (1 - toxic_share))
-    excess = (toxic - toxic_share * (toxic + clean)) / np.sqrt(toxic + clean)
-    best = np.sort(np.argsort(-excess * np.abs(ratios), kind="stable")[:max_features])
+    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    ratios = np.log(toxic / share + _SMOOTHING) - np.log(clean / (1 - share) + _SMOOTHING)
+    excess = (toxic - share * (toxic + clean)) / np.sqrt(toxic + clean + _SMOOTHING)
+    best = np.sort(np.argsort(-excess, kind="stable")[:max_features])
     return buckets[best], ratios[best]
 
 
-def _features(columns: Iterator[pa.Array], buckets: np.ndarray) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """For each batch of texts, chunk by chunk: which of ``buckets`` each text holds, by their places."""
-    wanted = np.zeros(_BUCKETS, bool)
-    wanted[buckets] = True
-    for column in columns:
-        sets = (_ngram_sets(column[rows], wanted) for rows in chunk_bounds(column))
-        yield [(np.searchsorted(buckets, held).astype(np.int32), offsets) for held, offsets in sets]
+class _Features:
+    """The densities of some chosen buckets."""
+
+    def __init__(self, buckets: np.ndarray):
+        self._buckets, self._wanted = buckets, np.zeros(_BUCKETS, bool)
+        self._wanted[buckets] = True
+
+    def of(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sparse rows: places among the chosen buckets, values and row offsets."""
+        rows, buckets, densities = _count_ngrams(column, self._wanted)
+        offsets = np.searchsorted(rows, np.arange(len(column) + 1))
+        return np.searchsorted(self._buckets, buckets).astype(np.int32), np.log1p(densities, dtype=np.float32), offsets
 
 
-def _ngram_sets(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of each text's n-grams, in lower case and with white space read as spaces."""
+def _count_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries (row, bucket, density) of the n-grams of some texts, in lower case and with line ends as spaces."""
     characters, offsets = Texts.lowered(column).padded().code_points()
     characters, rows = np.maximum(characters, ord(" ")).astype(np.uint64), rows_of(offsets)
     hashes, found = characters * GOLDEN, []
@@ -133,5 +145,6 @@ def _ngram_sets(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.
             starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
             starts = starts[rows[starts] == rows[starts + length - 1]]
             found.append(rows[starts] << _BUCKET_BITS | buckets[starts])
-    keys, _ = count_distinct(np.concatenate(found))
-    return keys & (_BUCKETS - 1), np.searchsorted(keys, np.arange(len(offsets)) << _BUCKET_BITS)
+    keys, counts = count_distinct(np.concatenate(found))
+    rows = keys >> _BUCKET_BITS
+    return rows, keys & (_BUCKETS - 1), counts * _DENSITY_CHARS / (np.diff(offsets)[rows] + _EXTRA_CHARS)
