@@ -3,8 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import decontamination, exact_duplicates, language, near_duplicates, personal_data, repeats
-from wakeline.llm import subwords, toxicity
+from wakeline.llm import (
+    decontamination,
+    exact_duplicates,
+    language,
+    main_text,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeats,
+    subwords,
+    toxicity,
+)
 from wakeline.queries.inputs import path
 
 
@@ -52,6 +62,12 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     return subwords.sample_segmentations(table(spark, data_dir, "documents"), subwords.load_vocabulary(spark))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_block_labeller(pages))
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left once repeats of 100 bytes or more are removed, and a digest of that."""
     return repeats.remove_repeats(table(spark, data_dir, "documents")).select(
@@ -63,11 +79,24 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from rules of thumb without any labels."""
+    docs = table(spark, data_dir, "documents")
+    return quality.score_quality(docs, quality.fit_quality(docs))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays among those with the same text."""
     return exact_duplicates.find_exact_duplicates(table(spark, data_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned without a quarter of them, which are ``held_out``."""
+    docs, held_out = table(spark, data_dir, "documents"), _in_fold(2, 4)
+    found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where documents whose 4-word shingles are 85 per cent alike are linked."""
     jaccard = near_duplicates.Jaccard(words=4, percent=85)
