@@ -4,9 +4,9 @@ Links are found by T-occurrence search (``divide_skip``) in small inverted index
 brings the documents that could be linked to the same index:
 
 1. Documents with the same set are one representative.
-2. With shingles ordered from rare to frequent, linked sets share one of their first shingles (the prefix
-   filter). Each shared shingle sends its documents to the *shard* of the first of them. Most shingles of a
-   group agree on that, so a text travels about once, and most texts not at all.
+2. With shingles ordered from rare to frequent, linked sets share several of their first shingles (the prefix
+   filter), which rules out most documents. Each shingle that the rest share sends its documents to the *shard*
+   of the first of them. Most shingles of a group agree on that, so a text travels about once.
 3. A large shard is dealt into *blocks* that all get its most central document, the pivot. Documents that reach
    the pivot are one group already. The others, the strays, visit every other block that could hold a partner.
 
@@ -35,6 +35,7 @@ from wakeline.llm.texts import Texts, chunks, id_and_text
 # A document weighs its shingles, but at least this many, when blocks are filled.
 _LEAST_WEIGHT = 8192
 _LENGTH_CLASSES = 64
+_SURPLUS_DIVISOR = 2000
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,12 @@ class Jaccard:
         return -(-self.percent * (size + other_size) // (100 + self.percent))
 
     def prefix_length(self, size: int) -> int:
-        """Among how many of its first shingles a set shares one with each of its partners."""
-        return size + (-self.percent * size // 100) + 1
+        """As many shingles as a partner can lack, and a surplus that grows with the set."""
+        return size + (-self.percent * size // 100) + 1 + self.percent * size // _SURPLUS_DIVISOR
+
+    def shared_in_prefix(self, size: Column) -> Column:
+        """How many shingles a set's prefix shares with that of any partner: the surplus of the smallest one."""
+        return 1 + F.floor(self.percent * F.floor(self.percent * size / 100) / _SURPLUS_DIVISOR)
 
     def reach(self, size: Column, shared: Column) -> Column:
         """The largest set that a set can be linked with if it shares at most that many shingles."""
@@ -91,8 +96,8 @@ def find_near_duplicates(docs: DataFrame, jaccard: Jaccard = Jaccard(), block_do
     """
     texts = id_and_text(docs)
     sets = checkpoint(_describe_sets(texts, jaccard, _frequent_shingles(texts, jaccard)))
-    distinct = sets.dropna(subset="digest").groupBy("digest")
-    distinct = distinct.agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("size", "prefix")))
+    alike = (F.first(name).alias(name) for name in ("size", "prefix"))
+    distinct = sets.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
 
     members = checkpoint(_shard_members(distinct, jaccard))
     residents = checkpoint(_search(_deal_blocks(members, block_docs), texts, jaccard))
@@ -146,28 +151,40 @@ def _describe_sets(texts: DataFrame, jaccard: Jaccard, frequent: Broadcast) -> D
     return sets.withColumn("digest", F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("digest")))
 
 
+def _with_shingle_totals(entries: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates over each shingle's entries.
+
+    Frequent shingles have negative keys. They are few, so their totals are broadcast and their entries stay put.
+    """
+    frequent, rare = entries.where(F.col("shingle") < 0), entries.where(F.col("shingle") >= 0)
+    frequent_totals = frequent.groupBy("shingle").agg(*(total.alias(name) for name, total in totals.items()))
+    rare = rare.withColumns({name: total.over(Window.partitionBy("shingle")) for name, total in totals.items()})
+    return rare.unionByName(frequent.join(F.broadcast(frequent_totals), "shingle"))
+
+
 def _shard_members(distinct: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Which documents go to which shard, with the largest partner that each could have there.
 
     Of two linked sets, the smaller one still reaches its own size at the first shingle that they share.
     A shingle without such a set is dropped, as is a set that is too large or too small for all of them.
     """
-    size, reach = F.col("size"), F.col("reach")
+    size, reach, is_shared = F.col("size"), F.col("reach"), F.col("holders") > 1
     entries = distinct.select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
-    entries = entries.select("shingle", "doc_id", "size", jaccard.reach(size, size - F.col("place")).alias("reach"))
-    totals = {
-        "holders": F.count("*"),
-        "shard": F.min(F.when(reach >= size, F.col("doc_id"))),
-        "least_size": F.min(F.when(reach >= size, size)),
-        "most_reach": F.max(reach),
-    }
-    # Frequent shingles have negative keys. They are few, so their totals are broadcast and their entries stay put.
-    frequent, rare = entries.where(F.col("shingle") < 0), entries.where(F.col("shingle") >= 0)
-    frequent_totals = frequent.groupBy("shingle").agg(*(total.alias(name) for name, total in totals.items()))
-    rare = rare.withColumns({name: total.over(Window.partitionBy("shingle")) for name, total in totals.items()})
-    entries = rare.unionByName(frequent.join(F.broadcast(frequent_totals), "shingle"))
-    shared = entries.where((F.col("holders") > 1) & (reach >= F.col("least_size")) & (size <= F.col("most_reach")))
-    return shared.groupBy("shard", "doc_id", "size").agg(
+    entries = _with_shingle_totals(entries, holders=F.count("*")).where(is_shared)
+    entries = entries.withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
+    left = size - F.col("place")
+    may_come_first = 100 * left >= jaccard.percent * size
+    entries = entries.where(may_come_first & (F.col("n_shared") >= jaccard.shared_in_prefix(size)))
+
+    entries = _with_shingle_totals(
+        checkpoint(entries.select("shingle", "doc_id", "size", jaccard.reach(size, left).alias("reach"))),
+        holders=F.count("*"),
+        shard=F.min(F.when(reach >= size, F.col("doc_id"))),
+        least_size=F.min(F.when(reach >= size, size)),
+        most_reach=F.max(reach),
+    )
+    useful = entries.where(is_shared & (reach >= F.col("least_size")) & (size <= F.col("most_reach")))
+    return useful.groupBy("shard", "doc_id", "size").agg(
         F.max(reach).alias("reach"), (F.sum("holders") / size).alias("centrality")
     )
 
