@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import GOLDEN, from_lists, mix, offsets_of, ranges, rows_of, run_heads, run_offsets
+from wakeline.llm.arrays import GOLDEN, from_lists, mix, offsets_of, ranges, run_heads, run_offsets
 from wakeline.llm.run_index import RunIndex
 from wakeline.llm.stages import SKEW_SAMPLE, KeyTable, checkpoint, frequent_keys, whole_groups
 from wakeline.llm.texts import Texts, chunks, eight_bytes, id_and_text
@@ -56,17 +56,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 <
         F.shiftleft(F.xxhash64("text"), 32).alias("start"),
         F.col("text").cast("binary").alias("bytes"),
     )
-    pieces, sent, indexed = _pieces(texts, min_bytes), None, []
+    # Sets of windows that are suspected and cleared by turns. The last set that holds a window decides.
+    pieces, verdicts, indexed = _pieces(texts, min_bytes), [], []
     for anchor_bytes in sorted({max(min_bytes // 3, 8), max(min_bytes * 3 // 4, 8), min_bytes}):
         stretches = checkpoint(_stretches(pieces, anchor_bytes, min_bytes))
-        sent = sent or stretches
         crowded, pieces = _crowded_shards(stretches, shard_bytes if anchor_bytes < min_bytes else None)
         indexed += [stretches.where(~F.col("crowded")).select(crowded.columns), crowded]
+        verdicts.append(stretches)
         if pieces is None:
             break
-    firsts = checkpoint(_first_occurrences(reduce(DataFrame.unionByName, indexed), min_bytes))
-    marks = sent.select(*firsts.columns, F.lit(True).alias("repeats")).union(firsts.withColumn("repeats", F.lit(False)))
-    return _cut_out(texts, marks, min_bytes)
+        verdicts.append(pieces.withColumn("count", F.length("bytes") - min_bytes + 1))
+    verdicts.append(checkpoint(_first_occurrences(reduce(DataFrame.union, indexed), min_bytes)))
+    marks = (runs.select("order", "start", "count", F.lit(turn).alias("turn")) for turn, runs in enumerate(verdicts))
+    return _cut_out(texts, reduce(DataFrame.union, marks), min_bytes)
 
 
 def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -150,13 +152,14 @@ def _stretches(pieces: DataFrame, anchor_bytes: int, min_bytes: int) -> DataFram
             heads = np.flatnonzero(heads)
             rows, first, count = rows[heads], first[heads], np.add.reduceat(count, heads)
             lengths = count + min_bytes - 1
+            data = texts.data[ranges(texts.offsets[rows] + first, lengths)]
             stretches = {
                 "shard": shard[heads],
                 "crowded": crowded[heads],
                 "order": chunk["order"].take(rows),
                 "start": chunk["start"].to_numpy()[rows] + first,
                 "count": count,
-                "bytes": Texts(texts.data[ranges(texts.offsets[rows] + first, lengths)], offsets_of(lengths)).to_arrow(),
+                "bytes": Texts(data, offsets_of(lengths)).to_arrow(),
             }
             yield pa.record_batch(stretches)
 
@@ -202,14 +205,14 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_out(texts: DataFrame, marks: DataFrame, min_bytes: int) -> DataFrame:
-    """Remove the windows that were sent to an index and did not come back as first occurrences."""
+    """Remove the windows whose last mark has an even ``turn``."""
 
     def remove(text: bytes, marks: np.ndarray) -> tuple[list[tuple[int, int]], bytes]:
         if not len(marks):
             return [], text
         repeats = np.zeros(len(text), bool)
-        for is_repeat, start, count in marks.reshape(-1, 3).tolist():
-            repeats[start : start + count] = is_repeat
+        for turn, start, count in marks.reshape(-1, 3).tolist():
+            repeats[start : start + count] = turn % 2 == 0
         removed = np.zeros(len(text), bool)
         for start, end in zip(*_true_runs(repeats), strict=True):
             removed[start : end + min_bytes - 1] = True
@@ -232,7 +235,6 @@ def _cut_out(texts: DataFrame, marks: DataFrame, min_bytes: int) -> DataFrame:
             yield pa.record_batch(columns)
 
     offset = F.col("start").bitwiseAND(_OFFSET_MASK)
-    # Descending order puts the first occurrences last, where they overrule the windows that were sent.
-    triples = F.sort_array(F.collect_set(F.array(F.col("repeats").cast("long"), offset, "count")), asc=False)
+    triples = F.sort_array(F.collect_set(F.array("turn", offset, "count")))
     by_text = marks.groupBy("order", (F.col("start") - offset).alias("start")).agg(F.flatten(triples).alias("marks"))
     return texts.join(by_text, ["order", "start"], "left").select("doc_id", "bytes", "marks").mapInArrow(cut, _RESULT)
