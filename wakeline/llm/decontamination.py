@@ -170,7 +170,8 @@ class _Retriever:
         common, stretch = max((common_subsequence_length(item.terms, stretch), stretch) for stretch in stretches)
         answer_share = self._weight_share(item.answer, present)
         reworded = self._weight_share(item.terms, set(stretch)) >= rules.paraphrase_share
-        if common >= needed and (common >= rules.copy_share * length or reworded and answer_share >= rules.answer_share):
+        copied = common >= rules.copy_share * length
+        if common >= needed and (copied or (reworded and answer_share >= rules.answer_share)):
             return common / length, round(answer_share, 3)
         return None
 

@@ -89,7 +89,8 @@ class GumbelSearch:
 
         positions = np.flatnonzero(taken >= 0)
         edges, offsets = taken.take(positions), np.searchsorted(positions, self._offsets)
-        return Paths(best["row"], positions, edges, offsets, row_sums(lattice.log_prob.take(edges), offsets)[best["row"]])
+        log_probs = row_sums(lattice.log_prob.take(edges), offsets)
+        return Paths(best["row"], positions, edges, offsets, log_probs[best["row"]])
 
     def _add_passed_children(self, best: np.ndarray, paths: Paths, room: int) -> None:
         """Expand the new part of each path until no noise could lift a deeper prefix among the best ``room``."""

@@ -111,7 +111,8 @@ class Layout:
         return self._wrap("sidebar", [part for one in teasers for part in self._wrap(None, [(one, False)], opening)])
 
     def _comments(self) -> Parts:
-        opening, parts = self._opening(self._random.choice(["comments", "article", None])), [(self._heading(0.6), False)]
+        opening = self._opening(self._random.choice(["comments", "article", None]))
+        parts = [(self._heading(0.6), False)]
         author, nested = self._random.choice(["a", "b", "span", "h4", "div", ""]), self._chance(0.25)
         for _ in range(self._random.randint(1, 5)):
             said = [(f"<p>{self._text(4, 150)}</p>", False)]

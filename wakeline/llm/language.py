@@ -45,7 +45,8 @@ def fit_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
         for chunk in chunks(batches, **_CHUNK):
             ngrams, places, rows, weights = _weighted_ngrams(chunk["text"], is_letter)
             langs = chunk["lang"].dictionary_encode()
-            bundles = _bundle(ngrams, places, langs.indices.to_numpy()[rows], weights, len(langs.dictionary), dimensions)
+            owners = langs.indices.to_numpy()[rows]
+            bundles = _bundle(ngrams, places, owners, weights, len(langs.dictionary), dimensions)
             for lang, bundle in zip(langs.dictionary.to_pylist(), bundles.astype(np.int64), strict=True):
                 sums[lang] = sums.get(lang, 0) + bundle
         for lang, bundle in sums.items():

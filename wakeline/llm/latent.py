@@ -6,6 +6,7 @@ strides. The matrix of passages by terms is never stored: tasks multiply their r
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -109,8 +110,7 @@ def fit_term_vectors(
     sketch = np.random.default_rng(0).standard_normal((n_terms, width))
     for _ in range(power_steps + 1):
         probe = np.linalg.qr(sketch).Q.astype(np.float32)
-        shared = corpus.sparkSession.sparkContext.broadcast((idf, probe))
-        sketch = _total(corpus, n_terms, probe.shape, lambda passages, shared=shared: passages.gram_times(*shared.value))
+        sketch = _total(corpus, n_terms, probe.shape, partial(Passages.gram_times, idf=idf, matrix=probe))
         sketch = sketch / max(n_passages, 1) + queries.gram_times(idf, probe) / len(queries.first_strides())
     values, vectors = np.linalg.eigh(probe.T @ sketch)
     usable = values > 1e-6 * values.max()

@@ -136,7 +136,10 @@ def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column
         back = F.pow(2, power).cast("int")
         return F.transform(partial, lambda x, i: F.when(i >= back, combine(x, F.get(partial, i - back))).otherwise(x))
 
-    return _let(values, lambda array: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, widen))
+    def scan(array: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, widen)
+
+    return _let(values, scan)
 
 
 def _matches(text: Column, pattern: str, describe: Callable[..., Column]) -> Column:
