@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,15 +11,28 @@ from wakeline import workspace
 def test_tables_go_to_the_configured_folder_and_only_scratch_ones_are_removed(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = workspace.materialize(spark.range(3))
-    before = set(shared.iterdir())
+    before = set(shared.glob("*/*"))
     with workspace.scratch_space(spark):
         (passing,) = workspace.run_together(spark, lambda: workspace.materialize(spark.range(5)))
         assert passing.count() == 5
         assert all(str(shared) in file for file in passing.inputFiles() + lasting.inputFiles())
-    assert set(shared.iterdir()) == before
+    assert set(shared.glob("*/*")) == before
     assert lasting.count() == 3
 
 
+def test_a_finished_application_leaves_nothing_of_its_own(tmp_path):
+    (tmp_path / "not ours").touch()
+    program = f"""
+from wakeline import session, workspace
+spark = session.build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+assert workspace.materialize(spark.range(3)).inputFiles()
+"""
+    # Capturing the output also waits for the JVM, which shares the pipes.
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["not ours"]
+    assert not list(tmp_path.glob("wakeline*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

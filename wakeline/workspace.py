@@ -2,6 +2,7 @@
 
 A result that several passes read is written there once. Unlike a cache, the copy outlives any
 executor, and unlike ``DataFrame.checkpoint`` it is compressed and can be read column by column.
+All tables of an application lie in one folder of its own, which is removed when the application exits.
 """
 
 import atexit
@@ -15,8 +16,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.sources import files
 
@@ -40,9 +42,19 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
+@functools.cache
+def _own_folder(context: SparkContext, shared: str) -> str:
+    """A new folder for everything that this application leaves in the shared one. It is removed at the end."""
+    folder = files.join(shared, f"wakeline-{uuid.uuid4().hex}")
+    filesystem, path = files.resolve(context, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    """A path in the shared folder that no other run uses, and that lasts as long as the application."""
+    return files.join(_own_folder(spark.sparkContext, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -58,12 +70,24 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A path for an intermediate table, inside the current ``scratch_space`` if there is one."""
+    space = _scratch.get()
+    return files.join(space, f"table-{uuid.uuid4().hex}") if space else new_folder(spark, "table")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of the written copy."""
-    spark = df.sparkSession
-    path = files.join(_scratch.get() or shared_folder(spark), f"table-{uuid.uuid4().hex}")
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_counted(df: DataFrame, *totals: Column) -> tuple[DataFrame, int, *tuple[Any, ...]]:
+    """The materialized table, its number of rows and further aggregates, all from the one pass that writes it."""
+    observation = Observation()
+    figures = [total.alias(f"total_{place}") for place, total in enumerate((F.count("*"), *totals))]
+    return materialize(df.observe(observation, *figures)), *observation.get.values()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
