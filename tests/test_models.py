@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import STORED_WINDOW, frame, report, window, write_file
 from tests.support import assert_same_rows, column, records
-from wakeline.models import forecast
+from wakeline.models import forecast, sequence
 from wakeline.models.categories import CategoryModel, flight_profiles
 from wakeline.models.regimes import FEATURES, Regimes
 from wakeline.models.sequence import Lstm, Training
@@ -77,6 +77,14 @@ def test_lstm_learns_steady_climbs_and_flags_held_out_jumps(spark, tmp_path):
     assert_same_rows(rescored, scored.drop("split"))
 
 
+def test_every_window_is_trained_on_in_every_round_however_many_shards_there_are(spark, monkeypatch, caplog):
+    monkeypatch.setattr(sequence, "_MAX_SHARD_WINDOWS", 10)
+    matrices = spark.range(410).selectExpr("id AS draw", "array_repeat(array(float(id / 410)), 3) AS x")
+    with caplog.at_level("INFO", sequence.log.name):
+        sequence.train_lstm(matrices, 1, 410, Training(hidden_units=2, syncs=3, local_epochs=1))
+    assert caplog.text.count("Trained on 410 windows") == 3
+
+
 def test_the_forecast_beats_repeating_the_step_before(spark, data_root, tmp_path):
     learning.fit_forecaster(spark, data_root / "sf0.1" / "track_windows.parquet", tmp_path)
     metrics = files.read_note(spark, tmp_path / METRICS)

@@ -26,7 +26,7 @@ FEATURES = ("alt", "velocity", "vertical_rate")
 _CELLS_PER_DEVIATION = 4
 _HISTOGRAM_RANGE = Range(-6.0, 6.0)
 _STARTS = 8
-_MAX_PASSES = 100
+_PASSES_PER_START = 100
 _SETTLED_SHIFT = 0.02
 # Rounding hides the order in which tasks added up, so that reruns start alike.
 _DECIMALS = 9
@@ -47,12 +47,12 @@ class Regimes:
         scaler = Scaler.fit(cleaned, FEATURES)
         points, weights = _histogram(_standardized(cleaned, scaler), count)
         model = cls(scaler, _best_start(points, weights, min(count, len(points)), seed) if len(points) else points)
-        for _ in range(_MAX_PASSES):
+        # Every pass that moves a centre lowers the sum of squared distances by a fixed amount, so this ends.
+        while True:
             moved = model._cluster_means(cleaned)
             if np.all(np.linalg.norm(moved - model.centres, axis=1) <= _SETTLED_SHIFT):
-                break
+                return model
             model = cls(scaler, _by_altitude(model._fill_empty(moved, cleaned)))
-        return model
 
     def assign(self, cleaned: DataFrame) -> DataFrame:
         """Add the nearest centre: ``regime``, its place in the original units, and the ``distance``."""
@@ -131,7 +131,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int)
         while len(centres) < count:
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
             odds = weights * squares(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        for _ in range(_PASSES_PER_START):
             shares = np.eye(count)[squares(centres).argmin(axis=1)].T * weights
             sizes = shares.sum(axis=1, keepdims=True)
             centres, before = np.divide(shares @ points, sizes, out=centres.copy(), where=sizes > 0), centres

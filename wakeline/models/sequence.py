@@ -29,12 +29,15 @@ _ADAM_DECAY, _ADAM_SQUARE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-8
 
 @dataclass(frozen=True)
 class Training:
-    """``syncs`` is the number of averagings; between two, each shard takes ``local_steps`` steps."""
+    """Every window is trained on ``syncs * local_epochs`` times, however many windows there are.
+
+    ``syncs`` is the number of averagings. Before each, a shard is gone through ``local_epochs`` times in ``batches``.
+    """
 
     hidden_units: int = 32
     syncs: int = 6
-    local_steps: int = 60
-    min_batch: int = 32
+    local_epochs: int = 3
+    batches: int = 20
     learning_rate: float = 0.02
     seed: int = limits.SEED
 
@@ -111,18 +114,12 @@ def train_lstm(matrices: DataFrame, n_features: int, n_windows: int, training: T
     if not n_windows:
         return model
 
-    # A small set is read in every sync. In a large one the shards take turns, and each is read once.
     shard_windows = min(max(n_windows / _MIN_SHARDS, _MIN_SHARD_WINDOWS), _MAX_SHARD_WINDOWS)
     n_shards = math.ceil(n_windows / shard_windows)
-    turns = min(training.syncs, math.ceil(n_shards / _MIN_SHARDS))
-    shard = F.pmod("draw", n_shards)
-    dealt = matrices.withColumns({"shard": (shard / turns).cast("int"), "turn": shard % turns})
-    dealt = materialize(dealt.sortWithinPartitions("turn"))
-    tasks = min(math.ceil(n_shards / turns), MAX_SLICES)
+    dealt = materialize(matrices.withColumn("shard", F.pmod("draw", n_shards).cast("int")))
+    shards = dealt.repartitionById(min(n_shards, MAX_SLICES), "shard")
     for sync in range(training.syncs):
-        rate = training.learning_rate * (1 - sync / training.syncs)
-        shards = dealt.where(F.col("turn") == sync % turns).repartitionById(tasks, "shard")
-        model = _average_copies(model, shards, training, rate)
+        model = _average_copies(model, shards, training, training.learning_rate * (1 - sync / training.syncs))
     return model
 
 
@@ -140,11 +137,10 @@ def _average_copies(model: Lstm, dealt: DataFrame, training: Training, rate: flo
 
 
 def _descend(model: Lstm, x: np.ndarray, training: Training, rate: float) -> tuple[float, np.ndarray]:
-    """Adam steps that go through the whole shard at least once. Returns the mean loss and the weights."""
-    size = max(training.min_batch, math.ceil(len(x) / training.local_steps))
+    """Adam steps over a shard. Returns the mean loss and the weights."""
+    batches = np.array_split(x, min(training.batches, len(x))) * training.local_epochs
     weights, mean, square, losses = model.weights.astype(x.dtype), 0.0, 0.0, []
-    for step in range(1, training.local_steps + 1):
-        batch = x.take(range((step - 1) * size, step * size), axis=0, mode="wrap")
+    for step, batch in enumerate(batches, 1):
         loss, gradient = model.with_weights(weights).loss_and_gradient(batch)
         mean = _ADAM_DECAY * mean + (1 - _ADAM_DECAY) * gradient
         square = _ADAM_SQUARE_DECAY * square + (1 - _ADAM_SQUARE_DECAY) * gradient**2
