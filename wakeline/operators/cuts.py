@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -26,6 +26,7 @@ _MIN_TASK_ROWS = 5_000
 _SLICES_PER_SLOT = 6
 # Few enough sort keys for one task to order, should they all belong to one group.
 _MAX_SAMPLE_ROWS = 4_000_000
+_MAX_NAMED_GROUPS = 256
 _SAMPLE_PER_SLICE = 64
 _SAMPLE_PER_CONTEXT_ROW = 16
 
@@ -66,12 +67,18 @@ class Cuts:
     key_type: StructType
     marks: Sequence[str] = ()
     group_hashes: Sequence[int] = ()
+    leading_keys: Sequence = ()
 
     def __len__(self) -> int:
         return len(self.marks) // 3
 
     def in_cut_group(self) -> Column:
-        """Whether a row's group is cut. A collision of hashes only costs a needless search."""
+        """Whether a row's group is cut. A collision of hashes only costs a needless search.
+
+        A few values of a single key are named as they are, which lets a Parquet scan skip the others.
+        """
+        if len(self.keys) == 1 and len(self.leading_keys) <= _MAX_NAMED_GROUPS and None not in self.leading_keys:
+            return F.col(self.keys[0]).isNotNull() & F.col(self.keys[0]).isin(*self.leading_keys)
         return group_hash(self.keys).isin(*self.group_hashes)
 
     def place(self, df: DataFrame, name: str, visited: str | None = None) -> DataFrame:
@@ -124,15 +131,24 @@ def find_cuts(
     fraction = min(1.0, step / target, _MAX_SAMPLE_ROWS / total_rows)
     sample = df.select(*whole.key_type.names).sample(fraction, seed=0)
 
-    groups = sample.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*sample.columns))).alias("sample"))
-    sampled = F.col("sample")
-    last_cut = F.size(sampled) - 1 - max(ahead, step // 2)
-    marks = F.transform(
-        F.sequence(F.lit(step), last_cut, F.lit(step)),
-        lambda cut: F.array(*(encode_constant(sampled[cut + shift]) for shift in (-behind, 0, ahead))),
+    # A window function streams through a group's sample, so no row ever holds more than one cut.
+    in_order, key = Window.partitionBy("_hash", *keys).orderBy(*order), F.struct(*sample.columns)
+    marks = F.array(*(encode_constant(mark) for mark in (F.col("_from"), key, F.col("_to"))))
+    candidates = sample.withColumn("_hash", group_hash(keys)).repartition("_hash").distinct()
+    candidates = candidates.withColumns(
+        {
+            "_place": F.row_number().over(in_order) - 1,
+            "_from": F.lag(key, behind).over(in_order),
+            "_to": F.lead(key, ahead).over(in_order),
+            "_rest": F.lead(F.lit(True), max(ahead, step // 2)).over(in_order),
+        }
     )
-    large = groups.where(last_cut >= step).select(
-        sampled[0].alias("first"), group_hash(keys).alias("hash"), F.flatten(marks).alias("marks")
+    chosen = candidates.where(F.col("_rest") & (F.col("_place") > 0) & (F.col("_place") % step == 0))
+    leading = F.col(keys[0]) if keys else F.lit(None)
+    rows = chosen.orderBy(*sample.columns).select("_hash", marks.alias("marks"), leading).take(2 * MAX_SLICES)
+    return replace(
+        whole,
+        marks=[mark for row in rows for mark in row.marks],
+        group_hashes=sorted({row[0] for row in rows}),
+        leading_keys=list({row[2] for row in rows}),
     )
-    rows = large.orderBy("first").drop("first").take(MAX_SLICES)
-    return replace(whole, marks=[mark for row in rows for mark in row.marks], group_hashes=[row.hash for row in rows])

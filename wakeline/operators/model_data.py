@@ -94,17 +94,15 @@ def flatten_matrices(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES)
 
 def dataset_summary(sets: DataFrame) -> DataFrame:
     """The shape of each split's matrices and how many of their cells are missing or infinite."""
-    cells = sets.select(
-        "split",
-        F.size("x").alias("n_steps"),
-        F.array_size(F.get("x", 0)).alias("n_features"),
-        F.posexplode(F.flatten("x")).alias("place", "cell"),
-    )
-    return cells.groupBy("split").agg(
-        F.count_if(F.col("place") == 0).alias("n_windows"),
-        F.max("n_steps").alias("n_steps"),
-        F.max("n_features").alias("n_features"),
-        *_faulty_cells(F.col("cell")),
+    cells = F.flatten("x")
+    faulty = F.filter(cells, lambda cell: finite_or_null(cell).isNull())
+    infinite = F.size(F.filter("faulty", lambda cell: F.abs(cell) == float("inf")))
+    return sets.withColumn("faulty", faulty).groupBy("split").agg(
+        F.count("*").alias("n_windows"),
+        F.max(F.size("x")).alias("n_steps"),
+        F.max(F.array_size(F.get("x", 0))).alias("n_features"),
+        F.sum(F.size("faulty") - infinite).alias("n_missing"),
+        F.sum(infinite).alias("n_infinite"),
     )
 
 

@@ -1,5 +1,6 @@
 """Exact positions in the order of a whole table, without sorting it in one task."""
 
+import bisect
 import itertools
 import json
 from collections.abc import Sequence
@@ -17,20 +18,23 @@ def sort_and_number(df: DataFrame, order: Sequence[str], name: str, total_rows:
     Each slice becomes one partition, so writing the result gives sorted files whose ranges do
     not overlap and whose names follow the order. Only the key columns are read more than once.
     """
-    cuts = find_cuts(df, (), order, df.count() if total_rows is None else total_rows)
-    placed = cuts.place(df, "_slice")
-    sizes = dict(placed.groupBy("_slice").count().collect()) if cuts else {}
-    offsets = list(itertools.accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
+    placed, offsets = _in_slices(df, order, total_rows)
     offset = F.get(constant(json.dumps(offsets), "array<bigint>"), "_slice")
     in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
     return placed.repartitionById(len(offsets), "_slice").withColumn(name, offset + in_slice - 1).drop("_slice")
 
 
 def among_first(df: DataFrame, order: Sequence[str], count: int, total_rows: int | None = None) -> Column:
-    """A plain predicate that holds for the first ``count`` rows by the unique key ``order``."""
+    """A plain predicate that holds for the first ``count`` rows by the unique key ``order``.
+
+    Only the slice that holds the boundary is sorted.
+    """
     keys = df.select(*order)
     key = F.struct(*order)
-    numbered = sort_and_number(keys, order, "_place", total_rows)
+    placed, offsets = _in_slices(keys, order, total_rows)
+    holder = bisect.bisect_right(offsets, count) - 1
+    place = offsets[holder] + F.row_number().over(Window.partitionBy("_slice").orderBy(*order)).cast("long") - 1
+    numbered = placed.where(F.col("_slice") == holder).withColumn("_place", place)
     boundary = numbered.where(F.col("_place") == count).select(encode_constant(key)).collect()
     if not boundary:
         return F.lit(True)
@@ -39,6 +43,14 @@ def among_first(df: DataFrame, order: Sequence[str], count: int, total_rows: int
     return F.col(order[0]) < first_outside[order[0]] if len(order) == 1 else key < first_outside
 
 
+def _in_slices(df: DataFrame, order: Sequence[str], total_rows: int | None) -> tuple[DataFrame, list[int]]:
+    """The rows with their ``_slice`` of the whole order, and how many rows come before each slice."""
+    cuts = find_cuts(df, (), order, df.count() if total_rows is None else total_rows)
+    placed = cuts.place(df, "_slice")
+    sizes = dict(placed.groupBy("_slice").count().collect()) if cuts else {}
+    return placed, list(itertools.accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int = 1) -> DataFrame:
     """The first few rows of each key. Spark drops losers before the shuffle, so hot keys are harmless."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -52,14 +52,16 @@ class Slices:
         behind: int = 0,
         ahead: int = 0,
         bucket: str | None = None,
+        n_rows: int | None = None,
     ) -> Slices:
         """Arrange ``df`` so that every row sees ``behind`` earlier and ``ahead`` later rows.
 
         ``order`` must be unique within a group. The key columns of ``df`` are read twice to place
         the cuts, so materialize an input that is costly to compute. ``bucket`` may name an integer
         derived from the keys; a write that is partitioned by it then needs no shuffle and no sort.
+        A rough ``n_rows`` saves the first of the two reads.
         """
-        total = df.count()
+        total = df.count() if n_rows is None else n_rows
         cuts = find_cuts(df, keys, order, total, behind, ahead)
         slices = cls(df, (bucket, *keys) if bucket else tuple(keys), tuple(order), cuts, behind, ahead)
         tasks = task_count(df.sparkSession, total)

@@ -14,9 +14,11 @@ from wakeline.workspace import materialize
 _LAKE_ORDER = ("icao24", *TRACK_ORDER)
 
 
-def as_tracks(reports: DataFrame, behind: int = 1, ahead: int = 0, bucket: str | None = None) -> Slices:
+def as_tracks(
+    reports: DataFrame, behind: int = 1, ahead: int = 0, bucket: str | None = None, n_rows: int | None = None
+) -> Slices:
     """Arrange reports by aircraft and time, each seeing that many of its neighbours."""
-    return Slices.of(reports, ["icao24"], TRACK_ORDER, behind, ahead, bucket)
+    return Slices.of(reports, ["icao24"], TRACK_ORDER, behind, ahead, bucket, n_rows)
 
 
 def gap_seconds(tracks: Slices) -> Column:

@@ -11,7 +11,9 @@ from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.segments import FILLED_COLUMNS, in_long_segment, segment_tracks, with_step_deltas
 from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks
-from wakeline.schemas import SEGMENT_KEY, STEP_FEATURES
+from wakeline.schemas import SEGMENT_KEY, STEP_FEATURES, WINDOW_KEY
+
+FILLED_FEATURES = tuple(name for name in FILLED_COLUMNS if name in STEP_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -65,13 +67,15 @@ def build_windows(
     rules: WindowRules = WindowRules(),
     bucket: str | None = None,
     totals: Mapping[str, Column] | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Clean and segment reports, fill gaps, add deltas, and cut every window, as rows of ``schemas.WINDOW``.
 
-    ``bucket`` is that of ``Slices.of`` and ``totals`` are those of ``sliding_windows``.
+    ``bucket`` and ``n_rows`` are those of ``Slices.of``, and ``totals`` are those of ``sliding_windows``.
     """
-    tracks = as_tracks(clean_reports(reports), behind=2, ahead=max(rules.size, rules.min_rows) - 1, bucket=bucket)
-    segments = segment_tracks(tracks, rules.max_gap, fill=[name for name in FILLED_COLUMNS if name in STEP_FEATURES])
+    ahead = max(rules.size, rules.min_rows) - 1
+    tracks = as_tracks(clean_reports(reports), behind=2, ahead=ahead, bucket=bucket, n_rows=n_rows)
+    segments = segment_tracks(tracks, rules.max_gap, fill=FILLED_FEATURES)
     return sliding_windows(with_step_deltas(segments), step_struct(), rules.size, rules.min_rows, totals=totals)
 
 
@@ -81,6 +85,11 @@ def flatten_windows(windows: DataFrame) -> DataFrame:
     return windows.select(*others, F.posexplode("steps").alias("step", "fields")).select(*others, "step", "fields.*")
 
 
+def window_steps(windows: DataFrame) -> DataFrame:
+    """One row per window and step, with just the window's key and times and the step's features."""
+    return flatten_windows(windows).select(*WINDOW_KEY, "step", "window_start", "window_end", *STEP_FEATURES)
+
+
 def step_mean(feature: str) -> Column:
     """The mean of a feature over the steps of a window that have it."""
     present = F.array_compact(F.col("steps")[feature])
