@@ -1,12 +1,16 @@
 """Sequential and spatial searches against brute force."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.builders import awkward_reports, frame, report, write_tables
 from tests.support import assert_same_rows, records, run_sql
-from wakeline.operators import events, regions
+from wakeline.operators import despike, events, regions
 from wakeline.operators.despike import despike_tracks
 from wakeline.queries import flight_events, flight_events_sql
 
@@ -44,6 +48,32 @@ def test_despiking_equals_one_sequential_walk(spark, either_size, rows):
     assert sorted(verdicts) == sorted(spikes_by_walking(rows))
 
 
+def test_a_flood_within_one_second_scans_each_slice_at_most_three_times(spark, as_if_huge, monkeypatch):
+    rng, scans, scan = random.Random(3), Counter(), despike._scan
+    rows = [report(0, seq=seq, alt=rng.uniform(0, 3000)) for seq in range(330)]
+
+    def counted_scan(pending, rules):
+        scans.update(set(column(pending, "slice")))
+        return scan(pending, rules)
+
+    monkeypatch.setattr(despike, "_scan", counted_scan)
+    found = records(despike_tracks(frame(spark, rows)))
+    assert {(r["seq"], r["anchor_alt"]) for r in found} == {(s[0], s[3]) for s in spikes_by_walking(rows)}
+    assert len(scans) >= 12
+    assert max(scans.values()) == 3
+
+
+@given(st.lists(st.tuples(st.sampled_from([0, 0, 1, 150]), st.integers(0, 5), st.sampled_from([1, 1, 2, 33, 34, 99]))))
+def test_short_and_long_runs_of_rejections_equal_the_walk(runs):
+    rows, second = [report(0, seq=0)], 0
+    for gap, level, length in runs:
+        second += gap
+        rows += [report(second, seq=len(rows) + copy, alt=1000.0 + 70 * level) for copy in range(length)]
+    readings = np.array([(row["batch_id"], row["alt"], row["velocity"]) for row in rows]).T
+    accepted = despike._accepted(readings, np.zeros(len(rows), bool), despike.SpikeRules())
+    assert set(np.flatnonzero(~accepted)) == {spike[0] for spike in spikes_by_walking(rows)}
+
+
 def test_the_report_after_a_spike_is_not_blamed(spark):
     rows = [report(0), report(30, alt=9000.0), report(60), report(61, velocity=111.0), report(361, alt=40_000.0)]
     assert [(row["seq"], row["reason"]) for row in records(despike_tracks(frame(spark, rows)), "seq")] == [

@@ -2,11 +2,12 @@
 
 Each verdict depends on the one before. Window functions settle most reports: rejections only ever
 follow a jump between two neighbours, within the time that an anchor counts. Just those doubtful
-stretches are scanned row by row.
+stretches are scanned, with array operations.
 
 A track that is cut into slices is still scanned in parallel. Every slice guesses the anchor it starts
 from by scanning a few rows of context. Guesses are then checked against the anchor that the slice
-before really ended with, and only slices that guessed wrong are scanned again.
+before really ended with, and only slices that guessed wrong are scanned again. If that second guess
+fails too, a slice waits for its true anchor, so none is scanned more than three times.
 """
 
 import functools
@@ -14,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +33,9 @@ Reading = tuple[int, float, float]
 Outcomes = dict[str, dict[int, dict[Reading | None, tuple[int, Reading]]]]
 
 _GUESS_ROWS = 8
-# Beyond this many, the cut tracks are written out so that further attempts need not read the input.
-_USUAL_ATTEMPTS = 2
+_GUESSES = 2
+# Runs of up to this many rejections are all found at once; longer ones one after another.
+_SHORT_RUN = 32
 _SCAN_KEY = ["icao24", "slice"]
 _RETRY = schemas.struct(icao24=STRING, slice=INT, second=LONG, alt=DOUBLE, velocity=DOUBLE)
 _CHOICE = schemas.struct(icao24=STRING, slice=INT, attempt=INT)
@@ -84,32 +87,64 @@ def _scan(rows: DataFrame, rules: SpikeRules) -> DataFrame:
 
 def _judge(batches: Iterator[pa.RecordBatch], rules: SpikeRules) -> Iterator[pa.RecordBatch]:
     """Stream over sorted rows. An emitted row has the anchor that holds after it."""
-    anchor = None
+    anchor = np.zeros((3, 1))
     for batch in batches:
-        columns = (batch[name].to_numpy(False).tolist() for name in ("certain", "edge", "second", "alt", "velocity"))
-        emitted, verdicts = [], []
-        for index, (certain, edge, *reading) in enumerate(zip(*columns, strict=True)):
-            reason = None if certain else _fault(reading, anchor, rules)
-            if reason is None:
-                anchor = reading
-            if reason or edge:
-                emitted.append(index)
-                verdicts.append((reason, *anchor))
-        if emitted:
-            result = batch.take(emitted)
-            types = (pa.string(), pa.int64(), pa.float64(), pa.float64())
-            for name, kind, values in zip(_VERDICT.names, types, zip(*verdicts, strict=True), strict=True):
-                result = result.append_column(name, pa.array(values, kind))
-            yield result
-
-
-def _fault(reading: Reading, anchor: Reading, rules: SpikeRules) -> str | None:
-    seconds = max(reading[0] - anchor[0], 1)
-    if seconds > rules.max_gap:
-        return None
-    if abs(reading[1] - anchor[1]) > rules.vertical_rate * seconds:
-        return "altitude"
-    return "velocity" if abs(reading[2] - anchor[2]) > rules.acceleration * seconds else None
+        readings = np.hstack([anchor, [batch[name].to_numpy() for name in ("second", "alt", "velocity")]])
+        accepted = _accepted(readings, np.append(True, batch["certain"]), rules)
+        anchors = readings[:, np.maximum.accumulate(np.arange(len(accepted)) * accepted)]
+        anchor = anchors[:, -1:]
+        emitted = np.flatnonzero(~accepted | np.append(False, batch["edge"]))
+        altitude, _ = _faults(readings[:, emitted], anchors[:, emitted], rules)
+        reasons = pa.array(np.where(altitude, "altitude", "velocity"), pa.string(), mask=accepted[emitted])
+        second, alt, velocity = anchors[:, emitted]
+        columns = [*batch.take(emitted - 1).columns, reasons, second.astype(np.int64), alt, velocity]
+        yield pa.record_batch(columns, [*batch.schema.names, *_VERDICT.names])
+
+
+def _faults(readings: np.ndarray, anchors: np.ndarray, rules: SpikeRules) -> np.ndarray:
+    """Whether the altitude (first row) and the speed (second row) of readings are too far from their anchors'."""
+    seconds = np.maximum(readings[0] - anchors[0], 1)
+    allowed = np.outer([rules.vertical_rate, rules.acceleration], seconds)
+    return (np.abs(readings[1:] - anchors[1:]) > allowed) & (seconds <= rules.max_gap)
+
+
+def _accepted(readings: np.ndarray, certain: np.ndarray, rules: SpikeRules) -> np.ndarray:
+    """Walk from the first reading, which is accepted.
+
+    A run of rejections starts at a jump between neighbours and ends at the first reading that fits the one before
+    the jump. Each run leads to the next jump after it, and doubling those links finds the runs on the walk.
+    """
+    size = len(certain)
+
+    def rejected(rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        inside = np.minimum(rows, size - 1)
+        return _faults(readings[:, inside], readings[:, anchors], rules).any(axis=0) & ~certain[inside] & (rows < size)
+
+    jumps = 1 + np.flatnonzero(rejected(np.arange(1, size), np.arange(size - 1)))
+    ends, open_runs = jumps + 1, np.arange(len(jumps))
+    for _ in range(_SHORT_RUN):
+        open_runs = open_runs[rejected(ends[open_runs], jumps[open_runs] - 1)]
+        ends[open_runs] += 1
+
+    def links() -> np.ndarray:
+        return np.append(np.searchsorted(jumps, ends, "right"), len(jumps))
+
+    next_open = links()
+    next_open[open_runs] = open_runs
+    for _ in range(len(jumps).bit_length()):
+        next_open = next_open[next_open]
+    run = next_open[0]
+    while run < len(jumps):
+        while (ahead := rejected(np.arange(ends[run], 2 * ends[run] - jumps[run]), jumps[[run]] - 1)).all():
+            ends[run] += len(ahead)
+        ends[run] += ahead.argmin()
+        run = next_open[np.searchsorted(jumps, ends[run], "right")]
+
+    walked, hop = np.arange(len(jumps) + 1) == 0, links()
+    for _ in range(len(jumps).bit_length()):
+        walked[hop[walked]], hop = True, hop[hop]
+    opened, closed = (np.bincount(rows[walked[:-1]], minlength=size + 1) for rows in (jumps, ends))
+    return np.cumsum(opened - closed)[:-1] == 0
 
 
 def _scan_until_consistent(rows: DataFrame, rules: SpikeRules) -> DataFrame:
@@ -122,11 +157,12 @@ def _scan_until_consistent(rows: DataFrame, rules: SpikeRules) -> DataFrame:
         verdicts = materialize(_scan(pending, rules))
         _note_outcomes(outcomes, verdicts, len(attempts))
         attempts.append(verdicts.withColumn("attempt", F.lit(len(attempts))))
-        chosen, retries = _follow_anchors(outcomes)
+        chosen, retries = _follow_anchors(outcomes, guess=len(attempts) < _GUESSES)
         if not retries:
             break
-        if len(attempts) == _USUAL_ATTEMPTS:
-            own = materialize(own)
+        if len(attempts) == _GUESSES:
+            # Sorted by slice, the copy lets each further attempt skip all but its own.
+            own = materialize(own.sortWithinPartitions("slice"))
         pending = _with_anchors(own, retries)
 
     valid = F.broadcast(small_table(spark, chosen, _CHOICE))
@@ -151,7 +187,7 @@ def _note_outcomes(outcomes: Outcomes, verdicts: DataFrame, attempt: int) -> Non
             outcomes[icao24][number][anchors.get((icao24, number, True))] = attempt, final
 
 
-def _follow_anchors(outcomes: Outcomes) -> tuple[list[tuple], list[tuple]]:
+def _follow_anchors(outcomes: Outcomes, guess: bool) -> tuple[list[tuple], list[tuple]]:
     """Walk each track's slices. Returns the attempts that fit together and the scans still needed."""
     chosen, retries = [], []
     for icao24, slices in outcomes.items():
@@ -159,6 +195,8 @@ def _follow_anchors(outcomes: Outcomes) -> tuple[list[tuple], list[tuple]]:
         for number, known in sorted(slices.items()):
             if anchor not in known:
                 retries.append((icao24, number, *anchor))
+                if not guess:
+                    break
                 # Scans from different anchors soon agree, so go on from the latest one.
                 anchor = next(reversed(known))
             attempt, anchor = known[anchor]
