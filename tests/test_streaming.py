@@ -1,7 +1,9 @@
-"""Live jobs give the batch result whatever the micro-batches are, and when one is run twice."""
+"""Live jobs give the batch result with any micro-batches, even repeated ones, and each costs what it brings."""
 
 import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +16,10 @@ from wakeline import schemas
 from wakeline.models.detector import Detector
 from wakeline.models.reconstruction import fit_components
 from wakeline.operators.scaling import FeatureScale, Scaler
+from wakeline.plans import learning, preprocess
 from wakeline.queries import live, live_sql
 from wakeline.sources.lake import read_reports
-from wakeline.streaming import alerts, collector, runner, scoring, segments, traffic, windows
+from wakeline.streaming import aircraft_state, alerts, carry, collector, runner, scoring, segments, traffic, windows
 from wakeline.streaming.runner import Pace
 
 
@@ -34,19 +37,40 @@ def fail_once(monkeypatch, owner, name, call, after_running=False):
     monkeypatch.setattr(owner, name, wrapper)
 
 
+def land_in_disorder(history, feed, n_batches):
+    """Land everything in files that mix all times, the last one oldest. Returns a pace with about so many batches."""
+    history.repartition(5).write.parquet(feed)
+    for number, file in enumerate(sorted(Path(feed).glob("*.parquet"))):
+        os.utime(file, (T0 - number, T0 - number))
+    first, last = history.agg(F.min("snapshot_time"), F.max("snapshot_time")).first()
+    return Pace(batch_s=(last - first) // (n_batches - 1) if n_batches > 1 else None)
+
+
 def replay_with_a_crash(history, feed, start):
-    """Four files of whole polls, one per micro-batch, cut anywhere, even between polls of one second."""
-    poll = "poll_id" if "poll_id" in history.columns else "batch_id"
-    rows = history.toArrow().sort_by([("snapshot_time", "ascending"), (poll, "ascending")])
-    polls = list(zip(rows["snapshot_time"].to_pylist(), rows[poll].to_pylist(), strict=True))
-    cuts = [polls.index(polls[len(polls) * part // 4]) for part in range(4)] + [len(polls)]
-    os.makedirs(feed)
-    for number in range(4):
-        pq.write_table(rows[cuts[number] : cuts[number + 1]], f"{feed}/{number}.parquet")
-        os.utime(f"{feed}/{number}.parquet", (T0 + number, T0 + number))
+    """The job is restarted at another pace, which must not matter either."""
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        start(Pace(files_per_batch=1)).awaitTermination()
-    start(Pace(files_per_batch=1)).awaitTermination()
+        start(land_in_disorder(history, feed, 3)).awaitTermination()
+    start(Pace()).awaitTermination()
+
+
+def test_the_size_of_micro_batches_changes_nothing(spark, awkward_dir, monkeypatch):
+    """The other two sizes are those of the comparison with SQL and of the crash test."""
+
+    def replay_in(n_batches):
+        return lambda history, feed, start: start(land_in_disorder(history, feed, n_batches)).awaitTermination()
+
+    monkeypatch.setattr(live, "replay", replay_in(1))
+    expected = {"stream_anomaly_scores": live.stream_anomaly_scores(spark, awkward_dir).toArrow()}
+    stated = [name for name in dir(live) if "stream" in name and hasattr(live_sql, name.upper())]
+    expected |= {name: run_sql(getattr(live_sql, name.upper()), awkward_dir) for name in stated}
+    assert len(expected) == 8
+
+    monkeypatch.setattr(live, "replay", replay_in(6))
+    monkeypatch.setattr(carry, "MAX_PARTS", 2)
+    with ThreadPoolExecutor(len(expected)) as pool:
+        results = pool.map(lambda name: getattr(live, name)(spark, awkward_dir).toArrow(), expected)
+    for result, wanted in zip(results, expected.values(), strict=True):
+        assert_same_rows(result, wanted)
 
 
 @pytest.mark.parametrize(
@@ -55,7 +79,7 @@ def replay_with_a_crash(history, feed, start):
         ("collect_reports_stream", False),
         ("stream_aircraft_state", False),
         ("stream_ingest_totals", True),
-        ("stream_hourly_traffic", True),
+        ("stream_hourly_traffic", False),
         ("stream_extreme_alerts", True),
         ("stream_segments", True),
         ("stream_windows", False),
@@ -65,8 +89,7 @@ def test_a_crash_after_a_micro_batch_has_written_loses_and_doubles_nothing(
     spark, awkward_dir, monkeypatch, name, carry_was_saved
 ):
     monkeypatch.setattr(live, "replay", replay_with_a_crash)
-    fail_once(monkeypatch, runner.MicroBatch, "finish", call=2, after_running=carry_was_saved)
-    fail_once(monkeypatch, traffic, "upsert", call=2, after_running=True)
+    fail_once(monkeypatch, carry.MicroBatch, "finish", call=2, after_running=carry_was_saved)
     assert_same_rows(getattr(live, name)(spark, awkward_dir), run_sql(getattr(live_sql, name.upper()), awkward_dir))
 
 
@@ -137,18 +160,79 @@ def test_live_windows_hold_their_reports_in_order(spark, tmp_path, deliver):
     assert [step["delta_alt"] for step in last["steps"]] == list(range(3, 23, 2))
 
 
-def test_a_forgotten_aircraft_starts_afresh(spark, tmp_path, deliver):
-    start = functools.partial(windows.start_windows, window_size=2, forget_s=3600)
-    deliver(start, [report(0, icao24="silent"), report(0, icao24="heard", snapshot_time=T0 + 1400)])
-    deliver(start, [report(30, icao24=icao24, snapshot_time=T0 + 5000) for icao24 in ("silent", "heard")])
-    assert column(windows.read_live_windows(spark, tmp_path / "output"), "icao24", "icao24") == ["heard"]
+def test_a_poll_that_is_delivered_again_leaves_the_state_alone_and_is_counted(spark, tmp_path, deliver):
+    update = functools.partial(deliver, aircraft_state.start_aircraft_state, schema=schemas.SNAPSHOT)
+    duplicate = snapshot(300, [vector(0, baro_altitude=200.0)])
+    update([snapshot(0, [vector(0, baro_altitude=100.0)]), duplicate, snapshot(2000, [vector(2000, icao24="other")])])
+    update([duplicate])
+    assert column(aircraft_state.read_aircraft_state(spark, tmp_path / "output"), "alt", "icao24") == [100, 1000]
+    assert runner.late_rows(spark, tmp_path / "output") == 1
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        collector.start_collector,
+        aircraft_state.start_aircraft_state,
+        segments.start_segments,
+        windows.start_windows,
+        traffic.start_hourly_traffic,
+    ],
+)
+def test_a_micro_batch_with_one_aircraft_writes_nothing_of_the_others(tmp_path, deliver, start):
+    def land(second, addresses):
+        if start in (collector.start_collector, aircraft_state.start_aircraft_state):
+            deliver(start, [snapshot(second, [vector(second, icao24=a) for a in addresses])], schemas.SNAPSHOT)
+        else:
+            deliver(start, [report(second, icao24=address) for address in addresses])
+        return {file for name in ("output", "checkpoint") for file in (tmp_path / name).rglob("*.parquet")}
+
+    before = land(0, map(str, range(500)))
+    written = land(1500, ["7"]) - before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 2
+
 
+def test_an_old_poll_reads_only_its_own_hours_of_the_lake(spark, tmp_path, deliver):
+    collect = functools.partial(deliver, collector.start_collector, schema=schemas.SNAPSHOT)
+    polls = [snapshot(day * 86_400, [vector(day * 86_400)]) for day in (0, 3, 7)]
+    collect(polls[:2])
+    (between,) = tmp_path.glob("output/y=2026/m=04/d=03/*/*.parquet")
+    between.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    collect([polls[0], polls[2]])
+    assert collector.total_saved(spark, tmp_path / "checkpoint") == 3
+
+
+def test_a_long_silent_aircraft_is_remembered(spark, tmp_path, deliver):
+    start = functools.partial(windows.start_windows, window_size=2)
+    deliver(start, [report(0, icao24="silent"), report(90_000)])
+    deliver(start, [report(30, icao24="silent", snapshot_time=T0 + 100_000)])
+    assert column(windows.read_live_windows(spark, tmp_path / "output"), "icao24", "icao24") == ["silent"]
+
+
+def test_the_traffic_map_counts_reports_however_late_and_each_aircraft_once(spark, tmp_path, deliver):
+    deliver(traffic.start_hourly_traffic, [report(0), report(90_000)])
+    deliver(traffic.start_hourly_traffic, [report(30, alt=2000.0), report(30, icao24="late", alt=None)])
+    cells = records(traffic.read_hourly_traffic(spark, tmp_path / "output"), "hour_start")
+    assert [(cell["n_reports"], cell["n_aircraft"], cell["mean_alt"]) for cell in cells] == [(3, 2, 1500), (1, 1, 1000)]
+
+
+def test_windows_with_missing_headings_score_the_same_live_as_stored(spark, tmp_path, deliver):
+    level_flight = spark.range(1).select(F.array_repeat(F.array_repeat(F.lit(0.0), 10), 10).alias("x"))
+    scaler = Scaler(dict.fromkeys(("true_track", "delta_heading", "category"), FeatureScale(1, mean=1.0, scale=50.0)))
+    Detector(scaler, fit_components(level_flight, 100, count=0)).save(spark, tmp_path / "model")
+
+    def start(session, feed, output, checkpoint):
+        return scoring.start_scoring(session, feed, tmp_path / "model", output, checkpoint)
 
-def test_closed_hours_of_the_traffic_map_ignore_later_reports(spark, tmp_path, deliver):
-    start = functools.partial(traffic.start_hourly_traffic, lateness_s=3600)
-    deliver(start, [report(0), report(4 * 3600), report(5 * 3600)])
-    deliver(start, [report(30, icao24="too late"), report(4 * 3600 + 30, icao24="just late")])
-    assert column(traffic.read_hourly_traffic(spark, tmp_path / "output"), "n_aircraft", "hour_start") == [1, 2, 1]
+    headings = [None, None, 10.0, 40.0, None, 100.0, *[None] * 11, 130.0]
+    vectors = [vector(30 * step, true_track=heading, category=heading and 4) for step, heading in enumerate(headings)]
+    polls = [snapshot(30 * step, [one]) for step, one in enumerate(vectors)]
+    deliver(start, polls[:16], schemas.SNAPSHOT)
+    deliver(start, polls[16:], schemas.SNAPSHOT)
+    preprocess.build_windows(spark, tmp_path / "output" / scoring.LAKE, tmp_path / "windows")
+    stored = learning.score_windows(spark, tmp_path / "windows", tmp_path / "model", tmp_path / "scores")
+    scored = ["window_end", "score"]
+    assert_same_rows(scoring.read_scores(spark, tmp_path / "output").select(scored), stored.select(scored))
 
 
 def test_every_window_of_the_collected_feed_gets_a_finite_score(spark, awkward_dir, tmp_path):

@@ -73,30 +73,32 @@ def dedup_recent(
     ``kept_before`` holds the reports that earlier runs kept.
     """
     sighting_key = [*MESSAGE_KEY, "snapshot_time"]
-    sightings = reports.select(*sighting_key, F.lit(True).alias("fresh"))
+    others = [name for name in reports.columns if name not in sighting_key]
+    candidates = first_per_key(reports, sighting_key, REPORT_ID)
+    sightings = candidates.select(*sighting_key, F.lit(True).alias("fresh"), F.struct(*others).alias("report"))
     if kept_before is not None:
-        sightings = sightings.unionByName(kept_before.select(*sighting_key, F.lit(False).alias("fresh")))
+        earlier = kept_before.select(*sighting_key, F.lit(False).alias("fresh"))
+        sightings = sightings.unionByName(earlier, allowMissingColumns=True)
 
     def remember(kept: Column, sighting: Column) -> Column:
         forgotten = sighting["snapshot_time"] - F.element_at(kept, -1)["snapshot_time"] >= memory_s
         return F.when(forgotten | ~sighting["fresh"], F.concat(kept, F.array(sighting))).otherwise(kept)
 
     # A message is sighted at most once per second of the feed, however many copies there are.
-    seen = F.sort_array(F.collect_set(F.struct("snapshot_time", "fresh")))
+    seen = F.sort_array(F.collect_list(F.struct("snapshot_time", "fresh", "report")))
     messages = sightings.groupBy(*MESSAGE_KEY).agg(seen.alias("seen"))
     kept = F.aggregate(F.slice("seen", 2, F.size("seen")), F.slice("seen", 1, 1), remember)
-    winners = messages.select(*MESSAGE_KEY, F.inline(kept)).where("fresh")
-    candidates = first_per_key(reports, sighting_key, REPORT_ID)
-    return candidates.join(winners, sighting_key, "left_semi").select(reports.columns)
+    winners = messages.select(*MESSAGE_KEY, F.inline_outer(kept)).where("fresh")
+    return winners.select(*sighting_key, "report.*").select(reports.columns)
 
 
-def derive_rates(reports: DataFrame, lifetime_s: int = limits.STATE_LIFETIME_S) -> DataFrame:
+def derive_rates(reports: DataFrame, lifetime_s: int = limits.STATE_LIFETIME_S, n_rows: int | None = None) -> DataFrame:
     """Add the motion rates against the aircraft's previous report in order of arrival.
 
     A late report gets zero rates and is the predecessor of the next one all the same. A
     predecessor is forgotten once server time is more than ``lifetime_s`` past its message time.
     """
-    arrivals = Slices.of(reports, ["icao24"], ARRIVAL_ORDER, behind=1)
+    arrivals = Slices.of(reports, ["icao24"], ARRIVAL_ORDER, behind=1, n_rows=n_rows)
     remembered = F.col("snapshot_time") - F.unix_seconds(arrivals.lag("ts")) <= lifetime_s
     return arrivals.with_columns(motion_rates(arrivals.lag, remembered)).rows()
 

@@ -11,7 +11,7 @@ from wakeline.operators import ingest
 from wakeline.sources import feed, files
 from wakeline.sources.lake import append_reports, stored_reports
 from wakeline.sources.tables import store
-from wakeline.workspace import materialize, scratch_space
+from wakeline.workspace import materialize, materialize_counted, scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +31,10 @@ def backfill_reports(spark: SparkSession, archive: str, lake: str) -> DataFrame:
         decoded = materialize(feed.decode_responses(feed.read_responses(spark, archive)))
         _record_skipped(decoded, record)
         # A repeated response repeats its messages, so deduplication takes care of it too.
-        kept = materialize(ingest.dedup_reports(ingest.valid_reports(feed.flatten_snapshots(decoded, "response_id"))))
-        saved, *span = kept.agg(F.count("*"), F.min("snapshot_time"), F.max("snapshot_time")).first()
+        kept = ingest.dedup_reports(ingest.valid_reports(feed.flatten_snapshots(decoded, "response_id")))
+        kept, saved, *span = materialize_counted(kept, F.min("snapshot_time"), F.max("snapshot_time"))
         if saved:
-            append_reports(ingest.derive_rates(kept).select(*schemas.REPORT.names), lake, tuple(span))
+            append_reports(ingest.derive_rates(kept, n_rows=saved).select(*schemas.REPORT.names), lake, [tuple(span)])
     files.write_note(spark, files.join(record, TOTALS_NOTE), {"archive": str(archive), "total_saved": saved})
     log.info("Saved %d reports from %s.", saved, archive)
     return stored_reports(spark, lake)

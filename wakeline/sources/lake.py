@@ -2,7 +2,7 @@
 
 import secrets
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +37,12 @@ def write_reports(reports: DataFrame, lake: str) -> None:
     folder_writer(lay_out(reports), FOLDER_KEYS).parquet(str(lake), mode="overwrite")
 
 
-def append_reports(reports: DataFrame, lake: str, span: Span) -> None:
-    """Add those of the reports, which arrived within ``span``, that the lake does not hold yet.
+def append_reports(reports: DataFrame, lake: str, maybe_stored: Sequence[Span]) -> None:
+    """Add reports to a lake, but for those that it holds already within the spans ``maybe_stored``.
 
-    Nothing stored is touched, and repeating a call that was stopped half way doubles no row.
+    Nothing stored is touched. To repeat a call that was stopped half way, name the spans of all the reports.
     """
-    stored = read_span(reports.sparkSession, lake, span)
+    stored = read_spans(reports.sparkSession, lake, maybe_stored)
     missing = reports.join(stored, [*schemas.ARRIVAL_ORDER, *schemas.MESSAGE_KEY], "left_anti").select(reports.columns)
     # Under the default attempt number, this write would also publish the leftovers of a killed one.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
@@ -80,11 +80,15 @@ def read_period(
     return with_folder_keys(read_reports(spark, period_folder(lake, year, month, day, hour)))
 
 
-def read_span(spark: SparkSession, lake: str, span: Span, schema: StructType = schemas.REPORT) -> DataFrame:
-    """The reports that arrived within ``span``, if any. Folders outside it are not listed."""
-    first, last = (time.gmtime(second)[: len(FOLDER_KEYS)] for second in span)
+def read_spans(
+    spark: SparkSession, lake: str, spans: Sequence[Span], schema: StructType = schemas.REPORT
+) -> DataFrame:
+    """The reports in the hours that some ascending, separate spans touch, from the first's start to the last's end.
+
+    Other folders are not listed.
+    """
 
-    def overlapping(folder: str, period: tuple[int, ...]) -> Iterator[str]:
+    def overlapping(folder: str, period: tuple[int, ...], first: tuple, last: tuple) -> Iterator[str]:
         depth = len(period)
         if depth == len(FOLDER_KEYS) or first[:depth] < period < last[:depth]:
             yield folder
@@ -92,9 +96,11 @@ def read_span(spark: SparkSession, lake: str, span: Span, schema: StructType = s
         for name in files.child_names(spark, folder):
             key, _, number = name.partition("=")
             if key == FOLDER_KEYS[depth] and first[: depth + 1] <= (*period, int(number)) <= last[: depth + 1]:
-                yield from overlapping(files.join(folder, name), (*period, int(number)))
+                yield from overlapping(files.join(folder, name), (*period, int(number)), first, last)
 
-    return read_folders(spark, list(overlapping(lake, ())), schema).where(F.col("snapshot_time").between(*span))
+    folders = {folder for span in spans for folder in overlapping(lake, (), *map(time.gmtime, span))}
+    reports = read_folders(spark, sorted(folders), schema)
+    return reports.where(F.col("snapshot_time").between(spans[0][0], spans[-1][1])) if spans else reports
 
 
 def read_folders(spark: SparkSession, folders: list[str], schema: StructType = schemas.REPORT) -> DataFrame:
@@ -105,5 +111,5 @@ def read_folders(spark: SparkSession, folders: list[str], schema: StructType = s
 
 
 def count_files(spark: SparkSession, path: str) -> int:
-    """The number of physical files that hold reports, which compaction brings down."""
-    return read_reports(spark, path).select("_metadata.file_path").distinct().count()
+    """The number of physical data files, which compaction brings down. It takes a listing, not a scan."""
+    return len(read_reports(spark, path)._jdf.inputFiles())

@@ -8,54 +8,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import limits, schemas
 from wakeline.operators import ingest
-from wakeline.schemas import MESSAGE_KEY, REPORT_ID
+from wakeline.schemas import ARRIVAL_ORDER, MESSAGE_KEY, REPORT_ID
 from wakeline.sources import files
-from wakeline.sources.feed import flatten_snapshots
-from wakeline.sources.lake import arrival_span
-from wakeline.sources.partitions import upsert
-from wakeline.sources.tables import read_or_empty
-from wakeline.streaming.runner import MicroBatch, Pace, read_files, start_steps
+from wakeline.sources.lake import append_reports
+from wakeline.streaming.carry import Carry, MicroBatch
+from wakeline.streaming.collector import new_reports
+from wakeline.streaming.runner import Pace, read_files, start_steps
 from wakeline.workspace import materialize, run_together
 
 _STATE_COLUMNS = ("icao24", "snapshot_time", "ts", "lat", "lon", "alt", "velocity", "true_track", "on_ground")
-_BUCKET, _BUCKETS = "aircraft_bucket", 16
-_CLOCK_NOTE = "_clock.json"
 
 
 def start_aircraft_state(
     spark: SparkSession, feed: str, table: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Upsert one row per aircraft. Every kept vector overwrites it, even a late one or one with nulls."""
+    """Upsert one row per aircraft. Every kept vector overwrites it, even a late one or one with nulls.
+
+    A micro-batch writes the states of its own aircraft only. The keys of kept messages are filed by hour, so a
+    poll that is delivered again changes nothing.
+    """
     files.require_apart(spark, feed, table)
-    snapshots = read_files(spark, feed, schemas.SNAPSHOT, pace)
-    return start_steps(snapshots, checkpoint, pace, functools.partial(_update_states, table=table))
+    step = functools.partial(_update_states, messages=files.join(table, "messages"))
+    return start_steps(read_files(spark, feed, schemas.SNAPSHOT), checkpoint, pace, step, carry=table)
 
 
 def read_aircraft_state(spark: SparkSession, table: str, lifetime_s: int = limits.STATE_LIFETIME_S) -> DataFrame:
     """The stored states. One has ``expired`` when the latest poll is over ``lifetime_s`` past its ``ts``."""
-    clock = (files.read_note(spark, files.join(table, _CLOCK_NOTE)) or {}).get("clock")
-    age = F.lit(clock).cast("long") - F.unix_seconds("ts")
-    return read_or_empty(spark, table, schemas.report_columns(*_STATE_COLUMNS)).withColumn("expired", age > lifetime_s)
-
-
-def _update_states(snapshots: DataFrame, batch: MicroBatch, table: str) -> None:
-    span = arrival_span(snapshots)
-    if span is None:
-        return
-    clock = max(span[1], batch.values.get("clock", span[1]))
-    valid = materialize(ingest.valid_reports(flatten_snapshots(snapshots)).select(*_STATE_COLUMNS, *REPORT_ID))
-    remembered = batch.table("recent_messages", schemas.report_columns(*MESSAGE_KEY, "snapshot_time"))
-    kept = materialize(ingest.dedup_recent(valid, remembered))
+    carry = Carry(spark, table)
+    age = F.lit(carry.values.get("clock")).cast("long") - F.unix_seconds("ts")
+    return carry.latest("states", schemas.report_columns(*_STATE_COLUMNS)).withColumn("expired", age > lifetime_s)
 
-    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return ingest.last_reports(stored.unionByName(changes))
 
-    recent = remembered.unionByName(kept.select(remembered.columns))
-    recent = recent.where(F.col("snapshot_time") > clock - limits.DUPLICATE_MEMORY_S)
+def _update_states(snapshots: DataFrame, batch: MicroBatch, messages: str) -> None:
+    kept = materialize(new_reports(snapshots, batch, messages).select(*_STATE_COLUMNS, *REPORT_ID))
+    earlier = batch.latest("states", kept.schema, kept.select("icao24").distinct())
+    keys = batch.stamp(kept.select(*ARRIVAL_ORDER, *MESSAGE_KEY))
     run_together(
         batch.spark,
-        lambda: upsert(kept.withColumn(_BUCKET, F.pmod(F.xxhash64("icao24"), _BUCKETS)), table, _BUCKET, newest),
-        lambda: batch.keep_table("recent_messages", recent),
+        lambda: batch.update("states", ingest.last_reports(kept.unionByName(earlier))),
+        lambda: append_reports(keys, messages, batch.spans if batch.is_repeat else ()),
     )
-    files.write_note(batch.spark, files.join(table, _CLOCK_NOTE), {"clock": clock})
-    batch.keep_values(clock=clock)

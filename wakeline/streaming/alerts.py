@@ -11,8 +11,8 @@ from wakeline.functions.motion import is_extreme
 from wakeline.operators.events import peak_rates
 from wakeline.schemas import DOUBLE, LONG, STRING
 from wakeline.sources import files
-from wakeline.sources.lake import arrival_span
-from wakeline.streaming.runner import Carry, MicroBatch, Pace, read_files, start_steps
+from wakeline.streaming.carry import Carry, MicroBatch
+from wakeline.streaming.runner import Pace, read_files, start_steps
 from wakeline.workspace import materialize, run_together
 
 _ALERT = schemas.struct(
@@ -30,7 +30,7 @@ def start_extreme_alerts(
     show an alert only once it is over.
     """
     files.require_apart(spark, lake, table)
-    reports = read_files(spark, lake, schemas.REPORT, pace)
+    reports = read_files(spark, lake, schemas.REPORT)
     rates = reports.select("icao24", "snapshot_time", "vertical_rate", "acceleration")
     return start_steps(rates, checkpoint, pace, functools.partial(_update_alerts, table=table, quiet_s=quiet_s))
 
@@ -42,9 +42,6 @@ def read_extreme_alerts(spark: SparkSession, table: str, checkpoint: str) -> Dat
 
 
 def _update_alerts(reports: DataFrame, batch: MicroBatch, table: str, quiet_s: int) -> None:
-    span = arrival_span(reports)
-    if span is None:
-        return
     # At most one row per aircraft and second reaches the session window.
     seconds = reports.where(is_extreme()).groupBy("icao24", F.col("snapshot_time").alias("opened_at"))
     bursts = seconds.agg(F.max("snapshot_time").alias("last_at"), F.count("*").alias("n_reports"), *peak_rates())
@@ -58,9 +55,9 @@ def _update_alerts(reports: DataFrame, batch: MicroBatch, table: str, quiet_s: i
         *(F.max(name).alias(name) for name in ("last_at", "peak_vertical_rate", "peak_acceleration")),
     )
     alerts = materialize(alerts.select(*_ALERT.names))
-    closed = span[1] - F.col("last_at") > quiet_s
+    closed = batch.clock - F.col("last_at") > quiet_s
     run_together(
         batch.spark,
         lambda: batch.append(alerts.where(closed), table),
-        lambda: batch.keep_table("open_alerts", alerts.where(~closed)),
+        lambda: batch.replace("open_alerts", alerts.where(~closed)),
     )

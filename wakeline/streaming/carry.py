@@ -1,0 +1,111 @@
+"""What one micro-batch of a live job leaves for the next: a few values and some Parquet tables.
+
+Spark's custom stateful operators hand all of a key's rows to one task, and one address can send a third of the
+feed. Jobs that need order per aircraft therefore run the sliced batch operators on each micro-batch, together
+with the few rows that earlier ones left for its aircraft.
+
+A micro-batch adds only its own changes to a table, as a new part; now and then the parts are merged. Nothing
+counts until the note that lists the parts is written, so a repeated micro-batch finds its input untouched.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wakeline import schemas
+from wakeline.sources import files
+from wakeline.sources.lake import Span, read_folders
+from wakeline.sources.tables import read_or_empty, store
+
+MICRO_BATCH = "micro_batch"
+MAX_PARTS = 32
+
+
+def numbered(schema: StructType) -> StructType:
+    """A schema with the number of the micro-batch that wrote each row."""
+    return schemas.struct(schema, **{MICRO_BATCH: schemas.LONG})
+
+
+class Carry:
+    """The values and tables in ``folder`` as the last finished micro-batch left them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self._folder = spark, files.join(folder, "carry")
+        notes = (files.read_note(spark, self._note(number)) for number in (0, 1))
+        self.values: dict[str, Any] = max(filter(None, notes), key=lambda note: note[MICRO_BATCH], default={})
+
+    def table(self, name: str, schema: StructType) -> DataFrame:
+        """All rows of a carried table; none before the first micro-batch."""
+        return read_folders(self.spark, [self._part(name, part) for part in self.values.get(name, [])], schema)
+
+    def latest(self, name: str, schema: StructType, aircraft: DataFrame | None = None) -> DataFrame:
+        """The rows that each aircraft was last given by ``update``, for those in ``aircraft`` or for all."""
+        rows = self.table(name, numbered(schema))
+        return _newest(rows if aircraft is None else rows.join(aircraft, "icao24", "left_semi")).select(*schema.names)
+
+    def appended(self, table: str, schema: StructType) -> DataFrame:
+        """What the finished micro-batches appended to an output table."""
+        rows = read_or_empty(self.spark, table, numbered(schema))
+        return rows.where(F.col(MICRO_BATCH) <= self.values.get(MICRO_BATCH, -1)).drop(MICRO_BATCH)
+
+    def _note(self, number: int) -> str:
+        """Two notes take turns, so that a stop while one is written leaves the other."""
+        return files.join(self._folder, f"values-{number % 2}.json")
+
+    def _part(self, name: str, part: int) -> str:
+        return files.join(self._folder, name, str(part))
+
+
+class MicroBatch(Carry):
+    """One step of a stream. Its rows arrived within ``spans``; if it ``is_repeat``, it may have written before."""
+
+    def __init__(self, spark: SparkSession, folder: str, spans: Sequence[Span], is_repeat: bool):
+        super().__init__(spark, folder)
+        self.number, self.spans, self.is_repeat = self.values.get(MICRO_BATCH, -1) + 1, spans, is_repeat
+        self.clock: int = max(spans[-1][1], self.values.get("clock", spans[-1][1]))
+        self._kept: dict[str, Any] = {MICRO_BATCH: self.number, "clock": self.clock}
+
+    def append(self, rows: DataFrame, table: str) -> DataFrame:
+        """Add rows to an output table. A repeat replaces them instead of doubling them."""
+        return store(rows, files.join(table, f"{MICRO_BATCH}={self.number}"))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Leave ``rows`` as the whole of a carried table."""
+        self._write_part(name, rows, [])
+
+    def extend(self, name: str, rows: DataFrame, still_needed: Callable[[DataFrame], DataFrame], order: str) -> None:
+        """Add rows to a carried table. Parts are sorted by the column ``order``, so that filters on it skip most."""
+        parts = self.values.get(name, [])
+        if len(parts) >= MAX_PARTS:
+            rows, parts = still_needed(self.table(name, rows.schema).unionByName(rows)), []
+        self._write_part(name, rows.sortWithinPartitions(order), parts)
+
+    def update(self, name: str, rows: DataFrame) -> None:
+        """Give the aircraft in ``rows`` these few rows in place of their earlier ones."""
+        self.extend(name, self.stamp(rows), _newest, "icao24")
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Add this micro-batch's number."""
+        return rows.withColumn(MICRO_BATCH, F.lit(self.number).cast("long"))
+
+    def keep_values(self, **values: Any) -> None:
+        """Leave a few numbers for the next micro-batch."""
+        self._kept |= values
+
+    def finish(self) -> None:
+        """Make what was kept the carry of the stream."""
+        files.write_note(self.spark, self._note(self.number), self.values | self._kept)
+
+    def _write_part(self, name: str, rows: DataFrame, beside: list[int]) -> None:
+        # The folders form a ring twice as long as a table can get, so only long outdated parts are overwritten.
+        part = (self.values.get(name, [-1])[-1] + 1) % (2 * MAX_PARTS)
+        store(rows, self._part(name, part))
+        self._kept[name] = [*beside, part]
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = F.col(MICRO_BATCH) == F.max(MICRO_BATCH).over(Window.partitionBy("icao24"))
+    return rows.withColumn("_newest", newest).where("_newest").drop("_newest")

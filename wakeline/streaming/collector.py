@@ -11,20 +11,21 @@ from wakeline import limits, schemas
 from wakeline.operators import ingest
 from wakeline.sources import files
 from wakeline.sources.feed import flatten_snapshots
-from wakeline.sources.lake import Span, append_reports, arrival_span, read_span
-from wakeline.streaming.runner import MICRO_BATCH, Carry, MicroBatch, Pace, read_files, start_steps
-from wakeline.workspace import materialize, run_together
+from wakeline.sources.lake import append_reports, read_spans
+from wakeline.streaming.carry import MICRO_BATCH, Carry, MicroBatch, numbered
+from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.workspace import materialize_counted, run_together
 
 log = logging.getLogger(__name__)
 
 # Stored reports name their micro-batch, so that a repeated one can tell its own rows from earlier ones.
-_COLLECTED = schemas.struct(schemas.REPORT, **{MICRO_BATCH: schemas.LONG})
+_COLLECTED = numbered(schemas.REPORT)
 
 
 def start_collector(spark: SparkSession, feed: str, lake: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
     """Validate and deduplicate the snapshots that land in ``feed``, derive rates, and append to ``lake``."""
     files.require_apart(spark, feed, lake)
-    snapshots = read_files(spark, feed, schemas.SNAPSHOT, pace)
+    snapshots = read_files(spark, feed, schemas.SNAPSHOT)
     return start_steps(snapshots, checkpoint, pace, functools.partial(collect_step, lake=lake))
 
 
@@ -33,39 +34,40 @@ def total_saved(spark: SparkSession, checkpoint: str) -> int:
     return Carry(spark, checkpoint).values.get("total_saved", 0)
 
 
-def collect_step(snapshots: DataFrame, batch: MicroBatch, lake: str) -> DataFrame | None:
-    """Store the reports of one micro-batch and return them; None if it has no valid vector.
-
-    The lake's own recent folders are the memory for duplicates, so a poll that is delivered again
-    adds nothing however late it comes. Only each live aircraft's last report is carried.
-    """
-    spark = batch.spark
-    valid = materialize(ingest.valid_reports(flatten_snapshots(snapshots)))
-    span = arrival_span(valid)
-    if span is None:
-        return None
-    own = F.col(MICRO_BATCH).eqNullSafe(batch.number)
-    kept = ingest.dedup_recent(valid, kept_before=_remembered(spark, lake, span).where(~own))
-    kept = materialize(kept.withColumn(MICRO_BATCH, F.lit(batch.number).cast("long")))
-
-    known = kept.unionByName(batch.table("last_reports", kept.schema))
-    alive = F.unix_seconds("ts") >= span[1] - limits.STATE_LIFETIME_S
-    saved, *_ = run_together(
-        spark,
-        kept.count,
-        lambda: append_reports(ingest.derive_rates(known).where(own).select(*_COLLECTED.names), lake, span),
-        lambda: batch.keep_table("last_reports", ingest.last_reports(known).where(alive)),
-    )
+def collect_step(snapshots: DataFrame, batch: MicroBatch, lake: str) -> int:
+    """Store the reports of one micro-batch and return their number. Carries each aircraft's last report."""
+    kept, saved = materialize_counted(new_reports(snapshots, batch, lake))
+    if saved:
+        earlier = batch.latest("last_reports", kept.schema, kept.select("icao24").distinct())
+        rated = ingest.derive_rates(batch.stamp(kept).unionByName(earlier, allowMissingColumns=True), n_rows=saved)
+        own = rated.dropna(subset=MICRO_BATCH).select(*_COLLECTED.names)
+        run_together(
+            batch.spark,
+            lambda: append_reports(own, lake, batch.spans if batch.is_repeat else ()),
+            lambda: batch.update("last_reports", ingest.last_reports(kept)),
+        )
     total = batch.values.get("total_saved", 0) + saved
     batch.keep_values(total_saved=total)
     log.info("Saved %d reports, %d in all.", saved, total)
-    return read_span(spark, lake, span, _COLLECTED).where(own).drop(MICRO_BATCH)
+    return saved
+
 
+def collected_reports(batch: MicroBatch, lake: str) -> DataFrame:
+    """What ``collect_step`` stored in this micro-batch."""
+    stored = read_spans(batch.spark, lake, batch.spans, _COLLECTED)
+    return stored.where(F.col(MICRO_BATCH) == batch.number).drop(MICRO_BATCH)
 
-def _remembered(spark: SparkSession, lake: str, span: Span) -> DataFrame:
-    """The stored reports that can make a vector within ``span`` a duplicate."""
+
+def new_reports(snapshots: DataFrame, batch: MicroBatch, lake: str) -> DataFrame:
+    """The valid vectors that are no duplicates, still without rates.
+
+    The memory for duplicates is the lake, of which only the hours around the batch's polls are read. So a poll
+    that is delivered again adds nothing, however late it comes.
+    """
     reach, arrived = limits.DUPLICATE_MEMORY_S - 1, F.col("snapshot_time")
-    stored = read_span(spark, lake, (span[0] - reach, span[1] + reach), _COLLECTED)
-    # A poll that lands late must not repeat what the polls just after it have stored.
-    backdated = stored.where(arrived > span[0]).withColumn("snapshot_time", arrived - reach)
-    return stored.unionByName(backdated)
+    stored = read_spans(batch.spark, lake, [(first - reach, last + reach) for first, last in batch.spans], _COLLECTED)
+    stored = stored.where(~F.col(MICRO_BATCH).eqNullSafe(batch.number))
+    # A poll that lands late must not repeat what the polls just after it have stored, so those count backwards too.
+    times = F.when(arrived > batch.spans[0][0], F.array(arrived, arrived - reach)).otherwise(F.array(arrived))
+    remembered = stored.withColumn("snapshot_time", F.explode(times))
+    return ingest.dedup_recent(ingest.valid_reports(flatten_snapshots(snapshots)), remembered)

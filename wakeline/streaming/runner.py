@@ -1,116 +1,111 @@
-"""Starting file streams, and carrying tables from one micro-batch to the next.
+"""Starting file streams, and cutting what has landed into micro-batches in order of server time.
 
-Spark's custom stateful operators hand all of a key's rows to one task, and one address can send a
-third of the feed. Jobs that need order per aircraft therefore run the sliced batch operators on each
-micro-batch, together with the few rows per aircraft that the batch before left for them.
+Files say nothing about the order of their polls: several tasks write them, and their times are those of copying.
+So every trigger takes all files that have landed, and only then is a backlog cut, by ``snapshot_time``. The clock
+of a stream therefore never passes a poll that has landed but is unread.
 """
 
-from collections.abc import Callable
+import itertools
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wakeline import schemas
+from wakeline.functions.times import HOUR_S, period_index
 from wakeline.sources import files
-from wakeline.sources.tables import read_or_empty, small_table, store
-from wakeline.workspace import scratch_space
+from wakeline.sources.lake import Span, read_folders
+from wakeline.sources.partitions import gather_by_folder
+from wakeline.streaming.carry import Carry, MicroBatch
+from wakeline.workspace import scratch_path, scratch_space
 
-MICRO_BATCH = "micro_batch"
-
-_SLOTS = ("a", "b")
-_NOTE = "values.json"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Pace:
-    """Without an ``interval`` such as ``"30 seconds"``, a stream takes what has landed and stops."""
-
-    interval: str | None = None
-    files_per_batch: int | None = None
-
-
-def read_files(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The Parquet files that land at or below ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(str(folder))
-
-
-def stream_writer(stream: DataFrame, checkpoint: str, pace: Pace) -> DataStreamWriter:
-    """A writer with its checkpoint folder and trigger set."""
-    writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
-    return writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-
+    """Without an ``interval`` such as ``"30 seconds"``, a stream takes what has landed and stops.
 
-class Carry:
-    """The tables and values that the last finished micro-batch left in a checkpoint folder.
-
-    Two slots take turns: a micro-batch reads one and writes the other. Spark only ever repeats the
-    latest micro-batch, which then finds its input untouched.
+    With ``batch_s``, a micro-batch covers at most that many seconds of server time. Results do not depend on it.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, before: float = float("inf")):
-        self.spark = spark
-        slots = [files.join(checkpoint, "carry", name) for name in _SLOTS]
-        notes = {slot: files.read_note(spark, files.join(slot, _NOTE)) for slot in slots}
-        finished = {note[MICRO_BATCH]: slot for slot, note in notes.items() if note and note[MICRO_BATCH] < before}
-        self._read_slot = finished[max(finished)] if finished else None
-        self._free_slot = next(slot for slot in slots if slot != self._read_slot)
-        self.values: dict[str, Any] = notes.get(self._read_slot) or {}
-
-    def table(self, name: str, schema: StructType) -> DataFrame:
-        """A carried table; empty before the first micro-batch."""
-        if self._read_slot is None:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(files.join(self._read_slot, name))
-
-    def appended(self, table: str, schema: StructType) -> DataFrame:
-        """What the micro-batches up to this carry appended to a table."""
-        rows = read_or_empty(self.spark, table, schemas.struct(schema, **{MICRO_BATCH: schemas.LONG}))
-        return rows.where(F.col(MICRO_BATCH) <= self.values.get(MICRO_BATCH, -1)).drop(MICRO_BATCH)
-
+    interval: str | None = None
+    batch_s: int | None = None
 
-class MicroBatch(Carry):
-    """One step of a stream. A step either keeps all its tables again or changes nothing at all."""
 
-    def __init__(self, spark: SparkSession, checkpoint: str, number: int):
-        super().__init__(spark, checkpoint, before=number)
-        self.number = number
-        self._kept_values: dict[str, Any] = {}
+class _Period(NamedTuple):
+    number: int
+    rows: DataFrame
+    spans: list[Span]
+    n_late: int
 
-    def append(self, rows: DataFrame, table: str) -> DataFrame:
-        """Add this micro-batch's rows to a table. A repeat replaces them instead of doubling them."""
-        return store(rows, files.join(table, f"{MICRO_BATCH}={self.number}"))
 
-    def keep_table(self, name: str, rows: DataFrame) -> None:
-        """Leave a table for the next micro-batch."""
-        store(rows, files.join(self._free_slot, name))
-        self.keep_values()
+def read_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files that land at or below ``folder``."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
 
-    def keep_values(self, **values: Any) -> None:
-        """Leave a few numbers for the next micro-batch."""
-        self._kept_values |= values | {MICRO_BATCH: self.number}
 
-    def finish(self) -> None:
-        """Make what was kept the carry of the stream."""
-        if self._kept_values:
-            files.write_note(self.spark, files.join(self._free_slot, _NOTE), self.values | self._kept_values)
+def late_rows(spark: SparkSession, checkpoint: str) -> int:
+    """How many input rows landed after a stream had gone past their server time, over all its runs."""
+    return Carry(spark, checkpoint).values.get("late_rows", 0)
 
 
 def start_steps(
-    stream: DataFrame, checkpoint: str, pace: Pace, step: Callable[[DataFrame, MicroBatch], Any]
+    stream: DataFrame,
+    checkpoint: str,
+    pace: Pace,
+    step: Callable[[DataFrame, MicroBatch], Any],
+    carry: str | None = None,
 ) -> StreamingQuery:
-    """Run ``step`` on every micro-batch of a stream."""
-
-    def run(rows: DataFrame, number: int) -> None:
-        batch = MicroBatch(rows.sparkSession, checkpoint, number)
-        with scratch_space(batch.spark):
-            step(rows, batch)
-        batch.finish()
-
-    return stream_writer(stream, checkpoint, pace).foreachBatch(run).start()
+    """Run ``step`` on every micro-batch of a stream. What it keeps goes to ``carry``, by default the checkpoint."""
+    carry = carry or checkpoint
+
+    def run(landed: DataFrame, trigger: int) -> None:
+        spark, note = landed.sparkSession, files.join(checkpoint, "trigger.json")
+        # A trigger that is repeated after a stop must be cut as it was the first time.
+        begun = files.read_note(spark, note)
+        is_repeat = begun is not None and begun["trigger"] == trigger
+        if not is_repeat:
+            files.write_note(spark, note, begun := {"trigger": trigger, "batch_s": pace.batch_s})
+        before = Carry(spark, carry).values
+        with scratch_space(spark):
+            for period in _periods(landed, begun["batch_s"], before.get("clock")):
+                position = [trigger, period.number]
+                if not is_repeat or position > before.get("position", []):
+                    batch = MicroBatch(spark, carry, period.spans, is_repeat)
+                    with scratch_space(spark):
+                        step(period.rows, batch)
+                    batch.keep_values(position=position, late_rows=batch.values.get("late_rows", 0) + period.n_late)
+                    batch.finish()
+
+    timing = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", str(checkpoint)).trigger(**timing).foreachBatch(run).start()
+
+
+def _periods(landed: DataFrame, batch_s: int | None, clock: int | None) -> Iterator[_Period]:
+    """The rows of each period of ``batch_s``, in order. A backlog of several is written out once, a folder each."""
+    spark, arrived = landed.sparkSession, F.col("snapshot_time")
+    period = period_index(arrived, batch_s) if batch_s else F.lit(0)
+    numbered = landed.where(arrived.isNotNull()).withColumn("period", period)
+    hours = numbered.groupBy("period", period_index(arrived, HOUR_S).alias("hour")).agg(
+        F.min(arrived).alias("first"), F.max(arrived).alias("last"), F.count_if(arrived < clock).alias("n_late")
+    )
+    hours = sorted(hours.collect())
+    backlog = None
+    if hours and hours[0].period != hours[-1].period:
+        gather_by_folder(numbered, ["period"]).write.parquet(backlog := scratch_path(spark), partitionBy="period")
+
+    for number, own_hours in itertools.groupby(hours, lambda hour: hour.period):
+        spans, n_late = [], 0
+        for hour in own_hours:
+            continues = spans and hour.hour <= spans[-1][1] // HOUR_S + 1
+            spans.append((spans.pop()[0] if continues else hour.first, hour.last))
+            n_late += hour.n_late
+        if n_late:
+            log.warning("%d rows landed after the stream had passed their server time.", n_late)
+        rows = read_folders(spark, [files.join(backlog, f"period={number}")], landed.schema) if backlog else landed
+        yield _Period(number, rows, spans, n_late)

@@ -13,8 +13,9 @@ from wakeline.operators.slices import Slices
 from wakeline.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP
 from wakeline.sources import files
 from wakeline.sources.tables import read_or_empty
-from wakeline.streaming.collector import collect_step
-from wakeline.streaming.runner import MicroBatch, Pace, read_files, start_steps
+from wakeline.streaming.carry import MicroBatch
+from wakeline.streaming.collector import collect_step, collected_reports
+from wakeline.streaming.runner import Pace, read_files, start_steps
 from wakeline.streaming.windows import completed_windows
 from wakeline.workspace import materialize, run_together
 
@@ -32,23 +33,21 @@ def start_scoring(
     checkpoint: str,
     pace: Pace = Pace(),
     quiet_s: int = limits.MAX_GAP_S,
-    forget_s: int | None = None,
 ) -> StreamingQuery:
     """Score the snapshots that land in ``feed``; store ``lake``, ``scores`` and ``alerts`` under ``output``.
 
     One odd report makes ten windows in a row anomalous. So such a window raises an alert only if the
-    aircraft had no other in the ``quiet_s`` before it. ``forget_s`` is that of ``windows.start_windows``.
+    aircraft had no other in the ``quiet_s`` before it.
     """
     files.require_apart(spark, feed, output)
-    detector = Detector.load(spark, model)
+    detector, lake = Detector.load(spark, model), files.join(output, LAKE)
 
     def step(snapshots: DataFrame, batch: MicroBatch) -> None:
-        reports = collect_step(snapshots, batch, files.join(output, LAKE))
-        if reports is not None:
-            windows = completed_windows(reports, batch, forget_s=forget_s)
+        if collect_step(snapshots, batch, lake):
+            windows = completed_windows(collected_reports(batch, lake), batch)
             _raise_alerts(detector.flag(materialize(detector.score(windows))), batch, output, quiet_s)
 
-    return start_steps(read_files(spark, feed, schemas.SNAPSHOT, pace), checkpoint, pace, step)
+    return start_steps(read_files(spark, feed, schemas.SNAPSHOT), checkpoint, pace, step)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
@@ -62,7 +61,7 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _raise_alerts(scored: DataFrame, batch: MicroBatch, output: str, quiet_s: int) -> None:
-    earlier = batch.table("last_anomalies", scored.schema)
+    earlier = batch.latest("last_anomalies", scored.schema, scored.where("is_anomaly").select("icao24").distinct())
     known = scored.withColumn("fresh", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
     anomalous = F.col("is_anomaly")
     timeline = Slices.of(known, ["icao24"], ["window_end"])
@@ -74,5 +73,5 @@ def _raise_alerts(scored: DataFrame, batch: MicroBatch, output: str, quiet_s: in
     run_together(
         batch.spark,
         lambda: batch.append(scores.where("raises_alert").select(*_ALERT.names), files.join(output, ALERTS)),
-        lambda: batch.keep_table("last_anomalies", latest),
+        lambda: batch.update("last_anomalies", latest),
     )

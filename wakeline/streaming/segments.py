@@ -2,7 +2,8 @@
 
 Reports wait until the stream's clock is ``lateness_s`` past them, the *frontier*. Nothing can still
 arrive before the frontier, so there the order is final. Besides the waiting reports, only each
-aircraft's latest segment is carried, as a single row that stands for all its reports.
+aircraft's latest segment is carried, as a single row that stands for all its reports. A micro-batch
+reads just the waiting reports that the frontier passes, and the segments of their aircraft.
 """
 
 import functools
@@ -16,19 +17,20 @@ from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.folds import running_sum
 from wakeline.operators.segments import starts_segment
 from wakeline.operators.tracks import as_tracks
-from wakeline.schemas import LONG, SEGMENT_KEY, STRING, TIMESTAMP, TRACK_ORDER
+from wakeline.schemas import LONG, REPORT_ID, SEGMENT_KEY, STRING, TIMESTAMP, TRACK_ORDER
 from wakeline.sources import files
-from wakeline.sources.lake import arrival_span
-from wakeline.streaming.runner import Carry, MicroBatch, Pace, read_files, start_steps
-from wakeline.workspace import materialize, run_together
+from wakeline.streaming.carry import Carry, MicroBatch
+from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.workspace import materialize, materialize_counted, run_together
 
-FINISHED, TOO_LATE = "finished", "too_late"
+FINISHED, TOO_LATE, OUT_OF_ORDER = "finished", "too_late", "out_of_order"
 
 _SEGMENT = schemas.struct(icao24=STRING, segment_id=LONG, start_ts=TIMESTAMP, end_ts=TIMESTAMP, n_reports=LONG)
 # A single report, or a segment so far that ends at ``ts``. Only the latter has a segment_id.
 _PIECE = schemas.struct(
     schemas.report_columns("icao24", *TRACK_ORDER, "on_ground"), segment_id=LONG, start_ts=TIMESTAMP, n_reports=LONG
 )
+_WAITING = schemas.struct(_PIECE, second=LONG)
 _BEGINNING = -(2**62)
 
 
@@ -41,10 +43,13 @@ def start_segments(
     max_gap: int = limits.MAX_GAP_S,
     lateness_s: int = limits.STATE_LIFETIME_S,
 ) -> StreamingQuery:
-    """Append ``finished`` segments, and the reports that came ``too_late``, under ``output``."""
+    """Append ``finished`` segments, and the reports that came ``too_late``, under ``output``.
+
+    If a file lands so long after later ones that the frontier has passed its reports, those go to ``out_of_order``.
+    """
     files.require_apart(spark, lake, output)
     step = functools.partial(_advance, output=output, max_gap=max_gap, lateness_s=lateness_s)
-    return start_steps(read_files(spark, lake, schemas.REPORT, pace), checkpoint, pace, step)
+    return start_steps(read_files(spark, lake, schemas.REPORT), checkpoint, pace, step)
 
 
 def read_segments(
@@ -53,33 +58,41 @@ def read_segments(
     """The finished segments, and the open ones as they stand."""
     carry = Carry(spark, checkpoint)
     frontier, max_gap = carry.values.get("frontier", _BEGINNING), carry.values.get("max_gap", 0)
-    unfinished = _join_pieces(carry.table("pieces", _PIECE), max_gap).where(~_out_of_reach(frontier, max_gap))
+    waiting = carry.table("waiting", _WAITING).where(F.col("second") >= frontier).drop("second")
+    pieces = carry.latest("latest_segments", _PIECE).unionByName(waiting)
+    unfinished = _join_pieces(pieces, max_gap).where(~_out_of_reach(frontier, max_gap))
     segments = carry.appended(files.join(output, FINISHED), _SEGMENT).unionByName(unfinished.select(*_SEGMENT.names))
     return segments.withColumn("trainable", F.col("n_reports") >= min_rows)
 
 
 def _advance(reports: DataFrame, batch: MicroBatch, output: str, max_gap: int, lateness_s: int) -> None:
-    span = arrival_span(reports)
-    if span is None:
-        return
     old_frontier = batch.values.get("frontier", _BEGINNING)
-    frontier = max(old_frontier, span[1] - lateness_s)
-    second = F.unix_seconds("ts")
-    too_late = (F.col("snapshot_time") - second > lateness_s) | (second < old_frontier)
+    frontier = max(old_frontier, batch.clock - lateness_s)
+    timed, second = reports.withColumn("second", F.unix_seconds("ts")), F.col("second")
+    too_late = F.col("snapshot_time") - second > lateness_s
+    if batch.spans[0][0] - lateness_s < old_frontier:
+        batch.append(timed.where(~too_late & (second < old_frontier)).drop("second"), files.join(output, OUT_OF_ORDER))
 
     single = {"segment_id": F.lit(None), "start_ts": F.col("ts"), "n_reports": F.lit(1)}
-    fresh = materialize(clean_reports(reports.where(~too_late)).withColumns(single).to(_PIECE))
-    pieces = batch.table("pieces", _PIECE).unionByName(fresh)
-    settled = materialize(_join_pieces(pieces.where(second < frontier), max_gap))
+    fresh = clean_reports(timed.where(~too_late & (second >= old_frontier))).withColumns(single).to(_WAITING)
+    # Reports stay for max_gap behind the frontier, to name the aircraft whose segment may still have to be finished.
+    passed = batch.table("waiting", _WAITING).unionByName(fresh)
+    passed = passed.where(second.between(old_frontier - max_gap, frontier - 1))
+    earlier = batch.latest("latest_segments", _PIECE, passed.select("icao24").distinct())
+    pieces = earlier.unionByName(passed.where(second >= old_frontier).drop("second"))
+    settled = materialize(_join_pieces(pieces, max_gap))
+
+    def still_needed(waiting: DataFrame) -> DataFrame:
+        return waiting.where(second >= frontier - max_gap)
 
     just_finished = (~F.col("is_latest") | _out_of_reach(frontier, max_gap)) & ~_out_of_reach(old_frontier, max_gap)
-    latest = settled.where("is_latest").withColumnRenamed("end_ts", "ts").drop("is_latest")
-    carried = pieces.where(second >= frontier).unionByName(latest, allowMissingColumns=True)
+    latest = settled.where("is_latest").withColumns({"ts": F.col("end_ts"), **dict.fromkeys(REPORT_ID, F.lit(None))})
     run_together(
         batch.spark,
-        lambda: batch.append(reports.where(too_late), files.join(output, TOO_LATE)),
+        lambda: batch.append(timed.where(too_late).drop("second"), files.join(output, TOO_LATE)),
         lambda: batch.append(settled.where(just_finished).select(*_SEGMENT.names), files.join(output, FINISHED)),
-        lambda: batch.keep_table("pieces", carried),
+        lambda: batch.update("latest_segments", latest.to(_PIECE)),
+        lambda: batch.extend("waiting", still_needed(fresh), still_needed, "second"),
     )
     batch.keep_values(frontier=frontier, max_gap=max_gap)
 
@@ -91,7 +104,8 @@ def _out_of_reach(frontier: int, max_gap: int) -> Column:
 
 def _join_pieces(pieces: DataFrame, max_gap: int) -> DataFrame:
     """Segments, with ``is_latest`` and the last ``on_ground`` for each aircraft's latest one."""
-    tracks = as_tracks(pieces, ahead=1)
+    pieces, n_pieces = materialize_counted(pieces)
+    tracks = as_tracks(pieces, ahead=1, n_rows=n_pieces)
     id_step = F.coalesce("segment_id", starts_segment(tracks, max_gap).cast("long"))
     tracks = tracks.with_columns({"id_step": id_step, "is_latest": tracks.lead("ts").isNull()})
     numbered = tracks.accumulate({"segment_id": running_sum(F.col("id_step"))}).rows()

@@ -12,8 +12,9 @@ from wakeline.operators.slices import Slices
 from wakeline.schemas import LONG
 from wakeline.sources import files
 from wakeline.sources.tables import read_or_empty
-from wakeline.streaming.runner import MicroBatch, Pace, read_files, start_steps
-from wakeline.workspace import materialize
+from wakeline.streaming.carry import MicroBatch
+from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.workspace import materialize_counted
 
 _POLL = ("snapshot_time", "batch_id")
 _LOG_LINE = schemas.struct(schemas.report_columns(*_POLL), rows_saved=LONG, total_saved=LONG)
@@ -24,7 +25,7 @@ def start_ingest_totals(
 ) -> StreamingQuery:
     """Append a line for each poll that lands in ``lake``. A poll's reports must land together."""
     files.require_apart(spark, lake, table)
-    polls = read_files(spark, lake, schemas.REPORT, pace).select(*_POLL)
+    polls = read_files(spark, lake, schemas.REPORT).select(*_POLL)
     return start_steps(polls, checkpoint, pace, functools.partial(_log_polls, table=table))
 
 
@@ -35,8 +36,9 @@ def read_ingest_totals(spark: SparkSession, table: str) -> DataFrame:
 
 def _log_polls(reports: DataFrame, batch: MicroBatch, table: str) -> None:
     before = batch.values.get("total_saved", 0)
-    polls = materialize(reports.groupBy(*_POLL).agg(F.count("*").alias("rows_saved")))
-    running = Slices.of(polls, [], _POLL).accumulate({"total_saved": running_sum(F.col("rows_saved"))}).rows()
+    polls, n_polls = materialize_counted(reports.groupBy(*_POLL).agg(F.count("*").alias("rows_saved")))
+    in_order = Slices.of(polls, [], _POLL, n_rows=n_polls)
+    running = in_order.accumulate({"total_saved": running_sum(F.col("rows_saved"))}).rows()
     lines = running.withColumn("total_saved", before + F.col("total_saved"))
     total = batch.append(lines, table).agg(F.max("total_saved")).first()[0]
     batch.keep_values(total_saved=total or before)

@@ -1,8 +1,8 @@
 """A live map of traffic per hour and one-degree cell, in which late reports count in their own hour.
 
-Streams cannot count distinct values, so Spark's state store keeps one aggregate per cell and one per
-cell and aircraft. The aircraft first seen in a micro-batch are then added to the cell's stored count.
-By default a report may be any amount late, so no state is ever freed and it lives in RocksDB.
+The table has a folder per hour. It holds a row of totals for each cell, and a row for each aircraft seen there, so
+that distinct aircraft can be counted. Nothing else is kept: a micro-batch reads and rewrites only the hours that
+its reports fall in, and a report may be any amount late.
 """
 
 import functools
@@ -12,96 +12,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import schemas
-from wakeline.functions.times import HOUR_S, period_start, utc_date
+from wakeline.functions.times import HOUR_S, period_index
 from wakeline.operators.profile import grid_cell
-from wakeline.schemas import DOUBLE, LONG, TIMESTAMP
-from wakeline.session import session_settings
+from wakeline.schemas import DOUBLE, LONG, STRING
 from wakeline.sources import files
 from wakeline.sources.partitions import upsert
 from wakeline.sources.tables import read_or_empty
-from wakeline.streaming.runner import MICRO_BATCH, Pace, read_files, stream_writer
-from wakeline.workspace import materialize, scratch_space
+from wakeline.streaming.carry import MICRO_BATCH, MicroBatch, numbered
+from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.workspace import materialize
 
-_CELL = ("hour_start", "lon_cell", "lat_cell")
-_TOTALS = ("n_reports", "mean_alt", "mean_velocity")
-_TRAFFIC = schemas.struct(
-    hour_start=TIMESTAMP,
-    lon_cell=LONG,
-    lat_cell=LONG,
-    n_reports=LONG,
-    n_aircraft=LONG,
-    mean_alt=DOUBLE,
-    mean_velocity=DOUBLE,
-)
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_CELL = ("hour", "lon_cell", "lat_cell")
+_TOTALS = {"n_reports": LONG, "n_aircraft": LONG, "n_alt": LONG, "n_velocity": LONG, "alt": DOUBLE, "velocity": DOUBLE}
+# ``aircraft`` is null in the row of a cell's totals.
+_STORED = numbered(schemas.struct(**dict.fromkeys(_CELL, LONG), aircraft=STRING, **_TOTALS))
+_MEANS = ("alt", "velocity")
 
 
 def start_hourly_traffic(
-    spark: SparkSession, lake: str, table: str, checkpoint: str, pace: Pace = Pace(), lateness_s: int | None = None
+    spark: SparkSession, lake: str, table: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Upsert the cells that the reports landing in ``lake`` change.
-
-    With ``lateness_s``, hours that far behind the newest are closed: their state is freed, and
-    reports for them are ignored.
-    """
+    """Upsert the cells that the reports landing in ``lake`` change."""
     files.require_apart(spark, lake, table)
-    reports = read_files(spark, lake, schemas.REPORT, pace).select(
-        period_start(F.unix_seconds("ts"), HOUR_S).alias("hour_start"),
-        *grid_cell(),
-        F.explode(F.array(F.lit(None), "icao24")).alias("aircraft"),
-        "alt",
-        "velocity",
-        # In a stream this is the micro-batch's own time stamp, which a repeat of it gets again.
-        F.current_timestamp().alias("seen_at"),
-    )
-    if lateness_s is not None:
-        reports = reports.withWatermark("hour_start", f"{lateness_s + HOUR_S} seconds")
-    changed = reports.groupBy(*_CELL, "aircraft").agg(
-        F.count("*").alias("n_reports"),
-        F.avg("alt").alias("mean_alt"),
-        F.avg("velocity").alias("mean_velocity"),
-        (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
-    )
-    writer = stream_writer(changed, checkpoint, pace).outputMode("update")
-    with session_settings(spark, _STATE_ON_DISK):
-        return writer.foreachBatch(functools.partial(_upsert_cells, table=table)).start()
+    reports = read_files(spark, lake, schemas.report_columns("snapshot_time", "ts", "icao24", "lon", "lat", *_MEANS))
+    return start_steps(reports, checkpoint, pace, functools.partial(_upsert_cells, table=table))
 
 
 def read_hourly_traffic(spark: SparkSession, table: str) -> DataFrame:
     """The stored map."""
-    return read_or_empty(spark, table, _TRAFFIC)
+    cells = read_or_empty(spark, table, _STORED).where(F.col("aircraft").isNull())
+    hour_start = F.timestamp_seconds(F.col("hour") * HOUR_S).alias("hour_start")
+    means = (F.try_divide(name, f"n_{name}").alias(f"mean_{name}") for name in _MEANS)
+    return cells.select(hour_start, *_CELL[1:], "n_reports", "n_aircraft", *means)
 
 
-def _upsert_cells(changed: DataFrame, number: int, table: str) -> None:
-    whole_cell = F.col("aircraft").isNull()
-    cells = changed.groupBy(*_CELL).agg(
-        *(F.max(F.when(whole_cell, F.col(name))).alias(name) for name in _TOTALS),
-        F.count_if(~whole_cell & F.col("is_new")).alias("n_aircraft"),
-        F.lit(number).cast("long").alias(MICRO_BATCH),
-        utc_date(F.unix_seconds("hour_start")).alias("day"),
+def _upsert_cells(reports: DataFrame, batch: MicroBatch, table: str) -> None:
+    hour = period_index(F.unix_seconds("ts"), HOUR_S).alias("hour")
+    visits = reports.groupBy(hour, *grid_cell(), F.col("icao24").alias("aircraft")).agg(
+        F.count("*").alias("n_reports"),
+        F.lit(1).alias("n_aircraft"),
+        *(F.count(name).alias(f"n_{name}") for name in _MEANS),
+        *(F.sum(name).alias(name) for name in _MEANS),
     )
-    spark = changed.sparkSession
-    with scratch_space(spark):
-        cells = materialize(cells)
-        # Spark turns adaptive execution off for a stateful stream, but the state is done with by now.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            upsert(cells, table, "day", _add_changes)
+    upsert(materialize(batch.stamp(visits).to(_STORED)), table, "hour", _add_visits)
 
 
-def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Take the newer totals and add up aircraft. A cell that has this micro-batch already is skipped."""
-    pending = changes.join(stored, [*_CELL, MICRO_BATCH], "left_anti")
-    return (
-        stored.unionByName(pending)
-        .groupBy(*_CELL, "day")
-        .agg(
-            *(F.max_by(name, MICRO_BATCH).alias(name) for name in _TOTALS),
-            F.sum("n_aircraft").alias("n_aircraft"),
-            F.max(MICRO_BATCH).alias(MICRO_BATCH),
-        )
-    )
+def _add_visits(stored: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add the visits to their cells, unless a cell has this micro-batch already."""
+    cells, seen = stored.where(F.col("aircraft").isNull()), stored.select(*_CELL, "aircraft").dropna()
+    pending = visits.join(cells, [*_CELL, MICRO_BATCH], "left_anti")
+    pending = pending.join(seen.withColumn("seen", F.lit(1)), seen.columns, "left")
+    pending = pending.withColumn("n_aircraft", F.col("n_aircraft") - F.zeroifnull("seen")).drop("seen")
+    totals = cells.unionByName(pending).groupBy(*_CELL)
+    totals = totals.agg(*(F.sum(name).alias(name) for name in _TOTALS), F.max(MICRO_BATCH).alias(MICRO_BATCH))
+    aircraft = seen.union(pending.where(F.col("n_aircraft") > 0).select(seen.columns))
+    return totals.unionByName(aircraft, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Each aircraft's latest window, emitted as soon as a report completes it and never revised."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -8,17 +8,18 @@ from pyspark.sql.types import ArrayType
 from wakeline import limits, schemas
 from wakeline.functions.motion import step_deltas
 from wakeline.operators.cleaning import clean_reports
-from wakeline.operators.folds import max_before
+from wakeline.operators.folds import last_before, max_before
 from wakeline.operators.ordering import first_per_key
 from wakeline.operators.segments import starts_segment, time_diff
 from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks
+from wakeline.operators.windows import FILLED_FEATURES
 from wakeline.schemas import ARRIVAL_ORDER, DELTAS, DOUBLE, STRING, TIMESTAMP
 from wakeline.sources import files
-from wakeline.sources.lake import arrival_span
 from wakeline.sources.tables import read_or_empty
-from wakeline.streaming.runner import MicroBatch, Pace, read_files, start_steps
-from wakeline.workspace import materialize
+from wakeline.streaming.carry import MicroBatch
+from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.workspace import materialize, materialize_counted
 
 # A step is a whole report with the features that stored windows derive from it.
 _LIVE_STEP = schemas.struct(
@@ -36,19 +37,14 @@ def start_windows(
     pace: Pace = Pace(),
     max_gap: int = limits.MAX_GAP_S,
     window_size: int = limits.WINDOW_SIZE,
-    forget_s: int | None = None,
 ) -> StreamingQuery:
-    """Append the windows that the reports landing in ``lake`` complete.
-
-    With ``forget_s``, an aircraft that has been silent that long may be forgotten and start afresh.
-    That bounds the state, and matters only for reports that are about that late.
-    """
+    """Append the windows that the reports landing in ``lake`` complete."""
     files.require_apart(spark, lake, table)
 
     def step(reports: DataFrame, batch: MicroBatch) -> None:
-        batch.append(completed_windows(reports, batch, max_gap, window_size, forget_s), table)
+        batch.append(completed_windows(reports, batch, max_gap, window_size), table)
 
-    return start_steps(read_files(spark, lake, schemas.REPORT, pace), checkpoint, pace, step)
+    return start_steps(read_files(spark, lake, schemas.REPORT), checkpoint, pace, step)
 
 
 def read_live_windows(spark: SparkSession, table: str) -> DataFrame:
@@ -57,28 +53,27 @@ def read_live_windows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def completed_windows(
-    reports: DataFrame,
-    batch: MicroBatch,
-    max_gap: int = limits.MAX_GAP_S,
-    size: int = limits.WINDOW_SIZE,
-    forget_s: int | None = None,
+    reports: DataFrame, batch: MicroBatch, max_gap: int = limits.MAX_GAP_S, size: int = limits.WINDOW_SIZE
 ) -> DataFrame:
-    """The windows that end in this micro-batch. Carries each aircraft's last ``size`` used reports.
+    """The windows that end in this micro-batch. Carries the last ``size`` used reports of each of its aircraft.
 
-    A report is used only if it is newer than all before it; late and repeated ones are skipped.
+    A report is used only if it is newer than all before it; late and repeated ones are skipped. Missing headings
+    and classes are filled as in stored windows, as far as the reports up to a window's end allow.
     """
-    tails = batch.table("tails", schemas.REPORT).withColumn("fresh", F.lit(False))
-    if forget_s is not None and (span := arrival_span(reports)):
-        last_heard = F.max("snapshot_time").over(Window.partitionBy("icao24"))
-        tails = tails.withColumn("alive", last_heard >= span[0] - forget_s).where("alive").drop("alive")
-    known = tails.unionByName(clean_reports(reports).withColumn("fresh", F.lit(True)))
-    arrivals = Slices.of(known, ["icao24"], ("fresh", *ARRIVAL_ORDER)).accumulate({"newest": max_before(F.col("ts"))})
+    cleaned = clean_reports(reports)
+    tails = batch.latest("tails", schemas.REPORT, cleaned.select("icao24").distinct()).withColumn("fresh", F.lit(False))
+    known, n_known = materialize_counted(tails.unionByName(cleaned.withColumn("fresh", F.lit(True))))
+    arrivals = Slices.of(known, ["icao24"], ("fresh", *ARRIVAL_ORDER), n_rows=n_known)
+    arrivals = arrivals.accumulate({"newest": max_before(F.col("ts"))})
     advances = F.coalesce(F.col("ts") > F.col("newest"), F.lit(True))
-    used = materialize(arrivals.rows().where(advances).drop("newest"))
-    batch.keep_table("tails", first_per_key(used.drop("fresh"), ["icao24"], [F.desc("ts")], size))
+    used, n_used = materialize_counted(arrivals.rows().where(advances).drop("newest"))
 
-    tracks = as_tracks(used, behind=size)
-    starts = starts_segment(tracks, max_gap)
+    tracks, starts = as_tracks(used, n_rows=n_used), F.col("starts")
+    tracks = _fill_forward(tracks.with_columns({"starts": starts_segment(tracks, max_gap)}))
+    filled = materialize(tracks.rows())
+    batch.update("tails", first_per_key(filled.select(*schemas.REPORT.names), ["icao24"], [F.desc("ts")], size))
+
+    tracks = as_tracks(filled, behind=size, n_rows=n_used)
     deltas = step_deltas(lambda name: F.when(~starts, tracks.lag(name)))
     steps = tracks.with_columns({"break_ts": F.when(starts, F.col("ts")), "time_diff": time_diff(tracks), **deltas})
     frame = steps.neighbours(behind=size - 1)
@@ -91,4 +86,27 @@ def completed_windows(
         }
     )
     unbroken = F.col("last_break").isNull() | (F.col("last_break") == F.col("window_start"))
-    return windows.rows().where(F.col("fresh") & unbroken).select(*_LIVE_WINDOW.names)
+    complete = windows.rows().where(F.col("fresh") & unbroken)
+    return complete.withColumn("steps", _fill_backward(F.col("steps"))).select(*_LIVE_WINDOW.names)
+
+
+def _fill_forward(tracks: Slices) -> Slices:
+    """Fill nulls from earlier reports of the same segment, whose first report is marked ``starts``."""
+    starts = F.col("starts")
+    nearest = {
+        f"_{name}": last_before(F.when(starts | F.col(name).isNotNull(), F.struct(name))) for name in FILLED_FEATURES
+    }
+    filled = {name: F.coalesce(name, F.when(~starts, F.col(f"_{name}")[name])) for name in FILLED_FEATURES}
+    return tracks.accumulate(nearest).with_columns(filled).drop(*nearest)
+
+
+def _fill_backward(steps: Column) -> Column:
+    """Fill the nulls that a window starts with from its first value."""
+
+    def fill(step: Column) -> Column:
+        filled = step
+        for name in FILLED_FEATURES:
+            filled = filled.withField(name, F.coalesce(step[name], F.get(F.array_compact(steps[name]), 0)))
+        return filled
+
+    return F.transform(steps, fill)
