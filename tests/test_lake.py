@@ -1,4 +1,3 @@
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -6,7 +5,7 @@ import pytest
 from tests.builders import T0, arrow_table, awkward_reports, frame, report, write_file
 from tests.support import assert_same_rows, column, records
 from wakeline import schemas
-from wakeline.plans import maintenance
+from wakeline.plans import maintenance, preprocess, profile
 from wakeline.sources import lake, partitions
 from wakeline.sources.mixed import read_mixed
 from wakeline.sources.tables import NoInputError
@@ -30,7 +29,7 @@ def test_a_period_or_span_reads_only_its_own_folders(spark, tmp_path):
         (lake.read_period(spark, tmp_path, 2026, 4), [1, 2, 3]),
         (lake.read_period(spark, tmp_path, 2026, 4, 1), [1, 2]),
         (lake.read_period(spark, tmp_path, 2026, 4, 1, 0), [1]),
-        (lake.read_span(spark, tmp_path, (T0 + 2 * HOUR, T0 + 39 * DAY)), [2, 3]),
+        (lake.read_spans(spark, tmp_path, [(T0 + 2 * HOUR, T0 + 39 * DAY)]), [2, 3]),
     ]:
         assert column(reports, "seq") == expected
         assert len(reports.inputFiles()) == len(expected)
@@ -50,25 +49,17 @@ def test_files_with_integer_rates_and_another_column_order_are_read_with_the_res
     assert_same_rows(read_mixed(spark, tmp_path), rows)
 
 
-def test_poll_files_written_by_pandas_are_imported_once(spark, tmp_path):
-    folder = tmp_path / "polls" / "y=2026/m=04/d=01/h=02"
-    folder.mkdir(parents=True)
-    # Each of these makes pandas infer other column types.
-    polls = {
-        (0, "ns"): report(0, **dict.fromkeys(schemas.RATES, 0)),
-        (30, "us"): report(30, turn_rate=0.5, alt=None, on_ground=None),
-        (59, "s"): report(59, category=None),
-    }
-    expected = []
-    for (second, unit), first in polls.items():
-        rows = [first | {"seq": 0}, first | {"seq": 1, "category": 4}]
-        expected += [row | {"batch_id": (T0 + second) * 10**6 + 123} for row in rows]
-        poll = pd.DataFrame(rows, columns=schemas.OBSERVATION.names[1:])
-        poll["timestamp"] = pd.to_datetime([T0 + second] * 2, unit="s").as_unit(unit)
-        poll.to_parquet(folder / f"batch_40{second:02}_000123.parquet", index=False)
-    for _ in range(2):
-        stored = maintenance.import_poll_files(spark, tmp_path / "polls", tmp_path / "lake", "Europe/Istanbul")
-        assert_same_rows(stored, arrow_table(expected, schemas.REPORT))
+def test_jobs_accept_many_files_with_integer_rates_and_no_plan_names_them(spark, tmp_path, capsys):
+    rows = arrow_table([report(30 * step, turn_rate=step % 2 / 4) for step in range(120)], schemas.REPORT)
+    integers = pa.schema([f.with_type(pa.int64()) if f.name in schemas.RATES else f for f in rows.schema])
+    (folder := tmp_path / "lake").mkdir()
+    for step in range(120):
+        pq.write_table(rows.slice(step, 1).cast(rows.schema if step % 2 else integers), folder / f"poll{step}.parquet")
+    read_mixed(spark, folder).explain("formatted")
+    assert "poll" not in capsys.readouterr().out
+    assert preprocess.build_windows(spark, folder, tmp_path / "windows").count() == 111
+    assert profile.profile_lake(spark, folder, tmp_path / "profile").first().n_reports == 120
+    assert_same_rows(maintenance.compact_lake(spark, folder, tmp_path / "tracks").select(rows.column_names), rows)
 
 
 def test_compacted_files_are_sorted_and_do_not_overlap(spark, tmp_path, as_if_huge):

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, frame, report, write_file
@@ -7,6 +8,8 @@ from wakeline.operators import resample, segments, windows
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.tracks import aircraft_track, as_tracks
 from wakeline.plans import preprocess
+from wakeline.plans.model_data import read_windows
+from wakeline.sources.lake import read_reports
 from wakeline.sources.tables import NoInputError
 
 
@@ -101,5 +104,30 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_aircraft_alone(spark, tmp_p
         refreshed = preprocess.refresh_windows(spark, lake, late_files, output)
         assert_same_rows(windows.flatten_windows(refreshed.select(*schemas.WINDOW.names)), rebuilt)
         assert sum(column(refreshed, "new_steps", "window_idx")) == rules.size
-    assert len(before) > 2
-    assert len(before - set(output.glob("*/*.parquet"))) == 1
+    assert before == set(output.glob("*/*.parquet"))
+
+
+def test_a_refresh_writes_only_the_touched_aircraft_and_a_second_one_nothing(spark, data_root, tmp_path):
+    lake, late_files = (data_root / "sf0.01" / f"{name}.parquet" for name in ("reports", "new_reports"))
+    preprocess.build_windows(spark, lake, tmp_path)
+    built = set(tmp_path.rglob("*.parquet"))
+    preprocess.refresh_windows(spark, lake, late_files, tmp_path)
+    refreshed = set(tmp_path.rglob("*.parquet"))
+    new = read_reports(spark, late_files).join(read_reports(spark, lake), list(schemas.REPORT_ID), "left_anti")
+    written = {address for file in refreshed - built for address in pq.ParquetFile(file).read()["icao24"].to_pylist()}
+    assert built < refreshed
+    assert written == set(column(clean_reports(new), "icao24"))
+    preprocess.refresh_windows(spark, lake, late_files, tmp_path)
+    assert set(tmp_path.rglob("*.parquet")) == refreshed
+
+
+def test_later_refreshes_supersede_earlier_ones_for_every_reader(spark, tmp_path):
+    lake = write_file(tmp_path / "lake.parquet", [row for name in "pqr" for row in flight(10, icao24=name)])
+    preprocess.build_windows(spark, lake, tmp_path / "windows")
+    longer = [report(300, icao24=name, batch_id=9000) for name in "pq"]
+    for number, rows in enumerate([longer, [report(135, icao24="p", batch_id=9001, on_ground=True)]]):
+        write_file(tmp_path / "late" / f"{number}.parquet", rows)
+        preprocess.refresh_windows(spark, lake, tmp_path / "late", tmp_path / "windows")
+    preprocess.compact_windows(spark, tmp_path / "windows", tmp_path / "compact")
+    for name in ("windows", "compact"):
+        assert column(read_windows(spark, tmp_path / name), "icao24", "icao24") == ["q", "q", "r"]

@@ -14,27 +14,23 @@ from wakeline.schemas import ARRIVAL_ORDER, MESSAGE_KEY, RATES, REPORT_ID
 from wakeline.sources import files
 from wakeline.sources import lake as lake_io
 from wakeline.sources.lake import FOLDER_KEYS, read_reports
+from wakeline.sources.mixed import with_reports
 from wakeline.sources.partitions import finish_replacements, folders_of, replace_folders
-from wakeline.sources.poll_files import read_poll_files
 from wakeline.sources.tables import read_or_empty, store
 from wakeline.workspace import materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
 
-def import_poll_files(spark: SparkSession, poll_files: str, lake: str, time_zone: str = "UTC") -> DataFrame:
-    """Add the files of a single-machine collector, whose clock ran in ``time_zone``, to a lake."""
-    files.require_apart(spark, poll_files, lake)
-    reports = read_poll_files(spark, poll_files, time_zone)
-    if span := lake_io.arrival_span(reports):
-        lake_io.append_reports(reports, lake, span)
-    return lake_io.stored_reports(spark, lake)
-
-
 def compact_lake(spark: SparkSession, lake: str, output: str) -> DataFrame:
-    """Rewrite many small poll files as sorted files that cover separate ranges of aircraft and time."""
+    """Rewrite many small poll files as sorted files that cover separate ranges of aircraft and time.
+
+    Columns that some files store in another type get the declared one.
+    """
     files.require_apart(spark, lake, output)
-    return store(sort_tracks(read_reports(spark, lake)), output)
+    compacted = with_reports(spark, lake, lambda reports: store(sort_tracks(reports), output))
+    log.info("Compacted %d files into %d.", lake_io.count_files(spark, lake), lake_io.count_files(spark, output))
+    return compacted
 
 
 def deduplicate_lake(spark: SparkSession, lake: str, output: str) -> DataFrame:

@@ -14,6 +14,7 @@ from wakeline.schemas import MODEL_FEATURES
 from wakeline.sources import files
 from wakeline.sources.mixed import union_batches
 from wakeline.sources.tables import read_table, store
+from wakeline.sources.window_table import WindowTable
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +23,8 @@ SCALER, SUMMARY = "scaler", "summary"
 
 def read_windows(spark: SparkSession, path: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Stored windows, after checking by name that their steps hold the wanted features."""
-    windows = read_table(spark, path)
+    table = WindowTable(spark, path)
+    windows = table.read() if table.generations() else read_table(spark, path)
     model_data.check_features(windows, features)
     return windows
 

@@ -1,12 +1,11 @@
 """Preprocessing: from the report lake to stored windows, and each stage on its own."""
 
 import logging
-from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline import limits, schemas
+from wakeline import limits
 from wakeline.operators import resample, segments, windows
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.cuts import task_count
@@ -15,24 +14,14 @@ from wakeline.operators.windows import WindowRules
 from wakeline.schemas import REPORT_ID
 from wakeline.sources import files
 from wakeline.sources.lake import read_reports
-from wakeline.sources.partitions import finish_replacements, folder_writer, replace_folders
-from wakeline.sources.tables import read_or_empty, store
-from wakeline.workspace import materialize, scratch_space
+from wakeline.sources.mixed import with_reports
+from wakeline.sources.partitions import gather_by_folder
+from wakeline.sources.tables import NoInputError, store
+from wakeline.sources.window_table import BUCKET, STORED_WINDOW, WindowTable
+from wakeline.workspace import materialize, materialize_counted, scratch_space
 
 log = logging.getLogger(__name__)
 
-# Windows are stored in folders by a hash of the address, so a refresh rewrites only some of them.
-_BUCKET = "aircraft_bucket"
-_MIN_BUCKETS = 16
-_LAYOUT_NOTE = "_layout.json"
-_WRITE_OPTIONS = {
-    # The layout note marks a finished table, so Spark's own marker file is not needed.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-    # Snappy already removes the overlap of neighbouring windows; dictionaries would only cost time.
-    "parquet.enable.dictionary": False,
-}
-_STORED_WINDOW = schemas.struct(schemas.WINDOW, new_steps=schemas.INT, aircraft_bucket=schemas.INT)
-
 
 def clean_stage(spark: SparkSession, lake: str, output: str) -> DataFrame:
     """Store the reports with plausible speed and altitude."""
@@ -84,70 +73,74 @@ def build_windows(
 
     A rerun replaces the stored windows. If no window forms, no file is written.
     """
-    reports = _read_input(spark, lake, output).withColumn("is_new", F.lit(False))
-    _write_all(reports, output, WindowRules(max_gap, min_rows, window_size))
+    files.require_apart(spark, lake, output)
+    rules = WindowRules(max_gap, min_rows, window_size)
+    with_reports(spark, lake, lambda reports: write_windows(reports, output, rules, reports.count()))
     return stored_windows(spark, output)
 
 
 def refresh_windows(spark: SparkSession, lake: str, late_files: str, output: str) -> DataFrame:
     """Bring the windows built from ``lake`` up to date with the reports that only ``late_files`` has.
 
-    Only aircraft with new reports are recomputed, by the rules of the stored windows, and
-    ``new_steps`` counts the new reports in each window. ``late_files`` must keep every file
-    that the lake lacks; applying it again changes nothing.
+    Only the windows of aircraft whose new reports changed since the last refresh are computed and written, by the
+    rules of the stored ones. ``new_steps`` counts the new reports in each window. ``late_files`` must keep every
+    file that the lake lacks; applying it again writes nothing.
     """
     reports, late = _read_input(spark, lake, output), _read_input(spark, late_files, output)
-    finish_replacements(spark, output)
+    table = WindowTable(spark, output)
     with scratch_space(spark):
         redelivered = KeySet(late, "batch_id").keep(reports)
         new = materialize(late.dropDuplicates(list(REPORT_ID)).join(redelivered, list(REPORT_ID), "left_anti"))
         complete = reports.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-        layout = files.read_note(spark, files.join(output, _LAYOUT_NOTE))
-        if layout is None:
-            log.warning("%s holds no finished windows; building them all with the default rules.", output)
-            _write_all(complete, output, WindowRules())
+        if rules := table.rules():
+            versions = clean_reports(new).groupBy("icao24").agg(F.bit_xor(F.xxhash64(*REPORT_ID)).alias("version"))
+            touched, n_touched = materialize_counted(versions.join(table.holders(), versions.columns, "left_anti"))
+            log.info("New reports touch %d aircraft.", n_touched)
+            if n_touched:
+                table.replace_aircraft(touched, _windows(KeySet(touched, "icao24").extract(complete), rules))
         else:
-            aircraft = KeySet(clean_reports(new), "icao24")
-            _rewrite_aircraft(complete, aircraft, output, WindowRules(**layout["rules"]), layout["buckets"])
+            log.warning("%s holds no finished windows; building them all with the default rules.", output)
+            write_windows(complete, output, WindowRules(), complete.count())
     return stored_windows(spark, output)
 
 
-def stored_windows(spark: SparkSession, path: str) -> DataFrame:
-    """The windows that ``build_windows`` left at ``path``, which may be none."""
-    return read_or_empty(spark, path, _STORED_WINDOW).drop(_BUCKET)
+def compact_windows(spark: SparkSession, windows: str, output: str) -> DataFrame:
+    """Store refreshed windows as a plain table again, without the outdated ones that refreshes leave behind."""
+    files.require_apart(spark, windows, output)
+    table = WindowTable(spark, windows)
+    if not (rules := table.rules()):
+        raise NoInputError(f"No finished windows found at {windows}.")
+    with scratch_space(spark):
+        current = table.read()
+        WindowTable(spark, output).write(gather_by_folder(_with_bucket(current, current.count()), [BUCKET]), rules)
+    return stored_windows(spark, output)
 
 
-def _read_input(spark: SparkSession, path: str, output: str) -> DataFrame:
-    files.require_apart(spark, path, output)
-    return read_reports(spark, path)
+def stored_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The windows that ``build_windows`` and later refreshes left at ``path``, which may be none."""
+    return WindowTable(spark, path).read()
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("icao24"), buckets).cast("int")
+def write_windows(reports: DataFrame, output: str, rules: WindowRules, n_reports: int) -> bool:
+    """Replace the windows at ``output`` by those of ``reports``, and tell whether there are any."""
+    built = _windows(_with_bucket(reports, n_reports), rules, BUCKET, n_reports)
+    if not (written := WindowTable(reports.sparkSession, output).write(built, rules)):
+        log.warning("No segment is long enough for a window; nothing was written to %s.", output)
+    return written
 
 
-def _windows_by_bucket(reports: DataFrame, rules: WindowRules, buckets: int) -> DataFrame:
-    bucketed = reports.withColumn(_BUCKET, _bucket(buckets))
-    built = windows.build_windows(bucketed, rules, _BUCKET, totals={"new_steps": F.count_if("is_new")})
-    return built.withColumn("new_steps", F.col("new_steps").cast("int")).select(*_STORED_WINDOW.names)
+def _read_input(spark: SparkSession, path: str, output: str) -> DataFrame:
+    files.require_apart(spark, path, output)
+    return read_reports(spark, path)
 
 
-def _write_all(reports: DataFrame, output: str, rules: WindowRules) -> None:
-    spark = reports.sparkSession
-    files.require_replaceable(spark, output, _BUCKET)
-    buckets = max(task_count(spark, reports.count()), _MIN_BUCKETS)
-    writer = folder_writer(_windows_by_bucket(reports, rules, buckets), [_BUCKET])
-    writer.options(**_WRITE_OPTIONS).parquet(str(output), mode="overwrite")
-    if files.has_data_files(spark, output):
-        files.write_note(spark, files.join(output, _LAYOUT_NOTE), {"rules": asdict(rules), "buckets": buckets})
-    else:
-        log.warning("No segment is long enough for a window; nothing was written to %s.", output)
+def _with_bucket(rows: DataFrame, n_rows: int) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64("icao24"), task_count(rows.sparkSession, n_rows)).cast("int"))
 
 
-def _rewrite_aircraft(reports: DataFrame, aircraft: KeySet, output: str, rules: WindowRules, buckets: int) -> None:
-    touched = [row[0] for row in aircraft.values.select(_bucket(buckets)).distinct().collect()]
-    log.info("New reports touch %d aircraft in %d of %d folders.", aircraft.size, len(touched), buckets)
-    if touched:
-        stored = read_or_empty(reports.sparkSession, output, _STORED_WINDOW).where(F.col(_BUCKET).isin(touched))
-        content = aircraft.drop(stored).unionByName(_windows_by_bucket(aircraft.extract(reports), rules, buckets))
-        replace_folders(content, output, [_BUCKET], [f"{_BUCKET}={bucket}" for bucket in touched])
+def _windows(reports: DataFrame, rules: WindowRules, bucket: str | None = None, n_rows: int | None = None) -> DataFrame:
+    """Windows as they are stored. Their ``new_steps`` count the reports that are marked ``is_new``, if any."""
+    totals = {"new_steps": F.count_if("is_new")} if "is_new" in reports.columns else {}
+    built = windows.build_windows(reports, rules, bucket, totals, n_rows)
+    new_steps = F.col("new_steps").cast("int") if totals else F.lit(0)
+    return built.withColumn("new_steps", new_steps).select(*STORED_WINDOW.names, *filter(None, [bucket]))

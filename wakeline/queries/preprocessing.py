@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import segments
-from wakeline.operators.windows import flatten_windows, step_mean
+from wakeline.operators.windows import step_mean, window_steps
 from wakeline.plans import preprocess
 from wakeline.queries import inputs
-from wakeline.schemas import STEP_FEATURES, WINDOW_KEY
+from wakeline.schemas import WINDOW_KEY
 from wakeline.workspace import new_folder
 
 
@@ -30,7 +30,7 @@ def resample_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every window of ten reports and return their steps."""
     stored = preprocess.build_windows(spark, inputs.path(data_dir, "reports"), new_folder(spark, "windows"))
-    return flatten_windows(stored).select(*WINDOW_KEY, "step", "window_start", "window_end", *STEP_FEATURES)
+    return window_steps(stored)
 
 
 def refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:

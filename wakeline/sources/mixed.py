@@ -6,38 +6,85 @@ column of only nulls without any type. One Spark scan cannot read such files tog
 """
 
 import functools
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakeline import schemas
+from wakeline.functions.values import is_one_of
 from wakeline.sources.tables import read_table
+from wakeline.workspace import materialize, materialize_counted, scratch_space
 
-# The Spark type that can read each stored type. Parquet keeps an untyped column as 32-bit integers.
-_READ_AS = {"int32": "int", "int64": "bigint", "float": "float", "double": "double", "null": "int"}
+log = logging.getLogger(__name__)
 
+_PATH_BUCKETS = 16_384
 
-def read_mixed(
-    spark: SparkSession, path: str, schema: StructType = schemas.REPORT, with_metadata: bool = False
-) -> DataFrame:
+
+def read_mixed(spark: SparkSession, path: str, schema: StructType = schemas.REPORT) -> DataFrame:
     """Read all files below ``path`` as ``schema``, converting numbers that a file stores as another type.
 
-    Columns are matched by name. ``with_metadata`` keeps Spark's ``_metadata`` column as ``file``.
+    Columns are matched by name. Tasks read the footers, and then read and convert the files that deviate, whose
+    list stays a table. Spark's own scan reads the rest: it leaves out the few hash buckets of paths that tasks take.
+    """
+    usual, wanted = read_table(spark, path, schema), to_arrow_schema(schema)
+    bucket = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(_PATH_BUCKETS))
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_deviates(_open(file["path"], file["uri"]).schema_arrow, wanted) for file in batch.to_pylist()]
+            yield batch.append_column("deviates", pa.array(found, pa.bool_()))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                yield from (conform(rows, wanted) for rows in _open(file["path"], file["uri"]).iter_batches())
+
+    listing = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
+    listing = listing.select("path", F.col("_metadata.file_path").alias("uri"), bucket.alias("bucket"))
+    inspected = listing.mapInArrow(inspect, "path string, uri string, bucket long, deviates boolean")
+    inspected, _, taken = materialize_counted(inspected, F.collect_set(F.when(F.col("deviates"), F.col("bucket"))))
+    if not taken:
+        return usual
+    is_taken = is_one_of("bucket", taken)
+    converted = inspected.where(is_taken).repartition(spark.sparkContext.defaultParallelism, "uri")
+    scanned = usual.withColumn("bucket", bucket).where(~is_taken).drop("bucket")
+    return scanned.unionByName(converted.mapInArrow(convert, schema))
+
+
+def conform[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, schema: pa.Schema) -> Rows:
+    """The columns of ``schema`` by name and in its types; null where one is missing. A lossy cast is an error."""
+    present = set(rows.schema.names)
+    columns = [rows[f.name].cast(f.type) if f.name in present else pa.nulls(len(rows), f.type) for f in schema]
+    return type(rows).from_arrays(columns, schema=schema)
+
+
+def is_type_mismatch(error: Exception) -> bool:
+    """Whether a scan failed because a file stores a column in another type than the declared one."""
+    return isinstance(error, Py4JJavaError | PySparkException) and "PARQUET_COLUMN_DATA_TYPE_MISMATCH" in str(error)
+
+
+def with_reports[T](spark: SparkSession, path: str, job: Callable[[DataFrame], T]) -> T:
+    """Run a repeatable job on the reports below ``path``; if their types turn out mixed, on a converted copy.
+
+    A uniform lake thus pays nothing for the check.
     """
-    usual, others = read_table(spark, path, schema), []
-    for stored_schema, found in _deviating_files(spark, path, schema).items():
-        paths, uris = zip(*found, strict=True)
-        usual = usual.where(~F.col("_metadata.file_path").isin(*uris))
-        others.append(spark.read.schema(stored_schema).parquet(*paths))
-    columns = [F.col(field.name).cast(field.dataType) for field in schema]
-    columns += [F.col("_metadata").alias("file")] if with_metadata else []
-    return functools.reduce(DataFrame.unionByName, (scan.select(columns) for scan in (usual, *others)))
+    try:
+        return job(read_table(spark, path, schemas.REPORT))
+    except Exception as error:
+        if not is_type_mismatch(error):
+            raise
+    log.warning("The files in %s differ in their column types. Run the job compact to convert them for good.", path)
+    with scratch_space(spark):
+        return job(materialize(read_mixed(spark, path)))
 
 
 def union_batches(batches: Mapping[str, DataFrame], label: str = "origin") -> DataFrame:
@@ -46,32 +93,16 @@ def union_batches(batches: Mapping[str, DataFrame], label: str = "origin") -> Da
     return functools.reduce(DataFrame.unionByName, labelled)
 
 
-def _deviating_files(spark: SparkSession, path: str, schema: StructType) -> dict[str, list[tuple[str, str]]]:
-    """The path and URI of each file with other types, by the schema that reads it. Tasks read the footers."""
-    declared = {field.name: field.dataType.simpleString() for field in schema}
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_ddl(declared, _stored_types(**file)) for file in batch.to_pylist()]
-            yield batch.append_column("stored", pa.array(found, pa.string()))
-
-    listing = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
-    listing = listing.select("path", F.col("_metadata.file_path").alias("uri"))
-    inspected = listing.mapInArrow(inspect, "path string, uri string, stored string")
-    deviating = defaultdict(list)
-    for file in inspected.where(F.col("stored") != _ddl(declared, {})).collect():
-        deviating[file.stored].append((file.path, file.uri))
-    return deviating
-
+def _deviates(stored: pa.Schema, wanted: pa.Schema) -> bool:
+    def is_inferred(kind: pa.DataType) -> bool:
+        return pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_null(kind)
 
-def _ddl(declared: Mapping[str, str], stored: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {stored.get(name, data_type)}" for name, data_type in declared.items())
+    return any(f.name in wanted.names and is_inferred(f.type) and f.type != wanted.field(f.name).type for f in stored)
 
 
-def _stored_types(path: str, uri: str) -> dict[str, str]:
+def _open(path: str, uri: str) -> pyarrow.parquet.ParquetFile:
     if path.startswith("file:"):
         filesystem, name = pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
     else:
         filesystem, name = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    footer = pyarrow.parquet.read_schema(name, filesystem=filesystem)
-    return {field.name: _READ_AS[str(field.type)] for field in footer if str(field.type) in _READ_AS}
+    return pyarrow.parquet.ParquetFile(name, filesystem=filesystem, coerce_int96_timestamp_unit="us")
