@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from wakeline.operators import segments, windows
 from wakeline.operators.ingest import dedup_reports
 from wakeline.operators.joins import KeySet
 from wakeline.operators.model_data import split_windows
+from wakeline.plans import preprocess, profile
 from wakeline.plans.model_data import read_windows
 from wakeline.queries import browsing, flight_events, inputs
+from wakeline.sources import mixed
 
 
 @pytest.fixture
@@ -38,6 +41,17 @@ def test_windows_and_segments_take_one_scan_one_shuffle_and_one_sort(spark, awkw
         assert "Python" not in text
 
 
+@pytest.mark.parametrize(("job", "most_scans"), [(profile.profile_lake, 8), (preprocess.build_windows, 4)])
+def test_whole_jobs_scan_a_lake_with_cut_tracks_only_a_few_times(
+    spark, awkward_dir, tmp_path, monkeypatch, as_if_huge, job, most_scans
+):
+    reports, rows_read = inputs.reports(spark, awkward_dir), spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(mixed, "read_table", lambda *_: reports.where(tally()))
+    job(spark, inputs.path(awkward_dir, "reports"), tmp_path)
+    assert 0 < rows_read.value <= most_scans * reports.count()
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, awkward_dir, plan):
     steps = operators(plan(dedup_reports(inputs.reports(spark, awkward_dir))))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")

@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 from wakeline.operators.folds import running_sum
 from wakeline.operators.quantiles import QUARTILES, interpolate
 from wakeline.operators.slices import Slices
-from wakeline.workspace import materialize
+from wakeline.workspace import materialize_counted
 
 _NEGLIGIBLE_DENSITY = 1e-15
 
 
 class Distribution:
-    """The non-null values of a column, counted once per distinct value and ready for several views."""
+    """The non-null values of a column of whole numbers, counted once per distinct value and ready for several views.
 
-    def __init__(self, df: DataFrame, column: str):
-        value = F.col(column).cast("double").alias("value")
-        self.counts = materialize(df.select(value).dropna().groupBy("value").count())
-        n = F.sum("count")
-        totals = self.counts.agg(n, F.min("value"), F.max("value"), F.sum(F.col("count") * F.col("value")) / n)
-        size, self.low, self.high, self.mean = totals.first()
-        self.n = size or 0
+    The column ``weight``, if given, says how often each row's value occurs.
+    """
+
+    def __init__(self, df: DataFrame, column: str, weight: str | None = None):
+        value, count = F.col("value"), F.col("count")
+        counts = df.groupBy(F.col(column).cast("double").alias("value")).agg(F.sum(weight or F.lit(1)).alias("count"))
+        totals = F.sum(count), F.sum(count * value.cast("long")), F.min(value), F.max(value)
+        self.counts, self._n_values, size, total, self.low, self.high = materialize_counted(counts.dropna(), *totals)
+        self.n, self.total = size or 0, total or 0
+        self.mean = total / size if size else None
 
     @cached_property
     def std(self) -> float | None:
@@ -35,7 +38,8 @@ class Distribution:
 
     def describe(self) -> DataFrame:
         """One row with the count, mean, sample deviation, range and exact quartiles."""
-        ranked = Slices.of(self.counts, [], ["value"]).accumulate({"so_far": running_sum(F.col("count"))}).rows()
+        in_order = Slices.of(self.counts, [], ["value"], n_rows=self._n_values)
+        ranked = in_order.accumulate({"so_far": running_sum(F.col("count"))}).rows()
         return ranked.agg(
             F.lit(self.n).cast("long").alias("n"),
             F.lit(self.mean).cast("double").alias("mean"),

@@ -63,20 +63,31 @@ def geo_bounds(reports: DataFrame) -> DataFrame:
 
 def mean_intervals(reports: DataFrame) -> DataFrame:
     """Each aircraft's mean seconds between reports. Gaps add up to the time span, so nothing is sorted."""
-    mean = F.try_divide(seconds_between(F.min("ts"), F.max("ts")), F.count("*") - 1)
-    return reports.groupBy("icao24").agg(F.count("*").alias("n_reports"), mean.alias("mean_interval_s"))
+    times = {"first_ts": F.col("ts"), "last_ts": F.col("ts")}
+    return mean_intervals_of(reports.withColumns({"n_reports": F.lit(1), **times}))
 
 
-def headline(reports: DataFrame) -> DataFrame:
-    """One row with the main figures of a lake."""
-    totals = reports.agg(
+def mean_intervals_of(visits: DataFrame) -> DataFrame:
+    """The table of ``mean_intervals`` from that of ``cell_visits``."""
+    mean = F.try_divide(seconds_between(F.min("first_ts"), F.max("last_ts")), F.sum("n_reports") - 1)
+    return visits.groupBy("icao24").agg(F.sum("n_reports").alias("n_reports"), mean.alias("mean_interval_s"))
+
+
+def report_totals(reports: DataFrame, *more: Column) -> DataFrame:
+    """One row with the headline figures that need no grouping by aircraft, and any further aggregates."""
+    return reports.agg(
         F.count_distinct("batch_id").alias("n_files"),
         F.count("*").alias("n_reports"),
         *_extreme_figures(limits.EXTREME_VERTICAL_RATE, limits.EXTREME_ACCELERATION),
         *_bound_figures(),
+        *more,
     )
+
+
+def headline(totals: DataFrame, per_aircraft: DataFrame) -> DataFrame:
+    """One row with the main figures of a lake, from its ``report_totals`` and ``mean_intervals``."""
     busiest_first = F.struct(-F.col("n_reports"), "icao24")
-    aircraft = mean_intervals(reports).agg(
+    aircraft = per_aircraft.agg(
         *_density_figures(limits.RICH_AIRCRAFT_ROWS),
         F.min_by("icao24", busiest_first).alias("busiest_icao24"),
         F.min_by("mean_interval_s", busiest_first).alias("busiest_mean_interval"),
@@ -112,7 +123,18 @@ def grid_cell(cell_deg: float = 1.0) -> list[Column]:
     return [F.floor(F.col(axis) / cell_deg).alias(f"{axis}_cell") for axis in ("lon", "lat")]
 
 
+def cell_visits(reports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+    """The number and the time span of each aircraft's reports in each grid cell."""
+    visits = reports.groupBy(*grid_cell(cell_deg), "icao24")
+    return visits.agg(F.count("*").alias("n_reports"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
 def geo_density(reports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
     """Reports and distinct aircraft per grid cell."""
-    cells = reports.groupBy(*grid_cell(cell_deg))
-    return cells.agg(F.count("*").alias("n_reports"), F.count_distinct("icao24").alias("n_aircraft"))
+    return geo_density_of(cell_visits(reports, cell_deg))
+
+
+def geo_density_of(visits: DataFrame) -> DataFrame:
+    """The table of ``geo_density`` from that of ``cell_visits``."""
+    cells = visits.groupBy("lon_cell", "lat_cell")
+    return cells.agg(F.sum("n_reports").alias("n_reports"), F.count("icao24").alias("n_aircraft"))

@@ -12,7 +12,7 @@ from wakeline.functions.times import utc_date
 from wakeline.operators.cleaning import clean_reports, plausible_altitude, plausible_velocity
 from wakeline.operators.folds import first_after, last_before, rows_since, running_count
 from wakeline.operators.slices import Slices
-from wakeline.operators.tracks import as_tracks, gap_seconds
+from wakeline.operators.tracks import as_tracks, gap_seconds, with_intervals
 from wakeline.schemas import DELTAS, SEGMENT_KEY
 from wakeline.sources.tables import small_table
 
@@ -91,6 +91,15 @@ def segment_lengths(reports: DataFrame, max_gap: int = limits.STRICT_GAP_S) -> D
     return segments.rows().groupBy(*SEGMENT_KEY).agg(F.count("*").alias("n_reports"))
 
 
+def gaps_and_segment_lengths(
+    reports: DataFrame, max_gap: int = limits.STRICT_GAP_S, n_rows: int | None = None
+) -> DataFrame:
+    """From one sort: ``n_reports`` per ``interval_s``, and in rows without one, per segment of ``segment_lengths``."""
+    segments = segment_tracks(with_intervals(as_tracks(reports, n_rows=n_rows)), max_gap, split_on_ground=False)
+    groups = segments.rows().groupingSets([SEGMENT_KEY, ["interval_s"]], *SEGMENT_KEY, "interval_s")
+    return groups.agg(F.count("*").alias("n_reports")).dropna("all", subset=["segment_id", "interval_s"])
+
+
 def window_count(rows: Column, size: Column | int) -> Column:
     """How many sliding windows of ``size`` fit in a segment of ``rows``."""
     return F.greatest(rows - size + 1, F.lit(0))

@@ -37,6 +37,11 @@ def summarize_features(df: DataFrame, features: Sequence[str], quantiles: Mappin
 
 def column_overview(df: DataFrame) -> DataFrame:
     """The place and type of every column, and how many of its values are present and null."""
+    return df.agg(overview_entries(df).alias("entries")).select(F.inline("entries"))
+
+
+def overview_entries(df: DataFrame) -> Column:
+    """The rows of ``column_overview`` as one aggregate, to be taken together with others."""
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -44,11 +49,11 @@ def column_overview(df: DataFrame) -> DataFrame:
             F.lit(data_type).alias("data_type"),
             F.count("*").alias("n_rows"),
             F.count(name).alias("n_present"),
+            (F.count("*") - F.count(name)).alias("n_null"),
         )
         for index, (name, data_type) in enumerate(df.dtypes)
     ]
-    overview = df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-    return overview.withColumn("n_null", F.col("n_rows") - F.col("n_present"))
+    return F.array(*entries)
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> DataFrame:

@@ -7,12 +7,13 @@ from wakeline import schemas
 from wakeline.operators import profile, sketches, statistics
 from wakeline.operators.distributions import Distribution
 from wakeline.operators.quantiles import QUARTILES
-from wakeline.operators.segments import segment_lengths
-from wakeline.operators.tracks import aircraft_track, records_per_aircraft, sampling_intervals
+from wakeline.operators.segments import gaps_and_segment_lengths
+from wakeline.operators.tracks import aircraft_track
 from wakeline.sources import files
 from wakeline.sources.lake import read_reports
+from wakeline.sources.mixed import with_reports
 from wakeline.sources.tables import store
-from wakeline.workspace import materialize, run_together, scratch_space
+from wakeline.workspace import materialize, materialize_counted, run_together, scratch_space
 
 LENGTH_BINS = 50
 INTERVAL_BINS = 100
@@ -21,36 +22,60 @@ INTERVAL_BINS = 100
 def profile_lake(spark: SparkSession, lake: str, output: str) -> DataFrame:
     """Store column statistics, distributions and a traffic map of a lake, and return its headline row."""
     files.require_apart(spark, lake, output)
-    reports = read_reports(spark, lake)
+    with scratch_space(spark):
+        return with_reports(spark, lake, lambda reports: _store_profile(reports, output))
+
+
+def _store_profile(reports: DataFrame, output: str) -> DataFrame:
+    """Tables that need the same pass over the reports share it. The tracks are sorted once."""
+    spark = reports.sparkSession
 
     def keep(name: str, table: DataFrame) -> DataFrame:
         return store(table.coalesce(1), files.join(output, name))
 
     def keep_statistics() -> None:
-        # One search for quantiles serves all three tables.
         quantiles = QUARTILES | statistics.TAILS
         summary = materialize(statistics.summarize_features(reports, schemas.MEASUREMENTS, quantiles))
         keep("column_statistics", statistics.description_of(summary))
         keep("tail_quantiles", statistics.tails_of(summary.where(F.col("feature").isin(*schemas.RATES))))
         keep("box_stats", statistics.box_stats(reports, summary=summary))
 
-    def keep_distribution(name: str, values: DataFrame, column: str, bins: int) -> None:
-        distribution = Distribution(values, column)
-        keep(f"{name}_histogram", distribution.histogram(bins))
-        keep(f"{name}_density", distribution.density_curve())
+    def keep_distribution(name: str, distribution: Distribution, bins: int) -> None:
+        run_together(
+            spark,
+            lambda: keep(f"{name}_summary", distribution.describe()),
+            lambda: keep(f"{name}_histogram", distribution.histogram(bins)),
+            lambda: keep(f"{name}_density", distribution.density_curve()),
+        )
 
-    with scratch_space(spark):
-        headline, *_ = run_together(
+    def keep_track_shapes(n_reports: int) -> None:
+        counts = materialize(gaps_and_segment_lengths(reports, n_rows=n_reports))
+        lengths = counts.where(F.col("interval_s").isNull())
+        run_together(
             spark,
-            lambda: keep("headline", profile.headline(reports)),
-            keep_statistics,
-            lambda: keep_distribution("sequence_length", records_per_aircraft(reports), "n_reports", LENGTH_BINS),
-            lambda: keep_distribution("interval", sampling_intervals(reports), "interval_s", INTERVAL_BINS),
-            lambda: keep_distribution("segment_length", segment_lengths(reports), "n_reports", LENGTH_BINS),
-            lambda: keep("column_overview", statistics.column_overview(reports.select(*schemas.OBSERVATION.names))),
-            lambda: keep("geo_density", profile.geo_density(reports)),
+            lambda: keep_distribution("interval", Distribution(counts, "interval_s", "n_reports"), INTERVAL_BINS),
+            lambda: keep_distribution("segment_length", Distribution(lengths, "n_reports"), LENGTH_BINS),
         )
-    return headline
+
+    def keep_aircraft_tables() -> DataFrame:
+        visits, _, n_reports = materialize_counted(profile.cell_visits(reports), F.sum("n_reports"))
+        per_aircraft = materialize(profile.mean_intervals_of(visits))
+        run_together(
+            spark,
+            lambda: keep_track_shapes(n_reports or 0),
+            lambda: keep("geo_density", profile.geo_density_of(visits)),
+            lambda: keep_distribution("sequence_length", Distribution(per_aircraft, "n_reports"), LENGTH_BINS),
+        )
+        return per_aircraft
+
+    def keep_overview() -> DataFrame:
+        entries = statistics.overview_entries(reports.select(*schemas.OBSERVATION.names))
+        totals = materialize(profile.report_totals(reports, entries.alias("entries")))
+        keep("column_overview", totals.select(F.inline("entries")))
+        return totals.drop("entries")
+
+    totals, per_aircraft, _ = run_together(spark, keep_overview, keep_aircraft_tables, keep_statistics)
+    return keep("headline", profile.headline(totals, per_aircraft))
 
 
 def count_aircraft(spark: SparkSession, lake: str, summaries: str) -> DataFrame:
