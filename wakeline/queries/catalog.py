@@ -8,13 +8,17 @@ from wakeline.queries import (
     flight_events,
     learning,
     live,
+    poll_files,
     preprocessing,
     profiling,
     storage,
     training_sets,
 )
 
-_TOPICS = (collection, storage, preprocessing, training_sets, browsing, profiling, flight_events, learning, live)
+_TOPICS = (
+    *(collection, storage, poll_files, preprocessing, training_sets),
+    *(browsing, profiling, flight_events, learning, live),
+)
 
 QUERIES = {
     name: function

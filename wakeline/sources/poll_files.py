@@ -1,44 +1,120 @@
-"""Lakes written by a single-machine collector with pandas: one file per poll, without key columns.
+"""Folders written by a single-machine collector with pandas: one small file per poll, without key columns.
 
-Such a file lies at ``y=YYYY/m=MM/d=DD/h=HH/batch_MMSS_<microseconds>.parquet`` by the collector's
-own clock, and holds the 13 observed columns with the time, named ``timestamp``, in nanoseconds.
+Such a file lies at ``y=YYYY/m=MM/d=DD/h=HH/batch_MMSS_<microseconds>.parquet`` by the collector's own clock. It
+holds the 13 observed columns, with the time named ``timestamp``, in whatever types pandas inferred for that poll.
+Spark reads the files' bytes and tasks decode them, so neither mixed types nor broken files stop a job.
 """
 
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from wakeline import schemas
-from wakeline.sources.mixed import read_mixed
+from wakeline.schemas import LONG, STRING
+from wakeline.sources import files
+from wakeline.sources.mixed import conform
+from wakeline.sources.tables import NoInputError, read_table
+from wakeline.workspace import materialize_counted
+
+log = logging.getLogger(__name__)
 
-_UNCHANGED = [name for name in schemas.OBSERVATION.names if name not in ("ts", "category")]
-_POLL_FILE = schemas.struct(schemas.report_columns(*_UNCHANGED), timestamp=schemas.LONG, category=schemas.LONG)
-_WRITTEN_AT = r"^.*/y=(\d{4})/m=(\d\d)/d=(\d\d)/h=(\d\d)/batch_(\d\d)(\d\d)_(\d{6})\.parquet$"
+_WRITTEN_AT = r"(?s)^(?:.*/)?y=(\d{4})/m=(\d\d)/d=(\d\d)/h=(\d\d)/batch_(\d\d)(\d\d)_(\d{6})\.parquet$"
+_COLUMNS = ["timestamp" if name == "ts" else name for name in schemas.OBSERVATION.names]
+_OBSERVATION = to_arrow_schema(schemas.OBSERVATION)
+_DECODED = schemas.struct(
+    path=STRING, n_bytes=LONG, error=STRING, types=ArrayType(STRING), rows=ArrayType(schemas.OBSERVATION)
+)
+_DECODED_ARROW = to_arrow_schema(_DECODED)
 
 
-def read_poll_files(spark: SparkSession, path: str, time_zone: str = "UTC") -> DataFrame:
-    """Poll files as reports. A file's name gives ``snapshot_time`` and ``batch_id``, its row order ``seq``.
+def read_poll_folder(spark: SparkSession, source: str) -> DataFrame:
+    """The ``path`` and ``content`` of the files below a collector's folder.
 
-    ``time_zone`` is that of the collector's clock. A file with another kind of name is an error.
+    A ``source`` whose name ends in ``.parquet`` is taken as an archive: a table that has these two columns.
     """
-    file = F.col("file.file_path")
-    local_time = F.regexp_replace(file, _WRITTEN_AT, f"$1-$2-$3 $4:$5:$6.$7 {time_zone}")
-    misnamed = F.raise_error(F.concat(F.lit("Not the path of a poll file: "), file))
-    written_at = F.when(file.rlike(_WRITTEN_AT), local_time.cast("timestamp")).otherwise(misnamed)
-    derived = {
-        "batch_id": F.unix_micros(written_at),
-        "seq": F.col("file.row_index").cast("int"),
-        "snapshot_time": F.unix_seconds(written_at),
-        "ts": _from_ticks(F.col("timestamp")),
-        "category": F.col("category").cast("int"),
-    }
-    polls = read_mixed(spark, path, _POLL_FILE, with_metadata=True)
-    return polls.withColumns(derived).select(*schemas.REPORT.names)
-
-
-def _from_ticks(ticks: Column) -> Column:
-    """Newer pandas keeps milli- or microseconds. For any date after 1973 the size tells the unit."""
-    return (
-        F.when(ticks < 10**14, F.timestamp_millis(ticks))
-        .when(ticks < 10**17, F.timestamp_micros(ticks))
-        .otherwise(F.timestamp_micros(F.call_function("div", ticks, F.lit(1000))))
-    )
+    if str(source).endswith(".parquet"):
+        return read_table(spark, source).select("path", "content")
+    if not files.has_data_files(spark, source):
+        raise NoInputError(f"No data files found at {source}.")
+    found = spark.read.load(str(source), format="binaryFile", recursiveFileLookup=True)
+    # The scan passes over files of length 0, which only its listing shows.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
+    contents = found.select(_decoded_path("_metadata.file_path"), "content")
+    empty = listed.select(_decoded_path("uri")).join(contents.select("path"), "path", "left_anti")
+    return contents.unionByName(empty, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class PollFiles:
+    """A collector's data files, decoded once. ``table`` has a row per file, with an ``error`` or its ``rows``."""
+
+    table: DataFrame
+    n_found: int
+    n_readable: int
+    n_rows: int
+
+    @classmethod
+    def read(cls, spark: SparkSession, source: str, time_zone: str = "UTC") -> Self:
+        """Decode the files that end in ``.parquet``. ``time_zone`` is that of the collector's clock.
+
+        A file is unreadable if it is lost or broken, lacks a column, or has a path that names no time.
+        """
+        found = read_poll_folder(spark, source).where(F.col("path").endswith(".parquet"))
+        decoded = found.mapInArrow(_decode_files, _DECODED)
+        local_time = F.regexp_replace("path", _WRITTEN_AT, f"$1-$2-$3 $4:$5:$6.$7 {time_zone}")
+        timed = decoded.withColumn("written_at", local_time.try_cast("timestamp"))
+        misnamed = F.when(F.col("written_at").isNull(), "The path names no time.")
+        readable = F.col("error").isNull()
+        totals = F.count_if(readable), F.zeroifnull(F.sum(F.when(readable, F.size("rows"))))
+        polls = cls(*materialize_counted(timed.withColumn("error", F.coalesce("error", misnamed)), *totals))
+        log.info("Found %d poll files; %d readable ones hold %d rows.", polls.n_found, polls.n_readable, polls.n_rows)
+        return polls
+
+    def readable(self, first_id: int = 0) -> DataFrame:
+        """The readable files with a ``batch_id``: ``first_id`` plus the epoch microsecond that the path names."""
+        return self.table.where(F.col("error").isNull()).withColumn("batch_id", F.unix_micros("written_at") + first_id)
+
+    def unreadable(self) -> DataFrame:
+        """The other files, with their size and the ``error``."""
+        return self.table.where(F.col("error").isNotNull()).select("path", "n_bytes", "error")
+
+    def reports(self, first_id: int = 0) -> DataFrame:
+        """All rows as reports. A file's path gives ``snapshot_time`` and ``batch_id``, its row order ``seq``."""
+        arrival = F.unix_seconds("written_at").alias("snapshot_time")
+        rows = self.readable(first_id).select("batch_id", arrival, F.posexplode("rows").alias("seq", "row"))
+        return rows.select("batch_id", "seq", "snapshot_time", "row.*")
+
+    def stored_types(self) -> DataFrame:
+        """How many readable files store each column in which type."""
+        types = F.explode(F.map_from_arrays(F.lit(_COLUMNS), "types")).alias("column_name", "stored_type")
+        return self.readable().select(types).groupBy("column_name", "stored_type").agg(F.count("*").alias("n_files"))
+
+
+def _decoded_path(uri: str) -> Column:
+    """A URI's path, which scans and listings spell alike."""
+    path = F.regexp_replace(uri, r"^[\w.+-]+:(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"].fill_null(b""), strict=True):
+            rows, types, error = _OBSERVATION.empty_table(), None, None
+            try:
+                stored = pyarrow.parquet.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+                stored = stored.select(_COLUMNS).rename_columns(_OBSERVATION.names)
+                rows, types = conform(stored, _OBSERVATION), [str(kind) for kind in stored.schema.types]
+            except (pa.ArrowException, OSError, KeyError) as problem:
+                error = str(problem)
+            fields = pa.StructArray.from_arrays([column.combine_chunks() for column in rows], fields=_OBSERVATION)
+            nested = pa.ListArray.from_arrays(np.array([0, len(rows)], np.int32), fields)
+            yield pa.record_batch([[path], [content.as_buffer().size], [error], [types], nested], _DECODED_ARROW)
