@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from wakeline import schemas
 
@@ -26,6 +26,7 @@ TABLES = {
     "track_windows": STORED_WINDOW,
     "saved_scaler": SAVED_SCALER,
     "watchlist": schemas.WATCHLIST,
+    "poll_files": schemas.struct(path=schemas.STRING, content=BinaryType()),
 }
 
 
@@ -74,10 +75,20 @@ def write_file(path, rows, schema=schemas.REPORT):
     return str(path)
 
 
+def saved_detector(hidden=3, threshold=2.0):
+    """An autoencoder with random weights, as a table of one row."""
+    rng, gates = random.Random(0), 4 * hidden
+    sizes = {"encoder_w": gates * 10, "encoder_u": gates * hidden, "encoder_b": gates, "output_b": 10}
+    sizes |= {"decoder_w": gates * hidden, "decoder_u": gates * hidden, "decoder_b": gates, "output_w": 10 * hidden}
+    weights = {name: [rng.gauss(0, 0.5) for _ in range(size)] for name, size in sizes.items()}
+    return pa.Table.from_pylist([{"hidden": hidden, "threshold": threshold} | weights])
+
+
 def write_tables(folder, **rows):
-    """A data folder with every table; those not given are empty."""
+    """A data folder with every table; those not given are empty, but for the saved detector."""
     for name, schema in TABLES.items():
         write_file(Path(folder) / f"{name}.parquet", rows.get(name, []), schema)
+    pq.write_table(saved_detector(), Path(folder) / "saved_detector.parquet")
     return str(folder)
 
 

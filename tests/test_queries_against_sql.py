@@ -53,7 +53,12 @@ class TestOnAwkwardTablesCutIntoSlices(TestOnSampleTables):
 
 class TestOnEmptyTables:
     settings = {}
-    rows_without_input = {"sigma_clipped_limits": 3, "approx_tail_quantiles": 12}
+    rows_without_input = {
+        "sigma_clipped_limits": 3,
+        "approx_tail_quantiles": 12,
+        "profile_poll_files": 4,
+        "evaluate_detector": 3,
+    }
 
     @pytest.fixture(scope="class")
     @staticmethod

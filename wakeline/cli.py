@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.plans import backfill, end_to_end, learning, maintenance, model_data, preprocess, profile
+from wakeline.plans import backfill, end_to_end, learning, maintenance, model_data, poll_files, preprocess, profile
 from wakeline.queries.catalog import QUERIES
 from wakeline.session import build_session
+from wakeline.sources.mixed import is_type_mismatch
 from wakeline.sources.tables import NoInputError
 from wakeline.streaming import aircraft_state, alerts, collector, scoring, segments, totals, traffic, windows
 from wakeline.streaming.runner import Pace
@@ -34,7 +35,9 @@ JOBS: dict[str, Callable] = {
     "backfill": backfill.backfill_reports,
     "extract-vectors": backfill.extract_vectors,
     "quarantine": backfill.quarantine_vectors,
-    "import-polls": maintenance.import_poll_files,
+    "import-polls": poll_files.import_poll_files,
+    "profile-polls": poll_files.profile_poll_files,
+    "poll-windows": poll_files.preprocess_poll_files,
     "deduplicate": maintenance.deduplicate_lake,
     "merge": maintenance.merge_reports,
     "repair-rates": maintenance.repair_rates,
@@ -47,6 +50,7 @@ JOBS: dict[str, Callable] = {
     "resample": preprocess.resample_stage,
     "windows": preprocess.build_windows,
     "refresh-windows": preprocess.refresh_windows,
+    "compact-windows": preprocess.compact_windows,
     "grid-windows": preprocess.build_grid_windows,
     "model-data": model_data.prepare_model_data,
     "fit-scaler": model_data.fit_scaler,
@@ -55,6 +59,8 @@ JOBS: dict[str, Callable] = {
     "fit-baseline": learning.fit_reconstruction_detector,
     "train": learning.train_sequence_model,
     "score": learning.score_windows,
+    "incidents": learning.find_incidents,
+    "evaluate": learning.evaluate_detector,
     "fit-forecast": learning.fit_forecaster,
     "fit-regimes": learning.fit_flight_regimes,
     "infer-categories": learning.infer_categories,
@@ -89,7 +95,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name, choices=_CHOICES.get(parameter.name))
     elif kind is Pace:
         command.add_argument("--interval", help='keep running at a pace like "30 seconds"; else catch up and stop')
-        command.add_argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")
+        command.add_argument("--batch-s", type=int, help="the most seconds of server time in one micro-batch")
     elif kind in (int, float, str):
         many = "+" if typing.get_origin(parameter.annotation) is Sequence else None
         command.add_argument(flag, type=kind, nargs=many, default=parameter.default, help="default: %(default)s")
@@ -104,7 +110,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     try:
         if "interval" in arguments:
-            pace = Pace(arguments.pop("interval"), arguments.pop("files_per_batch"))
+            pace = Pace(arguments.pop("interval"), arguments.pop("batch_s"))
             job(spark, pace=pace, **arguments).awaitTermination()
         else:
             with scratch_space(spark):
@@ -112,4 +118,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except NoInputError as error:
         log.error("%s", error)
         return 1
+    except Exception as error:
+        if not is_type_mismatch(error):
+            raise
+        log.error("The input files differ in their column types. Convert them with compact or import-polls first.")
+        return 1
     return 0

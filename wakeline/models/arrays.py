@@ -35,6 +35,15 @@ def row_scores(score: Callable[[np.ndarray], np.ndarray], arrays: Column) -> Col
     return F.arrow_udf(score_batch, "double")(arrays)
 
 
+def row_vectors(describe: Callable[[np.ndarray], np.ndarray], arrays: Column) -> Column:
+    """As ``row_scores``, with a list of numbers per row."""
+
+    def describe_batch(batch: pa.Array) -> pa.Array:
+        return to_lists(describe(to_numpy(batch)))
+
+    return F.arrow_udf(describe_batch, "array<double>")(arrays)
+
+
 def sum_vectors(vectors: DataFrame) -> np.ndarray:
     """The element-wise sum of column ``vector``; of length 0 without rows."""
     sums = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col").alias("total"))

@@ -8,15 +8,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.models.arrays import row_scores
+from wakeline.models.arrays import row_scores, row_vectors
+from wakeline.models.autoencoder import Autoencoder
 from wakeline.models.reconstruction import PrincipalComponents
 from wakeline.models.sequence import Lstm
 from wakeline.models.storage import load_parameters, save_parameters
 from wakeline.operators.model_data import TRAIN
 from wakeline.operators.quantiles import summarize
 from wakeline.operators.scaling import Scaler
+from wakeline.schemas import MODEL_FEATURES
 
-_MODEL_KINDS = {kind.__name__: kind for kind in (PrincipalComponents, Lstm)}
+_MODEL_KINDS = {kind.__name__: kind for kind in (PrincipalComponents, Lstm, Autoencoder)}
 # A score must pass the threshold by more than floating-point noise.
 _MARGIN = 1e-9
 
@@ -26,13 +28,21 @@ class Detector:
     """Without a threshold, as after fitting on no windows, nothing is an anomaly."""
 
     scaler: Scaler
-    model: PrincipalComponents | Lstm
+    model: PrincipalComponents | Lstm | Autoencoder
     threshold: float | None = None
 
     def score(self, windows: DataFrame) -> DataFrame:
         """Replace the unscaled ``steps`` by the window's ``score``."""
         return windows.withColumn("score", row_scores(self.model.score, self.scaler.matrix())).drop("steps")
 
+    def explain(self, windows: DataFrame) -> DataFrame:
+        """As ``score``, with each feature's sum of squared ``errors``. The model must be an autoencoder."""
+        if not isinstance(self.model, Autoencoder):
+            raise ValueError("Only an autoencoder's score can be split by feature.")
+        explained = windows.withColumn("errors", row_vectors(self.model.feature_errors, self.scaler.matrix()))
+        total = F.aggregate("errors", F.lit(0.0), lambda so_far, error: so_far + error)
+        return explained.withColumn("score", total / (F.size("errors") * F.size("steps"))).drop("steps")
+
     def flag(self, scored: DataFrame) -> DataFrame:
         """Add ``is_anomaly`` to scored windows."""
         above = F.lit(False) if self.threshold is None else F.col("score") - self.threshold > _MARGIN
@@ -51,6 +61,15 @@ class Detector:
         model = _MODEL_KINDS[stored["kind"]](**{name: np.array(values) for name, values in stored["model"].items()})
         return cls(Scaler.from_lists(stored["scaler"]), model, stored["threshold"])
 
+    @classmethod
+    def from_table(cls, saved: DataFrame, scaler: Scaler) -> Detector:
+        """An autoencoder kept as one row of ``hidden``, ``threshold`` and flat lists of weights."""
+        rows = saved.take(2)
+        if len(rows) != 1:
+            raise ValueError("A saved detector must have exactly one row.")
+        weights = rows[0].asDict()
+        return cls(scaler, Autoencoder.from_flat(weights, weights["hidden"], len(MODEL_FEATURES)), weights["threshold"])
+
 
 def training_threshold(scored: DataFrame, quantile: float = 0.99) -> float | None:
     """The exact quantile of the scores in the training ``split``; None if there are none."""

@@ -1,12 +1,13 @@
 """Jobs that fit a model on training data, store it for reuse, and apply it."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import limits
-from wakeline.models import forecast
+from wakeline.models import forecast, review
 from wakeline.models.categories import CategoryModel, flight_profiles
 from wakeline.models.detector import Detector, training_threshold
 from wakeline.models.reconstruction import fit_components
@@ -21,9 +22,11 @@ from wakeline.plans.model_data import load_scaler, read_windows
 from wakeline.schemas import MODEL_FEATURES
 from wakeline.sources import files
 from wakeline.sources.lake import read_reports
-from wakeline.sources.tables import store
+from wakeline.sources.tables import read_table, store
 from wakeline.workspace import materialize, scratch_space
 
+log = logging.getLogger(__name__)
+
 UNLABELLED = "unlabelled"
 
 
@@ -65,12 +68,43 @@ def _calibrate(detector: Detector, split: Split, output: str) -> DataFrame:
     return detector.flag(scored)
 
 
-def score_windows(spark: SparkSession, windows: str, model: str, output: str) -> DataFrame:
-    """Score and flag stored windows with a detector that was fitted earlier."""
-    for source in (windows, model):
+def load_detector(spark: SparkSession, model: str, scaler: str | None = None) -> Detector:
+    """The detector in a model folder or, given its saved ``scaler``, an autoencoder that is kept as a table."""
+    if scaler:
+        detector = Detector.from_table(read_table(spark, model), load_scaler(spark, scaler))
+    else:
+        detector = Detector.load(spark, model)
+    if lacking := detector.scaler.lacking():
+        log.warning("The scaler lacks the features %s, which count as missing.", lacking)
+    return detector
+
+
+def score_windows(spark: SparkSession, windows: str, model: str, output: str, scaler: str | None = None) -> DataFrame:
+    """Score and flag stored windows with a detector that was fitted earlier; a table of weights needs its scaler."""
+    rows, detector = _read_for_review(spark, windows, model, output, scaler)
+    return store(detector.flag(detector.score(rows)), output)
+
+
+def find_incidents(spark: SparkSession, windows: str, model: str, scaler: str, output: str) -> DataFrame:
+    """Join the overlapping windows that a saved autoencoder flags into incidents, each with its main feature."""
+    with scratch_space(spark):
+        return store(review.anomaly_incidents(*_read_for_review(spark, windows, model, output, scaler)), output)
+
+
+def evaluate_detector(
+    spark: SparkSession, windows: str, model: str, output: str, scaler: str | None = None
+) -> DataFrame:
+    """Measure a saved detector's precision and recall on dives, surges and spirals planted in all windows."""
+    with scratch_space(spark):
+        return store(review.evaluate_detector(*_read_for_review(spark, windows, model, output, scaler)), output)
+
+
+def _read_for_review(
+    spark: SparkSession, windows: str, model: str, output: str, scaler: str | None
+) -> tuple[DataFrame, Detector]:
+    for source in filter(None, (windows, model, scaler)):
         files.require_apart(spark, source, output)
-    detector = Detector.load(spark, model)
-    return store(detector.flag(detector.score(read_windows(spark, windows))), output)
+    return read_windows(spark, windows), load_detector(spark, model, scaler)
 
 
 def fit_forecaster(spark: SparkSession, windows: str, output: str) -> DataFrame:

@@ -25,6 +25,22 @@ def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.select("window_id", "icao24", "window_start", "window_end", "score", "is_anomaly")
 
 
+def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every window with the saved scaler and autoencoder, without training."""
+    scores = learning.score_windows(spark, output=new_folder(spark, "scores"), **_saved_model(data_dir))
+    return scores.select("window_id", "icao24", "window_start", "window_end", "score", "is_anomaly")
+
+
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incident per chain of overlapping windows that the saved detector flags, with the feature most to blame."""
+    return learning.find_incidents(spark, output=new_folder(spark, "incidents"), **_saved_model(data_dir))
+
+
+def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved detector's precision, recall and area under the curve for each kind of planted fault."""
+    return learning.evaluate_detector(spark, output=new_folder(spark, "evaluation"), **_saved_model(data_dir))
+
+
 def next_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true and the predicted last altitude and speed of the test windows."""
     predictions = learning.fit_forecaster(spark, inputs.path(data_dir, "track_windows"), new_folder(spark, "model"))
@@ -40,3 +56,8 @@ def flight_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated and the predicted class of every aircraft with enough airborne reports."""
     return learning.infer_categories(spark, inputs.path(data_dir, "reports"), new_folder(spark, "model"))
+
+
+def _saved_model(data_dir: str) -> dict[str, str]:
+    tables = {"windows": "track_windows", "model": "saved_detector", "scaler": "saved_scaler"}
+    return {argument: inputs.path(data_dir, table) for argument, table in tables.items()}
