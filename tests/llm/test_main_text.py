@@ -57,7 +57,7 @@ def test_gradients_match_finite_differences():
         ("<p>un<b>believ</b>able <i>a</i> <i>b</i><br>next<P>last", ["unbelievable a b", "next", "last"]),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F600; 1 < 2\n\t x</p>", ["<b> &amp; é\U0001f600 1 < 2 x"]),
         ('<script>a = "</p>"</SCRIPT><!-- <p>no --><a title="a > b">yes</a></div><style>p{', ["yes"]),
-        ("<div>" * 50_000 + "deep<a href='", ["deep"]),
+        ("<div>" * 50_000 + f"deep&#{'9' * 5000};<a href='", ["deep\ufffd"]),
     ],
     ids=["inline", "references", "hidden", "deep"],
 )

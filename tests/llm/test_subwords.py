@@ -70,7 +70,7 @@ def test_asking_for_more_than_there_are_gives_each_segmentation_once(vocabulary)
 
 
 def test_odd_texts_make_an_exact_round_trip(spark, vocabulary, model_path):
-    texts = ["", None, "  a\tb\n\0 ", " " * 500, "漢字𠀀\U0001f600é", "<s> <0x41> ▁x", "ab" * 3000, prose(0, 60_000)]
+    texts = ["", None, "  a\tb\n\0 ", " " * 500_000, "漢字𠀀\U0001f600é", "<s> <0x41> ▁x", "ré" * 9000, prose(0, 60_000)]
     samples = sample_segmentations(documents(spark, texts), vocabulary, samples=3)
     rows = samples.withColumn("decoded", decode("ids", vocabulary)).toArrow().to_pylist()
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)

@@ -137,8 +137,9 @@ class _Retriever:
         for passage, target, cosine in self._candidates(passages):
             document, item = int(documents[passage]), int(self.item_of[target])
             start = int(words[passage] - self.item_word[target])
-            if shares := self._confirm(self.items[item], passages.terms(document), start):
-                best[document, item] = max(best.get((document, item), ()), (*shares, round(cosine, 3)))
+            known = best.get((document, item), ())
+            if known < (1, 1) and (shares := self._confirm(self.items[item], passages.terms(document), start)):
+                best[document, item] = max(known, (*shares, round(cosine, 3)))
         for (document, item), (lcs_share, answer_share, cosine) in best.items():
             yield document, self.items[item].item_id, cosine, lcs_share, answer_share
 

@@ -19,7 +19,7 @@ from wakeline.llm.lattice import Lattice
 
 # No Gumbel draw from a 52-bit uniform number is larger.
 _MAX_NOISE = 37.0
-_EXPANDED_STEPS = 48
+_FIRST_STRIDE = 32
 # A prefix follows path ``parent`` up to the byte ``position`` and takes ``edge`` there; the empty one has edge -1.
 _PREFIX = np.dtype([("row", "i8"), ("score", "f8"), ("parent", "i8"), ("position", "i8"), ("edge", "i8")])
 
@@ -98,8 +98,9 @@ class GumbelSearch:
         before = np.append(0, np.cumsum(lattice.log_prob.take(paths.edges)))
         rows, ceilings = best["row"], best["score"]
         steps = np.searchsorted(paths.positions, best["position"] + (best["edge"] >= 0))
+        stride = _FIRST_STRIDE
         while len(rows):
-            counts = np.minimum(paths.offsets[rows + 1] - steps, _EXPANDED_STEPS)
+            counts, stride = np.minimum(paths.offsets[rows + 1] - steps, stride), stride + stride // 2
             expanded = ranges(steps, counts)
             nodes = lattice.node[paths.positions[expanded]]
             degrees = lattice.first[nodes + 1] - lattice.first[nodes]

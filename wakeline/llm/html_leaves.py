@@ -73,6 +73,7 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(r"""\shidden(?![\w"'-])|display:\s*none""", re.IGNORECASE)
@@ -184,9 +185,9 @@ class Page:
             element.in_densest = element is densest or element.parent.in_densest
 
     def _add_text(self, raw: str, position: int) -> None:
-        text = html.unescape(raw)
+        text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         if not text or text.isspace():
-            self._space = " "
+            self._space = " " if text else self._space
             return
         depth = self._current.depth
         steps = self._last_depth - self._least_depth, depth - self._least_depth

@@ -13,6 +13,7 @@ from wakeline.llm.texts import Texts
 _SPACE_MARK = "▁"
 # Log probabilities are rounded to this step. Their sums are then exact, and so the same in any batch.
 _STEP = 2.0**-24
+MAX_UNIT_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -114,6 +115,7 @@ class LatticeBuilder:
         is_cut = np.ones(len(texts.data) + 1, bool)
         is_cut[1:-1] = ~self._glued.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
         is_cut[texts.offsets] = True
+        is_cut[_forced_cuts(texts.data, np.flatnonzero(is_cut))] = True
         cuts = np.flatnonzero(is_cut)
         encoded = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         units = Texts.of(encoded.dictionary)
@@ -176,3 +178,13 @@ class LatticeBuilder:
             shares[bounds[1:] - 1] = 1
             cumulative[edges] = shares
         return np.rint(log_prob / _STEP) * _STEP, cumulative
+
+
+def _forced_cuts(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Character boundaries that divide overlong units, such as a million spaces. A unit is worked byte by byte."""
+    extra = (np.diff(cuts) - 1) // MAX_UNIT_BYTES
+    long = np.flatnonzero(extra)
+    forced = np.repeat(cuts[long], extra[long]) + MAX_UNIT_BYTES * ranges(np.ones_like(long), extra[long])
+    while (inside := data[forced] >> 6 == 2).any():
+        forced -= inside
+    return forced

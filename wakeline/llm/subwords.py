@@ -43,7 +43,8 @@ def sample_segmentations(
     decode to the text). A larger ``alpha``, up to 1, favours the likeliest segmentation more.
 
     Draws depend only on ``doc_id``, ``seed`` and the text, so retries, other partitionings and repeated rows give
-    the same samples; a null id is a key like any other. An empty or null text has one sample without ids.
+    the same samples; a null id is a key like any other. An empty or null text has one sample without ids. A run
+    of over 4,096 bytes that pieces could span everywhere, like one of spaces, gets a token boundary that often.
     """
     if samples < 1 or not 0 <= alpha <= 1:
         raise ValueError("samples must be at least 1, and alpha between 0 and 1.")
