@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wakeline.llm.columns import valid_text
 from wakeline.llm.latent import STRIDE, Passages, fit_term_vectors
 from wakeline.llm.stages import checkpoint, without_ids
-from wakeline.llm.texts import ALPHANUMERIC, Texts, Words, chunks, valid_text
+from wakeline.llm.texts import ALPHANUMERIC, Texts, Words, chunks
 from wakeline.sources.tables import small_table
 
 MIN_ITEM_WORDS = 5

@@ -11,8 +11,8 @@ Only the texts of the splitters can be cut like that. Their runs are joined afte
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.llm.columns import text_or_empty
 from wakeline.llm.stages import checkpoint, shuffle_partitions
-from wakeline.llm.texts import text_or_empty
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _PREFIX_BYTES = 24
@@ -62,7 +62,7 @@ def _splitters(docs: DataFrame, content: Column) -> list[str]:
     """Evenly spaced keys of a sample whose size depends only on the number of ranges."""
     ranges = min(shuffle_partitions(docs), _MAX_RANGES)
     sample = docs.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(docs.count(), 1)), seed=0)
-    keys = sorted(sample.select(F.concat(_content_key(content), _id_key())).toArrow()[0].to_pylist())
+    keys = sorted(key for (key,) in sample.select(F.concat(_content_key(content), _id_key())).collect())
     return sorted({keys[len(keys) * cut // ranges] for cut in range(1, ranges)}) if keys else []
 
 

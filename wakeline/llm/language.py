@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import GOLDEN, count_distinct, mix, rows_of
-from wakeline.llm.texts import Texts, chunks, valid_text
+from wakeline.llm.columns import valid_text
+from wakeline.llm.texts import Texts, chunks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000

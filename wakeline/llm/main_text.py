@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.columns import valid_text
 from wakeline.llm.html_layouts import Layout, Parts
 from wakeline.llm.html_leaves import BIT, FURNITURE, VECTOR_SIZE, Page, leaf_vectors
 from wakeline.llm.sequence_labeller import SequenceLabeller
-from wakeline.llm.texts import chunks, valid_text
+from wakeline.llm.texts import chunks
 
 _MAX_TRAINING_BYTES = 200_000
 _MAX_TRAINING_LEAVES = 400

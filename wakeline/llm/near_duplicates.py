@@ -27,10 +27,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import GOLDEN, mix, offsets_of, run_heads, run_offsets, to_lists
+from wakeline.llm.columns import id_and_text
 from wakeline.llm.components import connected_components
 from wakeline.llm.divide_skip import divide_skip, inverted_lists
-from wakeline.llm.stages import SKEW_SAMPLE, KeyTable, checkpoint, frequent_keys, lookup, whole_groups, without_ids
-from wakeline.llm.texts import Texts, chunks, id_and_text
+from wakeline.llm.keys import SKEW_SAMPLE, KeyTable, frequent_keys, whole_groups
+from wakeline.llm.stages import checkpoint, lookup, without_ids
+from wakeline.llm.texts import Texts, chunks
 
 # A document weighs its shingles, but at least this many, when blocks are filled.
 _LEAST_WEIGHT = 8192

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.llm.columns import valid_text
 from wakeline.llm.stages import checkpoint, lookup
-from wakeline.llm.texts import valid_text
 
 TERM = "term"
 _LETTERS, _NOT_LETTERS = r"\p{L}+", r"\P{L}+"

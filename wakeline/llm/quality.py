@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import count_distinct, from_lists, mix, offsets_of, row_sums, rows_of, to_lists
+from wakeline.llm.columns import text_or_empty
 from wakeline.llm.linear import fit_logistic, sigmoid
-from wakeline.llm.texts import Texts, Words, chunk_bounds, chunks, text_or_empty
+from wakeline.llm.texts import Texts, Words, chunk_bounds, chunks
 from wakeline.llm.weak_labels import LabelModel
 
 THRESHOLD = 0.5

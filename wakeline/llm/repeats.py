@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import GOLDEN, from_lists, mix, offsets_of, ranges, run_heads, run_offsets
+from wakeline.llm.columns import id_and_text
+from wakeline.llm.keys import SKEW_SAMPLE, KeyTable, frequent_keys, whole_groups
 from wakeline.llm.run_index import RunIndex
-from wakeline.llm.stages import SKEW_SAMPLE, KeyTable, checkpoint, frequent_keys, whole_groups
-from wakeline.llm.texts import Texts, chunks, eight_bytes, id_and_text
+from wakeline.llm.stages import checkpoint
+from wakeline.llm.texts import Texts, chunks, eight_bytes
 from wakeline.operators.joins import broadcast_if_small
 
 _PIECE_WINDOWS = 8192

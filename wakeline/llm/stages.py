@@ -1,22 +1,12 @@
 """Building blocks for operators that take several passes over a corpus."""
 
-from collections.abc import Iterable, Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import run_heads
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.session import session_settings
 from wakeline.workspace import materialize
 
-# Frequent keys are looked for in this share of the rows. They steer the work, never the result.
-SKEW_SAMPLE = 1 / 32
-MAX_FREQUENT_KEYS = 500_000
-_MIN_SAMPLED_COUNT = 4
-
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and free the shuffle files behind it, which can be as large as the corpus."""
@@ -29,12 +19,6 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def frequent_keys(sampled: DataFrame, key: str) -> np.ndarray:
-    """The frequent values of an integer column of sampled rows, commonest first and at most ``MAX_FREQUENT_KEYS``."""
-    counts = sampled.groupBy(key).count().where(F.col("count") >= _MIN_SAMPLED_COUNT)
-    return counts.orderBy(F.desc("count"), key).limit(MAX_FREQUENT_KEYS).toArrow()[key].to_numpy()
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left join narrow rows with a table that has one row per key. The rows of a hot key are dealt over all tasks."""
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows))))
@@ -46,37 +30,3 @@ def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``. The ids are broadcast if a count allows it."""
     ids = checkpoint(dropped.select("doc_id").distinct())
     return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
-
-
-class KeyTable:
-    """Finds hashes in a list of them. Most misses cost one look at a table of their low bits."""
-
-    _MASK = (1 << 22) - 1
-
-    def __init__(self, keys: np.ndarray):
-        self._order = np.argsort(keys)
-        self._keys = keys[self._order]
-        self._maybe = np.zeros(self._MASK + 1, bool)
-        self._maybe[keys & self._MASK] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the hashes that are listed, and their places in the list."""
-        places = np.flatnonzero(self._maybe.take(hashes & self._MASK))
-        found = np.searchsorted(self._keys, hashes[places])
-        listed = self._keys.take(found, mode="clip") == hashes[places]
-        return places[listed], self._order[found[listed]]
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by ``keys`` anew, so that no group spans two. Groups must be of bounded size."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        heads = run_heads(*(batch[key].to_numpy() for key in keys))
-        heads[0] = bool(held) and any(held[-1][key][-1] != batch[key][0] for key in keys)
-        if heads.any():
-            last = np.flatnonzero(heads)[-1]
-            yield pa.concat_batches([*held, batch[:last]])
-            held, batch = [], batch[last:]
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)

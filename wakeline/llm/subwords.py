@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import from_lists, to_lists
+from wakeline.llm.columns import valid_text
 from wakeline.llm.gumbel_search import GumbelSearch
 from wakeline.llm.lattice import LatticeBuilder, Vocabulary
-from wakeline.llm.texts import Texts, chunks, valid_text
+from wakeline.llm.texts import Texts, chunks
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 _SAMPLE = (

@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import GOLDEN, mix, offsets_of
 
@@ -26,21 +24,6 @@ NOT_SPACE = ~byte_class(b" \t\n\v\f\r")
 ALPHANUMERIC = byte_class(value for value in range(256) if value >= 128 or chr(value).isalnum())
 
 
-def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null counts as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
-
-
-def valid_text(name: str = "text") -> Column:
-    """As ``text_or_empty``, with bytes that are not UTF-8 replaced, for operators that read characters."""
-    return F.make_valid_utf8(text_or_empty(name))
-
-
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that operators read."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-
-
 def chunk_bounds(column: pa.Array, max_bytes: int = 1 << 18, max_rows: int = 512) -> Iterator[slice]:
     """Consecutive stretches of rows that are small enough for the processor's cache, or one longer row."""
     offsets = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())

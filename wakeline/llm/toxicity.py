@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import GOLDEN, count_distinct, from_lists, row_sums, rows_of, to_lists
+from wakeline.llm.columns import valid_text
 from wakeline.llm.linear import fit_logistic, sigmoid
 from wakeline.llm.stages import checkpoint
-from wakeline.llm.texts import Texts, chunk_bounds, chunks, valid_text
+from wakeline.llm.texts import Texts, chunk_bounds, chunks
 
 NGRAM_LENGTHS = (4, 5, 6)
 THRESHOLD = 0.5
