@@ -33,6 +33,7 @@ from wakeline.llm.divide_skip import divide_skip, inverted_lists
 from wakeline.llm.keys import SKEW_SAMPLE, KeyTable, frequent_keys, whole_groups
 from wakeline.llm.stages import checkpoint, lookup, without_ids
 from wakeline.llm.texts import Texts, chunks
+from wakeline.operators.joins import broadcast_if_small
 
 # A document weighs its shingles, but at least this many, when blocks are filled.
 _LEAST_WEIGHT = 8192
@@ -101,7 +102,7 @@ def find_near_duplicates(docs: DataFrame, jaccard: Jaccard = Jaccard(), block_do
     alike = (F.first(name).alias(name) for name in ("size", "prefix"))
     distinct = sets.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
 
-    members = checkpoint(_shard_members(distinct, jaccard))
+    members = checkpoint(_shard_members(checkpoint(_shared_entries(distinct, jaccard)), jaccard))
     residents = checkpoint(_search(_deal_blocks(members, block_docs), texts, jaccard))
     links = residents.select("doc_id", "root")
     strays = residents.where(~F.col("reaches_pivot"))
@@ -164,31 +165,41 @@ def _with_shingle_totals(entries: DataFrame, **totals: Column) -> DataFrame:
     return rare.unionByName(frequent.join(F.broadcast(frequent_totals), "shingle"))
 
 
-def _shard_members(distinct: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Which documents go to which shard, with the largest partner that each could have there.
+def _shared_entries(distinct: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The prefix shingles that are in several prefixes, for the documents that have enough of them.
 
-    Of two linked sets, the smaller one still reaches its own size at the first shingle that they share.
-    A shingle without such a set is dropped, as is a set that is too large or too small for all of them.
+    ``reach`` is the largest partner that a document can have, given its unshared shingles up to that one.
     """
-    size, reach, is_shared = F.col("size"), F.col("reach"), F.col("holders") > 1
+    size, document = F.col("size"), Window.partitionBy("doc_id", "size")
     entries = distinct.select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
-    entries = _with_shingle_totals(entries, holders=F.count("*")).where(is_shared)
-    entries = entries.withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
-    left = size - F.col("place")
-    may_come_first = 100 * left >= jaccard.percent * size
-    entries = entries.where(may_come_first & (F.col("n_shared") >= jaccard.shared_in_prefix(size)))
+    shared = _with_shingle_totals(entries, holders=F.count("*")).where(F.col("holders") > 1)
+    unshared = F.col("place") + 1 - F.count("*").over(document.orderBy("place"))
+    enough = F.count("*").over(document) >= jaccard.shared_in_prefix(size)
+    judged = shared.withColumns({"reach": jaccard.reach(size, size - unshared), "enough": enough})
+    return judged.where("enough").select("shingle", "doc_id", "size", "reach")
+
 
+def _shard_members(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Which documents go to which shard, with the largest partner that each could have there.
+
+    Of two linked sets, the smaller one reaches its own size. A shingle without such a set is dropped, as is a set
+    that is too large or too small for all of them. A document also skips the shards that it has the fewest shingles
+    in, up to just under half of what it shares with any partner: two partners then still meet somewhere.
+    """
+    size, reach = F.col("size"), F.col("reach")
     entries = _with_shingle_totals(
-        checkpoint(entries.select("shingle", "doc_id", "size", jaccard.reach(size, left).alias("reach"))),
+        entries,
         holders=F.count("*"),
         shard=F.min(F.when(reach >= size, F.col("doc_id"))),
         least_size=F.min(F.when(reach >= size, size)),
         most_reach=F.max(reach),
     )
-    useful = entries.where(is_shared & (reach >= F.col("least_size")) & (size <= F.col("most_reach")))
-    return useful.groupBy("shard", "doc_id", "size").agg(
-        F.max(reach).alias("reach"), (F.sum("holders") / size).alias("centrality")
+    useful = entries.where((F.col("holders") > 1) & (reach >= F.col("least_size")) & (size <= F.col("most_reach")))
+    members = useful.groupBy("shard", "doc_id", "size").agg(
+        F.max(reach).alias("reach"), (F.sum("holders") / size).alias("centrality"), F.count("*").alias("n_shingles")
     )
+    skipped = F.sum("n_shingles").over(Window.partitionBy("doc_id", "size").orderBy("n_shingles", "shard"))
+    return members.withColumn("skipped", skipped).where(2 * F.col("skipped") >= jaccard.shared_in_prefix(size))
 
 
 def _parts_needed(block_docs: int) -> Column:
@@ -251,7 +262,8 @@ def _search(placed: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
             columns = {name: batch[name] for name in batch.schema.names if name != "text"}
             yield pa.record_batch(columns | {"root": roots, "reaches_pivot": reaches_pivot})
 
-    blocks = placed.join(texts, "doc_id").repartition(*keys).sortWithinPartitions(*keys, "is_visitor", "doc_id")
+    blocks = texts.join(broadcast_if_small(checkpoint(placed)), "doc_id")
+    blocks = blocks.repartition(*keys).sortWithinPartitions(*keys, "is_visitor", "doc_id")
     return blocks.mapInArrow(search, blocks.drop("text").withColumn("reaches_pivot", F.lit(True)).schema.toNullable())
 
 
