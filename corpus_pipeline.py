@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.llm import decontamination, exact_duplicates, near_duplicates, subwords, toxicity
 from wakeline.llm.queries import table
-from wakeline.llm.stages import checkpoint
+from wakeline.sources.tables import store
+from wakeline.workspace import new_folder, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +51,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_space(spark):
+            docs = store(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
