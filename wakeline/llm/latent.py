@@ -138,7 +138,7 @@ def _total(corpus: DataFrame, n_terms: int, shape: tuple, measure: Callable[[Pas
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for chunk in chunks(batches, "terms", max_bytes=1 << 20, max_rows=8192):
+        for chunk in chunks(batches, "terms", max_bytes=3 << 17, max_rows=8192):
             total += measure(Passages.from_arrow(chunk["terms"], n_terms))
         if total.any():
             starts = np.arange(0, total.size, _SLAB_CELLS)

@@ -7,10 +7,17 @@ from wakeline.operators.joins import broadcast_if_small
 from wakeline.session import session_settings
 from wakeline.workspace import materialize
 
+_PASS_SETTINGS = {
+    # Shuffle files can be as large as the corpus, and nothing reads them once their result is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held outside the heap by the executor, and twice more by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+}
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and free the shuffle files behind it, which can be as large as the corpus."""
-    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Write ``df`` to the shared folder, sparing disk and memory, and return a scan of the copy."""
+    with session_settings(df.sparkSession, _PASS_SETTINGS):
         return materialize(df)
 
 

@@ -33,6 +33,9 @@ def chunk_bounds(column: pa.Array, max_bytes: int = 1 << 18, max_rows: int = 512
         end = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, end)
         start = end
+    # Workers are reused, and their allocators would keep the peak of every operator that they have run.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", **limits: int) -> Iterator[pa.RecordBatch]:
