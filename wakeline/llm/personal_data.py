@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.columns import valid_text
 from wakeline.llm.stages import checkpoint, lookup
+from wakeline.operators.joins import broadcast_if_small
 
 TERM = "term"
 _LETTERS, _NOT_LETTERS = r"\p{L}+", r"\P{L}+"
@@ -86,24 +87,37 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
     texts = docs.select("doc_id", valid_text().alias("text"))
     may_mention = F.col("text").rlike("[0-9@]")
     suspects = checkpoint(texts.where(may_mention).withColumn("mentions", _mentions(F.col("text"), rules)))
+    mentioning = suspects.where(F.size("mentions") > 0)
+    clean = texts.where(~may_mention).union(suspects.where(F.size("mentions") == 0).drop("mentions"))
 
-    replacements = _revealing_terms(texts, suspects, rules).groupBy(F.col("doc_id").alias("owner"))
+    replacements = _revealing_terms(texts, mentioning, rules).groupBy(F.col("doc_id").alias("owner"))
     replacements = replacements.agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("terms"))
-    joined = suspects.join(checkpoint(replacements), F.col("doc_id").eqNullSafe(F.col("owner")), "left")
+    joined = mentioning.join(checkpoint(replacements), F.col("doc_id").eqNullSafe(F.col("owner")), "left")
     entities = F.transform("mentions", lambda found: found.dropFields("entity", "context"))
     terms = F.when(F.col("terms").isNotNull(), _term_spans(F.col("text"), F.col("terms"))).otherwise(F.array())
     found = joined.select("doc_id", F.concat(entities, terms).alias("spans"), "text")
     found = found.withColumn("text", _rewrite(F.col("text"), F.col("spans")))
-    return found.unionByName(texts.where(~may_mention).withColumn("spans", F.array()))
+    return found.unionByName(clean.withColumn("spans", F.array()))
 
 
-def _revealing_terms(texts: DataFrame, suspects: DataFrame, rules: DisclosureRules) -> DataFrame:
+def _revealing_terms(texts: DataFrame, mentioning: DataFrame, rules: DisclosureRules) -> DataFrame:
     """A row (doc_id, term, replacement) for each term that reveals an entity of that document."""
-    mentions = suspects.select("doc_id", F.inline("mentions"))
+    mentions = mentioning.select("doc_id", F.inline("mentions"))
     pairs = mentions.select("doc_id", "entity", F.explode(_terms(F.col("context"))).alias("term"))
     pairs = checkpoint(pairs.withColumn("term", F.explode(F.array("term", _stem(F.col("term"))))).distinct())
+    risky = checkpoint(_disclosing_pairs(texts, mentions, pairs, rules))
+    flagged = pairs.join(broadcast_if_small(risky), risky.columns, "left_semi").select("doc_id", "term").distinct()
+
+    is_stem = F.col("term").endswith("*")
+    stem_is_risky = F.max(is_stem).over(Window.partitionBy("doc_id", _stem(F.col("term"))))
+    general = F.when(~stem_is_risky & (F.length("term") > _STEM_LETTERS), _stem(F.col("term")))
+    return flagged.withColumn("replacement", general.otherwise("[REMOVED]")).where(~is_stem)
+
+
+def _disclosing_pairs(texts: DataFrame, mentions: DataFrame, pairs: DataFrame, rules: DisclosureRules) -> DataFrame:
+    """The pairs of an entity and a term or stem whose disclosure reaches the threshold."""
     together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    together = together.where(F.col("n_both") >= rules.min_documents)
+    together = checkpoint(together.where(F.col("n_both") >= rules.min_documents))
     entities = mentions.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
     words = checkpoint(words.agg(F.count("*").alias("n_term")))
@@ -112,16 +126,8 @@ def _revealing_terms(texts: DataFrame, suspects: DataFrame, rules: DisclosureRul
 
     information = F.log((texts.count() + 1) / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    risky = lookup(lookup(together, terms, "term"), entities, "entity")
-    risky = risky.where(mutual_information >= rules.max_disclosure * information)
-
-    pair = F.struct("entity", "term").alias("pair")
-    flagged = lookup(pairs.select("doc_id", pair), risky.select(pair, F.lit(True).alias("risky")), "pair")
-    flagged = checkpoint(flagged.where("risky").select("doc_id", "pair.term").distinct())
-    is_stem = F.col("term").endswith("*")
-    stem_is_risky = F.max(is_stem).over(Window.partitionBy("doc_id", _stem(F.col("term"))))
-    general = F.when(~stem_is_risky & (F.length("term") > _STEM_LETTERS), _stem(F.col("term")))
-    return flagged.withColumn("replacement", general.otherwise("[REMOVED]")).where(~is_stem)
+    counted = lookup(checkpoint(lookup(together, terms, "term")), entities, "entity")
+    return counted.where(mutual_information >= rules.max_disclosure * information).select("entity", "term")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -165,7 +171,7 @@ def _span(kind: str, start: Column, end: Column, replacement: Column) -> list[Co
 
 
 def _mentions(text: Column, rules: DisclosureRules) -> Column:
-    """The spans of all entities, each with its normal form and the whole words around it."""
+    """The spans of all entities, each with a hash of its normal form and the whole words around it."""
     reach = rules.context_chars
 
     def of_kind(name: str, kind: _Kind) -> Column:
@@ -173,7 +179,7 @@ def _mentions(text: Column, rules: DisclosureRules) -> Column:
             left, right = F.right(before, F.lit(reach + 1)), F.left(after, F.lit(reach + 1))
             left = F.when(F.length(left) > reach, F.regexp_replace(left, f"^{_LETTERS}", "")).otherwise(left)
             right = F.when(F.length(right) > reach, F.regexp_replace(right, rf"{_LETTERS}\z", "")).otherwise(right)
-            entity = F.concat(F.lit(f"{name}:"), _digits(value) if name in ("card", "phone") else F.lower(value))
+            entity = F.xxhash64(F.lit(name), _digits(value) if name in ("card", "phone") else F.lower(value))
             span = _span(name, start, end, F.lit(f"[{name.upper()}]"))
             context = F.concat_ws(" ", left, right)
             return F.when(kind.is_valid(value), F.struct(*span, entity.alias("entity"), context.alias("context")))
