@@ -23,6 +23,16 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert share(scores.where("toxic = 0"), "predicted = 0") > 0.99
 
 
+def test_toxicity_is_learned_from_a_few_hundred_labels(spark, data_root):
+    docs, labels = (queries.table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, labels.where("doc_id % 2 = 0"), max_rows=400)
+    unseen = labels.where("doc_id % 2 = 1")
+    scores = toxicity.score_toxicity(docs.join(unseen, "doc_id", "left_semi"), model).join(unseen, "doc_id")
+    scores = spark.createDataFrame(scores.toArrow())
+    assert share(scores.where("toxic = 1"), "predicted = 1") > 0.8
+    assert share(scores.where("toxic = 0"), "predicted = 0") > 0.99
+
+
 def test_toxicity_with_odd_labels_and_odd_texts(spark):
     # "Zzyzx" is an insult made up for the test.
     texts = [prose(seed, 60) + " zzyzx" * 2 * (seed % 4 == 0) for seed in range(200)]

@@ -1,7 +1,7 @@
 """Toxicity scores from a linear classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
 The model follows Wang and Manning, "Baselines and Bigrams" (2012). Each hashed n-gram is worth the log of how
-much more often toxic texts hold it than clean ones, and logistic regression on the scaled features corrects for
+much more often toxic texts use it than clean ones, and logistic regression on the scaled features corrects for
 n-grams that say the same thing. A feature is the n-gram's damped density rather than its presence, because a
 very long clean text holds almost any n-gram once.
 """
@@ -24,8 +24,10 @@ NGRAM_LENGTHS = (4, 5, 6)
 THRESHOLD = 0.5
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
-# Every n-gram counts as seen in this many more documents, shared between the classes like all n-grams.
+# Every n-gram counts as seen this many more times, shared between the classes like all n-grams.
 _SMOOTHING = 10
+# Repeats in a text are evidence where examples are few, but one long or repetitive text must not decide a ratio.
+_COUNTED_REPEATS = 4
 # Densities are per this many characters, in a text that is taken to be a little longer than it is.
 _DENSITY_CHARS, _EXTRA_CHARS = 2000, 300
 _UNTRAINED_BIAS = -10.0
@@ -105,8 +107,9 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * _BUCKETS, np.int32)
         for chunk in chunks(batches):
-            rows, buckets, _ = _count_ngrams(chunk["text"])
-            np.add.at(counts, 2 * buckets + np.asarray(chunk["toxic"])[rows], np.int32(1))
+            rows, buckets, repeats, _ = _count_ngrams(chunk["text"])
+            counted = np.minimum(repeats, _COUNTED_REPEATS).astype(np.int32)
+            np.add.at(counts, 2 * buckets + np.asarray(chunk["toxic"])[rows], counted)
         seen = np.flatnonzero(counts.view(np.int64))
         yield pa.record_batch({"bucket": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
 
@@ -129,13 +132,13 @@ class _Features:
 
     def of(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse rows: places among the chosen buckets, values and row offsets."""
-        rows, buckets, densities = _count_ngrams(column, self._wanted)
+        rows, buckets, _, densities = _count_ngrams(column, self._wanted)
         offsets = np.searchsorted(rows, np.arange(len(column) + 1))
         return np.searchsorted(self._buckets, buckets).astype(np.int32), np.log1p(densities, dtype=np.float32), offsets
 
 
-def _count_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries (row, bucket, density) of the n-grams of some texts, in lower case and with line ends as spaces."""
+def _count_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Entries (row, bucket, count, density) of the n-grams of texts, in lower case and with line ends as spaces."""
     characters, offsets = Texts.lowered(column).padded().code_points()
     characters, rows = np.maximum(characters, ord(" ")).astype(np.uint64), rows_of(offsets)
     hashes, found = characters * GOLDEN, []
@@ -148,4 +151,4 @@ def _count_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[n
             found.append(rows[starts] << _BUCKET_BITS | buckets[starts])
     keys, counts = count_distinct(np.concatenate(found))
     rows = keys >> _BUCKET_BITS
-    return rows, keys & (_BUCKETS - 1), counts * _DENSITY_CHARS / (np.diff(offsets)[rows] + _EXTRA_CHARS)
+    return rows, keys & (_BUCKETS - 1), counts, counts * _DENSITY_CHARS / (np.diff(offsets)[rows] + _EXTRA_CHARS)
