@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, prose, rows_of
-from wakeline.llm.decontamination import common_subsequence_length, drop_leaks, find_leaks
+from wakeline.llm.decontamination import LeakRules, common_subsequence_length, drop_leaks, find_leaks
 from wakeline.llm.latent import Passages, fit_term_vectors
+from wakeline.workspace import scratch_path, scratch_space
 
 ITEMS = "item_id long, text string"
 
@@ -51,6 +54,22 @@ def test_planted_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark,
     assert len(found) - len(items) >= 0.9 * len(items)
 
 
+def test_retrieval_recalls_what_checking_every_passage_against_every_item_finds(spark, data_root):
+    folder, rng = data_root / "sf0.01", random.Random(1)
+    items = pq.read_table(folder / "benchmark.parquet")[:30]
+    hosts = [text.split()[:60] for text in pq.read_table(folder / "documents.parquet")["text"][:150].to_pylist()]
+    for host in hosts:
+        item = rng.choice(items["text"].to_pylist())
+        host.insert(rng.randrange(len(host) + 1), edited(rng, item, rng.uniform(0, 0.35)))
+    docs, benchmark = documents(spark, map(" ".join, hosts)), spark.createDataFrame(items)
+    retrieved, exhaustive = (
+        set(rows_of(find_leaks(docs, benchmark, rules), "doc_id", "item_id"))
+        for rules in (LeakRules(), LeakRules(min_cosine=-2))
+    )
+    assert retrieved <= exhaustive
+    assert len(retrieved) >= 0.9 * len(exhaustive) > 100
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = [f"q{number}" for number in range(30)]
     loose = " ".join(f"other{place}" if place % 5 > 2 else word for place, word in enumerate(question))
@@ -72,6 +91,15 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     assert rows_of(kept, "doc_id") == [(3,), (4,), (None,)]
 
 
+def test_only_the_matches_of_each_block_stay_on_disk(spark):
+    items = [(seed, prose(seed, 40)) for seed in range(4)]
+    with scratch_space(spark):
+        leaks = find_leaks(documents(spark, items), spark.createDataFrame(items, ITEMS), block_bytes=700)
+        left = Path(urlparse(scratch_path(spark)).path).parent.rglob("*.parquet")
+        assert {tuple(pq.read_schema(file).names) for file in left} == {tuple(leaks.columns)}
+        assert rows_of(leaks, "doc_id", "item_id") == [(seed, seed) for seed in range(4)]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), spark.createDataFrame([(1, prose(0, 20))], ITEMS)).isEmpty()
     assert drop_leaks(documents(spark, ["text"]), spark.createDataFrame([], ITEMS)).count() == 1

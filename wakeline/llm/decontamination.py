@@ -8,6 +8,7 @@ subsequence of words, which survives replaced, added and dropped words, and by l
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.columns import valid_text
 from wakeline.llm.latent import STRIDE, Passages, fit_term_vectors
-from wakeline.llm.stages import checkpoint, without_ids
+from wakeline.llm.stages import checkpoint, checkpoint_result, without_ids
 from wakeline.llm.texts import ALPHANUMERIC, Texts, Words, chunks
 from wakeline.sources.tables import small_table
 
@@ -66,7 +67,7 @@ def find_leaks(
     so repeated rows give repeated matches, and null ids are passed on.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, each of which is searched in all documents.
-    Texts are never shuffled.
+    Texts are never shuffled, and only its matches outlast a block, so disk use does not grow with the benchmark.
     """
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"), answer.alias("answer"))
@@ -78,7 +79,8 @@ def find_leaks(
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
         block = block.filter(np.diff(_words(block["text"].combine_chunks()).offsets) >= MIN_ITEM_WORDS)
         if block.num_rows:
-            leaks = leaks.unionByName(_search(texts, block.sort_by([("text", "ascending")]), rules))
+            search = partial(_search, texts, block.sort_by([("text", "ascending")]), rules)
+            leaks = leaks.unionByName(checkpoint_result(docs.sparkSession, search))
     return leaks
 
 

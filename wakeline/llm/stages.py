@@ -1,11 +1,14 @@
 """Building blocks for operators that take several passes over a corpus."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import broadcast_if_small
 from wakeline.session import session_settings
-from wakeline.workspace import materialize
+from wakeline.sources.tables import store
+from wakeline.workspace import materialize, scratch_path, scratch_space
 
 _PASS_SETTINGS = {
     # Shuffle files can be as large as the corpus, and nothing reads them once their result is written.
@@ -21,6 +24,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def checkpoint_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """As ``checkpoint``, for what ``compute`` returns. The tables that it wrote on the way are removed at once."""
+    path = scratch_path(spark)
+    with scratch_space(spark), session_settings(spark, _PASS_SETTINGS):
+        return store(compute(), path)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
