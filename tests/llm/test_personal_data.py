@@ -5,7 +5,7 @@ import re
 
 from tests.llm.corpus import documents, prose, rows_of
 from wakeline.llm import queries
-from wakeline.llm.personal_data import TERM, sanitise
+from wakeline.llm.personal_data import TERM, DisclosureRules, sanitise
 
 
 def digits(value):
@@ -44,7 +44,7 @@ def test_entities_are_those_of_the_plain_patterns(spark):
     assert entities == [plain_spans(text) for text in texts]
 
 
-def test_revealing_terms_are_generalised_or_removed_and_other_words_stay(spark):
+def test_revealing_terms_are_generalised_or_removed_and_other_words_stay(spark, either_size):
     others = [f"write to the market {prose(seed, 10)}" for seed in range(200)]
     texts = [
         "\U0001f600 Write to Marzipanek Quux at mq@example.org, QUUX",
@@ -60,6 +60,14 @@ def test_revealing_terms_are_generalised_or_removed_and_other_words_stay(spark):
     ]
 
 
+def test_a_revealing_term_can_also_be_replaced_where_its_entity_is_not_mentioned(spark):
+    others = [f"the market sells {prose(seed, 10)}" for seed in range(200)] + [""]
+    docs = documents(spark, ["Marzipanek mq@example.org", "mq@example.org marzipanek", "Marzipanek sells", *others])
+    found = rows_of(sanitise(docs, DisclosureRules(everywhere=True)), "doc_id", "text")
+    assert [text for _, text in found] == ["mar* [EMAIL]", "[EMAIL] mar*", "mar* sells", *others]
+    assert rows_of(sanitise(docs), "doc_id", "text")[2] == (2, "Marzipanek sells")
+
+
 def test_long_runs_many_entities_null_ids_and_repeated_rows(spark):
     many = " ".join(f"u{number}@example.org" for number in range(20_000))
     rows = [(1, "7" * 300_000), (2, "a" * 300_000 + "@ x@y" + ".z" * 50_000), (3, many), (4, "1.1.1.1"), (4, "1.1.1.1")]

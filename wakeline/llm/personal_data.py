@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.columns import valid_text
-from wakeline.llm.stages import checkpoint, lookup
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.llm.stages import checkpoint, listed_in, lookup
 
 TERM = "term"
 _LETTERS, _NOT_LETTERS = r"\p{L}+", r"\P{L}+"
@@ -69,19 +68,24 @@ KINDS = {
 @dataclass(frozen=True)
 class DisclosureRules:
     """A term reveals an entity if it stands within ``context_chars`` of it in at least ``min_documents``
-    documents, and gives away at least ``max_disclosure`` of its information. One meeting is no evidence."""
+    documents, and gives away at least ``max_disclosure`` of its information. One meeting is no evidence.
+
+    Such a term is replaced in the documents that mention the entity, or with ``everywhere`` in all documents,
+    for a corpus whose readers may know the entity and look for what else is said about it.
+    """
 
     max_disclosure: float = 0.9
     min_documents: int = 2
     context_chars: int = 200
+    everywhere: bool = False
 
 
 def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
     """For every row: ``doc_id``, ``spans`` and the sanitised ``text``.
 
     A span has ``kind``, ``start`` and ``end`` in code points (end excluded) and its ``replacement``. Spans are
-    ordered by kind (email, ip, card, phone, term) and start, and may overlap across kinds. A document is
-    sanitised for the entities that it mentions, so one without any is returned as it is. Rows with the same id
+    ordered by kind (email, ip, card, phone, term) and start, and may overlap across kinds. By default a document
+    is sanitised for the entities that it mentions, so one without any is returned as it is. Rows with the same id
     count as one document, as do all rows without an id, and each gets its own result.
     """
     texts = docs.select("doc_id", valid_text().alias("text"))
@@ -92,21 +96,30 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
 
     replacements = _revealing_terms(texts, mentioning, rules).groupBy(F.col("doc_id").alias("owner"))
     replacements = replacements.agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("terms"))
-    joined = mentioning.join(checkpoint(replacements), F.col("doc_id").eqNullSafe(F.col("owner")), "left")
+    if rules.everywhere:
+        return _replace(mentioning.unionByName(clean.withColumn("mentions", F.array())), replacements)
+    return _replace(mentioning, replacements).unionByName(clean.withColumn("spans", F.array()))
+
+
+def _replace(texts: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Find the spans of each text's ``mentions`` and of the terms listed for it, and rewrite the text."""
+    joined = texts.join(checkpoint(replacements), F.col("doc_id").eqNullSafe(F.col("owner")), "left")
     entities = F.transform("mentions", lambda found: found.dropFields("entity", "context"))
     terms = F.when(F.col("terms").isNotNull(), _term_spans(F.col("text"), F.col("terms"))).otherwise(F.array())
     found = joined.select("doc_id", F.concat(entities, terms).alias("spans"), "text")
-    found = found.withColumn("text", _rewrite(F.col("text"), F.col("spans")))
-    return found.unionByName(clean.withColumn("spans", F.array()))
+    return found.withColumn("text", _rewrite(F.col("text"), F.col("spans")))
 
 
 def _revealing_terms(texts: DataFrame, mentioning: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """A row (doc_id, term, replacement) for each term that reveals an entity of that document."""
+    """A row (doc_id, term, replacement) for each revealing term that is to be replaced in a document."""
     mentions = mentioning.select("doc_id", F.inline("mentions"))
     pairs = mentions.select("doc_id", "entity", F.explode(_terms(F.col("context"))).alias("term"))
-    pairs = checkpoint(pairs.withColumn("term", F.explode(F.array("term", _stem(F.col("term"))))).distinct())
+    pairs = checkpoint(_with_stems(pairs).distinct())
     risky = checkpoint(_disclosing_pairs(texts, mentions, pairs, rules))
-    flagged = pairs.join(broadcast_if_small(risky), risky.columns, "left_semi").select("doc_id", "term").distinct()
+    if rules.everywhere:
+        pairs = _with_stems(texts.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")))
+        risky = checkpoint(risky.select("term").distinct())
+    flagged = listed_in(pairs, risky).select("doc_id", "term").distinct()
 
     is_stem = F.col("term").endswith("*")
     stem_is_risky = F.max(is_stem).over(Window.partitionBy("doc_id", _stem(F.col("term"))))
@@ -193,6 +206,10 @@ def _stem(term: Column) -> Column:
     return F.concat(F.left(term, F.lit(_STEM_LETTERS)), F.lit("*"))
 
 
+def _with_stems(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("term", F.explode(F.array("term", _stem(F.col("term")))))
+
+
 def _terms(text: Column) -> Column:
     """The distinct words of a text in lower case."""
     return F.array_remove(F.array_distinct(F.split(F.lower(text), _NOT_LETTERS)), "")

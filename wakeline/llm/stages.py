@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.joins import broadcast_if_small, fits_broadcast
 from wakeline.session import session_settings
 from wakeline.sources.tables import store
 from wakeline.workspace import materialize, scratch_path, scratch_space
@@ -36,11 +36,19 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Left join narrow rows with a table that has one row per key. The rows of a hot key are dealt over all tasks."""
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows))))
-    wanted = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(wanted, [key, "salt"], "left").drop("salt")
+    wanted = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(wanted, [*keys, "salt"], "left").drop("salt")
+
+
+def listed_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The narrow rows that a written table of distinct keys lists. It is broadcast if its count allows, else salted."""
+    if fits_broadcast(keys, keys.count()):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    marked = lookup(rows, keys.withColumn("listed", F.lit(True)), *keys.columns)
+    return marked.where("listed").drop("listed")
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
