@@ -5,13 +5,21 @@ and ``benchmark``. All stages but the last return the rows of ``docs`` that they
 Null texts count as empty, so exact deduplication keeps one of them at most; an empty input gives an empty output.
 """
 
+import argparse
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.llm import decontamination, exact_duplicates, near_duplicates, subwords, toxicity
 from wakeline.llm.queries import table
+from wakeline.session import build_session
+from wakeline.sources import files
 from wakeline.sources.tables import store
 from wakeline.workspace import new_folder, scratch_space
 
+log = logging.getLogger(__name__)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on the labelled documents. Without labels, all stay."""
@@ -50,8 +58,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
+    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As ``run``, keeping every stage's result under ``output``, so that a stopped run can be taken up again.
+
+    A complete stage gets a note in ``_finished`` with its folder and its number of rows, and is skipped from
+    then on. Each attempt writes a new folder, so nothing half-written is read and nothing is overwritten.
+    """
+    origin = files.resolve(spark, sf_dir)[1].toString()
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_space(spark):
-            docs = store(stage(spark, docs, sf_dir), new_folder(spark, name))
+        mark = files.join(output, "_finished", f"{name}.json")
+        finished = files.read_note(spark, mark)
+        if finished is None:
+            folder = f"{name}-{uuid.uuid4().hex}"
+            with scratch_space(spark):
+                written = store(stage(spark, docs, sf_dir), files.join(output, folder))
+            finished = {"tables": origin, "folder": folder, "rows": written.count()}
+            files.write_note(spark, mark, finished)
+        elif finished["tables"] != origin:
+            raise ValueError(f"{output} was built from {finished['tables']}; choose another output folder.")
+        log.info("Stage %s left %d rows in %s.", name, finished["rows"], finished["folder"])
+        docs = spark.read.parquet(files.join(output, finished["folder"]))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for all stages; name it again to resume a stopped run")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run_into(build_session(), arguments.data_dir, arguments.output)
