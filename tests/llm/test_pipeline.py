@@ -34,3 +34,33 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, folder, tm
 def test_a_whole_run_encodes_the_clean_documents(spark, folder):
     encoded = corpus_pipeline.run(spark, folder).where("sample = 0")
     assert rows_of(encoded, "doc_id", "round_trip") == [(doc_id, True) for doc_id in range(60)]
+
+
+def test_a_stopped_run_resumes_with_the_unfinished_stage(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id >= 300")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise InterruptedError
+        return docs.where("doc_id = 400")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, folder, str(tmp_path / "out"))
+    assert rows_of(corpus_pipeline.run_into(spark, folder, str(tmp_path / "out")), "doc_id") == [(400,)]
+    assert calls == ["first", "second", "second"]
+
+    documents(spark, ["other"]).write.parquet(str(tmp_path / "other" / "documents.parquet"))
+    with pytest.raises(ValueError, match="was built from"):
+        corpus_pipeline.run_into(spark, str(tmp_path / "other"), str(tmp_path / "out"))
+
+
+def test_a_run_on_empty_tables_gives_no_rows(spark, folder, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
