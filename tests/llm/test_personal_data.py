@@ -68,6 +68,28 @@ def test_a_revealing_term_can_also_be_replaced_where_its_entity_is_not_mentioned
     assert rows_of(sanitise(docs), "doc_id", "text")[2] == (2, "Marzipanek sells")
 
 
+def test_terms_count_and_are_replaced_however_far_they_stand_from_their_entity(spark, either_size):
+    filler = prose(0, 60)
+
+    def texts(name, address, n_near, n_far):
+        return [f"{name} {address} {filler}"] * n_near + [f"{name} {filler} {address}"] * n_far
+
+    def corpus(first, second, address, ip):
+        return texts(first, address, 2, 3) + texts(second, ip, 3, 1) + [f"market {filler}"] * 200
+
+    docs = documents(spark, corpus("Marzipanek", "Quux", "mq@example.org", "10.0.0.1"))
+    found = rows_of(sanitise(docs), "doc_id", "text")
+    assert [text for _, text in found] == corpus("mar*", "[REMOVED]", "[EMAIL]", "[IP]")
+
+
+def test_a_term_just_rare_enough_is_replaced_beside_each_of_its_entities(spark):
+    # Among 200 documents, a term in both of an entity's two discloses 0.91 if three hold it, and 0.85 if four do.
+    rows = [(None, "Quux Zyx 10.0.0.1 10.0.0.2"), (1, "10.0.0.1 10.0.0.2 Quux Zyx"), (2, "Quux Zyx"), (3, "Zyx")]
+    others = [(seed, prose(seed, 5)) for seed in range(4, 200)]
+    found = rows_of(sanitise(documents(spark, rows + others)), "doc_id", "text")
+    assert found == [(1, "[IP] [IP] [REMOVED] Zyx"), *rows[2:], *others, (None, "[REMOVED] Zyx [IP] [IP]")]
+
+
 def test_long_runs_many_entities_null_ids_and_repeated_rows(spark):
     many = " ".join(f"u{number}@example.org" for number in range(20_000))
     rows = [(1, "7" * 300_000), (2, "a" * 300_000 + "@ x@y" + ".z" * 50_000), (3, many), (4, "1.1.1.1"), (4, "1.1.1.1")]

@@ -1,7 +1,7 @@
 """Finding and sanitising personal data, in DataFrame functions only.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card numbers and phone numbers. Removing
-them is not enough if a word next to one, such as a rare name, points to it. Following Sanchez and Batet,
+them is not enough if a word of the same text, such as a rare name, points to one. Following Sanchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization" (2016), a term's *disclosure* is the share
 of an entity's information that it gives away:
 
@@ -67,8 +67,8 @@ KINDS = {
 
 @dataclass(frozen=True)
 class DisclosureRules:
-    """A term reveals an entity if it stands within ``context_chars`` of it in at least ``min_documents``
-    documents, and gives away at least ``max_disclosure`` of its information. One meeting is no evidence.
+    """A term reveals an entity if at least ``min_documents`` documents hold both, however far apart, and it
+    gives away at least ``max_disclosure`` of the entity's information. One meeting is no evidence.
 
     Such a term is replaced in the documents that mention the entity, or with ``everywhere`` in all documents,
     for a corpus whose readers may know the entity and look for what else is said about it.
@@ -76,7 +76,6 @@ class DisclosureRules:
 
     max_disclosure: float = 0.9
     min_documents: int = 2
-    context_chars: int = 200
     everywhere: bool = False
 
 
@@ -90,7 +89,7 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
     """
     texts = docs.select("doc_id", valid_text().alias("text"))
     may_mention = F.col("text").rlike("[0-9@]")
-    suspects = checkpoint(texts.where(may_mention).withColumn("mentions", _mentions(F.col("text"), rules)))
+    suspects = checkpoint(texts.where(may_mention).withColumn("mentions", _mentions(F.col("text"))))
     mentioning = suspects.where(F.size("mentions") > 0)
     clean = texts.where(~may_mention).union(suspects.where(F.size("mentions") == 0).drop("mentions"))
 
@@ -104,7 +103,7 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
 def _replace(texts: DataFrame, replacements: DataFrame) -> DataFrame:
     """Find the spans of each text's ``mentions`` and of the terms listed for it, and rewrite the text."""
     joined = texts.join(checkpoint(replacements), F.col("doc_id").eqNullSafe(F.col("owner")), "left")
-    entities = F.transform("mentions", lambda found: found.dropFields("entity", "context"))
+    entities = F.transform("mentions", lambda found: found.dropFields("entity"))
     terms = F.when(F.col("terms").isNotNull(), _term_spans(F.col("text"), F.col("terms"))).otherwise(F.array())
     found = joined.select("doc_id", F.concat(entities, terms).alias("spans"), "text")
     return found.withColumn("text", _rewrite(F.col("text"), F.col("spans")))
@@ -112,10 +111,20 @@ def _replace(texts: DataFrame, replacements: DataFrame) -> DataFrame:
 
 def _revealing_terms(texts: DataFrame, mentioning: DataFrame, rules: DisclosureRules) -> DataFrame:
     """A row (doc_id, term, replacement) for each revealing term that is to be replaced in a document."""
-    mentions = mentioning.select("doc_id", F.inline("mentions"))
-    pairs = mentions.select("doc_id", "entity", F.explode(_terms(F.col("context"))).alias("term"))
-    pairs = checkpoint(_with_stems(pairs).distinct())
-    risky = checkpoint(_disclosing_pairs(texts, mentions, pairs, rules))
+    n_texts = texts.count()
+
+    def discloses(n_both: Column) -> Column:
+        information = F.log((n_texts + 1) / F.col("n_entity"))
+        mutual_information = information + F.log(n_both / F.col("n_term"))
+        return (n_both >= rules.min_documents) & (mutual_information >= rules.max_disclosure * information)
+
+    entities = _recurring_entities(mentioning, rules)
+    is_owner = F.col("doc_id").eqNullSafe(F.col("owner"))
+    terms = _recurring_terms(texts, mentioning.join(entities, is_owner, "left_semi"), rules)
+    # A term that would stay below the threshold even if every document of the entity held it needs no pair.
+    pairs = checkpoint(terms.join(entities, is_owner & discloses(F.col("n_entity"))).drop("owner"))
+    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both"))
+    risky = checkpoint(together.where(discloses(F.col("n_both"))).select("entity", "term"))
     if rules.everywhere:
         pairs = _with_stems(texts.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")))
         risky = checkpoint(risky.select("term").distinct())
@@ -127,20 +136,29 @@ def _revealing_terms(texts: DataFrame, mentioning: DataFrame, rules: DisclosureR
     return flagged.withColumn("replacement", general.otherwise("[REMOVED]")).where(~is_stem)
 
 
-def _disclosing_pairs(texts: DataFrame, mentions: DataFrame, pairs: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """The pairs of an entity and a term or stem whose disclosure reaches the threshold."""
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    together = checkpoint(together.where(F.col("n_both") >= rules.min_documents))
-    entities = mentions.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
-    words = checkpoint(words.agg(F.count("*").alias("n_term")))
-    # A stem is in at least as many documents as its commonest word, so this errs on the side of removing.
-    terms = words.union(words.groupBy(_stem(F.col("term"))).agg(F.max("n_term")))
+def _recurring_entities(mentioning: DataFrame, rules: DisclosureRules) -> DataFrame:
+    """A row (owner, entity, n_entity) for each document and each of its entities that enough documents mention.
 
-    information = F.log((texts.count() + 1) / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    counted = lookup(checkpoint(lookup(together, terms, "term")), entities, "entity")
-    return counted.where(mutual_information >= rules.max_disclosure * information).select("entity", "term")
+    Entities with the very same documents have the same revealing terms, so one stands for all. Otherwise a copied
+    directory would pair each of its names with each of its addresses.
+    """
+    mentions = mentioning.select(F.col("doc_id").alias("owner"), F.explode("mentions.entity").alias("entity"))
+    mentions = mentions.distinct()
+    owners = F.bit_xor(F.xxhash64("owner")).alias("owners")
+    counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), owners)
+    recurring = counts.where(F.col("n_entity") >= rules.min_documents)
+    chosen = recurring.groupBy("n_entity", "owners").agg(F.min("entity").alias("entity")).drop("owners")
+    return checkpoint(lookup(mentions, chosen, "entity").where(F.col("n_entity").isNotNull()))
+
+
+def _recurring_terms(texts: DataFrame, wanted: DataFrame, rules: DisclosureRules) -> DataFrame:
+    """A row (doc_id, term, n_term) for each word or stem of the ``wanted`` texts that enough of all ``texts`` hold."""
+    term = F.explode(_terms(F.col("text"))).alias("term")
+    words = checkpoint(texts.select(term).groupBy("term").agg(F.count("*").alias("n_term")))
+    # A stem is in at least as many documents as its commonest word, so this errs on the side of removing.
+    counts = words.union(words.groupBy(_stem(F.col("term"))).agg(F.max("n_term")))
+    held = checkpoint(_with_stems(wanted.select("doc_id", term)).distinct())
+    return lookup(held, counts, "term").where(F.col("n_term") >= rules.min_documents)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -162,15 +180,15 @@ def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column
 
 
 def _matches(text: Column, pattern: str, describe: Callable[..., Column]) -> Column:
-    """``describe(value, start, end, before, after)`` of each match, where that is not null.
+    """``describe(value, start, end)`` of each match, where that is not null.
 
-    Positions come from the lengths of the matches and of the gaps ``before`` and ``after`` them.
+    Positions come from the lengths of the matches and of the gaps between them.
     """
 
     def described(values: Column, gaps: Column) -> Column:
         def one(end: Column, i: Column) -> Column:
             value = F.get(values, i)
-            return describe(value, end - F.length(value), end, F.get(gaps, i), F.get(gaps, i + 1))
+            return describe(value, end - F.length(value), end)
 
         steps = F.transform(values, lambda value, i: F.length(F.get(gaps, i)) + F.length(value))
         return F.array_compact(F.transform(_scan(steps, lambda a, b: a + b), one))
@@ -183,19 +201,14 @@ def _span(kind: str, start: Column, end: Column, replacement: Column) -> list[Co
     return [F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), replacement.alias("replacement")]
 
 
-def _mentions(text: Column, rules: DisclosureRules) -> Column:
-    """The spans of all entities, each with a hash of its normal form and the whole words around it."""
-    reach = rules.context_chars
+def _mentions(text: Column) -> Column:
+    """The spans of all entities, each with a hash of its normal form."""
 
     def of_kind(name: str, kind: _Kind) -> Column:
-        def describe(value: Column, start: Column, end: Column, before: Column, after: Column) -> Column:
-            left, right = F.right(before, F.lit(reach + 1)), F.left(after, F.lit(reach + 1))
-            left = F.when(F.length(left) > reach, F.regexp_replace(left, f"^{_LETTERS}", "")).otherwise(left)
-            right = F.when(F.length(right) > reach, F.regexp_replace(right, rf"{_LETTERS}\z", "")).otherwise(right)
+        def describe(value: Column, start: Column, end: Column) -> Column:
             entity = F.xxhash64(F.lit(name), _digits(value) if name in ("card", "phone") else F.lower(value))
             span = _span(name, start, end, F.lit(f"[{name.upper()}]"))
-            context = F.concat_ws(" ", left, right)
-            return F.when(kind.is_valid(value), F.struct(*span, entity.alias("entity"), context.alias("context")))
+            return F.when(kind.is_valid(value), F.struct(*span, entity.alias("entity")))
 
         return F.when(text.rlike(kind.hint), _matches(text, kind.pattern, describe)).otherwise(F.array())
 
@@ -216,7 +229,7 @@ def _terms(text: Column) -> Column:
 
 
 def _term_spans(text: Column, replacements: Column) -> Column:
-    def describe(word: Column, start: Column, end: Column, *_: Column) -> Column:
+    def describe(word: Column, start: Column, end: Column) -> Column:
         replacement = F.try_element_at(replacements, F.lower(word))
         return F.when(replacement.isNotNull(), F.struct(*_span(TERM, start, end, replacement)))
 
