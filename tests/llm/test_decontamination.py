@@ -70,6 +70,25 @@ def test_retrieval_recalls_what_checking_every_passage_against_every_item_finds(
     assert len(retrieved) >= 0.9 * len(exhaustive) > 100
 
 
+def test_every_short_item_is_found_inside_a_long_text(spark):
+    rng = random.Random(2)
+    items = [(seed, prose(seed, length)) for seed, length in enumerate([*range(5, 13)] * 60 + [*range(13, 32)])]
+    hosts = [prose(1000 + seed, 200).split() for seed in range(600)]
+    for host, (_, item) in zip(hosts, items, strict=False):
+        host.insert(rng.choice([0, len(host), *rng.sample(range(len(host)), 6)]), item)
+    leaks = find_leaks(documents(spark, map(" ".join, hosts)), spark.createDataFrame(items, ITEMS))
+    assert rows_of(leaks, "doc_id", "item_id", "lcs_share") == [(seed, seed, 1) for seed, _ in items]
+
+
+def test_items_are_found_in_scripts_without_spaces_and_between_typographic_quotes(spark):
+    # The questions and the texts around them are made up for the test.
+    items = ["哪一条河流经过这座古老的城市", "このまちをながれるかわはどれですか", "แม่น้ำสายใดไหลผ่านเมืองนี้", prose(0, 5)]
+    texts = [f"老师问{items[0]}然后下课", f"せんせいは{items[1]}ときいた", f"ครูถามว่า{items[2]}แล้วก็ไป", f"“{items[3]}”"]
+    docs = documents(spark, texts + [prose(seed, 50) for seed in range(1, 20)])
+    leaks = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), ITEMS))
+    assert rows_of(leaks, "doc_id", "item_id") == [(number, number) for number in range(4)]
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = [f"q{number}" for number in range(30)]
     loose = " ".join(f"other{place}" if place % 5 > 2 else word for place, word in enumerate(question))

@@ -3,6 +3,7 @@
 Documents and benchmark items are cut into overlapping passages and projected into one latent space (``latent``).
 A passage that is close to one of an item by cosine is a candidate. It is confirmed by the longest common
 subsequence of words, which survives replaced, added and dropped words, and by looking for the item's answer.
+Items that are shorter than a passage also get candidates from an exact search (``short_items``).
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.columns import valid_text
 from wakeline.llm.latent import STRIDE, Passages, fit_term_vectors
+from wakeline.llm.short_items import GROUP_ITEMS, ShortItems
 from wakeline.llm.stages import checkpoint, checkpoint_result, without_ids
 from wakeline.llm.texts import ALPHANUMERIC, Texts, Words, chunks
 from wakeline.sources.tables import small_table
@@ -29,6 +31,11 @@ _MIN_COMMON_WORDS = 9
 # Words that no item has cannot match, but give passages their length and topic. They share this many terms.
 _SHARED_TERMS = 1024
 _COSINE_CELLS = 1 << 20
+_WIDE_SEPARATOR = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
+_UNSPACED_LETTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30fc}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]\p{M}*"
+)
 _MATCH = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -44,7 +51,8 @@ _MATCH = pa.schema(
 class LeakRules:
     """When a stretch of a document, at most one and a half times as long as an item, counts as that item.
 
-    It must be retrieved with ``min_cosine`` in a space of ``rank`` dimensions. Then it must hold ``copy_share``
+    It must be retrieved with ``min_cosine`` in a space of ``rank`` dimensions, unless the item is shorter than a
+    passage of 32 words: such an item is found whatever its cosine. Then the stretch must hold ``copy_share``
     of the item's words in order, or ``paraphrase_share`` of them and ``answer_share`` of the answer. A paraphrase
     must also hold that share of the item's TF-IDF weight, since common words line up by chance.
     """
@@ -62,7 +70,8 @@ def find_leaks(
     """A row (doc_id, item_id, cosine, lcs_share, answer_share) for each item that a document holds.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; without one, the last quarter of the text is
-    taken as the answer. Words are runs of letters and digits, in lower case. Items with fewer than five words,
+    taken as the answer. Words are runs of letters and digits, in lower case; in scripts that are written without
+    spaces, such as Chinese, Japanese and Thai, each character is a word. Items with fewer than five words,
     null ones among them, would match by chance and are left out. Every row on either side is judged on its own,
     so repeated rows give repeated matches, and null ids are passed on.
 
@@ -102,7 +111,8 @@ def common_subsequence_length(first: Sequence, second: Sequence) -> int:
 
 
 def _words(column: pa.Array) -> Words:
-    return Texts.lowered(column).words(ALPHANUMERIC)
+    spaced = pc.replace_substring_regex(column, _WIDE_SEPARATOR, " ")
+    return Texts.lowered(pc.replace_substring_regex(spaced, _UNSPACED_LETTER, r" \0 ")).words(ALPHANUMERIC)
 
 
 class _Vocabulary:
@@ -132,6 +142,13 @@ class _Retriever:
         self.items, self.idf, self.term_vectors, self.rules = items, idf.tolist(), vectors, rules
         self.item_of, self.item_word = passages.locate()
         self.directions = np.ascontiguousarray(self._directions(passages).T)
+        terms = [items[item].terms for item in self.item_of]
+        short = sorted((len(own), target) for target, own in enumerate(terms) if len(own) < 2 * STRIDE)
+        self.short_groups = []
+        for first in range(0, len(short), GROUP_ITEMS):
+            lengths, targets = zip(*short[first : first + GROUP_ITEMS], strict=True)
+            group = ShortItems([terms[target] for target in targets], list(map(self._needed, lengths)), idf)
+            self.short_groups.append((targets, group))
 
     def matches(self, passages: Passages) -> Iterator[tuple]:
         """For each document and item that match: the document's row, the item's id and the best evidence."""
@@ -158,11 +175,18 @@ class _Retriever:
             cosines = (directions[first : first + step] @ self.directions).ravel()
             close = np.flatnonzero(cosines >= self.rules.min_cosine)
             yield from zip(first + close // n_targets, close % n_targets, cosines[close].tolist(), strict=True)
+        for targets, group in self.short_groups:
+            for passage, item in group.candidates(passages):
+                yield passage, targets[item], float(directions[passage] @ self.directions[:, targets[item]])
+
+    def _needed(self, length: int) -> int:
+        """How many words of an item every match holds in order."""
+        return max(math.ceil(self.rules.paraphrase_share * length), min(length, _MIN_COMMON_WORDS))
 
     def _confirm(self, item: _Item, terms: np.ndarray, start: int) -> tuple[float, float] | None:
         """The shares of the item and of its answer around word ``start`` of a document, if they suffice."""
         length, rules = len(item.terms), self.rules
-        needed = max(rules.paraphrase_share * length, min(length, _MIN_COMMON_WORDS))
+        needed = self._needed(length)
         slack = 2 * STRIDE + length // 2
         region = terms[max(start - slack, 0) : max(start + length + slack + len(item.answer), 0)].tolist()
         present = set(region)
