@@ -22,6 +22,9 @@ QUERIES = {
         queries.repeated_strings,
         queries.benchmark_leaks,
         queries.sampled_segmentations,
+        queries.document_fingerprints,
+        queries.embedding_clusters,
+        queries.benchmark_search_results,
     )
 }
 

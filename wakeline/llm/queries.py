@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import (
+    clustering,
     decontamination,
     exact_duplicates,
+    fingerprints,
     language,
+    lexical_search,
     main_text,
     near_duplicates,
     personal_data,
@@ -101,3 +104,29 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where documents whose 4-word shingles are 85 per cent alike are linked."""
     jaccard = near_duplicates.Jaccard(words=4, percent=85)
     return near_duplicates.find_near_duplicates(table(spark, data_dir, "documents"), jaccard)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's length and fingerprint, by which later versions of it can be recognised."""
+    return fingerprints.fingerprint_documents(table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 40, its squared distance, the inertia, and a digest of its centroid."""
+    settings = clustering.KMeans(n_clusters=40, dimensions=64, rounds=5, seed=2)
+    found = clustering.cluster_embeddings(table(spark, data_dir, "embeddings"), settings)
+    clusters = found.clusters.select(
+        "cluster",
+        "cluster_inertia",
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        *found.assignments.columns, *clusters.columns[1:]
+    )
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match its terms best."""
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return lexical_search.rank_documents(docs, items, top=50, bm25=lexical_search.Bm25(k1_tenths=20, b_percent=50))

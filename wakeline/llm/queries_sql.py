@@ -43,3 +43,59 @@ WITH RECURSIVE texts AS (
 )
 SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BENCHMARK_SEARCH_RESULTS = f"""
+WITH counts AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS length, count(*) OVER () AS n_documents, sum(sum(tf)) OVER () AS total_length
+    FROM counts GROUP BY doc_id
+), holders AS (
+    SELECT term, count(*) AS df FROM counts GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * n_documents // total_length))))::BIGINT
+           AS score
+    FROM (SELECT DISTINCT * FROM (SELECT item_id, {_TERMS} AS term FROM benchmark))
+    JOIN counts USING (term) JOIN holders USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+# One round of k-means, from ``centroids_<before>`` to ``nearest_<before>`` and ``centroids_<after>``.
+_ROUND = """nearest_{before} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance
+    FROM components JOIN centroids_{before} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+), centroids_{after} AS MATERIALIZED (
+    SELECT cluster, place, coalesce(mean, centre) AS centre
+    FROM centroids_{before} LEFT JOIN (
+        SELECT cluster, place, (sum(x) // count(*) - (sum(x) % count(*) < 0)::INTEGER)::BIGINT AS mean
+        FROM components JOIN nearest_{before} USING (vec_id) GROUP BY ALL) USING (cluster, place)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH usable AS (
+    SELECT vec_id, embedding FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), components AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM usable
+), centroids_0 AS MATERIALIZED (
+    SELECT cluster, place, x AS centre
+    FROM (SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INTEGER AS cluster FROM usable)
+    JOIN components USING (vec_id) WHERE cluster < 40
+), {", ".join(_ROUND.format(before=number, after=number + 1) for number in range(6))}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM nearest_5 JOIN (
+    SELECT cluster, sha256(string_agg(centre::VARCHAR, ',' ORDER BY place)) AS centroid_sha256
+    FROM centroids_5 GROUP BY cluster) USING (cluster)
+"""
