@@ -44,6 +44,14 @@ def either_size(request):
         request.getfixturevalue("as_if_huge")
 
 
+@pytest.fixture(params=["local", "known only to Spark"])
+def any_store(request, spark, tmp_path_factory):
+    """Spells a path plainly, or through a Hadoop mount table that PyArrow knows nothing of."""
+    root = tmp_path_factory.getbasetemp()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./tests", root.as_uri())
+    return str if request.param == "local" else lambda path: f"viewfs://mounted/tests/{path.relative_to(root)}"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

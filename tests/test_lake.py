@@ -1,6 +1,9 @@
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.builders import T0, arrow_table, awkward_reports, frame, report, write_file
 from tests.support import assert_same_rows, column, records
@@ -62,6 +65,47 @@ def test_jobs_accept_many_files_with_integer_rates_and_no_plan_names_them(spark,
     assert_same_rows(maintenance.compact_lake(spark, folder, tmp_path / "tracks").select(rows.column_names), rows)
 
 
+def write_as(path, rows, **types):
+    table = arrow_table(rows, schemas.REPORT)
+    for name, kind in types.items():
+        values = pa.nulls(len(table)) if kind == pa.null() else table[name].cast(kind)
+        table = table.set_column(table.schema.get_field_index(name), name, values)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, path)
+
+
+def test_each_group_of_types_gets_one_native_scan_and_no_job_fails(spark, tmp_path, capsys, any_store):
+    rows = [report(0), report(30), report(60, alt=None, on_ground=None), report(90, turn_rate=0.5), report(120)]
+    stored = [{}, dict.fromkeys(schemas.RATES, pa.int64()), {"alt": pa.null(), "on_ground": pa.null()}, {}]
+    for number, types in enumerate([*stored, {"category": pa.float64()}]):
+        write_as(tmp_path / "lake" / f"{number}.parquet", rows[number : number + 1], **types)
+
+    spark.sparkContext.setJobGroup(str(tmp_path), "")
+    reports = lake.read_reports(spark, any_store(tmp_path / "lake"))
+    assert_same_rows(reports, arrow_table([row | {"seq": 0} for row in rows], schemas.REPORT))
+    jobs = spark.sparkContext.statusTracker()
+    n_failed = [jobs.getJobInfo(job).status for job in jobs.getJobIdsForGroup(str(tmp_path))].count("FAILED")
+    assert n_failed == 0 or any_store is not str
+
+    reports.where("velocity > 5").select("velocity").explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<velocity:double>"] * 4
+    assert plan.count("GreaterThan(velocity,5.0)") == 4 and "Arrow" not in plan
+    assert {uri.split("/")[-2] for uri in reports.inputFiles()} == {"lake"}
+
+
+def test_every_job_reads_a_single_file_with_integer_rates(spark, tmp_path):
+    write_as(tmp_path / "first.parquet", [report(0)], **dict.fromkeys(schemas.RATES, pa.int64()))
+    cleaned = preprocess.clean_stage(spark, tmp_path / "first.parquet", tmp_path / "cleaned")
+    assert_same_rows(cleaned, arrow_table([report(0)], schemas.REPORT))
+
+
+def test_a_fraction_in_a_column_of_integers_is_an_error(spark, tmp_path):
+    pq.write_table(pa.table({"category": [3.5]}), tmp_path / "odd.parquet")
+    with pytest.raises(SparkRuntimeException, match="category that is no int"):
+        lake.read_reports(spark, tmp_path).collect()
+
+
 def test_compacted_files_are_sorted_and_do_not_overlap(spark, tmp_path, as_if_huge):
     source = write_file(tmp_path / "lake" / "reports.parquet", awkward_reports(1))
     total = maintenance.compact_lake(spark, source, tmp_path / "tracks").count()

@@ -2,6 +2,7 @@
 
 import io
 import json
+from collections import Counter
 
 import pandas as pd
 import pyarrow as pa
@@ -109,3 +110,30 @@ def test_the_sample_archive_gives_the_windows_and_lengths_of_its_reports(spark,
         expected = run_sql(getattr(profiling_sql, f"{measure.upper()}_STATS"), decoded)
         found = summaries.where(summaries.measure == measure).drop("measure", "total")
         assert_same_rows(found.toDF(*expected.column_names), expected)
+
+
+def test_a_quick_look_passes_over_unusable_files_and_records_them(spark, tmp_path, collected, any_store):
+    hour = collected[0] / "y=2026/m=04/d=01/h=02"
+    pq.write_table(pq.ParquetFile(hour / "x.parquet").read()[:0], hour / "no [rows].parquet")
+    sample = records(jobs.quick_look(spark, any_store(collected[0]), tmp_path / "look"), "path", "seq")
+    assert [(row["n_files"], row["selected"]) for row in sample] == [(7, True)] * 8
+    assert [row["ts"] for row in sample[:6]] == [row["ts"] for row in collected[1]]
+    assert sample[0]["path"] == "y=2026/m=04/d=01/h=02/batch_4000_000123.parquet"
+    assert pq.read_table(tmp_path / "look" / jobs.UNUSABLE).num_rows == 3
+    totals = json.loads((tmp_path / "look" / jobs.TOTALS_NOTE).read_text())
+    assert totals == {"files_found": 7, "files_read": 4, "files_unusable": 3, "rows": 8, "columns": 13}
+
+
+def test_a_quick_look_opens_only_the_drawn_files_and_draws_alike_from_an_archive(spark, tmp_path, sample):
+    drawn = poll_files.quick_look(spark, sample[0]).toArrow()
+    paths, n_data_files = Counter(drawn["path"].to_pylist()), 0
+    for file in pq.read_table(f"{sample[0]}/poll_files.parquet").to_pylist():
+        n_data_files += file["path"].endswith(".parquet")
+        (path := tmp_path / "polls" / file["path"]).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"] if file["path"] in paths else b"deliberately corrupted")
+        assert file["path"] not in paths or pq.read_metadata(path).num_rows == paths[file["path"]]
+    assert (len(paths), set(drawn["n_files"].to_pylist())) == (10, {n_data_files})
+    marks = set(zip(drawn["icao24"].to_pylist(), drawn["selected"].to_pylist()))
+    assert len(marks) == len(dict(marks)) and sum(dict(marks).values()) == min(10, len(marks))
+    assert_same_rows(jobs.quick_look(spark, tmp_path / "polls", tmp_path / "look"), drawn)
+    assert pq.read_table(tmp_path / "look" / jobs.UNUSABLE).num_rows < 5

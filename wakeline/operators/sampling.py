@@ -1,6 +1,7 @@
 """Random samples of an exact size. A seeded hash decides, so the layout of the input does not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,15 @@ from wakeline import limits
 from wakeline.schemas import REPORT_ID
 
 _HASH_RANGE = 2**64
+# Once this many values per missing one have proved unusable, more are tried at a time than are missing.
+_PATIENCE = 16
+
+
+class Draw(NamedTuple):
+    """The drawn values, in the order of drawing."""
+
+    usable: list
+    unusable: list
 
 
 def lottery_number(key: Sequence[str], seed: int) -> Column:
@@ -33,6 +43,26 @@ def sample_groups(df: DataFrame, key: str, size: int, seed: int = limits.SEED) -
     return df.where(F.col(key).isin([row[key] for row in drawn]))
 
 
+def draw_usable(
+    values: DataFrame, size: int, find_usable: Callable[[list], Collection], seed: int = limits.SEED
+) -> Draw:
+    """Draw from a column of distinct values until ``size`` of them are usable or none is left.
+
+    ``find_usable`` is asked about a few drawn values at a time, so it may be costly, like opening files.
+    """
+    (key,), drawn = values.columns, Draw([], [])
+    in_order = values.orderBy(lottery_number([key], seed), key)
+    while missing := size - len(drawn.usable):
+        n_tried, n_next = len(drawn.usable) + len(drawn.unusable), max(missing, len(drawn.unusable) // _PATIENCE)
+        if not (candidates := [value for (value,) in in_order.offset(n_tried).take(n_next)]):
+            break
+        usable = set(find_usable(candidates))
+        for value in candidates:
+            if len(drawn.usable) < size:
+                (drawn.usable if value in usable else drawn.unusable).append(value)
+    return drawn
+
+
 def sample_files(reports: DataFrame, size: int = 10, seed: int = limits.SEED) -> DataFrame:
     """The reports of a few whole poll files."""
     return sample_groups(reports, "batch_id", size, seed)

@@ -14,7 +14,6 @@ from wakeline.schemas import ARRIVAL_ORDER, MESSAGE_KEY, RATES, REPORT_ID
 from wakeline.sources import files
 from wakeline.sources import lake as lake_io
 from wakeline.sources.lake import FOLDER_KEYS, read_reports
-from wakeline.sources.mixed import with_reports
 from wakeline.sources.partitions import finish_replacements, folders_of, replace_folders
 from wakeline.sources.tables import read_or_empty, store
 from wakeline.workspace import materialize, scratch_space
@@ -28,7 +27,7 @@ def compact_lake(spark: SparkSession, lake: str, output: str) -> DataFrame:
     Columns that some files store in another type get the declared one.
     """
     files.require_apart(spark, lake, output)
-    compacted = with_reports(spark, lake, lambda reports: store(sort_tracks(reports), output))
+    compacted = store(sort_tracks(read_reports(spark, lake)), output)
     log.info("Compacted %d files into %d.", lake_io.count_files(spark, lake), lake_io.count_files(spark, output))
     return compacted
 

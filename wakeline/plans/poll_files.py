@@ -11,19 +11,21 @@ from wakeline import limits, schemas
 from wakeline.operators import statistics
 from wakeline.operators.distributions import Distribution
 from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.sampling import draw_usable
 from wakeline.operators.segments import segment_lengths
 from wakeline.operators.tracks import records_per_aircraft
 from wakeline.operators.windows import WindowRules
 from wakeline.plans.preprocess import stored_windows, write_windows
 from wakeline.sources import files
 from wakeline.sources import lake as lake_io
-from wakeline.sources.poll_files import PollFiles
+from wakeline.sources.poll_files import PollFiles, PollFolder
 from wakeline.sources.tables import NoInputError, store
-from wakeline.workspace import run_together, scratch_space
+from wakeline.workspace import materialize, materialize_counted, run_together, scratch_space
 
 log = logging.getLogger(__name__)
 
 UNREADABLE, TOTALS_NOTE = "unreadable_files", "totals.json"
+SAMPLE, UNUSABLE = "sample", "unusable_files"
 # Batch ids fall into 32 bands, each wide enough for the microseconds of ten thousand years on either side of 1970.
 _BAND_BITS = 59
 
@@ -114,6 +116,41 @@ def profile_poll_files(spark: SparkSession, poll_files: str, output: str) -> Dat
         return keep("summaries", functools.reduce(DataFrame.unionByName, results[:4]))
 
 
+def quick_look(
+    spark: SparkSession, poll_files: str, output: str, n_files: int = 10, n_aircraft: int = 10, seed: int = limits.SEED
+) -> DataFrame:
+    """Count a collector's files, store the rows of a few drawn at random, and mark some of their aircraft.
+
+    Files are counted and drawn by their paths, and only drawn ones are opened. One that is unreadable or has no rows
+    is recorded and replaced by the next. Returns the ``sample``: each row with its file's ``path``, its place ``seq``
+    there, the count ``n_files``, and whether its aircraft is ``selected``.
+    """
+    files.require_apart(spark, poll_files, output)
+    folder, opened, has_rows = PollFolder(spark, poll_files), [], F.size("rows") > 0
+
+    def with_rows(paths: list[str]) -> list[str]:
+        opened.append(materialize(folder.decode_some(paths)))
+        return [path for (path,) in opened[-1].where(has_rows).select("path").collect()]
+
+    with scratch_space(spark):
+        names, n_found = materialize_counted(folder.names())
+        drawn = draw_usable(names, n_files, with_rows, seed)
+        decoded = functools.reduce(DataFrame.union, opened, folder.decode_some([]))
+        unusable = decoded.where(F.col("path").isin(drawn.unusable))
+        reasons = unusable.select("path", "n_bytes", F.coalesce("error", F.lit("The file has no rows.")).alias("error"))
+        store(reasons, files.join(output, UNUSABLE))
+
+        rows = decoded.where(F.col("path").isin(drawn.usable)).select("path", F.posexplode("rows").alias("seq", "row"))
+        aircraft = draw_usable(rows.select("row.icao24").distinct(), n_aircraft, list, seed).usable
+        marks = F.lit(n_found).cast("long").alias("n_files"), F.col("row.icao24").isin(aircraft).alias("selected")
+        sample = store(rows.select("path", "seq", *marks, "row.*"), files.join(output, SAMPLE))
+    shape = {"rows": sample.count(), "columns": len(schemas.OBSERVATION)}
+    totals = {"files_found": n_found, "files_read": len(drawn.usable), "files_unusable": len(drawn.unusable)} | shape
+    files.write_note(spark, files.join(output, TOTALS_NOTE), totals)
+    log.info("Found %(files_found)d files; %(files_read)d give %(rows)d rows of %(columns)d columns.", totals)
+    return sample
+
+
 def _record(polls: PollFiles, folder: str, **more: int) -> None:
     store(polls.unreadable(), files.join(folder, UNREADABLE))
     totals = {"files_found": polls.n_found, "files_read": polls.n_readable, "rows_read": polls.n_rows} | more

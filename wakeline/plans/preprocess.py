@@ -14,7 +14,6 @@ from wakeline.operators.windows import WindowRules
 from wakeline.schemas import REPORT_ID
 from wakeline.sources import files
 from wakeline.sources.lake import read_reports
-from wakeline.sources.mixed import with_reports
 from wakeline.sources.partitions import gather_by_folder
 from wakeline.sources.tables import NoInputError, store
 from wakeline.sources.window_table import BUCKET, STORED_WINDOW, WindowTable
@@ -73,9 +72,8 @@ def build_windows(
 
     A rerun replaces the stored windows. If no window forms, no file is written.
     """
-    files.require_apart(spark, lake, output)
-    rules = WindowRules(max_gap, min_rows, window_size)
-    with_reports(spark, lake, lambda reports: write_windows(reports, output, rules, reports.count()))
+    reports = _read_input(spark, lake, output)
+    write_windows(reports, output, WindowRules(max_gap, min_rows, window_size), reports.count())
     return stored_windows(spark, output)
 
 

@@ -18,6 +18,11 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reports(spark, path(data_dir, "reports"))
 
 
+def new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that wait to be added to the lake."""
+    return read_reports(spark, path(data_dir, "new_reports"))
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that pass cleaning."""
     return clean_reports(reports(spark, data_dir))

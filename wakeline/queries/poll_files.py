@@ -26,3 +26,8 @@ def preprocess_poll_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_poll_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the collector's files, and summarise their sizes and the lengths of tracks and segments."""
     return poll_files.profile_poll_files(spark, inputs.path(data_dir, "poll_files"), new_folder(spark, "profile"))
+
+
+def quick_look(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the collector's files, and return the rows of ten drawn at random, with ten of their aircraft marked."""
+    return poll_files.quick_look(spark, inputs.path(data_dir, "poll_files"), new_folder(spark, "look"))

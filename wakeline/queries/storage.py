@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import profile
-from wakeline.plans import maintenance
+from wakeline.plans import lake_files, maintenance
 from wakeline.queries import inputs
 from wakeline.sources import lake
-from wakeline.sources.mixed import read_mixed, union_batches
+from wakeline.sources.mixed import union_batches
 from wakeline.sources.tables import NoInputError
 from wakeline.workspace import new_folder
 
@@ -31,9 +31,25 @@ def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.lake_inventory(inputs.reports(spark, data_dir))
 
 
+def footer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the reports out in hourly folders, and count each folder's reports and flawed files from footers alone."""
+    folder = new_folder(spark, "lake")
+    lake.write_reports(inputs.reports(spark, data_dir), folder)
+    # How many files and bytes the reports take depends on the cluster that wrote them.
+    return lake_files.take_inventory(spark, folder, new_folder(spark, "inventory")).drop("n_files", "n_bytes")
+
+
+def sample_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the reports out in hourly folders, and return those of ten random files without opening any other."""
+    folder = new_folder(spark, "lake")
+    lake.write_reports(inputs.reports(spark, data_dir), folder)
+    return lake_files.sample_lake_files(spark, folder, new_folder(spark, "sample"))
+
+
 def union_report_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and the waiting reports as one table, however their files type the rates."""
-    return union_batches({name: read_mixed(spark, inputs.path(data_dir, name)) for name in ("reports", "new_reports")})
+    stored, waiting = inputs.reports(spark, data_dir), inputs.new_reports(spark, data_dir)
+    return union_batches({"reports": stored, "new_reports": waiting})
 
 
 def sort_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

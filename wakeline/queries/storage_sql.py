@@ -40,3 +40,7 @@ REPAIR_RATES = f"""
               FROM (SELECT * FROM reports QUALIFY {FIRST_ARRIVAL}) WINDOW track AS ({TRACK})) AS old)
     WHERE greatest(abs(acceleration - old_acceleration), abs(turn_rate - old_turn_rate),
                    abs(vertical_rate - old_vertical_rate)) > 1e-6"""
+
+FOOTER_INVENTORY = f"""
+    SELECT folder, n_reports, 0::BIGINT AS n_other_types, 0::BIGINT AS n_without_rows, 0::BIGINT AS n_unreadable
+    FROM ({LAKE_INVENTORY}) WHERE n_reports > 0"""

@@ -20,6 +20,17 @@ def resolve(spark: SparkSession | SparkContext, path: str) -> tuple[JavaObject,
     return filesystem, filesystem.makeQualified(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme, from the root."""
+    return resolve(spark, path)[1].toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file rather than a folder."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.getFileStatus(hadoop_path).isFile()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, hadoop_path = resolve(spark, path)
@@ -48,7 +59,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse an output that would overwrite its own input or be read back as part of it."""
-    first, second = (join(resolve(spark, path)[1].toString(), "") for path in (source, target))
+    first, second = (join(qualified(spark, path), "") for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"The output {target} and the input {source} must not contain each other.")
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wakeline import schemas
 from wakeline.functions.times import partition_keys
 from wakeline.sources import files
+from wakeline.sources.mixed import read_mixed
 from wakeline.sources.partitions import folder_writer, gather_by_folder
 from wakeline.sources.tables import read_or_empty, read_table, small_table
 
@@ -56,8 +57,8 @@ def arrival_span(df: DataFrame) -> Span | None:
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """All report files at or below ``path``. Raises ``NoInputError`` if there are none."""
-    return read_table(spark, path, schemas.REPORT)
+    """All report files at or below ``path``, however they type their numbers. Raises ``NoInputError`` without any."""
+    return read_mixed(spark, path, schemas.REPORT)
 
 
 def stored_reports(spark: SparkSession, lake: str) -> DataFrame:
@@ -111,5 +112,8 @@ def read_folders(spark: SparkSession, folders: list[str], schema: StructType = s
 
 
 def count_files(spark: SparkSession, path: str) -> int:
-    """The number of physical data files, which compaction brings down. It takes a listing, not a scan."""
-    return len(read_reports(spark, path)._jdf.inputFiles())
+    """The number of physical files that hold reports; Spark's writers also leave some without rows.
+
+    No column is asked for, so tasks take the rows from the footers and read no data page.
+    """
+    return read_table(spark, path, schemas.REPORT).where(F.col("_metadata.row_index") == 0).count()

@@ -2,89 +2,54 @@
 
 A collector that infers types per file stores a rate column as 64-bit integers when it holds only
 zeros, as in its first file after each start, an integer column as doubles when it has a null, and a
-column of only nulls without any type. One Spark scan cannot read such files together.
+column of only nulls without any type. One Spark scan cannot read such files together, so the files
+are grouped by the types in their footers, and each group gets a native scan of its own.
 """
 
+import contextlib
 import functools
-import logging
-from collections.abc import Callable, Iterator, Mapping
+import json
+from collections.abc import Mapping
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, NullType, StructField, StructType
 
 from wakeline import schemas
 from wakeline.functions.values import is_one_of
+from wakeline.sources import files, whole_files
+from wakeline.sources.footers import NO_DEVIATIONS, deviations, file_key, read_footers
 from wakeline.sources.tables import read_table
-from wakeline.workspace import materialize, materialize_counted, scratch_space
+from wakeline.workspace import materialize_counted, scratch_space
 
-log = logging.getLogger(__name__)
 
-_PATH_BUCKETS = 16_384
+def read_mixed(
+    spark: SparkSession, path: str, schema: StructType = schemas.REPORT, only: Column | None = None
+) -> DataFrame:
+    """Read the files at or below ``path`` as ``schema``, converting numbers that a file stores as another type.
 
-
-def read_mixed(spark: SparkSession, path: str, schema: StructType = schemas.REPORT) -> DataFrame:
-    """Read all files below ``path`` as ``schema``, converting numbers that a file stores as another type.
-
-    Columns are matched by name. Tasks read the footers, and then read and convert the files that deviate, whose
-    list stays a table. Spark's own scan reads the rest: it leaves out the few hash buckets of paths that tasks take.
+    Columns are matched by name, and ``only`` may be a condition on ``_metadata`` that picks the files. Nothing is
+    copied, and filters and column pruning reach every scan. A uniform folder gives one plain scan. Otherwise the
+    files outside the largest group enter the plan as a hash each, beside the listing that Spark holds anyway.
     """
-    usual, wanted = read_table(spark, path, schema), to_arrow_schema(schema)
-    bucket = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(_PATH_BUCKETS))
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_deviates(_open(file["path"], file["uri"]).schema_arrow, wanted) for file in batch.to_pylist()]
-            yield batch.append_column("deviates", pa.array(found, pa.bool_()))
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                yield from (conform(rows, wanted) for rows in _open(file["path"], file["uri"]).iter_batches())
-
-    listing = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
-    listing = listing.select("path", F.col("_metadata.file_path").alias("uri"), bucket.alias("bucket"))
-    inspected = listing.mapInArrow(inspect, "path string, uri string, bucket long, deviates boolean")
-    inspected, _, taken = materialize_counted(inspected, F.collect_set(F.when(F.col("deviates"), F.col("bucket"))))
-    if not taken:
-        return usual
-    is_taken = is_one_of("bucket", taken)
-    converted = inspected.where(is_taken).repartition(spark.sparkContext.defaultParallelism, "uri")
-    scanned = usual.withColumn("bucket", bucket).where(~is_taken).drop("bucket")
-    return scanned.unionByName(converted.mapInArrow(convert, schema))
-
-
-def conform[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, schema: pa.Schema) -> Rows:
-    """The columns of ``schema`` by name and in its types; null where one is missing. A lossy cast is an error."""
-    present = set(rows.schema.names)
-    columns = [rows[f.name].cast(f.type) if f.name in present else pa.nulls(len(rows), f.type) for f in schema]
-    return type(rows).from_arrays(columns, schema=schema)
-
+    declared = read_table(spark, path, schema)
+    usual, others = _group_files(spark, path, schema, only)
 
-def is_type_mismatch(error: Exception) -> bool:
-    """Whether a scan failed because a file stores a column in another type than the declared one."""
-    return isinstance(error, Py4JJavaError | PySparkException) and "PARQUET_COLUMN_DATA_TYPE_MISMATCH" in str(error)
+    def scan(deviating: str, members: Column) -> DataFrame:
+        kinds = {name: DataType.fromDDL(kind) for name, kind in json.loads(deviating).items()}
+        stored = [StructField(field.name, kinds.get(field.name, field.dataType)) for field in schema]
+        typed = StructType([field for field in stored if field.dataType != NullType()])
+        rows = read_table(spark, path, typed) if kinds else declared
+        rows = rows if only is None else rows.where(only)
+        rows = rows.withColumn("file_key", file_key()).where(members) if others else rows
+        return rows.select(*map(_converted, stored, schema)) if kinds or others else rows
 
-
-def with_reports[T](spark: SparkSession, path: str, job: Callable[[DataFrame], T]) -> T:
-    """Run a repeatable job on the reports below ``path``; if their types turn out mixed, on a converted copy.
-
-    A uniform lake thus pays nothing for the check.
-    """
-    try:
-        return job(read_table(spark, path, schemas.REPORT))
-    except Exception as error:
-        if not is_type_mismatch(error):
-            raise
-    log.warning("The files in %s differ in their column types. Run the job compact to convert them for good.", path)
-    with scratch_space(spark):
-        return job(materialize(read_mixed(spark, path)))
+    rest = scan(usual, ~is_one_of("file_key", [key for keys in others.values() for key in keys]))
+    groups = (scan(deviating, is_one_of("file_key", keys)) for deviating, keys in others.items())
+    return functools.reduce(DataFrame.union, groups, rest)
 
 
 def union_batches(batches: Mapping[str, DataFrame], label: str = "origin") -> DataFrame:
@@ -93,16 +58,32 @@ def union_batches(batches: Mapping[str, DataFrame], label: str = "origin") -> Da
     return functools.reduce(DataFrame.unionByName, labelled)
 
 
-def _deviates(stored: pa.Schema, wanted: pa.Schema) -> bool:
-    def is_inferred(kind: pa.DataType) -> bool:
-        return pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_null(kind)
+def _group_files(
+    spark: SparkSession, path: str, schema: StructType, only: Column | None
+) -> tuple[str, dict[str, list[int]]]:
+    """The deviations that most files share, and for all other deviations the keys of their files."""
+    if only is None and (files.is_file(spark, path) or not whole_files.can_reach(files.qualified(spark, path))):
+        # Spark reads footers itself, but can only tell the types if all files agree.
+        with contextlib.suppress(Py4JJavaError, PySparkException):
+            merged = spark.read.parquet(str(path), mergeSchema=True, recursiveFileLookup=True).schema
+            return deviations(to_arrow_schema(merged), to_arrow_schema(schema)), {}
 
-    return any(f.name in wanted.names and is_inferred(f.type) and f.type != wanted.field(f.name).type for f in stored)
-
-
-def _open(path: str, uri: str) -> pyarrow.parquet.ParquetFile:
-    if path.startswith("file:"):
-        filesystem, name = pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
-    else:
-        filesystem, name = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return pyarrow.parquet.ParquetFile(name, filesystem=filesystem, coerce_int96_timestamp_unit="us")
+    with scratch_space(spark):
+        # An unreadable file stays with the rest, where the scan treats it as Spark's settings say.
+        readable = read_footers(spark, path, schema, only).select("file_key", "deviations").dropna()
+        readable, _, kinds = materialize_counted(readable, F.collect_set("deviations"))
+        if len(kinds) <= 1:
+            return next(iter(kinds), NO_DEVIATIONS), {}
+        (usual,) = readable.agg(F.mode("deviations", deterministic=True)).first()
+        others = readable.where(F.col("deviations") != usual).toArrow()
+    groups = others.group_by("deviations").aggregate([("file_key", "list")])
+    return usual, dict(zip(groups["deviations"].to_pylist(), groups["file_key_list"].to_pylist(), strict=True))
+
+
+def _converted(stored: StructField, declared: StructField) -> Column:
+    value = F.lit(None) if stored.dataType == NullType() else F.col(stored.name)
+    converted = value.cast(declared.dataType)
+    if stored.dataType != declared.dataType and isinstance(declared.dataType, IntegralType):
+        lossy = F.raise_error(f"A file has a value of {stored.name} that is no {declared.dataType.simpleString()}.")
+        converted = F.when(converted != value, lossy).otherwise(converted)
+    return converted.alias(stored.name)

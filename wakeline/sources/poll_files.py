@@ -6,27 +6,27 @@ Spark reads the files' bytes and tasks decode them, so neither mixed types nor b
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from wakeline import schemas
 from wakeline.schemas import LONG, STRING
-from wakeline.sources import files
-from wakeline.sources.mixed import conform
-from wakeline.sources.tables import NoInputError, read_table
+from wakeline.sources import files, whole_files
+from wakeline.sources.tables import read_table, small_table
 from wakeline.workspace import materialize_counted
 
 log = logging.getLogger(__name__)
 
+_ENDING = ".parquet"
 _WRITTEN_AT = r"(?s)^(?:.*/)?y=(\d{4})/m=(\d\d)/d=(\d\d)/h=(\d\d)/batch_(\d\d)(\d\d)_(\d{6})\.parquet$"
 _COLUMNS = ["timestamp" if name == "ts" else name for name in schemas.OBSERVATION.names]
 _OBSERVATION = to_arrow_schema(schemas.OBSERVATION)
@@ -36,21 +36,39 @@ _DECODED = schemas.struct(
 _DECODED_ARROW = to_arrow_schema(_DECODED)
 
 
-def read_poll_folder(spark: SparkSession, source: str) -> DataFrame:
-    """The ``path`` and ``content`` of the files below a collector's folder.
+class PollFolder:
+    """The data files below a collector's folder: those whose name ends in ``.parquet``, readable or not.
 
-    A ``source`` whose name ends in ``.parquet`` is taken as an archive: a table that has these two columns.
+    A ``source`` whose own name ends so is taken as an archive: a table of each file's ``path`` and ``content``.
     """
-    if str(source).endswith(".parquet"):
-        return read_table(spark, source).select("path", "content")
-    if not files.has_data_files(spark, source):
-        raise NoInputError(f"No data files found at {source}.")
-    found = spark.read.load(str(source), format="binaryFile", recursiveFileLookup=True)
-    # The scan passes over files of length 0, which only its listing shows.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    contents = found.select(_decoded_path("_metadata.file_path"), "content")
-    empty = listed.select(_decoded_path("uri")).join(contents.select("path"), "path", "left_anti")
-    return contents.unionByName(empty, allowMissingColumns=True)
+
+    def __init__(self, spark: SparkSession, source: str):
+        self._spark, self._root = spark, whole_files.require_input(spark, source)
+        self._archive = read_table(spark, source) if str(source).endswith(_ENDING) else None
+
+    def names(self) -> DataFrame:
+        """Each file's ``path`` from the folder on. None is opened."""
+        if self._archive is not None:
+            return _data_files(self._archive).select("path")
+        listed = _data_files(whole_files.list_files(self._spark, self._root))
+        return listed.select(whole_files.relative_path(self._root).alias("path"))
+
+    def decode(self) -> DataFrame:
+        """For each file: ``path``, ``n_bytes``, and an ``error`` or else its stored ``types`` and its ``rows``."""
+        found = whole_files.read_files(self._spark, self._root) if self._archive is None else self._archive
+        return _decoded(_data_files(found))
+
+    def decode_some(self, names: Sequence[str]) -> DataFrame:
+        """As ``decode``, for a few of the ``names``. No other file is opened."""
+        if not names:
+            return small_table(self._spark, [], _DECODED)
+        if self._archive is not None:
+            return _decoded(self._archive.where(F.col("path").isin(list(names))))
+        opened = whole_files.open_files(self._spark, [files.join(self._root, name) for name in names])
+        contents = opened.select(whole_files.relative_path(self._root).alias("path"), "content")
+        wanted = small_table(self._spark, zip(names), schemas.struct(path=STRING))
+        empty = wanted.join(contents.select("path"), "path", "left_anti")
+        return _decoded(contents.unionByName(empty, allowMissingColumns=True))
 
 
 @dataclass(frozen=True)
@@ -68,8 +86,7 @@ class PollFiles:
 
         A file is unreadable if it is lost or broken, lacks a column, or has a path that names no time.
         """
-        found = read_poll_folder(spark, source).where(F.col("path").endswith(".parquet"))
-        decoded = found.mapInArrow(_decode_files, _DECODED)
+        decoded = PollFolder(spark, source).decode()
         local_time = F.regexp_replace("path", _WRITTEN_AT, f"$1-$2-$3 $4:$5:$6.$7 {time_zone}")
         timed = decoded.withColumn("written_at", local_time.try_cast("timestamp"))
         misnamed = F.when(F.col("written_at").isNull(), "The path names no time.")
@@ -99,10 +116,12 @@ class PollFiles:
         return self.readable().select(types).groupBy("column_name", "stored_type").agg(F.count("*").alias("n_files"))
 
 
-def _decoded_path(uri: str) -> Column:
-    """A URI's path, which scans and listings spell alike."""
-    path = F.regexp_replace(uri, r"^[\w.+-]+:(//[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("path")
+def _data_files(found: DataFrame) -> DataFrame:
+    return found.where(F.col("path").endswith(_ENDING))
+
+
+def _decoded(found: DataFrame) -> DataFrame:
+    return found.select("path", "content").mapInArrow(_decode_files, _DECODED)
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +131,7 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             try:
                 stored = pyarrow.parquet.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
                 stored = stored.select(_COLUMNS).rename_columns(_OBSERVATION.names)
-                rows, types = conform(stored, _OBSERVATION), [str(kind) for kind in stored.schema.types]
+                rows, types = stored.cast(_OBSERVATION), [str(kind) for kind in stored.schema.types]
             except (pa.ArrowException, OSError, KeyError) as problem:
                 error = str(problem)
             fields = pa.StructArray.from_arrays([column.combine_chunks() for column in rows], fields=_OBSERVATION)
