@@ -131,3 +131,15 @@ def test_later_refreshes_supersede_earlier_ones_for_every_reader(spark, tmp_path
     preprocess.compact_windows(spark, tmp_path / "windows", tmp_path / "compact")
     for name in ("windows", "compact"):
         assert column(read_windows(spark, tmp_path / name), "icao24", "icao24") == ["q", "q", "r"]
+
+
+def test_a_compacted_table_is_plain_parquet_and_needs_no_reports(spark, tmp_path):
+    lake = write_file(tmp_path / "lake.parquet", flight(10) + flight(10, 800))
+    preprocess.build_windows(spark, lake, tmp_path / "windows")
+    late_files = write_file(tmp_path / "late.parquet", [report(550)])
+    preprocess.refresh_windows(spark, lake, late_files, tmp_path / "windows")
+    (tmp_path / "lake.parquet").write_bytes(b"deliberately corrupted, so that reading it would fail")
+    for _ in range(2):
+        preprocess.compact_windows(spark, tmp_path / "windows", tmp_path / "compact")
+        stored = pq.read_table(tmp_path / "compact").sort_by("window_idx")
+        assert (stored["segment_id"].to_pylist(), stored["window_idx"].to_pylist()) == ([1] * 12, list(range(12)))

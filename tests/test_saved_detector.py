@@ -1,16 +1,18 @@
 """Scores, incidents and accuracy of a saved autoencoder, against a plain walk through each window."""
 
 import itertools
+from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, saved_detector, window, write_tables
-from tests.support import records
+from tests.support import records, run_sql
 from wakeline.models.detector import Detector
 from wakeline.operators.scaling import Scaler
 from wakeline.queries import learning
+from wakeline.queries.shared_sql import featured
 from wakeline.schemas import MODEL_FEATURES
 
 
@@ -32,13 +34,13 @@ class PlainDetector:
             c = c / (1 + np.exp(-f)) + np.tanh(g) / (1 + np.exp(-i))
             yield (h := np.tanh(c) / (1 + np.exp(-o)))
 
-    def score(self, values):
+    def errors(self, values):
         x = np.nan_to_num(np.clip((values - self.mean) / self.scale, -5, 5))
         states = np.array(list(self.layer("decoder", list(self.layer("encoder", x))[-1:] * 10)))
-        return np.mean((states @ np.reshape(self.saved["output_w"], (10, -1)).T + self.saved["output_b"] - x) ** 2)
+        return (states @ np.reshape(self.saved["output_w"], (10, -1)).T + self.saved["output_b"] - x) ** 2
 
     def scores(self, values=None):
-        return np.array([self.score(one) for one in (self.values if values is None else values)])
+        return np.array([self.errors(one).mean() for one in (self.values if values is None else values)])
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -52,6 +54,25 @@ def test_scores(spark, folder):
     assert [row["is_anomaly"] for row in found] == list(plain.scores() > plain.saved["threshold"])
 
 
+def test_reports_get_the_mean_error_at_their_own_step(spark, folder, as_if_huge):
+    plain, errors, window_scores = PlainDetector(folder), defaultdict(list), defaultdict(list)
+    reports = run_sql(f"FROM {featured()} ORDER BY icao24, ts, batch_id, seq", folder).to_pylist()
+    for members in zip(*(reports[step:] for step in range(10))):
+        if len({(row["icao24"], row["segment_id"]) for row in members}) == 1:
+            cells = plain.errors(np.array([[row[name] for name in MODEL_FEATURES] for row in members], float))
+            for row, own in zip(members, cells):
+                key = tuple(row[name] for name in ("batch_id", "seq", "icao24", "ts", "lat", "lon", "alt"))
+                errors[key].append(own)
+                window_scores[key].append(cells.mean())
+
+    found = [tuple(row.values()) for row in records(learning.score_reports(spark, folder))]
+    assert found and sorted(row[:7] for row in found) == sorted(errors)
+    for *key, n_windows, peak, score, main_error, main_feature in found:
+        mean, scores = np.mean(errors[*key], axis=0), window_scores[*key]
+        assert (n_windows, peak, score) == pytest.approx((len(scores), max(scores), mean.mean()))
+        assert (main_error, mean[MODEL_FEATURES.index(main_feature)]) == pytest.approx((mean.max(), mean.max()))
+
+
 def test_precision_recall_and_area_under_the_curve(spark, folder, as_if_huge):
     plain = PlainDetector(folder)
     originals, threshold = plain.scores(), plain.saved["threshold"]

@@ -48,11 +48,18 @@ class Autoencoder:
 
     def feature_errors(self, x: np.ndarray) -> np.ndarray:
         """For each window and feature, the squared errors added up over the steps."""
+        return sum(self._step_errors(x))
+
+    def cell_errors(self, x: np.ndarray) -> np.ndarray:
+        """For each window, the squared errors of all features, step after step."""
+        return np.hstack(list(self._step_errors(x)))
+
+    def _step_errors(self, x: np.ndarray) -> Iterator[np.ndarray]:
         steps = np.nan_to_num(x).astype(float).swapaxes(0, 1)
         *_, summary = _states((step @ self.encoder_w.T + self.encoder_b for step in steps), self.encoder_u)
         decoded = _states([summary @ self.decoder_w.T + self.decoder_b] * len(steps), self.decoder_u)
-        errors = (state @ self.output_w.T + self.output_b - step for state, step in zip(decoded, steps, strict=True))
-        return sum(error**2 for error in errors)
+        for state, step in zip(decoded, steps, strict=True):
+            yield (state @ self.output_w.T + self.output_b - step) ** 2
 
 
 def _states(weighted_inputs: Iterable[np.ndarray], recurrent: np.ndarray) -> Iterator[np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.models.arrays import row_scores, row_vectors
@@ -37,12 +37,14 @@ class Detector:
 
     def explain(self, windows: DataFrame) -> DataFrame:
         """As ``score``, with each feature's sum of squared ``errors``. The model must be an autoencoder."""
-        if not isinstance(self.model, Autoencoder):
-            raise ValueError("Only an autoencoder's score can be split by feature.")
-        explained = windows.withColumn("errors", row_vectors(self.model.feature_errors, self.scaler.matrix()))
+        explained = windows.withColumn("errors", row_vectors(self._autoencoder().feature_errors, self.scaler.matrix()))
         total = F.aggregate("errors", F.lit(0.0), lambda so_far, error: so_far + error)
         return explained.withColumn("score", total / (F.size("errors") * F.size("steps"))).drop("steps")
 
+    def cell_errors(self) -> Column:
+        """From the unscaled ``steps``, an autoencoder's squared errors for all features, step after step."""
+        return row_vectors(self._autoencoder().cell_errors, self.scaler.matrix())
+
     def flag(self, scored: DataFrame) -> DataFrame:
         """Add ``is_anomaly`` to scored windows."""
         above = F.lit(False) if self.threshold is None else F.col("score") - self.threshold > _MARGIN
@@ -70,6 +72,11 @@ class Detector:
         weights = rows[0].asDict()
         return cls(scaler, Autoencoder.from_flat(weights, weights["hidden"], len(MODEL_FEATURES)), weights["threshold"])
 
+    def _autoencoder(self) -> Autoencoder:
+        if not isinstance(self.model, Autoencoder):
+            raise ValueError("Only an autoencoder's score can be split by feature.")
+        return self.model
+
 
 def training_threshold(scored: DataFrame, quantile: float = 0.99) -> float | None:
     """The exact quantile of the scores in the training ``split``; None if there are none."""

@@ -1,4 +1,4 @@
-"""What a detector's scores come to: incidents for an analyst, and its accuracy on planted faults."""
+"""What a detector's scores come to: single reports and incidents for an analyst, and its accuracy on planted faults."""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -10,7 +10,8 @@ from wakeline import limits
 from wakeline.models.detector import Detector
 from wakeline.operators.folds import max_before, running_count, running_sum
 from wakeline.operators.slices import Slices
-from wakeline.schemas import MODEL_FEATURES
+from wakeline.operators.windows import WindowRules, build_windows
+from wakeline.schemas import MODEL_FEATURES, REPORT_ID
 from wakeline.workspace import materialize_counted
 
 # Equal windows may differ in the last bits of their scores, by their place in a batch. They must still tie.
@@ -33,6 +34,36 @@ FAULTS = {
 }
 
 
+def score_reports(reports: DataFrame, detector: Detector, rules: WindowRules = WindowRules()) -> DataFrame:
+    """One row per report that lies in a window, to show where along its track an aircraft behaved oddly.
+
+    A feature's error is the squared error at the report's own step, averaged over the ``n_windows`` that hold it.
+    ``score`` is the mean over the features, and ``main_error`` that of the worst, ``main_feature``. The windows are
+    never stored, and a task adds up those that it has cut before anything is shuffled again.
+    """
+    own, width = ("ts", "lat", "lon", "alt"), len(MODEL_FEATURES)
+    windows = build_windows(reports, rules, totals={"members": F.collect_list(F.struct(*REPORT_ID, *own))})
+    scored = windows.select("icao24", "members", detector.cell_errors().alias("errors"))
+    scored = scored.withColumn("window_score", _total("errors") / F.size("errors"))
+    steps = scored.select("icao24", "errors", "window_score", F.posexplode("members").alias("step", "report"))
+    errors = (F.col("errors")[F.col("step") * width + place] for place in range(width))
+    averaged = steps.select("*", "report.*").groupBy(*REPORT_ID, "icao24", *own).agg(
+        F.count("*").cast("int").alias("n_windows"),
+        F.max("window_score").alias("peak_window_score"),
+        F.array(*map(F.avg, errors)).alias("errors"),
+    )
+    verdict = {"score": _total("errors") / width, "main_error": F.array_max("errors"), "main_feature": _worst("errors")}
+    return averaged.withColumns(verdict).drop("errors")
+
+
+def _total(errors: str) -> Column:
+    return F.aggregate(errors, F.lit(0.0), lambda total, error: total + error)
+
+
+def _worst(errors: str) -> Column:
+    return F.element_at(F.lit(list(MODEL_FEATURES)), F.array_position(errors, F.array_max(errors)).cast("int"))
+
+
 def anomaly_incidents(windows: DataFrame, detector: Detector) -> DataFrame:
     """One row per chain of an aircraft's anomalous windows that overlap or touch in time.
 
@@ -53,11 +84,7 @@ def anomaly_incidents(windows: DataFrame, detector: Detector) -> DataFrame:
         F.max("score").alias("peak_score"),
         F.array(*(F.sum(F.col("errors")[place]) for place in range(len(MODEL_FEATURES)))).alias("errors"),
     )
-    largest = F.array_max("errors")
-    blame = {
-        "main_feature": F.element_at(F.lit(list(MODEL_FEATURES)), F.array_position("errors", largest).cast("int")),
-        "main_share": F.try_divide(largest, F.aggregate("errors", F.lit(0.0), lambda total, error: total + error)),
-    }
+    blame = {"main_feature": _worst("errors"), "main_share": F.try_divide(F.array_max("errors"), _total("errors"))}
     return incidents.withColumns(blame).drop("incident", "errors")
 
 

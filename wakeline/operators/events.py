@@ -27,15 +27,20 @@ def position_jumps(reports: DataFrame, max_speed: float = limits.VELOCITY.high)
     return hops.where(F.col("distance_m") > max_speed * F.greatest("interval_s", F.lit(1)))
 
 
-def takeoffs_landings(reports: DataFrame, max_gap: int = limits.MAX_GAP_S) -> DataFrame:
-    """Changes of ground status. One is ``confirmed`` by two steady reports on either side of it."""
+def with_movements(reports: DataFrame, max_gap: int = limits.MAX_GAP_S) -> Slices:
+    """The tracks of reports with a ground status, marked where it has ``flipped`` and where that is ``confirmed``."""
     tracks = as_tracks(reports.where(F.col("on_ground").isNotNull()), behind=2, ahead=1)
     flipped = F.col("flipped")
     tracks = tracks.with_columns(
         {"flipped": F.when(gap_seconds(tracks) <= max_gap, F.col("on_ground") != tracks.lag("on_ground"))}
     )
-    confirmed = F.coalesce(~tracks.lag(flipped) & ~tracks.lead(flipped), F.lit(False))
-    changes = tracks.with_columns({"confirmed": confirmed}).rows().where(flipped)
+    confirmed = F.coalesce(flipped & ~tracks.lag(flipped) & ~tracks.lead(flipped), F.lit(False))
+    return tracks.with_columns({"confirmed": confirmed})
+
+
+def takeoffs_landings(reports: DataFrame, max_gap: int = limits.MAX_GAP_S) -> DataFrame:
+    """Changes of ground status. One is ``confirmed`` by two steady reports on either side of it."""
+    changes = with_movements(reports, max_gap).rows().where("flipped")
     movement = F.when(F.col("on_ground"), "landing").otherwise("takeoff")
     return changes.select(*REPORT_ID, *MESSAGE_KEY, "lat", "lon", movement.alias("movement"), "confirmed")
 

@@ -56,6 +56,13 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per
     return visiting.join(salted(right, F.pmod(F.xxhash64(*right.columns), n_parts)), [*keys, "_part"]).drop("_part")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+    """A left join with a table of one row per key, in which the rows of a hot or null key are dealt over all tasks."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), task_slots(rows.sparkSession)))
+    wanted = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
+
+
 class KeySet:
     """The distinct values of a column, for keeping or dropping the rows of other tables."""
 

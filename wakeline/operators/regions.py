@@ -40,11 +40,16 @@ class Grid:
         """Rows from pole to pole, plus an unused one that keeps columns from touching end to end."""
         return 180 * self.cells_per_degree + 2
 
+    def cell(self, lat: Column, lon: Column) -> Column:
+        """The number of a position's cell; null off the grid."""
+        scale = self.cells_per_degree
+        number = (F.floor(lon * scale) + 180 * scale) * self.height + F.floor(lat * scale) + 90 * scale
+        return F.when(_on_grid(lat, lon), number)
+
     def locate(self, reports: DataFrame) -> DataFrame:
         """The reports that lie on the grid, with the number of their ``cell``."""
-        lat, lon, scale = F.col("lat"), F.col("lon"), self.cells_per_degree
-        cell = (F.floor(lon * scale) + 180 * scale) * self.height + F.floor(lat * scale) + 90 * scale
-        return reports.where(on_globe(lat, lon) & (lon < 180)).withColumn("cell", cell)
+        position = F.col("lat"), F.col("lon")
+        return reports.where(_on_grid(*position)).withColumn("cell", self.cell(*position))
 
     def column_and_row(self, cell: str) -> tuple[Column, Column]:
         """A cell's place on the grid, counted from the south-west corner."""
@@ -59,6 +64,13 @@ class Grid:
         ]
 
 
+AIRFIELD_GRID = Grid(64)
+
+
+def _on_grid(lat: Column, lon: Column) -> Column:
+    return on_globe(lat, lon) & (lon < 180)
+
+
 def label_patches(cells: DataFrame, grid: Grid) -> DataFrame:
     """For each distinct ``cell``, its ``patch``: the smallest cell connected to it, also across the date line."""
     width, height = grid.width, grid.height
@@ -115,13 +127,24 @@ def coverage_regions(reports: DataFrame, cells_per_degree: int = 4) -> DataFrame
     )
 
 
-def discover_airfields(reports: DataFrame, cells_per_degree: int = 64, min_aircraft: int = 2) -> DataFrame:
+def ground_visits(reports: DataFrame, grid: Grid = AIRFIELD_GRID) -> DataFrame:
+    """For each cell and aircraft, the number of reports on the ground and the sum and number of their altitudes."""
+    visits = grid.locate(reports.where("on_ground")).groupBy("cell", "icao24")
+    return visits.agg(F.count("*").alias("n"), F.sum("alt").alias("alt"), F.count("alt").alias("n_alt"))
+
+
+def airfield_cells(visits: DataFrame, grid: Grid = AIRFIELD_GRID, min_aircraft: int = 2) -> DataFrame:
+    """Each ``cell`` that several aircraft visited on the ground, with the ``patch`` of such cells that it lies in."""
+    return label_patches(visits.groupBy("cell").count().where(F.col("count") >= min_aircraft), grid)
+
+
+def discover_airfields(
+    reports: DataFrame, cells_per_degree: int = AIRFIELD_GRID.cells_per_degree, min_aircraft: int = 2
+) -> DataFrame:
     """Airfields and their traffic: connected cells in which several aircraft were on the ground."""
     grid = Grid(cells_per_degree)
-    visits = grid.locate(reports.where("on_ground")).groupBy("cell", "icao24")
-    visits = materialize(visits.agg(F.count("*").alias("n"), F.sum("alt").alias("alt"), F.count("alt").alias("n_alt")))
-    busy = visits.groupBy("cell").count().where(F.col("count") >= min_aircraft)
-    labels = materialize(label_patches(busy, grid))
+    visits = materialize(ground_visits(reports, grid))
+    labels = materialize(airfield_cells(visits, grid, min_aircraft))
     airfields = visits.join(broadcast_if_small(labels), "cell").groupBy(*grid.coordinates("patch"))
     return airfields.agg(
         F.count_distinct("cell").alias("n_cells"),

@@ -85,6 +85,13 @@ def score_windows(spark: SparkSession, windows: str, model: str, output: str, sc
     return store(detector.flag(detector.score(rows)), output)
 
 
+def score_reports(spark: SparkSession, lake: str, model: str, scaler: str, output: str) -> DataFrame:
+    """Cut a lake into windows and store a saved autoencoder's score for every report that lies in one."""
+    for source in (lake, model, scaler):
+        files.require_apart(spark, source, output)
+    return store(review.score_reports(read_reports(spark, lake), load_detector(spark, model, scaler)), output)
+
+
 def find_incidents(spark: SparkSession, windows: str, model: str, scaler: str, output: str) -> DataFrame:
     """Join the overlapping windows that a saved autoencoder flags into incidents, each with its main feature."""
     with scratch_space(spark):

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline import schemas
-from wakeline.operators import profile, sketches, statistics
+from wakeline import limits, schemas
+from wakeline.operators import legs, profile, sketches, statistics
 from wakeline.operators.distributions import Distribution
 from wakeline.operators.quantiles import QUARTILES
 from wakeline.operators.segments import gaps_and_segment_lengths
 from wakeline.operators.tracks import aircraft_track
 from wakeline.sources import files
 from wakeline.sources.lake import read_reports
-from wakeline.sources.mixed import with_reports
 from wakeline.sources.tables import store
 from wakeline.workspace import materialize, materialize_counted, run_together, scratch_space
 
@@ -23,7 +22,7 @@ def profile_lake(spark: SparkSession, lake: str, output: str) -> DataFrame:
     """Store column statistics, distributions and a traffic map of a lake, and return its headline row."""
     files.require_apart(spark, lake, output)
     with scratch_space(spark):
-        return with_reports(spark, lake, lambda reports: _store_profile(reports, output))
+        return _store_profile(read_reports(spark, lake), output)
 
 
 def _store_profile(reports: DataFrame, output: str) -> DataFrame:
@@ -88,3 +87,10 @@ def export_track(spark: SparkSession, lake: str, output: str, icao24: str | None
     """Store one aircraft's numbered track with its sampling intervals; by default the busiest aircraft's."""
     files.require_apart(spark, lake, output)
     return store(aircraft_track(read_reports(spark, lake), icao24), output)
+
+
+def find_legs(spark: SparkSession, lake: str, output: str, max_silence_s: int = limits.STATE_LIFETIME_S) -> DataFrame:
+    """Store a table of flights from take-off to landing, with their origin and destination airfields."""
+    files.require_apart(spark, lake, output)
+    with scratch_space(spark):
+        return store(legs.flight_legs(read_reports(spark, lake), max_silence_s), output)

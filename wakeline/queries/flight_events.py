@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import despike, events, proximity, regions, statistics
+from wakeline.plans import profile
 from wakeline.queries import inputs
+from wakeline.workspace import new_folder
 
 
 def extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +56,8 @@ def coverage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airfields, found as connected patches of on-ground reports, and their traffic."""
     return regions.discover_airfields(inputs.reports(spark, data_dir))
+
+
+def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the flights from take-off to landing, with their origin and destination airfields."""
+    return profile.find_legs(spark, inputs.path(data_dir, "reports"), new_folder(spark, "legs"))

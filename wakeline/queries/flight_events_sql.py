@@ -101,7 +101,31 @@ COVERAGE_REGIONS = f"""{_patches(4, where="true", having="true")}
     FROM located JOIN patches USING (x, y) GROUP BY x, y, from_x, from_y
     WINDOW region AS (PARTITION BY from_x, from_y)"""
 
-DISCOVER_AIRFIELDS = f"""{_patches(64, where="on_ground", having="count(DISTINCT icao24) >= 2")}
+_WITH_AIRFIELDS = _patches(64, where="on_ground", having="count(DISTINCT icao24) >= 2")
+
+DISCOVER_AIRFIELDS = f"""{_WITH_AIRFIELDS}
     SELECT from_x AS lon_cell, from_y AS lat_cell, count(DISTINCT (x, y)) AS n_cells, count(*) AS n_reports,
            count(DISTINCT icao24) AS n_aircraft, avg(alt) AS mean_alt
     FROM located JOIN patches USING (x, y) GROUP BY ALL"""
+
+FLIGHT_LEGS = f"""{_WITH_AIRFIELDS},
+    placed AS (
+        SELECT batch_id, seq, icao24, ts, [from_x, from_y] AS airfield, {_GAP} AS gap
+        FROM reports LEFT JOIN (SELECT batch_id, seq, from_x, from_y FROM located JOIN patches USING (x, y))
+                     USING (batch_id, seq)
+        WHERE on_ground IS NOT NULL WINDOW track AS ({TRACK})),
+    movements AS (
+        SELECT *, movement = 'takeoff' AS departs,
+               departs AND lead(movement) OVER track = 'landing' AND lead(silences) OVER track = silences AS arrives,
+               CASE WHEN NOT departs THEN ts WHEN arrives THEN lead(ts) OVER track END AS landing_ts,
+               CASE WHEN NOT departs THEN airfield WHEN arrives THEN lead(airfield) OVER track END AS destination
+        FROM ({TAKEOFFS_LANDINGS}) JOIN (
+            SELECT batch_id, seq, airfield, lag(airfield) OVER track AS origin,
+                   count(*) FILTER (gap > 3600) OVER track AS silences
+            FROM placed WINDOW track AS ({TRACK})) USING (batch_id, seq)
+        WHERE confirmed WINDOW track AS ({TRACK}))
+    SELECT batch_id, seq, icao24, CASE WHEN departs THEN ts END AS takeoff_ts, landing_ts,
+           (epoch(landing_ts) - epoch(takeoff_ts))::BIGINT AS duration_s,
+           origin[1] AS origin_lon_cell, origin[2] AS origin_lat_cell,
+           destination[1] AS destination_lon_cell, destination[2] AS destination_lat_cell
+    FROM movements QUALIFY lag(arrives) OVER ({TRACK}) IS NOT TRUE"""

@@ -31,6 +31,12 @@ def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("window_id", "icao24", "window_start", "window_end", "score", "is_anomaly")
 
 
+def score_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An anomaly score for every report in a window, from the saved scaler and autoencoder, with its main feature."""
+    lake, model, scaler = (inputs.path(data_dir, name) for name in ("reports", "saved_detector", "saved_scaler"))
+    return learning.score_reports(spark, lake, model, scaler, new_folder(spark, "scores"))
+
+
 def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incident per chain of overlapping windows that the saved detector flags, with the feature most to blame."""
     return learning.find_incidents(spark, output=new_folder(spark, "incidents"), **_saved_model(data_dir))

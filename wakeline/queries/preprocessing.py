@@ -1,5 +1,7 @@
 """Cleaning, segments, the regular grid and windows."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,12 @@ from wakeline.operators.windows import step_mean, window_steps
 from wakeline.plans import preprocess
 from wakeline.queries import inputs
 from wakeline.schemas import WINDOW_KEY
+from wakeline.sources import files
+from wakeline.sources.window_table import WindowTable
 from wakeline.workspace import new_folder
 
+_FIRST_OF_APRIL = datetime(2026, 4, 1, tzinfo=UTC)
+
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reports with plausible speed and altitude, their vertical rate clamped."""
@@ -42,6 +48,20 @@ def refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*WINDOW_KEY, "window_start", "window_end", *means, "new_steps")
 
 
+def compact_windows(spark: SparkSession, data_dir: str, second_from: datetime = _FIRST_OF_APRIL) -> DataFrame:
+    """Store the lake's windows, refresh them with two portions of the waiting files, compact, and return the steps."""
+    lake, waiting = inputs.path(data_dir, "reports"), inputs.new_reports(spark, data_dir)
+    late_files, windows, output = (new_folder(spark, name) for name in ("late", "windows", "compacted"))
+    preprocess.build_windows(spark, lake, windows)
+    is_first = F.col("snapshot_time") < int(second_from.timestamp())
+    for name, portion in (("first", is_first), ("second", ~is_first)):
+        waiting.where(portion).write.parquet(files.join(late_files, name))
+        stored = preprocess.refresh_windows(spark, lake, late_files, windows)
+    if WindowTable(spark, windows).rules():
+        stored = preprocess.compact_windows(spark, windows, output)
+    return window_steps(stored)
+
+
 def resampled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store evenly timed windows of 30 steps and summarise each one."""
     stored = preprocess.build_grid_windows(spark, inputs.path(data_dir, "reports"), new_folder(spark, "windows"))

@@ -89,6 +89,10 @@ REFRESH_WINDOWS = f"""
     WINDOW ten AS ({SEGMENT} ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
     QUALIFY count(*) OVER ten = 10"""
 
+COMPACT_WINDOWS = window_steps(
+    "(FROM reports UNION ALL BY NAME SELECT DISTINCT * FROM new_reports ANTI JOIN reports USING (batch_id, seq))"
+)
+
 RESAMPLED_WINDOWS = f"""
     SELECT icao24, segment_id, row_number() OVER along - 1 AS window_idx, bucket_start AS window_start,
            (30 - count(alt) OVER thirty)::INTEGER AS empty_steps,
