@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import quality
-from wakeline.plans import backfill
+from wakeline.plans import backfill, responses
 from wakeline.queries import inputs
 from wakeline.sources import feed
 from wakeline.workspace import new_folder
@@ -20,6 +20,13 @@ def parse_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.extract_vectors(spark, inputs.path(data_dir, "feed_responses"), new_folder(spark, "vectors"))
 
 
+def read_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the archived responses as JSON files, and load that folder: its vectors, and a row for each other file."""
+    folder = new_folder(spark, "responses")
+    responses.export_responses(spark, inputs.path(data_dir, "feed_responses"), folder)
+    return responses.load_responses(spark, folder, new_folder(spark, "vectors"))
+
+
 def rejected_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the state vectors that the collector drops, with the reason for each."""
     stored = backfill.quarantine_vectors(spark, inputs.path(data_dir, "snapshots"), new_folder(spark, "rejected"))
@@ -29,8 +36,8 @@ def rejected_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed and empty polls and the longest outage of the feed, per hour."""
-    responses = feed.read_responses(spark, inputs.path(data_dir, "feed_responses"))
-    return quality.feed_health_by_hour(feed.decode_responses(responses))
+    archive = feed.read_responses(spark, inputs.path(data_dir, "feed_responses"))
+    return quality.feed_health_by_hour(feed.decode_responses(archive))
 
 
 def message_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

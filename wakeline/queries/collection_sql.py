@@ -48,18 +48,23 @@ def with_rates(kept: str) -> str:
               FROM {kept} WINDOW arrival AS ({ARRIVAL})))"""
 
 
-# Defines ``vectors`` and ``kept``: all vectors of the snapshots, and those that the collector keeps.
-WITH_KEPT_VECTORS = f"""
-    WITH RECURSIVE vectors AS MATERIALIZED {_vectors("(SELECT DISTINCT * FROM snapshots)", "poll_id")},
-    valid AS MATERIALIZED {_valid("vectors")},
-    chain AS (
-        SELECT icao24, ts, min(snapshot_time) AS snapshot_time FROM valid GROUP BY ALL
-        UNION ALL
-        SELECT icao24, ts, min(valid.snapshot_time) FROM chain JOIN valid USING (icao24, ts)
-        WHERE valid.snapshot_time >= chain.snapshot_time + 600 GROUP BY ALL),
-    kept AS (
-        SELECT * FROM valid SEMI JOIN chain USING (icao24, ts, snapshot_time)
-        QUALIFY row_number() OVER (PARTITION BY icao24, ts, snapshot_time ORDER BY batch_id, seq) = 1)"""
+def _with_kept(vectors: str) -> str:
+    """Defines ``vectors`` and ``kept``: all the given vectors, and those that the collector keeps."""
+    return f"""
+        WITH RECURSIVE vectors AS MATERIALIZED {vectors},
+        valid AS MATERIALIZED {_valid("vectors")},
+        chain AS (
+            SELECT icao24, ts, min(snapshot_time) AS snapshot_time FROM valid GROUP BY ALL
+            UNION ALL
+            SELECT icao24, ts, min(valid.snapshot_time) FROM chain JOIN valid USING (icao24, ts)
+            WHERE valid.snapshot_time >= chain.snapshot_time + 600 GROUP BY ALL),
+        kept AS (
+            SELECT * FROM valid SEMI JOIN chain USING (icao24, ts, snapshot_time)
+            QUALIFY row_number() OVER (PARTITION BY icao24, ts, snapshot_time ORDER BY batch_id, seq) = 1)"""
+
+
+WITH_KEPT_VECTORS = _with_kept(_vectors("(SELECT DISTINCT * FROM snapshots)", "poll_id"))
+WITH_KEPT_RESPONSE_VECTORS = _with_kept(_vectors(_DECODED, "response_id"))
 
 BACKFILLED = with_rates(f"(SELECT * FROM {_valid(_vectors(_DECODED, 'response_id'))} QUALIFY {FIRST_ARRIVAL})")
 
@@ -67,6 +72,13 @@ BACKFILL_REPORTS = f"SELECT * RENAME (batch_id AS response_id) FROM {BACKFILLED}
 
 PARSE_FEED_RESPONSES = f"SELECT * RENAME (batch_id AS response_id) FROM {_vectors(_DECODED, 'response_id')}"
 
+READ_RESPONSE_FILES = f"""
+    SELECT response_id, -1 AS seq, CASE WHEN snapshot_time IS NULL THEN 'failed' ELSE 'empty' END AS status,
+           snapshot_time
+    FROM {_DECODED} WHERE coalesce(len(states), 0) = 0
+    UNION ALL BY NAME
+    SELECT *, 'good' AS status FROM ({PARSE_FEED_RESPONSES})"""
+
 REJECTED_VECTORS = f"""{WITH_KEPT_VECTORS}
     SELECT batch_id AS poll_id, seq, snapshot_time, {_MESSAGE_TIME} AS ts, icao24, latitude, longitude, velocity,
            baro_altitude, coalesce({_INVALID}, 'duplicate') AS reason
