@@ -10,7 +10,7 @@ def test_the_three_stages_chain_on_the_command_line(spark, tmp_path):
     polls = [snapshot(30 * step, [vector(30 * step, baro_altitude=100.0 * step)]) for step in range(9)]
     write_file(tmp_path / "feed" / "polls.parquet", polls, schemas.SNAPSHOT)
     for command in (
-        "collect {0}/feed {0}/lake {0}/checkpoint --batch-s 7200",
+        "collect {0}/feed {0}/lake {0}/checkpoint --lateness-s 7200",
         "windows {0}/lake/y=2026/m=03 {0}/windows --window-size 5",
         "model-data {0}/windows {0}/sets --train-share 0.6 --features alt time_diff",
     ):

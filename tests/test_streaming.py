@@ -1,10 +1,12 @@
 """Live jobs give the batch result with any micro-batches, even repeated ones, and each costs what it brings."""
 
 import functools
+import itertools
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,79 +20,124 @@ from wakeline.models.reconstruction import fit_components
 from wakeline.operators.scaling import FeatureScale, Scaler
 from wakeline.plans import learning, preprocess
 from wakeline.queries import live, live_sql
+from wakeline.queries.catalog import QUERIES
+from wakeline.sources import partitions
 from wakeline.sources.lake import read_reports
-from wakeline.streaming import aircraft_state, alerts, carry, collector, runner, scoring, segments, traffic, windows
-from wakeline.streaming.runner import Pace
+from wakeline.streaming import (
+    aircraft_state,
+    alerts,
+    collector,
+    duplicates,
+    runner,
+    scoring,
+    segments,
+    totals,
+    traffic,
+    windows,
+)
+from wakeline.streaming.replay import as_parquet, replay
+from wakeline.streaming.tables import BatchTable, HourlyTable, compact_history
+
+SPOILED = b"deliberately corrupted, so that reading it would fail"
+STATED = [name for name in dir(live) if name in QUERIES and hasattr(live_sql, name.upper())]
 
 
-def fail_once(monkeypatch, owner, name, call, after_running=False):
-    """Stop the stream at the given call of a function, as a crash would."""
-    original, calls = getattr(owner, name), []
+def fail_once(monkeypatch, owner, name, call):
+    """Stop the stream before the given call of a function, as a crash would."""
+    original, calls = getattr(owner, name), itertools.count(1)
 
-    def wrapper(*arguments):
-        calls.append(arguments)
-        if len(calls) != call or after_running:
-            original(*arguments)
-        if len(calls) == call:
+    def wrapper(*arguments, **named):
+        if next(calls) == call:
             raise RuntimeError("stopped on purpose")
+        return original(*arguments, **named)
 
     monkeypatch.setattr(owner, name, wrapper)
 
 
-def land_in_disorder(history, feed, n_batches):
-    """Land everything in files that mix all times, the last one oldest. Returns a pace with about so many batches."""
-    history.repartition(5).write.parquet(feed)
-    for number, file in enumerate(sorted(Path(feed).glob("*.parquet"))):
-        os.utime(file, (T0 - number, T0 - number))
-    first, last = history.agg(F.min("snapshot_time"), F.max("snapshot_time")).first()
-    return Pace(batch_s=(last - first) // (n_batches - 1) if n_batches > 1 else None)
+def replay_in(deliveries, stops=0):
+    """A replay whose files mix all times of their delivery, the last one oldest. A stopped job is started again."""
+
+    def run(history, feed, start, land=as_parquet):
+        stopped = []
+
+        def land_in_disorder(rows, folder):
+            land(rows.repartition(5), folder)
+            for number, file in enumerate(sorted(Path(folder).iterdir())):
+                os.utime(file, (T0 - number, T0 - number))
+
+        def start_until_done():
+            try:
+                (query := start()).awaitTermination()
+            except StreamingQueryException as error:
+                stopped.append("stopped on purpose" in str(error))
+                query = start()
+            return query
 
+        replay(history, feed, start_until_done, deliveries, land_in_disorder)
+        assert stopped == [True] * stops
+
+    return run
 
-def replay_with_a_crash(history, feed, start):
-    """The job is restarted at another pace, which must not matter either."""
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        start(land_in_disorder(history, feed, 3)).awaitTermination()
-    start(Pace()).awaitTermination()
 
+def run_side_by_side(spark, data_dir, names):
+    with ThreadPoolExecutor(len(names)) as pool:
+        return dict(zip(names, pool.map(lambda name: QUERIES[name](spark, data_dir).toArrow(), names), strict=True))
 
-def test_the_size_of_micro_batches_changes_nothing(spark, awkward_dir, monkeypatch):
-    """The other two sizes are those of the comparison with SQL and of the crash test."""
 
-    def replay_in(n_batches):
-        return lambda history, feed, start: start(land_in_disorder(history, feed, n_batches)).awaitTermination()
+@pytest.fixture(scope="module")
+def expected(spark, awkward_dir):
+    """The result of every live query: by its SQL, or else from a single micro-batch."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(live, "replay", replay_in(1))
+        results = {"stream_anomaly_scores": live.stream_anomaly_scores(spark, awkward_dir).toArrow()}
+    results |= {name: run_sql(getattr(live_sql, name.upper()), awkward_dir) for name in STATED}
+    assert len(results) == 9
+    return results
 
-    monkeypatch.setattr(live, "replay", replay_in(1))
-    expected = {"stream_anomaly_scores": live.stream_anomaly_scores(spark, awkward_dir).toArrow()}
-    stated = [name for name in dir(live) if "stream" in name and hasattr(live_sql, name.upper())]
-    expected |= {name: run_sql(getattr(live_sql, name.upper()), awkward_dir) for name in stated}
-    assert len(expected) == 8
 
+def test_the_size_of_micro_batches_changes_nothing(spark, awkward_dir, monkeypatch, expected):
+    """The other two sizes are those of the comparison with SQL and of the crash tests."""
     monkeypatch.setattr(live, "replay", replay_in(6))
-    monkeypatch.setattr(carry, "MAX_PARTS", 2)
-    with ThreadPoolExecutor(len(expected)) as pool:
-        results = pool.map(lambda name: getattr(live, name)(spark, awkward_dir).toArrow(), expected)
-    for result, wanted in zip(results, expected.values(), strict=True):
-        assert_same_rows(result, wanted)
+    for name, result in run_side_by_side(spark, awkward_dir, expected).items():
+        assert_same_rows(result, expected[name])
+
+
+def test_a_crash_after_a_micro_batch_has_written_loses_and_doubles_nothing(spark, awkward_dir, monkeypatch, expected):
+    stopped = set()
+
+    def start_steps(stream, checkpoint, interval, step):
+        def write_and_stop(rows, batch_id):
+            step(rows, batch_id)
+            if batch_id < 2 and (checkpoint, batch_id) not in stopped:
+                stopped.add((checkpoint, batch_id))
+                raise RuntimeError("stopped on purpose")
+
+        return runner.start_steps(stream, checkpoint, interval, write_and_stop)
+
+    for job in (aircraft_state, alerts, collector, scoring, segments, totals, traffic, windows):
+        monkeypatch.setattr(job, "start_steps", start_steps)
+    monkeypatch.setattr(live, "replay", replay_in(3, stops=2))
+    for name, result in run_side_by_side(spark, awkward_dir, expected).items():
+        assert_same_rows(result, expected[name])
 
 
 @pytest.mark.parametrize(
-    ("name", "carry_was_saved"),
+    ("name", "owner", "write", "call"),
     [
-        ("collect_reports_stream", False),
-        ("stream_aircraft_state", False),
-        ("stream_ingest_totals", True),
-        ("stream_hourly_traffic", False),
-        ("stream_extreme_alerts", True),
-        ("stream_segments", True),
-        ("stream_windows", False),
+        ("collect_reports_stream", collector, "append_reports", 1),
+        ("collect_response_files", HourlyTable, "write", 1),
+        ("stream_aircraft_state", partitions, "_publish", 3),
+        ("stream_hourly_traffic", partitions, "_publish", 2),
+        ("stream_segments", HourlyTable, "write", 2),
+        ("stream_windows", BatchTable, "write", 4),
     ],
 )
-def test_a_crash_after_a_micro_batch_has_written_loses_and_doubles_nothing(
-    spark, awkward_dir, monkeypatch, name, carry_was_saved
+def test_a_crash_between_the_writes_of_a_micro_batch_loses_and_doubles_nothing(
+    spark, awkward_dir, monkeypatch, expected, name, owner, write, call
 ):
-    monkeypatch.setattr(live, "replay", replay_with_a_crash)
-    fail_once(monkeypatch, carry.MicroBatch, "finish", call=2, after_running=carry_was_saved)
-    assert_same_rows(getattr(live, name)(spark, awkward_dir), run_sql(getattr(live_sql, name.upper()), awkward_dir))
+    monkeypatch.setattr(live, "replay", replay_in(3, stops=1))
+    fail_once(monkeypatch, owner, write, call)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected[name])
 
 
 @pytest.fixture
@@ -99,7 +146,8 @@ def deliver(spark, tmp_path):
 
     def run(start, rows, schema=schemas.REPORT):
         write_file(tmp_path / "feed" / f"{len(list(tmp_path.glob('feed/*')))}.parquet", rows, schema)
-        start(spark, tmp_path / "feed", tmp_path / "output", tmp_path / "checkpoint").awaitTermination()
+        (query := start(spark, tmp_path / "feed", tmp_path / "output", tmp_path / "checkpoint")).awaitTermination()
+        return query.lastProgress
 
     return run
 
@@ -111,7 +159,7 @@ def test_the_collector_survives_empty_and_redelivered_polls_and_keeps_its_total(
     collect([snapshot(2010, None), snapshot(2020, [])])
     collect([polls[0], polls[2]])
     assert column(read_reports(spark, tmp_path / "output"), "vertical_rate", "ts") == [0, 2, 2]
-    assert collector.total_saved(spark, tmp_path / "checkpoint") == 3
+    assert collector.totals(spark, tmp_path / "checkpoint").total_saved == 3
     assert {file.parent.name for file in tmp_path.glob("output/y=*/m=*/d=*/h=*/*.snappy.parquet")} == {"h=23", "h=00"}
 
 
@@ -121,6 +169,68 @@ def test_a_poll_that_lands_late_adds_only_its_new_messages(spark, tmp_path, deli
     collect([snapshot(30, [vector(25), vector(28, icao24="other")])])
     stored = records(read_reports(spark, tmp_path / "output"), "ts")
     assert [(row["icao24"], row["batch_id"]) for row in stored] == [("abc123", 60), ("other", 30)]
+    assert collector.totals(spark, tmp_path / "checkpoint") == (2, 1, T0 + 60)
+
+
+def test_a_poll_far_behind_the_watermark_is_still_stored(spark, tmp_path, deliver):
+    collect = functools.partial(deliver, collector.start_collector, schema=schemas.SNAPSHOT)
+    collect([snapshot(90_000, [vector(90_000)])])
+    collect([snapshot(90_030, [vector(90_030)])])
+    collect([snapshot(0, [vector(0, icao24="other")])])
+    assert column(read_reports(spark, tmp_path / "output"), "batch_id", "ts") == [0, 90_000, 90_030]
+
+
+def test_a_stale_message_is_kept_every_600_seconds_from_the_state_store_alone(spark, tmp_path, deliver):
+    stored = []
+    for seconds in ([0, 300], [599, 600], [1199, 1300, 1899]):
+        deliver(collector.start_collector, [snapshot(second, [vector(-5)] * 2) for second in seconds], schemas.SNAPSHOT)
+        (file,) = (file for file in tmp_path.glob("output/y=*/**/*.parquet") if file.read_bytes() != SPOILED)
+        stored += pq.ParquetFile(file).read().to_pylist()
+        file.write_bytes(SPOILED)
+    assert [(row["batch_id"], row["seq"]) for row in stored] == [(0, 0), (600, 0), (1300, 0)]
+
+
+def test_messages_time_out_and_expired_aircraft_are_not_read(spark, tmp_path, deliver):
+    collect = functools.partial(deliver, collector.start_collector, schema=schemas.SNAPSHOT)
+
+    def remembered(progress):
+        return progress.stateOperators[0].numRowsTotal
+
+    assert remembered(collect([snapshot(0, [vector(0, icao24=str(number)) for number in range(50)])])) == 50
+    (last_reports,) = tmp_path.glob("checkpoint/last_reports/**/*.parquet")
+    last_reports.write_bytes(SPOILED)
+    collect([snapshot(9000, [vector(9000, icao24="7")])])
+    assert remembered(collect([snapshot(9030, [vector(9030, icao24="7", baro_altitude=1060.0)])])) == 1
+    assert column(read_reports(spark, tmp_path / "output").where("icao24 = '7'"), "vertical_rate", "ts") == [0, 0, 2]
+
+
+def test_early_and_late_predecessors_expire_by_their_message_time(spark, tmp_path, deliver):
+    def poll(second, **sent):
+        states = [vector(time, icao24=name, baro_altitude=time / 2 + 5000) for name, time in sent.items()]
+        deliver(collector.start_collector, [snapshot(second, states)], schemas.SNAPSHOT)
+
+    poll(0, early=9000, hidden=9000, on_time=6400, expired=6399)
+    poll(30, hidden=-9000)
+    poll(10_000, early=10_000, hidden=10_000, on_time=10_000, expired=10_000)
+    last = records(read_reports(spark, tmp_path / "output").where("batch_id = 10000"))
+    assert {row["icao24"]: row["vertical_rate"] for row in last} == dict(early=0.5, hidden=0, on_time=0.5, expired=0)
+
+
+def test_a_flooding_address_is_thinned_before_the_shuffle(spark, tmp_path, deliver):
+    flood = [vector(number % 3, icao24="00beac", velocity=number / 100) for number in range(3000)]
+    deliver(collector.start_collector, [snapshot(5, flood, poll_id) for poll_id in (2, 1)], schemas.SNAPSHOT)
+    stored = records(read_reports(spark, tmp_path / "output"), "ts")
+    assert [(row["batch_id"], row["seq"]) for row in stored] == [(1, 0), (1, 1), (1, 2)]
+    sightings = {"icao24": ["00beac"] * 4, "second": [1, 1, 1, 2], "snapshot_time": [5] * 4}
+    batch = pa.record_batch(sightings | {"batch_id": [2, 1, 1, 2], "seq": [0, 9, 3, 1]})
+    assert sorted(next(duplicates._first_sightings([batch]))["seq"].to_pylist()) == [1, 3]
+
+
+def test_the_running_total_goes_on_from_the_stored_log_past_an_empty_file(spark, tmp_path, deliver):
+    for rows in ([report(0), report(0), report(30)], [], [report(60)]):
+        deliver(totals.start_ingest_totals, rows)
+    assert column(totals.read_ingest_totals(spark, tmp_path / "output"), "total_saved", "batch_id") == [2, 3, 4]
+    assert not list(tmp_path.rglob("*.json"))
 
 
 def test_late_reports_join_and_split_segments_until_they_are_finished(spark, tmp_path, deliver):
@@ -160,28 +270,33 @@ def test_live_windows_hold_their_reports_in_order(spark, tmp_path, deliver):
     assert [step["delta_alt"] for step in last["steps"]] == list(range(3, 23, 2))
 
 
+def test_the_state_table_is_plain_parquet_and_only_touched_buckets_are_rewritten(tmp_path, deliver):
+    def update(second, addresses):
+        poll = snapshot(second, [vector(second, icao24=address) for address in addresses])
+        deliver(aircraft_state.start_aircraft_state, [poll], schemas.SNAPSHOT)
+        return set(tmp_path.glob("output/bucket=*/*.parquet"))
+
+    before, after = update(0, map(str, range(500))), update(1500, ["7"])
+    assert (len(before), len(after), len(after - before)) == (aircraft_state.N_BUCKETS, aircraft_state.N_BUCKETS, 1)
+    stored = pq.read_table(tmp_path / "output").sort_by("ts")["icao24"].to_pylist()
+    assert (len(stored), len(set(stored)), stored[-1]) == (500, 500, "7")
+
+
 def test_a_poll_that_is_delivered_again_leaves_the_state_alone_and_is_counted(spark, tmp_path, deliver):
     update = functools.partial(deliver, aircraft_state.start_aircraft_state, schema=schemas.SNAPSHOT)
     duplicate = snapshot(300, [vector(0, baro_altitude=200.0)])
     update([snapshot(0, [vector(0, baro_altitude=100.0)]), duplicate, snapshot(2000, [vector(2000, icao24="other")])])
-    update([duplicate])
+    progress = update([duplicate])
     assert column(aircraft_state.read_aircraft_state(spark, tmp_path / "output"), "alt", "icao24") == [100, 1000]
-    assert runner.late_rows(spark, tmp_path / "output") == 1
+    assert progress.stateOperators[-1].customMetrics["numDroppedDuplicateRows"] == 1
 
 
 @pytest.mark.parametrize(
-    "start",
-    [
-        collector.start_collector,
-        aircraft_state.start_aircraft_state,
-        segments.start_segments,
-        windows.start_windows,
-        traffic.start_hourly_traffic,
-    ],
+    "start", [collector.start_collector, segments.start_segments, windows.start_windows, traffic.start_hourly_traffic]
 )
 def test_a_micro_batch_with_one_aircraft_writes_nothing_of_the_others(tmp_path, deliver, start):
     def land(second, addresses):
-        if start in (collector.start_collector, aircraft_state.start_aircraft_state):
+        if start is collector.start_collector:
             deliver(start, [snapshot(second, [vector(second, icao24=a) for a in addresses])], schemas.SNAPSHOT)
         else:
             deliver(start, [report(second, icao24=address) for address in addresses])
@@ -189,17 +304,18 @@ def test_a_micro_batch_with_one_aircraft_writes_nothing_of_the_others(tmp_path,
 
     before = land(0, map(str, range(500)))
     written = land(1500, ["7"]) - before
-    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 2
+    about_aircraft = [file for file in written if {"icao24", "aircraft"} & set(pq.read_schema(file).names)]
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in about_aircraft) <= 2
 
 
-def test_an_old_poll_reads_only_its_own_hours_of_the_lake(spark, tmp_path, deliver):
+def test_a_poll_that_is_delivered_again_days_later_adds_nothing(spark, tmp_path, deliver):
     collect = functools.partial(deliver, collector.start_collector, schema=schemas.SNAPSHOT)
     polls = [snapshot(day * 86_400, [vector(day * 86_400)]) for day in (0, 3, 7)]
     collect(polls[:2])
     (between,) = tmp_path.glob("output/y=2026/m=04/d=03/*/*.parquet")
-    between.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    between.write_bytes(SPOILED)
     collect([polls[0], polls[2]])
-    assert collector.total_saved(spark, tmp_path / "checkpoint") == 3
+    assert collector.totals(spark, tmp_path / "checkpoint").total_saved == 3
 
 
 def test_a_long_silent_aircraft_is_remembered(spark, tmp_path, deliver):
@@ -209,6 +325,19 @@ def test_a_long_silent_aircraft_is_remembered(spark, tmp_path, deliver):
     assert column(windows.read_live_windows(spark, tmp_path / "output"), "icao24", "icao24") == ["silent"]
 
 
+def test_a_job_goes_on_from_a_compacted_history_and_then_refuses_the_old_one(spark, tmp_path, deliver):
+    start = functools.partial(windows.start_windows, window_size=2)
+    deliver(start, [report(0), report(0, icao24="silent")])
+    deliver(start, [report(30), report(60)])
+    compact_history(spark, tmp_path / "checkpoint", tmp_path / "compact")
+    assert pq.read_table(tmp_path / "compact" / "tails").sort_by("ts")["ts"].to_pylist() == [at(0), at(30), at(60)]
+    deliver(functools.partial(start, history=tmp_path / "compact"), [report(90), report(91, icao24="silent")])
+    starts = column(windows.read_live_windows(spark, tmp_path / "output"), "window_start", "window_end")
+    assert starts == [at(0), at(30), at(60), at(0)]
+    with pytest.raises(StreamingQueryException, match="lacks micro-batch 2"):
+        deliver(start, [report(120)])
+
+
 def test_the_traffic_map_counts_reports_however_late_and_each_aircraft_once(spark, tmp_path, deliver):
     deliver(traffic.start_hourly_traffic, [report(0), report(90_000)])
     deliver(traffic.start_hourly_traffic, [report(30, alt=2000.0), report(30, icao24="late", alt=None)])

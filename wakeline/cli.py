@@ -7,14 +7,25 @@ import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.plans import backfill, end_to_end, learning, maintenance, model_data, poll_files, preprocess, profile
+from wakeline.plans import (
+    backfill,
+    end_to_end,
+    lake_files,
+    learning,
+    maintenance,
+    model_data,
+    poll_files,
+    preprocess,
+    profile,
+    responses,
+)
 from wakeline.queries.catalog import QUERIES
 from wakeline.session import build_session
-from wakeline.sources.mixed import is_type_mismatch
 from wakeline.sources.tables import NoInputError
 from wakeline.streaming import aircraft_state, alerts, collector, scoring, segments, totals, traffic, windows
-from wakeline.streaming.runner import Pace
+from wakeline.streaming.tables import compact_history
 from wakeline.workspace import scratch_space
 
 log = logging.getLogger("wakeline")
@@ -32,19 +43,26 @@ def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None
 
 JOBS: dict[str, Callable] = {
     "collect": collector.start_collector,
+    "collect-responses": collector.start_response_collector,
+    "load-responses": responses.load_responses,
+    "export-responses": responses.export_responses,
     "backfill": backfill.backfill_reports,
     "extract-vectors": backfill.extract_vectors,
     "quarantine": backfill.quarantine_vectors,
     "import-polls": poll_files.import_poll_files,
     "profile-polls": poll_files.profile_poll_files,
+    "quick-look": poll_files.quick_look,
     "poll-windows": poll_files.preprocess_poll_files,
     "deduplicate": maintenance.deduplicate_lake,
     "merge": maintenance.merge_reports,
     "repair-rates": maintenance.repair_rates,
     "compact": maintenance.compact_lake,
+    "inventory": lake_files.take_inventory,
+    "sample": lake_files.sample_lake_files,
     "profile": profile.profile_lake,
     "count-aircraft": profile.count_aircraft,
     "track": profile.export_track,
+    "legs": profile.find_legs,
     "clean": preprocess.clean_stage,
     "segment": preprocess.segment_stage,
     "resample": preprocess.resample_stage,
@@ -59,6 +77,7 @@ JOBS: dict[str, Callable] = {
     "fit-baseline": learning.fit_reconstruction_detector,
     "train": learning.train_sequence_model,
     "score": learning.score_windows,
+    "score-reports": learning.score_reports,
     "incidents": learning.find_incidents,
     "evaluate": learning.evaluate_detector,
     "fit-forecast": learning.fit_forecaster,
@@ -71,6 +90,7 @@ JOBS: dict[str, Callable] = {
     "live-segments": segments.start_segments,
     "live-windows": windows.start_windows,
     "live-scores": scoring.start_scoring,
+    "compact-history": compact_history,
     "query": run_query,
 }
 _CHOICES = {"query": list(QUERIES)}
@@ -93,9 +113,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, choices=_CHOICES.get(parameter.name))
-    elif kind is Pace:
-        command.add_argument("--interval", help='keep running at a pace like "30 seconds"; else catch up and stop')
-        command.add_argument("--batch-s", type=int, help="the most seconds of server time in one micro-batch")
+    elif parameter.name == "interval":
+        command.add_argument(flag, help='keep running at a pace like "30 seconds"; else catch up and stop')
     elif kind in (int, float, str):
         many = "+" if typing.get_origin(parameter.annotation) is Sequence else None
         command.add_argument(flag, type=kind, nargs=many, default=parameter.default, help="default: %(default)s")
@@ -109,18 +128,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     spark = spark or build_session()
     try:
-        if "interval" in arguments:
-            pace = Pace(arguments.pop("interval"), arguments.pop("batch_s"))
-            job(spark, pace=pace, **arguments).awaitTermination()
-        else:
-            with scratch_space(spark):
-                job(spark, **arguments)
+        with scratch_space(spark):
+            if isinstance(result := job(spark, **arguments), StreamingQuery):
+                result.awaitTermination()
     except NoInputError as error:
         log.error("%s", error)
         return 1
-    except Exception as error:
-        if not is_type_mismatch(error):
-            raise
-        log.error("The input files differ in their column types. Convert them with compact or import-polls first.")
-        return 1
     return 0

@@ -27,6 +27,8 @@ EXTREME_ACCELERATION = 10.0
 # How long the collector remembers a message and an aircraft, in seconds.
 DUPLICATE_MEMORY_S = 600
 STATE_LIFETIME_S = 3600
+# How much longer it remembers them for the sake of polls that land out of order.
+LANDING_DELAY_S = 3600
 
 # Segments and windows. Profiling uses the strict gap.
 MAX_GAP_S = 300

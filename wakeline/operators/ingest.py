@@ -37,7 +37,12 @@ def valid_reports(
     vectors: DataFrame, velocity: Range = limits.VELOCITY, altitude: Range = limits.COLLECTED_ALTITUDE
 ) -> DataFrame:
     """The valid state vectors in the shape of reports, still without rates."""
-    return vectors.where(invalid_reason(velocity, altitude).isNull()).select(
+    return vectors.where(invalid_reason(velocity, altitude).isNull()).select(*as_report())
+
+
+def as_report() -> tuple[Column | str, ...]:
+    """The columns of a report, but for its rates, from those of a state vector."""
+    return (
         "batch_id",
         "seq",
         "snapshot_time",

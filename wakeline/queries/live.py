@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.plans.learning import train_sequence_model
 from wakeline.queries import inputs
 from wakeline.sources import files
+from wakeline.sources.feed import decode_responses, read_responses
 from wakeline.sources.lake import stored_reports
+from wakeline.sources.response_files import save_response_files
 from wakeline.streaming import aircraft_state, alerts, collector, scoring, segments, totals, traffic, windows
-from wakeline.streaming.replay import replay
-from wakeline.workspace import new_folder
+from wakeline.streaming.replay import Landing, as_parquet, replay
+from wakeline.workspace import materialize, new_folder
 
 
 def collect_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +24,16 @@ def collect_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_reports(spark, lake).withColumnRenamed("batch_id", "poll_id")
 
 
+def collect_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the archived responses as JSON files, collect that folder into an hourly lake, and return its reports."""
+    archive = read_responses(spark, inputs.path(data_dir, "feed_responses"))
+    # The server time only decides which delivery a file lands with.
+    timed = decode_responses(archive.withColumn("text", F.col("body")))
+    history = materialize(timed.select("response_id", "snapshot_time", F.col("text").alias("body")))
+    lake, _ = _back_test(history, collector.start_response_collector, save_response_files)
+    return stored_reports(spark, lake).withColumnRenamed("batch_id", "response_id")
+
+
 def stream_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known state of every aircraft after all snapshots."""
     table, _ = _back_test(inputs.snapshots(spark, data_dir), aircraft_state.start_aircraft_state)
@@ -74,10 +86,12 @@ def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_scores(spark, output)
 
 
-def _back_test(history: DataFrame, start: Callable[[SparkSession, str, str, str], StreamingQuery]) -> tuple[str, str]:
+def _back_test(
+    history: DataFrame, start: Callable[[SparkSession, str, str, str], StreamingQuery], land: Landing = as_parquet
+) -> tuple[str, str]:
     """Replay ``history`` through a job and return its output and checkpoint folders."""
     spark = history.sparkSession
     folder = new_folder(spark, "back-test")
     feed, output, checkpoint = (files.join(folder, name) for name in ("feed", "output", "checkpoint"))
-    replay(history, feed, functools.partial(start, spark, feed, output, checkpoint))
+    replay(history, feed, functools.partial(start, spark, feed, output, checkpoint), land=land)
     return output, checkpoint

@@ -1,4 +1,4 @@
-"""A live table of the last known state of every aircraft."""
+"""A live table of the last known state of every aircraft: plain Parquet, in folders by a hash of the address."""
 
 import functools
 
@@ -8,43 +8,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import limits, schemas
 from wakeline.operators import ingest
-from wakeline.schemas import ARRIVAL_ORDER, MESSAGE_KEY, REPORT_ID
+from wakeline.schemas import INT, LONG, REPORT_ID
 from wakeline.sources import files
-from wakeline.sources.lake import append_reports
-from wakeline.streaming.carry import Carry, MicroBatch
-from wakeline.streaming.collector import new_reports
-from wakeline.streaming.runner import Pace, read_files, start_steps
-from wakeline.workspace import materialize, run_together
+from wakeline.sources.partitions import upsert
+from wakeline.sources.tables import read_or_empty, small_table
+from wakeline.streaming.duplicates import WHOLE_POLL, new_reports
+from wakeline.streaming.runner import read_files, start_steps
+from wakeline.workspace import materialize_counted, run_together
+
+# Addresses have 24 bits, so a bucket holds about half a million rows at the very most.
+N_BUCKETS = 32
 
 _STATE_COLUMNS = ("icao24", "snapshot_time", "ts", "lat", "lon", "alt", "velocity", "true_track", "on_ground")
+_STATE = schemas.struct(schemas.report_columns(*_STATE_COLUMNS, *REPORT_ID), bucket=INT)
+_CLOCK = schemas.struct(latest_poll=LONG, bucket=INT)
 
 
 def start_aircraft_state(
-    spark: SparkSession, feed: str, table: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession,
+    feed: str,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    lateness_s: int = limits.LANDING_DELAY_S,
 ) -> StreamingQuery:
     """Upsert one row per aircraft. Every kept vector overwrites it, even a late one or one with nulls.
 
-    A micro-batch writes the states of its own aircraft only. The keys of kept messages are filed by hour, so a
-    poll that is delivered again changes nothing.
+    A micro-batch rewrites only the buckets of its own aircraft, and a poll that is delivered again changes nothing.
     """
     files.require_apart(spark, feed, table)
-    step = functools.partial(_update_states, messages=files.join(table, "messages"))
-    return start_steps(read_files(spark, feed, schemas.SNAPSHOT), checkpoint, pace, step, carry=table)
+    stream = new_reports(read_files(spark, feed, schemas.SNAPSHOT), lateness_s)
+    return start_steps(stream, checkpoint, interval, functools.partial(_update_states, table=table))
 
 
 def read_aircraft_state(spark: SparkSession, table: str, lifetime_s: int = limits.STATE_LIFETIME_S) -> DataFrame:
     """The stored states. One has ``expired`` when the latest poll is over ``lifetime_s`` past its ``ts``."""
-    carry = Carry(spark, table)
-    age = F.lit(carry.values.get("clock")).cast("long") - F.unix_seconds("ts")
-    return carry.latest("states", schemas.report_columns(*_STATE_COLUMNS)).withColumn("expired", age > lifetime_s)
+    (latest_poll,) = read_or_empty(spark, _clock_table(table), _CLOCK).agg(F.max("latest_poll")).first()
+    age = F.lit(latest_poll).cast("long") - F.unix_seconds("ts")
+    return read_or_empty(spark, table, _STATE).select(*_STATE_COLUMNS, (age > lifetime_s).alias("expired"))
 
 
-def _update_states(snapshots: DataFrame, batch: MicroBatch, messages: str) -> None:
-    kept = materialize(new_reports(snapshots, batch, messages).select(*_STATE_COLUMNS, *REPORT_ID))
-    earlier = batch.latest("states", kept.schema, kept.select("icao24").distinct())
-    keys = batch.stamp(kept.select(*ARRIVAL_ORDER, *MESSAGE_KEY))
+def _update_states(rows: DataFrame, _batch_id: int, table: str) -> None:
+    """The last arrival wins in both upserts, so a repeat needs no care."""
+    spark = rows.sparkSession
+    rows, _, latest_poll = materialize_counted(rows, F.max("snapshot_time"))
+    bucket = F.pmod(F.xxhash64("icao24"), F.lit(N_BUCKETS))
+    kept = rows.where(F.col("seq") != WHOLE_POLL).withColumn("bucket", bucket).to(_STATE)
+    clock = small_table(spark, [(latest_poll, 0)], _CLOCK)
     run_together(
-        batch.spark,
-        lambda: batch.update("states", ingest.last_reports(kept.unionByName(earlier))),
-        lambda: append_reports(keys, messages, batch.spans if batch.is_repeat else ()),
+        spark,
+        lambda: upsert(kept, table, "bucket", lambda stored, new: ingest.last_reports(stored.unionByName(new))),
+        lambda: upsert(clock, _clock_table(table), "bucket", _later_clock),
     )
+
+
+def _clock_table(table: str) -> str:
+    return files.join(table, "_feed", "clock")
+
+
+def _later_clock(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy("bucket").agg(F.max("latest_poll").alias("latest_poll"))

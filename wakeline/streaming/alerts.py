@@ -11,8 +11,8 @@ from wakeline.functions.motion import is_extreme
 from wakeline.operators.events import peak_rates
 from wakeline.schemas import DOUBLE, LONG, STRING
 from wakeline.sources import files
-from wakeline.streaming.carry import Carry, MicroBatch
-from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.streaming.runner import last_committed, read_files, start_steps
+from wakeline.streaming.tables import MICRO_BATCH, BatchTable
 from wakeline.workspace import materialize, run_together
 
 _ALERT = schemas.struct(
@@ -21,31 +21,41 @@ _ALERT = schemas.struct(
 
 
 def start_extreme_alerts(
-    spark: SparkSession, lake: str, table: str, checkpoint: str, pace: Pace = Pace(), quiet_s: int = limits.MAX_GAP_S
+    spark: SparkSession,
+    lake: str,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    quiet_s: int = limits.MAX_GAP_S,
 ) -> StreamingQuery:
     """Open an alert at an aircraft's first extreme report; close it after over ``quiet_s`` without one.
 
     Time is that of arrival, so late reports count when they come. Closed alerts are appended to
-    ``table``. Open ones are carried rather than left in a streaming session window, which would
-    show an alert only once it is over.
+    ``table``, and the open ones are written beside the checkpoint. A streaming session window
+    would show an alert only once it is over, and would drop files that land behind its watermark.
     """
     files.require_apart(spark, lake, table)
-    reports = read_files(spark, lake, schemas.REPORT)
-    rates = reports.select("icao24", "snapshot_time", "vertical_rate", "acceleration")
-    return start_steps(rates, checkpoint, pace, functools.partial(_update_alerts, table=table, quiet_s=quiet_s))
+    rates = read_files(spark, lake, schemas.report_columns("icao24", "snapshot_time", "vertical_rate", "acceleration"))
+    step = functools.partial(_update_alerts, *_alert_tables(spark, table, checkpoint), quiet_s)
+    return start_steps(rates, checkpoint, interval, step)
 
 
 def read_extreme_alerts(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
     """All alerts so far, closed and open."""
-    carry = Carry(spark, checkpoint)
-    return carry.appended(table, _ALERT).unionByName(carry.table("open_alerts", _ALERT))
+    (closed, still_open), last = _alert_tables(spark, table, checkpoint), last_committed(spark, checkpoint)
+    return closed.up_to(last).drop(MICRO_BATCH).unionByName(still_open.of(last))
 
 
-def _update_alerts(reports: DataFrame, batch: MicroBatch, table: str, quiet_s: int) -> None:
+def _alert_tables(spark: SparkSession, table: str, checkpoint: str) -> tuple[BatchTable, BatchTable]:
+    return BatchTable(spark, table, _ALERT), BatchTable(spark, files.join(checkpoint, "open_alerts"), _ALERT)
+
+
+def _update_alerts(closed: BatchTable, still_open: BatchTable, quiet_s: int, reports: DataFrame, batch_id: int) -> None:
+    (clock,) = reports.agg(F.max("snapshot_time")).first()
     # At most one row per aircraft and second reaches the session window.
     seconds = reports.where(is_extreme()).groupBy("icao24", F.col("snapshot_time").alias("opened_at"))
     bursts = seconds.agg(F.max("snapshot_time").alias("last_at"), F.count("*").alias("n_reports"), *peak_rates())
-    bursts = bursts.unionByName(batch.table("open_alerts", _ALERT))
+    bursts = bursts.unionByName(still_open.of(batch_id - 1))
 
     # The half second puts a report that comes exactly quiet_s later inside the session.
     reach = F.make_interval(secs=F.col("last_at") - F.col("opened_at") + quiet_s + 0.5)
@@ -55,9 +65,9 @@ def _update_alerts(reports: DataFrame, batch: MicroBatch, table: str, quiet_s: i
         *(F.max(name).alias(name) for name in ("last_at", "peak_vertical_rate", "peak_acceleration")),
     )
     alerts = materialize(alerts.select(*_ALERT.names))
-    closed = batch.clock - F.col("last_at") > quiet_s
+    is_over = F.lit(False) if clock is None else clock - F.col("last_at") > quiet_s
     run_together(
-        batch.spark,
-        lambda: batch.append(alerts.where(closed), table),
-        lambda: batch.replace("open_alerts", alerts.where(~closed)),
+        reports.sparkSession,
+        lambda: closed.write(alerts.where(is_over), batch_id),
+        lambda: still_open.write(alerts.where(~is_over), batch_id),
     )

@@ -1,7 +1,7 @@
-"""The collector: from landed snapshots to the hourly report lake."""
+"""The collector: from landed snapshots or saved responses to the hourly report lake."""
 
-import functools
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,65 +9,148 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import limits, schemas
 from wakeline.operators import ingest
-from wakeline.sources import files
-from wakeline.sources.feed import flatten_snapshots
-from wakeline.sources.lake import append_reports, read_spans
-from wakeline.streaming.carry import MICRO_BATCH, Carry, MicroBatch, numbered
-from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.schemas import ARRIVAL_ORDER, LONG, MESSAGE_KEY, STRING
+from wakeline.sources import feed as feed_io
+from wakeline.sources import files, response_files
+from wakeline.sources.lake import append_reports
+from wakeline.sources.tables import read_or_empty, small_table
+from wakeline.streaming.duplicates import WHOLE_POLL, new_reports
+from wakeline.streaming.runner import last_committed, read_files, start_steps
+from wakeline.streaming.tables import BatchTable, HourlyTable, latest_rows
 from wakeline.workspace import materialize_counted, run_together
 
 log = logging.getLogger(__name__)
 
-# Stored reports name their micro-batch, so that a repeated one can tell its own rows from earlier ones.
-_COLLECTED = numbered(schemas.REPORT)
+_PREDECESSOR = schemas.report_columns(*MESSAGE_KEY, *ARRIVAL_ORDER, "alt", "velocity", "true_track")
+_SKIPPED_FILE = schemas.struct(path=STRING, response_id=LONG, outcome=STRING)
 
 
-def start_collector(spark: SparkSession, feed: str, lake: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Validate and deduplicate the snapshots that land in ``feed``, derive rates, and append to ``lake``."""
+class Totals(NamedTuple):
+    """A collector's figures over all its runs. A poll is late if it lands after one with a later server time."""
+
+    total_saved: int = 0
+    late_polls: int = 0
+    latest_poll: int | None = None
+
+
+class Collected(NamedTuple):
+    """What a micro-batch brought: the reports that it saved, and a row for each of its new polls."""
+
+    reports: DataFrame
+    polls: DataFrame
+
+
+def start_collector(
+    spark: SparkSession,
+    feed: str,
+    lake: str,
+    checkpoint: str,
+    interval: str | None = None,
+    lateness_s: int = limits.LANDING_DELAY_S,
+) -> StreamingQuery:
+    """Validate and deduplicate the snapshots that land in ``feed``, derive rates, and append to ``lake``.
+
+    Messages and aircraft are remembered ``lateness_s`` longer than the rules need, for polls that land out of order.
+    """
     files.require_apart(spark, feed, lake)
-    snapshots = read_files(spark, feed, schemas.SNAPSHOT)
-    return start_steps(snapshots, checkpoint, pace, functools.partial(collect_step, lake=lake))
+    stream = new_reports(read_files(spark, feed, schemas.SNAPSHOT), lateness_s)
+    return start_steps(stream, checkpoint, interval, LakeWriter(spark, lake, checkpoint, lateness_s).save)
+
+
+def start_response_collector(
+    spark: SparkSession,
+    responses: str,
+    lake: str,
+    checkpoint: str,
+    interval: str | None = None,
+    lateness_s: int = limits.LANDING_DELAY_S,
+) -> StreamingQuery:
+    """Run the collector on a folder in which a fetcher saves each response as a JSON file.
 
+    Files that are no snapshot, such as empty and cut-off ones, are recorded (``skipped_files``) and passed over.
+    """
+    files.require_apart(spark, responses, lake)
+    decoded = feed_io.decode_responses(response_files.stream_response_files(spark, responses))
+    stream = new_reports(decoded.withColumnRenamed("response_id", "poll_id"), lateness_s)
+    writer = LakeWriter(spark, lake, checkpoint, lateness_s)
+
+    def step(rows: DataFrame, batch_id: int) -> None:
+        broken = writer.save(rows, batch_id).polls.where(F.col("snapshot_time").isNull())
+        broken = broken.withColumnRenamed("batch_id", "response_id").select(*_SKIPPED_FILE.names)
+        empty = feed_io.decode_responses(response_files.empty_response_files(rows.sparkSession, responses))
+        _record_skipped(broken.union(empty.select(*_SKIPPED_FILE.names)), lake)
 
-def total_saved(spark: SparkSession, checkpoint: str) -> int:
-    """The number of reports that a collector has saved over all its runs."""
-    return Carry(spark, checkpoint).values.get("total_saved", 0)
+    return start_steps(stream, checkpoint, interval, step)
 
 
-def collect_step(snapshots: DataFrame, batch: MicroBatch, lake: str) -> int:
-    """Store the reports of one micro-batch and return their number. Carries each aircraft's last report."""
-    kept, saved = materialize_counted(new_reports(snapshots, batch, lake))
-    if saved:
-        earlier = batch.latest("last_reports", kept.schema, kept.select("icao24").distinct())
-        rated = ingest.derive_rates(batch.stamp(kept).unionByName(earlier, allowMissingColumns=True), n_rows=saved)
-        own = rated.dropna(subset=MICRO_BATCH).select(*_COLLECTED.names)
-        run_together(
-            batch.spark,
-            lambda: append_reports(own, lake, batch.spans if batch.is_repeat else ()),
-            lambda: batch.update("last_reports", ingest.last_reports(kept)),
-        )
-    total = batch.values.get("total_saved", 0) + saved
-    batch.keep_values(total_saved=total)
-    log.info("Saved %d reports, %d in all.", saved, total)
-    return saved
+def totals(spark: SparkSession, checkpoint: str) -> Totals:
+    """A collector's figures after its last finished micro-batch."""
+    return Totals(*_totals_log(spark, checkpoint).of(last_committed(spark, checkpoint)).first() or ())
 
 
-def collected_reports(batch: MicroBatch, lake: str) -> DataFrame:
-    """What ``collect_step`` stored in this micro-batch."""
-    stored = read_spans(batch.spark, lake, batch.spans, _COLLECTED)
-    return stored.where(F.col(MICRO_BATCH) == batch.number).drop(MICRO_BATCH)
+def skipped_files(spark: SparkSession, lake: str) -> DataFrame:
+    """The response files that were no snapshot: ``path``, ``response_id`` and the ``outcome`` of decoding them."""
+    return read_or_empty(spark, _skipped_table(lake), _SKIPPED_FILE)
 
 
-def new_reports(snapshots: DataFrame, batch: MicroBatch, lake: str) -> DataFrame:
-    """The valid vectors that are no duplicates, still without rates.
+class LakeWriter:
+    """The collector's sink. Beside the checkpoint it keeps a log of totals and each aircraft's last report.
 
-    The memory for duplicates is the lake, of which only the hours around the batch's polls are read. So a poll
-    that is delivered again adds nothing, however late it comes.
+    A last report is filed under the hour in which it expires, so expired aircraft are never read again.
     """
-    reach, arrived = limits.DUPLICATE_MEMORY_S - 1, F.col("snapshot_time")
-    stored = read_spans(batch.spark, lake, [(first - reach, last + reach) for first, last in batch.spans], _COLLECTED)
-    stored = stored.where(~F.col(MICRO_BATCH).eqNullSafe(batch.number))
-    # A poll that lands late must not repeat what the polls just after it have stored, so those count backwards too.
-    times = F.when(arrived > batch.spans[0][0], F.array(arrived, arrived - reach)).otherwise(F.array(arrived))
-    remembered = stored.withColumn("snapshot_time", F.explode(times))
-    return ingest.dedup_recent(ingest.valid_reports(flatten_snapshots(snapshots)), remembered)
+
+    def __init__(self, spark: SparkSession, lake: str, checkpoint: str, lateness_s: int = limits.LANDING_DELAY_S):
+        self._lake, self._lateness_s, self._log = lake, lateness_s, _totals_log(spark, checkpoint)
+        last_report = schemas.struct(_PREDECESSOR, expires=LONG)
+        self._last_reports = HourlyTable(spark, files.join(checkpoint, "last_reports"), last_report)
+
+    def save(self, rows: DataFrame, batch_id: int) -> Collected:
+        """Give the reports in a micro-batch of ``new_reports`` their rates, and append them to the lake."""
+        spark, before = rows.sparkSession, Totals(*self._log.of(batch_id - 1).first() or ())
+        is_poll, arrived = F.col("seq") == WHOLE_POLL, F.col("snapshot_time")
+        is_late = is_poll & (arrived < before.latest_poll)
+        figures = F.count_if(~is_poll), F.count_if(is_late), F.min(arrived), F.max(arrived)
+        rows, _, n_saved, n_late, first, last = materialize_counted(rows, *figures)
+        latest = max((time for time in (last, before.latest_poll) if time is not None), default=None)
+        now = Totals(before.total_saved + n_saved, before.late_polls + n_late, latest)
+
+        # The log is written first. Only a micro-batch that finds its own line has to look for its rows in the lake.
+        maybe_stored = [(first, last)] if self._log.has(batch_id) else []
+        self._log.write(small_table(spark, [now], self._log.schema), batch_id)
+        reports = small_table(spark, [], schemas.REPORT)
+        if n_saved:
+            kept = rows.where(~is_poll).withColumn("fresh", F.lit(True))
+            unexpired = self._last_reports.up_to(batch_id - 1, first).where(F.col("expires") >= first)
+            known = kept.unionByName(latest_rows(unexpired, kept), allowMissingColumns=True)
+            reports = ingest.derive_rates(known, n_rows=n_saved).where("fresh").select(*schemas.REPORT.names)
+            run_together(
+                spark,
+                lambda: append_reports(reports, self._lake, maybe_stored),
+                lambda: self._keep_last_reports(known, batch_id, last),
+            )
+        log.info("Saved %d reports, %d in all.", n_saved, now.total_saved)
+        if n_late:
+            log.warning("%d polls landed after the stream had passed their server time.", n_late)
+        return Collected(reports, rows.where(is_poll))
+
+    def _keep_last_reports(self, known: DataFrame, batch_id: int, clock: int) -> None:
+        # A late report hides the newer ones before it, so it must be found for as long as they would be.
+        expires = F.max(F.greatest(F.unix_seconds("ts") + limits.STATE_LIFETIME_S, "expires")).alias("expires")
+        last = ingest.last_reports(known.select(*_PREDECESSOR.names))
+        last = last.join(known.groupBy("icao24").agg(expires), "icao24")
+        self._last_reports.write(last.where(F.col("expires") >= clock - self._lateness_s), batch_id, F.col("expires"))
+
+
+def _totals_log(spark: SparkSession, checkpoint: str) -> BatchTable:
+    return BatchTable(spark, files.join(checkpoint, "totals"), schemas.struct(**dict.fromkeys(Totals._fields, LONG)))
+
+
+def _skipped_table(lake: str) -> str:
+    return files.join(lake, "_collector", "skipped_files")
+
+
+def _record_skipped(skipped: DataFrame, lake: str) -> None:
+    unrecorded, count = materialize_counted(skipped.join(skipped_files(skipped.sparkSession, lake), "path", "anti"))
+    if count:
+        unrecorded.hint("rebalance").write.parquet(_skipped_table(lake), mode="append")
+        log.warning("Skipped %d files that are no snapshot.", count)

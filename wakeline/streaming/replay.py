@@ -9,15 +9,26 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.sources import files
 from wakeline.sources.lake import arrival_span
 
+# Writes rows as the files of a new folder.
+Landing = Callable[[DataFrame, str], None]
 
-def replay(history: DataFrame, feed: str, start: Callable[[], StreamingQuery], deliveries: int = 2) -> None:
-    """Land ``history`` unchanged in the new folder ``feed``, in order of arrival, period by period.
 
-    After each delivery, ``start`` resumes the job from its checkpoint and it runs until it has caught up.
+def as_parquet(rows: DataFrame, folder: str) -> None:
+    """Land rows as the Parquet files of a new folder."""
+    rows.write.parquet(folder)
+
+
+def replay(
+    history: DataFrame, feed: str, start: Callable[[], StreamingQuery], deliveries: int = 2, land: Landing = as_parquet
+) -> None:
+    """``land`` the rows of ``history`` unchanged in the new folder ``feed``, in order of arrival, period by period.
+
+    Rows without a ``snapshot_time`` come with the first delivery. After each delivery, ``start`` resumes the job from
+    its checkpoint and it runs until it has caught up.
     """
     first, last = arrival_span(history) or (0, 0)
-    length = (last - first) // deliveries + 1
+    length, arrived = (last - first) // deliveries + 1, F.col("snapshot_time")
     for number, begin in enumerate(range(first, last + 1, length)):
-        delivery = history.where(F.col("snapshot_time").between(begin, begin + length - 1))
-        delivery.write.parquet(files.join(feed, f"delivery-{number:05}"))
+        is_due = arrived.between(begin, begin + length - 1) | (arrived.isNull() & (begin == first))
+        land(history.where(is_due), files.join(feed, f"delivery-{number:05}"))
         start().awaitTermination()

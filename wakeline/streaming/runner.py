@@ -1,47 +1,24 @@
-"""Starting file streams, and cutting what has landed into micro-batches in order of server time.
+"""Starting file streams. Spark's checkpoint is the only record of what a live job has read and finished.
 
 Files say nothing about the order of their polls: several tasks write them, and their times are those of copying.
-So every trigger takes all files that have landed, and only then is a backlog cut, by ``snapshot_time``. The clock
-of a stream therefore never passes a poll that has landed but is unread.
+So every micro-batch takes all files that have landed and orders their rows itself. The clock of a stream therefore
+never passes a poll that has landed but is unread.
 """
 
-import itertools
-import logging
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from typing import Any, NamedTuple
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wakeline.functions.times import HOUR_S, period_index
+from wakeline.session import session_settings
 from wakeline.sources import files
-from wakeline.sources.lake import Span, read_folders
-from wakeline.sources.partitions import gather_by_folder
-from wakeline.streaming.carry import Carry, MicroBatch
-from wakeline.workspace import scratch_path, scratch_space
+from wakeline.workspace import scratch_space
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Pace:
-    """Without an ``interval`` such as ``"30 seconds"``, a stream takes what has landed and stops.
-
-    With ``batch_s``, a micro-batch covers at most that many seconds of server time. Results do not depend on it.
-    """
-
-    interval: str | None = None
-    batch_s: int | None = None
-
-
-class _Period(NamedTuple):
-    number: int
-    rows: DataFrame
-    spans: list[Span]
-    n_late: int
+# State that has timed out gives no rows, so its removal can wait for the next micro-batch that has input.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def read_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -49,63 +26,27 @@ def read_files(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
 
 
-def late_rows(spark: SparkSession, checkpoint: str) -> int:
-    """How many input rows landed after a stream had gone past their server time, over all its runs."""
-    return Carry(spark, checkpoint).values.get("late_rows", 0)
-
-
 def start_steps(
-    stream: DataFrame,
-    checkpoint: str,
-    pace: Pace,
-    step: Callable[[DataFrame, MicroBatch], Any],
-    carry: str | None = None,
+    stream: DataFrame, checkpoint: str, interval: str | None, step: Callable[[DataFrame, int], Any]
 ) -> StreamingQuery:
-    """Run ``step`` on every micro-batch of a stream. What it keeps goes to ``carry``, by default the checkpoint."""
-    carry = carry or checkpoint
+    """Run ``step`` on the rows and the id of every micro-batch. After a stop, Spark repeats an unfinished one.
 
-    def run(landed: DataFrame, trigger: int) -> None:
-        spark, note = landed.sparkSession, files.join(checkpoint, "trigger.json")
-        # A trigger that is repeated after a stop must be cut as it was the first time.
-        begun = files.read_note(spark, note)
-        is_repeat = begun is not None and begun["trigger"] == trigger
-        if not is_repeat:
-            files.write_note(spark, note, begun := {"trigger": trigger, "batch_s": pace.batch_s})
-        before = Carry(spark, carry).values
-        with scratch_space(spark):
-            for period in _periods(landed, begun["batch_s"], before.get("clock")):
-                position = [trigger, period.number]
-                if not is_repeat or position > before.get("position", []):
-                    batch = MicroBatch(spark, carry, period.spans, is_repeat)
-                    with scratch_space(spark):
-                        step(period.rows, batch)
-                    batch.keep_values(position=position, late_rows=batch.values.get("late_rows", 0) + period.n_late)
-                    batch.finish()
+    Without an ``interval`` such as ``"30 seconds"``, the stream takes what has landed and stops.
+    """
+    # A stream with state turns adaptive execution off in its session. Steps are batch jobs, and need it to size files.
+    batch_settings = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
-    timing = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", str(checkpoint)).trigger(**timing).foreachBatch(run).start()
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with session_settings(rows.sparkSession, batch_settings), scratch_space(rows.sparkSession):
+            step(rows, batch_id)
 
+    timing = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", str(checkpoint)).trigger(**timing).foreachBatch(run)
+    with session_settings(stream.sparkSession, _STREAM_SETTINGS):
+        return writer.start()
 
-def _periods(landed: DataFrame, batch_s: int | None, clock: int | None) -> Iterator[_Period]:
-    """The rows of each period of ``batch_s``, in order. A backlog of several is written out once, a folder each."""
-    spark, arrived = landed.sparkSession, F.col("snapshot_time")
-    period = period_index(arrived, batch_s) if batch_s else F.lit(0)
-    numbered = landed.where(arrived.isNotNull()).withColumn("period", period)
-    hours = numbered.groupBy("period", period_index(arrived, HOUR_S).alias("hour")).agg(
-        F.min(arrived).alias("first"), F.max(arrived).alias("last"), F.count_if(arrived < clock).alias("n_late")
-    )
-    hours = sorted(hours.collect())
-    backlog = None
-    if hours and hours[0].period != hours[-1].period:
-        gather_by_folder(numbered, ["period"]).write.parquet(backlog := scratch_path(spark), partitionBy="period")
 
-    for number, own_hours in itertools.groupby(hours, lambda hour: hour.period):
-        spans, n_late = [], 0
-        for hour in own_hours:
-            continues = spans and hour.hour <= spans[-1][1] // HOUR_S + 1
-            spans.append((spans.pop()[0] if continues else hour.first, hour.last))
-            n_late += hour.n_late
-        if n_late:
-            log.warning("%d rows landed after the stream had passed their server time.", n_late)
-        rows = read_folders(spark, [files.join(backlog, f"period={number}")], landed.schema) if backlog else landed
-        yield _Period(number, rows, spans, n_late)
+def last_committed(spark: SparkSession, checkpoint: str) -> int:
+    """The id of the last micro-batch that Spark has recorded as finished; -1 before the first."""
+    names = files.child_names(spark, files.join(checkpoint, "commits"))
+    return max((int(name) for name in names if name.isdigit()), default=-1)

@@ -13,9 +13,10 @@ from wakeline.operators.slices import Slices
 from wakeline.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP
 from wakeline.sources import files
 from wakeline.sources.tables import read_or_empty
-from wakeline.streaming.carry import MicroBatch
-from wakeline.streaming.collector import collect_step, collected_reports
-from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.streaming.collector import LakeWriter
+from wakeline.streaming.duplicates import new_reports
+from wakeline.streaming.runner import read_files, start_steps
+from wakeline.streaming.tables import BatchTable, history_folder, latest_rows
 from wakeline.streaming.windows import completed_windows
 from wakeline.workspace import materialize, run_together
 
@@ -31,23 +32,24 @@ def start_scoring(
     model: str,
     output: str,
     checkpoint: str,
-    pace: Pace = Pace(),
+    interval: str | None = None,
     quiet_s: int = limits.MAX_GAP_S,
+    history: str | None = None,
 ) -> StreamingQuery:
     """Score the snapshots that land in ``feed``; store ``lake``, ``scores`` and ``alerts`` under ``output``.
 
     One odd report makes ten windows in a row anomalous. So such a window raises an alert only if the
-    aircraft had no other in the ``quiet_s`` before it.
+    aircraft had no other in the ``quiet_s`` before it. ``history`` may name a compacted one.
     """
     files.require_apart(spark, feed, output)
-    detector, lake = Detector.load(spark, model), files.join(output, LAKE)
+    detector, history = Detector.load(spark, model), history_folder(checkpoint, history)
+    lake = LakeWriter(spark, files.join(output, LAKE), checkpoint)
 
-    def step(snapshots: DataFrame, batch: MicroBatch) -> None:
-        if collect_step(snapshots, batch, lake):
-            windows = completed_windows(collected_reports(batch, lake), batch)
-            _raise_alerts(detector.flag(materialize(detector.score(windows))), batch, output, quiet_s)
+    def step(rows: DataFrame, batch_id: int) -> None:
+        windows = completed_windows(lake.save(rows, batch_id).reports, batch_id, history)
+        _raise_alerts(detector.flag(materialize(detector.score(windows))), batch_id, output, history, quiet_s)
 
-    return start_steps(read_files(spark, feed, schemas.SNAPSHOT), checkpoint, pace, step)
+    return start_steps(new_reports(read_files(spark, feed, schemas.SNAPSHOT)), checkpoint, interval, step)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
@@ -60,18 +62,20 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return read_or_empty(spark, files.join(output, ALERTS), _ALERT)
 
 
-def _raise_alerts(scored: DataFrame, batch: MicroBatch, output: str, quiet_s: int) -> None:
-    earlier = batch.latest("last_anomalies", scored.schema, scored.where("is_anomaly").select("icao24").distinct())
+def _raise_alerts(scored: DataFrame, batch_id: int, output: str, history: str, quiet_s: int) -> None:
+    spark = scored.sparkSession
+    last_anomalies = BatchTable(spark, files.join(history, "last_anomalies"), scored.schema)
+    earlier = latest_rows(last_anomalies.up_to(batch_id - 1), scored.where("is_anomaly"))
     known = scored.withColumn("fresh", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
     anomalous = F.col("is_anomaly")
     timeline = Slices.of(known, ["icao24"], ["window_end"])
     timeline = timeline.accumulate({"previous": max_before(F.when(anomalous, F.col("window_end")))}).rows()
     was_quiet = F.coalesce(seconds_between("previous", "window_end") > quiet_s, F.lit(True))
-    scores = timeline.where("fresh").withColumn("raises_alert", anomalous & was_quiet).select(*_SCORE.names)
-    scores = batch.append(scores, files.join(output, SCORES))
+    scores = timeline.where("fresh").withColumn("raises_alert", anomalous & was_quiet)
+    scores = BatchTable(spark, files.join(output, SCORES), _SCORE).write(scores, batch_id)
     latest = first_per_key(known.where(anomalous).drop("fresh"), ["icao24"], [F.desc("window_end")])
     run_together(
-        batch.spark,
-        lambda: batch.append(scores.where("raises_alert").select(*_ALERT.names), files.join(output, ALERTS)),
-        lambda: batch.update("last_anomalies", latest),
+        spark,
+        lambda: BatchTable(spark, files.join(output, ALERTS), _ALERT).write(scores.where("raises_alert"), batch_id),
+        lambda: last_anomalies.write(latest, batch_id),
     )

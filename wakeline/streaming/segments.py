@@ -2,7 +2,7 @@
 
 Reports wait until the stream's clock is ``lateness_s`` past them, the *frontier*. Nothing can still
 arrive before the frontier, so there the order is final. Besides the waiting reports, only each
-aircraft's latest segment is carried, as a single row that stands for all its reports. A micro-batch
+aircraft's latest segment is kept, as a single row that stands for all its reports. A micro-batch
 reads just the waiting reports that the frontier passes, and the segments of their aircraft.
 """
 
@@ -19,8 +19,10 @@ from wakeline.operators.segments import starts_segment
 from wakeline.operators.tracks import as_tracks
 from wakeline.schemas import LONG, REPORT_ID, SEGMENT_KEY, STRING, TIMESTAMP, TRACK_ORDER
 from wakeline.sources import files
-from wakeline.streaming.carry import Carry, MicroBatch
-from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.sources.lake import arrival_span
+from wakeline.sources.tables import small_table
+from wakeline.streaming.runner import last_committed, read_files, start_steps
+from wakeline.streaming.tables import MICRO_BATCH, BatchTable, HourlyTable, history_folder, latest_rows
 from wakeline.workspace import materialize, materialize_counted, run_together
 
 FINISHED, TOO_LATE, OUT_OF_ORDER = "finished", "too_late", "out_of_order"
@@ -31,6 +33,7 @@ _PIECE = schemas.struct(
     schemas.report_columns("icao24", *TRACK_ORDER, "on_ground"), segment_id=LONG, start_ts=TIMESTAMP, n_reports=LONG
 )
 _WAITING = schemas.struct(_PIECE, second=LONG)
+_FRONTIER = schemas.struct(frontier=LONG, max_gap=LONG)
 _BEGINNING = -(2**62)
 
 
@@ -39,62 +42,82 @@ def start_segments(
     lake: str,
     output: str,
     checkpoint: str,
-    pace: Pace = Pace(),
+    interval: str | None = None,
     max_gap: int = limits.MAX_GAP_S,
     lateness_s: int = limits.STATE_LIFETIME_S,
+    history: str | None = None,
 ) -> StreamingQuery:
     """Append ``finished`` segments, and the reports that came ``too_late``, under ``output``.
 
     If a file lands so long after later ones that the frontier has passed its reports, those go to ``out_of_order``.
+    ``history`` may name a compacted one.
     """
     files.require_apart(spark, lake, output)
-    step = functools.partial(_advance, output=output, max_gap=max_gap, lateness_s=lateness_s)
-    return start_steps(read_files(spark, lake, schemas.REPORT), checkpoint, pace, step)
+    step = functools.partial(_advance, _Tables(spark, output, checkpoint, history), max_gap, lateness_s)
+    return start_steps(read_files(spark, lake, schemas.REPORT), checkpoint, interval, step)
 
 
 def read_segments(
-    spark: SparkSession, output: str, checkpoint: str, min_rows: int = limits.MIN_SEGMENT_ROWS
+    spark: SparkSession,
+    output: str,
+    checkpoint: str,
+    min_rows: int = limits.MIN_SEGMENT_ROWS,
+    history: str | None = None,
 ) -> DataFrame:
     """The finished segments, and the open ones as they stand."""
-    carry = Carry(spark, checkpoint)
-    frontier, max_gap = carry.values.get("frontier", _BEGINNING), carry.values.get("max_gap", 0)
-    waiting = carry.table("waiting", _WAITING).where(F.col("second") >= frontier).drop("second")
-    pieces = carry.latest("latest_segments", _PIECE).unionByName(waiting)
+    tables, last = _Tables(spark, output, checkpoint, history), last_committed(spark, checkpoint)
+    frontier, max_gap = tables.frontier_after(last)
+    waiting = tables.waiting.up_to(last, frontier).where(F.col("second") >= frontier).select(*_PIECE.names)
+    pieces = latest_rows(tables.latest_segments.up_to(last)).unionByName(waiting)
     unfinished = _join_pieces(pieces, max_gap).where(~_out_of_reach(frontier, max_gap))
-    segments = carry.appended(files.join(output, FINISHED), _SEGMENT).unionByName(unfinished.select(*_SEGMENT.names))
+    segments = tables.finished.up_to(last).drop(MICRO_BATCH).unionByName(unfinished.select(*_SEGMENT.names))
     return segments.withColumn("trainable", F.col("n_reports") >= min_rows)
 
 
-def _advance(reports: DataFrame, batch: MicroBatch, output: str, max_gap: int, lateness_s: int) -> None:
-    old_frontier = batch.values.get("frontier", _BEGINNING)
-    frontier = max(old_frontier, batch.clock - lateness_s)
+class _Tables:
+    """The job's three outputs, and what each micro-batch leaves for the next."""
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, history: str | None):
+        self.finished = BatchTable(spark, files.join(output, FINISHED), _SEGMENT)
+        self.too_late = BatchTable(spark, files.join(output, TOO_LATE), schemas.REPORT)
+        self.out_of_order = BatchTable(spark, files.join(output, OUT_OF_ORDER), schemas.REPORT)
+        self.frontiers = BatchTable(spark, files.join(checkpoint, "frontiers"), _FRONTIER)
+        self.waiting = HourlyTable(spark, files.join(checkpoint, "waiting"), _WAITING)
+        self.latest_segments = BatchTable(spark, files.join(history_folder(checkpoint, history), "segments"), _PIECE)
+
+    def frontier_after(self, batch_id: int) -> tuple[int, int]:
+        return self.frontiers.of(batch_id).first() or (_BEGINNING, 0)
+
+
+def _advance(tables: _Tables, max_gap: int, lateness_s: int, reports: DataFrame, batch_id: int) -> None:
+    spark, span = reports.sparkSession, arrival_span(reports)
+    old_frontier, _ = tables.frontier_after(batch_id - 1)
+    frontier = max(old_frontier, span[1] - lateness_s) if span else old_frontier
     timed, second = reports.withColumn("second", F.unix_seconds("ts")), F.col("second")
     too_late = F.col("snapshot_time") - second > lateness_s
-    if batch.spans[0][0] - lateness_s < old_frontier:
-        batch.append(timed.where(~too_late & (second < old_frontier)).drop("second"), files.join(output, OUT_OF_ORDER))
+    if span and span[0] - lateness_s < old_frontier:
+        tables.out_of_order.write(timed.where(~too_late & (second < old_frontier)), batch_id)
 
     single = {"segment_id": F.lit(None), "start_ts": F.col("ts"), "n_reports": F.lit(1)}
     fresh = clean_reports(timed.where(~too_late & (second >= old_frontier))).withColumns(single).to(_WAITING)
     # Reports stay for max_gap behind the frontier, to name the aircraft whose segment may still have to be finished.
-    passed = batch.table("waiting", _WAITING).unionByName(fresh)
-    passed = passed.where(second.between(old_frontier - max_gap, frontier - 1))
-    earlier = batch.latest("latest_segments", _PIECE, passed.select("icao24").distinct())
-    pieces = earlier.unionByName(passed.where(second >= old_frontier).drop("second"))
+    reach = old_frontier - max_gap, frontier - 1
+    passed = fresh.unionByName(tables.waiting.up_to(batch_id - 1, *reach).drop(MICRO_BATCH))
+    passed = passed.where(second.between(*reach))
+    earlier = latest_rows(tables.latest_segments.up_to(batch_id - 1), passed)
+    pieces = passed.where(second >= old_frontier).drop("second").unionByName(earlier)
     settled = materialize(_join_pieces(pieces, max_gap))
 
-    def still_needed(waiting: DataFrame) -> DataFrame:
-        return waiting.where(second >= frontier - max_gap)
-
     just_finished = (~F.col("is_latest") | _out_of_reach(frontier, max_gap)) & ~_out_of_reach(old_frontier, max_gap)
     latest = settled.where("is_latest").withColumns({"ts": F.col("end_ts"), **dict.fromkeys(REPORT_ID, F.lit(None))})
     run_together(
-        batch.spark,
-        lambda: batch.append(timed.where(too_late).drop("second"), files.join(output, TOO_LATE)),
-        lambda: batch.append(settled.where(just_finished).select(*_SEGMENT.names), files.join(output, FINISHED)),
-        lambda: batch.update("latest_segments", latest.to(_PIECE)),
-        lambda: batch.extend("waiting", still_needed(fresh), still_needed, "second"),
+        spark,
+        lambda: tables.too_late.write(timed.where(too_late), batch_id),
+        lambda: tables.finished.write(settled.where(just_finished), batch_id),
+        lambda: tables.latest_segments.write(latest.to(_PIECE), batch_id),
+        lambda: tables.waiting.write(fresh.where(second >= frontier - max_gap), batch_id, second),
+        lambda: tables.frontiers.write(small_table(spark, [(frontier, max_gap)], _FRONTIER), batch_id),
     )
-    batch.keep_values(frontier=frontier, max_gap=max_gap)
 
 
 def _out_of_reach(frontier: int, max_gap: int) -> Column:

@@ -1,4 +1,4 @@
-"""A log of the rows saved per poll, with a running total."""
+"""A log of the rows saved per poll, with a running total. Each micro-batch goes on from the log's own last line."""
 
 import functools
 
@@ -12,8 +12,8 @@ from wakeline.operators.slices import Slices
 from wakeline.schemas import LONG
 from wakeline.sources import files
 from wakeline.sources.tables import read_or_empty
-from wakeline.streaming.carry import MicroBatch
-from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.streaming.runner import read_files, start_steps
+from wakeline.streaming.tables import BatchTable
 from wakeline.workspace import materialize_counted
 
 _POLL = ("snapshot_time", "batch_id")
@@ -21,12 +21,12 @@ _LOG_LINE = schemas.struct(schemas.report_columns(*_POLL), rows_saved=LONG, tota
 
 
 def start_ingest_totals(
-    spark: SparkSession, lake: str, table: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, lake: str, table: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append a line for each poll that lands in ``lake``. A poll's reports must land together."""
     files.require_apart(spark, lake, table)
-    polls = read_files(spark, lake, schemas.REPORT).select(*_POLL)
-    return start_steps(polls, checkpoint, pace, functools.partial(_log_polls, table=table))
+    step = functools.partial(_log_polls, log=BatchTable(spark, table, _LOG_LINE))
+    return start_steps(read_files(spark, lake, schemas.report_columns(*_POLL)), checkpoint, interval, step)
 
 
 def read_ingest_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -34,11 +34,14 @@ def read_ingest_totals(spark: SparkSession, table: str) -> DataFrame:
     return read_or_empty(spark, table, _LOG_LINE)
 
 
-def _log_polls(reports: DataFrame, batch: MicroBatch, table: str) -> None:
-    before = batch.values.get("total_saved", 0)
+def _log_polls(reports: DataFrame, batch_id: int, log: BatchTable) -> None:
     polls, n_polls = materialize_counted(reports.groupBy(*_POLL).agg(F.count("*").alias("rows_saved")))
     in_order = Slices.of(polls, [], _POLL, n_rows=n_polls)
     running = in_order.accumulate({"total_saved": running_sum(F.col("rows_saved"))}).rows()
-    lines = running.withColumn("total_saved", before + F.col("total_saved"))
-    total = batch.append(lines, table).agg(F.max("total_saved")).first()[0]
-    batch.keep_values(total_saved=total or before)
+    log.write(running.withColumn("total_saved", _total_before(log, batch_id) + F.col("total_saved")), batch_id)
+
+
+def _total_before(log: BatchTable, batch_id: int) -> int:
+    """The last total of the nearest earlier micro-batch that had a poll."""
+    totals = (log.of(earlier).agg(F.max("total_saved")).first()[0] for earlier in reversed(range(batch_id)))
+    return next(filter(None, totals), 0)

@@ -18,8 +18,8 @@ from wakeline.schemas import DOUBLE, LONG, STRING
 from wakeline.sources import files
 from wakeline.sources.partitions import upsert
 from wakeline.sources.tables import read_or_empty
-from wakeline.streaming.carry import MICRO_BATCH, MicroBatch, numbered
-from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.streaming.runner import read_files, start_steps
+from wakeline.streaming.tables import MICRO_BATCH, numbered
 from wakeline.workspace import materialize
 
 _CELL = ("hour", "lon_cell", "lat_cell")
@@ -30,12 +30,12 @@ _MEANS = ("alt", "velocity")
 
 
 def start_hourly_traffic(
-    spark: SparkSession, lake: str, table: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession, lake: str, table: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the cells that the reports landing in ``lake`` change."""
     files.require_apart(spark, lake, table)
-    reports = read_files(spark, lake, schemas.report_columns("snapshot_time", "ts", "icao24", "lon", "lat", *_MEANS))
-    return start_steps(reports, checkpoint, pace, functools.partial(_upsert_cells, table=table))
+    reports = read_files(spark, lake, schemas.report_columns("ts", "icao24", "lon", "lat", *_MEANS))
+    return start_steps(reports, checkpoint, interval, functools.partial(_upsert_cells, table=table))
 
 
 def read_hourly_traffic(spark: SparkSession, table: str) -> DataFrame:
@@ -46,7 +46,7 @@ def read_hourly_traffic(spark: SparkSession, table: str) -> DataFrame:
     return cells.select(hour_start, *_CELL[1:], "n_reports", "n_aircraft", *means)
 
 
-def _upsert_cells(reports: DataFrame, batch: MicroBatch, table: str) -> None:
+def _upsert_cells(reports: DataFrame, batch_id: int, table: str) -> None:
     hour = period_index(F.unix_seconds("ts"), HOUR_S).alias("hour")
     visits = reports.groupBy(hour, *grid_cell(), F.col("icao24").alias("aircraft")).agg(
         F.count("*").alias("n_reports"),
@@ -54,7 +54,7 @@ def _upsert_cells(reports: DataFrame, batch: MicroBatch, table: str) -> None:
         *(F.count(name).alias(f"n_{name}") for name in _MEANS),
         *(F.sum(name).alias(name) for name in _MEANS),
     )
-    upsert(materialize(batch.stamp(visits).to(_STORED)), table, "hour", _add_visits)
+    upsert(materialize(visits.withColumn(MICRO_BATCH, F.lit(batch_id)).to(_STORED)), table, "hour", _add_visits)
 
 
 def _add_visits(stored: DataFrame, visits: DataFrame) -> DataFrame:

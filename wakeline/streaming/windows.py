@@ -17,8 +17,8 @@ from wakeline.operators.windows import FILLED_FEATURES
 from wakeline.schemas import ARRIVAL_ORDER, DELTAS, DOUBLE, STRING, TIMESTAMP
 from wakeline.sources import files
 from wakeline.sources.tables import read_or_empty
-from wakeline.streaming.carry import MicroBatch
-from wakeline.streaming.runner import Pace, read_files, start_steps
+from wakeline.streaming.runner import read_files, start_steps
+from wakeline.streaming.tables import BatchTable, history_folder, latest_rows
 from wakeline.workspace import materialize, materialize_counted
 
 # A step is a whole report with the features that stored windows derive from it.
@@ -34,17 +34,19 @@ def start_windows(
     lake: str,
     table: str,
     checkpoint: str,
-    pace: Pace = Pace(),
+    interval: str | None = None,
     max_gap: int = limits.MAX_GAP_S,
     window_size: int = limits.WINDOW_SIZE,
+    history: str | None = None,
 ) -> StreamingQuery:
-    """Append the windows that the reports landing in ``lake`` complete."""
+    """Append the windows that the reports landing in ``lake`` complete. ``history`` may name a compacted one."""
     files.require_apart(spark, lake, table)
+    windows, history = BatchTable(spark, table, _LIVE_WINDOW), history_folder(checkpoint, history)
 
-    def step(reports: DataFrame, batch: MicroBatch) -> None:
-        batch.append(completed_windows(reports, batch, max_gap, window_size), table)
+    def step(reports: DataFrame, batch_id: int) -> None:
+        windows.write(completed_windows(reports, batch_id, history, max_gap, window_size), batch_id)
 
-    return start_steps(read_files(spark, lake, schemas.REPORT), checkpoint, pace, step)
+    return start_steps(read_files(spark, lake, schemas.REPORT), checkpoint, interval, step)
 
 
 def read_live_windows(spark: SparkSession, table: str) -> DataFrame:
@@ -53,16 +55,17 @@ def read_live_windows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def completed_windows(
-    reports: DataFrame, batch: MicroBatch, max_gap: int = limits.MAX_GAP_S, size: int = limits.WINDOW_SIZE
+    reports: DataFrame, batch_id: int, history: str, max_gap: int = limits.MAX_GAP_S, size: int = limits.WINDOW_SIZE
 ) -> DataFrame:
-    """The windows that end in this micro-batch. Carries the last ``size`` used reports of each of its aircraft.
+    """The windows that end in this micro-batch. The last ``size`` used reports of its aircraft go to ``history``.
 
     A report is used only if it is newer than all before it; late and repeated ones are skipped. Missing headings
     and classes are filled as in stored windows, as far as the reports up to a window's end allow.
     """
     cleaned = clean_reports(reports)
-    tails = batch.latest("tails", schemas.REPORT, cleaned.select("icao24").distinct()).withColumn("fresh", F.lit(False))
-    known, n_known = materialize_counted(tails.unionByName(cleaned.withColumn("fresh", F.lit(True))))
+    tails = BatchTable(reports.sparkSession, files.join(history, "tails"), schemas.REPORT)
+    earlier = latest_rows(tails.up_to(batch_id - 1), cleaned).withColumn("fresh", F.lit(False))
+    known, n_known = materialize_counted(cleaned.withColumn("fresh", F.lit(True)).unionByName(earlier))
     arrivals = Slices.of(known, ["icao24"], ("fresh", *ARRIVAL_ORDER), n_rows=n_known)
     arrivals = arrivals.accumulate({"newest": max_before(F.col("ts"))})
     advances = F.coalesce(F.col("ts") > F.col("newest"), F.lit(True))
@@ -71,7 +74,7 @@ def completed_windows(
     tracks, starts = as_tracks(used, n_rows=n_used), F.col("starts")
     tracks = _fill_forward(tracks.with_columns({"starts": starts_segment(tracks, max_gap)}))
     filled = materialize(tracks.rows())
-    batch.update("tails", first_per_key(filled.select(*schemas.REPORT.names), ["icao24"], [F.desc("ts")], size))
+    tails.write(first_per_key(filled, ["icao24"], [F.desc("ts")], size), batch_id)
 
     tracks = as_tracks(filled, behind=size, n_rows=n_used)
     deltas = step_deltas(lambda name: F.when(~starts, tracks.lag(name)))
