@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, prose, rows_of
-from wakeline.llm import queries
+from wakeline.llm import queries, repeats
 from wakeline.llm.repeats import remove_repeats
 from wakeline.llm.run_index import RunIndex
 
@@ -70,6 +70,22 @@ def test_boilerplate_copies_periods_and_long_texts(spark, length, shard_bytes):
     assert [(row["n_bytes"], row["removed"], row["kept_bytes"]) for row in found] == expected
 
 
+@pytest.mark.parametrize(("edited_share", "rows_per_copy"), [(0, 2), (0.003, 8)])
+def test_thousands_of_copies_give_only_a_few_stretches_each(spark, monkeypatch, edited_share, rows_per_copy):
+    rng, find_stretches, counts = random.Random(4), repeats._stretches, []
+
+    def counted(*arguments):
+        counts.append((stretches := find_stretches(*arguments)).count())
+        return stretches
+
+    monkeypatch.setattr(repeats, "_stretches", counted)
+    texts = [edited(rng, prose(5, 300), edited_share) for _ in range(2000)]
+    found = remove_repeats(documents(spark, texts)).toArrow().sort_by("doc_id").to_pylist()
+    expected = list(by_remembering_every_window(texts, 100))
+    assert [(row["n_bytes"], row["removed"], row["kept_bytes"]) for row in found] == expected
+    assert 0 < sum(counts) <= rows_per_copy * len(texts)
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     text, other = "".join(map(str, range(100))), "".join(map(str, range(100, 150)))
     found = remove_repeats(documents(spark, [(None, text), (7, text), (7, text), (7, other), (8, other)]))

@@ -8,8 +8,8 @@ corpus would fit no machine, so windows are dealt to many small ones such that e
    anchors, and neighbouring windows mostly share theirs. Windows whose anchor is unique cannot repeat.
 2. All other windows of an anchor go to the *shard* of one piece of text that holds it. Neighbouring anchors
    agree on that, so near copies arrive in long stretches next to their original: a highly repetitive text.
-3. An anchor that occurs very often is a shard of its own, with each distinct stretch once. If that is still
-   too large, it is dealt again by longer anchors, and in the end by whole windows.
+3. An anchor that occurs very often is a shard of its own, with each distinct stretch once: a task keeps back all
+   but its earliest copy. If that is still too large, it is dealt again by longer anchors, and in the end by windows.
 
 The indexes report where windows occur first. All other windows that were sent to them are repeats.
 """
@@ -19,8 +19,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.arrays import GOLDEN, from_lists, mix, offsets_of, ranges, run_heads, run_offsets
 from wakeline.llm.columns import id_and_text
@@ -32,8 +34,19 @@ from wakeline.operators.joins import broadcast_if_small
 
 _PIECE_WINDOWS = 8192
 _CROWDED = 48
+_HELD_BYTES = 1 << 24
 _POSITION_BITS = 22
 _OFFSET_MASK = (1 << 32) - 1
+_STRETCH = pa.schema(
+    {
+        "shard": pa.int64(),
+        "crowded": pa.bool_(),
+        "order": pa.int64(),
+        "start": pa.int64(),
+        "count": pa.int64(),
+        "bytes": pa.binary(),
+    }
+)
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 )
@@ -64,7 +77,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 <
         stretches = checkpoint(_stretches(pieces, anchor_bytes, min_bytes))
         crowded, pieces = _crowded_shards(stretches, shard_bytes if anchor_bytes < min_bytes else None)
         indexed += [stretches.where(~F.col("crowded")).select(crowded.columns), crowded]
-        verdicts.append(stretches)
+        verdicts.append(stretches.where(~F.col("crowded") | F.col("shard").isNull()))
         if pieces is None:
             break
         verdicts.append(pieces.withColumn("count", F.length("bytes") - min_bytes + 1))
@@ -143,35 +156,64 @@ def _routes(pieces: DataFrame, anchor_bytes: int, min_bytes: int) -> DataFrame:
 
 
 def _stretches(pieces: DataFrame, anchor_bytes: int, min_bytes: int) -> DataFrame:
-    """The text of the longest runs of windows that go to the same shard."""
+    """The text of the longest runs of windows that go to the same shard.
+
+    Copies of a crowded stretch are left out. In their place, each longest run of crowded windows gives one row
+    without shard and text, so that the rows follow the distinct text and not the number of its copies.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = _STRETCH.empty_table()
         for chunk in chunks(batches, "bytes"):
-            texts, rows = Texts.of(chunk["bytes"]), chunk["routes"].value_parent_indices().to_numpy()
-            first, count, shard, crowded = map(np.asarray, chunk["routes"].flatten().flatten())
-            heads = run_heads(rows, shard)
-            heads[1:] |= first[1:] != (first + count)[:-1]
-            heads = np.flatnonzero(heads)
-            rows, first, count = rows[heads], first[heads], np.add.reduceat(count, heads)
-            lengths = count + min_bytes - 1
-            data = texts.data[ranges(texts.offsets[rows] + first, lengths)]
-            stretches = {
-                "shard": shard[heads],
-                "crowded": crowded[heads],
-                "order": chunk["order"].take(rows),
-                "start": chunk["start"].to_numpy()[rows] + first,
-                "count": count,
-                "bytes": Texts(data, offsets_of(lengths)).to_arrow(),
-            }
-            yield pa.record_batch(stretches)
+            stretches = _cut_by_shard(chunk, min_bytes)
+            crowded = stretches.filter(stretches["crowded"])
+            yield from stretches.filter(pc.invert(stretches["crowded"])).to_batches()
+            yield _joined_runs(crowded)
+            held = pa.concat_tables([held, crowded])
+            if held.nbytes > _HELD_BYTES and (held := _earliest_copies(held)).nbytes > _HELD_BYTES // 2:
+                yield from held.to_batches()
+                held = _STRETCH.empty_table()
+        yield from _earliest_copies(held).to_batches()
 
     routed = pieces.join(checkpoint(_routes(pieces, anchor_bytes, min_bytes)), ["order", "start"])
-    return routed.mapInArrow(cut, "shard long, crowded boolean, order long, start long, count long, bytes binary")
+    return routed.mapInArrow(cut, from_arrow_schema(_STRETCH))
+
+
+def _cut_by_shard(pieces: pa.RecordBatch, min_bytes: int) -> pa.Table:
+    texts, rows = Texts.of(pieces["bytes"]), pieces["routes"].value_parent_indices().to_numpy()
+    first, count, shard, crowded = map(np.asarray, pieces["routes"].flatten().flatten())
+    heads = run_heads(rows, shard)
+    heads[1:] |= first[1:] != (first + count)[:-1]
+    heads = np.flatnonzero(heads)
+    rows, first, count = rows[heads], first[heads], np.add.reduceat(count, heads)
+    lengths = count + min_bytes - 1
+    stretches = Texts(texts.data[ranges(texts.offsets[rows] + first, lengths)], offsets_of(lengths)).to_arrow()
+    orders, starts = pieces["order"].take(rows), pieces["start"].to_numpy()[rows] + first
+    return pa.table([shard[heads], crowded[heads], orders, starts, count, stretches], _STRETCH)
+
+
+def _joined_runs(stretches: pa.Table) -> pa.RecordBatch:
+    """The windows of consecutive stretches as a few long runs."""
+    orders, starts, counts = (stretches[name].to_numpy() for name in ("order", "start", "count"))
+    heads = run_heads(orders)
+    heads[1:] |= starts[1:] != (starts + counts)[:-1]
+    heads = np.flatnonzero(heads)
+    shards, texts = (pa.nulls(len(heads), _STRETCH.field(name).type) for name in ("shard", "bytes"))
+    runs = [shards, np.ones(len(heads), bool), orders[heads], starts[heads], np.add.reduceat(counts, heads), texts]
+    return pa.record_batch(runs, _STRETCH)
+
+
+def _earliest_copies(stretches: pa.Table) -> pa.Table:
+    in_order = stretches.sort_by([("order", "ascending"), ("start", "ascending")])
+    numbered = in_order.append_column("row", pa.array(np.arange(len(in_order))))
+    firsts = numbered.group_by(["shard", "bytes"], use_threads=False).aggregate([("row", "min")])
+    return in_order.take(firsts["row_min"])
 
 
 def _crowded_shards(stretches: DataFrame, limit: int | None) -> tuple[DataFrame, DataFrame | None]:
     """The earliest copy of each stretch of a frequent anchor: those in shards within the limit, and any others."""
-    earliest = stretches.where("crowded").groupBy("shard", "bytes").agg(F.min(F.struct("order", "start")).alias("at"))
+    crowded = stretches.where(F.col("crowded") & F.col("shard").isNotNull())
+    earliest = crowded.groupBy("shard", "bytes").agg(F.min(F.struct("order", "start")).alias("at"))
     distinct = earliest.select("shard", "at.*", "bytes")
     if limit is None:
         return distinct, None
