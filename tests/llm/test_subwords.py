@@ -69,6 +69,22 @@ def test_asking_for_more_than_there_are_gives_each_segmentation_once(vocabulary)
     assert not np.concatenate([log_inclusion for _, _, log_inclusion in samples]).any()
 
 
+def test_a_long_unbroken_run_has_the_probabilities_of_a_plain_backward_pass(vocabulary):
+    spellings, size = vocabulary.spellings.to_arrow().to_pylist(), 10_000
+    scores = {len(one): ALPHA * score for one, score in zip(spellings, vocabulary.scores) if set(one) == {ord("-")}}
+    onward = [0.0]
+    for left in range(1, size + 1):
+        onward.append(np.logaddexp.reduce([score + onward[left - n] for n, score in scores.items() if n <= left]))
+    for (path,), log_probs, _ in draw("-" * size, vocabulary, 1, 2):
+        assert log_probs[0] == pytest.approx(ALPHA * vocabulary.scores[list(path)].sum() - onward[size], abs=1e-4)
+
+
+def test_a_missing_tokenizer_folder_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        load_vocabulary(spark)
+
+
 def test_odd_texts_make_an_exact_round_trip(spark, vocabulary, model_path):
     texts = ["", None, "  a\tb\n\0 ", " " * 500_000, "漢字𠀀\U0001f600é", "<s> <0x41> ▁x", "ré" * 9000, prose(0, 60_000)]
     samples = sample_segmentations(documents(spark, texts), vocabulary, samples=3)

@@ -1,6 +1,7 @@
 """The lattice of all ways to spell some texts with the pieces of a SentencePiece vocabulary."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -13,7 +14,6 @@ from wakeline.llm.texts import Texts
 _SPACE_MARK = "▁"
 # Log probabilities are rounded to this step. Their sums are then exact, and so the same in any batch.
 _STEP = 2.0**-24
-MAX_UNIT_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,6 @@ class LatticeBuilder:
         is_cut = np.ones(len(texts.data) + 1, bool)
         is_cut[1:-1] = ~self._glued.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
         is_cut[texts.offsets] = True
-        is_cut[_forced_cuts(texts.data, np.flatnonzero(is_cut))] = True
         cuts = np.flatnonzero(is_cut)
         encoded = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         units = Texts.of(encoded.dictionary)
@@ -155,36 +154,26 @@ class LatticeBuilder:
     def _probabilities(
         self, first: np.ndarray, piece: np.ndarray, length: np.ndarray, left: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The backward algorithm, over all nodes that are equally far from the end of their unit at once."""
+        """Each edge's log probability from its node, and the running sum of the probabilities within the node."""
         source, degrees = rows_of(first), np.diff(first)
-        target = np.where(left.take(source) == length, len(left), source + length)
-        onward, log_prob, cumulative = np.zeros(len(left) + 1), self._scores.take(piece), np.empty(len(piece))
-        order = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
-        order = order[degrees.take(order) > 0]
-        for nodes in np.split(order, run_offsets(left.take(order)))[1:-1]:
-            counts = degrees.take(nodes)
-            edges, bounds = ranges(first.take(nodes), counts), offsets_of(counts)
-            owners = rows_of(bounds)
-            weights = log_prob.take(edges) + onward.take(target.take(edges))
-            # The longest edge sets the scale; its rivals differ from it by a few pieces' scores at most.
-            scale = weights.take(bounds[:-1])
-            weights -= scale.take(owners)
-            total = np.log(np.bincount(owners, np.exp(weights)))
-            onward[nodes] = scale + total
-            weights -= total.take(owners)
-            log_prob[edges] = weights
-            running = np.cumsum(np.rint(np.exp(weights) / _STEP))
-            shares = (running - np.append(0, running).take(bounds[:-1]).take(owners)) * _STEP
-            shares[bounds[1:] - 1] = 1
-            cumulative[edges] = shares
+        target, scores = np.where(left.take(source) == length, len(left), source + length), self._scores.take(piece)
+        onward = _backward_scores(first, target, scores, left)
+        log_prob = scores + onward.take(target) - onward.take(source)
+        running = np.cumsum(np.rint(np.exp(log_prob) / _STEP))
+        cumulative = (running - np.append(0, running).take(first[:-1]).take(source)) * _STEP
+        cumulative[first[1:][degrees > 0] - 1] = 1
         return np.rint(log_prob / _STEP) * _STEP, cumulative
 
 
-def _forced_cuts(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Character boundaries that divide overlong units, such as a million spaces. A unit is worked byte by byte."""
-    extra = (np.diff(cuts) - 1) // MAX_UNIT_BYTES
-    long = np.flatnonzero(extra)
-    forced = np.repeat(cuts[long], extra[long]) + MAX_UNIT_BYTES * ranges(np.ones_like(long), extra[long])
-    while (inside := data[forced] >> 6 == 2).any():
-        forced -= inside
-    return forced
+def _backward_scores(first: np.ndarray, target: np.ndarray, scores: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The log weight of all ways from each node to the end of its unit, for all equally far from it at once."""
+    degrees, onward = np.diff(first), np.zeros(len(left) + 1)
+    nodes = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
+    nodes = nodes[degrees.take(nodes) > 0]
+    edges, bounds = ranges(first.take(nodes), degrees.take(nodes)), offsets_of(degrees.take(nodes))
+    target, scores = target.take(edges), scores.take(edges)
+    for start, end in pairwise(run_offsets(left.take(nodes)).tolist()):
+        own = slice(bounds[start], bounds[end])
+        weights = scores[own] + onward.take(target[own])
+        onward[nodes[start:end]] = np.logaddexp.reduceat(weights, bounds[start:end] - own.start)
+    return onward

@@ -29,7 +29,9 @@ _SAMPLE = (
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
     """Read a model from any path that Spark can read; by default from the local folder in ``TOKENIZER_DIR``."""
     if path is None:
-        with open(os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_MODEL), "rb") as file:
+        if not (folder := os.environ.get("TOKENIZER_DIR")):
+            raise ValueError(f"Give the path of a model, or set TOKENIZER_DIR to a folder that holds {_DEFAULT_MODEL}.")
+        with open(os.path.join(folder, _DEFAULT_MODEL), "rb") as file:
             return Vocabulary.load(file.read())
     return Vocabulary.load(bytes(spark.read.format("binaryFile").load(str(path)).first()["content"]))
 
@@ -44,8 +46,9 @@ def sample_segmentations(
     decode to the text). A larger ``alpha``, up to 1, favours the likeliest segmentation more.
 
     Draws depend only on ``doc_id``, ``seed`` and the text, so retries, other partitionings and repeated rows give
-    the same samples; a null id is a key like any other. An empty or null text has one sample without ids. A run
-    of over 4,096 bytes that pieces could span everywhere, like one of spaces, gets a token boundary that often.
+    the same samples; a null id is a key like any other. An empty or null text has one sample without ids. The
+    lattice is that of the whole text, however long. A run that pieces could span everywhere, like one of spaces,
+    takes linear time too, but some tens of microseconds a byte.
     """
     if samples < 1 or not 0 <= alpha <= 1:
         raise ValueError("samples must be at least 1, and alpha between 0 and 1.")
