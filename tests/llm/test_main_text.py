@@ -51,6 +51,26 @@ def test_gradients_match_finite_differences():
         assert np.sum(gradient * shift) == pytest.approx((loss(name, shift) - loss(name, -shift)) / 2, rel=1e-4)
 
 
+def test_packed_sequences_get_the_logits_of_a_plain_walk():
+    rng, lengths, network = np.random.default_rng(1), [3, 0, 6, 1, 3], SequenceLabeller.random(4, 3)
+    inputs, weights = rng.normal(size=(sum(lengths), 4)), network.weights
+
+    def walk(elements, side):
+        cell = state = np.zeros(3)
+        for element in elements:
+            gates = element @ weights["input"][side] + state @ weights["recurrent"][side]
+            gates += weights["gate_bias"][side, 0]
+            admit, forget, emit = np.split(1 / (1 + np.exp(-gates[:9])), 3)
+            cell = forget * cell + admit * np.tanh(gates[9:])
+            yield (state := emit * np.tanh(cell))
+
+    expected = []
+    for sequence in np.split(np.tanh(inputs @ weights["embed"] + weights["embed_bias"]), np.cumsum(lengths)[:-1]):
+        layers = zip(sequence, walk(sequence, 0), list(walk(sequence[::-1], 1))[::-1], strict=True)
+        expected += [(np.concatenate(parts) @ weights["output"] + weights["output_bias"])[0] for parts in layers]
+    assert network.logits(inputs, np.array(lengths)) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
@@ -71,6 +91,20 @@ def test_hand_written_layouts(labeller, name):
     assert main_text.main_texts([LAYOUTS[name]], labeller) == [f"A title {FIRST} Part two {SECOND} see. {THIRD}"]
 
 
+@pytest.mark.parametrize("opening", ['span class="advert"', 'a class="sponsored" href="/"', 'b style="display: none"'])
+def test_an_inline_advert_goes_and_its_paragraph_stays(labeller, opening):
+    inset = f"<{opening}>Buy cheap <i>pills</i> now</{opening.split()[0]}>"
+    page = f"<nav><ul>{LINKS}</ul></nav><article><h1>A title</h1><p>{FIRST} {inset} {SECOND}</p><p>{THIRD} {inset}</p>"
+    assert main_text.main_texts([page], labeller) == [f"A title {FIRST} {SECOND} {THIRD}"]
+
+
+def test_only_the_parameters_bound_the_training_pages(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "train_block_labeller", lambda sample, *_: sorted(map(len, sample)))
+    pages = spark.createDataFrame([(size, "u", "x" * size, "x") for size in (10, 20, 20, 1_000_000)], PAGES)
+    assert main_text.fit_block_labeller(pages) == [10, 20, 1_000_000]
+    assert main_text.fit_block_labeller(pages, max_bytes=1000) == [10, 20]
+
+
 def test_accuracy_on_layouts_that_were_not_trained_on(labeller):
     layouts = (Layout(prose(0, 2000).split(), seed).page() for seed in range(10_000, 10_200))
     pages, labels = zip(*map(main_text.labelled_page, layouts), strict=True)
@@ -90,7 +124,8 @@ def test_odd_rows(spark, labeller):
     long = f"<nav><a>menu</a></nav><article>{f'<p>{FIRST}' * 5000}</article>"
     short = (3, "u", "<article><p>\U0001f600 and more</p></article>", "x")
     rows = [(1, None, None, "x"), (2, "u", "<script>x</script>", "x"), short, short, (None, "u", long, "x")]
-    found = main_text.extract_main_text(spark.createDataFrame(rows, PAGES), labeller)
+    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "'x' AS n_chars", "'x' AS draw", "'x' AS `a.b`")
+    found = main_text.extract_main_text(pages, labeller)
     expected = [(1, 0), (2, 0), (3, 10), (3, 10), (None, 5000 * (len(FIRST) + 1) - 1)]
     assert rows_of(found, "page_id", "n_chars") == expected
     assert main_text.extract_main_text(spark.createDataFrame([], PAGES), labeller).isEmpty()

@@ -131,7 +131,7 @@ class Layout:
         style = self._random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", '<p class="x">{}</p>', "{}<br><br>"])
         body = []
         for number in range(round(16 ** self._random.random())):
-            body.append((self._paragraph(style), True))
+            body += self._paragraph(style)
             if number and self._chance(0.25):
                 body.append((self._insert(), True))
             if self._chance(0.08):
@@ -141,12 +141,21 @@ class Layout:
         ending = self._some(self._menu, self._comments, *[self._footer] * bool(self._uses_tags), share=0.1)
         return self._wrap(self._random.choice(["article", "article", "main"]), parts + body + ending)
 
-    def _paragraph(self, style: str) -> str:
+    def _paragraph(self, style: str) -> Parts:
         text = self._text(1, 30) if self._chance(0.25) else self._text(15, 300)
         if self._chance(0.25):
             tag = self._random.choice(["a", "a", "b", "em", "span"])
             text += f" <{tag}>{self._text(1, 5)}</{tag}> {self._text(1, 40)}"
-        return style.format(f"<b>{text}</b>" if self._chance(0.1) else text)
+        opening, closing = style.split("{}")
+        parts = [(opening + (f"<b>{text}</b>" if self._chance(0.1) else text), True)]
+        if self._chance(0.08 * self._uses_names):
+            parts += [(self._inset(), False), (f" {self._text(1, 40)}" * self._chance(0.5), True)]
+        return [*parts, (closing, True)]
+
+    def _inset(self) -> str:
+        advert = f'class="{self._random.choice(role_names("advert"))}"'
+        tag, mark = self._random.choice([("span", advert), ("span", advert), ("a", advert), ("span", "hidden")])
+        return f"<{tag} {mark}> {self._text(1, 15)}</{tag}>"
 
     def _insert(self) -> str:
         items = [self._text(1, 25) for _ in range(self._random.randint(2, 4))]

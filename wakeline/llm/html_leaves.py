@@ -62,6 +62,8 @@ _ROLES = [*dict.fromkeys([*_TAG_ROLES, *_NAME_ROLES]), "hidden", "in content", "
 BIT = {role: 1 << place for place, role in enumerate(_ROLES)}
 CONTENT = BIT["article"] | BIT["main"]
 FURNITURE = sum(BIT[role] for role in "menu header footer sidebar notice advert form control comments hidden".split())
+# Most names of a link tell where it leads rather than what it is.
+_LINK_ROLES = BIT["link"] | BIT["advert"]
 _TAG_BITS = {tag: BIT[role] for role, tags in _TAG_ROLES.items() for tag in tags.split()}
 _NAME_BITS = {name: BIT[role] for role, names in _NAME_ROLES.items() for name in names.split()}
 
@@ -84,25 +86,32 @@ VECTOR_SIZE = len(_ROLES) + _MEASURES + _WORD_BUCKETS
 
 
 class Element:
-    """An element with the roles of its whole tag path, and counts of the text within it."""
+    """An element with the roles of its whole tag path, and counts of the text within it.
 
-    __slots__ = "tag parent block depth roles kind chars link_chars child_chars n_leaves has_title in_densest".split()
+    ``inset`` is the outermost inline element around it, within its block, that is marked as furniture, if any.
+    """
+
+    __slots__ = (
+        "tag parent block inset depth roles kind chars link_chars child_chars n_leaves has_title in_densest".split()
+    )
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         self.tag, self.parent = tag, parent or self
         self.block = parent.block if tag in _INLINE else self
         self.depth = parent.depth + (tag not in _INLINE) if parent else 0
         own, names = _TAG_BITS.get(tag, 0), ()
-        if attributes and tag not in ("html", "body", "a"):
+        if attributes and tag not in ("html", "body"):
             names = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))
             for name in names:
                 own |= _NAME_BITS.get(name.lower(), 0)
+            own &= _LINK_ROLES if tag == "a" else own
             own |= BIT["hidden"] if _HIDING.search(attributes) else 0
         self.roles = own | (parent.roles if parent else 0)
         if own & FURNITURE:
             self.roles = self.roles & ~BIT["in content"] | BIT["in furniture"]
         elif own & CONTENT:
             self.roles = self.roles & ~BIT["in furniture"] | BIT["in content"]
+        self.inset = (parent.inset or (self if own & FURNITURE else None)) if tag in _INLINE else None
         self.kind = (tag, self.depth, *names)
         self.chars = self.link_chars = self.child_chars = self.n_leaves = 0
         self.has_title, self.in_densest = tag == "h1", False
@@ -139,13 +148,19 @@ class Page:
         self._add_text(markup[done:], done)
 
     def blocks(self, scores: Sequence[float]) -> list[str]:
-        """The text of the blocks whose leaves, weighted by their length, score above 0 on average."""
-        texts: dict[int, list[str]] = {}
-        totals: Counter[int] = Counter()
+        """The text of the blocks whose leaves, weighted by their length, score above 0 on average.
+
+        An inset, such as an advert within a sentence, is judged apart from the rest of its block.
+        """
+        totals: Counter[tuple[int, Element | None]] = Counter()
         for leaf, score in zip(self.leaves, scores, strict=True):
-            texts.setdefault(leaf.block, []).append(leaf.text)
-            totals[leaf.block] += score * len(leaf.text)
-        return [" ".join("".join(parts).split()) for block, parts in texts.items() if totals[block] > 0]
+            totals[leaf.block, leaf.element.inset] += score * len(leaf.text)
+        texts: dict[int, list[str]] = {}
+        for leaf in self.leaves:
+            is_kept = totals[leaf.block, leaf.element.inset] > 0
+            gap = " " if leaf.text[0].isspace() or leaf.text[-1].isspace() else ""
+            texts.setdefault(leaf.block, []).append(leaf.text if is_kept else gap)
+        return [text for parts in texts.values() if (text := " ".join("".join(parts).split()))]
 
     def measures(self) -> list[tuple[float, ...]]:
         """For each leaf, its size and what its block and the element around that look like."""

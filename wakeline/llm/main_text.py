@@ -13,38 +13,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.values import is_one_of
 from wakeline.llm.columns import valid_text
 from wakeline.llm.html_layouts import Layout, Parts
 from wakeline.llm.html_leaves import BIT, FURNITURE, VECTOR_SIZE, Page, leaf_vectors
 from wakeline.llm.sequence_labeller import SequenceLabeller
+from wakeline.llm.stages import checkpoint
 from wakeline.llm.texts import chunks
 
-_MAX_TRAINING_BYTES = 200_000
-_MAX_TRAINING_LEAVES = 400
-_MAX_WORDS_PER_LEAF = 100
-
 
 def fit_block_labeller(
-    pages: DataFrame, max_pages: int = 200, n_layouts: int = 1200, hidden: int = 24, epochs: int = 6
+    pages: DataFrame,
+    max_pages: int = 200,
+    max_bytes: int = 1 << 24,
+    n_layouts: int = 1200,
+    hidden: int = 24,
+    epochs: int = 6,
 ) -> SequenceLabeller:
-    """Train on ``n_layouts`` random layouts and at most ``max_pages`` pages of up to 200 kB, chosen by a hash.
+    """Train on ``n_layouts`` random layouts and on a sample of whole pages, chosen by a hash.
 
-    Without any page, the layouts are filled with a dummy word, and the network goes by structure alone.
+    The sample has at most ``max_pages`` pages and ``max_bytes`` of markup in all; a page that no longer fits is passed
+    over. Without any page, the layouts are filled with a dummy word, and the network goes by structure alone.
     """
-    markup = pages.select(valid_text("html").alias("html")).where(F.octet_length("html") <= _MAX_TRAINING_BYTES)
+    markup = pages.select(valid_text("html").alias("html"))
     draw = F.shiftrightunsigned(F.xxhash64("html"), 1)
-    # Four times the needed share is looked at, which leaves room for copies and pages that are too large.
-    drawn = markup.where(draw <= 2.0**65 * max_pages / max(pages.count(), 1)).distinct()
-    sample = drawn.orderBy(draw).limit(max_pages).toArrow()["html"].to_pylist()
+    # Four times the needed share is looked at, which leaves room for copies.
+    drawn = markup.withColumn("draw", draw).where(F.col("draw") <= 2.0**65 * max_pages / max(pages.count(), 1))
+    drawn, chosen = checkpoint(drawn.dropDuplicates(["draw"])), []
+    for number, size in drawn.select("draw", F.octet_length("html")).orderBy("draw").take(max_pages):
+        if size <= max_bytes:
+            chosen.append(number)
+            max_bytes -= size
+    sample = drawn.where(is_one_of("draw", chosen)).toArrow().sort_by("draw")["html"].to_pylist()
     return train_block_labeller(sample, n_layouts, hidden, epochs)
 
 
 def train_block_labeller(markup: Sequence[str], n_layouts: int, hidden: int, epochs: int) -> SequenceLabeller:
     """Train on a few pages at hand, and on layouts made from their words."""
     pages = [Page(one) for one in markup]
-    examples = [(page, _marked_article(page)) for page in pages if len(page.leaves) <= _MAX_TRAINING_LEAVES]
-    examples = [(page, labels) for page, labels in examples if labels.any()]
-    words = [word for page in pages for leaf in page.leaves for word in leaf.text.split()[:_MAX_WORDS_PER_LEAF]]
+    examples = [(page, labels) for page in pages if (labels := _marked_article(page)).any()]
+    words = [word for page in pages for leaf in page.leaves for word in leaf.text.split()]
     words = words if len(words) >= 1000 else words + ["word"] * 1000
     examples += [labelled_page(Layout(words, seed).page()) for seed in range(n_layouts)]
     pages, labels = zip(*examples, strict=True)
@@ -72,7 +80,8 @@ def extract_main_text(pages: DataFrame, labeller: SequenceLabeller) -> DataFrame
     """For every row: ``page_id``, ``url``, the main ``text`` of its whole ``html``, and ``n_chars``.
 
     Character references are decoded, and white space becomes single spaces. Null, empty and textless pages give
-    an empty text; null ids and addresses are passed on, and repeated rows stay. Nothing is shuffled.
+    an empty text; null ids and addresses are passed on, and repeated rows stay. A block on which the labeller is
+    exactly undecided is left out. Nothing is shuffled.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
