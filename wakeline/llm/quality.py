@@ -1,8 +1,9 @@
 """Quality scores that are learned without labelled documents.
 
 Rules of thumb vote on every document. A label model (``weak_labels``) estimates from all their votes how accurate
-each rule is, and its posterior probabilities train a linear scorer on hashed words and word shapes. The scorer
-also judges texts on which the rules are silent or split. The rules assume words separated by white space.
+each rule is, and its posterior probabilities train a linear scorer on hashed words and word shapes, and on a
+text's length and repetitiveness. The scorer also judges texts on which the rules are silent or split. The rules assume
+words separated by white space.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import count_distinct, from_lists, mix, offsets_of, row_sums, rows_of, to_lists
+from wakeline.llm.arrays import GOLDEN, count_distinct, from_lists, mix, offsets_of, row_sums, rows_of, to_lists
 from wakeline.llm.columns import text_or_empty
 from wakeline.llm.linear import fit_logistic, sigmoid
 from wakeline.llm.texts import Texts, Words, chunk_bounds, chunks
@@ -22,7 +23,11 @@ from wakeline.llm.weak_labels import LabelModel
 
 THRESHOLD = 0.5
 _WORD_FEATURES, _SHAPE_FEATURES = 1024, 1024
-_FEATURES = _WORD_FEATURES + _SHAPE_FEATURES
+_HASHED_FEATURES = _WORD_FEATURES + _SHAPE_FEATURES
+# One feature tells for each of these steps whether a text has that few words, or repeats that large a share.
+_SHORT_STEPS, _REPEAT_STEPS = np.array([2, 5, 10, 20]), np.arange(6, 20) / 20
+_FEATURES = _HASHED_FEATURES + len(_SHORT_STEPS) + 2 * len(_REPEAT_STEPS)
+_PHRASE_WORDS = 3
 
 _SYMBOL, _LOWER, _UPPER, _DIGIT, _STOP, _SHOUT, _PAUSE, _SPACE = range(8)
 # The class of each byte. Bytes outside ASCII are taken to belong to small letters.
@@ -50,6 +55,8 @@ class Shares(NamedTuple):
     echoes: np.ndarray
     commonest_word: np.ndarray
     distinct_words: np.ndarray
+    repeated_phrases: np.ndarray
+    repeated_lines: np.ndarray
     n_words: np.ndarray
 
 
@@ -64,6 +71,8 @@ RULES = {
     "stuttering": (-1, lambda s: s.echoes > 0.3),
     "one word dominates": (-1, lambda s: (s.n_words >= 20) & (s.commonest_word > 0.3)),
     "tiny vocabulary": (-1, lambda s: (s.n_words >= 20) & (s.distinct_words < 0.15)),
+    "repeated phrases": (-1, lambda s: s.repeated_phrases > 0.45),
+    "repeated lines": (-1, lambda s: s.repeated_lines > 0.45),
     "no function words": (-1, lambda s: (s.n_words >= 30) & (s.short_words < 0.08)),
     "plain words": (1, lambda s: s.plain_words > 0.7),
     "function words": (1, lambda s: (s.short_words > 0.15) & (s.odd_endings < 0.15)),
@@ -119,7 +128,10 @@ def fit_quality(docs: DataFrame, max_rows: int = 8000, penalty: float = 0.2) ->
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """For every row: ``doc_id``, ``score`` from 0 to 1, and whether to ``keep`` it. Nothing is shuffled."""
+    """For every row: ``doc_id``, ``score`` from 0 to 1, and whether to ``keep`` it, as from 0.5 on.
+
+    Texts are judged whole, however long, and repeated rows each get their score. Nothing is shuffled.
+    """
     return docs.select("doc_id", model.score().alias("score")).withColumn("keep", F.col("score") >= THRESHOLD)
 
 
@@ -163,6 +175,27 @@ def _echoes(words: Words) -> np.ndarray:
     return echoes[:-1]
 
 
+def _repeated_shares(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The shares of each text's words that start a phrase, and that lie in a line, which the text has had before."""
+    rows, counted = rows_of(words.offsets), np.maximum(np.diff(words.offsets), 1)
+
+    def keyed(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return owners << 48 | (mix(hashes) >> 16).view(np.int64)
+
+    phrases = words.hashes
+    for place in range(1, _PHRASE_WORDS):
+        phrases = phrases[:-1] * GOLDEN + words.hashes[place:]
+    owners = rows[: len(phrases)]
+    keys, counts = count_distinct(keyed(owners, phrases)[owners == rows[_PHRASE_WORDS - 1 :]])
+    in_phrases = np.bincount(keys >> 48, counts - 1, len(texts))
+
+    lines = np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n"))))
+    sums = row_sums(words.hashes, lines, np.uint64)
+    keys, examples, counts = np.unique(keyed(rows[lines[:-1]], sums), return_index=True, return_counts=True)
+    in_lines = np.bincount(keys >> 48, (counts - 1) * np.diff(lines)[examples], len(texts))
+    return in_phrases / counted, in_lines / counted
+
+
 def _shares(texts: Texts, words: Words) -> Shares:
     classes, n_words = _CLASS.take(texts.data), np.diff(words.offsets)
     first, last, lengths = classes.take(words.starts), classes.take(words.ends - 1), words.ends - words.starts
@@ -181,20 +214,24 @@ def _shares(texts: Texts, words: Words) -> Shares:
         *(row_sums(flags, words.offsets, np.int32) / counted for flags in of_words),
         commonest / counted,
         np.bincount(keys >> 48, minlength=len(texts)) / counted,
+        *_repeated_shares(texts, words),
         n_words,
     )
 
 
 def _features(texts: Texts, words: Words) -> np.ndarray:
-    """One dense row per text: the roots of the shares of its hashed words, and of their hashed shapes.
+    """One dense row per text: the roots of the shares of its hashed words and shapes, and the steps that it passes.
 
     A shape is the classes of a word's first two bytes and its last, its rough length, and whether it is an echo.
     """
     shapes = np.minimum((words.ends - words.starts) // 4, 3) << 1 | _echoes(words)
     for places in (words.starts, np.minimum(words.starts + 1, words.ends - 1), words.ends - 1):
         shapes = shapes << 3 | _CLASS.take(texts.data.take(places))
-    base = rows_of(words.offsets) * _FEATURES
+    base = rows_of(words.offsets) * _HASHED_FEATURES
     by_word = base + (words.hashes.view(np.int64) & (_WORD_FEATURES - 1))
     by_shape = base + _WORD_FEATURES + (mix(shapes.view(np.uint64)).view(np.int64) & (_SHAPE_FEATURES - 1))
-    counts = np.bincount(np.concatenate([by_word, by_shape]), minlength=len(texts) * _FEATURES)
-    return np.sqrt(counts.reshape(-1, _FEATURES) / np.maximum(np.diff(words.offsets), 1)[:, None], dtype=np.float32)
+    counts = np.bincount(np.concatenate([by_word, by_shape]), minlength=len(texts) * _HASHED_FEATURES)
+    n_words = np.diff(words.offsets)[:, None]
+    hashed = np.sqrt(counts.reshape(-1, _HASHED_FEATURES) / np.maximum(n_words, 1), dtype=np.float32)
+    repeats = (shares[:, None] > _REPEAT_STEPS for shares in _repeated_shares(texts, words))
+    return np.hstack([hashed, (n_words > 0) & (n_words <= _SHORT_STEPS), *repeats], dtype=np.float32)
