@@ -37,6 +37,7 @@ def fit_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
     """Bundle all rows with a ``lang`` and a letter in their ``text``. Repeated rows count as often as they occur.
 
     Each task sends one vector per language. The sums are whole numbers, so partitioning cannot change them.
+    Raises ``ValueError`` if ``lang`` has more than ``MAX_LANGUAGES`` values.
     """
     if dimensions <= 0 or dimensions % 64:
         raise ValueError("dimensions must be a positive multiple of 64.")
@@ -68,7 +69,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """For every row: ``doc_id``, ``lang_pred``, and as ``score`` the cosine with that language, at least 0.
 
     A text without a letter, and every text if no language was learned, gets ``und`` and 0. Of equally near
-    languages the first in the alphabet wins. Nothing is shuffled.
+    languages the first in the alphabet wins. Texts count whole, however long. Nothing is shuffled.
     """
     dimensions = profiles.prototypes.shape[1]
     names = np.array([*profiles.languages, UNDETERMINED])
@@ -78,9 +79,9 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
         for chunk in chunks(batches, **_CHUNK):
             bundles = _bundle(*_weighted_ngrams(chunk["text"], is_letter), len(chunk), dimensions)
             undetermined = np.where(bundles.any(axis=1), -np.inf, np.inf)
-            cosines = _unit(bundles) @ profiles.prototypes.T
+            cosines = (_unit(bundles) @ profiles.prototypes.T).round(9)
             nearest = names[np.column_stack([cosines, undetermined]).argmax(axis=1)]
-            score = cosines.max(axis=1, initial=0).round(9)
+            score = cosines.max(axis=1, initial=0)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "lang_pred": nearest, "score": score})
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
