@@ -1,11 +1,18 @@
-"""Toxicity, quality and language: accuracy on held-out sample rows, and odd rows."""
+"""Toxicity, quality and language: plain recomputations, accuracy on held-out rows, and odd rows."""
+
+import random
+import string
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, rows_of
 from wakeline.llm import language, quality, queries, toxicity
+from wakeline.llm.arrays import GOLDEN, mix
+from wakeline.llm.texts import Texts
 from wakeline.llm.weak_labels import LabelModel
 
 LABELS = "doc_id long, toxic int"
@@ -33,6 +40,62 @@ def test_toxicity_is_learned_from_a_few_hundred_labels(spark, data_root):
     assert share(scores.where("toxic = 0"), "predicted = 0") > 0.99
 
 
+def plain_buckets(text):
+    padded, buckets = [max(ord(character), 32) for character in f" {text.lower()} "], Counter()
+    for length in toxicity.NGRAM_LENGTHS:
+        for start in range(len(padded) - length + 1):
+            value = 0
+            for code in padded[start : start + length]:
+                value = ((value ^ value >> 32) + code) * int(GOLDEN) % 2**64
+            buckets[value >> 42] += 1
+    return buckets
+
+
+def test_ratios_and_scores_equal_a_plain_count_of_n_grams(spark):
+    # "Zzyzx" is an insult made up for the test.
+    texts = [prose(seed, 20).upper() + "\nzzyzx" * 6 * (seed % 3 == 0) for seed in range(30)] + ["", "ab"]
+    docs, counts = documents(spark, texts), [Counter(), Counter()]
+    labelled = docs.withColumn("toxic", F.col("text").contains("zzyzx"))
+    for text in texts:
+        counts["zzyzx" in text].update({bucket: min(count, 4) for bucket, count in plain_buckets(text).items()})
+    seen = sorted(counts[0] | counts[1])
+    clean, toxic = np.array([[own[bucket] for bucket in seen] for own in counts])
+    prior = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    found = toxicity._ClassCounts.of(labelled.select("text", "toxic"))
+    assert found.seen().tolist() == seen
+    expected = np.log((toxic / prior + 10) / (clean / (1 - prior) + 10))
+    assert found.judge(found.counts[seen])[0] == pytest.approx(expected, abs=1e-5)
+
+    model = toxicity.fit_toxicity(docs, labelled)
+    for text, (_, score) in zip(texts, rows_of(toxicity.score_toxicity(docs, model), "doc_id", "score"), strict=True):
+        gains = (model.weights[b] * np.log1p(n * 2000 / (len(text) + 302)) for b, n in plain_buckets(text).items())
+        assert score == pytest.approx(1 / (1 + np.exp(-model.bias - sum(gains))), abs=1e-5)
+
+
+def test_hundreds_of_different_insults_are_learned(spark):
+    # The insults are random letters.
+    rng = random.Random(0)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(300)]
+    texts = [f"{prose(n, 30)} {rng.choice(insults) if n % 5 == 0 else 'ka'} {prose(~n, 30)}" for n in range(12_000)]
+    docs = documents(spark, texts)
+    model = toxicity.fit_toxicity(docs, spark.range(10_000).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic"))
+    scores = toxicity.score_toxicity(docs.where("doc_id >= 10000"), model)
+    assert share(scores.where("doc_id % 5 = 0"), "predicted = 1") >= 0.9
+    assert share(scores.where("doc_id % 5 > 0"), "predicted = 0") > 0.99
+
+
+def test_held_out_labels_change_no_prediction(spark, data_root, tmp_path):
+    folder, fold = str(data_root / "sf0.001"), "crc32(binary(string(doc_id)))"
+    changes = {
+        "labels": ("toxic", f"if({fold} % 5 = 0, 1 - toxic, toxic)"),
+        "documents": ("lang", f"if({fold} % 4 = 2, 'xx', lang)"),
+    }
+    for name, (column, value) in changes.items():
+        queries.table(spark, folder, name).withColumn(column, F.expr(value)).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (queries.toxicity_scores, queries.document_languages):
+        assert rows_of(query(spark, folder), "*") == rows_of(query(spark, str(tmp_path)), "*")
+
+
 def test_toxicity_with_odd_labels_and_odd_texts(spark):
     # "Zzyzx" is an insult made up for the test.
     texts = [prose(seed, 60) + " zzyzx" * 2 * (seed % 4 == 0) for seed in range(200)]
@@ -72,6 +135,35 @@ def test_quality_agrees_with_labels_that_it_never_saw(spark, data_root):
     assert share(scores.where("quality = 0"), "keep") < 0.05
 
 
+def test_the_shares_that_rules_see_equal_plain_counts():
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(["a ", "a ", "b\n", "BIG! ", "it, ", "#", " \n"], k=n % 25)) for n in range(300)]
+    found = quality._shares(batch := Texts.of(pa.array(texts)), batch.words())
+    for number, text in enumerate(texts):
+        words, lines = text.split(), {tuple(sorted(line.split())) for line in text.split("\n")}
+        phrases, visible = list(zip(words, words[1:], words[2:])), "".join(words)
+        of_words = {
+            "exclamations": sum(word.endswith("!") for word in words),
+            "punctuated": sum(word.endswith(",") for word in words),
+            "echoes": sum(first == second for first, second in zip(words, words[1:])),
+            "commonest_word": max(Counter(words).values(), default=0),
+            "distinct_words": len(set(words)),
+            "repeated_phrases": len(phrases) - len(set(phrases)),
+            "repeated_lines": len(words) - sum(map(len, lines)),
+        }
+        of_bytes = {"symbols": visible.count("#"), "capitals": sum(map(str.isupper, visible))}
+        for counts, total in ((of_words, len(words)), (of_bytes, len(visible))):
+            assert {name: round(getattr(found, name)[number] * total) for name in counts} == counts
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_a_good_sentence_is_rejected_when_it_is_repeated(spark, data_root, scale):
+    model = quality.fit_quality(queries.table(spark, str(data_root / scale), "documents"))
+    sentence = "It is one of the plain things, and so we say it to them."
+    docs = documents(spark, [sentence, f"{sentence} " * 200, f"{sentence}\n" * 200, f"{sentence} " * 10])
+    assert rows_of(quality.score_quality(docs, model), "doc_id", "keep") == [(n, n == 0) for n in range(4)]
+
+
 def test_quality_of_odd_rows(spark, data_root):
     sample = queries.table(spark, str(data_root / "sf0.001"), "documents")
     text = "It is one of the plain things, and so we say it. Then the day went by as it had to. "
@@ -89,6 +181,36 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert share(found.where("held_out"), "lang = lang_pred AND score BETWEEN 0 AND 1") > 0.98
 
 
+def plain_profile(text, dimensions=128):
+    """The bundle of a text's trigrams, each the product of its letters' rotated vectors of signs."""
+    lanes = np.arange(1, dimensions // 64 + 1, dtype=np.uint64) * GOLDEN
+
+    def vector(letter, place):
+        bits = np.unpackbits(mix(mix(np.array([ord(letter)], np.uint64)) + lanes).view(np.uint8))
+        return np.roll(1 - 2 * bits.astype(int), 64 * place)
+
+    letters = f" {' '.join(''.join(c if c.isalpha() else ' ' for c in text.lower()).split())} "
+    trigrams = Counter(zip(letters, letters[1:], letters[2:]))
+    return sum(round(count**0.5) * np.prod([*map(vector, one, range(3))], axis=0) for one, count in trigrams.items())
+
+
+def test_languages_equal_plain_bundles_and_a_tie_goes_to_the_first(spark):
+    known = [("zz", prose(0, 40)), ("aa", prose(0, 40)), ("mm", "Xy, xyz; 12 zyx!"), ("mm", "yxx xxxxxx")]
+    profiles = language.fit_languages(spark.createDataFrame(known, "lang string, text string"), dimensions=128)
+    texts = [prose(1, 30), "xyz... XYZ"]
+    found = rows_of(language.identify_languages(documents(spark, texts), profiles), "*")
+    assert [lang for _, lang, _ in found] == ["aa", "mm"]
+    for text, (_, lang, score) in zip(texts, found, strict=True):
+        own, prototype = plain_profile(text), sum(plain_profile(one) for name, one in known if name == lang)
+        assert score == pytest.approx(own @ prototype / np.linalg.norm(own) / np.linalg.norm(prototype))
+
+
+def test_a_column_with_too_many_values_names_no_languages(spark):
+    docs = spark.range(language.MAX_LANGUAGES + 1).selectExpr("string(id) AS lang", "'some text' AS text")
+    with pytest.raises(ValueError, match="does not name languages"):
+        language.fit_languages(docs, dimensions=64)
+
+
 def test_languages_of_odd_rows(spark):
     greek = {"syllables": ["κα", "λο", "μη", "ρε"]}
     known = documents(spark, [prose(0, 500), prose(1, 500, **greek), prose(2, 500, **greek), "12"])

@@ -4,17 +4,23 @@ The model follows Wang and Manning, "Baselines and Bigrams" (2012). Each hashed
 much more often toxic texts use it than clean ones, and logistic regression on the scaled features corrects for
 n-grams that say the same thing. A feature is the n-gram's damped density rather than its presence, because a
 very long clean text holds almost any n-gram once.
+
+No count limits the n-grams. Their shared weight is a learned function of the *evidence*, how far their use in toxic
+texts lies above chance, and the most telling ones get a weight of their own on top. So an insult that was seen a few
+times profits from what is learned about all such n-grams, however many there are. While that function is learned, a
+text's own counts are left out of its ratios; otherwise any rare n-gram would seem to give its label away.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import GOLDEN, count_distinct, from_lists, row_sums, rows_of, to_lists
+from wakeline.llm.arrays import GOLDEN, count_distinct, from_lists, offsets_of, rows_of, to_lists
 from wakeline.llm.columns import valid_text
 from wakeline.llm.linear import fit_logistic, sigmoid
 from wakeline.llm.stages import checkpoint
@@ -22,7 +28,8 @@ from wakeline.llm.texts import Texts, chunk_bounds, chunks
 
 NGRAM_LENGTHS = (4, 5, 6)
 THRESHOLD = 0.5
-_BUCKET_BITS = 22
+# A bucket and the row within a chunk fit 32 bits together.
+_BUCKET_BITS, _CHUNK = 22, {"max_bytes": 1 << 16, "max_rows": 512}
 _BUCKETS = 1 << _BUCKET_BITS
 # Every n-gram counts as seen this many more times, shared between the classes like all n-grams.
 _SMOOTHING = 10
@@ -30,14 +37,16 @@ _SMOOTHING = 10
 _COUNTED_REPEATS = 4
 # Densities are per this many characters, in a text that is taken to be a little longer than it is.
 _DENSITY_CHARS, _EXTRA_CHARS = 2000, 300
+# The shared weight is 0 up to the first of these levels of evidence, in standard errors, and linear between them.
+EVIDENCE_LEVELS = (1, 2, 3, 4, 6)
+_SHARED = len(EVIDENCE_LEVELS) - 1
 _UNTRAINED_BIAS = -10.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hash buckets of n-grams, with their weights already multiplied by their log-count ratios."""
+    """A weight for every hash bucket of n-grams, already multiplied by its log-count ratio. It takes 16 MB."""
 
-    buckets: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -46,23 +55,25 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(column: pa.Array) -> pa.Array:
-            features, margins = _Features(self.buckets), np.full(len(column), self.bias)
-            for rows in chunk_bounds(column):
-                places, densities, offsets = features.of(column[rows])
-                margins[rows] += row_sums(self.weights[places] * densities, offsets)
+            margins, has_weight = np.full(len(column), self.bias), self.weights != 0
+            for part in chunk_bounds(column, **_CHUNK):
+                found = _count_ngrams(column[part], has_weight)
+                gains = self.weights.take(found.buckets) * found.densities
+                margins[part] += np.bincount(found.rows, gains, part.stop - part.start)
             return pa.array(sigmoid(margins))
 
         return toxicity(valid_text())
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 1024, penalty: float = 2.0
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, own_weights: int = 1024, penalty: float = 2.0
 ) -> ToxicityModel:
-    """Learn from the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
+    """Learn from the whole texts of the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their id, and the ``max_features``
-    n-grams that point to toxicity most clearly. Null labels and ids are ignored, a document with conflicting
-    labels is toxic, and repeated rows count once. Without any labelled document, every text scores close to 0.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of their id. The ``own_weights`` n-grams that
+    point to toxicity most clearly get a weight beside the shared one. Null labels and ids are ignored, a document
+    with conflicting labels is toxic, and repeated rows count once. Without any labelled document, every text scores
+    close to 0.
     """
     texts = docs.select("doc_id", valid_text().alias("text"))
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -71,23 +82,19 @@ def fit_toxicity(
     labelled = texts.join(F.broadcast(chosen), "doc_id")
     sample = checkpoint(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
-    buckets, ratios = _log_count_ratios(sample, max_features)
+    counts = _ClassCounts.of(sample)
+    telling = counts.most_telling(own_weights)
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = _Features(buckets)
-        for chunk in chunks(batches):
-            places, densities, offsets = features.of(chunk["text"])
-            described = {"places": to_lists(places, offsets), "densities": to_lists(densities, offsets)}
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "toxic": chunk["toxic"]} | described)
+        yield from _training_rows(batches, shared.value, telling)
 
-    schema = "doc_id long, toxic boolean, places array<int>, densities array<float>"
+    schema = "doc_id long, toxic boolean, places array<int>, values array<float>"
     rows = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(describe, schema).toArrow().sort_by("doc_id")
+    shared.destroy()
     if not rows.num_rows:
-        return ToxicityModel(buckets, ratios, _UNTRAINED_BIAS)
-    (places, offsets), (densities, _) = (from_lists(rows[name].combine_chunks()) for name in ("places", "densities"))
-    targets = rows["toxic"].to_numpy().astype(float)
-    weights, bias = fit_logistic(places, ratios[places] * densities, offsets, targets, len(buckets), penalty)
-    return ToxicityModel(buckets, weights * ratios, bias)
+        return ToxicityModel(np.zeros(_BUCKETS, np.float32), _UNTRAINED_BIAS)
+    return _fit_weights(rows, counts, telling, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,54 +108,114 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score() < THRESHOLD)
 
 
-def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose count in toxic texts lies the most standard errors above chance, and their ratios."""
-
-    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * _BUCKETS, np.int32)
-        for chunk in chunks(batches):
-            rows, buckets, repeats, _ = _count_ngrams(chunk["text"])
-            counted = np.minimum(repeats, _COUNTED_REPEATS).astype(np.int32)
-            np.add.at(counts, 2 * buckets + np.asarray(chunk["toxic"])[rows], counted)
-        seen = np.flatnonzero(counts.view(np.int64))
-        yield pa.record_batch({"bucket": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
-
-    partial = sample.mapInArrow(count_buckets, "bucket long, clean int, toxic int")
-    counts = partial.groupBy("bucket").agg(F.sum("clean"), F.sum("toxic")).toArrow().sort_by("bucket")
-    buckets, clean, toxic = (column.to_numpy() for column in counts.columns)
-    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    ratios = np.log(toxic / share + _SMOOTHING) - np.log(clean / (1 - share) + _SMOOTHING)
-    excess = (toxic - share * (toxic + clean)) / np.sqrt(toxic + clean + _SMOOTHING)
-    best = np.sort(np.argsort(-excess, kind="stable")[:max_features])
-    return buckets[best], ratios[best]
-
+class _Ngrams(NamedTuple):
+    """An entry for each text and each bucket of n-grams that it has, in order."""
 
-class _Features:
-    """The densities of some chosen buckets."""
-
-    def __init__(self, buckets: np.ndarray):
-        self._buckets, self._wanted = buckets, np.zeros(_BUCKETS, bool)
-        self._wanted[buckets] = True
-
-    def of(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sparse rows: places among the chosen buckets, values and row offsets."""
-        rows, buckets, _, densities = _count_ngrams(column, self._wanted)
-        offsets = np.searchsorted(rows, np.arange(len(column) + 1))
-        return np.searchsorted(self._buckets, buckets).astype(np.int32), np.log1p(densities, dtype=np.float32), offsets
+    rows: np.ndarray
+    buckets: np.ndarray
+    counted: np.ndarray
+    densities: np.ndarray
 
 
-def _count_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Entries (row, bucket, count, density) of the n-grams of texts, in lower case and with line ends as spaces."""
+@dataclass(frozen=True)
+class _ClassCounts:
+    """How often clean and toxic texts use each bucket, and the share of toxic texts in all those uses."""
+
+    counts: np.ndarray
+    share: float
+
+    @classmethod
+    def of(cls, sample: DataFrame) -> Self:
+        partial = sample.mapInArrow(_count_by_class, "bucket long, clean int, toxic int")
+        sums = partial.groupBy("bucket").agg(F.sum("clean"), F.sum("toxic")).toArrow()
+        buckets, clean, toxic = (column.to_numpy() for column in sums.columns)
+        counts = np.zeros((_BUCKETS, 2), np.min_scalar_type(max(clean.max(initial=0), toxic.max(initial=0))))
+        counts[buckets, 0], counts[buckets, 1] = clean, toxic
+        return cls(counts, float((toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)))
+
+    def judge(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For rows of ``counts``: the log-count ratio, and by how many standard errors the toxic count beats chance."""
+        (clean, toxic), share = counts.T.astype(np.float32), self.share
+        ratios = np.log((toxic / share + _SMOOTHING) / (clean / (1 - share) + _SMOOTHING))
+        return ratios, (toxic - share * (toxic + clean)) / np.sqrt(share * (1 - share) * (toxic + clean + _SMOOTHING))
+
+    def seen(self) -> np.ndarray:
+        return np.flatnonzero(self.counts[:, 0] | self.counts[:, 1])
+
+    def most_telling(self, count: int) -> np.ndarray:
+        seen = self.seen()
+        return np.sort(seen[np.argsort(-self.judge(self.counts[seen])[1], kind="stable")[:count]])
+
+
+def _count_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(2 * _BUCKETS, np.int32)
+    for chunk in chunks(batches, **_CHUNK):
+        found = _count_ngrams(chunk["text"])
+        np.add.at(counts, 2 * found.buckets + np.asarray(chunk["toxic"])[found.rows], found.counted)
+    seen = np.flatnonzero(counts.view(np.int64))
+    yield pa.record_batch({"bucket": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
+
+
+def _training_rows(
+    batches: Iterator[pa.RecordBatch], counts: _ClassCounts, telling: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Sparse rows of scaled densities: their sum at each level of evidence, and then those of the ``telling`` buckets."""
+    is_telling, width = np.zeros(_BUCKETS, bool), _SHARED + len(telling)
+    is_telling[telling] = True
+    own_ratios, _ = counts.judge(counts.counts[telling])
+    for chunk in chunks(batches, **_CHUNK):
+        found = _count_ngrams(chunk["text"])
+        others = counts.counts.take(found.buckets, axis=0).astype(np.int32)
+        others[np.arange(len(others)), np.asarray(chunk["toxic"], np.int8)[found.rows]] -= found.counted
+        ratios, evidence = counts.judge(others)
+        cells, above = np.zeros((len(chunk), width), np.float32), np.flatnonzero(evidence > EVIDENCE_LEVELS[0])
+        rows, scaled, evidence = found.rows[above], (ratios * found.densities)[above], evidence[above]
+        for level, only_this in enumerate(np.eye(_SHARED)):
+            cells[:, level] = np.bincount(rows, _shared_weights(evidence, only_this) * scaled, len(chunk))
+        own = np.flatnonzero(is_telling.take(found.buckets))
+        places = np.searchsorted(telling, found.buckets[own])
+        cells[found.rows[own], _SHARED + places] = own_ratios[places] * found.densities[own]
+        rows, places = np.nonzero(cells)
+        offsets = offsets_of(np.bincount(rows, minlength=len(chunk)))
+        described = to_lists(places.astype(np.int32), offsets), to_lists(cells[rows, places], offsets)
+        yield pa.record_batch([chunk["doc_id"], chunk["toxic"], *described], ["doc_id", "toxic", "places", "values"])
+
+
+def _fit_weights(rows: pa.Table, counts: _ClassCounts, telling: np.ndarray, penalty: float) -> ToxicityModel:
+    (places, offsets), (values, _) = (from_lists(rows[name].combine_chunks()) for name in ("places", "values"))
+    width, targets = _SHARED + len(telling), rows["toxic"].to_numpy().astype(float)
+    # A level adds up many n-grams. Brought to the size of one, it is held back by the penalty like the others.
+    scales = np.ones(width)
+    scales[:_SHARED] += np.sqrt(np.bincount(places, values**2, width) / len(targets))[:_SHARED]
+    fitted, bias = fit_logistic(places, values / scales[places], offsets, targets, width, penalty)
+    fitted /= scales
+
+    seen, weights = counts.seen(), np.zeros(_BUCKETS, np.float32)
+    ratios, evidence = counts.judge(counts.counts[seen])
+    weights[seen] = _shared_weights(evidence, fitted[:_SHARED])
+    weights[telling] += fitted[_SHARED:]
+    weights[seen] *= ratios
+    return ToxicityModel(weights, bias)
+
+
+def _shared_weights(evidence: np.ndarray, at_levels: np.ndarray) -> np.ndarray:
+    return np.interp(evidence, EVIDENCE_LEVELS, [0, *at_levels])
+
+
+def _count_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> _Ngrams:
+    """The n-grams of a chunk of texts, in lower case and with line ends as spaces; all or those in some buckets."""
     characters, offsets = Texts.lowered(column).padded().code_points()
-    characters, rows = np.maximum(characters, ord(" ")).astype(np.uint64), rows_of(offsets)
+    characters, rows = np.maximum(characters, ord(" ")).astype(np.uint64), rows_of(offsets).astype(np.uint32)
     hashes, found = characters * GOLDEN, []
     for length in range(2, max(NGRAM_LENGTHS) + 1):
         hashes = ((hashes ^ (hashes >> 32))[:-1] + characters[length - 1 :]) * GOLDEN
         if length in NGRAM_LENGTHS:
-            buckets = (hashes >> (64 - _BUCKET_BITS)).view(np.int64)
-            starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
-            starts = starts[rows[starts] == rows[starts + length - 1]]
-            found.append(rows[starts] << _BUCKET_BITS | buckets[starts])
-    keys, counts = count_distinct(np.concatenate(found))
-    rows = keys >> _BUCKET_BITS
-    return rows, keys & (_BUCKETS - 1), counts, counts * _DENSITY_CHARS / (np.diff(offsets)[rows] + _EXTRA_CHARS)
+            owners, buckets = rows[: len(hashes)], (hashes >> (64 - _BUCKET_BITS)).view(np.int64)
+            within = owners == rows[length - 1 :]
+            starts = np.flatnonzero(within if wanted is None else within & wanted.take(buckets))
+            found.append(owners.take(starts) << _BUCKET_BITS | buckets.take(starts).astype(np.uint32))
+    keys, repeats = count_distinct(np.concatenate(found))
+    rows, buckets = (keys >> _BUCKET_BITS).astype(np.intp), (keys & (_BUCKETS - 1)).astype(np.intp)
+    per_repeat = (_DENSITY_CHARS / (np.diff(offsets) + _EXTRA_CHARS)).astype(np.float32)
+    densities = np.log1p(repeats.astype(np.float32) * per_repeat.take(rows))
+    return _Ngrams(rows, buckets, np.minimum(repeats, _COUNTED_REPEATS).astype(np.int32), densities)
