@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,8 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, prose, rows_of
+from wakeline.llm import decontamination
 from wakeline.llm.decontamination import LeakRules, common_subsequence_length, drop_leaks, find_leaks
-from wakeline.llm.latent import Passages, fit_term_vectors
+from wakeline.llm.latent import MAX_COLUMNS, Passages, fit_latent_space
+from wakeline.llm.short_items import ShortItems
 from wakeline.workspace import scratch_path, scratch_space
 
 ITEMS = "item_id long, text string"
@@ -29,7 +32,7 @@ def test_the_sketch_finds_the_leading_directions_of_an_exact_decomposition(spark
     terms = (1 + 20 * rng.integers(8, size=(200, 1)) + rng.integers(20, size=(200, 40))).astype(np.uint8)
     passages = Passages.cut(terms.ravel(), np.arange(201) * 40)
     corpus = spark.createDataFrame(pa.table({"terms": passages.to_arrow()})).repartition(3)
-    idf, vectors = fit_term_vectors(corpus, passages, n_terms, rank=8, power_steps=3)
+    idf, *_, vectors = fit_latent_space(corpus, passages, n_terms, rank=8, power_steps=3)
     rows, columns, counts = passages.counts()
     matrix = np.zeros((400, n_terms))
     matrix[rows, columns] = counts * idf[columns]
@@ -70,6 +73,57 @@ def test_retrieval_recalls_what_checking_every_passage_against_every_item_finds(
     assert len(retrieved) >= 0.9 * len(exhaustive) > 100
 
 
+def holds_most_of(item, text):
+    """Whether a stretch one and a half times as long as an item has 70 per cent of its words in order."""
+    item, text = (np.array(re.findall(r"[^\W_]+", one.lower())) for one in (item, text))
+    if np.isin(item, text).mean() < 0.7:
+        return False
+    stretches = np.lib.stride_tricks.sliding_window_view(np.append(text, [""] * len(item)), len(item) * 3 // 2)
+    table = np.zeros((len(stretches), stretches.shape[1] + 1), int)
+    for word in item:
+        table[:, 1:] = np.maximum.accumulate(np.maximum(table[:, 1:], table[:, :-1] + (stretches == word)), axis=1)
+    return table.max() >= 0.7 * len(item)
+
+
+def test_the_latent_search_alone_recalls_what_a_plain_scan_finds(spark, data_root, monkeypatch):
+    monkeypatch.setattr(decontamination, "ShortItems", lambda terms, _, idf: ShortItems(terms, [99] * len(terms), idf))
+    folder, rng = data_root / "sf0.1", random.Random(3)
+    items = pq.read_table(folder / "benchmark.parquet").sort_by("item_id")["text"].to_pylist()
+    hosts = [text.split()[:150] for text in pq.read_table(folder / "documents.parquet")["text"][:600].to_pylist()]
+    for number, host in enumerate(hosts):
+        host.insert(rng.randrange(len(host) + 1), edited(rng, items[number % len(items)], rng.uniform(0, 0.3)))
+    texts = list(map(" ".join, hosts))
+    expected = {(n, n % len(items)) for n, text in enumerate(texts) if holds_most_of(items[n % len(items)], text)}
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), ITEMS))
+    recalled = expected & set(rows_of(leaks, "doc_id", "item_id"))
+    print(f"recall {len(recalled)} of {len(expected)}")
+    assert len(recalled) >= 0.9 * len(expected) > 450
+
+
+def test_a_benchmark_of_many_words_is_searched_in_one_go(spark, monkeypatch):
+    searches, search = [], decontamination._search
+    monkeypatch.setattr(decontamination, "_search", lambda *arguments: searches.append(1) or search(*arguments))
+    rng = random.Random(4)
+    items = [" ".join(f"word{rng.randrange(20 * MAX_COLUMNS)}" for _ in range(40)) for _ in range(12_500)]
+    texts = [f"{prose(seed, 50)} {items[200 * seed] * (seed < 30)} {prose(-seed, 50)}" for seed in range(60)]
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), ITEMS))
+    assert rows_of(leaks, "doc_id", "item_id") == [(seed, 200 * seed) for seed in range(30)]
+    assert sum(map(len, items)) > 5_000_000 and len(searches) == 1
+
+
+def test_items_of_few_words_are_found_and_chance_matches_are_told_apart(spark):
+    # The questions and answers are made up for the test.
+    answer = " ".join(f"reason{number}" for number in range(17))
+    items = [(1, "Why so blue?", answer), (2, "quux zorp blim fnord", None), (3, "ka", ""), (4, None, "snark boojum")]
+    planted = [f"Why so blue? Because {answer}", "Quux, zorp, blim, fnord", "quux zorp blim and fnord", "snark boojum"]
+    texts = [f"{prose(seed, 100)} {text} ka {prose(-seed, 100)}" for seed, text in enumerate([*planted, "why so blue"])]
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, f"{ITEMS}, answer string")
+    leaks = find_leaks(docs, benchmark)
+    assert rows_of(leaks.where("specificity > 0.99"), "doc_id", "item_id") == [(0, 1), (1, 2), (3, 4)]
+    assert rows_of(leaks.where("specificity < 0.01"), "doc_id", "item_id") == [(doc_id, 3) for doc_id in range(5)]
+    assert rows_of(drop_leaks(docs, benchmark), "doc_id") == [(2,), (4,)]
+
+
 def test_every_short_item_is_found_inside_a_long_text(spark):
     rng = random.Random(2)
     items = [(seed, prose(seed, length)) for seed, length in enumerate([*range(5, 13)] * 60 + [*range(13, 32)])]
@@ -104,7 +158,7 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     rows = [(1, first), (1, first), (None, first), (2, f"{prose(3, 100_000)} {second}"), (3, None), (4, "ka lo")]
     docs = documents(spark, rows)
     leaks = find_leaks(docs, benchmark, block_bytes=800)
-    assert rows_of(leaks, "doc_id", "item_id") == [(1, 1), (1, 1), (2, None), (None, 1)]
+    assert rows_of(leaks, "doc_id", "item_id") == [(1, 1), (1, 1), (2, 4), (2, None), (4, 4), (None, 1)]
     kept = drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(3,), (4,), (None,)]

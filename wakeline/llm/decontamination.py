@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.columns import valid_text
-from wakeline.llm.latent import STRIDE, Passages, fit_term_vectors
+from wakeline.llm.keys import KeyTable
+from wakeline.llm.latent import STRIDE, LatentSpace, Passages, fit_latent_space
 from wakeline.llm.short_items import GROUP_ITEMS, ShortItems
 from wakeline.llm.stages import checkpoint, checkpoint_result, without_ids
 from wakeline.llm.texts import ALPHANUMERIC, Texts, Words, chunks
 from wakeline.sources.tables import small_table
 
-MIN_ITEM_WORDS = 5
+_FEW_WORDS = 5
 _MIN_COMMON_WORDS = 9
 # Words that no item has cannot match, but give passages their length and topic. They share this many terms.
 _SHARED_TERMS = 1024
-_COSINE_CELLS = 1 << 20
+_COSINE_CELLS, _TILE_TARGETS = 1 << 20, 2048
 _WIDE_SEPARATOR = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 _UNSPACED_LETTER = (
     r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30fc}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
@@ -43,6 +44,7 @@ _MATCH = pa.schema(
         "cosine": pa.float64(),
         "lcs_share": pa.float64(),
         "answer_share": pa.float64(),
+        "specificity": pa.float64(),
     }
 )
 
@@ -65,18 +67,22 @@ class LeakRules:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), block_bytes: int = 1 << 19
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), block_bytes: int = 1 << 23
 ) -> DataFrame:
-    """A row (doc_id, item_id, cosine, lcs_share, answer_share) for each item that a document holds.
+    """A row (doc_id, item_id, cosine, lcs_share, answer_share, specificity) for each item that a document holds.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; without one, the last quarter of the text is
     taken as the answer. Words are runs of letters and digits, in lower case; in scripts that are written without
-    spaces, such as Chinese, Japanese and Thai, each character is a word. Items with fewer than five words,
-    null ones among them, would match by chance and are left out. Every row on either side is judged on its own,
-    so repeated rows give repeated matches, and null ids are passed on.
+    spaces, such as Chinese, Japanese and Thai, each character is a word. Every item that has a word is searched for
+    in whole texts of any length. A text of under five words is searched together with its answer, and word for word
+    if they are still fewer. Such items can match by chance, which ``specificity`` tells: it is the probability that
+    a corpus of the same words in random order would not hold the item.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each of which is searched in all documents.
-    Texts are never shuffled, and only its matches outlast a block, so disk use does not grow with the benchmark.
+    Every row on either side is judged on its own, so repeated rows give repeated matches, and null ids are passed on.
+    Of several matching stretches, the one with the largest shares is reported, and of perfect ones the first found.
+
+    The benchmark is broadcast in blocks of about ``block_bytes``, for each of which the texts are read once and their
+    terms three times. Texts are never shuffled, and only its matches outlast a block.
     """
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"), answer.alias("answer"))
@@ -86,16 +92,17 @@ def find_leaks(
     leaks = small_table(docs.sparkSession, [], from_arrow_schema(_MATCH))
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        block = block.filter(np.diff(_words(block["text"].combine_chunks()).offsets) >= MIN_ITEM_WORDS)
-        if block.num_rows:
+        if (block := _searchable(block)).num_rows:
             search = partial(_search, texts, block.sort_by([("text", "ascending")]), rules)
             leaks = leaks.unionByName(checkpoint_result(docs.sparkSession, search))
     return leaks
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows whose ``doc_id`` has no match in ``find_leaks``; rows without an id stay."""
-    return without_ids(docs, find_leaks(docs, benchmark, rules))
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), min_specificity: float = 0.5
+) -> DataFrame:
+    """The rows whose ``doc_id`` has no match in ``find_leaks``, but for chance matches; rows without an id stay."""
+    return without_ids(docs, find_leaks(docs, benchmark, rules).where(F.col("specificity") >= min_specificity))
 
 
 def common_subsequence_length(first: Sequence, second: Sequence) -> int:
@@ -115,18 +122,29 @@ def _words(column: pa.Array) -> Words:
     return Texts.lowered(pc.replace_substring_regex(spaced, _UNSPACED_LETTER, r" \0 ")).words(ALPHANUMERIC)
 
 
+def _searchable(items: pa.Table) -> pa.Table:
+    """The items that have a word, with the answer added to a text of few words."""
+    texts, answers = (items[name].combine_chunks() for name in ("text", "answer"))
+    is_short = np.diff(_words(texts).offsets) < _FEW_WORDS
+    texts = pc.if_else(is_short, pc.binary_join_element_wise(texts, answers, " "), texts)
+    return items.drop_columns("text").append_column("text", texts).filter(np.diff(_words(texts).offsets) > 0)
+
+
 class _Vocabulary:
     """Term numbers: 0 is filling, then come the shared terms, then one term for each word of the benchmark."""
 
     def __init__(self, *columns: pa.Array):
-        self.hashes = np.unique(np.concatenate([_words(column).hashes for column in columns]))
-        self.n_terms = 1 + _SHARED_TERMS + len(self.hashes)
+        hashes = np.unique(np.concatenate([_words(column).hashes for column in columns]))
+        self._table, self.n_terms = KeyTable(hashes.view(np.int64)), 1 + _SHARED_TERMS + len(hashes)
 
     def passages(self, column: pa.Array) -> Passages:
         words = _words(column)
-        own = pc.index_in(words.hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
-        terms = 1 + np.where(own >= 0, _SHARED_TERMS + own, (words.hashes % _SHARED_TERMS).astype(np.int32))
-        return Passages.cut(terms.astype(np.min_scalar_type(self.n_terms)), words.offsets)
+        encoded = pa.array(words.hashes.view(np.int64)).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy()
+        terms = (1 + distinct % _SHARED_TERMS).astype(np.min_scalar_type(self.n_terms))
+        listed, places = self._table.find(distinct)
+        terms[listed] = 1 + _SHARED_TERMS + places
+        return Passages.cut(terms.take(encoded.indices), words.offsets)
 
 
 class _Item(NamedTuple):
@@ -138,16 +156,16 @@ class _Item(NamedTuple):
 class _Retriever:
     """The items of one block, with all that a task needs to find them."""
 
-    def __init__(self, items: list[_Item], passages: Passages, idf: np.ndarray, vectors: np.ndarray, rules: LeakRules):
-        self.items, self.idf, self.term_vectors, self.rules = items, idf.tolist(), vectors, rules
+    def __init__(self, items: list[_Item], passages: Passages, space: LatentSpace, rules: LeakRules):
+        self.items, self.idf, self.space, self.rules = items, space.idf.tolist(), space, rules
         self.item_of, self.item_word = passages.locate()
-        self.directions = np.ascontiguousarray(self._directions(passages).T)
+        self.directions = space.directions(passages)
         terms = [items[item].terms for item in self.item_of]
         short = sorted((len(own), target) for target, own in enumerate(terms) if len(own) < 2 * STRIDE)
         self.short_groups = []
         for first in range(0, len(short), GROUP_ITEMS):
             lengths, targets = zip(*short[first : first + GROUP_ITEMS], strict=True)
-            group = ShortItems([terms[target] for target in targets], list(map(self._needed, lengths)), idf)
+            group = ShortItems([terms[target] for target in targets], list(map(self._needed, lengths)), space.idf)
             self.short_groups.append((targets, group))
 
     def matches(self, passages: Passages) -> Iterator[tuple]:
@@ -161,23 +179,26 @@ class _Retriever:
             if known < (1, 1) and (shares := self._confirm(self.items[item], passages.terms(document), start)):
                 best[document, item] = max(known, (*shares, round(cosine, 3)))
         for (document, item), (lcs_share, answer_share, cosine) in best.items():
-            yield document, self.items[item].item_id, cosine, lcs_share, answer_share
+            yield document, self.items[item].item_id, cosine, lcs_share, answer_share, self._specificity(item)
 
-    def _directions(self, passages: Passages) -> np.ndarray:
-        vectors = passages.times(self.term_vectors)
-        vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None] + np.float32(1e-12)
-        return vectors
+    def _specificity(self, item: int) -> float:
+        # Most words lie in two passages, and a passage starts every stride.
+        n_words = self.space.n_passages * STRIDE
+        shares = np.maximum(self.space.holders[self.items[item].terms] / 2, 1) / n_words
+        return round(math.exp(-n_words * shares.prod()), 3)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        directions, n_targets = self._directions(passages), self.directions.shape[1]
-        step = max(_COSINE_CELLS // n_targets, 1)
-        for first in range(0, len(directions), step):
-            cosines = (directions[first : first + step] @ self.directions).ravel()
-            close = np.flatnonzero(cosines >= self.rules.min_cosine)
-            yield from zip(first + close // n_targets, close % n_targets, cosines[close].tolist(), strict=True)
+        directions = self.space.directions(passages)
+        for first_target in range(0, len(self.directions), _TILE_TARGETS):
+            targets = self.directions[first_target : first_target + _TILE_TARGETS]
+            for first in range(0, len(directions), step := _COSINE_CELLS // len(targets)):
+                cosines = (directions[first : first + step] @ targets.T).ravel()
+                close = np.flatnonzero(cosines >= self.rules.min_cosine)
+                rows, places = np.divmod(close, len(targets))
+                yield from zip(first + rows, first_target + places, cosines[close].tolist(), strict=True)
         for targets, group in self.short_groups:
             for passage, item in group.candidates(passages):
-                yield passage, targets[item], float(directions[passage] @ self.directions[:, targets[item]])
+                yield passage, targets[item], float(directions[passage] @ self.directions[targets[item]])
 
     def _needed(self, length: int) -> int:
         """How many words of an item every match holds in order."""
@@ -194,7 +215,8 @@ class _Retriever:
             return None
         if common_subsequence_length(item.terms, region) < needed:
             return None
-        stretches = (region[first : first + length * 3 // 2] for first in range(0, len(region), max(length // 8, 1)))
+        width = length if length < _FEW_WORDS else length * 3 // 2
+        stretches = (region[first : first + width] for first in range(0, len(region), max(length // 8, 1)))
         common, stretch = max((common_subsequence_length(item.terms, stretch), stretch) for stretch in stretches)
         answer_share = self._weight_share(item.answer, present)
         reworded = self._weight_share(item.terms, set(stretch)) >= rules.paraphrase_share
@@ -221,8 +243,7 @@ def _search(texts: DataFrame, block: pa.Table, rules: LeakRules) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "terms": vocabulary.passages(chunk["text"]).to_arrow()})
 
     corpus = checkpoint(texts.mapInArrow(number_words, "doc_id long, terms binary"))
-    idf, vectors = fit_term_vectors(corpus, questions, vocabulary.n_terms, rules.rank)
-    retriever = _Retriever(items, questions, idf, vectors, rules)
+    retriever = _Retriever(items, questions, fit_latent_space(corpus, questions, vocabulary.n_terms, rules.rank), rules)
 
     def retrieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "terms"):

@@ -6,17 +6,18 @@ strides. The matrix of passages by terms is never stored: tasks multiply their r
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wakeline.llm.arrays import offsets_of, ranges, rows_of
-from wakeline.llm.texts import Texts, chunks
+from wakeline.llm.texts import Texts, chunk_bounds
 
 STRIDE = 16
+# Terms beyond this many share the columns of the matrix, so that a task's sketch stays small for any vocabulary.
+MAX_COLUMNS = 8192
 _TILE_ROWS = 256
 _SLAB_CELLS = 1 << 12
 
@@ -47,6 +48,10 @@ class Passages:
         """One binary value per document."""
         return Texts(self.strides.ravel().view(np.uint8), self.offsets * STRIDE * self.strides.itemsize).to_arrow()
 
+    def renumbered(self, numbers: np.ndarray) -> Self:
+        """The same passages with ``numbers[term]`` in place of each term."""
+        return type(self)(numbers.take(self.strides), self.offsets)
+
     def first_strides(self) -> np.ndarray:
         """The stride with which each passage starts."""
         return ranges(self.offsets[:-1], np.diff(self.offsets) - 1)
@@ -96,41 +101,68 @@ class Passages:
         return np.add.reduceat(_sum_rows(by_stride, strides.reshape(-1, STRIDE)), rows[:-1])
 
 
-def fit_term_vectors(
+class LatentSpace(NamedTuple):
+    """For each term, its IDF, the number of corpus passages that hold it and its column; and each column's vector."""
+
+    idf: np.ndarray
+    holders: np.ndarray
+    n_passages: int
+    columns: np.ndarray
+    vectors: np.ndarray
+
+    def directions(self, passages: Passages) -> np.ndarray:
+        """The rows of some passages, projected on the top singular vectors and brought to length 1."""
+        vectors = passages.renumbered(self.columns).times(self.vectors)
+        vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None] + np.float32(1e-12)
+        return vectors
+
+
+def fit_latent_space(
     corpus: DataFrame, queries: Passages, n_terms: int, rank: int, power_steps: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's IDF and vector. Adding up a passage's vectors projects its row on the top singular vectors.
+) -> LatentSpace:
+    """Count the terms in one pass, and decompose the TF-IDF matrix in another.
 
     The rows are all passages in the column ``terms`` of ``corpus`` and those of ``queries``, which together weigh
     as much as the corpus: otherwise the leading directions would only tell its languages and topics apart.
     The decomposition is the single-pass Nystrom sketch of Tropp et al. (2017); each power step is another pass.
     """
-    idf, n_passages = _inverse_frequencies(corpus, queries, n_terms)
-    width = min(rank + rank // 8, n_terms)
-    sketch = np.random.default_rng(0).standard_normal((n_terms, width))
+
+    def count_holders(passages: Passages) -> np.ndarray:
+        holders = np.bincount(passages.counts()[1], minlength=n_terms)
+        holders[0] = len(passages.first_strides())
+        return holders
+
+    in_corpus = _total(corpus, n_terms, (n_terms,), count_holders)
+    holders, n_passages = in_corpus + count_holders(queries), int(in_corpus[0])
+    columns = np.append(0, np.arange(n_terms - 1) % (MAX_COLUMNS - 1) + 1).astype(np.uint16)
+    weights = _inverse_frequencies(np.bincount(columns, holders))
+
+    sketch = np.random.default_rng(0).standard_normal((len(weights), min(rank + rank // 8, len(weights))))
     for _ in range(power_steps + 1):
         probe = np.linalg.qr(sketch).Q.astype(np.float32)
-        sketch = _total(corpus, n_terms, probe.shape, partial(Passages.gram_times, idf=idf, matrix=probe))
-        sketch = sketch / max(n_passages, 1) + queries.gram_times(idf, probe) / len(queries.first_strides())
+
+        def multiply(passages: Passages, probe: np.ndarray = probe) -> np.ndarray:
+            return passages.renumbered(columns).gram_times(weights, probe)
+
+        sketch = _total(corpus, n_terms, probe.shape, multiply) / max(n_passages, 1)
+        sketch += sum(map(multiply, _in_chunks(queries.to_arrow(), n_terms))) / len(queries.first_strides())
     values, vectors = np.linalg.eigh(probe.T @ sketch)
     usable = values > 1e-6 * values.max()
     singular = np.linalg.svd(sketch @ (vectors[:, usable] / np.sqrt(values[usable])), full_matrices=False).U
-    return idf, np.ascontiguousarray(singular[:, :rank] * idf[:, None], np.float32)
+    vectors = np.ascontiguousarray(singular[:, :rank] * weights[:, None], np.float32)
+    return LatentSpace(_inverse_frequencies(holders), in_corpus, n_passages, columns, vectors)
 
 
-def _inverse_frequencies(corpus: DataFrame, queries: Passages, n_terms: int) -> tuple[np.ndarray, int]:
-    """The weight of each term, 0 for the filling, and the number of passages in the corpus."""
+def _inverse_frequencies(holders: np.ndarray) -> np.ndarray:
+    """The weight of each term, from counts that start with that of all passages; 0 for the filling."""
+    idf = np.log((holders[0] + 1) / np.clip(holders, 1, holders[0]))
+    idf[0] = 0
+    return idf.astype(np.float32)
 
-    def frequencies(passages: Passages) -> np.ndarray:
-        holders = np.bincount(passages.counts()[1], minlength=n_terms)
-        holders[0] = len(passages.first_strides())
-        return holders
 
-    in_corpus = _total(corpus, n_terms, (n_terms,), frequencies)
-    holders = in_corpus + frequencies(queries)
-    idf = np.log((holders[0] + 1) / np.maximum(holders, 1))
-    idf[0] = 0
-    return idf.astype(np.float32), int(in_corpus[0])
+def _in_chunks(column: pa.Array, n_terms: int) -> Iterator[Passages]:
+    for rows in chunk_bounds(column, max_bytes=3 << 17, max_rows=8192):
+        yield Passages.from_arrow(column[rows], n_terms)
 
 
 def _total(corpus: DataFrame, n_terms: int, shape: tuple, measure: Callable[[Passages], np.ndarray]) -> np.ndarray:
@@ -138,8 +170,9 @@ def _total(corpus: DataFrame, n_terms: int, shape: tuple, measure: Callable[[Pas
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for chunk in chunks(batches, "terms", max_bytes=3 << 17, max_rows=8192):
-            total += measure(Passages.from_arrow(chunk["terms"], n_terms))
+        for batch in batches:
+            for passages in _in_chunks(batch["terms"], n_terms):
+                total += measure(passages)
         if total.any():
             starts = np.arange(0, total.size, _SLAB_CELLS)
             cells = Texts(total.ravel().view(np.uint8), np.append(starts, total.size) * total.itemsize)
