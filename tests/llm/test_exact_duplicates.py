@@ -1,4 +1,6 @@
 import hashlib
+import random
+import re
 
 import pytest
 
@@ -15,6 +17,14 @@ def test_the_sample_corpus_gives_the_groups_of_plain_sql(spark, data_root):
     assert_same_rows(queries.exact_duplicate_groups(spark, folder), run_sql(queries_sql.EXACT_DUPLICATE_GROUPS, folder))
 
 
+def test_groups_equal_comparing_every_text_with_every_other(spark):
+    rng = random.Random(0)
+    texts = [rng.choice(["", "x" * 30]) + "".join(rng.choices("aé \t\n\0", k=rng.randrange(5))) for _ in range(600)]
+    plain = [re.sub(r"[ \t-\r]+", " ", text) for text in texts]
+    expected = [(n, plain.index(text), plain.count(text), plain.index(text) == n) for n, text in enumerate(plain)]
+    assert rows_of(find_exact_duplicates(documents(spark, texts)), *GROUP) == expected
+
+
 def test_white_space_nulls_repeated_rows_and_long_texts(spark):
     long = prose(0, 100_000)
     rows = [(5, "a b"), (-3, "a\t\r\n\v\f b"), (None, "a b"), (6, "a b "), (7, "a\xa0b"), (8, None), (9, ""), (9, "")]

@@ -1,5 +1,6 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -107,6 +108,7 @@ def test_the_query_lists_the_spans_and_runs_no_python(spark, data_root, capsys):
     for row in found.join(queries.table(spark, folder, "documents"), "doc_id").collect():
         expected = [":".join(map(str, span)) for span in plain_spans(row.text)]
         assert row.spans.split(f",{TERM}")[0] == ",".join(expected)
+        assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(expected)
 
 

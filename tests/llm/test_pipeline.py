@@ -36,6 +36,15 @@ def test_a_whole_run_encodes_the_clean_documents(spark, folder):
     assert rows_of(encoded, "doc_id", "round_trip") == [(doc_id, True) for doc_id in range(60)]
 
 
+def test_a_very_long_text_and_null_ids_pass_through_all_stages(spark, folder, tmp_path):
+    long = prose(5000, 150_000)
+    docs = documents(spark, [(1, long), (2, f"{long} end"), *[(None, prose(5001, 50))] * 2, (None, prose(5002, 50))])
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, folder).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    assert rows_of(docs.where("sample = 0"), "doc_id", "round_trip") == [(1, True), (None, True), (None, True)]
+
+
 def test_a_stopped_run_resumes_with_the_unfinished_stage(spark, folder, tmp_path, monkeypatch):
     calls = []
 

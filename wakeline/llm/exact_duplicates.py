@@ -25,6 +25,7 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts are equal when they are identical after each run of ASCII white space has become one space. In each
     group exactly one row is kept: the one with the smallest id, a null id coming last, and of repeated rows one.
+    Texts are compared in full, however long they are.
     """
     return _sorted_groups(docs, F.lit(True)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 

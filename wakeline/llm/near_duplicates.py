@@ -95,7 +95,8 @@ def find_near_duplicates(docs: DataFrame, jaccard: Jaccard = Jaccard(), block_do
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with too few words has them all
     as its one shingle. Rows without a word or without an id are linked with nothing. Rows that share an id each
-    get a result, and pass links on as one document. ``block_docs`` bounds an index; results do not depend on it.
+    get a result, and pass links on as one document. All shingles of a text count, however long it is.
+    ``block_docs`` bounds an index; results do not depend on it.
     """
     texts = id_and_text(docs)
     sets = checkpoint(_describe_sets(texts, jaccard, _frequent_shingles(texts, jaccard)))

@@ -85,7 +85,8 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
     A span has ``kind``, ``start`` and ``end`` in code points (end excluded) and its ``replacement``. Spans are
     ordered by kind (email, ip, card, phone, term) and start, and may overlap across kinds. By default a document
     is sanitised for the entities that it mentions, so one without any is returned as it is. Rows with the same id
-    count as one document, as do all rows without an id, and each gets its own result.
+    count as one document, as do all rows without an id, and each gets its own result. Texts are searched whole,
+    however long they are.
     """
     texts = docs.select("doc_id", valid_text().alias("text"))
     may_mention = F.col("text").rlike("[0-9@]")
