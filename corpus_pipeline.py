@@ -22,28 +22,40 @@ log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that is trained on the labelled documents. Without labels, all stay."""
+    """Drop what a classifier rejects that is trained on the labelled documents. Without labels, all stay.
+
+    Each row is judged on its whole text, so repeated rows stay or go together.
+    """
     model = toxicity.fit_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each text, white space aside, and one of any repeated rows."""
+    """Keep the smallest id of each text, white space aside, and one of any repeated rows. Long texts count whole."""
     return exact_duplicates.drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents whose 5-word shingles are 80 per cent alike."""
+    """Keep the smallest id of each group of documents whose 5-word shingles are 80 per cent alike.
+
+    Long texts count whole. Rows that share an id stay or go together, and rows without one stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item or a paraphrase of one."""
+    """Drop documents that hold a benchmark item or a paraphrase of one, anywhere in a text of any length.
+
+    Rows that share an id stay or go together, and rows without one stay.
+    """
     return decontamination.drop_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample SentencePiece segmentations of every document, and check that they decode to its text."""
+    """Sample SentencePiece segmentations of every document, and check that they decode to its text.
+
+    Long texts are encoded whole, and repeated rows get the same samples.
+    """
     return subwords.sample_segmentations(docs, subwords.load_vocabulary(spark))
 
 

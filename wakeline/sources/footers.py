@@ -50,7 +50,7 @@ def deviations(stored: pa.Schema, declared: pa.Schema) -> str:
     def is_number(kind: pa.DataType) -> bool:
         return pa.types.is_signed_integer(kind) or kind in (pa.float32(), pa.float64())
 
-    pairs = ((field.name, stored.field(field.name).type, field.type) for field in declared if field.name in stored.names)
+    pairs = ((one.name, stored.field(one.name).type, one.type) for one in declared if one.name in stored.names)
     return json.dumps(
         {
             name: from_arrow_type(kind).simpleString()
