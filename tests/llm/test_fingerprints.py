@@ -48,6 +48,11 @@ def test_binary_search_finds_every_longest_common_extension(texts):
     assert found.tolist() == [common_start(joined[here:], joined[there:]) for here, there in zip(first, second)]
 
 
+def test_a_long_text_of_high_code_points_does_not_overflow():
+    text = "\U0010ffff" * 20_000
+    assert PrefixHashes.of(pa.array([text])).spans(np.array([0]), np.array([len(text)]))[0] == by_horners_rule(text)
+
+
 def test_texts_that_collide_modulo_a_power_of_two_are_told_apart():
     thue_morse = "".join("ab"[number.bit_count() % 2] for number in range(4096))
     hashes = PrefixHashes.of(pa.array([thue_morse])).spans(np.array([0, 2048]), np.array([2048, 4096]))

@@ -26,7 +26,10 @@ _SHORTEST_TABLE_BITS = 19
 
 @dataclass(frozen=True)
 class PrefixHashes:
-    """A prefix array per prime over texts laid end to end. Text ``i`` is the span ``offsets[i]:offsets[i + 1]``."""
+    """A prefix array per prime over texts laid end to end. Text ``i`` is the span ``offsets[i]:offsets[i + 1]``.
+
+    Remainders are the costly part, so they are taken only where 64 bits would overflow and when an entry is read.
+    """
 
     prefixes: np.ndarray
     offsets: np.ndarray
@@ -35,17 +38,18 @@ class PrefixHashes:
     def of(cls, *columns: pa.Array) -> Self:
         """Hash the valid strings of one column after another. Null counts as empty."""
         characters, offsets = Texts.of(pa.concat_arrays(columns)).code_points()
-        prefixes = np.zeros((len(PRIMES), len(characters) + 1), np.int64)
-        for prefix, prime, powers in zip(prefixes, PRIMES, _powers(len(characters), 1), strict=True):
-            np.cumsum(_reduce((characters + 1) * powers[: len(characters)], prime), out=prefix[1:])
-            _reduce(prefix, prime)
+        symbols, prefixes = characters + 1, np.zeros((len(PRIMES), len(characters) + 1), np.int64)
+        may_overflow = int(symbols.max(initial=0)) * len(symbols) >> (63 - PRIME_BITS)
+        for terms, prime, powers in zip(prefixes[:, 1:], PRIMES, _powers(len(symbols), 1), strict=True):
+            np.multiply(symbols, powers[: len(symbols)], out=terms)
+            np.cumsum(terms % prime if may_overflow else terms, out=terms)
         return cls(prefixes, offsets)
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hashes of some spans; 0 for an empty one."""
         hashes = np.zeros(len(starts), np.int64)
         for prefix, prime, inverses in zip(self.prefixes, PRIMES, _powers(self.offsets[-1], -1), strict=True):
-            hashes = hashes << PRIME_BITS | _reduce((prefix[ends] - prefix[starts]) * inverses[starts], prime)
+            hashes = hashes << PRIME_BITS | (prefix[ends] - prefix[starts]) % prime * inverses[starts] % prime
         return hashes
 
     def common_extensions(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -68,12 +72,6 @@ def longest_agreement(agree: Callable[[np.ndarray, np.ndarray], np.ndarray], lim
     return low
 
 
-def _reduce(values: np.ndarray, prime: int) -> np.ndarray:
-    """Take remainders in place. NumPy divides by a constant much faster than it computes ``%``."""
-    values -= values // prime * prime
-    return values
-
-
 def _powers(largest: int, sign: int) -> np.ndarray:
     """For each prime, ``base ** (sign * exponent)`` for the exponents from 0 to at least ``largest``."""
     return _power_table(max(int(largest).bit_length(), _SHORTEST_TABLE_BITS), sign)
@@ -84,5 +82,5 @@ def _power_table(bits: int, sign: int) -> np.ndarray:
     table = np.ones((len(PRIMES), 1 << bits), np.int64)
     for powers, prime, base in zip(table, PRIMES, BASES, strict=True):
         for known in (1 << bit for bit in range(bits)):
-            powers[known : 2 * known] = _reduce(powers[:known] * pow(base, sign * known, prime), prime)
+            powers[known : 2 * known] = powers[:known] * pow(base, sign * known, prime) % prime
     return table
