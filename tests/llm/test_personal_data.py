@@ -1,8 +1,10 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 from tests.llm.corpus import documents, prose, rows_of
 from wakeline.llm import queries
@@ -76,13 +78,57 @@ def test_terms_count_and_are_replaced_however_far_they_stand_from_their_entity(s
         return [f"{name} {address} {filler}"] * n_near + [f"{name} {filler} {address}"] * n_far
 
     def corpus(first, second, address, ip):
-        return texts(first, address, 2, 3) + texts(second, ip, 3, 1) + [f"market {filler}"] * 200
+        alike = texts(first, address, 2, 3) + texts(second, ip, 3, 1) + [f"market {filler}"] * 200
+        return [f"{text} #{number}" for number, text in enumerate(alike)]
 
     docs = documents(spark, corpus("Marzipanek", "Quux", "mq@example.org", "10.0.0.1"))
     found = rows_of(sanitise(docs), "doc_id", "text")
     assert [text for _, text in found] == corpus("mar*", "[REMOVED]", "[EMAIL]", "[IP]")
 
 
+def plain_term_spans(texts):
+    """The revealing words of each text with their replacements, from the definition of disclosure."""
+    distinct, with_entity, with_term = set(texts), defaultdict(set), defaultdict(set)
+    for text in distinct:
+        for _, start, end in plain_spans(text):
+            with_entity[text[start:end]].add(text)
+        for word in re.findall("[a-z]+", text):
+            with_term[word].add(text)
+            with_term[f"{word[:3]}*"].add(text)
+
+    def reveals(term, text):
+        n_term = max(len(own) for word, own in with_term.items() if word.isalpha() and term in (word, f"{word[:3]}*"))
+        for owners in (owners for owners in with_entity.values() if text in owners):
+            n_both, prior = len(owners & with_term[term]), len(owners) / (len(distinct) + 1)
+            if n_both >= 2 and math.log(n_both / n_term / prior) / -math.log(prior) >= 0.9:
+                return True
+        return False
+
+    def replacement(word, text):
+        return "[REMOVED]" if len(word) <= 3 or reveals(f"{word[:3]}*", text) else f"{word[:3]}*"
+
+    for text in texts:
+        yield [(*one.span(), replacement(one[0], text)) for one in re.finditer("[a-z]+", text) if reveals(one[0], text)]
+
+
+def test_term_spans_equal_a_plain_computation_of_disclosure(spark):
+    rng = random.Random(1)
+    people = [("".join(rng.choices("abcd", k=rng.randint(3, 5))), f"10.0.0.{number}") for number in range(40)]
+    listed = [rng.sample(people, rng.randint(1, 3)) for _ in range(90)]
+    texts = [" and ".join(rng.choice([f"{name} {ip}"] * 3 + [name, ip]) for name, ip in some) for some in listed]
+    texts += rng.choices(texts, k=30)
+    found = sanitise(documents(spark, texts)).toArrow().sort_by("doc_id")["spans"].to_pylist()
+    terms = [[(s["start"], s["end"], s["replacement"]) for s in spans if s["kind"] == TERM] for spans in found]
+    assert terms == list(plain_term_spans(texts))
+    assert {replacement[-1] for spans in terms for *_, replacement in spans} == {"*", "]"}
+
+
+def test_copying_a_document_redacts_nothing_more(spark):
+    texts = ["Marzipanek wrote from 10.0.0.1"] * 30 + [prose(seed, 10) for seed in range(100)]
+    found = rows_of(sanitise(documents(spark, texts)), "doc_id", "text")
+    assert [text for _, text in found] == [text.replace("10.0.0.1", "[IP]") for text in texts]
+
+
 def test_a_term_just_rare_enough_is_replaced_beside_each_of_its_entities(spark):
     # Among 200 documents, a term in both of an entity's two discloses 0.91 if three hold it, and 0.85 if four do.
     rows = [(None, "Quux Zyx 10.0.0.1 10.0.0.2"), (1, "10.0.0.1 10.0.0.2 Quux Zyx"), (2, "Quux Zyx"), (3, "Zyx")]

@@ -7,8 +7,8 @@ of an entity's information that it gives away:
 
     PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
-Probabilities are counts of documents over the whole corpus. A term at or above the threshold is generalised to
-its first letters if those stay below it, and removed otherwise.
+Probabilities are counts of distinct texts over the whole corpus, since a copy is no further evidence. A term at or
+above the threshold is generalised to its first letters if those stay below it, and removed otherwise.
 """
 
 from collections.abc import Callable
@@ -67,7 +67,7 @@ KINDS = {
 
 @dataclass(frozen=True)
 class DisclosureRules:
-    """A term reveals an entity if at least ``min_documents`` documents hold both, however far apart, and it
+    """A term reveals an entity if at least ``min_documents`` different texts hold both, however far apart, and it
     gives away at least ``max_disclosure`` of the entity's information. One meeting is no evidence.
 
     Such a term is replaced in the documents that mention the entity, or with ``everywhere`` in all documents,
@@ -84,9 +84,8 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
 
     A span has ``kind``, ``start`` and ``end`` in code points (end excluded) and its ``replacement``. Spans are
     ordered by kind (email, ip, card, phone, term) and start, and may overlap across kinds. By default a document
-    is sanitised for the entities that it mentions, so one without any is returned as it is. Rows with the same id
-    count as one document, as do all rows without an id, and each gets its own result. Texts are searched whole,
-    however long they are.
+    is sanitised for the entities that it mentions, so one without any is returned as it is. Ids play no part: rows
+    with the same text count as one document and each get its result. Texts are searched whole, however long.
     """
     texts = docs.select("doc_id", valid_text().alias("text"))
     may_mention = F.col("text").rlike("[0-9@]")
@@ -94,16 +93,21 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
     mentioning = suspects.where(F.size("mentions") > 0)
     clean = texts.where(~may_mention).union(suspects.where(F.size("mentions") == 0).drop("mentions"))
 
-    replacements = _revealing_terms(texts, mentioning, rules).groupBy(F.col("doc_id").alias("owner"))
+    replacements = _revealing_terms(texts, mentioning, rules).groupBy("owner")
     replacements = replacements.agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("terms"))
     if rules.everywhere:
         return _replace(mentioning.unionByName(clean.withColumn("mentions", F.array())), replacements)
     return _replace(mentioning, replacements).unionByName(clean.withColumn("spans", F.array()))
 
 
+def _owner() -> Column:
+    """What tells documents apart."""
+    return F.xxhash64("text").alias("owner")
+
+
 def _replace(texts: DataFrame, replacements: DataFrame) -> DataFrame:
     """Find the spans of each text's ``mentions`` and of the terms listed for it, and rewrite the text."""
-    joined = texts.join(checkpoint(replacements), F.col("doc_id").eqNullSafe(F.col("owner")), "left")
+    joined = lookup(texts.select("*", _owner()), checkpoint(replacements), "owner")
     entities = F.transform("mentions", lambda found: found.dropFields("entity"))
     terms = F.when(F.col("terms").isNotNull(), _term_spans(F.col("text"), F.col("terms"))).otherwise(F.array())
     found = joined.select("doc_id", F.concat(entities, terms).alias("spans"), "text")
@@ -111,8 +115,8 @@ def _replace(texts: DataFrame, replacements: DataFrame) -> DataFrame:
 
 
 def _revealing_terms(texts: DataFrame, mentioning: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """A row (doc_id, term, replacement) for each revealing term that is to be replaced in a document."""
-    n_texts = texts.count()
+    """A row (owner, term, replacement) for each revealing term that is to be replaced in a document."""
+    words, n_texts = _count_words(texts)
 
     def discloses(n_both: Column) -> Column:
         information = F.log((n_texts + 1) / F.col("n_entity"))
@@ -120,19 +124,19 @@ def _revealing_terms(texts: DataFrame, mentioning: DataFrame, rules: DisclosureR
         return (n_both >= rules.min_documents) & (mutual_information >= rules.max_disclosure * information)
 
     entities = _recurring_entities(mentioning, rules)
-    is_owner = F.col("doc_id").eqNullSafe(F.col("owner"))
-    terms = _recurring_terms(texts, mentioning.join(entities, is_owner, "left_semi"), rules)
+    wanted = mentioning.select(_owner(), "text").distinct().join(entities, "owner", "left_semi")
+    terms = _recurring_terms(words, wanted, rules)
     # A term that would stay below the threshold even if every document of the entity held it needs no pair.
-    pairs = checkpoint(terms.join(entities, is_owner & discloses(F.col("n_entity"))).drop("owner"))
+    pairs = checkpoint(terms.join(entities, "owner").where(discloses(F.col("n_entity"))))
     together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both"))
     risky = checkpoint(together.where(discloses(F.col("n_both"))).select("entity", "term"))
     if rules.everywhere:
-        pairs = _with_stems(texts.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")))
+        pairs = _with_stems(texts.select(_owner(), F.explode(_terms(F.col("text"))).alias("term")))
         risky = checkpoint(risky.select("term").distinct())
-    flagged = listed_in(pairs, risky).select("doc_id", "term").distinct()
+    flagged = listed_in(pairs, risky).select("owner", "term").distinct()
 
     is_stem = F.col("term").endswith("*")
-    stem_is_risky = F.max(is_stem).over(Window.partitionBy("doc_id", _stem(F.col("term"))))
+    stem_is_risky = F.max(is_stem).over(Window.partitionBy("owner", _stem(F.col("term"))))
     general = F.when(~stem_is_risky & (F.length("term") > _STEM_LETTERS), _stem(F.col("term")))
     return flagged.withColumn("replacement", general.otherwise("[REMOVED]")).where(~is_stem)
 
@@ -143,8 +147,7 @@ def _recurring_entities(mentioning: DataFrame, rules: DisclosureRules) -> DataFr
     Entities with the very same documents have the same revealing terms, so one stands for all. Otherwise a copied
     directory would pair each of its names with each of its addresses.
     """
-    mentions = mentioning.select(F.col("doc_id").alias("owner"), F.explode("mentions.entity").alias("entity"))
-    mentions = mentions.distinct()
+    mentions = mentioning.select(_owner(), F.explode("mentions.entity").alias("entity")).distinct()
     owners = F.bit_xor(F.xxhash64("owner")).alias("owners")
     counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), owners)
     recurring = counts.where(F.col("n_entity") >= rules.min_documents)
@@ -152,13 +155,20 @@ def _recurring_entities(mentioning: DataFrame, rules: DisclosureRules) -> DataFr
     return checkpoint(lookup(mentions, chosen, "entity").where(F.col("n_entity").isNotNull()))
 
 
-def _recurring_terms(texts: DataFrame, wanted: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """A row (doc_id, term, n_term) for each word or stem of the ``wanted`` texts that enough of all ``texts`` hold."""
+def _count_words(texts: DataFrame) -> tuple[DataFrame, int]:
+    """A row (term, n_term) for each word, and the number of distinct texts, all of which hold the empty word."""
+    held = texts.select("text").distinct().select(F.explode(F.array_append(_terms(F.col("text")), "")).alias("term"))
+    counts = checkpoint(held.groupBy("term").agg(F.count("*").alias("n_term")))
+    (n_texts,) = counts.where(F.col("term") == "").agg(F.zeroifnull(F.sum("n_term"))).first()
+    return counts.where(F.col("term") != ""), n_texts
+
+
+def _recurring_terms(words: DataFrame, wanted: DataFrame, rules: DisclosureRules) -> DataFrame:
+    """A row (owner, term, n_term) for each word or stem of the ``wanted`` texts that enough of all texts hold."""
     term = F.explode(_terms(F.col("text"))).alias("term")
-    words = checkpoint(texts.select(term).groupBy("term").agg(F.count("*").alias("n_term")))
     # A stem is in at least as many documents as its commonest word, so this errs on the side of removing.
     counts = words.union(words.groupBy(_stem(F.col("term"))).agg(F.max("n_term")))
-    held = checkpoint(_with_stems(wanted.select("doc_id", term)).distinct())
+    held = checkpoint(_with_stems(wanted.select("owner", term)).distinct())
     return lookup(held, counts, "term").where(F.col("n_term") >= rules.min_documents)
 
 

@@ -159,7 +159,7 @@ def _count_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _training_rows(
     batches: Iterator[pa.RecordBatch], counts: _ClassCounts, telling: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Sparse rows of scaled densities: their sum at each level of evidence, and then those of the ``telling`` buckets."""
+    """Sparse rows of scaled densities: their sum at each level of evidence, then those of the ``telling`` ones."""
     is_telling, width = np.zeros(_BUCKETS, bool), _SHARED + len(telling)
     is_telling[telling] = True
     own_ratios, _ = counts.judge(counts.counts[telling])
