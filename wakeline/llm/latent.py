@@ -19,6 +19,7 @@ STRIDE = 16
 # Terms beyond this many share the columns of the matrix, so that a task's sketch stays small for any vocabulary.
 MAX_COLUMNS = 8192
 _TILE_ROWS = 256
+_SIDE_BY_SIDE = 48
 _SLAB_CELLS = 1 << 12
 
 
@@ -84,21 +85,30 @@ class Passages:
         """``A.T @ A @ matrix``, where the rows of ``A`` are the passages' TF-IDF vectors at length 1."""
         passages, terms, counts = self.counts()
         squares = np.bincount(passages, (idf.take(terms) * counts) ** 2)
-        images = self.times(matrix * idf[:, None])
-        images /= np.where(squares > 0, squares, 1).astype(np.float32)[:, None]
-        by_stride = np.zeros((len(self.strides) + 1, matrix.shape[1]), np.float32)
-        by_stride[self.first_strides()] = images
-        by_stride[self.first_strides() + 1] += images
-        return self._sum_by_term(by_stride, len(idf)) * idf[:, None]
+        # Row ``i + 1`` is the image of the passage that starts with stride ``i``, or 0 if none does.
+        scales = np.zeros((len(self.strides) + 1, 1), np.float32)
+        scales[self.first_strides() + 1, 0] = 1 / np.where(squares > 0, squares, 1)
+        sums = _sum_rows(matrix * idf[:, None], np.pad(self.strides, ((1, 1), (0, 0))))
+        images = sums[:-1] + sums[1:]
+        images *= scales
+        return self._sum_by_term(np.add(images[:-1], images[1:], out=sums[2:]), len(idf)) * idf[:, None]
 
     def _sum_by_term(self, by_stride: np.ndarray, n_terms: int) -> np.ndarray:
-        """For each term, the sum of the vectors of the strides in which it occurs. The last vector must be 0."""
+        """For each term but the filling, the sum of the vectors of the strides in which it occurs.
+
+        The first few occurrences of all terms are added side by side, and the rest of each frequent term in one go.
+        """
         terms = self.strides.ravel()
-        counts = np.bincount(terms, minlength=n_terms)
-        rows = offsets_of(np.maximum(-(-counts // STRIDE), 1))
-        strides = np.full(rows[-1] * STRIDE, len(by_stride) - 1)
-        strides[ranges(rows[:-1] * STRIDE, counts)] = np.argsort(terms, kind="stable") // STRIDE
-        return np.add.reduceat(_sum_rows(by_stride, strides.reshape(-1, STRIDE)), rows[:-1])
+        strides, counts = np.argsort(terms, kind="stable") // STRIDE, np.bincount(terms, minlength=n_terms)
+        order = np.argsort(-counts[1:]) + 1
+        starts, counts = offsets_of(counts)[order], counts[order]
+        sums = np.zeros((n_terms, by_stride.shape[1]), np.float32)
+        for place in range(_SIDE_BY_SIDE):
+            n_left = np.count_nonzero(counts > place)
+            sums[:n_left] += by_stride.take(strides[starts[:n_left] + place], axis=0)
+        for row in range(np.count_nonzero(counts > _SIDE_BY_SIDE)):
+            sums[row] += by_stride.take(strides[starts[row] :][_SIDE_BY_SIDE : counts[row]], axis=0).sum(axis=0)
+        return sums[np.argsort(np.append(order, 0))]
 
 
 class LatentSpace(NamedTuple):
