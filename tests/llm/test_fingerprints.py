@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, rows_of
 from wakeline.llm import fingerprints, queries
-from wakeline.llm.prefix_hashes import BASES, PRIME_BITS, PRIMES, PrefixHashes
+from wakeline.llm.prefix_hashes import BASES, PRIME_BITS, PRIMES, PrefixHasher
 
 TEXTS = st.lists(st.text("ab\0é\U0001f6e9", max_size=12), min_size=1, max_size=3)
 PAIR_OF_SPANS = "doc_id long, start long, end long, other_id long, other_start long, other_end long"
@@ -36,7 +36,7 @@ def test_every_span_has_the_polynomial_of_its_own_characters(texts):
     joined = "".join(texts)
     starts, ends = np.triu_indices(len(joined) + 1)
     expected = [by_horners_rule(joined[start:end]) for start, end in zip(starts, ends)]
-    assert PrefixHashes.of(pa.array(texts)).spans(starts, ends).tolist() == expected
+    assert PrefixHasher().build(pa.array(texts)).spans(starts, ends).tolist() == expected
 
 
 @settings(deadline=None)
@@ -44,18 +44,18 @@ def test_every_span_has_the_polynomial_of_its_own_characters(texts):
 def test_binary_search_finds_every_longest_common_extension(texts):
     joined = "".join(texts)
     first, second = np.triu_indices(len(joined) + 1)
-    found = PrefixHashes.of(pa.array(texts)).common_extensions(first, second, len(joined) - second)
+    found = PrefixHasher().build(pa.array(texts)).common_extensions(first, second, len(joined) - second)
     assert found.tolist() == [common_start(joined[here:], joined[there:]) for here, there in zip(first, second)]
 
 
 def test_a_long_text_of_high_code_points_does_not_overflow():
     text = "\U0010ffff" * 20_000
-    assert PrefixHashes.of(pa.array([text])).spans(np.array([0]), np.array([len(text)]))[0] == by_horners_rule(text)
+    assert PrefixHasher().build(pa.array([text])).spans(np.array([0]), np.array([len(text)]))[0] == by_horners_rule(text)
 
 
 def test_texts_that_collide_modulo_a_power_of_two_are_told_apart():
     thue_morse = "".join("ab"[number.bit_count() % 2] for number in range(4096))
-    hashes = PrefixHashes.of(pa.array([thue_morse])).spans(np.array([0, 2048]), np.array([2048, 4096]))
+    hashes = PrefixHasher().build(pa.array([thue_morse])).spans(np.array([0, 2048]), np.array([2048, 4096]))
     assert hashes[0] != hashes[1]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 from wakeline import schemas
 from wakeline.llm.arrays import to_lists
 from wakeline.llm.orchard import Nearest, Orchard
-from wakeline.llm.stages import checkpoint
+from wakeline.llm.stages import Shared, checkpoint
 from wakeline.sources.tables import small_table
 from wakeline.workspace import materialize_counted
 
@@ -118,20 +118,20 @@ def _search(
 
 def _moved(centroids: np.ndarray, vectors: DataFrame) -> np.ndarray:
     """The centroids after one round."""
-    orchard = vectors.sparkSession.sparkContext.broadcast(Orchard.plant(centroids))
+    orchard = Shared(vectors.sparkSession, Orchard.plant(centroids))
     # A cluster's sums are followed by the number of its vectors.
     n_clusters, width = len(centroids), centroids.shape[1] + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((n_clusters, width), np.int64)
-        for _, matrix, nearest in _search(batches, orchard.value):
+        for _, matrix, nearest in _search(batches, orchard.load()):
             np.add.at(sums, nearest.clusters, np.pad(matrix, ((0, 0), (0, 1)), constant_values=1))
         met = np.flatnonzero(sums[:, -1])
         yield pa.record_batch({"cluster": met, "sums": to_lists(sums[met].ravel(), np.arange(len(met) + 1) * width)})
 
     partial = vectors.select("vector").mapInArrow(add_up, "cluster long, sums array<long>")
     cells = partial.select("cluster", F.posexplode("sums")).groupBy("cluster", "pos").agg(F.sum("col")).toArrow()
-    orchard.unpersist()
+    orchard.release()
     clusters, places, values = (column.to_numpy() for column in cells.columns)
     totals = np.zeros((n_clusters, width), np.int64)
     totals[clusters, places] = values
@@ -140,10 +140,10 @@ def _moved(centroids: np.ndarray, vectors: DataFrame) -> np.ndarray:
 
 
 def _assigned(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
-    orchard = vectors.sparkSession.sparkContext.broadcast(Orchard.plant(centroids))
+    orchard = Shared(vectors.sparkSession, Orchard.plant(centroids))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, _, nearest in _search(batches, orchard.value):
+        for tile, _, nearest in _search(batches, orchard.load()):
             yield pa.record_batch([tile["vec_id"], nearest.clusters, nearest.distances], _ASSIGNMENT.names)
 
     return vectors.mapInArrow(assign, _ASSIGNMENT)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import offsets_of, ranges, rows_of
 from wakeline.llm.columns import valid_text
-from wakeline.llm.prefix_hashes import PrefixHashes, longest_agreement
+from wakeline.llm.prefix_hashes import PrefixHasher, PrefixHashes, longest_agreement
 from wakeline.llm.stages import checkpoint, lookup
 from wakeline.llm.texts import chunk_bounds, chunks
 
@@ -36,7 +36,8 @@ def fingerprint(name: str = "text") -> Column:
 
     @F.arrow_udf("string")
     def take_fingerprints(column: pa.Array) -> pa.Array:
-        found = [mark for rows in chunk_bounds(column) for mark in _fingerprints(PrefixHashes.of(column[rows]))]
+        hasher = PrefixHasher()
+        found = [mark for rows in chunk_bounds(column) for mark in _fingerprints(hasher.build(column[rows]))]
         return pa.array(found, pa.string())
 
     return take_fingerprints(valid_text(name))
@@ -72,12 +73,12 @@ def common_extension(
 
     @F.arrow_udf("long")
     def extend_matches(ours: pa.Array, theirs: pa.Array, *positions: pa.Array) -> pa.Array:
-        lengths = np.zeros(len(ours), np.int64)
+        hasher, lengths = PrefixHasher(), np.zeros(len(ours), np.int64)
         wanted = np.stack([column.fill_null(-1).to_numpy() for column in positions])
         for outer in chunk_bounds(ours, max_bytes=1 << 17):
             for inner in chunk_bounds(theirs[outer]):
                 rows = slice(outer.start + inner.start, outer.start + inner.stop)
-                hashes = PrefixHashes.of(ours[rows], theirs[rows])
+                hashes = hasher.build(ours[rows], theirs[rows])
                 sizes = np.diff(hashes.offsets).reshape(2, -1)
                 starts = np.where(wanted[:, rows] < 0, sizes, np.minimum(wanted[:, rows], sizes))
                 here, there = hashes.offsets[:-1].reshape(2, -1) + starts
@@ -105,8 +106,9 @@ def hash_spans(docs: DataFrame, spans: DataFrame, spans_per_visit: int = 1 << 16
     texts = texts.withColumn("visit", F.explode(F.sequence(F.lit(0), F.col("n_visits") - 1)))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = PrefixHasher()
         for chunk in chunks(batches):
-            hashes, rows = PrefixHashes.of(chunk["text"]), chunk["spans"].value_parent_indices().to_numpy()
+            hashes, rows = hasher.build(chunk["text"]), chunk["spans"].value_parent_indices().to_numpy()
             bounds = np.stack(chunk["spans"].flatten().flatten())
             inside = bounds[1] <= np.diff(hashes.offsets)[rows]
             rows, bounds = rows[inside], bounds[:, inside]

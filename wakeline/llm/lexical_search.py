@@ -14,14 +14,13 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline import schemas
 from wakeline.llm.arrays import offsets_of, ranges, run_offsets
 from wakeline.llm.columns import text_or_empty
-from wakeline.llm.stages import checkpoint
+from wakeline.llm.stages import Shared, checkpoint
 from wakeline.llm.term_automaton import TermAutomaton, TermCounts, split_terms
 from wakeline.llm.texts import chunks
 from wakeline.operators.folds import running_sum
@@ -66,7 +65,7 @@ def rank_documents(
     two scans of the corpus; results do not depend on the blocks.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    found = [checkpoint(_search(texts, block, top, bm25)) for block in _item_blocks(items, block_bytes)]
+    found = [_search(texts, block, top, bm25) for block in _item_blocks(items, block_bytes)]
     hits = functools.reduce(DataFrame.union, found, small_table(docs.sparkSession, [], _HIT))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(*_best_first()))
     return hits.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= top)
@@ -143,7 +142,7 @@ class _Leaders:
         return self._hits
 
 
-def _best_first() -> list:
+def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc_nulls_last("doc_id")]
 
 
@@ -164,14 +163,12 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[_Block]:
         yield _Block.of(pairs.join(members, F.col("item_id").eqNullSafe(F.col("member")), "left_semi").toArrow())
 
 
-def _count_corpus(texts: DataFrame, block: Broadcast) -> _Statistics:
-    n_terms = block.value.automaton.n_terms
-
+def _count_corpus(texts: DataFrame, block: Shared[_Block], n_terms: int) -> _Statistics:
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The document frequencies are followed by the number of documents and their total length.
-        totals = np.zeros(n_terms + 2, np.int64)
+        totals, automaton = np.zeros(n_terms + 2, np.int64), block.load().automaton
         for chunk in chunks(batches):
-            found = block.value.automaton.count(chunk["text"])
+            found = automaton.count(chunk["text"])
             np.add.at(totals, found.terms, 1)
             totals[n_terms:] += np.count_nonzero(found.lengths), found.lengths.sum()
         yield pa.record_batch({"place": np.flatnonzero(totals), "total": totals[totals > 0]})
@@ -186,20 +183,22 @@ def _count_corpus(texts: DataFrame, block: Broadcast) -> _Statistics:
 
 
 def _search(texts: DataFrame, items: _Block, top: int, bm25: Bm25) -> DataFrame:
-    """A few hits per item, among which are its ``top`` ones."""
-    context = texts.sparkSession.sparkContext
-    block = context.broadcast(items)
-    statistics = context.broadcast(_count_corpus(texts, block))
+    """A written table of a few hits per item, among which are its ``top`` ones."""
+    shared = Shared(texts.sparkSession, items)
+    statistics = _count_corpus(texts, shared, items.automaton.n_terms)
 
     def find_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = _Leaders(len(block.value.ids), top)
+        block = shared.load()
+        leaders = _Leaders(len(block.ids), top)
         for chunk in chunks(batches):
-            found = block.value.automaton.count(chunk["text"])
-            for first, scores in block.value.scores(found, statistics.value.gains(found, bm25)):
+            found = block.automaton.count(chunk["text"])
+            for first, scores in block.scores(found, statistics.gains(found, bm25)):
                 leaders.offer(chunk["doc_id"][first:], scores)
         best = leaders.settle()
-        yield from best.set_column(0, "item_id", block.value.ids.take(best["item"])).to_batches(1 << 16)
+        yield from best.set_column(0, "item_id", block.ids.take(best["item"])).to_batches(1 << 16)
 
     # Every task has hits for every item. Merging them in groups first keeps the last step small at any corpus size.
     hits = texts.mapInArrow(find_best, _HIT).withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(_MERGE_GROUPS)))
-    return first_per_key(hits, ["item_id", "group"], _best_first(), top).drop("group")
+    hits = checkpoint(first_per_key(hits, ["item_id", "group"], _best_first(), top).drop("group"))
+    shared.release()
+    return hits

@@ -6,10 +6,8 @@ not depend on where the span lies. Two primes give 62 bits. The bases are fixed,
 compared between runs; they are no defence against texts that were made to collide.
 """
 
-import functools
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +19,6 @@ PRIMES = (2_147_483_647, 2_147_483_579)
 BASES = (950_706_376, 1_103_515_251)
 PRIME_BITS = 31
 
-_SHORTEST_TABLE_BITS = 19
-
 
 @dataclass(frozen=True)
 class PrefixHashes:
@@ -32,23 +28,13 @@ class PrefixHashes:
     """
 
     prefixes: np.ndarray
+    inverse_powers: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def of(cls, *columns: pa.Array) -> Self:
-        """Hash the valid strings of one column after another. Null counts as empty."""
-        characters, offsets = Texts.of(pa.concat_arrays(columns)).code_points()
-        symbols, prefixes = characters + 1, np.zeros((len(PRIMES), len(characters) + 1), np.int64)
-        may_overflow = int(symbols.max(initial=0)) * len(symbols) >> (63 - PRIME_BITS)
-        for terms, prime, powers in zip(prefixes[:, 1:], PRIMES, _powers(len(symbols), 1), strict=True):
-            np.multiply(symbols, powers[: len(symbols)], out=terms)
-            np.cumsum(terms % prime if may_overflow else terms, out=terms)
-        return cls(prefixes, offsets)
-
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hashes of some spans; 0 for an empty one."""
         hashes = np.zeros(len(starts), np.int64)
-        for prefix, prime, inverses in zip(self.prefixes, PRIMES, _powers(self.offsets[-1], -1), strict=True):
+        for prefix, inverses, prime in zip(self.prefixes, self.inverse_powers, PRIMES, strict=True):
             hashes = hashes << PRIME_BITS | (prefix[ends] - prefix[starts]) % prime * inverses[starts] % prime
         return hashes
 
@@ -62,6 +48,25 @@ class PrefixHashes:
         return longest_agreement(agree, limits)
 
 
+class PrefixHasher:
+    """Builds prefix arrays, and keeps the powers of the bases from one chunk of texts to the next."""
+
+    def __init__(self) -> None:
+        self._powers = self._inverse_powers = np.ones((len(PRIMES), 1), np.int64)
+
+    def build(self, *columns: pa.Array) -> PrefixHashes:
+        """Hash the valid strings of one column after another. Null counts as empty."""
+        characters, offsets = Texts.of(pa.concat_arrays(columns)).code_points()
+        while self._powers.shape[1] <= len(characters):
+            self._powers, self._inverse_powers = _doubled(self._powers, 1), _doubled(self._inverse_powers, -1)
+        symbols, prefixes = characters + 1, np.zeros((len(PRIMES), len(characters) + 1), np.int64)
+        may_overflow = int(symbols.max(initial=0)) * len(symbols) >> (63 - PRIME_BITS)
+        for terms, powers, prime in zip(prefixes[:, 1:], self._powers, PRIMES, strict=True):
+            np.multiply(symbols, powers[: len(symbols)], out=terms)
+            np.cumsum(terms % prime if may_overflow else terms, out=terms)
+        return PrefixHashes(prefixes, self._inverse_powers, offsets)
+
+
 def longest_agreement(agree: Callable[[np.ndarray, np.ndarray], np.ndarray], limits: np.ndarray) -> np.ndarray:
     """Many binary searches at once: each pair's largest length from 0 to its limit where ``agree(pairs, lengths)``."""
     low, high = np.zeros(len(limits), np.int64), limits.astype(np.int64)
@@ -72,15 +77,7 @@ def longest_agreement(agree: Callable[[np.ndarray, np.ndarray], np.ndarray], lim
     return low
 
 
-def _powers(largest: int, sign: int) -> np.ndarray:
-    """For each prime, ``base ** (sign * exponent)`` for the exponents from 0 to at least ``largest``."""
-    return _power_table(max(int(largest).bit_length(), _SHORTEST_TABLE_BITS), sign)
-
-
-@functools.lru_cache(maxsize=2)
-def _power_table(bits: int, sign: int) -> np.ndarray:
-    table = np.ones((len(PRIMES), 1 << bits), np.int64)
-    for powers, prime, base in zip(table, PRIMES, BASES, strict=True):
-        for known in (1 << bit for bit in range(bits)):
-            powers[known : 2 * known] = powers[:known] * pow(base, sign * known, prime) % prime
-    return table
+def _doubled(table: np.ndarray, sign: int) -> np.ndarray:
+    """A table of ``base ** (sign * exponent)`` for each prime, made twice as long."""
+    factors = [[pow(base, sign * table.shape[1], prime)] for base, prime in zip(BASES, PRIMES, strict=True)]
+    return np.hstack([table, table * factors % np.array(PRIMES)[:, None]])

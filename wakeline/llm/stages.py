@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,21 @@ _PASS_SETTINGS = {
 }
 
 
+class Shared[T]:
+    """A broadcast that brings the classes of its value along, so that executors need no install."""
+
+    def __init__(self, spark: SparkSession, value: T):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def load(self) -> T:
+        """A task's own copy of the value."""
+        return cloudpickle.loads(self._pickled.value)
+
+    def release(self) -> None:
+        """Free the broadcast once no job needs it any more."""
+        self._pickled.destroy()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, sparing disk and memory, and return a scan of the copy."""
     with session_settings(df.sparkSession, _PASS_SETTINGS):

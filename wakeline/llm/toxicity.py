@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.arrays import GOLDEN, count_distinct, from_lists, offsets_of, rows_of, to_lists
 from wakeline.llm.columns import valid_text
 from wakeline.llm.linear import fit_logistic, sigmoid
-from wakeline.llm.stages import checkpoint
+from wakeline.llm.stages import Shared, checkpoint
 from wakeline.llm.texts import Texts, chunk_bounds, chunks
 
 NGRAM_LENGTHS = (4, 5, 6)
@@ -84,14 +84,14 @@ def fit_toxicity(
 
     counts = _ClassCounts.of(sample)
     telling = counts.most_telling(own_weights)
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = Shared(docs.sparkSession, counts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _training_rows(batches, shared.value, telling)
+        yield from _training_rows(batches, shared.load(), telling)
 
     schema = "doc_id long, toxic boolean, places array<int>, values array<float>"
     rows = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(describe, schema).toArrow().sort_by("doc_id")
-    shared.destroy()
+    shared.release()
     if not rows.num_rows:
         return ToxicityModel(np.zeros(_BUCKETS, np.float32), _UNTRAINED_BIAS)
     return _fit_weights(rows, counts, telling, penalty)
