@@ -1,3 +1,4 @@
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -5,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.builders import report, write_file
 from wakeline import workspace
 
 
@@ -33,6 +35,20 @@ assert workspace.materialize(spark.range(3)).inputFiles()
     assert not list(tmp_path.glob("wakeline*"))
 
 
+def test_workers_list_and_inspect_files_without_the_package_installed(tmp_path):
+    write_file(tmp_path / "lake" / "reports.parquet", [report(0)])
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from wakeline import session
+from wakeline.sources import lake, whole_files
+spark = session.build_session("local[1]")
+assert lake.read_reports(spark, "lake").count() == whole_files.list_files(spark, "lake").count() == 1
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True, capture_output=True)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from wakeline import schemas
 from wakeline.schemas import LONG, STRING
-from wakeline.sources import files, whole_files
+from wakeline.sources import files
+from wakeline.sources.whole_files import can_reach, locate, scan_files
 
 NO_DEVIATIONS = "{}"
 
@@ -31,8 +32,8 @@ def read_footers(spark: SparkSession, path: str, schema: StructType, only: Colum
     The last two are null for a file that is no readable Parquet. ``only`` may be a condition on ``_metadata``. From a
     store that only Spark can reach, whole files are fetched for their footers.
     """
-    declared, found = to_arrow_schema(schema), whole_files.scan_files(spark, path)
-    content = [] if whole_files.can_reach(files.qualified(spark, path)) else ["content"]
+    declared, found = to_arrow_schema(schema), scan_files(spark, path)
+    content = [] if can_reach(files.qualified(spark, path)) else ["content"]
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +65,7 @@ def _footer(file: dict, declared: pa.Schema) -> dict:
     if "content" in file:
         source = pa.BufferReader(file["content"])
     else:
-        store, name = whole_files.locate(file["path"])
+        store, name = locate(file["path"])
         source = store.open_input_file(name)
     with source:
         try:

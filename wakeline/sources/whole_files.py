@@ -28,6 +28,9 @@ _ENTRY = schemas.struct(path=STRING, length=LONG)
 # Years, months and days are dealt out anew, so that no task lists more than a day of an hourly layout.
 _DEALT_LEVELS = 3
 
+# A plain dictionary, because a function under ``functools.cache`` cannot travel with a task.
+_stores: dict[str, tuple[FileSystem, str]] = {}
+
 
 def locate(path: str) -> tuple[FileSystem, str]:
     """PyArrow's file system for a qualified path, and the name of the path there."""
@@ -35,7 +38,9 @@ def locate(path: str) -> tuple[FileSystem, str]:
         return LocalFileSystem(), path.removeprefix("file:")
     scheme, _, rest = path.partition("://")
     authority, _, name = rest.partition("/")
-    filesystem, root = _store(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    if (uri := f"{'s3' if scheme == 's3a' else scheme}://{authority}/") not in _stores:
+        _stores[uri] = FileSystem.from_uri(uri)
+    filesystem, root = _stores[uri]
     return filesystem, posixpath.join(root, name)
 
 
@@ -120,11 +125,6 @@ def write_files(rows: DataFrame, folder: str) -> None:
     rows.select("name", "content").mapInArrow(save, "name string").write.save(format="noop", mode="append")
 
 
-@functools.cache
-def _store(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri)
-
-
 def _list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     listed = [FileType.File] if recursive else [FileType.File, FileType.Directory]
     for batch in batches:

@@ -73,7 +73,7 @@ class BatchTable:
 class HourlyTable:
     """A table in folders ``hour=<n>/micro_batch=<id>``, for rows that matter only for a while.
 
-    Hours that a stream has left behind are neither listed nor read, so they cost nothing and may be removed.
+    The folders of hours that a stream has left behind are never opened again, and may be removed.
     """
 
     spark: SparkSession
