@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wakeline import limits, schemas
-from wakeline.functions.times import HOUR_S, period_index
+from wakeline.functions.times import HOUR_S
 from wakeline.operators import ingest
 from wakeline.schemas import REPORT_ID
 
 # The ``seq`` of the row that stands for a poll as a whole.
 WHOLE_POLL = -1
 
+_POLLS_PER_BLOCK = 16
 _SIGHTING = ("icao24", "second", "snapshot_time")
 _KEPT_MESSAGES = "seconds array<long>, kept_at array<long>"
 
@@ -45,15 +46,15 @@ def new_reports(
     rows = _vectors_and_polls(polls.dropDuplicates(["poll_id", "snapshot_time"]))
     rows = rows.withColumn("ts", F.unix_seconds("ts"))
     is_poll = F.col("seq") == WHOLE_POLL
-    # Python sees only what it compares. The rest passes as text, which pandas leaves as it is.
+    # Python sees only what it compares, and for a poll its id. The rest passes as text, which pandas leaves as it is.
     second = F.when(is_poll, F.col("batch_id")).otherwise(F.col("ts")).alias("second")
     clock = F.when(is_poll, F.timestamp_seconds("ts")).alias("clock")
     packed = rows.select("icao24", second, *schemas.ARRIVAL_ORDER, clock, F.to_json(F.struct("*")).alias("row"))
     sightings = _with_server_clock(packed.mapInArrow(_first_sightings, packed.schema), lateness_s)
 
-    by_hour = sightings.withColumn("hour", period_index(F.col("second"), HOUR_S)).groupBy("icao24", "hour")
+    block = F.floor(F.col("second") / F.when(is_poll, _POLLS_PER_BLOCK).otherwise(HOUR_S))
     keep_new = functools.partial(_keep_new, memory_s)
-    kept = by_hour.applyInPandasWithState(
+    kept = sightings.withColumn("block", block).groupBy("icao24", "block").applyInPandasWithState(
         keep_new, "row string", _KEPT_MESSAGES, "append", GroupStateTimeout.EventTimeTimeout
     )
     unpacked = kept.select(F.inline(F.array(F.from_json("row", rows.schema))))
