@@ -37,6 +37,13 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def few_state_stores(spark):
+    """A stream commits a state store per shuffle partition in every micro-batch, which dominates small tests."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 @pytest.fixture(params=["small", "huge"])
 def either_size(request):
     """Run a test on both kinds of path."""

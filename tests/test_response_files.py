@@ -14,6 +14,8 @@ from wakeline.sources.lake import read_reports
 from wakeline.sources.tables import NoInputError
 from wakeline.streaming import collector
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 
 def body(second, *states):
     return json.dumps({"time": T0 + second, "states": states}, indent=1, ensure_ascii=False).encode()

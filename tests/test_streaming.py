@@ -38,6 +38,8 @@ from wakeline.streaming import (
 from wakeline.streaming.replay import as_parquet, replay
 from wakeline.streaming.tables import BatchTable, HourlyTable, compact_history
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 SPOILED = b"deliberately corrupted, so that reading it would fail"
 STATED = [name for name in dir(live) if name in QUERIES and hasattr(live_sql, name.upper())]
 
