@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, prose, rows_of
 from tests.support import assert_same_rows, run_sql
-from wakeline.llm import queries, queries_sql
+from wakeline.llm import near_duplicates, queries, queries_sql
+from wakeline.llm.arrays import mix
+from wakeline.llm.bitmaps import BitmapScreen, parity_bitmap
 from wakeline.llm.components import connected_components
 from wakeline.llm.divide_skip import divide_skip, inverted_lists
 from wakeline.llm.near_duplicates import Jaccard, drop_near_duplicates, find_near_duplicates
@@ -37,6 +39,50 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_overlap(sets, threshold)
     assert list(found) == [n for n, other in enumerate(sets[:-1]) if len(other & sets[-1]) >= threshold + n % 2]
 
 
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 150)), min_size=1, max_size=20), st.integers(1, 100))
+def test_bitmaps_of_any_widths_rule_out_no_linked_set(spans, percent):
+    sets = [set(range(start, start + size)) for start, size in spans]
+    bitmaps = [parity_bitmap(mix(np.array(sorted(one), np.uint64))) for one in sets]
+    screen = BitmapScreen(bitmaps, np.array([len(one) for one in sets]), percent)
+    linked = {n for n, other in enumerate(sets) if 100 * len(other & sets[0]) >= percent * len(other | sets[0])}
+    assert linked <= set(screen.candidates(bitmaps[0], len(sets[0])))
+
+
+def template_pages(count):
+    """Pages of 300 words that differ in 20 slots of four choices, and the choices of each."""
+    choices, page = np.random.default_rng(0).integers(4, size=(count, 20)), [f"w{place}" for place in range(300)]
+    pages = []
+    for chosen in choices:
+        page[7::15] = (f"slot{slot}is{choice}" for slot, choice in enumerate(chosen))
+        pages.append(" ".join(page))
+    return pages, choices
+
+
+@pytest.fixture
+def texts_sent(monkeypatch):
+    """How many texts travel to the indexes in each pass."""
+    counts, search = [], near_duplicates._search
+
+    def counted(placed, *others):
+        counts.append(placed.count())
+        return search(placed, *others)
+
+    monkeypatch.setattr(near_duplicates, "_search", counted)
+    return counts
+
+
+def test_pages_of_one_template_keep_all_links_while_few_texts_make_visits(spark, texts_sent):
+    pages, choices = template_pages(2000)
+    roots = np.arange(len(pages))
+    # A slot lies in 4 of a page's 297 shingles, so pages are 85 per cent alike if at most six slots differ.
+    for a, b in zip(*np.nonzero((choices[:, None] != choices).sum(axis=2) <= 6), strict=True):
+        roots[roots == max(roots[a], roots[b])] = min(roots[a], roots[b])
+    found = find_near_duplicates(documents(spark, pages), Jaccard(4, 85))
+    assert rows_of(found, *RESULT) == [(number, 297, root) for number, root in enumerate(roots)]
+    assert len(set(roots)) < len(pages) - 30
+    assert 0 < sum(texts_sent[1:]) < len(pages) / 2
+
+
 def test_the_sample_corpus_gives_the_groups_of_plain_sql(spark, data_root):
     folder = str(data_root / "sf0.01")
     assert_same_rows(queries.near_duplicate_groups(spark, folder), run_sql(queries_sql.NEAR_DUPLICATE_GROUPS, folder))

@@ -8,9 +8,12 @@ brings the documents that could be linked to the same index:
    filter), which rules out most documents. Each shingle that the rest share sends its documents to the *shard*
    of the first of them. Most shingles of a group agree on that, so a text travels about once.
 3. A large shard is dealt into *blocks* that all get its most central document, the pivot. Documents that reach
-   the pivot are one group already. The others, the strays, visit every other block that could hold a partner.
+   the pivot are one group already. The others are strays, such as the pages of one template.
+4. Strays are screened against their shard by small ``bitmaps``, which travel in place of the texts. A stray's
+   text visits only the blocks in which a candidate is left, and only those candidates are indexed for it.
 
-No pair is skipped unless it cannot be linked or is connected anyway.
+No pair is skipped unless it cannot be linked or is connected anyway. The screen is the one step that grows with
+a shard's strays times its members: a few machine words a pair, in tiles of bounded size.
 """
 
 import math
@@ -27,16 +30,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import GOLDEN, mix, offsets_of, run_heads, run_offsets, to_lists
+from wakeline.llm.bitmaps import BitmapScreen, parity_bitmap
 from wakeline.llm.columns import id_and_text
 from wakeline.llm.components import connected_components
 from wakeline.llm.divide_skip import divide_skip, inverted_lists
 from wakeline.llm.keys import SKEW_SAMPLE, KeyTable, frequent_keys, whole_groups
-from wakeline.llm.stages import checkpoint, lookup, without_ids
+from wakeline.llm.stages import checkpoint, lookup, shuffle_partitions, without_ids
 from wakeline.llm.texts import Texts, chunks
 from wakeline.operators.joins import broadcast_if_small
 
-# A document weighs its shingles, but at least this many, when blocks are filled.
-_LEAST_WEIGHT = 8192
+# A document weighs its shingles, but at least this many, when blocks are filled, and when tiles of bitmaps are.
+_LEAST_WEIGHT, _LEAST_BITMAP_WEIGHT = 8192, 512
 _LENGTH_CLASSES = 64
 _SURPLUS_DIVISOR = 2000
 
@@ -96,7 +100,7 @@ def find_near_duplicates(docs: DataFrame, jaccard: Jaccard = Jaccard(), block_do
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with too few words has them all
     as its one shingle. Rows without a word or without an id are linked with nothing. Rows that share an id each
     get a result, and pass links on as one document. All shingles of a text count, however long it is.
-    ``block_docs`` bounds an index; results do not depend on it.
+    ``block_docs`` bounds an index, and its square a tile of bitmaps; results do not depend on it.
     """
     texts = id_and_text(docs)
     sets = checkpoint(_describe_sets(texts, jaccard, _frequent_shingles(texts, jaccard)))
@@ -105,13 +109,7 @@ def find_near_duplicates(docs: DataFrame, jaccard: Jaccard = Jaccard(), block_do
 
     members = checkpoint(_shard_members(checkpoint(_shared_entries(distinct, jaccard)), jaccard))
     residents = checkpoint(_search(_deal_blocks(members, block_docs), texts, jaccard))
-    links = residents.select("doc_id", "root")
-    strays = residents.where(~F.col("reaches_pivot"))
-    if not strays.isEmpty():
-        visits = checkpoint(_plan_visits(strays, residents, block_docs))
-        links = links.unionByName(_search(_with_hosts(visits, residents), texts, jaccard).select("doc_id", "root"))
-
-    roots = connected_components(links).withColumnRenamed("node", "doc_id")
+    roots = _connect(residents, texts, jaccard, block_docs).withColumnRenamed("node", "doc_id")
     groups = distinct.join(roots, "doc_id", "left").select("digest", F.coalesce("root", "doc_id").alias("root"))
     return lookup(sets.drop("prefix"), groups, "digest").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
@@ -181,7 +179,7 @@ def _shared_entries(distinct: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 
 def _shard_members(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Which documents go to which shard, with the largest partner that each could have there.
+    """Which documents go to which shard.
 
     Of two linked sets, the smaller one reaches its own size. A shingle without such a set is dropped, as is a set
     that is too large or too small for all of them. A document also skips the shards that it has the fewest shingles
@@ -197,18 +195,18 @@ def _shard_members(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
     )
     useful = entries.where((F.col("holders") > 1) & (reach >= F.col("least_size")) & (size <= F.col("most_reach")))
     members = useful.groupBy("shard", "doc_id", "size").agg(
-        F.max(reach).alias("reach"), (F.sum("holders") / size).alias("centrality"), F.count("*").alias("n_shingles")
+        (F.sum("holders") / size).alias("centrality"), F.count("*").alias("n_shingles")
     )
     skipped = F.sum("n_shingles").over(Window.partitionBy("doc_id", "size").orderBy("n_shingles", "shard"))
     return members.withColumn("skipped", skipped).where(2 * F.col("skipped") >= jaccard.shared_in_prefix(size))
 
 
-def _parts_needed(block_docs: int) -> Column:
-    return F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / (block_docs * _LEAST_WEIGHT)).alias("parts")
+def _parts_needed(part_docs: int, least_weight: int = _LEAST_WEIGHT) -> Column:
+    return F.ceil(F.sum(F.greatest("size", F.lit(least_weight))) / (part_docs * least_weight)).alias("parts")
 
 
-def _part() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+def _part(*salts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", *salts), F.coalesce("parts", F.lit(1)))
 
 
 def _deal_blocks(members: DataFrame, block_docs: int) -> DataFrame:
@@ -221,51 +219,132 @@ def _deal_blocks(members: DataFrame, block_docs: int) -> DataFrame:
         F.explode(blocks).alias("block"),
         F.lit(0).cast("long").alias("wave"),
         "doc_id",
-        "size",
-        "reach",
         F.col("doc_id").alias("root"),
         is_pivot.alias("is_pivot"),
         F.lit(False).alias("is_visitor"),
     )
 
 
-def _plan_visits(strays: DataFrame, residents: DataFrame, block_docs: int) -> DataFrame:
-    """Each stray once for every other block whose sizes allow a link. They arrive in waves of a block's size."""
-    waves = strays.groupBy("shard").agg(_parts_needed(block_docs))
-    hosts = residents.where(~F.col("is_pivot")).groupBy("shard", F.col("block").alias("host"))
-    hosts = hosts.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
-    hosts = hosts.join(waves, "shard").withColumn("wave", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    visits = lookup(strays, waves, "shard").withColumn("wave", _part()).join(hosts.drop("parts"), ["shard", "wave"])
-    possible = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-    visits = visits.where(possible & (F.col("host") != F.col("block")))
-    return visits.withColumns({"block": F.col("host"), "is_visitor": F.lit(True)}).select(residents.columns)
+def _connect(residents: DataFrame, texts: DataFrame, jaccard: Jaccard, block_docs: int) -> DataFrame:
+    """The components (``node``, ``root``) of the links within blocks and of those that strays have across them.
 
+    Strays first try one candidate each. That joins a crowd of near copies without meeting all its pairs, and
+    leaves for the second turn only the candidates that are still in another component.
+    """
+    roots = connected_components(residents.select("doc_id", "root"))
+    dealt = residents.where(F.col("bitmap").isNotNull()).drop("root")
+    if dealt.isEmpty():
+        return roots
+    for all_candidates in (False, True):
+        members = _with_components(dealt, roots)
+        meetings = checkpoint(_screen(_deal_tiles(members, block_docs**2), jaccard, all_candidates))
+        if meetings.isEmpty():
+            break
+        found = _search(_plan_visits(meetings, block_docs), texts, jaccard)
+        roots = connected_components(roots.union(found.select("doc_id", "root")))
+    return roots
+
+
+def _with_components(dealt: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of large shards with their ``root`` so far. Pivots have met everyone, and are left out."""
+    rooted = dealt.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
+    pivots = rooted.where("is_pivot").select("shard", F.col("root").alias("pivot_root")).distinct()
+    members = lookup(rooted.where(~F.col("is_pivot")), pivots, "shard")
+    is_stray = (F.col("root") != F.col("pivot_root")).alias("is_stray")
+    return checkpoint(members.select("shard", "block", "doc_id", "size", "root", "bitmap", is_stray))
+
+
+def _deal_tiles(members: DataFrame, tile_docs: int) -> DataFrame:
+    """Tiles (shard, tile, wave), in each of which a wave of strays meets some blocks of their shard."""
+    parts = _parts_needed(tile_docs, _LEAST_BITMAP_WEIGHT)
+    strays = members.where("is_stray")
+    grid = members.groupBy("shard").agg(parts.alias("tile"))
+    grid = checkpoint(grid.join(strays.groupBy("shard").agg(parts.alias("wave")), "shard"))
+
+    def deal(rows: DataFrame, one_of: str, each_of: str, is_visitor: bool) -> DataFrame:
+        rows = lookup(rows, grid, "shard").withColumn(each_of, F.explode(F.sequence(F.lit(0), F.col(each_of) - 1)))
+        return rows.withColumns({one_of: F.col("block") % F.col(one_of), "is_visitor": F.lit(is_visitor)})
+
+    return deal(members, "tile", "wave", False).unionByName(deal(strays, "wave", "tile", True))
+
+
+def _screen(tiles: DataFrame, jaccard: Jaccard, all_candidates: bool) -> DataFrame:
+    """Who must meet in which block: the candidates that live there, and the strays that visit them."""
+    keys = ["shard", "tile", "wave"]
+    schema = tiles.select("shard", "block", "doc_id", "size", "root", "is_visitor").schema.toNullable()
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(chunks(batches, "bitmap"), keys):
+            for start, end in pairwise(run_offsets(*(batch[key].to_numpy() for key in keys))):
+                rows, blocks = _screen_tile(batch[start:end], jaccard, all_candidates)
+                yield batch.select(schema.names).take(start + rows).set_column(1, "block", pa.array(blocks))
 
-def _with_hosts(visits: DataFrame, residents: DataFrame) -> DataFrame:
-    visited = visits.select("shard", "block", "wave").distinct()
-    return visits.unionByName(residents.drop("wave").join(visited, ["shard", "block"])).drop("reaches_pivot")
+    # Tiles are small for the work they hold, so their partitions must not be merged by size.
+    in_order = tiles.repartition(shuffle_partitions(tiles), *keys).sortWithinPartitions(*keys, "is_visitor", "doc_id")
+    return in_order.mapInArrow(screen, schema).distinct()
+
+
+def _screen_tile(tile: pa.RecordBatch, jaccard: Jaccard, all_candidates: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a tile, whose hosts come first and in order of id, and the blocks to which they must go."""
+    ids, blocks, sizes, roots, is_stray, is_visitor = (
+        np.array(tile[name]) for name in ("doc_id", "block", "size", "root", "is_stray", "is_visitor")
+    )
+    bitmaps, n_hosts = tile["bitmap"].to_pylist(), np.count_nonzero(~is_visitor)
+    screen, wanted = BitmapScreen(bitmaps[:n_hosts], sizes, jaccard.percent), np.zeros(len(tile), bool)
+    visitors, visited = [], []
+    for stray in range(n_hosts, len(tile)):
+        hosts = screen.candidates(bitmaps[stray], sizes[stray])
+        apart = (roots[hosts] != roots[stray]) & (blocks[hosts] != blocks[stray])
+        # Of two strays, the one with the larger id makes the visit.
+        if len(hosts := hosts[apart & (~is_stray[hosts] | (ids[hosts] < ids[stray]))]):
+            hosts = hosts if all_candidates else hosts.min(keepdims=True)
+            wanted[hosts] = True
+            visited.append(np.unique(blocks[hosts]))
+            visitors.append(np.full(len(visited[-1]), stray))
+    return np.concatenate([np.flatnonzero(wanted), *visitors]), np.concatenate([blocks[wanted], *visited])
+
+
+def _plan_visits(meetings: DataFrame, block_docs: int) -> DataFrame:
+    """Let the visitors of each block arrive in waves of a block's size, each of which finds all its hosts."""
+    waves = meetings.where("is_visitor").groupBy("shard", "block").agg(_parts_needed(block_docs))
+    own_waves = F.when(F.col("is_visitor"), F.array(_part("block"))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    return lookup(meetings, waves, "shard", "block").select(
+        "shard",
+        "block",
+        F.explode(own_waves).alias("wave"),
+        "doc_id",
+        "root",
+        F.lit(False).alias("is_pivot"),
+        "is_visitor",
+    )
 
 
 def _search(placed: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Search every block. Each row's ``root`` becomes the smallest one that it reaches there."""
+    """Search every block. Each row's ``root`` becomes the smallest one that it reaches there.
+
+    Rows also get the ``size`` of their set, and in a block with a pivot its ``bitmap``.
+    """
     keys = ["shard", "block", "wave"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(chunks(batches), keys):
             sets = [shingles for chunk in chunks([batch]) for shingles in jaccard.sets(chunk["text"])]
             roots, pivots, visitors = (np.array(batch[name]) for name in ("root", "is_pivot", "is_visitor"))
-            reaches_pivot = np.ones(len(batch), bool)
+            bitmaps: list[bytes | None] = [None] * len(batch)
             for start, end in pairwise(run_offsets(*(batch[key].to_numpy() for key in keys))):
                 block = slice(start, end)
                 _link_block(sets[block], roots[block], int(visitors[block].sum()), jaccard)
                 if pivots[block].any():
-                    reaches_pivot[block] = roots[block] == roots[start + pivots[block].argmax()]
+                    bitmaps[block] = map(parity_bitmap, sets[block])
             columns = {name: batch[name] for name in batch.schema.names if name != "text"}
-            yield pa.record_batch(columns | {"root": roots, "reaches_pivot": reaches_pivot})
+            found = {"root": roots, "size": list(map(len, sets)), "bitmap": pa.array(bitmaps, pa.binary())}
+            yield pa.record_batch(columns | found)
 
     blocks = texts.join(broadcast_if_small(checkpoint(placed)), "doc_id")
     blocks = blocks.repartition(*keys).sortWithinPartitions(*keys, "is_visitor", "doc_id")
-    return blocks.mapInArrow(search, blocks.drop("text").withColumn("reaches_pivot", F.lit(True)).schema.toNullable())
+    schema = blocks.drop("text").schema.toNullable().add("size", "long").add("bitmap", "binary")
+    return blocks.mapInArrow(search, schema)
 
 
 def _link_block(sets: list[np.ndarray], roots: np.ndarray, n_visitors: int, jaccard: Jaccard) -> None:
