@@ -5,9 +5,12 @@ import math
 import random
 import re
 from collections import defaultdict
+from string import ascii_lowercase
+
+import pytest
 
 from tests.llm.corpus import documents, prose, rows_of
-from wakeline.llm import queries
+from wakeline.llm import personal_data, queries
 from wakeline.llm.personal_data import TERM, DisclosureRules, sanitise
 
 
@@ -123,6 +126,51 @@ def test_term_spans_equal_a_plain_computation_of_disclosure(spark):
     assert {replacement[-1] for spans in terms for *_, replacement in spans} == {"*", "]"}
 
 
+def address_lists(n_people, gaps):
+    """Twenty lists, each of about half the people. A share ``gaps`` of the entries lacks the name."""
+    rng = random.Random(2)
+    people = [("".join(rng.choices(ascii_lowercase, k=7)), f"10.0.{n // 256}.{n % 256}") for n in range(n_people)]
+    listed = [[person for person in people if rng.random() < 0.5] for _ in range(20)]
+    return [", ".join(ip if rng.random() < gaps else f"{name} {ip}" for name, ip in some) for some in listed]
+
+
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The number of rows of every intermediate table."""
+    counts, checkpoint = [], personal_data.checkpoint
+
+    def counted(rows):
+        written = checkpoint(rows)
+        counts.append(written.count())
+        return written
+
+    monkeypatch.setattr(personal_data, "checkpoint", counted)
+    return counts
+
+
+def test_overlapping_address_lists_write_a_few_rows_for_each_entry(spark, rows_written):
+    texts = address_lists(1000, gaps=0)
+    found = rows_of(sanitise(documents(spark, texts)), "text")
+    assert not any(re.search("[a-z]{4}|[0-9]", text) for (text,) in found)
+    assert max(rows_written) < 5 * sum(len(text.split(",")) for text in texts)
+
+
+def test_lists_with_gaps_that_are_split_over_tasks_equal_the_plain_computation(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "_ENTITIES_PER_TASK", 8)
+    texts = address_lists(100, gaps=0.15) + [prose(seed, 5).replace("é", "e") for seed in range(100)]
+    texts += [" ".join(re.findall("[a-z]+", text)) for text in texts[:6]]
+    found = sanitise(documents(spark, texts)).toArrow().sort_by("doc_id")["spans"].to_pylist()
+    terms = [[(s["start"], s["end"], s["replacement"]) for s in spans if s["kind"] == TERM] for spans in found]
+    assert terms == list(plain_term_spans(texts))
+    assert 0 < len(terms[0]) < len(re.findall("[a-z]+", texts[0]))
+
+
+@pytest.mark.parametrize("share", [0, 1.1])
+def test_a_threshold_that_is_no_share_is_refused(share):
+    with pytest.raises(ValueError, match="share"):
+        DisclosureRules(max_disclosure=share)
+
+
 def test_copying_a_document_redacts_nothing_more(spark):
     texts = ["Marzipanek wrote from 10.0.0.1"] * 30 + [prose(seed, 10) for seed in range(100)]
     found = rows_of(sanitise(documents(spark, texts)), "doc_id", "text")

@@ -9,6 +9,11 @@ of an entity's information that it gives away:
 
 Probabilities are counts of distinct texts over the whole corpus, since a copy is no further evidence. A term at or
 above the threshold is generalised to its first letters if those stay below it, and removed otherwise.
+
+A directory holds thousands of names and addresses, so their pairs are not listed. Terms that are in the same
+documents are judged as one, and so are such entities. A term in the very documents of an entity needs no pair at
+all. For the rest, sketches of both sets of documents bound how often the two can meet, and only pairs that may
+reach the threshold are written and counted. None of this changes a result.
 """
 
 from collections.abc import Callable
@@ -19,10 +24,13 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.columns import valid_text
 from wakeline.llm.stages import checkpoint, listed_in, lookup
+from wakeline.operators.joins import salted_join
 
 TERM = "term"
 _LETTERS, _NOT_LETTERS = r"\p{L}+", r"\P{L}+"
 _STEM_LETTERS = 3
+_SKETCH_WORDS, _WORD_BITS = 4, 64
+_ENTITIES_PER_TASK = 1024
 _OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
@@ -78,6 +86,16 @@ class DisclosureRules:
     min_documents: int = 2
     everywhere: bool = False
 
+    def __post_init__(self) -> None:
+        if not 0 < self.max_disclosure <= 1:
+            raise ValueError(f"Disclosure is a share, so its threshold must be above 0 and at most 1: {self}")
+
+    def discloses(self, n_texts: int, n_both: Column, n_entity: Column) -> Column:
+        """Whether a term that ``n_term`` texts hold reveals an entity, given how many hold that one and both."""
+        information = F.log((n_texts + 1) / n_entity)
+        mutual_information = information + F.log(n_both / F.col("n_term"))
+        return (n_both >= self.min_documents) & (mutual_information >= self.max_disclosure * information)
+
 
 def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
     """For every row: ``doc_id``, ``spans`` and the sanitised ``text``.
@@ -117,23 +135,15 @@ def _replace(texts: DataFrame, replacements: DataFrame) -> DataFrame:
 def _revealing_terms(texts: DataFrame, mentioning: DataFrame, rules: DisclosureRules) -> DataFrame:
     """A row (owner, term, replacement) for each revealing term that is to be replaced in a document."""
     words, n_texts = _count_words(texts)
-
-    def discloses(n_both: Column) -> Column:
-        information = F.log((n_texts + 1) / F.col("n_entity"))
-        mutual_information = information + F.log(n_both / F.col("n_term"))
-        return (n_both >= rules.min_documents) & (mutual_information >= rules.max_disclosure * information)
-
-    entities = _recurring_entities(mentioning, rules)
+    entity_sets, entities = _recurring_entities(mentioning, rules)
     wanted = mentioning.select(_owner(), "text").distinct().join(entities, "owner", "left_semi")
-    terms = _recurring_terms(words, wanted, rules)
-    # A term that would stay below the threshold even if every document of the entity held it needs no pair.
-    pairs = checkpoint(terms.join(entities, "owner").where(discloses(F.col("n_entity"))))
-    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both"))
-    risky = checkpoint(together.where(discloses(F.col("n_both"))).select("entity", "term"))
+    terms = _suspect_terms(words, wanted, entity_sets, n_texts, rules)
+    revealing = _revealing_groups(terms.where(~F.col("has_twin")), entities, n_texts, rules)
+    flagged = terms.where("has_twin").unionByName(terms.join(revealing, revealing.columns, "left_semi"))
     if rules.everywhere:
-        pairs = _with_stems(texts.select(_owner(), F.explode(_terms(F.col("text"))).alias("term")))
-        risky = checkpoint(risky.select("term").distinct())
-    flagged = listed_in(pairs, risky).select("owner", "term").distinct()
+        held = _with_stems(texts.select(_owner(), F.explode(_terms(F.col("text"))).alias("term")))
+        flagged = listed_in(held, checkpoint(flagged.select("term").distinct())).distinct()
+    flagged = flagged.select("owner", "term")
 
     is_stem = F.col("term").endswith("*")
     stem_is_risky = F.max(is_stem).over(Window.partitionBy("owner", _stem(F.col("term"))))
@@ -141,18 +151,45 @@ def _revealing_terms(texts: DataFrame, mentioning: DataFrame, rules: DisclosureR
     return flagged.withColumn("replacement", general.otherwise("[REMOVED]")).where(~is_stem)
 
 
-def _recurring_entities(mentioning: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """A row (owner, entity, n_entity) for each document and each of its entities that enough documents mention.
+def _revealing_groups(terms: DataFrame, entities: DataFrame, n_texts: int, rules: DisclosureRules) -> DataFrame:
+    """A row (owner, group) wherever a group of terms reveals an entity of that document."""
+    n_entity, n_owners, ours, theirs = map(F.col, ("n_entity", "n_owners", "sketch", "entity_sketch"))
+    most_meetings = F.least(n_owners - _bits_only_in(ours, theirs), n_entity - _bits_only_in(theirs, ours))
+    groups = terms.select("owner", "group", "n_term", n_owners, ours).distinct()
+    pairs = salted_join(groups, entities, ["owner"], _ENTITIES_PER_TASK)
+    pair = ["entity", "group", "n_entity", "n_term"]
+    pairs = checkpoint(pairs.where(rules.discloses(n_texts, most_meetings, n_entity)).select("owner", *pair))
+    together = pairs.groupBy(*pair).agg(F.count("*").alias("n_both"))
+    risky = checkpoint(together.where(rules.discloses(n_texts, F.col("n_both"), n_entity)).select("entity", "group"))
+    return listed_in(pairs, risky).select("owner", "group").distinct()
+
+
+def _document_sets(rows: DataFrame, key: str) -> DataFrame:
+    """From distinct rows (owner, key), each key's set of documents: ``n_owners``, a ``digest`` and a ``sketch``.
 
-    Entities with the very same documents have the same revealing terms, so one stands for all. Otherwise a copied
-    directory would pair each of its names with each of its addresses.
+    Every document sets one bit of the sketch. So a bit that another set lacks proves that it lacks a document.
     """
-    mentions = mentioning.select(_owner(), F.explode("mentions.entity").alias("entity")).distinct()
-    owners = F.bit_xor(F.xxhash64("owner")).alias("owners")
-    counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), owners)
-    recurring = counts.where(F.col("n_entity") >= rules.min_documents)
-    chosen = recurring.groupBy("n_entity", "owners").agg(F.min("entity").alias("entity")).drop("owners")
-    return checkpoint(lookup(mentions, chosen, "entity").where(F.col("n_entity").isNotNull()))
+    lot = F.xxhash64("owner")
+    word = F.pmod(F.shiftright(lot, _WORD_BITS // 2), _SKETCH_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(lot, _WORD_BITS).cast("int"))
+    sketch = F.array(*(F.bit_or(F.when(word == place, bit).otherwise(0)) for place in range(_SKETCH_WORDS)))
+    return rows.groupBy(key).agg(F.count("*").alias("n_owners"), F.bit_xor(lot).alias("digest"), sketch.alias("sketch"))
+
+
+def _bits_only_in(sketch: Column, other: Column) -> Column:
+    return sum(F.bit_count(sketch[place].bitwiseAND(F.bitwise_not(other[place]))) for place in range(_SKETCH_WORDS))
+
+
+def _recurring_entities(mentioning: DataFrame, rules: DisclosureRules) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets of documents of the entities that recur, and a row for each document of such a set.
+
+    Entities with the very same documents have the same revealing terms, so the first stands for all.
+    """
+    mentions = checkpoint(mentioning.select(_owner(), F.explode("mentions.entity").alias("entity")).distinct())
+    recurring = _document_sets(mentions, "entity").where(F.col("n_owners") >= rules.min_documents)
+    sets = checkpoint(recurring.groupBy("n_owners", "digest", "sketch").agg(F.min("entity").alias("entity")))
+    chosen = sets.select("entity", F.col("n_owners").alias("n_entity"), F.col("sketch").alias("entity_sketch"))
+    return sets, checkpoint(lookup(mentions, chosen, "entity").where(F.col("n_entity").isNotNull()))
 
 
 def _count_words(texts: DataFrame) -> tuple[DataFrame, int]:
@@ -163,13 +200,29 @@ def _count_words(texts: DataFrame) -> tuple[DataFrame, int]:
     return counts.where(F.col("term") != ""), n_texts
 
 
-def _recurring_terms(words: DataFrame, wanted: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """A row (owner, term, n_term) for each word or stem of the ``wanted`` texts that enough of all texts hold."""
-    term = F.explode(_terms(F.col("text"))).alias("term")
+def _suspect_terms(
+    words: DataFrame, wanted: DataFrame, entity_sets: DataFrame, n_texts: int, rules: DisclosureRules
+) -> DataFrame:
+    """A row for each ``wanted`` text and each of its words and stems that could reveal an entity.
+
+    A term tells most about a twin, an entity that is in just the same wanted texts. If it would not reveal even
+    that, it reveals none, and if it ``has_twin``, it is revealing in them all. The terms of a ``group`` have the same
+    documents and counts.
+    """
+    term, n_owners = F.explode(_terms(F.col("text"))).alias("term"), F.col("n_owners")
     # A stem is in at least as many documents as its commonest word, so this errs on the side of removing.
     counts = words.union(words.groupBy(_stem(F.col("term"))).agg(F.max("n_term")))
     held = checkpoint(_with_stems(wanted.select("owner", term)).distinct())
-    return lookup(held, counts, "term").where(F.col("n_term") >= rules.min_documents)
+    suspects = _document_sets(held, "term").join(counts, "term").where(rules.discloses(n_texts, n_owners, n_owners))
+    suspects = suspects.join(entity_sets.drop("sketch"), ["n_owners", "digest"], "left").select(
+        "term",
+        "n_term",
+        n_owners,
+        "sketch",
+        F.xxhash64("digest", n_owners, "n_term").alias("group"),
+        F.col("entity").isNotNull().alias("has_twin"),
+    )
+    return checkpoint(lookup(held, checkpoint(suspects), "term").where(F.col("n_term").isNotNull()))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
