@@ -129,3 +129,10 @@ def test_odd_rows(spark, labeller):
     expected = [(1, 0), (2, 0), (3, 10), (3, 10), (None, 5000 * (len(FIRST) + 1) - 1)]
     assert rows_of(found, "page_id", "n_chars") == expected
     assert main_text.extract_main_text(spark.createDataFrame([], PAGES), labeller).isEmpty()
+
+
+@pytest.mark.parametrize("bias, text", [(0, ""), (0.001, "On the fence")])
+def test_a_block_on_which_the_labeller_is_undecided_is_left_out(bias, text):
+    undecided = SequenceLabeller.random(main_text.VECTOR_SIZE, hidden=4)
+    undecided.weights["output"][:], undecided.weights["output_bias"][:] = 0, bias
+    assert main_text.main_texts(["<p>On the fence</p>"], undecided) == [text]
