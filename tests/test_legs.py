@@ -1,8 +1,9 @@
-"""Flight legs on cases worked out by hand."""
+"""Flight legs and routes on cases worked out by hand."""
 
 from tests.builders import at, frame, report
 from tests.support import records
 from wakeline.operators.legs import flight_legs
+from wakeline.operators.routes import ROUTE, route_traffic
 
 HOME, AWAY, FIELD = {"lon": 20.0, "lat": 10.0}, {"lon": -0.5, "lat": 45.0}, {"lon": 100.0, "lat": 0.0}
 HOME_CELL, AWAY_CELL, NOWHERE = (1280, 640), (-32, 2880), (None, None)
@@ -34,3 +35,19 @@ def test_movements_pair_up_unless_the_aircraft_fell_silent_in_between(spark, eit
         ("twice", at(0), None, None, *HOME_CELL, *NOWHERE),
         ("twice", at(1000), at(1200), 200, *NOWHERE, *HOME_CELL),
     ]
+
+
+def test_routes_have_a_direction_and_count_legs_with_an_unseen_end(spark, either_size):
+    def leg(icao24, start, duration, origin, destination):
+        return icao24, at(start), duration and at(start + duration), duration, *origin, *destination
+
+    rows = [leg(f"plane{number % 3}", number, 600 + 10 * number, HOME_CELL, AWAY_CELL) for number in range(100)]
+    rows += [leg("back", 5, 700, AWAY_CELL, HOME_CELL)] + [leg("lost", 7, None, HOME_CELL, NOWHERE)] * 2
+    cells = ", ".join(f"{name} long" for name in ROUTE)
+    schema = f"icao24 string, takeoff_ts timestamp, landing_ts timestamp, duration_s long, {cells}"
+    found = records(route_traffic(spark.createDataFrame(rows, schema)), "n_legs")
+    assert [tuple(route.values()) for route in found] == [
+        (*AWAY_CELL, *HOME_CELL, 1, 1, at(5), at(705), 1, 700, 700, 700),
+        (*HOME_CELL, *NOWHERE, 2, 1, at(7), at(7), 0, None, None, None),
+        (*HOME_CELL, *AWAY_CELL, 100, 3, at(0), at(1689), 100, 847.5, 1095, 1342.5),
+    ]

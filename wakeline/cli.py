@@ -63,6 +63,7 @@ JOBS: dict[str, Callable] = {
     "count-aircraft": profile.count_aircraft,
     "track": profile.export_track,
     "legs": profile.find_legs,
+    "routes": profile.find_routes,
     "clean": preprocess.clean_stage,
     "segment": preprocess.segment_stage,
     "resample": preprocess.resample_stage,

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import limits, schemas
-from wakeline.operators import legs, profile, sketches, statistics
+from wakeline.operators import legs, profile, routes, sketches, statistics
 from wakeline.operators.distributions import Distribution
 from wakeline.operators.quantiles import QUARTILES
 from wakeline.operators.segments import gaps_and_segment_lengths
 from wakeline.operators.tracks import aircraft_track
 from wakeline.sources import files
 from wakeline.sources.lake import read_reports
-from wakeline.sources.tables import store
+from wakeline.sources.tables import read_table, store
 from wakeline.workspace import materialize, materialize_counted, run_together, scratch_space
 
 LENGTH_BINS = 50
@@ -94,3 +94,10 @@ def find_legs(spark: SparkSession, lake: str, output: str, max_silence_s: int =
     files.require_apart(spark, lake, output)
     with scratch_space(spark):
         return store(legs.flight_legs(read_reports(spark, lake), max_silence_s), output)
+
+
+def find_routes(spark: SparkSession, flights: str, output: str) -> DataFrame:
+    """Store the traffic and the usual flight time between each two airfields, from a stored table of flights."""
+    files.require_apart(spark, flights, output)
+    with scratch_space(spark):
+        return store(routes.route_traffic(read_table(spark, flights)), output)

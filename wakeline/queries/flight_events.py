@@ -61,3 +61,10 @@ def discover_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flights from take-off to landing, with their origin and destination airfields."""
     return profile.find_legs(spark, inputs.path(data_dir, "reports"), new_folder(spark, "legs"))
+
+
+def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the flights, and from them the traffic and the usual flight time between each two airfields."""
+    flights = new_folder(spark, "legs")
+    profile.find_legs(spark, inputs.path(data_dir, "reports"), flights)
+    return profile.find_routes(spark, flights, new_folder(spark, "routes"))

@@ -129,3 +129,11 @@ FLIGHT_LEGS = f"""{_WITH_AIRFIELDS},
            origin[1] AS origin_lon_cell, origin[2] AS origin_lat_cell,
            destination[1] AS destination_lon_cell, destination[2] AS destination_lat_cell
     FROM movements QUALIFY lag(arrives) OVER ({TRACK}) IS NOT TRUE"""
+
+ROUTE_TRAFFIC = f"""
+    SELECT origin_lon_cell, origin_lat_cell, destination_lon_cell, destination_lat_cell,
+           count(*) AS n_legs, count(DISTINCT icao24) AS n_aircraft,
+           least(min(takeoff_ts), min(landing_ts)) AS first_ts, greatest(max(takeoff_ts), max(landing_ts)) AS last_ts,
+           count(duration_s) AS n_timed, quantile_cont(duration_s, 0.25) AS duration_q25_s,
+           quantile_cont(duration_s, 0.5) AS duration_q50_s, quantile_cont(duration_s, 0.75) AS duration_q75_s
+    FROM ({FLIGHT_LEGS}) GROUP BY ALL"""
