@@ -1,6 +1,7 @@
 import hashlib
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from wakeline.llm.clustering import KMeans, cluster_embeddings
 from wakeline.llm.orchard import Orchard
 
 POINTS = st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)), min_size=1, max_size=30).map(np.array)
+STORED = "cluster int, centroid array<long>"
 
 
 def embeddings(spark, rows, partitions=3):
@@ -75,6 +77,32 @@ def test_clusters_equal_plain_k_means_for_any_partitioning(spark):
         ]
 
 
+def test_rounds_that_go_on_from_stored_clusters_equal_one_longer_run(spark, tmp_path):
+    rng, settings = random.Random(2), KMeans(n_clusters=6, dimensions=2, rounds=1)
+    rows = [(number, [rng.gauss(0, 1), rng.gauss(0, 1)]) for number in range(150)]
+    cluster_embeddings(embeddings(spark, rows), settings).clusters.write.parquet(str(tmp_path / "clusters"))
+    found = cluster_embeddings(embeddings(spark, rows), settings, spark.read.parquet(str(tmp_path / "clusters")))
+    expected, centroids = by_measuring_every_distance(rows, replace(settings, rounds=2))
+    assert rows_of(found.assignments, "vec_id", "cluster", "distance") == expected
+    assert rows_of(found.clusters, "cluster", "centroid") == list(enumerate(centroids))
+
+
+def test_new_embeddings_are_sorted_into_stored_clusters_without_moving_them(spark):
+    stored = [(0, [0, 0]), (1, [4, 0]), (2, [90, 90])]
+    new = embeddings(spark, [(1, [2.0, 0.0]), (2, [3.0, 1.0]), (3, None)])
+    found = cluster_embeddings(new, KMeans(3, 2, rounds=0, scale=1), spark.createDataFrame(stored, STORED))
+    assert rows_of(found.assignments, "vec_id", "cluster", "distance") == [(1, 0, 4), (2, 1, 2)]
+    assert rows_of(found.clusters, "cluster", "centroid") == stored
+
+
+@pytest.mark.parametrize(
+    "stored", [[], [(1, [0])], [(0, [0]), (1, [1]), (2, [2])], [(0, None)], [(0, [0, 0])], [(0, [1 << 40])]]
+)
+def test_stored_centroids_that_do_not_fit_are_refused(spark, stored):
+    with pytest.raises(ValueError, match="stored centroids|smaller scale"):
+        cluster_embeddings(embeddings(spark, [(0, [0.0])]), KMeans(2, 1), spark.createDataFrame(stored, STORED))
+
+
 def test_the_sample_embeddings(spark, data_root):
     folder = str(data_root / "sf0.01")
     assert_same_rows(queries.embedding_clusters(spark, folder), run_sql(queries_sql.EMBEDDING_CLUSTERS, folder))

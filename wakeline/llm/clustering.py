@@ -63,16 +63,20 @@ class Clustering:
     inertia: int
 
 
-def cluster_embeddings(embeddings: DataFrame, settings: KMeans) -> Clustering:
+def cluster_embeddings(embeddings: DataFrame, settings: KMeans, start: DataFrame | None = None) -> Clustering:
     """Cluster the embeddings that have exactly the stated number of components, all of them finite.
 
     A vector goes to the nearest centroid, and on a tie to the one with the smaller number. A centroid moves to the
     mean of its vectors, rounded down, and stays where it is if it has none. With fewer vectors than clusters there is
     one centroid per vector, and none for an empty table. Raises ``ValueError`` if the components are so large that
     distances or sums would not fit 64 bits.
+
+    ``start`` may be the ``clusters`` of an earlier run with the same scale. The rounds then go on from its centroids,
+    which keep their numbers. With ``rounds=0`` that sorts new embeddings into the stored clusters.
     """
-    spark, vectors = embeddings.sparkSession, _quantised(embeddings, settings)
-    centroids = _first_centroids(vectors, settings)
+    stored = None if start is None else _stored_centroids(start, settings)
+    spark, vectors = embeddings.sparkSession, _quantised(embeddings, settings, stored)
+    centroids = _first_centroids(vectors, settings) if stored is None else stored
     assignments = small_table(spark, [], _ASSIGNMENT)
     if len(centroids):
         for _ in range(settings.rounds):
@@ -87,13 +91,15 @@ def cluster_embeddings(embeddings: DataFrame, settings: KMeans) -> Clustering:
     return Clustering(assignments, clusters, inertia)
 
 
-def _quantised(embeddings: DataFrame, settings: KMeans) -> DataFrame:
+def _quantised(embeddings: DataFrame, settings: KMeans, centroids: np.ndarray | None) -> DataFrame:
     """The usable rows as a written table of ``vec_id`` and an integer ``vector``, which all rounds read."""
     components = F.col("embedding").cast("array<double>")
     usable = (F.size(components) == settings.dimensions) & F.forall(components, lambda x: F.abs(x) < float("inf"))
     vector = F.transform(components, lambda x: F.floor(x * settings.scale))
     vectors = embeddings.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
     vectors, count, low, high = materialize_counted(vectors, F.min(F.array_min("vector")), F.max(F.array_max("vector")))
+    if count and centroids is not None:
+        low, high = min(low, int(centroids.min())), max(high, int(centroids.max()))
     if count and max(settings.dimensions * (high - low) ** 2, count * max(high, -low)) >= np.iinfo(np.int64).max:
         raise ValueError(f"Components from {low} to {high} are too large for exact distances; choose a smaller scale.")
     return vectors
@@ -105,6 +111,15 @@ def _first_centroids(vectors: DataFrame, settings: KMeans) -> np.ndarray:
     return np.array([row.vector for row in drawn], np.int64).reshape(-1, settings.dimensions)
 
 
+def _stored_centroids(clusters: DataFrame, settings: KMeans) -> np.ndarray:
+    rows = clusters.select("cluster", "centroid").orderBy("cluster").take(settings.n_clusters + 1)
+    if not 1 <= len(rows) <= settings.n_clusters or [number for number, _ in rows] != list(range(len(rows))):
+        raise ValueError(f"There must be 1 to {settings.n_clusters} stored centroids, numbered from 0 without a gap.")
+    if any(centroid is None or None in centroid or len(centroid) != settings.dimensions for _, centroid in rows):
+        raise ValueError(f"All stored centroids must have {settings.dimensions} components.")
+    return np.array([centroid for _, centroid in rows], np.int64)
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], orchard: Orchard
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Nearest]]:
