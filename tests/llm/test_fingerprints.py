@@ -13,6 +13,7 @@ from wakeline.llm import fingerprints, queries
 from wakeline.llm.prefix_hashes import BASES, PRIME_BITS, PRIMES, PrefixHasher
 
 TEXTS = st.lists(st.text("ab\0é\U0001f6e9", max_size=12), min_size=1, max_size=3)
+SEED = "doc_id long, start long, other_id long, other_start long"
 PAIR_OF_SPANS = "doc_id long, start long, end long, other_id long, other_start long, other_end long"
 
 
@@ -131,3 +132,25 @@ def test_odd_rows_and_an_empty_table(spark):
     assert (ids, sizes) == ((1, 2, 3, 3, None), (0, 0, 1, 1, 1))
     assert marks[0] == marks[1] != marks[2] == marks[3] == marks[4]
     assert fingerprints.fingerprint_documents(documents(spark, [])).isEmpty()
+
+
+def test_matches_across_documents_are_as_long_as_a_plain_comparison_finds(spark):
+    rng, passage = random.Random(3), prose(3, 3000)
+    cuts = [0, 1, 31, 32, 33, len(passage), *rng.sample(range(len(passage)), 20)]
+    texts = [passage, *("é" * number + passage[:cut] + "#" + passage[cut:] for number, cut in enumerate(cuts))]
+    seeds = {(0, 0, number + 1, number) for number in range(len(cuts))} | {(0, 5, 0, 5), (0, len(passage), 1, 0)}
+    seeds |= {(rng.randrange(9), rng.randrange(99), rng.randrange(9), rng.randrange(99)) for _ in range(100)}
+    expected = {(a, i, b, j): common_start(texts[a][i:], texts[b][j:]) for a, i, b, j in seeds}
+    expected |= dict.fromkeys([(0, -1, 1, 0), (0, 0, 50, 1), (0, 0, 99, 0), (None, 0, 1, 0), (0, None, 1, 0)])
+    expected[0, 0, 50, 0] = 0
+
+    docs = documents(spark, [*texts, (0, passage), (0, "~ a larger text"), (50, None), (None, passage)])
+    asked = spark.createDataFrame(list(expected) * 2, SEED).withColumns({"low": F.lit(7), "length": F.lit("x")})
+    found = rows_of(fingerprints.measure_matches(docs, asked), "*")
+    assert len(found) == len(expected)
+    assert {row[:4]: row[4] for row in found} == expected
+
+
+def test_no_seeds_give_no_matches(spark):
+    found = fingerprints.measure_matches(documents(spark, []), spark.createDataFrame([], SEED))
+    assert (found.count(), found.dtypes[-1]) == (0, ("length", "bigint"))

@@ -23,11 +23,13 @@ from wakeline.llm.columns import valid_text
 from wakeline.llm.prefix_hashes import PrefixHasher, PrefixHashes, longest_agreement
 from wakeline.llm.stages import checkpoint, lookup
 from wakeline.llm.texts import chunk_bounds, chunks
+from wakeline.operators.joins import broadcast_if_small
 
 RUNGS = np.array([*range(1, 8), *(step << doubling for doubling in range(29) for step in range(8, 16))])
 
 _SPAN = ("doc_id", "start", "end")
 _OTHER_SPAN = ("other_id", "other_start", "other_end")
+_SEED = ("doc_id", "start", "other_id", "other_start")
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -131,6 +133,38 @@ def compare_spans(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.select(*pairs.columns, (F.col("span_hash") == F.col("other_hash")).alias("equal"))
 
 
+def measure_matches(docs: DataFrame, seeds: DataFrame, steps_per_pass: int = 5) -> DataFrame:
+    """For every distinct seed (doc_id, start, other_id, other_start), the ``length`` over which the texts run alike.
+
+    This is ``common_extension`` for positions anywhere in a corpus. Only hashes meet, so a text does not travel once
+    for each of its seeds. A pass over the named documents settles ``steps_per_pass`` steps of every binary search,
+    for up to ``2 ** steps_per_pass`` hashes a side. The length is 0 at the end of a text, and null for a seed with a
+    null or a position outside its document. Of several texts with one id the smallest counts.
+    """
+    if steps_per_pass < 1:
+        raise ValueError(f"A pass must take at least one step, not {steps_per_pass}.")
+    start, other_start, low, high, equal = map(F.col, ("start", "other_start", "low", "high", "equal"))
+    seeds = checkpoint(seeds.select(*(F.col(name).cast("long") for name in _SEED)).distinct())
+    named = checkpoint(seeds.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    texts = texts.join(broadcast_if_small(named), "doc_id", "left_semi")
+    texts = checkpoint(texts.groupBy("doc_id").agg(F.min("text").alias("text")).withColumn("size", F.length("text")))
+
+    sizes = texts.select("doc_id", "size")
+    sized = lookup(lookup(seeds, sizes, "doc_id"), sizes.toDF("other_id", "other_size"), "other_id")
+    inside = start.between(0, F.col("size")) & other_start.between(0, F.col("other_size"))
+    room = F.least(F.col("size") - start, F.col("other_size") - other_start)
+    bounds = checkpoint(sized.select(*_SEED, F.when(inside, 0).alias("low"), F.when(inside, room).alias("high")))
+    while not (unsettled := bounds.where(low < high)).isEmpty():
+        stride = F.ceil((high - low + 1) / 2**steps_per_pass)
+        tried = unsettled.withColumn("end", F.explode(F.sequence(start + low + stride, start + high, stride)))
+        length = F.col("end") - start
+        answers = compare_spans(texts, tried.withColumn("other_end", other_start + length))
+        known = bounds.union(answers.select(*_SEED, F.when(equal, length), F.when(~equal, length - 1)))
+        bounds = checkpoint(known.groupBy(*_SEED).agg(F.max(low).alias("low"), F.min(high).alias("high")))
+    return bounds.select(*_SEED, low.cast("long").alias("length"))
+
+
 def _fingerprints(hashes: PrefixHashes) -> Iterator[str]:
     starts, ends = hashes.offsets[:-1], hashes.offsets[1:]
     n_rungs = np.searchsorted(RUNGS, ends - starts, "right")
