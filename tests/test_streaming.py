@@ -41,7 +41,9 @@ from wakeline.streaming.tables import BatchTable, HourlyTable, compact_history
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
 SPOILED = b"deliberately corrupted, so that reading it would fail"
-STATED = [name for name in dir(live) if name in QUERIES and hasattr(live_sql, name.upper())]
+# continue_lake never resumes a checkpoint, so test_adoption has its own tests of its deliveries and crashes.
+RESUMING = [name for name in dir(live) if name in QUERIES and name != "continue_lake"]
+STATED = [name for name in RESUMING if hasattr(live_sql, name.upper())]
 
 
 def fail_once(monkeypatch, owner, name, call):

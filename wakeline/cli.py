@@ -44,6 +44,7 @@ def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None
 JOBS: dict[str, Callable] = {
     "collect": collector.start_collector,
     "collect-responses": collector.start_response_collector,
+    "adopt-lake": collector.adopt_lake,
     "load-responses": responses.load_responses,
     "export-responses": responses.export_responses,
     "backfill": backfill.backfill_reports,

@@ -34,6 +34,20 @@ def collect_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_reports(spark, lake).withColumnRenamed("batch_id", "response_id")
 
 
+def continue_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the snapshots with a new checkpoint at each restart, which adopts the lake, and return its reports."""
+    feed, lake = new_folder(spark, "feed"), new_folder(spark, "lake")
+
+    def start() -> StreamingQuery:
+        checkpoint = new_folder(spark, "checkpoint")
+        if files.has_data_files(spark, lake):
+            collector.adopt_lake(spark, lake, checkpoint)
+        return collector.start_collector(spark, feed, lake, checkpoint)
+
+    replay(inputs.snapshots(spark, data_dir), feed, start)
+    return stored_reports(spark, lake).withColumnRenamed("batch_id", "poll_id")
+
+
 def stream_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known state of every aircraft after all snapshots."""
     table, _ = _back_test(inputs.snapshots(spark, data_dir), aircraft_state.start_aircraft_state)

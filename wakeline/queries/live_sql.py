@@ -10,6 +10,9 @@ _ADVANCING = f"""(
 
 COLLECT_REPORTS_STREAM = f"{WITH_KEPT_VECTORS} SELECT * RENAME (batch_id AS poll_id) FROM {with_rates('kept')}"
 
+# A change of checkpoint must leave no trace in the lake.
+CONTINUE_LAKE = COLLECT_REPORTS_STREAM
+
 COLLECT_RESPONSE_FILES = f"""{WITH_KEPT_RESPONSE_VECTORS}
     SELECT * RENAME (batch_id AS response_id) FROM {with_rates("kept")}"""
 

@@ -12,17 +12,20 @@ from wakeline.operators import ingest
 from wakeline.schemas import ARRIVAL_ORDER, LONG, MESSAGE_KEY, STRING
 from wakeline.sources import feed as feed_io
 from wakeline.sources import files, response_files
-from wakeline.sources.lake import append_reports
-from wakeline.sources.tables import read_or_empty, small_table
-from wakeline.streaming.duplicates import WHOLE_POLL, new_reports
+from wakeline.sources.lake import append_reports, read_reports
+from wakeline.sources.tables import NoInputError, read_or_empty, small_table, store
+from wakeline.streaming.duplicates import KEPT_MESSAGE, WHOLE_POLL, new_reports
 from wakeline.streaming.runner import last_committed, read_files, start_steps
 from wakeline.streaming.tables import BatchTable, HourlyTable, latest_rows
-from wakeline.workspace import materialize_counted, run_together
+from wakeline.workspace import materialize, materialize_counted, run_together, scratch_space
 
 log = logging.getLogger(__name__)
 
 _PREDECESSOR = schemas.report_columns(*MESSAGE_KEY, *ARRIVAL_ORDER, "alt", "velocity", "true_track")
 _SKIPPED_FILE = schemas.struct(path=STRING, response_id=LONG, outcome=STRING)
+_RESUME_POINT = schemas.struct(resume_from=LONG)
+# What a collector inherits from a lake is stored as the work of a micro-batch before its first.
+_INHERITED = -1
 
 
 class Totals(NamedTuple):
@@ -53,7 +56,7 @@ def start_collector(
     Messages and aircraft are remembered ``lateness_s`` longer than the rules need, for polls that land out of order.
     """
     files.require_apart(spark, feed, lake)
-    stream = new_reports(read_files(spark, feed, schemas.SNAPSHOT), lateness_s)
+    stream = _unstored_reports(read_files(spark, feed, schemas.SNAPSHOT), checkpoint, lateness_s)
     return start_steps(stream, checkpoint, interval, LakeWriter(spark, lake, checkpoint, lateness_s).save)
 
 
@@ -71,7 +74,7 @@ def start_response_collector(
     """
     files.require_apart(spark, responses, lake)
     decoded = feed_io.decode_responses(response_files.stream_response_files(spark, responses))
-    stream = new_reports(decoded.withColumnRenamed("response_id", "poll_id"), lateness_s)
+    stream = _unstored_reports(decoded.withColumnRenamed("response_id", "poll_id"), checkpoint, lateness_s)
     writer = LakeWriter(spark, lake, checkpoint, lateness_s)
 
     def step(rows: DataFrame, batch_id: int) -> None:
@@ -83,6 +86,31 @@ def start_response_collector(
     return start_steps(stream, checkpoint, interval, step)
 
 
+def adopt_lake(spark: SparkSession, lake: str, checkpoint: str, lateness_s: int = limits.LANDING_DELAY_S) -> None:
+    """Prepare a new checkpoint from which a collector continues a lake, with no message doubled and no rate reset.
+
+    Use it after a backfill, when a checkpoint is lost, or to change what Spark fixes at a stream's first start, such
+    as the number of state partitions. No job may write to the lake meanwhile. The feed may keep its old files: polls
+    over ``lateness_s`` before the lake's last count as collected, and later ones add only what the lake lacks.
+    """
+    files.require_apart(spark, lake, checkpoint)
+    if files.child_names(spark, files.join(checkpoint, "offsets")):
+        raise ValueError(f"A stream has run from {checkpoint} already; choose a new folder.")
+    reports, arrived = read_reports(spark, lake), F.col("snapshot_time")
+    n_reports, latest = reports.agg(F.count("*"), F.max(arrived)).first()
+    if not n_reports:
+        raise NoInputError(f"{lake} holds no report to continue from.")
+
+    resume_from = latest - lateness_s
+    recent = reports.where(arrived > resume_from - limits.DUPLICATE_MEMORY_S).select(*KEPT_MESSAGE.names)
+    # The messages come first and the resume point last, so that a collector can tell an unfinished adoption.
+    store(recent.distinct(), _adopted(checkpoint, "messages"))
+    with scratch_space(spark):
+        LakeWriter(spark, lake, checkpoint, lateness_s).inherit(reports, n_reports, latest)
+    store(small_table(spark, [(resume_from,)], _RESUME_POINT), _adopted(checkpoint, "resume_point"))
+    log.info("Adopted %d reports; collecting resumes from server time %d.", n_reports, resume_from)
+
+
 def totals(spark: SparkSession, checkpoint: str) -> Totals:
     """A collector's figures after its last finished micro-batch."""
     return Totals(*_totals_log(spark, checkpoint).of(last_committed(spark, checkpoint)).first() or ())
@@ -104,6 +132,12 @@ class LakeWriter:
         last_report = schemas.struct(_PREDECESSOR, expires=LONG)
         self._last_reports = HourlyTable(spark, files.join(checkpoint, "last_reports"), last_report)
 
+    def inherit(self, reports: DataFrame, n_reports: int, clock: int) -> None:
+        """Before the first micro-batch, take the total and each aircraft's last report from those of the lake."""
+        last = materialize(ingest.last_reports(reports.select(*_PREDECESSOR.names)))
+        self._keep_last_reports(last.withColumn("expires", F.lit(None).cast(LONG)), _INHERITED, clock)
+        self._log.write(small_table(reports.sparkSession, [Totals(n_reports)], self._log.schema), _INHERITED)
+
     def save(self, rows: DataFrame, batch_id: int) -> Collected:
         """Give the reports in a micro-batch of ``new_reports`` their rates, and append them to the lake."""
         spark, before = rows.sparkSession, Totals(*self._log.of(batch_id - 1).first() or ())
@@ -141,6 +175,22 @@ class LakeWriter:
         self._last_reports.write(last.where(F.col("expires") >= clock - self._lateness_s), batch_id, F.col("expires"))
 
 
+def _unstored_reports(polls: DataFrame, checkpoint: str, lateness_s: int) -> DataFrame:
+    """The ``new_reports`` of a stream of polls, but for those that an adopted lake holds already."""
+    spark, arrived = polls.sparkSession, F.col("snapshot_time")
+    if not files.exists(spark, _adopted(checkpoint)):
+        return new_reports(polls, lateness_s)
+    point = read_or_empty(spark, _adopted(checkpoint, "resume_point"), _RESUME_POINT).first()
+    if point is None:
+        raise NoInputError(f"Adopting a lake into {checkpoint} was stopped half way; run it again.")
+    messages = read_files(spark, _adopted(checkpoint, "messages"), KEPT_MESSAGE)
+    return new_reports(polls.where(arrived.isNull() | (arrived >= point.resume_from)), lateness_s, kept_before=messages)
+
+
+def _adopted(checkpoint: str, *names: str) -> str:
+    return files.join(checkpoint, "adopted", *names)
+
+
 def _totals_log(spark: SparkSession, checkpoint: str) -> BatchTable:
     return BatchTable(spark, files.join(checkpoint, "totals"), schemas.struct(**dict.fromkeys(Totals._fields, LONG)))
 

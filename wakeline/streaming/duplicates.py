@@ -28,20 +28,28 @@ from wakeline.schemas import REPORT_ID
 
 # The ``seq`` of the row that stands for a poll as a whole.
 WHOLE_POLL = -1
+KEPT_MESSAGE = schemas.report_columns(*schemas.MESSAGE_KEY, "snapshot_time")
 
 _POLLS_PER_BLOCK = 16
 _SIGHTING = ("icao24", "second", "snapshot_time")
-_KEPT_MESSAGES = "seconds array<long>, kept_at array<long>"
+_STATE = "seconds array<long>, kept_at array<long>"
+# The ``row`` of a sighting that is only to be remembered.
+_ALREADY_KEPT = ""
 
 
 def new_reports(
-    polls: DataFrame, lateness_s: int = limits.LANDING_DELAY_S, memory_s: int = limits.DUPLICATE_MEMORY_S
+    polls: DataFrame,
+    lateness_s: int = limits.LANDING_DELAY_S,
+    memory_s: int = limits.DUPLICATE_MEMORY_S,
+    kept_before: DataFrame | None = None,
 ) -> DataFrame:
     """From a stream of snapshots, the valid vectors whose message was not kept within ``memory_s`` of their poll.
 
     They come as reports without rates. Each new poll, even an empty one, also gives a row with the ``seq``
     ``WHOLE_POLL``, which has any further columns of ``polls``. No poll is dropped for being late, but one that lands
     over ``lateness_s`` of server time after later ones may repeat messages that are forgotten by then.
+
+    ``kept_before`` is a stream of ``KEPT_MESSAGE`` rows that another job has stored. They enter the memory only.
     """
     rows = _vectors_and_polls(polls.dropDuplicates(["poll_id", "snapshot_time"]))
     rows = rows.withColumn("ts", F.unix_seconds("ts"))
@@ -50,12 +58,18 @@ def new_reports(
     second = F.when(is_poll, F.col("batch_id")).otherwise(F.col("ts")).alias("second")
     clock = F.when(is_poll, F.timestamp_seconds("ts")).alias("clock")
     packed = rows.select("icao24", second, *schemas.ARRIVAL_ORDER, clock, F.to_json(F.struct("*")).alias("row"))
-    sightings = _with_server_clock(packed.mapInArrow(_first_sightings, packed.schema), lateness_s)
+    sightings = packed.mapInArrow(_first_sightings, packed.schema)
+    if kept_before is not None:
+        stored = kept_before.withColumns({"second": F.unix_seconds("ts"), "row": F.lit(_ALREADY_KEPT)}).drop("ts")
+        # A null among the ids would make pandas round them all to doubles.
+        stored = stored.withColumns(dict.fromkeys(REPORT_ID, F.lit(0)))
+        sightings = sightings.unionByName(stored, allowMissingColumns=True)
+    sightings = _with_server_clock(sightings, lateness_s)
 
     block = F.floor(F.col("second") / F.when(is_poll, _POLLS_PER_BLOCK).otherwise(HOUR_S))
     keep_new = functools.partial(_keep_new, memory_s)
     kept = sightings.withColumn("block", block).groupBy("icao24", "block").applyInPandasWithState(
-        keep_new, "row string", _KEPT_MESSAGES, "append", GroupStateTimeout.EventTimeTimeout
+        keep_new, "row string", _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     unpacked = kept.select(F.inline(F.array(F.from_json("row", rows.schema))))
     return unpacked.withColumn("ts", F.timestamp_seconds("ts"))
@@ -97,13 +111,15 @@ def _keep_new(memory_s: int, key: tuple, chunks: Iterator[pd.DataFrame], state:
         state.remove()
         return
 
-    firsts = {}
+    firsts, kept_at, fresh = {}, defaultdict(list), []
     for chunk in chunks:
         columns = (chunk[name].tolist() for name in ("snapshot_time", "second", *REPORT_ID, "row"))
         for arrival, second, *report in zip(*columns, strict=True):
-            firsts[arrival, second] = min(report, firsts.get((arrival, second), report))
+            if report[-1] == _ALREADY_KEPT:
+                kept_at[second].append(arrival)
+            else:
+                firsts[arrival, second] = min(report, firsts.get((arrival, second), report))
 
-    kept_at, fresh = defaultdict(list), []
     for second, arrival in zip(*state.getOption or (), strict=True):
         kept_at[second].append(arrival)
     for (arrival, second), (*_, row) in sorted(firsts.items()):
