@@ -8,15 +8,20 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.builders import T0, arrow_table, frame, report
 from tests.support import assert_same_rows, column, records, run_sql
+from tests.test_streaming import fail_once
 from wakeline import schemas
 from wakeline.plans import poll_files as jobs
-from wakeline.queries import poll_files, preprocessing_sql, profiling_sql
+from wakeline.queries import live, poll_files, preprocessing_sql, profiling_sql
 from wakeline.sources import lake
+from wakeline.sources.poll_files import unpack_archive
 from wakeline.sources.tables import NoInputError
+from wakeline.streaming import imports
+from wakeline.streaming.tables import BatchTable
 
 
 @pytest.fixture
@@ -81,6 +86,43 @@ def test_imported_files_avoid_the_batch_ids_of_the_lake(spark, tmp_path, collect
     assert lake.read_reports(spark, tmp_path / "lake").count() == 7
 
 
+def test_live_and_batch_imports_complete_each_other_across_a_crash(spark, tmp_path, collected, monkeypatch):
+    (source, expected), target, checkpoint = collected, tmp_path / "lake", tmp_path / "checkpoint"
+
+    def follow():
+        imports.start_poll_import(spark, source, target, checkpoint, time_zone="Europe/Istanbul").awaitTermination()
+
+    last = source / "y=2026/m=04/d=01/h=02/batch_4059_000123.parquet"
+    whole = last.read_bytes()
+    last.write_bytes(whole[:100])
+    fail_once(monkeypatch, BatchTable, "write", 1)
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        follow()
+    follow()
+    assert_same_rows(lake.stored_reports(spark, target), arrow_table(expected[:4], schemas.REPORT))
+    skipped = [path.rpartition("/")[2] for path in column(imports.unreadable_files(spark, checkpoint), "path", "path")]
+    assert skipped == ["batch_0001_000000.parquet", last.name, "x.parquet"]
+
+    for name in (last.name, "batch_4100_000000.parquet"):
+        last.with_name(name).write_bytes(whole)
+    assert jobs.import_poll_files(spark, source, target, "Europe/Istanbul").count() == 8
+    last.with_name("batch_4130_000000.parquet").write_bytes(whole)
+    follow()
+    assert lake.stored_reports(spark, target).count() == 10
+
+
+def test_the_sample_archive_is_imported_whole_as_it_lands(spark, sample):
+    expected = pq.read_table(sample[1] / "reports.parquet").drop_columns("batch_id")
+    assert_same_rows(live.stream_poll_import(spark, sample[0]).select(expected.column_names), expected)
+
+
+def test_an_archive_is_not_unpacked_outside_its_folder(spark, tmp_path):
+    archive = spark.createDataFrame([("a/../../escaped", b"made up")], "path string, content binary")
+    with pytest.raises(SparkRuntimeException, match="out of the folder"):
+        unpack_archive(archive, tmp_path / "unpacked")
+    assert not (tmp_path / "escaped").exists()
+
+
 def test_a_profile_counts_broken_files_and_lists_the_stored_types(spark, tmp_path, collected):
     summaries = records(jobs.profile_poll_files(spark, collected[0], tmp_path / "profile"), "measure")
     assert [(row["n"], row["min_value"]) for row in summaries] == [(6, 0), (3, 2), (1, 6), (1, 6)]

@@ -28,6 +28,7 @@ from wakeline.streaming import (
     alerts,
     collector,
     duplicates,
+    health,
     runner,
     scoring,
     segments,
@@ -95,7 +96,7 @@ def expected(spark, awkward_dir):
         patch.setattr(live, "replay", replay_in(1))
         results = {"stream_anomaly_scores": live.stream_anomaly_scores(spark, awkward_dir).toArrow()}
     results |= {name: run_sql(getattr(live_sql, name.upper()), awkward_dir) for name in STATED}
-    assert len(results) == 9
+    assert len(results) == 10
     return results
 
 
@@ -109,16 +110,16 @@ def test_the_size_of_micro_batches_changes_nothing(spark, awkward_dir, monkeypat
 def test_a_crash_after_a_micro_batch_has_written_loses_and_doubles_nothing(spark, awkward_dir, monkeypatch, expected):
     stopped = set()
 
-    def start_steps(stream, checkpoint, interval, step):
+    def start_steps(stream, checkpoint, interval, step, **options):
         def write_and_stop(rows, batch_id):
             step(rows, batch_id)
             if batch_id < 2 and (checkpoint, batch_id) not in stopped:
                 stopped.add((checkpoint, batch_id))
                 raise RuntimeError("stopped on purpose")
 
-        return runner.start_steps(stream, checkpoint, interval, write_and_stop)
+        return runner.start_steps(stream, checkpoint, interval, write_and_stop, **options)
 
-    for job in (aircraft_state, alerts, collector, scoring, segments, totals, traffic, windows):
+    for job in (aircraft_state, alerts, collector, health, scoring, segments, totals, traffic, windows):
         monkeypatch.setattr(job, "start_steps", start_steps)
     monkeypatch.setattr(live, "replay", replay_in(3, stops=2))
     for name, result in run_side_by_side(spark, awkward_dir, expected).items():
@@ -237,6 +238,27 @@ def test_the_running_total_goes_on_from_the_stored_log_past_an_empty_file(spark,
     assert not list(tmp_path.rglob("*.json"))
 
 
+def test_a_late_response_shortens_an_outage_and_rewrites_only_its_day(spark, tmp_path, deliver):
+    def receive(bodies):
+        rows = [{"response_id": second, "received_at": at(second), "body": body} for second, body in bodies.items()]
+        deliver(health.start_feed_health, rows, schemas.FEED_RESPONSE)
+        return set(tmp_path.glob("output/day=*/*.parquet"))
+
+    def waits(**limit):
+        return column(health.read_outages(spark, tmp_path / "output", **limit), "wait_s", "began")
+
+    # Made-up responses; one is cut off on purpose.
+    good = '{"time": 1, "states": [{}, {}]}'
+    before = receive({0: good, 60: good, 100: good[:-1], 110: '{"time": 1}', 181: good, 90_181: good})
+    assert waits() == [121, 90_000]
+    after = receive({0: good, 119: good})
+    assert (waits(), waits(longer_than_s=62), len(after - before)) == ([62, 90_000], [90_000], 1)
+    first_hour, _ = records(health.read_feed_health(spark, tmp_path / "output"), "hour_start")
+    assert list(first_hour.values())[1:] == [6, 1, 1, 4, 8, 1, 62]
+    with pytest.raises(ValueError, match="by minute"):
+        waits(longer_than_s=59)
+
+
 def test_late_reports_join_and_split_segments_until_they_are_finished(spark, tmp_path, deliver):
     def lengths():
         current = segments.read_segments(spark, tmp_path / "output", tmp_path / "checkpoint")

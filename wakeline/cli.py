@@ -24,7 +24,18 @@ from wakeline.plans import (
 from wakeline.queries.catalog import QUERIES
 from wakeline.session import build_session
 from wakeline.sources.tables import NoInputError
-from wakeline.streaming import aircraft_state, alerts, collector, scoring, segments, totals, traffic, windows
+from wakeline.streaming import (
+    aircraft_state,
+    alerts,
+    collector,
+    health,
+    imports,
+    scoring,
+    segments,
+    totals,
+    traffic,
+    windows,
+)
 from wakeline.streaming.tables import compact_history
 from wakeline.workspace import scratch_space
 
@@ -85,6 +96,8 @@ JOBS: dict[str, Callable] = {
     "fit-forecast": learning.fit_forecaster,
     "fit-regimes": learning.fit_flight_regimes,
     "infer-categories": learning.infer_categories,
+    "live-import": imports.start_poll_import,
+    "live-health": health.start_feed_health,
     "live-state": aircraft_state.start_aircraft_state,
     "live-totals": totals.start_ingest_totals,
     "live-traffic": traffic.start_hourly_traffic,

@@ -37,7 +37,7 @@ def import_poll_files(spark: SparkSession, poll_files: str, lake: str, time_zone
     rows of the readable files as the lake holds them, each with its file's ``path``.
     """
     files.require_apart(spark, poll_files, lake)
-    record, first_id = import_log(poll_files, lake), _first_import_id(spark, lake)
+    record, first_id = import_log(poll_files, lake), first_import_id(spark, lake)
     with scratch_space(spark):
         polls = PollFiles.read(spark, poll_files, time_zone)
         reports = polls.reports(first_id)
@@ -157,7 +157,7 @@ def _record(polls: PollFiles, folder: str, **more: int) -> None:
     files.write_note(polls.table.sparkSession, files.join(folder, TOTALS_NOTE), totals)
 
 
-def _first_import_id(spark: SparkSession, lake: str) -> int:
+def first_import_id(spark: SparkSession, lake: str) -> int:
     """Where the batch ids of a lake's imported files start: in a band that it did not use before its first import."""
     note = files.join(lake, "_imports", "batch_ids.json")
     if not (settled := files.read_note(spark, note)):

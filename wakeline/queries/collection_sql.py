@@ -48,6 +48,20 @@ def with_rates(kept: str) -> str:
               FROM {kept} WINDOW arrival AS ({ARRIVAL})))"""
 
 
+def hourly_responses(figures: str) -> str:
+    """Each hour's counts of responses, and further ``figures`` of their ``size`` and the ``wait`` for each."""
+    return f"""
+        SELECT {period_start("epoch(received_at)", 3600)} AS hour_start, count(*) AS n_responses,
+               count(*) FILTER (snapshot_time IS NULL) AS n_failed,
+               count(*) FILTER (snapshot_time IS NOT NULL AND size = 0) AS n_empty,
+               count(*) FILTER (size > 0) AS n_good, sum(size)::BIGINT AS n_vectors, {figures}
+        FROM (SELECT *, coalesce(len(states), 0) AS size,
+                     (epoch_us(received_at) - lag(epoch_us(received_at))
+                         OVER (PARTITION BY size > 0 ORDER BY received_at, response_id)) / 1e6 AS wait
+              FROM {_DECODED})
+        GROUP BY ALL"""
+
+
 def _with_kept(vectors: str) -> str:
     """Defines ``vectors`` and ``kept``: all the given vectors, and those that the collector keeps."""
     return f"""
@@ -84,17 +98,7 @@ REJECTED_VECTORS = f"""{WITH_KEPT_VECTORS}
            baro_altitude, coalesce({_INVALID}, 'duplicate') AS reason
     FROM vectors ANTI JOIN kept USING (batch_id, seq)"""
 
-FEED_HEALTH_BY_HOUR = f"""
-    SELECT {period_start("epoch(received_at)", 3600)} AS hour_start, count(*) AS n_responses,
-           count(*) FILTER (snapshot_time IS NULL) AS n_failed,
-           count(*) FILTER (snapshot_time IS NOT NULL AND size = 0) AS n_empty,
-           count(*) FILTER (size > 0) AS n_good, sum(size)::BIGINT AS n_vectors,
-           max(wait) FILTER (size > 0) AS longest_wait_s
-    FROM (SELECT *, coalesce(len(states), 0) AS size,
-                 (epoch_us(received_at) - lag(epoch_us(received_at))
-                     OVER (PARTITION BY size > 0 ORDER BY received_at, response_id)) / 1e6 AS wait
-          FROM {_DECODED})
-    GROUP BY ALL"""
+FEED_HEALTH_BY_HOUR = hourly_responses("max(wait) FILTER (size > 0) AS longest_wait_s")
 
 MESSAGE_DELAY_BY_HOUR = f"""
     SELECT hour_start, count(*) AS n_reports,

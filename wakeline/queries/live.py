@@ -12,8 +12,21 @@ from wakeline.queries import inputs
 from wakeline.sources import files
 from wakeline.sources.feed import decode_responses, read_responses
 from wakeline.sources.lake import stored_reports
+from wakeline.sources.poll_files import unpack_archive, written_at
 from wakeline.sources.response_files import save_response_files
-from wakeline.streaming import aircraft_state, alerts, collector, scoring, segments, totals, traffic, windows
+from wakeline.sources.tables import read_table
+from wakeline.streaming import (
+    aircraft_state,
+    alerts,
+    collector,
+    health,
+    imports,
+    scoring,
+    segments,
+    totals,
+    traffic,
+    windows,
+)
 from wakeline.streaming.replay import Landing, as_parquet, replay
 from wakeline.workspace import materialize, new_folder
 
@@ -48,6 +61,21 @@ def continue_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_reports(spark, lake).withColumnRenamed("batch_id", "poll_id")
 
 
+def stream_poll_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the single-machine collector's files in a folder, import them as they come, and return the lake."""
+    archive = read_table(spark, inputs.path(data_dir, "poll_files"))
+    history = archive.withColumn("snapshot_time", F.unix_seconds(written_at()))
+    lake, _ = _back_test(history, imports.start_poll_import, unpack_archive)
+    return stored_reports(spark, lake)
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's failed, empty and good responses and its outages of over a minute, after all responses."""
+    archive = read_responses(spark, inputs.path(data_dir, "feed_responses"))
+    table, _ = _back_test(archive.withColumn("snapshot_time", F.unix_seconds("received_at")), health.start_feed_health)
+    return health.read_feed_health(spark, table)
+
+
 def stream_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known state of every aircraft after all snapshots."""
     table, _ = _back_test(inputs.snapshots(spark, data_dir), aircraft_state.start_aircraft_state)

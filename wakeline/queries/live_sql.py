@@ -1,6 +1,6 @@
 """The final results of ``live`` in DuckDB SQL."""
 
-from wakeline.queries.collection_sql import WITH_KEPT_RESPONSE_VECTORS, WITH_KEPT_VECTORS, with_rates
+from wakeline.queries.collection_sql import WITH_KEPT_RESPONSE_VECTORS, WITH_KEPT_VECTORS, hourly_responses, with_rates
 from wakeline.queries.shared_sql import ARRIVAL, EXTREME, SEGMENT, cleaned, period_start, segmented
 
 _IN_TIME = "(SELECT * FROM reports WHERE snapshot_time - epoch(ts) <= 3600)"
@@ -16,6 +16,11 @@ CONTINUE_LAKE = COLLECT_REPORTS_STREAM
 COLLECT_RESPONSE_FILES = f"""{WITH_KEPT_RESPONSE_VECTORS}
     SELECT * RENAME (batch_id AS response_id) FROM {with_rates("kept")}"""
 
+STREAM_FEED_HEALTH = hourly_responses(
+    """count(*) FILTER (size > 0 AND wait > 60) AS n_outages,
+       max(wait) FILTER (size > 0 AND wait > 60) AS longest_outage_s"""
+)
+
 STREAM_AIRCRAFT_STATE = f"""{WITH_KEPT_VECTORS}
     SELECT icao24, snapshot_time, ts, lat, lon, alt, velocity, true_track, on_ground,
            (SELECT max(snapshot_time) FROM snapshots) - epoch(ts) > 3600 AS expired

@@ -13,7 +13,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
@@ -86,9 +86,12 @@ class PollFiles:
 
         A file is unreadable if it is lost or broken, lacks a column, or has a path that names no time.
         """
-        decoded = PollFolder(spark, source).decode()
-        local_time = F.regexp_replace("path", _WRITTEN_AT, f"$1-$2-$3 $4:$5:$6.$7 {time_zone}")
-        timed = decoded.withColumn("written_at", local_time.try_cast("timestamp"))
+        return cls.of(PollFolder(spark, source).decode(), time_zone)
+
+    @classmethod
+    def of(cls, decoded: DataFrame, time_zone: str = "UTC") -> Self:
+        """As ``read``, for the rows of ``PollFolder.decode`` or a micro-batch of ``stream_poll_files``."""
+        timed = decoded.withColumn("written_at", written_at(time_zone))
         misnamed = F.when(F.col("written_at").isNull(), "The path names no time.")
         readable = F.col("error").isNull()
         totals = F.count_if(readable), F.zeroifnull(F.sum(F.when(readable, F.size("rows"))))
@@ -116,6 +119,25 @@ class PollFiles:
         return self.readable().select(types).groupBy("column_name", "stored_type").agg(F.count("*").alias("n_files"))
 
 
+def written_at(time_zone: str = "UTC") -> Column:
+    """The time that a data file's ``path`` names on a clock in ``time_zone``; null for any other path."""
+    return F.regexp_replace("path", _WRITTEN_AT, f"$1-$2-$3 $4:$5:$6.$7 {time_zone}").try_cast("timestamp")
+
+
+def stream_poll_files(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``PollFolder.decode``, for the data files as they land. A stream cannot see files of length 0."""
+    return _decoded(whole_files.stream_files(spark, folder, f"*{_ENDING}"))
+
+
+def unpack_archive(archive: DataFrame, folder: str) -> None:
+    """Save each ``content`` of an archive unchanged under its ``path``; a lost one as an empty file."""
+    path = F.col("path")
+    escapes = F.raise_error(F.concat(F.lit("An archived path leads out of the folder: "), path))
+    name = F.when(path.rlike(r"^/|(^|/)\.\.(/|$)"), escapes).otherwise(path)
+    dealt = archive.repartition(archive.sparkSession.sparkContext.defaultParallelism, "path")
+    whole_files.write_files(dealt.select(name.alias("name"), "content"), folder)
+
+
 def _data_files(found: DataFrame) -> DataFrame:
     return found.where(F.col("path").endswith(_ENDING))
 

@@ -119,6 +119,8 @@ def write_files(rows: DataFrame, folder: str) -> None:
             for name, content in zip(batch["name"].to_pylist(), batch["content"].fill_null(b""), strict=True):
                 with store.open_output_stream(unfinished, compression=None) as file:
                     file.write(content.as_buffer())
+                if subfolder := posixpath.dirname(name):
+                    store.create_dir(posixpath.join(parent, subfolder))
                 store.move(unfinished, posixpath.join(parent, name))
             yield batch.select(["name"])
 

@@ -27,7 +27,11 @@ def read_files(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 
 def start_steps(
-    stream: DataFrame, checkpoint: str, interval: str | None, step: Callable[[DataFrame, int], Any]
+    stream: DataFrame,
+    checkpoint: str,
+    interval: str | None,
+    step: Callable[[DataFrame, int], Any],
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``step`` on the rows and the id of every micro-batch. After a stop, Spark repeats an unfinished one.
 
@@ -43,7 +47,7 @@ def start_steps(
     timing = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", str(checkpoint)).trigger(**timing).foreachBatch(run)
     with session_settings(stream.sparkSession, _STREAM_SETTINGS):
-        return writer.start()
+        return writer.outputMode(output_mode).start()
 
 
 def last_committed(spark: SparkSession, checkpoint: str) -> int:
