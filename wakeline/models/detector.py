@@ -15,7 +15,7 @@ from wakeline.models.sequence import Lstm
 from wakeline.models.storage import load_parameters, save_parameters
 from wakeline.operators.model_data import TRAIN
 from wakeline.operators.quantiles import summarize
-from wakeline.operators.scaling import Scaler
+from wakeline.operators.scaling import Scaler, feature_series
 from wakeline.schemas import MODEL_FEATURES
 
 _MODEL_KINDS = {kind.__name__: kind for kind in (PrincipalComponents, Lstm, Autoencoder)}
@@ -33,7 +33,8 @@ class Detector:
 
     def score(self, windows: DataFrame) -> DataFrame:
         """Replace the unscaled ``steps`` by the window's ``score``."""
-        return windows.withColumn("score", row_scores(self.model.score, self.scaler.matrix())).drop("steps")
+        score = row_scores(lambda series: self.model.score(self.scaler.scale_series(series)), feature_series())
+        return windows.withColumn("score", score).drop("steps")
 
     def explain(self, windows: DataFrame) -> DataFrame:
         """As ``score``, with each feature's sum of squared ``errors``. The model must be an autoencoder."""

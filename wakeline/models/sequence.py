@@ -7,6 +7,7 @@ averaged. A task depends only on its shard and the weights, so a lost one is sim
 
 from __future__ import annotations
 
+import io
 import logging
 import math
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 _MIN_SHARDS, _MIN_SHARD_WINDOWS, _MAX_SHARD_WINDOWS = 8, 256, 20_000
 _ADAM_DECAY, _ADAM_SQUARE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-8
+# Few enough windows for their activations to stay in the processor's cache.
+_SCORED_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,19 @@ class Training:
     seed: int = limits.SEED
 
 
+class Activations:
+    """Room for what an LSTM computes at each step of a batch. Getting new memory costs more than filling it."""
+
+    def __init__(self) -> None:
+        self._arrays: dict[tuple, np.ndarray] = {}
+
+    def get(self, name: str, like: np.ndarray, *shape: int) -> np.ndarray:
+        """The array of that name and shape, as its last user left it; all ones at first."""
+        if (key := (name, like.dtype, shape)) not in self._arrays:
+            self._arrays[key] = np.ones(shape, like.dtype)
+        return self._arrays[key]
+
+
 @dataclass(frozen=True)
 class Lstm:
     """``gates`` maps (step, hidden state, 1) to the four gates; ``readout`` (hidden state, 1) to a step."""
@@ -51,30 +67,42 @@ class Lstm:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Each scaled window's mean squared prediction error over the cells that it has."""
-        errors, _ = self._predict(x)
-        return np.sum(errors**2, axis=(1, 2)) / np.maximum(np.sum(~np.isnan(x[:, 1:]), axis=(1, 2)), 1)
-
-    def loss_and_gradient(self, x: np.ndarray) -> tuple[float, np.ndarray]:
+        room, squares = Activations(), np.empty(len(x))
+        for start in range(0, len(x), _SCORED_AT_ONCE):
+            block = slice(start, start + _SCORED_AT_ONCE)
+            errors, _ = self._predict(x[block], room)
+            squares[block] = np.sum(errors**2, axis=(1, 2))
+        return squares / np.maximum(np.sum(~np.isnan(x[:, 1:]), axis=(1, 2)), 1)
+
+    def loss_and_gradient(self, x: np.ndarray, room: Activations | None = None) -> tuple[float, np.ndarray]:
         """The mean squared error and, by backpropagation through time, its gradient in ``weights``."""
-        errors, trace = self._predict(x)
+        room = room or Activations()
+        errors, (seen, gates, memory, shown, state) = self._predict(x, room)
         d_gates, d_readout = np.zeros_like(self.gates), np.zeros_like(self.readout)
-        d_hidden = d_memory = 0.0
-        for step in reversed(range(len(trace))):
-            seen, (admit, keep, emit, offer), old_memory, shown, state = trace[step]
-            d_output = 2 * errors[:, step] / errors.size
-            d_readout += state.T @ d_output
-            d_hidden = d_hidden + d_output @ self.readout[:-1].T
-            d_memory = d_memory + d_hidden * emit * (1 - shown**2)
-            d_sums = np.hstack(
-                [
-                    d_memory * offer * admit * (1 - admit),
-                    d_memory * old_memory * keep * (1 - keep),
-                    d_hidden * shown * emit * (1 - emit),
-                    d_memory * admit * (1 - offer**2),
-                ]
-            )
-            d_gates += seen.T @ d_sums
-            d_hidden, d_memory = d_sums @ self.gates[x.shape[2] : -1].T, d_memory * keep
+        d_outputs, units = 2 * errors / errors.size, len(self.readout) - 1
+        d_each, slopes = room.get("d_each", errors, 2, 4, len(x), units)
+        d_sums = room.get("d_sums", errors, len(x), 4 * units)
+        d_hidden, d_memory, term, slope = room.get("d_cell", errors, 4, len(x), units)
+        d_hidden[:] = d_memory[:] = 0
+        for step in reversed(range(len(seen))):
+            admit, keep, emit, offer = gates[step]
+            d_output = np.ascontiguousarray(d_outputs[:, step])
+            d_readout += state[step].T @ d_output
+            d_hidden += np.matmul(d_output, self.readout[:-1].T, out=term)
+            np.subtract(1, np.square(shown[step], out=slope), out=slope)
+            d_memory += np.multiply(np.multiply(d_hidden, emit, out=term), slope, out=term)
+            factors = (d_memory, offer), (d_memory, memory[step]), (d_hidden, shown[step]), (d_memory, admit)
+            for d_gate, pair in zip(d_each, factors, strict=True):
+                np.multiply(*pair, out=d_gate)
+            d_each[:3] *= gates[step, :3]
+            np.subtract(1, gates[step, :3], out=slopes[:3])
+            np.subtract(1, np.square(offer, out=slopes[3]), out=slopes[3])
+            d_each *= slopes
+            d_sums.reshape(len(x), 4, units)[:] = d_each.swapaxes(0, 1)
+            d_gates += seen[step].T @ d_sums
+            if step:
+                np.matmul(d_sums, self.gates[x.shape[2] : -1].T, out=d_hidden)
+                d_memory *= keep
         return float(np.mean(errors**2)), Lstm(d_gates, d_readout).weights
 
     @property
@@ -87,23 +115,34 @@ class Lstm:
         gates, readout = np.split(weights, [self.gates.size])
         return Lstm(gates.reshape(self.gates.shape), readout.reshape(self.readout.shape))
 
-    def _predict(self, x: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The errors at all steps but the first (0 where a cell is missing), and each step's activations."""
-        known, bias = np.nan_to_num(x), np.ones((len(x), 1), x.dtype)
-        hidden = memory = np.zeros((len(x), len(self.readout) - 1), x.dtype)
-        outputs, trace = [], []
-        for step in range(x.shape[1] - 1):
-            seen = np.hstack([known[:, step], hidden, bias])
-            *switches, offer = np.split(seen @ self.gates, 4, axis=1)
-            admit, keep, emit = (0.5 + 0.5 * np.tanh(0.5 * switch) for switch in switches)
-            offer, old_memory = np.tanh(offer), memory
-            memory = keep * old_memory + admit * offer
-            shown = np.tanh(memory)
-            hidden = emit * shown
-            state = np.hstack([hidden, bias])
-            outputs.append(state @ self.readout)
-            trace.append((seen, (admit, keep, emit, offer), old_memory, shown, state))
-        return np.nan_to_num(np.stack(outputs, axis=1) - x[:, 1:]), trace
+    def _predict(self, x: np.ndarray, room: Activations) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """The errors at all steps but the first (0 where a cell is missing), and the activations by step."""
+        x = x.astype(np.result_type(x, self.gates), copy=False)
+        (n, length, n_features), units = x.shape, len(self.readout) - 1
+        # The last column of ``seen`` and ``state`` stays 1, for the bias.
+        seen = room.get("seen", x, length - 1, n, len(self.gates))
+        state = room.get("state", x, length - 1, n, units + 1)
+        gates, sums = room.get("gates", x, length - 1, 4, n, units), room.get("sums", x, n, 4 * units)
+        memory, shown = room.get("memory", x, length, n, units), room.get("shown", x, length - 1, n, units)
+        hidden, errors = room.get("hidden", x, n, units), room.get("errors", x, n, length - 1, n_features)
+        seen[:, :, :n_features] = np.where(np.isnan(x), 0, x)[:, :-1].swapaxes(0, 1)
+        hidden[:] = memory[0] = 0
+        # The three switches are sigmoids: (1 + tanh(sum / 2)) / 2.
+        halved = self.gates * np.repeat(np.array([0.5, 0.5, 0.5, 1], x.dtype), units)
+        for step in range(length - 1):
+            seen[step, :, n_features:-1] = hidden
+            np.tanh(np.matmul(seen[step], halved, out=sums), out=sums)
+            gates[step] = sums.reshape(n, 4, units).swapaxes(0, 1)
+            switches, (admit, keep, emit, offer) = gates[step, :3], gates[step]
+            switches *= 0.5
+            switches += 0.5
+            new_memory = np.multiply(keep, memory[step], out=memory[step + 1])
+            new_memory += np.multiply(admit, offer, out=hidden)
+            state[step, :, :-1] = np.multiply(emit, np.tanh(new_memory, out=shown[step]), out=hidden)
+            errors[:, step] = state[step] @ self.readout
+        errors -= x[:, 1:]
+        errors[np.isnan(errors)] = 0
+        return errors, (seen, gates, memory, shown, state)
 
 
 def train_lstm(matrices: DataFrame, n_features: int, n_windows: int, training: Training = Training()) -> Lstm:
@@ -116,18 +155,26 @@ def train_lstm(matrices: DataFrame, n_features: int, n_windows: int, training: T
 
     shard_windows = min(max(n_windows / _MIN_SHARDS, _MIN_SHARD_WINDOWS), _MAX_SHARD_WINDOWS)
     n_shards = math.ceil(n_windows / shard_windows)
-    dealt = materialize(matrices.withColumn("shard", F.pmod("draw", n_shards).cast("int")))
-    shards = dealt.repartitionById(min(n_shards, MAX_SLICES), "shard")
+    tasks = min(n_shards, MAX_SLICES)
+    dealt = matrices.withColumn("shard", F.pmod("draw", n_shards).cast("int")).repartitionById(tasks, "shard")
+    packed = materialize(dealt.groupBy("shard").applyInArrow(_pack, "shard int, windows binary"))
+    shards = packed.repartitionById(tasks, "shard")
     for sync in range(training.syncs):
         model = _average_copies(model, shards, training, training.learning_rate * (1 - sync / training.syncs))
     return model
 
 
+def _pack(shard: pa.Table) -> pa.Table:
+    """A shard's windows in their order as one NumPy file, so that they are sorted and converted only once."""
+    np.save(file := io.BytesIO(), to_numpy(shard.sort_by("draw")["x"]))
+    return pa.table({"shard": shard["shard"][:1], "windows": [file.getvalue()]})
+
+
 def _average_copies(model: Lstm, dealt: DataFrame, training: Training, rate: float) -> Lstm:
     """Train a copy on each shard and average them, weighted by the shards' sizes."""
 
     def train_copy(shard: pa.Table) -> pa.Table:
-        x = to_numpy(shard.sort_by("draw")["x"])
+        x = np.load(io.BytesIO(shard["windows"][0].as_py()))
         loss, weights = _descend(model, x, training, rate)
         return pa.table({"vector": to_lists(len(x) * np.concatenate([[1.0, loss], weights])[None])})
 
@@ -140,8 +187,9 @@ def _descend(model: Lstm, x: np.ndarray, training: Training, rate: float) -> tup
     """Adam steps over a shard. Returns the mean loss and the weights."""
     batches = np.array_split(x, min(training.batches, len(x))) * training.local_epochs
     weights, mean, square, losses = model.weights.astype(x.dtype), 0.0, 0.0, []
+    room = Activations()
     for step, batch in enumerate(batches, 1):
-        loss, gradient = model.with_weights(weights).loss_and_gradient(batch)
+        loss, gradient = model.with_weights(weights).loss_and_gradient(batch, room)
         mean = _ADAM_DECAY * mean + (1 - _ADAM_DECAY) * gradient
         square = _ADAM_SQUARE_DECAY * square + (1 - _ADAM_SQUARE_DECAY) * gradient**2
         spread = np.sqrt(square / (1 - _ADAM_SQUARE_DECAY**step)) + _ADAM_EPSILON

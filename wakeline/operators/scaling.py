@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +92,25 @@ class Scaler:
 
         return F.transform("steps", lambda step: F.array(*(cell(step[name], name) for name in features)))
 
+    def scale_series(
+        self, series: np.ndarray, features: Sequence[str] = MODEL_FEATURES, bounds: Range = limits.SCALED_VALUE
+    ) -> np.ndarray:
+        """Inside a task, the ``matrix`` of each window in a batch of ``feature_series``, with NaN for null."""
+        scaled = np.full((len(series), series.shape[2], len(features)), np.nan)
+        for place, name in enumerate(features):
+            _, mean, scale = self.scales.get(name, FeatureScale())
+            if scale is not None:
+                values = series[:, place]
+                with np.errstate(all="ignore", divide="raise"):
+                    clamped = np.fmin(np.maximum((values - mean) / scale, bounds.low), bounds.high)
+                scaled[:, :, place] = np.where(np.isnan(values), np.nan, clamped)
+        return scaled
+
+
+def feature_series(features: Sequence[str] = MODEL_FEATURES) -> Column:
+    """A window's ``steps`` as one unscaled list per feature. Spark compiles this, whereas it interprets ``matrix``."""
+    return F.array(*(F.col("steps")[name].cast("array<double>") for name in features))
+
 
 def scaler_drift_by_day(windows: DataFrame, scaler: Scaler, bounds: Range = limits.SCALED_VALUE) -> DataFrame:
     """Per day and feature, the standardised values' mean and deviation. 0 and 1 mean a perfect fit."""
