@@ -47,6 +47,7 @@ def sliding_windows(
     ``totals`` are aggregates to take over each window's rows. The arrays, which hold every row
     ``size`` times, are built after the last shuffle.
     """
+    segments = segments.with_columns({"_step": step})
     frame = segments.neighbours(ahead=size - 1)
     complete = segments.lead("segment_pos", size - 1) >= size - 1
     if min_rows > size:
@@ -55,7 +56,7 @@ def sliding_windows(
         "window_idx": F.col("segment_pos"),
         "window_start": F.col(time),
         "window_end": segments.lead(time, size - 1),
-        "steps": F.collect_list(step).over(frame),
+        "steps": F.array("_step", *(segments.lead("_step", ahead) for ahead in range(1, size))),
         **{name: total.over(frame) for name, total in (totals or {}).items()},
     }
     windows = segments.with_columns({**columns, "_complete": complete}).rows().where("_complete")

@@ -1,6 +1,7 @@
 """Preprocessing: from the report lake to stored windows, and each stage on its own."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wakeline.operators.cuts import task_count
 from wakeline.operators.joins import KeySet
 from wakeline.operators.windows import WindowRules
 from wakeline.schemas import REPORT_ID
+from wakeline.session import session_settings
 from wakeline.sources import files
 from wakeline.sources.lake import read_reports
 from wakeline.sources.partitions import gather_by_folder
@@ -21,6 +23,9 @@ from wakeline.workspace import materialize, materialize_counted, scratch_space
 
 log = logging.getLogger(__name__)
 
+# A task that meets no more buckets than this writes to all of them at once, without sorting its rows first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 
 def clean_stage(spark: SparkSession, lake: str, output: str) -> DataFrame:
     """Store the reports with plausible speed and altitude."""
@@ -95,7 +100,11 @@ def refresh_windows(spark: SparkSession, lake: str, late_files: str, output: str
             touched, n_touched = materialize_counted(versions.join(table.holders(), versions.columns, "left_anti"))
             log.info("New reports touch %d aircraft.", n_touched)
             if n_touched:
-                table.replace_aircraft(touched, _windows(KeySet(touched, "icao24").extract(complete), rules))
+                tracks = KeySet(touched, "icao24").extract(complete)
+                n_rows, buckets = tracks.count(), table.buckets() or 1
+                # A multiple of the table's buckets only divides each of them further.
+                tracks = _with_bucket(tracks, buckets * math.ceil(task_count(spark, n_rows) / buckets))
+                table.replace_aircraft(touched, _windows(tracks, rules, n_rows).drop(BUCKET))
         else:
             log.warning("%s holds no finished windows; building them all with the default rules.", output)
             write_windows(complete, output, WindowRules(), complete.count())
@@ -103,14 +112,22 @@ def refresh_windows(spark: SparkSession, lake: str, late_files: str, output: str
 
 
 def compact_windows(spark: SparkSession, windows: str, output: str) -> DataFrame:
-    """Store refreshed windows as a plain table again, without the outdated ones that refreshes leave behind."""
+    """Store refreshed windows as a plain table again, without the outdated ones that refreshes leave behind.
+
+    Builds and refreshes store their windows bucket by bucket, so they are copied as they lie, with no shuffle.
+    Only a table that has outgrown its buckets is dealt out anew.
+    """
     files.require_apart(spark, windows, output)
     table = WindowTable(spark, windows)
     if not (rules := table.rules()):
         raise NoInputError(f"No finished windows found at {windows}.")
     with scratch_space(spark):
-        current = table.read()
-        WindowTable(spark, output).write(gather_by_folder(_with_bucket(current, current.count()), [BUCKET]), rules)
+        current, buckets = table.read(), table.buckets() or 0
+        if (needed := task_count(spark, current.count())) > 2 * buckets:
+            WindowTable(spark, output).write(gather_by_folder(_with_bucket(current, needed), [BUCKET]), rules, needed)
+        else:
+            with session_settings(spark, _UNSORTED_WRITE):
+                WindowTable(spark, output).write(_with_bucket(current, buckets), rules, buckets)
     return stored_windows(spark, output)
 
 
@@ -121,8 +138,9 @@ def stored_windows(spark: SparkSession, path: str) -> DataFrame:
 
 def write_windows(reports: DataFrame, output: str, rules: WindowRules, n_reports: int) -> bool:
     """Replace the windows at ``output`` by those of ``reports``, and tell whether there are any."""
-    built = _windows(_with_bucket(reports, n_reports), rules, BUCKET, n_reports)
-    if not (written := WindowTable(reports.sparkSession, output).write(built, rules)):
+    buckets = task_count(reports.sparkSession, n_reports)
+    built = _windows(_with_bucket(reports, buckets), rules, n_reports)
+    if not (written := WindowTable(reports.sparkSession, output).write(built, rules, buckets)):
         log.warning("No segment is long enough for a window; nothing was written to %s.", output)
     return written
 
@@ -132,13 +150,13 @@ def _read_input(spark: SparkSession, path: str, output: str) -> DataFrame:
     return read_reports(spark, path)
 
 
-def _with_bucket(rows: DataFrame, n_rows: int) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64("icao24"), task_count(rows.sparkSession, n_rows)).cast("int"))
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64("icao24"), buckets).cast("int"))
 
 
-def _windows(reports: DataFrame, rules: WindowRules, bucket: str | None = None, n_rows: int | None = None) -> DataFrame:
+def _windows(reports: DataFrame, rules: WindowRules, n_rows: int) -> DataFrame:
     """Windows as they are stored. Their ``new_steps`` count the reports that are marked ``is_new``, if any."""
     totals = {"new_steps": F.count_if("is_new")} if "is_new" in reports.columns else {}
-    built = windows.build_windows(reports, rules, bucket, totals, n_rows)
+    built = windows.build_windows(reports, rules, BUCKET, totals, n_rows)
     new_steps = F.col("new_steps").cast("int") if totals else F.lit(0)
-    return built.withColumn("new_steps", new_steps).select(*STORED_WINDOW.names, *filter(None, [bucket]))
+    return built.withColumn("new_steps", new_steps).select(*STORED_WINDOW.names, BUCKET)

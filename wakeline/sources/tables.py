@@ -1,6 +1,6 @@
 """Plain Parquet tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +29,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(str(path)).select(*schema.names)
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write ``df`` as the table at ``path``, in place of an earlier result, and return the rows as stored."""
     files.require_replaceable(df.sparkSession, path)
-    df.write.parquet(str(path), mode="overwrite", compression="snappy")
+    df.write.options(**options or {}).parquet(str(path), mode="overwrite", compression="snappy")
     return df.sparkSession.read.schema(df.schema).parquet(str(path))
 
 

@@ -20,16 +20,19 @@ from wakeline.sources.tables import read_or_empty, store
 
 BUCKET = "aircraft_bucket"
 STORED_WINDOW = schemas.struct(schemas.WINDOW, new_steps=schemas.INT)
+WINDOW_ENCODING = {
+    # Snappy already removes the overlap of neighbouring windows; dictionaries would only cost time.
+    "parquet.enable.dictionary": False,
+    # Scans use no statistics of values inside lists, and nearly all values of a window lie there.
+    "parquet.size.statistics.enabled": False,
+    **{f"parquet.column.statistics.enabled#steps.list.element.{name}": False for name in schemas.STEP_FEATURES},
+}
 
 _GENERATIONS = "_generations"
 _LAYOUT_NOTE, _DONE_NOTE = "_layout.json", "done.json"
 _HOLDER = schemas.struct(icao24=schemas.STRING, version=schemas.LONG, generation=schemas.INT)
-_WRITE_OPTIONS = {
-    # The layout note marks a finished table, so Spark's own marker file is not needed.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-    # Snappy already removes the overlap of neighbouring windows; dictionaries would only cost time.
-    "parquet.enable.dictionary": False,
-}
+# The layout note marks a finished table, so Spark's own marker file is not needed.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, **WINDOW_ENCODING}
 
 
 class WindowTable:
@@ -43,6 +46,10 @@ class WindowTable:
         layout = files.read_note(self._spark, files.join(self._path, _LAYOUT_NOTE))
         return layout and WindowRules(**layout["rules"])
 
+    def buckets(self) -> int | None:
+        """The number of buckets that the last full build dealt the aircraft into; None if it left no note of that."""
+        return (files.read_note(self._spark, files.join(self._path, _LAYOUT_NOTE)) or {}).get("buckets")
+
     def generations(self) -> int:
         """The number of finished refreshes since the full build."""
         count = 0
@@ -65,18 +72,19 @@ class WindowTable:
         current = KeySet(holders.withColumn("place", place), "place").keep(refreshed.withColumn("place", place))
         return KeySet(holders, "icao24").drop(built).unionByName(current.select(*STORED_WINDOW.names))
 
-    def write(self, windows: DataFrame, rules: WindowRules) -> bool:
+    def write(self, windows: DataFrame, rules: WindowRules, buckets: int | None = None) -> bool:
         """Replace the whole table by windows that have a ``BUCKET``. Without any, no file is left and this is False."""
         files.require_replaceable(self._spark, self._path, BUCKET)
         folder_writer(windows, [BUCKET]).options(**_WRITE_OPTIONS).parquet(self._path, mode="overwrite")
         if written := files.has_data_files(self._spark, self._path):
-            files.write_note(self._spark, files.join(self._path, _LAYOUT_NOTE), {"rules": asdict(rules)})
+            layout = {"rules": asdict(rules), "buckets": buckets}
+            files.write_note(self._spark, files.join(self._path, _LAYOUT_NOTE), layout)
         return written
 
     def replace_aircraft(self, aircraft: DataFrame, windows: DataFrame) -> None:
         """Make ``windows`` the only ones of ``aircraft`` (icao24, version), some of which may have none."""
         number = self.generations() + 1
-        store(windows.withColumn("generation", F.lit(number)), self._generation(number, "windows"))
+        store(windows.withColumn("generation", F.lit(number)), self._generation(number, "windows"), WINDOW_ENCODING)
         moved = aircraft.withColumn("generation", F.lit(number))
         others = self.holders().join(aircraft, "icao24", "left_anti")
         store(others.unionByName(moved), self._generation(number, "aircraft"))
