@@ -5,9 +5,10 @@ That is one small key per poll, like the entry per file that Spark's file source
 
 A message (``icao24``, ``ts``) is remembered with the server times at which it was kept, until an event-time timeout
 removes it. ``dropDuplicatesWithinWatermark`` would not do: it keeps any copy rather than the first to arrive, and
-keeps a stale message again at a time that depends on the micro-batches. The messages of an aircraft share one entry
-per hour of ``ts``. That spares a call of Python for each, while time bounds the entry and spreads a busy address over
-tasks. Its copies within one second of the feed are dropped before the shuffle.
+keeps a stale message again at a time that depends on the micro-batches. An aircraft's messages of one hour of ``ts``
+stay together, so time spreads a busy address over tasks. These hours are dealt by hash into a fixed number of entries:
+every entry that a micro-batch touches costs a call of Python, which takes far longer than judging its messages. An
+address's copies within one second of the feed are dropped before the shuffle.
 """
 
 import functools
@@ -32,10 +33,15 @@ KEPT_MESSAGE = schemas.report_columns(*schemas.MESSAGE_KEY, "snapshot_time")
 
 _POLLS_PER_BLOCK = 16
 _SIGHTING = ("icao24", "second", "snapshot_time")
-_STATE = "seconds array<long>, kept_at array<long>"
+# Part of the state's keys, so a checkpoint can go on only with the number that it began with.
+_ENTRIES = 4096
+_STATE = "aircraft array<string>, seconds array<array<long>>, kept_at array<array<long>>"
 # The ``row`` of a sighting that is only to be remembered.
 _ALREADY_KEPT = ""
 
+# The server times at which each message, an address and a second, was kept.
+_KeptAt = dict[tuple[str, int], tuple[int, ...]]
+
 
 def new_reports(
     polls: DataFrame,
@@ -67,8 +73,9 @@ def new_reports(
     sightings = _with_server_clock(sightings, lateness_s)
 
     block = F.floor(F.col("second") / F.when(is_poll, _POLLS_PER_BLOCK).otherwise(HOUR_S))
+    keys = {"whole_polls": F.col("icao24").isNull(), "entry": F.pmod(F.xxhash64("icao24", block), _ENTRIES)}
     keep_new = functools.partial(_keep_new, memory_s)
-    kept = sightings.withColumn("block", block).groupBy("icao24", "block").applyInPandasWithState(
+    kept = sightings.withColumns(keys).groupBy(*keys).applyInPandasWithState(
         keep_new, "row string", _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     unpacked = kept.select(F.inline(F.array(F.from_json("row", rows.schema))))
@@ -103,29 +110,33 @@ def _first_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _keep_new(memory_s: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Judge one aircraft's sightings of one hour's messages. Rows of whole polls have no aircraft, and all pass."""
-    if key[0] is None:
+    """Judge the sightings of one entry's messages. Rows of whole polls come in groups of their own, and all pass."""
+    whole_polls, _ = key
+    if whole_polls:
         yield from (chunk[["row"]] for chunk in chunks)
         return
     if state.hasTimedOut:
         state.remove()
         return
 
-    firsts, kept_at, fresh = {}, defaultdict(list), []
+    firsts, kept_at, fresh = {}, defaultdict(tuple), []
     for chunk in chunks:
-        columns = (chunk[name].tolist() for name in ("snapshot_time", "second", *REPORT_ID, "row"))
-        for arrival, second, *report in zip(*columns, strict=True):
+        sightings, reports = (_tuples(chunk, names) for names in (_SIGHTING, (*REPORT_ID, "row")))
+        for sighting, report in zip(sightings, reports, strict=True):
             if report[-1] == _ALREADY_KEPT:
-                kept_at[second].append(arrival)
-            else:
-                firsts[arrival, second] = min(report, firsts.get((arrival, second), report))
-
-    for second, arrival in zip(*state.getOption or (), strict=True):
-        kept_at[second].append(arrival)
-    for (arrival, second), (*_, row) in sorted(firsts.items()):
+                icao24, second, arrival = sighting
+                kept_at[icao24, second] += (arrival,)
+            elif report < firsts.setdefault(sighting, report):
+                firsts[sighting] = report
+
+    for icao24, seconds, arrivals in zip(*state.getOption or (), strict=True):
+        for second, arrival in zip(seconds, arrivals, strict=True):
+            kept_at[icao24, second] += (arrival,)
+    for (icao24, second, arrival), (_, _, row) in sorted(firsts.items(), key=lambda first: first[0][-1]):
         # A poll that lands late must not repeat what the polls just after it have kept, so those count too.
-        if all(abs(arrival - other) >= memory_s for other in reversed(kept_at[second])):
-            kept_at[second].append(arrival)
+        others = kept_at[icao24, second]
+        if not others or all(abs(arrival - other) >= memory_s for other in reversed(others)):
+            kept_at[icao24, second] = (*others, arrival)
             fresh.append(row)
 
     _remember(state, kept_at, memory_s)
@@ -133,12 +144,20 @@ def _keep_new(memory_s: int, key: tuple, chunks: Iterator[pd.DataFrame], state:
         yield pd.DataFrame({"row": fresh})
 
 
-def _remember(state: GroupState, kept_at: dict[int, list[int]], memory_s: int) -> None:
+def _tuples(chunk: pd.DataFrame, names: tuple[str, ...]) -> Iterator[tuple]:
+    return zip(*(chunk[name].tolist() for name in names), strict=True)
+
+
+def _remember(state: GroupState, kept_at: _KeptAt, memory_s: int) -> None:
     forgotten = state.getCurrentWatermarkMs() // 1000 - memory_s
-    recent = [(second, arrival) for second, arrivals in kept_at.items() for arrival in arrivals if arrival > forgotten]
-    if recent:
-        seconds, arrivals = map(list, zip(*recent, strict=True))
-        state.update((seconds, arrivals))
-        state.setTimeoutTimestamp(1000 * (max(arrivals) + memory_s))
+    seconds, arrivals = defaultdict(list), defaultdict(list)
+    for (icao24, second), times in kept_at.items():
+        for arrival in times:
+            if arrival > forgotten:
+                seconds[icao24].append(second)
+                arrivals[icao24].append(arrival)
+    if seconds:
+        state.update((list(seconds), list(seconds.values()), list(arrivals.values())))
+        state.setTimeoutTimestamp(1000 * (max(map(max, arrivals.values())) + memory_s))
     else:
         state.remove()
