@@ -55,7 +55,7 @@ class PollFolder:
 
     def decode(self) -> DataFrame:
         """For each file: ``path``, ``n_bytes``, and an ``error`` or else its stored ``types`` and its ``rows``."""
-        found = whole_files.read_files(self._spark, self._root) if self._archive is None else self._archive
+        found = whole_files.read_files(self._spark, self._root, _ENDING) if self._archive is None else self._archive
         return _decoded(_data_files(found))
 
     def decode_some(self, names: Sequence[str]) -> DataFrame:

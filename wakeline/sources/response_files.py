@@ -15,7 +15,7 @@ _ENDING = ".json"
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``response_id``, ``path`` and ``body`` of every response file below a folder, empty ones too."""
-    return _as_responses(whole_files.read_files(spark, folder))
+    return _as_responses(whole_files.read_files(spark, folder, _ENDING))
 
 
 def stream_response_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Files as rows: listing, reading and writing them whole.
 
-Spark's scans pass over files of length 0 and name their own output. Where that will not do, tasks reach the store
-through PyArrow's file systems. Paths are fully qualified and spelled as Spark's ``binaryFile`` source spells them.
+Spark's scans pass over files of length 0, hold the whole listing on the driver and start a task for every few dozen
+small files; its writers name their own output. Where that will not do, tasks reach the store through PyArrow's file
+systems. Paths are fully qualified and spelled as Spark's ``binaryFile`` source spells them.
 """
 
 import functools
+import itertools
 import posixpath
 import re
 import uuid
@@ -18,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
 from wakeline import schemas
+from wakeline.operators.cuts import few_partitions, task_slots
 from wakeline.schemas import LONG, STRING, TIMESTAMP
 from wakeline.sources import files
 from wakeline.sources.tables import NoInputError, small_table
@@ -27,6 +30,8 @@ _BINARY_FILE = schemas.struct(path=STRING, modificationTime=TIMESTAMP, length=LO
 _ENTRY = schemas.struct(path=STRING, length=LONG)
 # Years, months and days are dealt out anew, so that no task lists more than a day of an hourly layout.
 _DEALT_LEVELS = 3
+_CONTENT = schemas.struct(path=STRING, content=BinaryType())
+_BATCH_ENTRIES, _BATCH_BYTES = 10_000, 16 * 2**20
 
 # A plain dictionary, because a function under ``functools.cache`` cannot travel with a task.
 _stores: dict[str, tuple[FileSystem, str]] = {}
@@ -101,9 +106,18 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return list_files(spark, folder).where(F.col("length") == 0).select("path", F.lit(b"").alias("content"))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of every file below a folder. Raises ``NoInputError`` if that is missing."""
-    return empty_files(spark, folder).unionByName(scan_files(spark, folder).select("path", "content"))
+def read_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+    """The ``path`` and ``content`` of every file below a folder whose name has that ``ending``.
+
+    Tasks list and open the files, unless only Spark can reach the store. Either way their number follows the size of
+    the cluster, not that of the folder. Raises ``NoInputError`` if the folder is missing.
+    """
+    wanted = F.col("path").endswith(ending)
+    if not can_reach(require_input(spark, folder)):
+        scanned = few_partitions(scan_files(spark, folder).select(*_CONTENT.names))
+        return empty_files(spark, folder).unionByName(scanned).where(wanted)
+    dealt = list_files(spark, folder).where(wanted).repartition(task_slots(spark), "path")
+    return dealt.mapInArrow(_read_listed, _CONTENT)
 
 
 def write_files(rows: DataFrame, folder: str) -> None:
@@ -135,8 +149,22 @@ def _list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterato
             store, name = locate(folder)
             found = store.get_file_info(FileSelector(name, allow_not_found=True, recursive=recursive))
             below = ((info.path.removeprefix(name), info.size) for info in found if info.type in listed)
-            entries = [{"path": folder + rest, "length": size} for rest, size in below if not re.search("/[._]", rest)]
-            yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_ENTRY))
+            entries = ({"path": folder + rest, "length": size} for rest, size in below if not re.search("/[._]", rest))
+            for some in itertools.batched(entries, _BATCH_ENTRIES):
+                yield pa.RecordBatch.from_pylist(list(some), to_arrow_schema(_ENTRY))
+
+
+def _read_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def content(path: str) -> bytes:
+        store, name = locate(path)
+        with store.open_input_file(name) as file:
+            return file.read()
+
+    for batch in batches:
+        placed = zip(batch["path"].to_pylist(), itertools.accumulate(batch["length"].to_pylist()), strict=True)
+        for _, portion in itertools.groupby(placed, lambda file: file[1] // _BATCH_BYTES):
+            paths = [path for path, _ in portion]
+            yield pa.record_batch([paths, list(map(content, paths))], schema=to_arrow_schema(_CONTENT))
 
 
 def _listed_by_spark(scan: DataFrame) -> DataFrame:
