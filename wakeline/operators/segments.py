@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline import limits, schemas
 from wakeline.functions.geo import great_circle_m, on_globe
-from wakeline.functions.motion import step_deltas
+from wakeline.functions.motion import Previous, step_deltas
 from wakeline.functions.times import utc_date
 from wakeline.operators.cleaning import clean_reports, plausible_altitude, plausible_velocity
 from wakeline.operators.folds import first_after, last_before, rows_since, running_count
@@ -25,9 +25,14 @@ def starts_segment(tracks: Slices, max_gap: int = limits.MAX_GAP_S, split_on_gro
 
     An unknown status is no flip, neither to it nor from it.
     """
-    starts = F.coalesce(gap_seconds(tracks) > max_gap, F.lit(True))
+    return breaks_from(tracks.lag, max_gap, split_on_ground)
+
+
+def breaks_from(previous: Previous, max_gap: int = limits.MAX_GAP_S, split_on_ground: bool = True) -> Column:
+    """As ``starts_segment``, against any earlier report."""
+    starts = F.coalesce(F.unix_seconds("ts") - F.unix_seconds(previous("ts")) > max_gap, F.lit(True))
     if split_on_ground:
-        starts |= F.coalesce(F.col("on_ground") != tracks.lag("on_ground"), F.lit(False))
+        starts |= F.coalesce(F.col("on_ground") != previous("on_ground"), F.lit(False))
     return starts
 
 

@@ -6,6 +6,7 @@ a stateful operator would hand a whole aircraft to one task, and one address can
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,10 +43,11 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType
+    write_options: Mapping[str, object] | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a micro-batch, in place of those of an earlier attempt, and return them as stored."""
-        return store(rows.select(*self.schema.names), self._folder(batch_id))
+        return store(rows.select(*self.schema.names), self._folder(batch_id), self.write_options)
 
     def has(self, batch_id: int) -> bool:
         """Whether a micro-batch has begun to write."""

@@ -1,5 +1,8 @@
 """Each aircraft's latest window, emitted as soon as a report completes it and never revised."""
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,16 +13,17 @@ from wakeline.functions.motion import step_deltas
 from wakeline.operators.cleaning import clean_reports
 from wakeline.operators.folds import last_before, max_before
 from wakeline.operators.ordering import first_per_key
-from wakeline.operators.segments import starts_segment, time_diff
+from wakeline.operators.segments import breaks_from, time_diff
 from wakeline.operators.slices import Slices
 from wakeline.operators.tracks import as_tracks
 from wakeline.operators.windows import FILLED_FEATURES
 from wakeline.schemas import ARRIVAL_ORDER, DELTAS, DOUBLE, STRING, TIMESTAMP
 from wakeline.sources import files
 from wakeline.sources.tables import read_or_empty
+from wakeline.sources.window_table import WINDOW_ENCODING
 from wakeline.streaming.runner import read_files, start_steps
 from wakeline.streaming.tables import BatchTable, history_folder, latest_rows
-from wakeline.workspace import materialize, materialize_counted
+from wakeline.workspace import materialize_counted
 
 # A step is a whole report with the features that stored windows derive from it.
 _LIVE_STEP = schemas.struct(
@@ -41,7 +45,7 @@ def start_windows(
 ) -> StreamingQuery:
     """Append the windows that the reports landing in ``lake`` complete. ``history`` may name a compacted one."""
     files.require_apart(spark, lake, table)
-    windows, history = BatchTable(spark, table, _LIVE_WINDOW), history_folder(checkpoint, history)
+    windows, history = BatchTable(spark, table, _LIVE_WINDOW, WINDOW_ENCODING), history_folder(checkpoint, history)
 
     def step(reports: DataFrame, batch_id: int) -> None:
         windows.write(completed_windows(reports, batch_id, history, max_gap, window_size), batch_id)
@@ -67,44 +71,59 @@ def completed_windows(
     earlier = latest_rows(tails.up_to(batch_id - 1), cleaned).withColumn("fresh", F.lit(False))
     known, n_known = materialize_counted(cleaned.withColumn("fresh", F.lit(True)).unionByName(earlier))
     arrivals = Slices.of(known, ["icao24"], ("fresh", *ARRIVAL_ORDER), n_rows=n_known)
-    arrivals = arrivals.accumulate({"newest": max_before(F.col("ts"))})
-    advances = F.coalesce(F.col("ts") > F.col("newest"), F.lit(True))
-    used, n_used = materialize_counted(arrivals.rows().where(advances).drop("newest"))
-
-    tracks, starts = as_tracks(used, n_rows=n_used), F.col("starts")
-    tracks = _fill_forward(tracks.with_columns({"starts": starts_segment(tracks, max_gap)}))
-    filled = materialize(tracks.rows())
+    marked = _fill_forward(_mark_used(arrivals, max_gap)).rows()
+    filled, n_used = materialize_counted(marked.where("used").drop("used"))
     tails.write(first_per_key(filled, ["icao24"], [F.desc("ts")], size), batch_id)
 
-    tracks = as_tracks(filled, behind=size, n_rows=n_used)
+    tracks, starts = as_tracks(filled, behind=size, n_rows=n_used), F.col("starts")
     deltas = step_deltas(lambda name: F.when(~starts, tracks.lag(name)))
     steps = tracks.with_columns({"break_ts": F.when(starts, F.col("ts")), "time_diff": time_diff(tracks), **deltas})
-    frame = steps.neighbours(behind=size - 1)
+    steps = steps.with_columns({"step": F.struct(*_LIVE_STEP.names)})
     windows = steps.with_columns(
         {
             "window_start": steps.lag("ts", size - 1),
             "window_end": F.col("ts"),
-            "steps": F.collect_list(F.struct(*_LIVE_STEP.names)).over(frame),
-            "last_break": F.max("break_ts").over(frame),
+            "steps": F.array(*(steps.lag("step", back) for back in range(size - 1, 0, -1)), "step"),
+            "last_break": F.max("break_ts").over(steps.neighbours(behind=size - 1)),
         }
     )
     unbroken = F.col("last_break").isNull() | (F.col("last_break") == F.col("window_start"))
     complete = windows.rows().where(F.col("fresh") & unbroken)
+    # Only a report without a time can end a window that has fewer than ``size`` reports.
+    present = F.when(F.col("window_start").isNull(), F.array_compact("steps")).otherwise(F.col("steps"))
+    complete = complete.withColumn("steps", present)
     return complete.withColumn("steps", _fill_backward(F.col("steps"))).select(*_LIVE_WINDOW.names)
 
 
+def _mark_used(arrivals: Slices, max_gap: int) -> Slices:
+    """Mark the ``used`` reports, and which of them ``starts`` a segment. They arrive in the order of their track."""
+    arrivals = arrivals.accumulate({"newest": max_before(F.col("ts"))})
+    arrivals = arrivals.with_columns({"used": F.coalesce(F.col("ts") > F.col("newest"), F.lit(True))})
+    arrivals = arrivals.accumulate({"previous": last_before(F.when(_on_track(), F.struct("on_ground")))})
+    previous = {"ts": F.col("newest"), "on_ground": F.col("previous.on_ground")}
+    return arrivals.with_columns({"starts": breaks_from(previous.get, max_gap)}).drop("newest", "previous")
+
+
+def _on_track() -> Column:
+    return F.col("used") & F.col("ts").isNotNull()
+
+
 def _fill_forward(tracks: Slices) -> Slices:
-    """Fill nulls from earlier reports of the same segment, whose first report is marked ``starts``."""
+    """Fill nulls from earlier ``used`` reports of the same segment, whose first report is marked ``starts``."""
     starts = F.col("starts")
     nearest = {
-        f"_{name}": last_before(F.when(starts | F.col(name).isNotNull(), F.struct(name))) for name in FILLED_FEATURES
+        f"_{name}": last_before(F.when(_on_track() & (starts | F.col(name).isNotNull()), F.struct(name)))
+        for name in FILLED_FEATURES
     }
     filled = {name: F.coalesce(name, F.when(~starts, F.col(f"_{name}")[name])) for name in FILLED_FEATURES}
     return tracks.accumulate(nearest).with_columns(filled).drop(*nearest)
 
 
 def _fill_backward(steps: Column) -> Column:
-    """Fill the nulls that a window starts with from its first value."""
+    """Fill the nulls that a window starts with from its first value.
+
+    After filling forward no null follows a value, so a window's two ends tell whether it has to be rebuilt at all.
+    """
 
     def fill(step: Column) -> Column:
         filled = step
@@ -112,4 +131,6 @@ def _fill_backward(steps: Column) -> Column:
             filled = filled.withField(name, F.coalesce(step[name], F.get(F.array_compact(steps[name]), 0)))
         return filled
 
-    return F.transform(steps, fill)
+    first, last = steps[0], F.element_at(steps, -1)
+    fillable = (first[name].isNull() & last[name].isNotNull() for name in FILLED_FEATURES)
+    return F.when(functools.reduce(operator.or_, fillable), F.transform(steps, fill)).otherwise(steps)
